@@ -32,8 +32,11 @@ BLEU_SPACING = (
     (r"([0-9])(-)", r"\1 \2 "),
 )
 
+# Unicode white space beyond ASCII, and the separators U+001C to U+001F.
+RARE_WHITE_SPACE = r"[^\P{Z} ]|[\x1c-\x1f\x85]"
+
 # The only characters beyond ASCII whose lower case holds an ASCII letter: dotted capital I and the kelvin sign.
-LOWERED_INTO_ASCII = "İK"
+LOWERED_INTO_ASCII = "İ\N{KELVIN SIGN}"
 
 _ASCII_WORD_BYTES = np.array(
     [ord(c.lower() if c in string.ascii_letters + string.digits else " ") for c in map(chr, range(256))],
@@ -48,7 +51,8 @@ def bleu_words(texts: pa.Array) -> pa.Array:
     texts = pc.binary_join_element_wise(" ", texts, " ", "")
     for pattern, spaced in BLEU_SPACING:
         texts = pc.replace_substring_regex(texts, pattern, spaced)
-    return pc.utf8_split_whitespace(texts)
+    # Arrow's own split on Unicode white space can return a trailing space of the last text as a word.
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, RARE_WHITE_SPACE, " "))
 
 
 def ascii_words(texts: pa.Array) -> pa.Array:

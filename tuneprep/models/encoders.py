@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tuneprep.functions.batches import Ragged
+from tuneprep.functions.batches import Ragged, non_empty_pieces
+from tuneprep.functions.words import unicode_words
 from tuneprep.models.tokenizers import VocabularyTokenizer
 
+# The length of a learnt word vector: one entry per bit of a hash.
+HASH_BITS = 64
+
+MAX_NETWORK_BYTES = 1 << 30
+
 
 class TokenEncoder(Protocol):
     """What BERTScore needs from an encoder."""
@@ -40,3 +49,81 @@ class StaticEncoder:
         distinct = Ragged(tokens, np.bincount(rows, minlength=len(texts)))
         for row, row_counts in zip(distinct, distinct.like(counts.astype(np.float64))):
             yield self._vectors.take(row, axis=0), row_counts
+
+
+class OnnxEncoder:
+    """A pretrained transformer encoder, exported to a folder as ``model.onnx`` and ``tokenizer.json``.
+
+    The network's first output must be the hidden states of the layer to compare. A text longer than the
+    network's ``window`` is encoded window by window, so none of it is lost.
+    """
+
+    def __init__(self, folder: str, window: int = 512):
+        import tokenizers
+
+        network = Path(folder, "model.onnx")
+        if network.stat().st_size > MAX_NETWORK_BYTES:
+            raise ValueError(f"{network} is larger than {MAX_NETWORK_BYTES:,} bytes, too large for every worker")
+        self._network = network.read_bytes()
+        self._tokenizer = tokenizers.Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._text_tokens = window - self._tokenizer.num_special_tokens_to_add(is_pair=False)
+        self._session = None
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for text in texts.to_pylist():
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            encoding.truncate(self._text_tokens)
+            framed = self._tokenizer.post_process(encoding)
+            vectors = np.concatenate([self._hidden_states(window) for window in (framed, *framed.overflowing)])
+            yield unit_rows(vectors.astype(np.float64)), np.ones(len(vectors))
+
+    def _hidden_states(self, window) -> np.ndarray:
+        if self._session is None:
+            import onnxruntime
+
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            self._session = onnxruntime.InferenceSession(self._network, options, ["CPUExecutionProvider"])
+        known = {"input_ids": window.ids, "attention_mask": window.attention_mask, "token_type_ids": window.type_ids}
+        feed = {needed.name: np.array([known[needed.name]], np.int64) for needed in self._session.get_inputs()}
+        return self._session.run(None, feed)[0][0][np.array(window.special_tokens_mask) == 0]
+
+
+class NeighbourEncoder:
+    """Learnt word vectors, each blended with those of the words around it.
+
+    A small substitute for a pretrained transformer: it needs only ``word_vectors`` of the dataset's own text,
+    and its scores are comparable only with each other. A word without a learnt vector is told from other words
+    by the bits of its hash.
+    """
+
+    # The weight of the words one, two and three places away, beside 1 for the word itself.
+    NEIGHBOUR_WEIGHTS = (0.4, 0.2, 0.1)
+
+    def __init__(self, words: pa.Array, vectors: np.ndarray):
+        learnt = vectors.any(axis=1)
+        directions = unit_rows(vectors[learnt])
+        # Taking out what all words share keeps unrelated ones from looking alike (Mu and Viswanath, 2018).
+        common = directions.sum(axis=0) / max(len(directions), 1)
+        self._words, self._vectors = words.filter(learnt), unit_rows(directions - common)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        pieces, lengths = non_empty_pieces(unicode_words(texts))
+        words = pieces.dictionary_encode()
+        table = self._look_up(words.dictionary)
+        for row in Ragged(words.indices.to_numpy(), lengths):
+            own = table[row]
+            blended = own.copy()
+            for distance, weight in enumerate(self.NEIGHBOUR_WEIGHTS, 1):
+                blended[distance:] += weight * own[:-distance]
+                blended[:-distance] += weight * own[distance:]
+            yield unit_rows(blended), np.ones(len(row))
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False))
+        table = unit_rows(np.unpackbits(hashes.view(np.uint8)).reshape(-1, HASH_BITS) - 0.5)
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        table[places >= 0] = self._vectors[places[places >= 0]]
+        return table

@@ -6,10 +6,12 @@ a turn number has no defined order and is left out.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneprep.functions.chat import ASSISTANT, USER
+from tuneprep.functions.chat import ASSISTANT, USER, render
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.chat import render_training_text
 from tuneprep.operators.tokens import response_labels, truncate
@@ -19,16 +21,24 @@ from tuneprep.settings import DEFAULT_TEMPLATE, MAX_LENGTH, ChatTemplate
 STRETCH_BITS = 12
 
 
-def ordered_turns(conversations: DataFrame) -> DataFrame:
-    """One row per turn of every chat whose order is defined."""
+def _distinct_turns(conversations: DataFrame) -> DataFrame:
+    """One row per chat and turn number; ``ambiguous`` if different rows claim that number."""
     content = F.struct("role", "text")
-    turns = (
+    return (
         conversations.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
         .groupBy("conv_id", "turn")
         .agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
+        .select("conv_id", "turn", "least.*", (F.col("least") != F.col("greatest")).alias("ambiguous"))
+        .withColumn("stretch", F.shiftright("turn", STRETCH_BITS))
     )
-    ambiguous = turns.where(F.col("least") != F.col("greatest")).select("conv_id").distinct()
-    return turns.join(ambiguous, "conv_id", "left_anti").select("conv_id", "turn", "least.*")
+
+
+def _chats_with(turns: DataFrame, condition: Column) -> DataFrame:
+    return turns.where(condition).select("conv_id").distinct()
+
+
+def _messages_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("turn", "role", F.col("text").alias("content"))))
 
 
 def pairs_from_conversations(conversations: DataFrame) -> DataFrame:
@@ -38,48 +48,44 @@ def pairs_from_conversations(conversations: DataFrame) -> DataFrame:
     """
     this_turn = F.struct("role", "text")
     in_stretch = Window.partitionBy("conv_id", "stretch").orderBy("turn")
-    turns = (
-        ordered_turns(conversations)
-        .withColumn("stretch", F.shiftright("turn", STRETCH_BITS))
-        .withColumns({"next": F.lead(this_turn).over(in_stretch), "previous": F.lag("turn").over(in_stretch)})
+    turns = _distinct_turns(conversations)
+    within_stretches = turns.withColumns(
+        {"next": F.lead(this_turn).over(in_stretch), "previous": F.lag("turn").over(in_stretch)}
     )
     is_first, is_last = F.col("previous").isNull(), F.col("next").isNull()
     may_pair_up = (is_first & (F.col("role") == ASSISTANT)) | (is_last & (F.col("role") == USER))
     across_stretches = (
-        turns.where(is_first | is_last)
+        within_stretches.where(is_first | is_last)
         .withColumns({"text": F.when(may_pair_up, F.col("text")), "is_last": is_last})
         .withColumn("next", F.lead(this_turn).over(Window.partitionBy("conv_id").orderBy("turn")))
         .where("is_last")
         .drop("is_last")
     )
     return (
-        turns.unionByName(across_stretches)
+        within_stretches.unionByName(across_stretches)
         .where((F.col("role") == USER) & (F.col("next.role") == ASSISTANT))
         .select("conv_id", "turn", F.col("text").alias("instruction"), F.col("next.text").alias("output"))
+        .join(_chats_with(turns, F.col("ambiguous")), "conv_id", "left_anti")
     )
 
 
-def _messages_in_order() -> Column:
-    turns = F.sort_array(F.collect_list(F.struct("turn", "role", F.col("text").alias("content"))))
-    return turns.alias("messages")
-
-
 def render_conversations(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """One row per chat with ``n_turns`` and its whole ``text``, which is null if any turn is incomplete.
 
     Stretches are sorted and written out separately; a chat comes together only as its finished text.
     """
-    without_opening = ChatTemplate(**{**vars(template), "begin_text": ""})
-    stretches = (
-        ordered_turns(conversations)
-        .groupBy("conv_id", F.shiftright("turn", STRETCH_BITS).alias("stretch"))
-        .agg(_messages_in_order())
-        .transform(render_training_text, without_opening)
-    )
+    ambiguous = F.bool_or("ambiguous")
+    stretch_text = F.when(~ambiguous, render(_messages_in_order(), replace(template, begin_text="")))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("stretch", "text")))["text"], "")
-    return stretches.groupBy("conv_id").agg(
-        F.sum(F.size("messages")).cast("int").alias("n_turns"),
-        F.when(F.bool_and(F.col("text").isNotNull()), F.concat(F.lit(template.begin_text), joined)).alias("text"),
+    chat_text = F.when(F.bool_and(F.col("text").isNotNull()), F.concat(F.lit(template.begin_text), joined))
+    return (
+        _distinct_turns(conversations)
+        .groupBy("conv_id", "stretch")
+        .agg(F.count("*").alias("n_turns"), stretch_text.alias("text"), ambiguous.alias("ambiguous"))
+        .groupBy("conv_id")
+        .agg(F.sum("n_turns").cast("int").alias("n_turns"), chat_text.alias("text"), ambiguous.alias("ambiguous"))
+        .where(~F.col("ambiguous"))
+        .drop("ambiguous")
     )
 
 
@@ -90,21 +96,19 @@ def conversation_labels(
     max_length: int = MAX_LENGTH,
 ) -> DataFrame:
     """Capped ``input_ids`` and ``labels`` for each complete chat, supervising every assistant turn."""
-    numbered = conversations.where(F.col("turn").isNotNull())
-    incomplete = numbered.where(F.col("role").isNull() | F.col("text").isNull()).select("conv_id").distinct()
+    turns = _distinct_turns(conversations)
+    unusable = _chats_with(turns, F.col("ambiguous") | F.col("role").isNull() | F.col("text").isNull())
 
     # Each marker around a turn is a token, so this many turns always overflow the cap, and later ones cannot
     # show in the result. Leaving them behind before the shuffle bounds the group that a chat is gathered in.
     frame = template.header("") + template.turn_end
     tokens_per_turn = max(1, sum(frame.count(marker) for marker in tokenizer.special_tokens))
-    turn_rank = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn"))
     return (
-        ordered_turns(conversations)
-        .withColumn("rank", turn_rank)
-        .where(F.col("rank") <= max_length // tokens_per_turn + 1)
+        turns.withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn")))
+        .where((F.col("rank") <= max_length // tokens_per_turn + 1) & ~F.col("ambiguous"))
         .groupBy("conv_id")
-        .agg(_messages_in_order())
-        .join(incomplete, "conv_id", "left_anti")
+        .agg(_messages_in_order().alias("messages"))
+        .join(unusable, "conv_id", "left_anti")
         .transform(response_labels, tokenizer, template)
         .transform(truncate, max_length)
         .select("conv_id", "input_ids", "labels", "n_supervised", "truncated")

@@ -7,6 +7,7 @@ holds most of the rows is still divided over all tasks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,7 +31,15 @@ def ascending(df: DataFrame, column: str) -> Order:
     n_ranges = task_count(df.sparkSession)
     shares = [number / n_ranges for number in range(1, n_ranges + 1)]
     cuts = df.approxQuantile(column, shares, 0.1 / n_ranges)[:-1]
-    return Order([F.col(column)], _count_below(cuts, F.col(column)), n_ranges)
+    return Order([F.col(column)], _count_below(cuts, "double", F.col(column)), n_ranges)
+
+
+def by_blocks(df: DataFrame, block: str, place: str) -> Order:
+    """The order of a text column that names the blocks of input files, and then of ``place`` within a block."""
+    n_ranges = task_count(df.sparkSession)
+    tiles = df.select(block).distinct().select(block, F.ntile(n_ranges).over(Window.orderBy(block)).alias("tile"))
+    cuts = sorted(last for _, last in tiles.groupBy("tile").agg(F.max(block)).collect())[:-1]
+    return Order([F.col(block), F.col(place)], _count_below(cuts, "string", F.col(block)), n_ranges)
 
 
 def shuffled(df: DataFrame, columns: Sequence[str], seed: int) -> Order:
@@ -41,9 +50,9 @@ def shuffled(df: DataFrame, columns: Sequence[str], seed: int) -> Order:
     return Order([draw, *map(F.col, columns)], range_no, n_ranges)
 
 
-def _count_below(cuts: list[float], value: Column) -> Column:
+def _count_below(cuts: list, cut_type: str, value: Column) -> Column:
     """How many of the sorted ``cuts`` lie below ``value``, by binary search."""
-    table = F.from_json(F.lit(str(cuts)), "array<double>")
+    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{cut_type}>")
     strides = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
 
     def advance(found: Column, stride: Column) -> Column:

@@ -46,12 +46,10 @@ def rows_after_checkpoint(batched: DataFrame, stopped_in: int, schedule: Schedul
 
 
 def batches_in_order(df: DataFrame, key: str, batch_size: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``batch_no``: every ``batch_size`` rows by ascending ``key`` form a batch. Batches end up together."""
+    """Add ``batch_no``, from 0: every ``batch_size`` rows of a group, by ascending ``key``, form a batch."""
     require_positive(batch_size=batch_size)
-    order = ascending(df, key)
-    numbered = number_rows(df, order, by, name="batch_no")
-    batched = numbered.withColumn("batch_no", floor_div(F.col("batch_no"), batch_size))
-    return batched.repartition(order.n_ranges, *by, "batch_no")
+    numbered = number_rows(df, ascending(df, key), by, name="batch_no")
+    return numbered.withColumn("batch_no", floor_div(F.col("batch_no"), batch_size))
 
 
 def head(df: DataFrame, n: int = EVALUATION_SIZE, key: str = "example_id") -> DataFrame:

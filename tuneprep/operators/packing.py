@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tuneprep.functions.batches import Ragged
 from tuneprep.functions.numbers import floor_div
 from tuneprep.operators.numbering import ascending, number_rows, shuffled, total_before
+from tuneprep.operators.ordering import assign_batches
 from tuneprep.runtime import broadcast_if_small, materialize
-from tuneprep.settings import MAX_LENGTH, SEED, require_positive
+from tuneprep.settings import DEFAULT_SCHEDULE, IGNORED_LABEL, MAX_LENGTH, SEED, Schedule, require_positive
 
 PACK_SCHEMA = (
     "split string, pack_id long, example_ids array<long>, seq_lengths array<int>, "
@@ -165,3 +166,14 @@ def pack_summary(packs: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
         n_tokens.alias("n_tokens"),
         (n_tokens / (F.count("*") * max_length)).alias("fill_ratio"),
     )
+
+
+def step_plan(shuffled_packs: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+    """Per optimiser ``step`` over one split's shuffled packs: its packs, examples, tokens and supervised tokens."""
+    batched = assign_batches(shuffled_packs.withColumnRenamed("pack_position", "position"), schedule)
+    return batched.groupBy("step", "checkpoint_interval").agg(
+        F.count("*").alias("n_packs"),
+        F.sum(F.array_size("example_ids")).alias("n_examples"),
+        F.sum(F.array_size("labels")).alias("n_tokens"),
+        F.sum(F.array_size(F.array_remove("labels", IGNORED_LABEL))).alias("n_supervised"),
+    )

@@ -1,0 +1,60 @@
+"""Pretraining word vectors on a dataset's own language, for BERTScore where no larger encoder is at hand."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tuneprep.functions.batches import Ragged, as_texts, non_empty_pieces
+from tuneprep.functions.words import unicode_words
+from tuneprep.models.encoders import HASH_BITS
+from tuneprep.runtime import materialize
+
+VOCABULARY_SIZE = 100_000
+
+
+def neighbour_counts(texts: DataFrame) -> DataFrame:
+    """How often, ``n``, word ``left`` comes directly before word ``right`` in column ``text``."""
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces, lengths = non_empty_pieces(unicode_words(as_texts(batch["text"])))
+            words = pieces.dictionary_encode()
+            ids = Ragged(words.indices.to_numpy().astype(np.int64), lengths)
+            second = np.flatnonzero(ids.places > 0)
+            neighbours, counts = np.unique(ids.values[second - 1] << 32 | ids.values[second], return_counts=True)
+            left, right = map(words.dictionary.take, np.divmod(neighbours, 1 << 32))
+            yield pa.record_batch({"left": left, "right": right, "n": counts})
+
+    counted = texts.select("text").mapInArrow(count_batches, "left string, right string, n long")
+    return counted.groupBy("left", "right").agg(F.sum("n").alias("n"))
+
+
+def word_vectors(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """A ``vector`` for each of the most frequent words, learnt from all texts.
+
+    It is a random projection of the word's positive pointwise mutual information with its left and right
+    neighbours (Levy and Goldberg, 2014), so words that keep the same company get similar vectors.
+    """
+    sides = F.array(
+        F.struct(F.col("left").alias("word"), F.xxhash64(F.lit("before"), "right").alias("context")),
+        F.struct(F.col("right").alias("word"), F.xxhash64(F.lit("after"), "left").alias("context")),
+    )
+    counts = materialize(neighbour_counts(texts)).select(F.inline(sides), "n")
+    words = counts.groupBy("word").agg(F.sum("n").alias("n_word"))
+    contexts = counts.groupBy("context").agg(F.sum("n").alias("n_context"))
+    information = F.log(F.col("n") / F.col("n_word") * counts.agg(F.sum("n")).scalar() / F.col("n_context"))
+
+    # Whole-number weights make the sums independent of row order. A context's hash bits are its projection.
+    projection = ", ".join(f"sum(weight * (2 * getbit(context, {bit}) - 1))" for bit in range(HASH_BITS))
+    return (
+        counts.join(words.orderBy(F.desc("n_word"), "word").limit(vocabulary_size), "word")
+        .join(contexts, "context")
+        .withColumn("weight", F.greatest((1000 * information).cast("long"), F.lit(0)))
+        .groupBy("word")
+        .agg(F.expr(f"array({projection})").cast("array<float>").alias("vector"))
+    )

@@ -11,7 +11,20 @@ from tuneprep.jobs import ingest
 from tuneprep.operators import conversations, dataset, ordering
 from tuneprep.operators.chat import render_training_text, training_messages
 from tuneprep.plans.inputs import Inputs, output_store
-from tuneprep.settings import DEFAULT_TEMPLATE, EVALUATION_SIZE, SYSTEM_PROMPT, TEST
+from tuneprep.settings import DEFAULT_TEMPLATE, EVALUATION_SIZE, SPLITS, SYSTEM_PROMPT, TEST
+from tuneprep.sources import splits
+
+
+def load_splits(
+    spark: SparkSession,
+    dataset_dir: str,
+    file_format: str = "parquet",
+    names: Sequence[str] = SPLITS,
+    schema: str = splits.PAIR_SCHEMA,
+) -> DataFrame:
+    """Read a dataset that has a subfolder per split into one table of pairs."""
+    folders = {name: f"{dataset_dir}/{name}" for name in names}
+    return dataset.project_pairs(splits.load_splits(spark, folders, file_format, schema=schema), keep=["split"])
 
 
 def ingest_dataset_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

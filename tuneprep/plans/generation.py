@@ -8,12 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.jobs import answer, evaluate
+from tuneprep.jobs import answer, evaluate, finetune
 from tuneprep.models.language import Assistant
 from tuneprep.operators.generation import generate, stop_report
 from tuneprep.operators.metrics import METRICS, rouge_l
 from tuneprep.operators.relational import union_all
-from tuneprep.plans.inputs import TUNED_MODEL, Inputs, output_store
+from tuneprep.plans.inputs import BASE_MODEL, TUNED_MODEL, Inputs, output_store
 from tuneprep.runtime import spread
 from tuneprep.settings import DEFAULT_SAMPLING, END_OF_TURN, EVALUATION_SIZE, GREEDY, SYSTEM_PROMPT, Sampling
 
@@ -94,6 +94,29 @@ def compare_base_and_tuned(spark: SparkSession, data_dir: str, output: str | Non
     return evaluate.compare_models(gold, assistants, encoder, output_store(spark, output, "comparison"))
 
 
+def evaluate_adapter(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    adapter_dir: str | None = None,
+    model: str = BASE_MODEL,
+    sampling: Sampling = DEFAULT_SAMPLING,
+) -> DataFrame:
+    """Test a saved adapter: its frozen model answers the whole test split without and with it, and is scored.
+
+    ``adapter_dir`` is the output of ``finetune_adapter``. Without it, an adapter is trained first.
+    """
+    inputs = Inputs(spark, data_dir, checked=True)
+    gold, encoder, frozen = inputs.gold(), inputs.encoder(), inputs.model(model)
+    store = output_store(spark, output, "adapter-evaluation")
+    saved = output_store(spark, adapter_dir or f"{store.folder}/training", "adapter")
+    if adapter_dir is None:
+        finetune.finetune_adapter(inputs.table("qa_pairs"), inputs.table("token_vocab"), frozen, saved)
+    models = {model: frozen, f"{model}+adapter": frozen.with_adapter(finetune.load_adapter(saved))}
+    assistants = {name: Assistant(each, inputs.tokenizer(), sampling) for name, each in models.items()}
+    return evaluate.compare_models(gold, assistants, encoder, store)
+
+
 def generation_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per run how often answers end by themselves, hit the limit or fail."""
     inputs = Inputs(spark, data_dir)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tuneprep.functions.words import unicode_words
-from tuneprep.jobs import evaluate
-from tuneprep.models.encoders import TokenEncoder
+from tuneprep.jobs import evaluate, scores
+from tuneprep.models.encoders import OnnxEncoder, TokenEncoder
 from tuneprep.operators import alignment, metrics
 from tuneprep.operators.alignment import PAIR_KEY
+from tuneprep.operators.word_vectors import word_vectors
 from tuneprep.plans.inputs import Inputs, output_store
+from tuneprep.settings import TRAIN
+from tuneprep.sources.models import load_neighbour_encoder
 
 BY_RUN = ("run_id",)
 
@@ -40,14 +44,14 @@ def corpus_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rouge_n_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute ROUGE-1 and ROUGE-2 precision, recall and F1 for every pair."""
-    scores = metrics.rouge_n(Inputs(spark, data_dir).aligned())
-    return scores.select(*PAIR_KEY, "n", "overlap", "precision", "recall", "f1")
+    scored = metrics.rouge_n(Inputs(spark, data_dir).aligned())
+    return scored.select(*PAIR_KEY, "n", "overlap", "precision", "recall", "f1")
 
 
 def rouge_l_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute ROUGE-L precision, recall and F1 for every pair."""
-    scores = metrics.rouge_l(Inputs(spark, data_dir).aligned())
-    return scores.select(*PAIR_KEY, "lcs_length", "precision", "recall", "f1")
+    scored = metrics.rouge_l(Inputs(spark, data_dir).aligned())
+    return scored.select(*PAIR_KEY, "lcs_length", "precision", "recall", "f1")
 
 
 def rouge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,8 @@ def rouge_unicode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def bertscore_pairs(spark: SparkSession, data_dir: str, encoder: TokenEncoder | None = None) -> DataFrame:
     """Score every pair by best cosine matches between token vectors, by default those of the vocabulary."""
     inputs = Inputs(spark, data_dir)
-    scores = metrics.bertscore(inputs.aligned(), encoder or inputs.encoder())
-    return scores.select(*PAIR_KEY, *metrics.BERTSCORE_METRICS).toDF(*PAIR_KEY, "precision", "recall", "f1")
+    scored = metrics.bertscore(inputs.aligned(), encoder or inputs.encoder())
+    return scored.select(*PAIR_KEY, *metrics.BERTSCORE_METRICS).toDF(*PAIR_KEY, "precision", "recall", "f1")
 
 
 def bertscore_summary(spark: SparkSession, data_dir: str, encoder: TokenEncoder | None = None) -> DataFrame:
@@ -73,6 +77,27 @@ def bertscore_summary(spark: SparkSession, data_dir: str, encoder: TokenEncoder
     return metrics.bertscore_summary(inputs.aligned(), encoder or inputs.encoder(), BY_RUN)
 
 
+def bertscore_contextual(spark: SparkSession, data_dir: str, encoder_dir: str | None = None) -> DataFrame:
+    """Score every pair with an encoder whose token vectors depend on the surrounding text.
+
+    ``encoder_dir`` holds a pretrained encoder for the dataset's language; see ``OnnxEncoder``. Without it, a
+    small ``NeighbourEncoder`` is first pretrained on the train split. That one ranks runs on this dataset, but
+    its scores cannot be compared with published BERTScore figures.
+    """
+    if encoder_dir:
+        return bertscore_pairs(spark, data_dir, OnnxEncoder(encoder_dir))
+    texts = Inputs(spark, data_dir).pairs(TRAIN).select(F.explode(F.array("instruction", "output")).alias("text"))
+    return bertscore_pairs(spark, data_dir, load_neighbour_encoder(word_vectors(texts)))
+
+
+def upsert_pair_scores(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Apply the folder's predictions, as one delivery, to the stored table of per-answer ROUGE scores."""
+    inputs = Inputs(spark, data_dir, checked=True)
+    store = output_store(spark, output, "pair-scores")
+    scores.upsert_pair_scores(inputs.table("run_predictions"), inputs.gold(), store)
+    return store.read(scores.PAIR_SCORES)
+
+
 def evaluate_saved_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every run against the whole test split and write one seven-metric scorecard per run."""
     inputs = Inputs(spark, data_dir, checked=True)

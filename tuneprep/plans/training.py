@@ -8,7 +8,7 @@ from tuneprep.jobs import finetune, prepare
 from tuneprep.operators import generation, ordering, packing
 from tuneprep.operators.dataset import complete_pairs
 from tuneprep.plans.inputs import BASE_MODEL, Inputs, output_store
-from tuneprep.settings import MAX_LENGTH, SEED, TRAIN, VALIDATION
+from tuneprep.settings import DEFAULT_SCHEDULE, MAX_LENGTH, SEED, TRAIN, VALIDATION, Schedule
 
 
 def prepare_training_set(
@@ -49,6 +49,18 @@ def assign_batches(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     return batched.select("position", "example_id", "micro_batch", "step", "checkpoint_interval")
 
 
+def packed_step_plan(
+    spark: SparkSession,
+    data_dir: str,
+    max_length: int = MAX_LENGTH,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Show what each optimiser step trains on when the epoch runs over the prepared packs."""
+    examples = Inputs(spark, data_dir).examples(TRAIN, max_length=max_length)
+    return packing.step_plan(packing.shuffle_packs(packing.pack_sequences(examples, max_length), seed), schedule)
+
+
 def resume_training_feed(
     spark: SparkSession, data_dir: str, output: str | None = None, stopped_in: int | None = None, seed: int = SEED
 ) -> DataFrame:

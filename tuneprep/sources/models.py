@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.models.encoders import StaticEncoder
+from tuneprep.models.encoders import HASH_BITS, NeighbourEncoder, StaticEncoder
 from tuneprep.models.language import TableModel
 from tuneprep.models.tokenizers import VocabularyTokenizer
 from tuneprep.runtime import collect_bounded
@@ -50,6 +50,13 @@ def load_encoder(vocabulary: DataFrame) -> StaticEncoder:
     return StaticEncoder(_tokenizer(rows), matrix(rows["embedding"]))
 
 
+def load_neighbour_encoder(word_vectors: DataFrame) -> NeighbourEncoder:
+    """The context-dependent encoder over a table of ``word`` and ``vector``."""
+    rows = collect_bounded(word_vectors.repartition(1), MAX_VOCABULARY, "the table of word vectors")
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, HASH_BITS)
+    return NeighbourEncoder(rows["word"].combine_chunks(), vectors)
+
+
 def load_models(weights: DataFrame) -> dict[str, TableModel]:
     """Every model of a ``model_weights`` table, by name."""
     columns = weights.select(

@@ -8,12 +8,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tuneprep.operators.numbering import by_blocks, number_rows
 from tuneprep.operators.relational import union_all
 
 PAIR_SCHEMA = "example_id long, instruction string, output string"
 
 # CSV as in RFC 4180, with white space kept. An empty field is null and a pair of quotes is the empty string.
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _SPARK_FORMATS = {"parquet": "parquet", "jsonl": "json", "csv": "csv"}
 FILE_FORMATS = tuple(_SPARK_FORMATS)
@@ -36,6 +43,7 @@ def load_splits(
     """Read the named ``splits``, or all, into one table; ``split`` is the name that a folder was given under.
 
     The schema is never guessed, a malformed row fails the read, and other splits' folders are not opened.
+    If the schema has no ``example_id``, rows are numbered from 0 by split, file name and place in the file.
     ``csv_line_end`` must be stated because detecting it would also rewrite line breaks inside the texts.
     """
     wanted = list(folders if splits is None else splits)
@@ -49,7 +57,17 @@ def load_splits(
         reader = reader.options(
             **_CSV, multiLine=True, lineSep=csv_line_end, enforceSchema=False, nullValue=uuid.uuid4().hex
         )
-    return union_all([reader.load(folders[split]).withColumn("split", F.lit(split)) for split in wanted])
+    parts = [reader.load(folders[split]).withColumn("split", F.lit(split)) for split in wanted]
+    return union_all(parts) if "example_id" in parts[0].columns else _numbered_in_file_order(parts)
+
+
+def _numbered_in_file_order(parts: Sequence[DataFrame]) -> DataFrame:
+    def located(number: int, part: DataFrame) -> DataFrame:
+        block = F.format_string("%06d %s %020d", F.lit(number), "_metadata.file_path", "_metadata.file_block_start")
+        return part.withColumns({"_block": block, "_place": F.monotonically_increasing_id()})
+
+    rows = union_all([located(number, part) for number, part in enumerate(parts)])
+    return number_rows(rows, by_blocks(rows, "_block", "_place"), name="example_id").drop("_block", "_place")
 
 
 def dataset_writer(df: DataFrame, file_format: str) -> DataFrameWriter:

@@ -35,6 +35,8 @@ SCHEMAS = {
     ),
 }
 
+FILES_PER_BATCH = 1000
+
 
 def require_columns(df: DataFrame, schema: str, what: str) -> None:
     """Fail, naming every difference, unless ``df`` has all columns of ``schema`` with their types."""
@@ -63,6 +65,6 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in ``inbox`` as a stream of rows of table ``name``, oldest file first."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

@@ -1,5 +1,6 @@
 """Tokenizers and word rules against plain Python, on made-up strings of troublesome pieces."""
 
+import unicodedata
 from itertools import accumulate
 
 import pyarrow as pa
@@ -43,6 +44,17 @@ def test_vocabulary_tokenizer_follows_the_pattern(texts):
         assert spelled == "".join(expected)
 
 
+def test_words_are_made_of_exactly_the_unicode_letters_and_numbers():
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    ids, _ = TOKENIZER.encode(pa.array([f"the{character}" for character in characters]))
+    assert (ids.lengths == 4).tolist() == [unicodedata.category(character)[0] in "LN" for character in characters]
+
+
+def test_no_piece_reaches_into_the_next_text():
+    ids, _ = TOKENIZER.encode(pa.array(["the", "the", " ", "the", "<|", "", "the", "|>"]))
+    assert ids.lengths.tolist() == [1, 1, 1, 1, 2, 0, 1, 2]
+
+
 @pytest.mark.parametrize("rule", ["bleu_words", "ascii_words", "unicode_words"])
 @thoroughly
 @given(batches)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # Enough rows to amortise call overhead, and few enough for the per-token arrays to stay in cache.
 SLICE_ROWS = 1024
 
-# A byte that UTF-8 never uses, so it can mark cuts in any text.
-_CUT = b"\xff"
-
 
 @dataclass(frozen=True)
 class Ragged:
@@ -96,24 +93,10 @@ def non_empty_pieces(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.filter(keep), Ragged(keep, pc.list_value_length(lists).to_numpy()).sums()
 
 
-def cut_after(texts: pa.Array, pattern: str, followed_by: str = "") -> tuple[pa.Array, np.ndarray]:
-    """Cut each text after every match of ``pattern`` that the literal ``followed_by`` comes after.
-
-    Returns the pieces of all texts, end to end, and the number of pieces of each text.
-    """
-    if followed_by:
-        pattern, rewrite = f"({pattern}){followed_by}", rb"\1" + _CUT + followed_by.encode()
-    else:
-        rewrite = rb"\0" + _CUT
-    marked = pc.replace_substring_regex(texts, pattern, rewrite).view(pa.binary())
-    pieces, counts = non_empty_pieces(pc.split_pattern(marked, _CUT))
-    return pieces.view(pa.string()), counts
-
-
-def struct_of(**fields: pa.Array | np.ndarray | Ragged) -> pa.StructArray:
-    """Named columns of equal length as one struct column."""
+def struct_of(nulls: pa.Array | None = None, /, **fields: pa.Array | np.ndarray | Ragged) -> pa.StructArray:
+    """Named columns of equal length as one struct column, which is null in the rows flagged by ``nulls``."""
     columns = [value.to_arrow() if isinstance(value, Ragged) else value for value in fields.values()]
-    return pa.StructArray.from_arrays(columns, list(fields))
+    return pa.StructArray.from_arrays(columns, list(fields), mask=nulls)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:

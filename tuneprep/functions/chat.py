@@ -1,71 +1,59 @@
-"""Column expressions that build chat messages and write them as text."""
+"""Column expressions that write a row's ``messages``, a list of ``role`` and ``content``, as text."""
 
 from __future__ import annotations
 
 import re
-from dataclasses import asdict
+from dataclasses import fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tuneprep.settings import ChatTemplate
+from tuneprep.functions.sql import literal
+from tuneprep.settings import ASSISTANT, SYSTEM, USER, ChatTemplate
 
-SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
+TEMPLATE_FIELDS = [field.name for field in fields(ChatTemplate)]
 
 # Unicode white space and the separators U+001C to U+001F; the last of them all is U+3000.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 
-def message(role: str, content: Column) -> Column:
-    return F.struct(F.lit(role).alias("role"), content.alias("content"))
+def _parts(template: ChatTemplate | None) -> tuple[str, str, str]:
+    """SQL for the text's opening, and for the header and the body of a message ``m``."""
+    part = {name: name if template is None else literal(getattr(template, name)) for name in TEMPLATE_FIELDS}
+    header = f"concat({part['header_open']}, m.role, {part['header_close']})"
+    body = f"""concat(
+        if(m.role = '{SYSTEM}', coalesce({part["system_preamble"]}, ''), ''),
+        if({part["trim_content"]}, btrim(m.content, {literal(WHITE_SPACE)}), m.content),
+        {part["turn_end"]})"""
+    return part["begin_text"], header, body
 
 
-def _fields(template: ChatTemplate | Column) -> dict[str, Column] | Column:
-    """A template's fields by name, whether it is a constant or a struct column."""
-    if isinstance(template, Column):
-        return template
-    return {name: F.lit(value) for name, value in asdict(template).items()}
-
-
-def _header(turn: Column, fields: dict[str, Column] | Column) -> Column:
-    return F.concat(fields["header_open"], turn["role"], fields["header_close"])
-
-
-def _body(turn: Column, fields: dict[str, Column] | Column) -> Column:
-    preamble = F.coalesce(F.when(turn["role"] == SYSTEM, fields["system_preamble"]), F.lit(""))
-    trimmed = F.btrim(turn["content"], F.lit(WHITE_SPACE))
-    content = F.when(fields["trim_content"], trimmed).otherwise(turn["content"])
-    return F.concat(preamble, content, fields["turn_end"])
-
-
-def render(messages: Column, template: ChatTemplate | Column) -> Column:
+def chat_text(template: ChatTemplate | None) -> Column:
     """The messages as one text; null, and never a partial conversation, if any role or content is null.
 
-    ``template`` may be a struct column with the fields of ``ChatTemplate``, to vary the format by row.
+    Without a template, each row brings its own in the columns ``TEMPLATE_FIELDS``.
     """
-    fields = _fields(template)
-    complete = F.forall(messages, lambda turn: turn["role"].isNotNull() & turn["content"].isNotNull())
-    turns = F.transform(messages, lambda turn: F.concat(_header(turn, fields), _body(turn, fields)))
-    return F.when(complete, F.concat(fields["begin_text"], F.array_join(turns, "")))
+    opening, header, body = _parts(template)
+    return F.expr(f"""
+        CASE WHEN forall(messages, m -> m.role IS NOT NULL AND m.content IS NOT NULL)
+             THEN concat({opening}, array_join(transform(messages, m -> concat({header}, {body})), '')) END""")
 
 
-def answer_runs(messages: Column, template: ChatTemplate) -> Column:
-    """Where the assistant speaks in the rendered text, as lengths of alternately masked and supervised runs.
+def answer_runs(template: ChatTemplate) -> Column:
+    """Where the assistant speaks in the chat text, as lengths of alternately masked and supervised runs.
 
     Lengths count code points. They follow from the messages, so a marker inside a content moves nothing.
     """
-    fields = _fields(template)
-
-    def runs(turn: Column) -> Column:
-        header, body = F.length(_header(turn, fields)), F.length(_body(turn, fields))
-        masked = F.array(header + body, F.lit(0))
-        return F.when(turn["role"] == ASSISTANT, F.array(header, body)).otherwise(masked)
-
-    return F.concat(F.lit([len(template.begin_text), 0]), F.flatten(F.transform(messages, runs)))
+    opening, header, body = _parts(template)
+    return F.expr(f"""
+        array(length({opening}), 0) || flatten(transform(messages, m ->
+            if(m.role = '{ASSISTANT}',
+               array(length({header}), length({body})),
+               array(length({header}) + length({body}), 0))))""")
 
 
-def searched_answer_runs(text: Column, template: ChatTemplate) -> Column:
-    """The runs that a trainer finds by searching: from each assistant header to the next user header."""
+def searched_answer_runs(template: ChatTemplate) -> Column:
+    """The runs that a trainer finds by searching the chat text: from an assistant header to the next user header."""
     user, assistant = template.header(USER), template.header(ASSISTANT)
 
     def runs(section: Column) -> Column:
@@ -73,4 +61,4 @@ def searched_answer_runs(text: Column, template: ChatTemplate) -> Column:
         masked = F.when(found > 0, found - 1 + len(assistant)).otherwise(F.length(section))
         return F.array(masked, F.length(section) - masked, F.lit(len(user)), F.lit(0))
 
-    return F.flatten(F.transform(F.split(text, re.escape(user)), runs))
+    return F.flatten(F.transform(F.split(chat_text(template), re.escape(user)), runs))

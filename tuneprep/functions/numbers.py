@@ -1,14 +1,10 @@
-"""Arithmetic column expressions shared by reports and metrics."""
+"""Arithmetic column expressions that several reports share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores are added as decimals, so that a total never depends on row order and can be reduced again exactly.
-EXACT_SCORE = "decimal(28, 18)"
-EXACT_TOTAL = "decimal(38, 18)"
-
 
 def floor_div(dividend: Column, divisor: int) -> Column:
     """Whole-number division of a count, exact beyond the range of doubles."""
@@ -29,11 +25,6 @@ def next_multiple(value: Column, unit: int) -> Column:
     return -previous_multiple(-value.cast("long"), unit)
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole``, and 0 where the part is 0, even of nothing."""
-    return F.when(part == 0, 0.0).otherwise(part / whole)
-
-
 def sum_if(condition: Column, value: Column) -> Column:
     """The sum of ``value`` over a group's rows that meet ``condition``; 0 if none does."""
     return F.sum(F.when(condition, value).otherwise(0))

@@ -18,7 +18,7 @@ from tuneprep.functions.words import WordRule
 SIMILARITY_CELLS = 1 << 22
 
 
-def word_overlap(prediction: Column, reference: Column, words: WordRule, max_order: int, lcs: bool) -> Column:
+def word_overlap(prediction: str, reference: str, words: WordRule, max_order: int, lcs: bool) -> Column:
     """Word counts of both texts, their clipped n-gram ``matches`` for n up to ``max_order``, and ``lcs_length``.
 
     The length of the longest common subsequence is null unless ``lcs`` asks for it.
@@ -87,7 +87,7 @@ def _lcs_length(shorter: list[int], longer: list[int]) -> int:
     return len(shorter) - row.bit_count()
 
 
-def embedding_overlap(prediction: Column, reference: Column, encoder: Broadcast) -> Column:
+def embedding_overlap(prediction: str, reference: str, encoder: Broadcast) -> Column:
     """``precision`` and ``recall`` of matching each token with the most similar one of the other text.
 
     ``encoder`` is a broadcast ``TokenEncoder``. Token vectors live only while their pair is scored.

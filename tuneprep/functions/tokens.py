@@ -18,9 +18,9 @@ def encode(text: Column, tokenizer: Broadcast) -> Column:
     @batch_udf("input_ids array<int>, offsets array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
         ids, offsets = tokenizer.value.encode(as_texts(texts))
-        return struct_of(input_ids=ids, offsets=ids.like(offsets.astype(np.int32)))
+        return struct_of(texts.is_null(), input_ids=ids, offsets=ids.like(offsets.astype(np.int32)))
 
-    return F.when(text.isNotNull(), encode_texts(text))
+    return encode_texts(text)
 
 
 def encode_with_labels(text: Column, runs: Column, tokenizer: Broadcast) -> Column:
@@ -35,12 +35,13 @@ def encode_with_labels(text: Column, runs: Column, tokenizer: Broadcast) -> Colu
         ids, offsets = tokenizer.value.encode(as_texts(texts))
         supervised = _supervised(ids.like(offsets), Ragged.from_arrow(run_lengths, null=0))
         return struct_of(
+            texts.is_null(),
             input_ids=ids,
             labels=ids.like(np.where(supervised.values, ids.values, IGNORED_LABEL)),
             n_supervised=supervised.sums().astype(np.int32),
         )
 
-    return F.when(text.isNotNull(), label_texts(text, runs))
+    return label_texts(text, runs)
 
 
 def count_tokens(text: Column, tokenizer: Broadcast, **runs: Column) -> Column:
@@ -56,9 +57,9 @@ def count_tokens(text: Column, tokenizer: Broadcast, **runs: Column) -> Column:
         counts = {"n_tokens": ids.lengths}
         for name, lengths in zip(names, run_lengths):
             counts[name] = _supervised(ids.like(offsets), Ragged.from_arrow(lengths, null=0)).sums()
-        return struct_of(**{name: values.astype(np.int32) for name, values in counts.items()})
+        return struct_of(texts.is_null(), **{name: values.astype(np.int32) for name, values in counts.items()})
 
-    return F.when(text.isNotNull(), count_texts(text, *runs.values()))
+    return count_texts(text, *runs.values())
 
 
 def decode(ids: Column, tokenizer: Broadcast, skip_special: bool) -> Column:

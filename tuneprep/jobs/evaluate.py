@@ -54,7 +54,7 @@ def compare_models(
             for name, assistant in assistants.items()
         ]
     ).repartition(task_count(store.spark), "example_id")
-    cards = scorecard(answered, encoder, ["model_name"], n_capped=F.col("finish_reason") == "length")
+    cards = scorecard(answered, encoder, ["model_name"], n_capped="finish_reason = 'length'")
     with store.commit(replace=True) as commit:
         results = _publish(cards, commit, ["model_name"])
     return store.read(results)
@@ -63,7 +63,7 @@ def compare_models(
 def run_scorecards(gold: DataFrame, predictions: DataFrame, encoder: TokenEncoder) -> DataFrame:
     """Each run's scorecard over all gold pairs, with unanswered pairs counted in ``n_missing`` and scored as empty."""
     aligned = spread(align_predictions(gold, predictions), "example_id")
-    return scorecard(aligned, encoder, ["run_id"], n_missing=F.col("missing"))
+    return scorecard(aligned, encoder, ["run_id"], n_missing="missing")
 
 
 def evaluate_runs(gold: DataFrame, predictions: DataFrame, encoder: TokenEncoder, store: Store) -> DataFrame:

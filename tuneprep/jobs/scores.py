@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.functions.numbers import EXACT_TOTAL
+from tuneprep.functions.sql import named
 from tuneprep.operators.alignment import ATTEMPT_ORDER, PAIR_KEY, latest_attempts
 from tuneprep.operators.metrics import (
     BLEU_COUNTS,
+    EXACT_SUM,
     ROUGE_METRICS,
     pair_scores,
     rouge_f1,
@@ -16,13 +17,12 @@ from tuneprep.operators.metrics import (
     with_bleu,
     with_means,
 )
-from tuneprep.operators.relational import union_all
 from tuneprep.runtime import task_count
 from tuneprep.sources.store import Store, Table
 
 _ATTEMPT = "run_id long, example_id long, prediction_id long, generated_at timestamp_ntz"
 _ROUGE = ", ".join(f"{name} double" for name in ROUGE_METRICS)
-_ROUGE_SUMS = ", ".join(f"{name}_sum {EXACT_TOTAL}" for name in ROUGE_METRICS)
+_ROUGE_SUMS = ", ".join(f"{name}_sum {EXACT_SUM}" for name in ROUGE_METRICS)
 _COUNTS = ", ".join(f"{name} long" for name in BLEU_COUNTS)
 
 PAIR_SCORES = Table("scores", f"{_ATTEMPT}, {_ROUGE}", key=PAIR_KEY)
@@ -62,9 +62,9 @@ def update_scorecards(delivery: DataFrame, gold: DataFrame, store: Store) -> Non
     with store.commit() as commit:
         commit.write(PAIR_TERMS, terms.sortWithinPartitions(*PAIR_KEY))
         added = commit.written(PAIR_TERMS)
-        gained = score_totals(added, ["run_id"])
-        sums = [name for name in gained.columns if name != "run_id"]
-        lost = score_totals(stored.join(added, list(PAIR_KEY), "left_semi"), ["run_id"])
-        changes = [store.read(SCORECARDS), gained, lost.withColumns({name: -F.col(name) for name in sums})]
-        totals = union_all(changes).groupBy("run_id").agg(*(F.sum(name).alias(name) for name in sums))
+        replaced = stored.join(added, list(PAIR_KEY), "left_semi")
+        signed = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        changes = score_totals(signed, ["run_id"], weight="sign")
+        sums = named(**{name: f"sum({name})" for name in changes.columns if name != "run_id"})
+        totals = changes.union(store.read(SCORECARDS).selectExpr(*changes.columns)).groupBy("run_id").agg(*sums)
         commit.write(SCORECARDS, with_bleu(with_means(totals)))

@@ -90,8 +90,8 @@ class TableModel:
         self, prompts: Ragged, limits: np.ndarray, seeds: np.ndarray, sampling: Sampling, stop_id: int
     ) -> Ragged:
         options, logits, repeat_weights = self._once(self._shortlist, sampling.top_k)
-        counts = np.zeros((len(prompts), self.size), np.int32)
-        np.add.at(counts.ravel(), prompts.rows * self.size + prompts.values, np.int32(1))
+        counts = self._counters(prompts.lengths.astype(np.int64) + np.maximum(limits, 0))
+        np.add.at(counts.ravel(), prompts.rows * self.size + prompts.values, counts.dtype.type(1))
 
         rows = np.flatnonzero(limits > 0)
         last = prompts.values[prompts.bounds[rows + 1] - 1]
@@ -134,10 +134,14 @@ class TableModel:
         log_total = peak + np.log(total)
         return Forecast(previous, targets, mass / total[:, None], log_total, log_total - target_scores)
 
+    def _counters(self, final_lengths: np.ndarray) -> np.ndarray:
+        """A count per sequence and token, in the narrowest type that is safe, since looking them up dominates."""
+        return np.zeros((len(final_lengths), self.size), np.min_scalar_type(final_lengths.max(initial=0)))
+
     def _candidate_repeats(self, sequences: Ragged, is_target: np.ndarray) -> np.ndarray:
         """At each flagged token, how often each candidate came earlier. All sequences advance together."""
-        counts = np.zeros((len(sequences), self.size), np.int32)
-        repeats = np.empty((is_target.sum(), self.candidates.shape[1]), np.int32)
+        counts = self._counters(sequences.lengths)
+        repeats = np.empty((is_target.sum(), self.candidates.shape[1]), counts.dtype)
         starts, target_numbers = sequences.bounds[:-1], np.cumsum(is_target) - 1
         for place in range(sequences.lengths.max(initial=0)):
             rows = np.flatnonzero(sequences.lengths > place)

@@ -20,8 +20,18 @@ def uniform_draws(seeds: np.ndarray, step: int) -> np.ndarray:
 
 def choose(scores: np.ndarray, draws: np.ndarray, sampling: Sampling) -> np.ndarray:
     """The column that each row's draw picks from its scores. Of equal scores, the earlier column ranks first."""
-    if sampling.top_k == 1:
-        return scores.argmax(axis=1)
+    chosen = scores.argmax(axis=1)
+    if sampling.top_k > 1:
+        # The best column wins outright if its share of the whole row reaches top_p or the draw. It mostly
+        # does, which spares those rows the sort.
+        peak = scores[np.arange(len(scores)), chosen, None]
+        best_share = 1 / np.exp((scores - peak) / sampling.temperature).sum(axis=1)
+        contested = best_share < np.minimum(draws, sampling.top_p)
+        chosen[contested] = _draw(scores[contested], draws[contested], sampling)
+    return chosen
+
+
+def _draw(scores: np.ndarray, draws: np.ndarray, sampling: Sampling) -> np.ndarray:
     rows = np.arange(len(scores))
     ranking = np.argsort(-scores, axis=1, kind="stable")[:, : sampling.top_k]
     best = scores[rows[:, None], ranking]

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tuneprep.functions.batches import Ragged, cut_after
+from tuneprep.functions.batches import Ragged, non_empty_pieces
 from tuneprep.settings import CHAT_MARKERS, UNKNOWN
 
-# The pieces that a vocabulary is looked up with: a control token, a word with its leading space, or one character.
-PIECE_PATTERN = r"<\|[a-z_]+\|>| ?[\p{L}\p{N}]+|[^\p{L}\p{N}]"
+CONTROL_TOKEN = re.compile(r"<\|[a-z_]+\|>")
+
+# A byte that UTF-8 never uses, so it can mark cuts in any text.
+_CUT = b"\xff"
 
 
 class Tokenizer(Protocol):
@@ -34,7 +38,10 @@ class Tokenizer(Protocol):
 
 
 class VocabularyTokenizer:
-    """Looks whole pieces up in a list of tokens, and spells any other piece out by characters."""
+    """Looks whole pieces up in a list of tokens, and spells any other piece out by characters.
+
+    A piece is a control token, a run of letters and numbers with the space before it, or any other character.
+    """
 
     def __init__(self, tokens: Sequence[str], special_tokens: Sequence[str]):
         self.tokens = pa.array(tokens, pa.string())
@@ -55,19 +62,20 @@ class VocabularyTokenizer:
         return token_id
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        pieces, pieces_per_text = cut_after(texts, PIECE_PATTERN)
-        piece_ids = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
-        widths = pc.utf8_length(pieces).to_numpy()
-        spelled = piece_ids < 0
-        n_tokens = np.where(spelled, widths, 1)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0]
+        characters = joined.as_py()
+        rows = Ragged(np.frombuffer(characters.encode("utf-32-le"), np.uint32), pc.utf8_length(texts).to_numpy())
+        cuts = _piece_bounds(characters, rows)
 
-        letters = "".join(pieces.filter(spelled).to_numpy(zero_copy_only=False))
-        code_points = np.frombuffer(letters.encode("utf-32-le"), np.uint32)
-        values = np.repeat(piece_ids, n_tokens)
-        values[values < 0] = self._character_ids.take(code_points, mode="clip")
+        piece_ids = pc.index_in(_substrings(joined.as_buffer(), cuts), self.tokens).fill_null(-1).to_numpy()
+        n_tokens = np.where(piece_ids < 0, np.diff(cuts), 1)
+        values, starts = np.repeat(piece_ids, n_tokens), np.repeat(cuts[:-1], n_tokens)
+        spelled = Ragged(np.flatnonzero(values < 0), n_tokens[piece_ids < 0])
+        starts[spelled.values] += spelled.places
+        values[spelled.values] = self._character_ids.take(rows.values[starts[spelled.values]], mode="clip")
 
-        ids = Ragged(values, Ragged(n_tokens, pieces_per_text).sums())
-        return ids, ids.like(np.repeat(np.where(spelled, 1, widths), n_tokens)).sums_before()
+        ids = Ragged(values, np.diff(np.searchsorted(starts, rows.bounds)))
+        return ids, starts - np.repeat(rows.bounds[:-1], ids.lengths)
 
     def decode(self, ids: Ragged, skip_special: bool) -> pa.Array:
         ids = _in_vocabulary(ids, self.size)
@@ -111,7 +119,7 @@ class BytePairTokenizer:
 
         # Where no token reaches from a word into the space after it, each distinct word is encoded only once.
         if self._words_are_independent:
-            chunks, chunks_per_text = cut_after(texts, r"[\p{L}\p{N}\p{P}]", followed_by=" ")
+            chunks, chunks_per_text = _cut_between_words(texts)
         else:
             chunks, chunks_per_text = texts, np.ones(len(texts), np.int64)
         distinct = chunks.dictionary_encode()
@@ -133,5 +141,37 @@ class BytePairTokenizer:
         return pa.array(self._backend.decode_batch(rows, skip_special_tokens=skip_special), pa.string())
 
 
+def _piece_bounds(characters: str, texts: Ragged) -> np.ndarray:
+    """Where the pieces of all texts start, and where the last one ends; ``texts`` has the code points by text."""
+    code_points, text_bounds = texts.values, texts.bounds
+    alphabet = np.arange(code_points.max(initial=0) + 1, dtype=np.uint32).view("U1")
+    in_word = np.strings.isalnum(alphabet).take(code_points)
+    is_bound = np.ones(len(code_points) + 1, bool)
+    is_bound[1:-1] = ~(in_word[1:] & (in_word[:-1] | (code_points[:-1] == ord(" "))))
+    is_bound[text_bounds] = True
+
+    spans = np.fromiter(chain.from_iterable(map(re.Match.span, CONTROL_TOKEN.finditer(characters))), np.int64)
+    first, end = spans[::2], spans[1::2]
+    within_one_text = text_bounds[np.searchsorted(text_bounds, first, "right")] >= end
+    n_inner = np.where(within_one_text, end - first - 1, 0)
+    inner = Ragged(np.repeat(first + 1, n_inner), n_inner)
+    is_bound[inner.values + inner.places] = False
+    return np.flatnonzero(is_bound)
+
+
+def _substrings(utf8: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """A text cut at ``bounds``, which count code points, without copying it."""
+    starts_character = np.append(np.frombuffer(utf8, np.uint8) >> 6 != 0b10, True)
+    offsets = np.flatnonzero(starts_character)[bounds].astype(np.int32)
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), utf8)
+
+
+def _cut_between_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every space that follows a letter, number or punctuation mark, and each text's count."""
+    marked = pc.replace_substring_regex(texts, r"([\p{L}\p{N}\p{P}]) ", rb"\1" + _CUT + b" ").view(pa.binary())
+    chunks, counts = non_empty_pieces(pc.split_pattern(marked, _CUT))
+    return chunks.view(pa.string()), counts
+
+
 def _in_vocabulary(ids: Ragged, size: int) -> Ragged:
     return ids.where((ids.values >= 0) & (ids.values < size))

@@ -2,49 +2,42 @@
 
 from __future__ import annotations
 
-from dataclasses import fields
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.functions.chat import ASSISTANT, SYSTEM, USER, message, render
+from tuneprep.functions.chat import TEMPLATE_FIELDS, chat_text
+from tuneprep.functions.sql import with_formulas
 from tuneprep.operators.relational import for_each
-from tuneprep.settings import DEFAULT_TEMPLATE, SYSTEM_PROMPT, ChatTemplate
+from tuneprep.settings import ASSISTANT, DEFAULT_TEMPLATE, SYSTEM, SYSTEM_PROMPT, USER, ChatTemplate
+
+
+def _with_messages(df: DataFrame, system_prompt: str | Column, contents: dict[str, str]) -> DataFrame:
+    turns = {SYSTEM: "_system", **contents}
+    messages = ", ".join(f"struct('{role}' AS role, `{column}` AS content)" for role, column in turns.items())
+    return with_formulas(df.withColumn("_system", F.lit(system_prompt)), messages=f"array({messages})").drop("_system")
 
 
 def training_messages(pairs: DataFrame, system_prompt: str | Column = SYSTEM_PROMPT) -> DataFrame:
     """Add ``messages``: the system prompt, ``instruction`` from the user and ``output`` from the assistant."""
-    turns = (
-        message(SYSTEM, F.lit(system_prompt)),
-        message(USER, F.col("instruction")),
-        message(ASSISTANT, F.col("output")),
-    )
-    return pairs.withColumn("messages", F.array(*turns))
+    return _with_messages(pairs, system_prompt, {USER: "instruction", ASSISTANT: "output"})
 
 
-def prompt_messages(
-    df: DataFrame, system_prompt: str | Column = SYSTEM_PROMPT, question: str = "prompt"
-) -> DataFrame:
+def prompt_messages(df: DataFrame, system_prompt: str | Column = SYSTEM_PROMPT, question: str = "prompt") -> DataFrame:
     """Add ``messages``: the system prompt and the user's question."""
-    turns = message(SYSTEM, F.lit(system_prompt)), message(USER, F.col(question))
-    return df.withColumn("messages", F.array(*turns))
+    return _with_messages(df, system_prompt, {USER: question})
 
 
 def render_training_text(df: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Add ``text``: the ``messages`` written out, or null if any of them is incomplete."""
-    return df.withColumn("text", render(F.col("messages"), template))
+    return df.withColumn("text", chat_text(template))
 
 
 def render_generation_prompt(df: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Add ``text``: the ``messages`` written out, ending in an open assistant header for the model to continue."""
-    return df.withColumn("text", F.concat(render(F.col("messages"), template), F.lit(template.header(ASSISTANT))))
+    return df.withColumn("text", F.concat(chat_text(template), F.lit(template.header(ASSISTANT))))
 
 
 def render_with_templates(df: DataFrame, templates: DataFrame) -> DataFrame:
     """One row, with ``template_name`` and ``text``, for each row's ``messages`` and each row of ``templates``."""
-    parts = [field.name for field in fields(ChatTemplate)]
-    return (
-        for_each(df, templates.select("template_name", *parts))
-        .withColumn("text", render(F.col("messages"), F.struct(*parts)))
-        .drop(*parts)
-    )
+    repeated = for_each(df, templates.select("template_name", *TEMPLATE_FIELDS))
+    return repeated.withColumn("text", chat_text(None)).drop(*TEMPLATE_FIELDS)

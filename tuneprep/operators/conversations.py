@@ -11,11 +11,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneprep.functions.chat import ASSISTANT, USER, render
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.chat import render_training_text
 from tuneprep.operators.tokens import response_labels, truncate
-from tuneprep.settings import DEFAULT_TEMPLATE, MAX_LENGTH, ChatTemplate
+from tuneprep.settings import ASSISTANT, DEFAULT_TEMPLATE, MAX_LENGTH, USER, ChatTemplate
 
 # A long chat is sorted in stretches of 2 ** STRETCH_BITS turn numbers, each in a task of its own.
 STRETCH_BITS = 12
@@ -75,13 +74,14 @@ def render_conversations(conversations: DataFrame, template: ChatTemplate = DEFA
     Stretches are sorted and written out separately; a chat comes together only as its finished text.
     """
     ambiguous = F.bool_or("ambiguous")
-    stretch_text = F.when(~ambiguous, render(_messages_in_order(), replace(template, begin_text="")))
+    messages = F.when(~ambiguous, _messages_in_order())
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("stretch", "text")))["text"], "")
     chat_text = F.when(F.bool_and(F.col("text").isNotNull()), F.concat(F.lit(template.begin_text), joined))
     return (
         _distinct_turns(conversations)
         .groupBy("conv_id", "stretch")
-        .agg(F.count("*").alias("n_turns"), stretch_text.alias("text"), ambiguous.alias("ambiguous"))
+        .agg(F.count("*").alias("n_turns"), messages.alias("messages"), ambiguous.alias("ambiguous"))
+        .transform(render_training_text, replace(template, begin_text=""))
         .groupBy("conv_id")
         .agg(F.sum("n_turns").cast("int").alias("n_turns"), chat_text.alias("text"), ambiguous.alias("ambiguous"))
         .where(~F.col("ambiguous"))

@@ -39,7 +39,7 @@ def select_split(df: DataFrame, *splits: str) -> DataFrame:
 
 def is_complete() -> Column:
     """Whether a pair has both its question and its answer."""
-    return F.col("instruction").isNotNull() & F.col("output").isNotNull()
+    return F.expr("instruction IS NOT NULL AND output IS NOT NULL")
 
 
 def complete_pairs(pairs: DataFrame, *splits: str) -> DataFrame:
@@ -49,7 +49,7 @@ def complete_pairs(pairs: DataFrame, *splits: str) -> DataFrame:
 
 def gold_pairs(pairs: DataFrame) -> DataFrame:
     """The complete test pairs, with the expected answer as ``reference``."""
-    return complete_pairs(pairs, TEST).select("example_id", "instruction", F.col("output").alias("reference"))
+    return complete_pairs(pairs, TEST).selectExpr("example_id", "instruction", "output AS reference")
 
 
 def split_summary(pairs: DataFrame) -> DataFrame:

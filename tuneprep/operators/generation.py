@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, as_texts, batch_udf, struct_of
+from tuneprep.functions.sql import literal, with_fields
 from tuneprep.models.language import Assistant, LanguageModel
 from tuneprep.operators.chat import prompt_messages, render_generation_prompt
-from tuneprep.operators.tokens import strip_prompt, with_fields
+from tuneprep.operators.tokens import strip_prompt
 from tuneprep.runtime import broadcast_model
 from tuneprep.settings import IGNORED_LABEL, MAX_NEW_TOKENS
 
@@ -37,6 +38,7 @@ def generate(
         row_limits = np.where(prompts.lengths > 0, limits.to_numpy(), 0)
         new_ids = model.generate(prompts, row_limits, seeds.to_numpy(), sampling, stop_id)
         return struct_of(
+            texts.is_null(),
             prompt_tokens=prompts.lengths.astype(np.int32),
             new_ids=new_ids,
             response=tokenizer.decode(new_ids, skip_special=True),
@@ -44,12 +46,12 @@ def generate(
 
     default_limit = F.lit(sampling.max_new_tokens)
     limits = F.coalesce(limit, default_limit) if limit else default_limit
-    text, seeds = F.col("text"), F.xxhash64(F.lit(sampling.seed), *keys)
+    seeds = F.xxhash64(F.lit(sampling.seed), *keys)
     stopped = F.array_contains("new_ids", stop_id)
     return (
         prompt_messages(df, assistant.system_prompt, question)
         .transform(render_generation_prompt, assistant.template)
-        .transform(with_fields, F.when(text.isNotNull(), answer(text, limits, seeds)))
+        .transform(with_fields, answer("text", limits, seeds))
         .withColumn("finish_reason", F.when(stopped, "stop").when(~stopped, "length"))
         .drop("messages", "text")
     )
@@ -82,16 +84,12 @@ def validation_loss(examples: DataFrame, models: Mapping[str, LanguageModel], by
     All models see the examples in the same pass.
     """
     losses = {f"loss_{number}": _example_loss(examples, model) for number, model in enumerate(models.values())}
-    totals = [
-        F.struct(
-            F.lit(name).alias("model_name"),
-            F.count("*").alias("n_examples"),
-            F.coalesce(F.sum(f"{loss}.n_tokens"), F.lit(0)).alias("n_tokens"),
-            F.coalesce(F.sum(f"{loss}.loss_sum"), F.lit(0.0)).alias("loss_sum"),
-        )
+    totals = ", ".join(
+        f"""struct({literal(name)} AS model_name, count(*) AS n_examples,
+                   coalesce(sum({loss}.n_tokens), 0) AS n_tokens, coalesce(sum({loss}.loss_sum), 0) AS loss_sum)"""
         for name, loss in zip(models, losses)
-    ]
-    per_model = examples.withColumns(losses).groupBy(*by).agg(F.inline(F.array(*totals)))
+    )
+    per_model = examples.withColumns(losses).groupBy(*by).agg(F.expr(f"inline(array({totals}))"))
     return per_model.withColumn("mean_loss", F.try_divide("loss_sum", "n_tokens"))
 
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneprep.functions.chat import answer_runs, render
+from tuneprep.functions.chat import answer_runs, chat_text
 from tuneprep.functions.numbers import ceil_div, sum_if
+from tuneprep.functions.sql import with_fields
 from tuneprep.functions.tokens import count_tokens
 from tuneprep.models.tokenizers import Tokenizer
-from tuneprep.operators.tokens import with_fields
 from tuneprep.runtime import broadcast_model
 from tuneprep.settings import (
     DEFAULT_SCHEDULE,
@@ -29,9 +29,8 @@ CANDIDATE_CAPS = (256, 512, 1024, 2048, 4096)
 
 def token_lengths(df: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Add the uncut lengths of the rendered ``messages``: ``n_tokens``, ``n_answer`` and the rest, ``n_prompt``."""
-    messages = F.col("messages")
     shared = broadcast_model(df.sparkSession, tokenizer)
-    counts = count_tokens(render(messages, template), shared, n_answer=answer_runs(messages, template))
+    counts = count_tokens(chat_text(template), shared, n_answer=answer_runs(template))
     return with_fields(df, counts).withColumn("n_prompt", F.col("n_tokens") - F.col("n_answer"))
 
 

@@ -6,88 +6,91 @@ aggregation by the ``by`` columns, and no text is shuffled for scoring.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tuneprep.functions.numbers import EXACT_SCORE, ratio
 from tuneprep.functions.overlap import embedding_overlap, word_overlap
+from tuneprep.functions.sql import named, with_formulas
 from tuneprep.functions.words import WordRule, ascii_words, bleu_words
 from tuneprep.models.encoders import TokenEncoder
 from tuneprep.runtime import broadcast_model
 
 BLEU_ORDERS = (1, 2, 3, 4)
-BLEU_COUNTS = (
-    "prediction_len",
-    "reference_len",
-    *(f"matches_{n}" for n in BLEU_ORDERS),
-    *(f"total_{n}" for n in BLEU_ORDERS),
-)
+BLEU_MATCHES = tuple(f"matches_{n}" for n in BLEU_ORDERS)
+BLEU_TOTALS = tuple(f"total_{n}" for n in BLEU_ORDERS)
+BLEU_PRECISIONS = tuple(f"precision_{n}" for n in BLEU_ORDERS)
+BLEU_COUNTS = ("prediction_len", "reference_len", *BLEU_MATCHES, *BLEU_TOTALS)
 
 # The metrics of a scorecard, in the order in which they are reported.
 ROUGE_METRICS = ("rouge1", "rouge2", "rougeL")
 BERTSCORE_METRICS = ("bertscore_precision", "bertscore_recall", "bertscore_f1")
 METRICS = ("bleu", *ROUGE_METRICS, *BERTSCORE_METRICS)
 
+# Scores are added as decimals, so that a total never depends on row order and can be reduced again exactly.
+EXACT_SUM = "decimal(38, 18)"
 
-def _with_overlap(pairs: DataFrame, words: WordRule, max_order: int, lcs: bool = False) -> DataFrame:
-    return pairs.withColumn("_overlap", word_overlap(F.col("prediction"), F.col("reference"), words, max_order, lcs))
 
+def _ratio(part: str, whole: str) -> str:
+    """0 where the part is 0, even of nothing. A single division, so equal fractions give equal doubles."""
+    return f"if({part} = 0, 0D, ({part}) / ({whole}))"
 
-def _matches(n: int) -> Column:
-    return F.col("_overlap.matches")[n - 1]
 
+def _matches(n: int) -> str:
+    return f"_overlap.matches[{n - 1}]"
 
-def _n_grams(side: str, n: int) -> Column:
-    return F.greatest(F.col(f"_overlap.{side}_len") - (n - 1), F.lit(0))
 
+def _n_grams(side: str, n: int) -> str:
+    return f"greatest(_overlap.{side}_len - {n - 1}, 0)"
 
-def _rouge_scores(overlap: Column, n: int) -> dict[str, Column]:
-    """Each score is a single division of whole numbers, so equal fractions give equal doubles."""
+
+def _rouge_scores(overlap: str, n: int = 1) -> dict[str, str]:
     predicted, expected = _n_grams("prediction", n), _n_grams("reference", n)
     return {
-        "precision": ratio(overlap, predicted),
-        "recall": ratio(overlap, expected),
-        "f1": ratio(2 * overlap, predicted + expected),
+        "precision": _ratio(overlap, predicted),
+        "recall": _ratio(overlap, expected),
+        "f1": _ratio(f"2 * {overlap}", f"{predicted} + {expected}"),
     }
 
 
+def _from_overlap(pairs: DataFrame, words: WordRule, max_order: int, lcs: bool, **formulas: str) -> DataFrame:
+    counted = pairs.withColumn("_overlap", word_overlap("prediction", "reference", words, max_order, lcs))
+    return with_formulas(counted, **formulas).drop("_overlap")
+
+
 def bleu_counts(pairs: DataFrame) -> DataFrame:
     """Add the columns of ``BLEU_COUNTS``, whose sums give the BLEU of any group (Papineni et al., 2002)."""
-    counts = [
-        F.col("_overlap.prediction_len"),
-        F.col("_overlap.reference_len"),
-        *(_matches(n) for n in BLEU_ORDERS),
-        *(_n_grams("prediction", n) for n in BLEU_ORDERS),
-    ]
-    counted = _with_overlap(pairs, bleu_words, max(BLEU_ORDERS))
-    return counted.withColumns(dict(zip(BLEU_COUNTS, counts))).drop("_overlap")
+    counts = {
+        "prediction_len": "_overlap.prediction_len",
+        "reference_len": "_overlap.reference_len",
+        **{name: _matches(n) for name, n in zip(BLEU_MATCHES, BLEU_ORDERS)},
+        **{name: _n_grams("prediction", n) for name, n in zip(BLEU_TOTALS, BLEU_ORDERS)},
+    }
+    return _from_overlap(pairs, bleu_words, max(BLEU_ORDERS), lcs=False, **counts)
 
 
 def bleu_stats(pairs: DataFrame) -> DataFrame:
     """Add both lengths, and the clipped n-gram ``matches`` and n-gram ``totals`` as lists by order."""
-    matches, totals = ([f"{name}_{n}" for n in BLEU_ORDERS] for name in ("matches", "total"))
-    lists = {"matches": F.array(*matches), "totals": F.array(*totals)}
-    return bleu_counts(pairs).withColumns(lists).drop(*matches, *totals)
+    lists = {"matches": f"array({', '.join(BLEU_MATCHES)})", "totals": f"array({', '.join(BLEU_TOTALS)})"}
+    return with_formulas(bleu_counts(pairs), **lists).drop(*BLEU_MATCHES, *BLEU_TOTALS)
 
 
 def rouge_n(pairs: DataFrame, orders: Sequence[int] = (1, 2), words: WordRule = ascii_words) -> DataFrame:
     """One row per pair and order ``n``, with the n-gram ``overlap``, ``precision``, ``recall`` and ``f1``."""
 
-    def scores(n: int) -> Column:
-        fields = {"n": F.lit(n), "overlap": _matches(n), **_rouge_scores(_matches(n), n)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def scores(n: int) -> str:
+        fields = {"n": n, "overlap": _matches(n), **_rouge_scores(_matches(n), n)}
+        return f"struct({', '.join(f'{formula} AS {name}' for name, formula in fields.items())})"
 
-    return _with_overlap(pairs, words, max(orders)).select(*pairs.columns, F.inline(F.array(*map(scores, orders))))
+    by_order = {f"_order_{n}": scores(n) for n in orders}
+    scored = _from_overlap(pairs, words, max(orders), lcs=False, **by_order)
+    return scored.selectExpr("*", f"inline(array({', '.join(by_order)}))").drop(*by_order)
 
 
 def rouge_l(pairs: DataFrame, words: WordRule = ascii_words) -> DataFrame:
     """Add ``lcs_length``, of the longest common subsequence, with its ``precision``, ``recall`` and ``f1``."""
-    lcs_length = F.col("_overlap.lcs_length")
-    scores = {"lcs_length": lcs_length, **_rouge_scores(lcs_length, 1)}
-    return _with_overlap(pairs, words, 1, lcs=True).withColumns(scores).drop("_overlap")
+    length = "_overlap.lcs_length"
+    return _from_overlap(pairs, words, 1, lcs=True, lcs_length=length, **_rouge_scores(length))
 
 
 def rouge_f1(pairs: DataFrame, words: WordRule = ascii_words) -> DataFrame:
@@ -95,21 +98,20 @@ def rouge_f1(pairs: DataFrame, words: WordRule = ascii_words) -> DataFrame:
     scores = {
         "rouge1": _rouge_scores(_matches(1), 1)["f1"],
         "rouge2": _rouge_scores(_matches(2), 2)["f1"],
-        "rougeL": _rouge_scores(F.col("_overlap.lcs_length"), 1)["f1"],
+        "rougeL": _rouge_scores("_overlap.lcs_length")["f1"],
     }
-    return _with_overlap(pairs, words, 2, lcs=True).withColumns(scores).drop("_overlap")
+    return _from_overlap(pairs, words, 2, lcs=True, **scores)
 
 
 def bertscore(pairs: DataFrame, encoder: TokenEncoder) -> DataFrame:
     """Add the columns of ``BERTSCORE_METRICS`` (Zhang et al., 2020), without weighting or rescaling."""
     shared = broadcast_model(pairs.sparkSession, encoder)
-    precision, recall = F.col("_similarity.precision"), F.col("_similarity.recall")
-    f1 = F.coalesce(F.try_divide(2 * precision * recall, precision + recall), F.lit(0.0))
-    return (
-        pairs.withColumn("_similarity", embedding_overlap(F.col("prediction"), F.col("reference"), shared))
-        .withColumns(dict(zip(BERTSCORE_METRICS, (precision, recall, f1))))
-        .drop("_similarity")
-    )
+    return with_formulas(
+        pairs.withColumn("_best", embedding_overlap("prediction", "reference", shared)),
+        bertscore_precision="_best.precision",
+        bertscore_recall="_best.recall",
+        bertscore_f1="coalesce(try_divide(2 * _best.precision * _best.recall, _best.precision + _best.recall), 0D)",
+    ).drop("_best")
 
 
 def pair_scores(pairs: DataFrame, encoder: TokenEncoder | None = None) -> DataFrame:
@@ -118,33 +120,43 @@ def pair_scores(pairs: DataFrame, encoder: TokenEncoder | None = None) -> DataFr
     return lexical if encoder is None else bertscore(lexical, encoder)
 
 
-def score_totals(scored: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
-    """Per group: ``n_pairs``, the aggregates in ``also``, and exact sums of the score columns that are present."""
-    counts = [F.sum(name).alias(name) for name in BLEU_COUNTS if name in scored.columns]
-    sums = [F.sum(F.col(name).cast(EXACT_SCORE)).alias(f"{name}_sum") for name in METRICS if name in scored.columns]
-    return scored.groupBy(*by).agg(F.count("*").alias("n_pairs"), *also, *counts, *sums)
+def score_totals(scored: DataFrame, by: Sequence[str] = (), weight: str = "1", **counted: str) -> DataFrame:
+    """Per group: ``n_pairs`` and exact sums of the score columns that are present.
+
+    Each pair counts ``weight`` times, so -1 takes it out of a total again. Each keyword adds a count of the
+    pairs that meet its condition.
+    """
+    conditions = {"n_pairs": "true", **counted}
+    totals = {
+        **{name: f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)" for name, condition in conditions.items()},
+        **{name: f"sum({weight} * {name})" for name in BLEU_COUNTS if name in scored.columns},
+        **{f"{name}_sum": f"sum(CAST({weight} * {name} AS {EXACT_SUM}))" for name in METRICS if name in scored.columns},
+    }
+    return scored.groupBy(*by).agg(*named(**totals))
 
 
 def with_bleu(totals: DataFrame) -> DataFrame:
     """Add the four precisions, ``brevity_penalty`` and unsmoothed ``bleu`` of summed ``BLEU_COUNTS``."""
-    predicted, expected = F.col("prediction_len"), F.col("reference_len")
-    precisions = {f"precision_{n}": ratio(F.col(f"matches_{n}"), F.col(f"total_{n}")) for n in BLEU_ORDERS}
-    penalty = F.when(predicted == 0, 0.0).when(predicted > expected, 1.0).otherwise(F.exp(1 - expected / predicted))
-    bleu = penalty * F.pow(math.prod(precisions.values()), 1 / len(BLEU_ORDERS))
-    return totals.withColumns({**precisions, "brevity_penalty": penalty, "bleu": bleu})
+    parts = with_formulas(
+        totals,
+        **dict(zip(BLEU_PRECISIONS, map(_ratio, BLEU_MATCHES, BLEU_TOTALS))),
+        brevity_penalty="""CASE WHEN prediction_len = 0 THEN 0D
+                                WHEN prediction_len > reference_len THEN 1D
+                                ELSE exp(1 - reference_len / prediction_len) END""",
+    )
+    return with_formulas(parts, bleu=f"brevity_penalty * pow({' * '.join(BLEU_PRECISIONS)}, 1 / {len(BLEU_ORDERS)})")
 
 
 def with_means(totals: DataFrame) -> DataFrame:
     """Add the mean per pair of each summed score."""
     names = [name for name in METRICS if f"{name}_sum" in totals.columns]
-    return totals.withColumns({name: F.col(f"{name}_sum").cast("double") / F.col("n_pairs") for name in names})
+    return with_formulas(totals, **{name: f"double({name}_sum) / n_pairs" for name in names})
 
 
 def corpus_bleu(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: BLEU with its parts. It is a ratio of corpus sums, not a mean of per-pair scores."""
-    return with_bleu(score_totals(bleu_counts(pairs), by)).select(
-        *by, "prediction_len", "reference_len", *(f"precision_{n}" for n in BLEU_ORDERS), "brevity_penalty", "bleu"
-    )
+    scores = with_bleu(score_totals(bleu_counts(pairs), by))
+    return scores.select(*by, "prediction_len", "reference_len", *BLEU_PRECISIONS, "brevity_penalty", "bleu")
 
 
 def rouge_summary(pairs: DataFrame, by: Sequence[str] = (), words: WordRule = ascii_words) -> DataFrame:
@@ -157,15 +169,14 @@ def bertscore_summary(pairs: DataFrame, encoder: TokenEncoder, by: Sequence[str]
     return with_means(score_totals(bertscore(pairs, encoder), by)).select(*by, "n_pairs", *BERTSCORE_METRICS)
 
 
-def summarize_scores(scored: DataFrame, by: Sequence[str] = (), **counted: Column) -> DataFrame:
+def summarize_scores(scored: DataFrame, by: Sequence[str] = (), **counted: str) -> DataFrame:
     """The scorecard of each group of ``pair_scores`` rows. Each keyword counts the pairs that meet a condition."""
-    totals = score_totals(scored, by, [F.count_if(condition).alias(name) for name, condition in counted.items()])
-    cards = with_bleu(with_means(totals))
+    cards = with_bleu(with_means(score_totals(scored, by, **counted)))
     return cards.select(*by, "n_pairs", *counted, *(name for name in METRICS if name in cards.columns))
 
 
 def scorecard(
-    pairs: DataFrame, encoder: TokenEncoder | None = None, by: Sequence[str] = (), **counted: Column
+    pairs: DataFrame, encoder: TokenEncoder | None = None, by: Sequence[str] = (), **counted: str
 ) -> DataFrame:
     """All metrics of each group in one row, from one pass over the pairs. No pairs give null scores."""
     return summarize_scores(pair_scores(pairs, encoder), by, **counted)
@@ -173,14 +184,10 @@ def scorecard(
 
 def scorecard_long(cards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Scorecards as chart data: one row per ``metric`` with its order, value and four-decimal label."""
-    values = F.array(
-        *(F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in METRICS if name in cards.columns)
-    )
-    value = F.col("score.value")
-    return cards.select(*by, F.posexplode(values).alias("place", "score")).select(
-        *by,
-        "score.metric",
-        (F.col("place") + 1).alias("metric_order"),
-        value,
-        value.cast("decimal(9, 4)").cast("string").alias("label"),
-    )
+    bars = [
+        f"struct('{name}' AS metric, {order} AS metric_order, {name} AS value)"
+        for order, name in enumerate(METRICS, 1)
+        if name in cards.columns
+    ]
+    rows = cards.selectExpr(*by, f"inline(array({', '.join(bars)}))")
+    return with_formulas(rows, label="string(CAST(value AS decimal(9, 4)))")

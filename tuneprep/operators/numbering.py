@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tuneprep.functions.sql import named
 from tuneprep.runtime import task_count
 
 
@@ -68,13 +69,11 @@ def total_before(df: DataFrame, name: str, weight: Column, order: Order, by: Seq
     columns behind ``weight``, ``order`` and ``by`` are read twice; materialize them first if they are costly.
     """
     rows = df.withColumns({"_range": order.range_no, "_weight": weight.cast("long"), "_is_row": F.lit(True)})
-    earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        rows.groupBy(*by, "_range")
-        .agg(F.sum("_weight").alias("_weight"))
-        .withColumn("_weight", F.coalesce(F.sum("_weight").over(earlier_ranges), F.lit(0)))
-        .withColumn("_is_row", F.lit(False))
-    )
+    range_totals = rows.groupBy(*by, "_range").agg(*named(_weight="sum(_weight)", _is_row="NOT bool_and(_is_row)"))
+
+    # This window sees one total per range and no rows of the table, so it is small even without groups.
+    earlier_ranges = Window.partitionBy(*by, "_is_row").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = range_totals.withColumn("_weight", F.coalesce(F.sum("_weight").over(earlier_ranges), F.lit(0)))
     earlier_rows = (
         Window.partitionBy(*by, "_range")
         .orderBy("_is_row", *order.keys)

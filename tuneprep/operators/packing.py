@@ -12,11 +12,12 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged
 from tuneprep.functions.numbers import floor_div
+from tuneprep.functions.sql import with_formulas
 from tuneprep.operators.numbering import ascending, number_rows, shuffled, total_before
 from tuneprep.operators.ordering import assign_batches
 from tuneprep.runtime import broadcast_if_small, materialize
@@ -111,26 +112,24 @@ def pack_concat(examples: DataFrame, max_length: int = MAX_LENGTH, drop_last: bo
     placed = total_before(examples.where(length > 0), "start", length, ascending(examples, "example_id"), ["split"])
 
     touched_packs = F.sequence(floor_div(start, max_length), floor_div(start + length - 1, max_length))
-    pack_start = F.col("pack_id") * max_length - start
-    first = F.greatest(pack_start, F.lit(0))
-
-    def piece(column: str) -> Column:
-        return F.slice(column, (first + 1).cast("int"), (pack_start + max_length - first).cast("int")).alias(column)
-
-    pieces = F.sort_array(F.collect_list(F.struct("example_id", piece("input_ids"), piece("labels"))))
-    seq_lengths = F.transform("pieces.input_ids", F.array_size)
+    pieces = with_formulas(
+        placed.withColumn("pack_id", F.explode(touched_packs)),
+        skipped=f"int(greatest(pack_id * {max_length} - start, 0))",
+        room=f"int(least((pack_id + 1) * {max_length} - start, {max_length}))",
+    )
     packs = (
-        placed.withColumn("pack_id", F.explode(touched_packs))
+        with_formulas(pieces, **{name: f"slice({name}, skipped + 1, room)" for name in ("input_ids", "labels")})
+        .repartition("pack_id", "split")
         .groupBy("split", "pack_id")
-        .agg(pieces.alias("pieces"))
-        .select(
+        .agg(F.expr("sort_array(collect_list(struct(example_id, input_ids, labels))) AS pieces"))
+        .selectExpr(
             "split",
             "pack_id",
-            F.col("pieces.example_id").alias("example_ids"),
-            seq_lengths.alias("seq_lengths"),
-            F.flatten("pieces.input_ids").alias("input_ids"),
-            F.flatten("pieces.labels").alias("labels"),
-            F.flatten(F.transform(seq_lengths, lambda n: F.sequence(F.lit(0), n - 1))).alias("position_ids"),
+            "pieces.example_id AS example_ids",
+            "transform(pieces, piece -> size(piece.labels)) AS seq_lengths",
+            "flatten(pieces.input_ids) AS input_ids",
+            "flatten(pieces.labels) AS labels",
+            "flatten(transform(pieces, piece -> sequence(0, size(piece.labels) - 1))) AS position_ids",
         )
     )
     return packs.where(length == max_length) if drop_last else packs
@@ -143,18 +142,14 @@ def shuffle_packs(packs: DataFrame, seed: int = SEED) -> DataFrame:
 
 def unpack(packs: DataFrame) -> DataFrame:
     """One row per member of each pack, with its ``example_id``, its ``pack_offset`` and its stretch of the arrays."""
-    arrays = ("input_ids", "labels", "position_ids")
-    offsets = F.aggregate(
-        "seq_lengths", F.array(F.lit(0)), lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n)
+    members = with_formulas(
+        packs.selectExpr("*", "posexplode(example_ids) AS (member, example_id)"),
+        pack_offset="aggregate(slice(seq_lengths, 1, member), 0, (total, n) -> total + n)",
     )
-
-    def member(length: Column, place: Column) -> Column:
-        offset = F.col("_offsets")[place]
-        stretches = (F.slice(array, offset + 1, length).alias(array) for array in arrays)
-        return F.struct(F.col("example_ids")[place].alias("example_id"), offset.alias("pack_offset"), *stretches)
-
-    others = [column for column in packs.columns if column not in (*arrays, "example_ids", "seq_lengths")]
-    return packs.withColumn("_offsets", offsets).select(*others, F.inline(F.transform("seq_lengths", member)))
+    stretches = {
+        name: f"slice({name}, pack_offset + 1, seq_lengths[member])" for name in ("input_ids", "labels", "position_ids")
+    }
+    return with_formulas(members, **stretches).drop("example_ids", "seq_lengths", "member")
 
 
 def pack_summary(packs: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:

@@ -28,9 +28,9 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that comes last by ``order``. Tasks keep one row per key before the shuffle."""
-    others = [column for column in df.columns if column not in keys]
-    winners = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(*df.columns)
+    others = [f"`{column}`" for column in df.columns if column not in keys]
+    winner = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS winner")
+    return df.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
 def key_ranges(df: DataFrame, keys: Sequence[str]) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneprep.functions import tokens
-from tuneprep.functions.chat import answer_runs, render, searched_answer_runs
+from tuneprep.functions.chat import answer_runs, chat_text, searched_answer_runs
+from tuneprep.functions.sql import with_fields, with_formulas
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.chat import training_messages
 from tuneprep.runtime import broadcast_model
@@ -23,11 +24,6 @@ from tuneprep.settings import (
 )
 
 
-def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct column as columns of their own."""
-    return df.withColumn("_fields", struct).select(*df.columns, "_fields.*")
-
-
 def tokenize(df: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Add ``input_ids``, their ``offsets`` in code points and ``n_tokens``; all null for a null text."""
     encoded = tokens.encode(F.col(text), broadcast_model(df.sparkSession, tokenizer))
@@ -40,11 +36,8 @@ def response_labels(df: DataFrame, tokenizer: Tokenizer, template: ChatTemplate
     A label is the token's own id within an assistant's content and its closing marker, and -100 elsewhere.
     Labels are not shifted.
     """
-    messages = F.col("messages")
     shared = broadcast_model(df.sparkSession, tokenizer)
-    return with_fields(
-        df, tokens.encode_with_labels(render(messages, template), answer_runs(messages, template), shared)
-    )
+    return with_fields(df, tokens.encode_with_labels(chat_text(template), answer_runs(template), shared))
 
 
 def truncate(labelled: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
@@ -53,16 +46,12 @@ def truncate(labelled: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     The cut can remove a whole answer; such a row stays, with ``n_supervised`` 0.
     """
     require_positive(max_length=max_length)
-    full_length, labels = F.array_size("input_ids"), F.slice("labels", 1, max_length)
-    still_supervised = F.array_size(F.array_remove(labels, IGNORED_LABEL))
-    return labelled.withColumns(
-        {
-            "input_ids": F.slice("input_ids", 1, max_length),
-            "labels": labels,
-            "full_length": full_length,
-            "truncated": full_length > max_length,
-            "n_supervised": F.when(full_length > max_length, still_supervised).otherwise(F.col("n_supervised")),
-        }
+    kept_labels = f"slice(labels, 1, {max_length})"
+    return with_formulas(
+        with_formulas(labelled, full_length="array_size(labels)", truncated=f"array_size(labels) > {max_length}"),
+        input_ids=f"if(truncated, slice(input_ids, 1, {max_length}), input_ids)",
+        labels=f"if(truncated, {kept_labels}, labels)",
+        n_supervised=f"if(truncated, array_size(array_remove({kept_labels}, {IGNORED_LABEL})), n_supervised)",
     )
 
 
@@ -91,13 +80,11 @@ def marker_conflicts(
     """
     marker = F.lit("|".join(map(re.escape, tokenizer.special_tokens)))
     n_markers = F.regexp_count("instruction", marker) + F.regexp_count("output", marker)
-    messages = F.col("messages")
-    text = render(messages, template)
     counts = tokens.count_tokens(
-        text,
+        chat_text(template),
         broadcast_model(pairs.sparkSession, tokenizer),
-        n_supervised=answer_runs(messages, template),
-        n_supervised_by_search=searched_answer_runs(text, template),
+        n_supervised=answer_runs(template),
+        n_supervised_by_search=searched_answer_runs(template),
     )
     conflicts = pairs.withColumn("n_markers", n_markers).where(F.col("n_markers") > 0)
     return with_fields(training_messages(conflicts, system_prompt), counts).drop("messages")

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneprep.functions.chat import ASSISTANT, SYSTEM, USER
 from tuneprep.jobs import ingest
 from tuneprep.operators import conversations, dataset, ordering
 from tuneprep.operators.chat import render_training_text, training_messages
 from tuneprep.plans.inputs import Inputs, output_store
-from tuneprep.settings import DEFAULT_TEMPLATE, EVALUATION_SIZE, SPLITS, SYSTEM_PROMPT, TEST
+from tuneprep.settings import ASSISTANT, DEFAULT_TEMPLATE, EVALUATION_SIZE, SPLITS, SYSTEM, SYSTEM_PROMPT, TEST, USER
 from tuneprep.sources import splits
 
 

@@ -167,9 +167,10 @@ def _predictions():
 def _loss_records():
     draw = random.Random(5)
     losses = [None, math.nan, math.inf, -math.inf, 0.0, 1.5, 2.25, 7.0, 40.5, 96.0, 3e15]
+    n_tokens = [None, 0, -3, 2, 8, 9]
     steps = {"train": [1, 2, 10, 11, 999, 1000, 1001, 2000], "validation": [1000, 2000], "other": [2500]}
     records = [
-        (run, split, draw.choice(steps[split]), draw.randrange(4), draw.choice(losses), draw.choice([None, 0, -3, 2, 8, 9]))
+        (run, split, draw.choice(steps[split]), draw.randrange(4), draw.choice(losses), draw.choice(n_tokens))
         for run in (1, 2, 3, 99)
         for split in ["train"] * 50 + ["validation"] * 15 + ["other"]
     ]

@@ -59,11 +59,12 @@ def network_dir(tmp_path_factory):
     tokenizer.save(str(folder / "tokenizer.json"))
 
     floats, integers = 1, 7
+    shape = [(1, n) for n in NETWORK_VECTORS.shape]
     graph = protobuf(
         (1, protobuf((1, "table"), (1, "input_ids"), (2, "embedded"), (4, "Gather"))),
         (1, protobuf((1, "embedded"), (1, "axis"), (2, "states"), (4, "CumSum"))),
         (2, "encoder"),
-        (5, protobuf(*((1, n) for n in NETWORK_VECTORS.shape), (2, floats), (8, "table"), (9, NETWORK_VECTORS.tobytes()))),
+        (5, protobuf(*shape, (2, floats), (8, "table"), (9, NETWORK_VECTORS.tobytes()))),
         (5, protobuf((2, integers), (8, "axis"), (9, np.int64(1).tobytes()))),
         (11, protobuf((1, "input_ids"), (2, protobuf((1, protobuf((1, integers))))))),
         (12, protobuf((1, "states"), (2, protobuf((1, protobuf((1, floats))))))),
@@ -86,7 +87,7 @@ def test_every_aligned_pair_gets_a_contextual_score(spark, awkward_dir, network_
     scores = by_key(rows_of(result), "run_id", "example_id")
     assert scores.keys() == aligned.keys()
     assert all(scores[key]["f1"] == 0 for key, pair in aligned.items() if pair["missing"])
-    copies = [key for key, pair in aligned.items() if pair["prediction"] == pair["reference"] and "a" in pair["reference"]]
+    copies = [key for key, row in aligned.items() if row["prediction"] == row["reference"] and "a" in row["reference"]]
     assert copies
     assert all(scores[key]["f1"] == pytest.approx(1) for key in copies)
 

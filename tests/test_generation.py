@@ -123,7 +123,8 @@ def test_each_sweep_setting_samples_by_its_own_rules(spark, awkward_dir):
     assert rows.keys() == {(name, key) for name in settings for key in pairs}
     for (name, key), row in rows.items():
         assert (row["temperature"], row["top_p"]) == settings[name]
-        tables.assert_possible_answer(pairs[key]["instruction"], row["new_ids"], row["prediction"], 256, *settings[name])
+        question = pairs[key]["instruction"]
+        tables.assert_possible_answer(question, row["new_ids"], row["prediction"], 256, *settings[name])
         sides = by_hand.ascii_words(row["prediction"]), by_hand.ascii_words(pairs[key]["output"])
         assert row["rougeL"] == 2 * by_hand.lcs_length(*sides) / max(sum(map(len, sides)), 1)
 

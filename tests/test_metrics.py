@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.helpers import by_key, rows_of, run_sql
 from tuneprep.operators import bootstrap, metrics
+from tuneprep.operators.numbering import shuffled
 from tuneprep.plans import comparison, scoring_sql
 
 PAIR_SCHEMA = "prediction string, reference string"
@@ -74,7 +75,8 @@ def test_blocks_together_make_an_exact_paired_resample(spark):
     scored = spark.range(2 * n).selectExpr(
         f"id div {n} AS run_id", f"id % {n} AS example_id", f"{n} AS n_pairs", "1 AS one", f"id % {n} AS value"
     )
-    sums = bootstrap.resampled_sums(scored, ["one", "value"], resamples=2000, seed=1, block_rows=16)
+    order = shuffled(scored, ["example_id"], seed=1)
+    sums = bootstrap.resampled_sums(scored, ["one", "value"], order, resamples=2000, seed=1, block_rows=16)
     first, second = np.array(sorted(sums.collect())).reshape(2, 2000, 4)
     assert (first[:, 2] == n).all()
     assert (first[:, 3] == second[:, 3]).all()
@@ -121,4 +123,5 @@ def test_bleu_win_shares_match_plain_resampling(spark, data_dir):
 def test_resamples_are_repeatable(inputs):
     aligned = inputs.aligned()
     scrambled = aligned.orderBy(F.desc("prediction")).repartition(3)
-    assert set(bootstrap.rouge_bootstrap(aligned, 50).collect()) == set(bootstrap.rouge_bootstrap(scrambled, 50).collect())
+    first, second = (set(bootstrap.rouge_bootstrap(pairs, resamples=50).collect()) for pairs in (aligned, scrambled))
+    assert first == second

@@ -43,7 +43,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object, ann
             _add_option(parser, f"{name}.{field}", value)
     elif isinstance(default, tuple):
         parser.add_argument(flag, type=type(default[0]), nargs="+", **shared)
-    elif kind := _SIMPLE_TYPES.get(annotation.removesuffix(" | None") or type(default).__name__):
+    elif kind := _SIMPLE_TYPES.get(annotation.partition(" | ")[0] or type(default).__name__):
         parser.add_argument(flag, type=kind, **shared)
 
 

@@ -5,26 +5,33 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's handles for a path: its file system and the path itself."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
-    files, location = _resolve(spark, folder)
+    """The sorted names of a folder's entries, fetched in one piece; none if the folder does not exist."""
+    files, location = resolve(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The size in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    files, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    files, location = resolve(spark, _java_class(spark, "java.net.URI")(uri))
     return files.getFileStatus(location).getLen()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     files.create(location, False).close()

@@ -12,9 +12,9 @@ from tuneprep.models.encoders import TokenEncoder
 from tuneprep.models.language import Assistant
 from tuneprep.operators.alignment import align_predictions, stray_predictions
 from tuneprep.operators.metrics import METRICS, scorecard, scorecard_long
-from tuneprep.operators.ordering import head
+from tuneprep.operators.ordering import in_head
 from tuneprep.operators.relational import for_each, union_all
-from tuneprep.runtime import materialize, spread, task_count
+from tuneprep.runtime import spread, task_count
 from tuneprep.settings import EVALUATION_SIZE
 from tuneprep.sources.sinks import write_metrics
 from tuneprep.sources.store import Commit, Store, Table
@@ -37,8 +37,8 @@ def evaluate_model(
 
     Returns each pair with its stored prediction and, on every row, the stored scores.
     """
-    answered = answer_gold_pairs(materialize(head(gold, n_examples).drop("position")), assistant, store)
-    card = scorecard(answered.repartition(task_count(store.spark), "example_id"), encoder)
+    answered = answer_gold_pairs(gold.where(in_head(gold, n_examples)), assistant, store)
+    card = scorecard(answered.repartition(task_count(gold), "example_id"), encoder)
     with store.commit(replace=True) as commit:
         results = _publish(card.select(*METRICS), commit)
     return for_each(answered, store.read(results))
@@ -53,7 +53,7 @@ def compare_models(
             answer_gold_pairs(gold, assistant, store).withColumn("model_name", F.lit(name))
             for name, assistant in assistants.items()
         ]
-    ).repartition(task_count(store.spark), "example_id")
+    ).repartition(task_count(gold), "example_id")
     cards = scorecard(answered, encoder, ["model_name"], n_capped="finish_reason = 'length'")
     with store.commit(replace=True) as commit:
         results = _publish(cards, commit, ["model_name"])

@@ -31,7 +31,7 @@ ADAPTER = Table(
     "token_no long, lora_a array<double>, lora_b array<double>, alpha double, loss_before double, loss_after double",
 )
 VOCABULARY = Table("vocabulary", SCHEMAS["token_vocab"])
-CHECKPOINT = Table("state", ADAPTER.schema + ", step int, momentum array<double>, variance array<double>")
+CHECKPOINT = Table("state", ADAPTER.schema + ", step int, momentum array<double>, variance array<double>", whole=True)
 TRAINING_LOG = Table("log", "step int, train_loss double, validation_loss double", format="json")
 
 
@@ -101,7 +101,7 @@ class _State:
 
 
 def _token_rows(df: DataFrame, what: str) -> pa.Table:
-    return by_token(collect_bounded(df, MAX_VOCABULARY, what), "token_no", what)
+    return by_token(collect_bounded(df.drop("loss_before", "loss_after"), MAX_VOCABULARY, what), "token_no", what)
 
 
 def checkpoint_store(store: Store, base: TableModel, recipe: Recipe = DEFAULT_RECIPE) -> Store:
@@ -168,9 +168,9 @@ def _save_checkpoint(
     log = checkpoints.spark.createDataFrame(steps).withColumn(
         "validation_loss", F.when(F.col("step") == state.step, figures["loss_after"])
     )
-    with checkpoints.commit(replace=True) as commit:
-        commit.write(CHECKPOINT, state.to_frame(checkpoints.spark).withColumns(figures))
-        commit.write(TRAINING_LOG, checkpoints.read(TRAINING_LOG).unionByName(log).coalesce(1))
+    with checkpoints.commit() as commit:
+        commit.write(CHECKPOINT, state.to_frame(checkpoints.spark).withColumns(figures).coalesce(1))
+        commit.write(TRAINING_LOG, log.coalesce(1))
 
 
 def load_adapter(store: Store) -> Adapter:

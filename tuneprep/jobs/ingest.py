@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import posixpath
+import re
 from collections.abc import Callable
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneprep.functions.sql import with_formulas
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.chat import render_training_text, training_messages
 from tuneprep.operators.lines import OK, validate_lines
 from tuneprep.operators.relational import union_all
 from tuneprep.operators.tokens import training_examples
-from tuneprep.runtime import broadcast_if_small, cached
+from tuneprep.runtime import SMALL_TASK_ROWS, cached
 from tuneprep.settings import DEFAULT_TEMPLATE, MAX_LENGTH, SYSTEM_PROMPT, ChatTemplate
 from tuneprep.sources.store import Commit, Store, Table
 
@@ -33,6 +39,11 @@ BAD_LINES = Table("quarantine", "line_id long, file_path string, line string, sp
 SHARD_ROWS = 100_000
 
 
+def _checked(lines: DataFrame) -> DataFrame:
+    """The validated lines, with the raw text kept only where it will be quarantined."""
+    return with_formulas(validate_lines(lines), line=f"if(status = '{OK}', NULL, line)")
+
+
 def _quarantine(checked: DataFrame, commit: Commit) -> DataFrame:
     """Write the bad lines away and return the good ones."""
     is_ok = F.col("status") == OK
@@ -42,8 +53,10 @@ def _quarantine(checked: DataFrame, commit: Commit) -> DataFrame:
 
 def _add_lines(lines: DataFrame, store: Store, table: Table, convert: Callable[[DataFrame], DataFrame]) -> None:
     fresh = store.unseen(lines.select("line_id", "file_path", "line"), ["line_id"], table, BAD_LINES)
-    with cached(validate_lines(fresh)) as checked, store.commit() as commit:
-        commit.write(table, convert(_quarantine(checked, commit)))
+    with cached(_checked(fresh)) as checked:
+        if n_files := math.ceil(checked.count() / SMALL_TASK_ROWS):
+            with store.commit() as commit:
+                commit.write(table, convert(_quarantine(checked, commit).coalesce(n_files)))
 
 
 def ingest_lines(lines: DataFrame, store: Store) -> None:
@@ -67,7 +80,8 @@ def prepare_lines(
     max_length: int = MAX_LENGTH,
 ) -> None:
     """Add every line that is not stored yet to ``EXAMPLES``, labelled and capped, or to ``BAD_LINES``."""
-    _add_lines(lines, store, EXAMPLES, lambda pairs: training_examples(pairs, tokenizer, system_prompt, template, max_length))
+    settings = tokenizer, system_prompt, template, max_length
+    _add_lines(lines, store, EXAMPLES, lambda pairs: training_examples(pairs, *settings))
 
 
 def export_chat_dataset(
@@ -79,20 +93,24 @@ def export_chat_dataset(
 ) -> None:
     """Replace the export: the good lines with their chat text, as JSON Lines shards per split in line order."""
     distinct = lines.select("line_id", "file_path", "line").dropDuplicates(["line_id"])
-    with cached(validate_lines(distinct)) as checked, store.commit(replace=True) as commit:
+    with cached(_checked(distinct)) as checked, store.commit(replace=True) as commit:
         in_order = _quarantine(checked, commit).orderBy("split", "line_id")
         texts = render_training_text(training_messages(in_order, system_prompt), template)
         commit.write(CHAT_SHARDS, texts, maxRecordsPerFile=shard_rows)
 
 
+def _shard_order(uri: str) -> tuple[str, int, int]:
+    """A file's folder and its place there: Spark numbers files by task and then within the task."""
+    folder, task, piece = re.fullmatch(r"(.*)/part-(\d+)-.*c(\d+)\.json", uri).groups()
+    return folder, int(task), int(piece)
+
+
 def exported_lines(store: Store) -> DataFrame:
     """The export read back, with the number of the ``shard`` that each line lies in."""
     rows = store.read(CHAT_SHARDS).withColumn("file", F.input_file_name())
-
-    # Spark numbers its files by task and then by their order within the task.
-    task, piece = (F.regexp_extract("file", r"/part-(\d+)-[^/]*c(\d+)\.json$", n).cast("int") for n in (1, 2))
-    shard = F.row_number().over(Window.partitionBy("split").orderBy(task, piece)) - 1
-    shards = rows.select("split", "file").distinct().select("file", shard.alias("shard"))
-    return rows.join(broadcast_if_small(shards), "file").select(
+    folders = groupby(sorted(rows.inputFiles(), key=_shard_order), key=posixpath.dirname)
+    numbered = [{"file": file, "shard": shard} for _, files in folders for shard, file in enumerate(files)]
+    shards = pa.Table.from_pylist(numbered, pa.schema({"file": pa.string(), "shard": pa.int32()}))
+    return rows.join(store.spark.createDataFrame(shards), "file", "left").select(
         "line_id", "split", "shard", "instruction", "output", "text"
     )

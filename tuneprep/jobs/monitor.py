@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tuneprep.functions.sql import named
 from tuneprep.operators.dataset import select_split
 from tuneprep.operators.losses import curve_points, hourly_progress, with_end_step
+from tuneprep.operators.relational import key_ranges
+from tuneprep.runtime import broadcast_if_small
 from tuneprep.settings import DEFAULT_SCHEDULE, TRAIN, Schedule
 from tuneprep.sources.store import Store, Table
 
 POINT_KEY = ("run_id", "end_step")
-HOUR_KEY = ("run_id", "hour_start")
 
 CURVE_RECORDS = Table(
     "records",
@@ -29,7 +30,7 @@ COUNTED_RECORDS = Table(
 PROGRESS = Table(
     "progress",
     "run_id long, hour_start timestamp_ntz, n_records long, n_tokens long, max_step int, n_broken long",
-    key=HOUR_KEY,
+    whole=True,
 )
 
 
@@ -40,8 +41,10 @@ def update_loss_curve(delivery: DataFrame, store: Store, schedule: Schedule = DE
     a late or repeated record needs no special care. Records of other points are skipped by the scan.
     """
     arrived = with_end_step(select_split(delivery, TRAIN), schedule).select(*CURVE_RECORDS.columns)
-    touched = arrived.select(*POINT_KEY).distinct()
-    earlier = store.read_near(CURVE_RECORDS, arrived, POINT_KEY).join(touched, list(POINT_KEY), "left_semi")
+    earlier = store.read(CURVE_RECORDS)
+    if store.paths(CURVE_RECORDS):
+        touched = broadcast_if_small(arrived.select(*POINT_KEY).distinct())
+        earlier = earlier.where(key_ranges(touched, POINT_KEY)).join(touched, list(POINT_KEY), "left_semi")
     with store.commit() as commit:
         commit.write(CURVE_RECORDS, arrived.sortWithinPartitions(*POINT_KEY))
         commit.write(CURVE, curve_points(arrived.unionByName(earlier), schedule))
@@ -50,16 +53,11 @@ def update_loss_curve(delivery: DataFrame, store: Store, schedule: Schedule = DE
 def update_progress(delivery: DataFrame, store: Store) -> None:
     """Add a delivery's train records to the hours of ``PROGRESS``, leaving out those counted before."""
     arrived = select_split(delivery, TRAIN).select(*COUNTED_RECORDS.columns)
+    fresh = store.unseen(arrived, ["record_id"], COUNTED_RECORDS)
+    combined = named(
+        n_records="sum(n_records)", n_tokens="sum(n_tokens)", max_step="max(max_step)", n_broken="sum(n_broken)"
+    )
     with store.commit() as commit:
-        fresh = store.unseen(arrived, ["record_id"], COUNTED_RECORDS)
         commit.write(COUNTED_RECORDS, fresh.sortWithinPartitions("record_id"))
-        added = hourly_progress(commit.written(COUNTED_RECORDS)).withColumn("changed", F.lit(True))
-        hours = (
-            added.unionByName(store.read(PROGRESS).withColumn("changed", F.lit(False)))
-            .groupBy(*HOUR_KEY)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_records", "n_tokens", "n_broken")),
-                *(F.max(name).alias(name) for name in ("max_step", "changed")),
-            )
-        )
-        commit.write(PROGRESS, hours.where("changed"))
+        hours = hourly_progress(commit.written(COUNTED_RECORDS)).unionByName(store.read(PROGRESS))
+        commit.write(PROGRESS, hours.groupBy("run_id", "hour_start").agg(*combined))

@@ -28,7 +28,7 @@ _COUNTS = ", ".join(f"{name} long" for name in BLEU_COUNTS)
 PAIR_SCORES = Table("scores", f"{_ATTEMPT}, {_ROUGE}", key=PAIR_KEY)
 PAIR_TERMS = Table("terms", f"{_ATTEMPT}, {_ROUGE}, {_COUNTS}", key=PAIR_KEY)
 SCORECARDS = Table(
-    "scorecards", f"run_id long, n_pairs long, bleu double, {_ROUGE}, {_COUNTS}, {_ROUGE_SUMS}", key=["run_id"]
+    "scorecards", f"run_id long, n_pairs long, bleu double, {_ROUGE}, {_COUNTS}, {_ROUGE_SUMS}", whole=True
 )
 
 
@@ -40,7 +40,7 @@ def _newer_attempts(delivery: DataFrame, gold: DataFrame, stored: DataFrame) ->
         .join(held, list(PAIR_KEY), "left")
         .where(F.col("held").isNull() | (F.struct(*ATTEMPT_ORDER) > F.col("held")))
         .join(gold.select("example_id", "reference"), "example_id")
-        .repartition(task_count(delivery.sparkSession), "example_id")
+        .repartition(task_count(gold), "example_id")
     )
 
 

@@ -26,21 +26,24 @@ from tuneprep.operators.metrics import (
     with_bleu,
     with_means,
 )
-from tuneprep.operators.numbering import number_rows, shuffled
+from tuneprep.operators.numbering import Order, number_rows, shuffled
 from tuneprep.runtime import broadcast_if_small, materialize
 from tuneprep.settings import SEED, require_positive
 
 RESAMPLES = 1000
 BLOCK_ROWS = 2048
 
+# The ends of the 95% interval and its midpoint, as shares of the resamples.
+INTERVAL = {"low": 0.025, "mid": 0.5, "high": 0.975}
+
 
 def resampled_sums(
-    scored: DataFrame, columns: Sequence[str], resamples: int, seed: int, block_rows: int = BLOCK_ROWS
+    scored: DataFrame, columns: Sequence[str], order: Order, resamples: int, seed: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Per ``run_id`` and ``resample``: the sums of ``columns`` over the drawn pairs.
 
-    ``scored`` has one row per run and ``example_id``, with the run's number of rows in ``n_pairs``. Runs over
-    the same examples get the same draws.
+    ``scored`` has one row per run and ``example_id``, with the run's number of rows in ``n_pairs``. ``order``
+    lines the examples up, so that runs over the same examples get the same draws.
     """
     require_positive(resamples=resamples)
 
@@ -52,7 +55,6 @@ def resampled_sums(
         keys = {"run_id": np.full(resamples, run_id), "resample": np.arange(resamples)}
         return pa.table({**keys, **dict(zip(columns, sums.T))})
 
-    order = shuffled(scored, ["example_id"], seed)
     return (
         number_rows(scored.select("run_id", "example_id", "n_pairs", *columns), order, by=["run_id"])
         .withColumn("block", floor_div(F.col("position"), block_rows))
@@ -86,9 +88,10 @@ def rouge_bootstrap(aligned: DataFrame, resamples: int = RESAMPLES, seed: int =
     """Per run and ROUGE ``metric``: the exact ``mean_f1``, and the 95% interval and median of resampled means."""
     scored = materialize(rouge_f1(aligned).select("run_id", "example_id", *ROUGE_METRICS))
     exact = broadcast_if_small(with_means(score_totals(scored, ["run_id"])))
-    sums = resampled_sums(scored.join(exact.select("run_id", "n_pairs"), "run_id"), ROUGE_METRICS, resamples, seed)
+    sized, order = scored.join(exact.select("run_id", "n_pairs"), "run_id"), shuffled(aligned, ["example_id"], seed)
+    sums = resampled_sums(sized, ROUGE_METRICS, order, resamples, seed)
 
-    ranks = {name: math.ceil(share * resamples) for name, share in dict(low=0.025, mid=0.5, high=0.975).items()}
+    ranks = {name: math.ceil(share * resamples) for name, share in INTERVAL.items()}
     return (
         sums.unpivot("run_id", list(ROUGE_METRICS), "metric", "sum")
         .groupBy("run_id", "metric")
@@ -108,7 +111,8 @@ def bleu_paired_bootstrap(aligned: DataFrame, resamples: int = RESAMPLES, seed:
     """For every two runs: their BLEU, and the share of common resamples that the first one wins (Koehn, 2004)."""
     counted = materialize(bleu_counts(aligned).select("run_id", "example_id", *BLEU_COUNTS))
     exact = broadcast_if_small(with_bleu(score_totals(counted, ["run_id"])).select("run_id", "n_pairs", "bleu"))
-    sums = resampled_sums(counted.join(exact, "run_id"), BLEU_COUNTS, resamples, seed)
+    order = shuffled(aligned, ["example_id"], seed)
+    sums = resampled_sums(counted.join(exact, "run_id"), BLEU_COUNTS, order, resamples, seed)
 
     def side(letter: str) -> DataFrame:
         return exact.select(F.col("run_id").alias(f"run_{letter}"), F.col("bleu").alias(f"bleu_{letter}"))

@@ -10,6 +10,7 @@ from tuneprep.settings import SPLITS
 OK = "ok"
 
 _FIELDS = ("instruction", "output")
+_OBJECTS = "array<struct<instruction: variant, output: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -45,7 +46,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        lines.withColumn("_parsed", F.from_json(sealed, "array<struct<instruction: variant, output: variant>>", _STRICT_JSON))
+        lines.withColumn("_parsed", F.from_json(sealed, _OBJECTS, _STRICT_JSON))
         .withColumns({"split": F.nullif(split, F.lit("")), **{name: text(name) for name in _FIELDS}})
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in _FIELDS})

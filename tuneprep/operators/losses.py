@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneprep.functions.numbers import is_finite, next_multiple, previous_multiple, sum_if
+from tuneprep.functions.sql import named
 from tuneprep.operators.dataset import select_split
 from tuneprep.operators.relational import latest
 from tuneprep.settings import DEFAULT_SCHEDULE, TRAIN, VALIDATION, Schedule
@@ -67,7 +68,7 @@ def run_report(runs: DataFrame, records: DataFrame, schedule: Schedule = DEFAULT
         loss_curve(records, schedule)
         .where(F.col("mean_loss").isNotNull())
         .groupBy("run_id")
-        .agg(F.min_by("mean_loss", "end_step").alias("first_loss"), F.max_by("mean_loss", "end_step").alias("last_loss"))
+        .agg(*named(first_loss="min_by(mean_loss, end_step)", last_loss="max_by(mean_loss, end_step)"))
         .withColumn("drop_percent", F.try_divide(100 * (F.col("first_loss") - F.col("last_loss")), "first_loss"))
     )
     seconds = (F.max("logged_at") - F.min("logged_at")).cast("interval second").cast("decimal(20, 6)")

@@ -29,7 +29,7 @@ class Order:
 
 def ascending(df: DataFrame, column: str) -> Order:
     """The order of a unique integer column, cut at approximate quantiles. Reads that column once."""
-    n_ranges = task_count(df.sparkSession)
+    n_ranges = task_count(df)
     shares = [number / n_ranges for number in range(1, n_ranges + 1)]
     cuts = df.approxQuantile(column, shares, 0.1 / n_ranges)[:-1]
     return Order([F.col(column)], _count_below(cuts, "double", F.col(column)), n_ranges)
@@ -37,7 +37,7 @@ def ascending(df: DataFrame, column: str) -> Order:
 
 def by_blocks(df: DataFrame, block: str, place: str) -> Order:
     """The order of a text column that names the blocks of input files, and then of ``place`` within a block."""
-    n_ranges = task_count(df.sparkSession)
+    n_ranges = task_count(df)
     tiles = df.select(block).distinct().select(block, F.ntile(n_ranges).over(Window.orderBy(block)).alias("tile"))
     cuts = sorted(last for _, last in tiles.groupBy("tile").agg(F.max(block)).collect())[:-1]
     return Order([F.col(block), F.col(place)], _count_below(cuts, "string", F.col(block)), n_ranges)
@@ -45,7 +45,7 @@ def by_blocks(df: DataFrame, block: str, place: str) -> Order:
 
 def shuffled(df: DataFrame, columns: Sequence[str], seed: int) -> Order:
     """A random order that depends only on the seed and on ``columns``, which must identify a row."""
-    n_ranges = task_count(df.sparkSession)
+    n_ranges = task_count(df)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)
     range_no = F.shiftright(F.shiftright(draw, 32) * n_ranges, 31).cast("int")
     return Order([draw, *map(F.col, columns)], range_no, n_ranges)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneprep.functions.numbers import floor_div
@@ -60,6 +60,12 @@ def head(df: DataFrame, n: int = EVALUATION_SIZE, key: str = "example_id") -> Da
     return df.orderBy(key).limit(n).withColumn("position", rank.cast("long") - 1)
 
 
+def in_head(df: DataFrame, n: int = EVALUATION_SIZE, key: str = "example_id") -> Column:
+    """The condition that selects the rows of ``head``. Only keys are ranked, and the condition reaches any scan."""
+    (last_key,) = head(df.select(key), n, key).agg(F.max(key)).first()
+    return F.col(key) <= F.lit(last_key)
+
+
 def rows_at(
     df: DataFrame, positions: Sequence[int], key: str = "example_id", by: Sequence[str] = ("split",)
 ) -> DataFrame:

@@ -107,9 +107,10 @@ def pack_concat(examples: DataFrame, max_length: int = MAX_LENGTH, drop_last: bo
 
     An example may go on in the next pack. A split's last pack may be short, and is kept unless ``drop_last``.
     """
+    order = ascending(examples, "example_id")
     examples = materialize(examples.select("split", "example_id", "input_ids", "labels"))
     length, start = F.array_size("input_ids"), F.col("start")
-    placed = total_before(examples.where(length > 0), "start", length, ascending(examples, "example_id"), ["split"])
+    placed = total_before(examples.where(length > 0), "start", length, order, ["split"])
 
     touched_packs = F.sequence(floor_div(start, max_length), floor_div(start + length - 1, max_length))
     pieces = with_formulas(

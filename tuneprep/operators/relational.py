@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.runtime import fresh_folder, materialize, task_count
+from tuneprep.runtime import SMALL_TASK_ROWS, cached, fresh_folder, task_count
 
 # The most variants that one task holds in memory.
 VARIANTS_PER_BLOCK = 256
@@ -61,7 +61,7 @@ def for_each(df: DataFrame, variants: DataFrame, block_size: int = VARIANTS_PER_
         literals = F.array(*(F.struct(*map(F.lit, variant)) for variant in few))
         return df.select("*", F.inline(literals.cast(f"array<{variants.schema.simpleString()}>")))
 
-    n_blocks, n_salts = math.ceil(variants.count() / block_size), task_count(df.sparkSession)
+    n_blocks, n_salts = math.ceil(variants.count() / block_size), task_count(df)
     blocks = (
         variants.groupBy(F.pmod(F.hash(*variants.columns), n_blocks).alias("_block"))
         .agg(F.collect_list(F.struct(*variants.columns)).alias("_variants"))
@@ -83,14 +83,16 @@ def instalments(
     A job that saves its results after each part loses at most one part to a stop.
     """
     spark = pending.sparkSession
-    n_tasks = task_count(spark)
-    pending = materialize(pending.repartition(n_tasks, *keys))
-    n_parts = math.ceil(pending.count() / (n_tasks * rows_per_task))
-    if n_parts == 1:
-        yield pending
-    elif n_parts > 1:
+    with cached(pending):
+        n_rows = pending.count()
+        n_tasks = max(spark.sparkContext.defaultParallelism, min(task_count(pending), n_rows // SMALL_TASK_ROWS))
+        n_parts = math.ceil(n_rows / (n_tasks * rows_per_task))
+        if n_parts <= 1:
+            if n_rows:
+                yield pending.repartition(n_tasks, *keys)
+            return
         folder = fresh_folder(spark, "instalments")
         pending.withColumn("part", F.pmod(F.xxhash64(*keys), n_parts)).write.partitionBy("part").parquet(folder)
-        parts = spark.read.parquet(folder)
-        for part in range(n_parts):
-            yield parts.where(F.col("part") == part).drop("part").repartition(n_tasks, *keys)
+    parts = spark.read.parquet(folder)
+    for part in range(n_parts):
+        yield parts.where(F.col("part") == part).drop("part").repartition(n_tasks, *keys)

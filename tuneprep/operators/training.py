@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, slices
+from tuneprep.functions.sql import named
 from tuneprep.models.adapter import SCORE_CELLS, Adapter
 from tuneprep.models.language import TableModel
 from tuneprep.operators.generation import targets_of
@@ -102,7 +103,7 @@ def adapter_gradients(shards: DataFrame, adapter: Adapter) -> DataFrame:
     return (
         shards.mapInArrow(differentiate, "token_no long, n_targets double, loss_sum double, gradient array<double>")
         .groupBy("token_no")
-        .agg(F.sum("n_targets").alias("n_targets"), F.sum("loss_sum").alias("loss_sum"), F.expr(f"array({summed}) AS gradient"))
+        .agg(*named(n_targets="sum(n_targets)", loss_sum="sum(loss_sum)", gradient=f"array({summed})"))
     )
 
 

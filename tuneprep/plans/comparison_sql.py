@@ -13,7 +13,9 @@ from tuneprep.plans.scoring_sql import (
 )
 from tuneprep.plans.tokens_sql import tokens_of
 
-_ANSWERED = f"SELECT * FROM ({ALIGNED_PREDICTIONS}) JOIN ({ROUGE_L_SCORES}) USING (run_id, example_id) WHERE NOT missing"
+_ANSWERED = f"""
+SELECT * FROM ({ALIGNED_PREDICTIONS}) JOIN ({ROUGE_L_SCORES}) USING (run_id, example_id) WHERE NOT missing
+"""
 
 HEAD_TO_HEAD = f"""
 WITH answered AS ({_ANSWERED})

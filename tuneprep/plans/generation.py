@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.jobs import answer, evaluate, finetune
-from tuneprep.models.language import Assistant
+from tuneprep.models.encoders import TokenEncoder
+from tuneprep.models.language import Assistant, LanguageModel
 from tuneprep.operators.generation import generate, stop_report
 from tuneprep.operators.metrics import METRICS, rouge_l
 from tuneprep.operators.relational import union_all
@@ -24,7 +25,7 @@ def answer_prompts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    model: str = TUNED_MODEL,
+    model: str | LanguageModel = TUNED_MODEL,
     sampling: Sampling = DEFAULT_SAMPLING,
     system_prompt: str = SYSTEM_PROMPT,
 ) -> DataFrame:
@@ -35,7 +36,7 @@ def answer_prompts(
     return answer.answered_requests(store).drop("requested_at")
 
 
-def generate_greedy(spark: SparkSession, data_dir: str, model: str = TUNED_MODEL) -> DataFrame:
+def generate_greedy(spark: SparkSession, data_dir: str, model: str | LanguageModel = TUNED_MODEL) -> DataFrame:
     """Answer every test question without sampling, for outputs that can be compared exactly."""
     inputs = Inputs(spark, data_dir)
     questions = spread(inputs.gold(), "example_id")
@@ -44,7 +45,10 @@ def generate_greedy(spark: SparkSession, data_dir: str, model: str = TUNED_MODEL
 
 
 def decoding_sweep(
-    spark: SparkSession, data_dir: str, model: str = TUNED_MODEL, settings: Mapping[str, Sampling] = SWEEP_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    model: str | LanguageModel = TUNED_MODEL,
+    settings: Mapping[str, Sampling] = SWEEP_SETTINGS,
 ) -> DataFrame:
     """Answer and score the test questions under several sampling settings, to choose among them."""
     inputs = Inputs(spark, data_dir)
@@ -62,7 +66,7 @@ def decoding_sweep(
 
 
 def resume_test_generation(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str = TUNED_MODEL
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | LanguageModel = TUNED_MODEL
 ) -> DataFrame:
     """Finish stopped evaluations: keep each run's saved answers and generate only the missing ones."""
     inputs = Inputs(spark, data_dir, checked=True)
@@ -74,13 +78,14 @@ def evaluate_model(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    model: str = TUNED_MODEL,
+    model: str | LanguageModel = TUNED_MODEL,
     sampling: Sampling = DEFAULT_SAMPLING,
+    encoder: TokenEncoder | None = None,
     n_examples: int = EVALUATION_SIZE,
 ) -> DataFrame:
     """Answer the first test questions, score the answers with all seven metrics and write the results."""
     inputs = Inputs(spark, data_dir, checked=True)
-    gold, encoder = inputs.gold(), inputs.encoder()
+    gold, encoder = inputs.gold(), encoder or inputs.encoder()
     store = output_store(spark, output, "evaluation")
     scored = evaluate.evaluate_model(gold, inputs.assistant(model, sampling), encoder, store, n_examples)
     return scored.select("example_id", "reference", "new_ids", "prediction", *METRICS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep.models.encoders import StaticEncoder
-from tuneprep.models.language import Assistant, TableModel
+from tuneprep.models.language import Assistant, LanguageModel, TableModel
 from tuneprep.models.tokenizers import VocabularyTokenizer
 from tuneprep.operators.alignment import align_predictions
 from tuneprep.operators.dataset import complete_pairs, gold_pairs
@@ -51,26 +51,35 @@ class Inputs:
     def generations(self) -> DataFrame:
         return self.table("raw_generations").dropDuplicates(["generation_id"])
 
+    def _parameters(self, name: str) -> DataFrame:
+        """A table of a model, which needs no schema check since loading it validates every value."""
+        return read_table(self._spark, self._data_dir, name)
+
     def tokenizer(self) -> VocabularyTokenizer:
         if self._tokenizer is None:
-            self._tokenizer = load_tokenizer(self.table("token_vocab"))
+            self._tokenizer = load_tokenizer(self._parameters("token_vocab"))
         return self._tokenizer
 
     def encoder(self) -> StaticEncoder:
-        encoder = load_encoder(self.table("token_vocab"))
+        encoder = load_encoder(self._parameters("token_vocab"))
         self._tokenizer = encoder.tokenizer
         return encoder
 
     def model(self, name: str) -> TableModel:
-        return load_model(self.table("model_weights"), name)
+        return load_model(self._parameters("model_weights"), name)
 
     def models(self) -> dict[str, TableModel]:
-        return load_models(self.table("model_weights"))
+        return load_models(self._parameters("model_weights"))
 
     def assistant(
-        self, model: str = TUNED_MODEL, sampling: Sampling = DEFAULT_SAMPLING, system_prompt: str = SYSTEM_PROMPT
+        self,
+        model: str | LanguageModel = TUNED_MODEL,
+        sampling: Sampling = DEFAULT_SAMPLING,
+        system_prompt: str = SYSTEM_PROMPT,
     ) -> Assistant:
-        return Assistant(self.model(model), self.tokenizer(), sampling, system_prompt)
+        """A stored model by name, or any other model, with the folder's tokenizer."""
+        model = self.model(model) if isinstance(model, str) else model
+        return Assistant(model, self.tokenizer(), sampling, system_prompt)
 
 
 def output_store(spark: SparkSession, output: str | None, label: str) -> Store:

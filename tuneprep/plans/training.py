@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep.jobs import finetune, prepare
+from tuneprep.models.language import LanguageModel
 from tuneprep.operators import generation, ordering, packing
 from tuneprep.operators.dataset import complete_pairs
 from tuneprep.plans.inputs import BASE_MODEL, Inputs, output_store
@@ -84,7 +87,7 @@ def finetune_adapter(
     return finetune.finetune_adapter(pairs, vocabulary, inputs.model(model), store, recipe).drop("alpha")
 
 
-def validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the validation split with every stored model: the mean loss over answer tokens."""
+def validation_loss(spark: SparkSession, data_dir: str, models: Mapping[str, LanguageModel] | None = None) -> DataFrame:
+    """Score the validation split with each given or stored model: the mean loss over answer tokens."""
     inputs = Inputs(spark, data_dir)
-    return generation.validation_loss(inputs.examples(VALIDATION), inputs.models())
+    return generation.validation_loss(inputs.examples(VALIDATION), models or inputs.models())

@@ -18,6 +18,10 @@ from tuneprep.filesystem import file_size
 # The usual size of a Parquet row group, the smallest part of a file that one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
+# With less stored input or fewer rows than this, a task is not worth dividing further.
+SMALL_TASK_BYTES = 32 << 20
+SMALL_TASK_ROWS = 2000
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -58,9 +62,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many ways to divide work: the session's shuffle partitions, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def _reads_little(df: DataFrame, bytes_per_core: int) -> bool:
+    """Whether ``df`` comes from fewer files than there are cores, with less than ``bytes_per_core`` for each."""
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * bytes_per_core
+
+
+def task_count(df: DataFrame) -> int:
+    """How many ways to divide ``df``: the session's shuffle partitions, or one per core if that is enough."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cores if partitions <= cores or _reads_little(df, SMALL_TASK_BYTES) else partitions
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -69,12 +82,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     An input with less than a row group per core would otherwise leave cores idle. Anything larger, or not
     read from files, is returned as it is and pays no shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * ROW_GROUP_BYTES:
-        return df.repartition(cores, *keys)
-    return df
+    return df.repartition(task_count(df), *keys) if _reads_little(df, ROW_GROUP_BYTES) else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:

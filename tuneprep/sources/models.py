@@ -18,7 +18,10 @@ MAX_WEIGHT_ROWS = 1_000_000
 
 
 def by_token(rows: pa.Table, column: str, what: str) -> pa.Table:
-    """Rows that are numbered by token, in that order."""
+    """Complete rows that are numbered by token, in that order."""
+    incomplete = [name for name in rows.column_names if rows[name].null_count]
+    if incomplete:
+        raise ValueError(f"{what} lacks values of {incomplete}")
     rows = rows.sort_by(column)
     if not rows.num_rows or not np.array_equal(rows[column].to_numpy(), np.arange(rows.num_rows)):
         raise ValueError(f"{what} must have one row for each {column} from 0, without gaps")

@@ -23,11 +23,16 @@ _STARTED, _ADDS, _REPLACES = "started", "adds", "replaces"
 
 @dataclass(frozen=True)
 class Table:
-    """An output table. With a ``key``, a newly written row replaces the stored row of the same key."""
+    """An output table, to which each write adds rows.
+
+    With a ``key``, a new row replaces the stored row of the same key. A ``whole`` table is small enough to be
+    written in full every time, and only its latest version counts.
+    """
 
     name: str
     schema: str
     key: Sequence[str] = ()
+    whole: bool = False
     partition_by: Sequence[str] = ()
     format: str = "parquet"
 
@@ -45,12 +50,12 @@ class Commit:
     version: int
 
     def write(self, table: Table, df: DataFrame, **options: object) -> None:
-        writer = df.select(*table.columns).write.format(table.format).options(**options)
+        writer = df.selectExpr(*table.columns).write.format(table.format).options(**options)
         writer.partitionBy(list(table.partition_by)).save(_path(self.folder, table, self.version))
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this commit has written to ``table``."""
-        return _load(self.spark, self.folder, table, [self.version]).select(*table.columns)
+        return _load(self.spark, self.folder, table, [self.version]).drop("version")
 
 
 class Store:
@@ -84,7 +89,7 @@ class Store:
         rows = _load(self.spark, self.folder, table, versions)
         if table.key and len(versions) > 1:
             rows = latest(rows, table.key, ["version"])
-        return rows.select(*table.columns)
+        return rows.selectExpr(*table.columns)
 
     def read_near(self, table: Table, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least the stored rows that share their ``keys`` with a row of ``df``, skipping the rest unread."""
@@ -122,7 +127,8 @@ class Store:
             if state != _STARTED:
                 live.append(number)
         present = set(list_names(self.spark, f"{self.folder}/{table.name}"))
-        return [version for version in live if f"version={version}" in present]
+        versions = [version for version in live if f"version={version}" in present]
+        return versions[-1:] if table.whole else versions
 
 
 def _path(folder: str, table: Table, version: int) -> str:

@@ -1,6 +1,7 @@
 """Comparing results, and stopping a job at a chosen point."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
@@ -58,6 +59,18 @@ def assert_matches_sql(df, data_dir, sql):
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def side_by_side(request, parameter, work):
+    """Do ``work`` for each value of ``parameter`` in the selected tests that use the calling fixture.
+
+    Small queries spend most of their time being planned on one core, so several are run at once. Each test
+    takes its own result, or its own error, from the returned futures.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    values = dict.fromkeys(item.callspec.params[parameter] for item in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {value: pool.submit(work, value) for value in values}
+
+
 @contextmanager
 def session_setting(spark, name, value):
     before = spark.conf.get(name)

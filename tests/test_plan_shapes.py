@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from tests.helpers import session_setting
+from tests.helpers import session_setting, side_by_side
 from tuneprep import cli, runtime
 
 TABLE_PLANS = {
@@ -80,6 +80,11 @@ def test_large_groups_are_cut_down_before_their_shuffle(large_plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", large_plan(name))
 
 
+@pytest.fixture(scope="module")
+def results_without_data(request, spark, empty_dir):
+    return side_by_side(request, "name", lambda name: TABLE_PLANS[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", TABLE_PLANS)
-def test_empty_tables(spark, empty_dir, name):
-    assert bool(TABLE_PLANS[name](spark, empty_dir).collect()) == (name in ROWS_WITHOUT_DATA)
+def test_empty_tables(results_without_data, name):
+    assert bool(results_without_data[name].result()) == (name in ROWS_WITHOUT_DATA)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneprep.functions.sql import with_formulas
 from tuneprep.models.language import Assistant
-from tuneprep.operators.alignment import PAIR_KEY, align_predictions
+from tuneprep.operators.alignment import PAIR_KEY, expected_answers, latest_attempts
 from tuneprep.operators.generation import generate
 from tuneprep.operators.relational import INSTALMENT_ROWS_PER_TASK, instalments, union_all
 from tuneprep.sources.store import Store, Table
@@ -70,14 +71,17 @@ def complete_predictions(gold: DataFrame, predictions: DataFrame, assistant: Ass
     Saved answers are copied with ``origin`` saved; the assistant writes the others, with origin new. Whatever
     the table already holds stays as it is.
     """
-    aligned = align_predictions(gold.select("example_id", "instruction"), predictions)
-    open_pairs = aligned.join(store.read(COMPLETED), list(PAIR_KEY), "left_anti")
-    saved = {"origin": F.lit("saved"), "new_ids": F.lit(None).cast("array<int>")}
+
+    def unstored(pairs: DataFrame) -> DataFrame:
+        return pairs.join(store.read(COMPLETED), list(PAIR_KEY), "left_anti")
+
+    saved = unstored(latest_attempts(predictions).where("prediction IS NOT NULL")).join(gold, "example_id", "left_semi")
     with store.commit() as commit:
-        commit.write(COMPLETED, open_pairs.where(~F.col("missing")).withColumns(saved))
+        commit.write(COMPLETED, with_formulas(saved, origin="'saved'", new_ids="CAST(NULL AS array<int>)"))
 
-    new = {"origin": F.lit("new"), "prediction_id": F.lit(None).cast("long"), "prediction": F.col("response")}
-    for part in instalments(open_pairs.where("missing").select(*PAIR_KEY, "instruction"), PAIR_KEY):
+    missing = unstored(expected_answers(gold.select("example_id", "instruction"), predictions))
+    for part in instalments(missing, PAIR_KEY):
+        new = generate(part, assistant, "instruction", PAIR_KEY).withColumnRenamed("response", "prediction")
         with store.commit() as commit:
-            commit.write(COMPLETED, generate(part, assistant, "instruction", PAIR_KEY).withColumns(new))
+            commit.write(COMPLETED, with_formulas(new, origin="'new'", prediction_id="CAST(NULL AS long)"))
     return store.read(COMPLETED)

@@ -12,9 +12,9 @@ from tuneprep.models.encoders import TokenEncoder
 from tuneprep.models.language import Assistant
 from tuneprep.operators.alignment import align_predictions, stray_predictions
 from tuneprep.operators.metrics import METRICS, scorecard, scorecard_long
-from tuneprep.operators.ordering import in_head
+from tuneprep.operators.ordering import head
 from tuneprep.operators.relational import for_each, union_all
-from tuneprep.runtime import spread, task_count
+from tuneprep.runtime import materialize, task_count
 from tuneprep.settings import EVALUATION_SIZE
 from tuneprep.sources.sinks import write_metrics
 from tuneprep.sources.store import Commit, Store, Table
@@ -37,7 +37,7 @@ def evaluate_model(
 
     Returns each pair with its stored prediction and, on every row, the stored scores.
     """
-    answered = answer_gold_pairs(gold.where(in_head(gold, n_examples)), assistant, store)
+    answered = answer_gold_pairs(materialize(head(gold, n_examples).drop("position")), assistant, store)
     card = scorecard(answered.repartition(task_count(gold), "example_id"), encoder)
     with store.commit(replace=True) as commit:
         results = _publish(card.select(*METRICS), commit)
@@ -48,12 +48,12 @@ def compare_models(
     gold: DataFrame, assistants: Mapping[str, Assistant], encoder: TokenEncoder, store: Store
 ) -> DataFrame:
     """Let each assistant answer all gold pairs, then replace and return the scorecards by ``model_name``."""
-    answered = union_all(
-        [
-            answer_gold_pairs(gold, assistant, store).withColumn("model_name", F.lit(name))
-            for name, assistant in assistants.items()
-        ]
-    ).repartition(task_count(gold), "example_id")
+    pairs = materialize(gold)
+    answers = [
+        answer_gold_pairs(pairs, assistant, store).withColumn("model_name", F.lit(name))
+        for name, assistant in assistants.items()
+    ]
+    answered = union_all(answers).repartition(task_count(gold), "example_id")
     cards = scorecard(answered, encoder, ["model_name"], n_capped="finish_reason = 'length'")
     with store.commit(replace=True) as commit:
         results = _publish(cards, commit, ["model_name"])
@@ -62,8 +62,7 @@ def compare_models(
 
 def run_scorecards(gold: DataFrame, predictions: DataFrame, encoder: TokenEncoder) -> DataFrame:
     """Each run's scorecard over all gold pairs, with unanswered pairs counted in ``n_missing`` and scored as empty."""
-    aligned = spread(align_predictions(gold, predictions), "example_id")
-    return scorecard(aligned, encoder, ["run_id"], n_missing="missing")
+    return scorecard(align_predictions(gold, predictions), encoder, ["run_id"], n_missing="missing")
 
 
 def evaluate_runs(gold: DataFrame, predictions: DataFrame, encoder: TokenEncoder, store: Store) -> DataFrame:

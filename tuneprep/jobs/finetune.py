@@ -18,8 +18,8 @@ from tuneprep.operators.dataset import complete_pairs
 from tuneprep.operators.generation import validation_loss
 from tuneprep.operators.tokens import training_examples
 from tuneprep.operators.training import adapter_gradients, shard_sums, transition_sums
-from tuneprep.runtime import collect_bounded, spread
-from tuneprep.settings import SEED, TRAIN, VALIDATION, require_positive
+from tuneprep.runtime import collect_bounded, materialize, spread
+from tuneprep.settings import MAX_LENGTH, SEED, SYSTEM_PROMPT, TRAIN, VALIDATION, require_positive
 from tuneprep.sources.models import MAX_VOCABULARY, by_token, load_tokenizer, matrix
 from tuneprep.sources.store import Store, Table
 from tuneprep.sources.tables import SCHEMAS
@@ -37,7 +37,7 @@ TRAINING_LOG = Table("log", "step int, train_loss double, validation_loss double
 
 @dataclass(frozen=True)
 class Recipe:
-    """The adapter's shape and its AdamW schedule.
+    """The adapter's shape, its AdamW schedule and the form of its examples.
 
     Every step sees the whole training set, so few steps with a large, linearly falling rate are enough.
     """
@@ -51,6 +51,8 @@ class Recipe:
     betas: tuple[float, float] = (0.7, 0.99)
     epsilon: float = 1e-5
     seed: int = SEED
+    system_prompt: str = SYSTEM_PROMPT
+    max_length: int = MAX_LENGTH
 
     def __post_init__(self) -> None:
         require_positive(rank=self.rank, steps=self.steps, checkpoint_every=self.checkpoint_every)
@@ -117,25 +119,18 @@ def finetune_adapter(
     The validation pairs are only scored, at each checkpoint. A store that holds a checkpoint of the same base
     model and recipe is continued from there, so use a new store for new data.
     """
-    tokenizer = load_tokenizer(vocabulary)
-    train, held_out = (
-        training_examples(spread(complete_pairs(pairs, split), "example_id"), tokenizer)
-        for split in (TRAIN, VALIDATION)
-    )
     checkpoints = checkpoint_store(store, base, recipe)
     resumed = checkpoints.paths(CHECKPOINT)
     state = _State.load(checkpoints.read(CHECKPOINT)) if resumed else _State.initial(base.size, recipe)
-
     if state.step < recipe.steps:
-        shards = shard_sums(transition_sums(train, base), base.size)
-        train_losses = {}
-        while state.step < recipe.steps:
-            state, loss = _train_step(shards, state, recipe)
-            train_losses[state.step] = loss
-            logger.info("step %d of %d: training loss %.4f", state.step, recipe.steps, loss)
-            if state.step % recipe.checkpoint_every == 0 or state.step == recipe.steps:
-                _save_checkpoint(checkpoints, state, train_losses, held_out, base, recipe)
-                train_losses = {}
+        tokenizer = load_tokenizer(vocabulary)
+        train, held_out = (
+            spread(complete_pairs(pairs, split), "example_id").transform(
+                training_examples, tokenizer, recipe.system_prompt, max_length=recipe.max_length
+            )
+            for split in (TRAIN, VALIDATION)
+        )
+        _train(state, train, materialize(held_out.select("input_ids", "labels")), base, checkpoints, recipe)
 
     with store.commit(replace=True) as commit:
         commit.write(ADAPTER, checkpoints.read(CHECKPOINT))
@@ -143,6 +138,21 @@ def finetune_adapter(
     return store.read(ADAPTER)
 
 
+def _train(
+    state: _State, train: DataFrame, held_out: DataFrame, base: TableModel, checkpoints: Store, recipe: Recipe
+) -> None:
+    """Take the recipe's remaining steps; the last one always ends in a checkpoint."""
+    shards = shard_sums(transition_sums(train, base), base.size)
+    train_losses = {}
+    while state.step < recipe.steps:
+        state, loss = _train_step(shards, state, recipe)
+        train_losses[state.step] = loss
+        logger.info("step %d of %d: training loss %.4f", state.step, recipe.steps, loss)
+        if state.step % recipe.checkpoint_every == 0 or state.step == recipe.steps:
+            _save_checkpoint(checkpoints, state, train_losses, held_out, base, recipe)
+            train_losses = {}
+
+
 def _train_step(shards: DataFrame, state: _State, recipe: Recipe) -> tuple[_State, float]:
     """The next state, and the bound on the mean training loss that the step started from."""
     sums = _token_rows(adapter_gradients(shards, state.adapter(recipe)), "the gradient")

@@ -17,7 +17,7 @@ from tuneprep.operators.metrics import (
     with_bleu,
     with_means,
 )
-from tuneprep.runtime import task_count
+from tuneprep.runtime import broadcast_if_small, task_count
 from tuneprep.sources.store import Store, Table
 
 _ATTEMPT = "run_id long, example_id long, prediction_id long, generated_at timestamp_ntz"
@@ -32,23 +32,29 @@ SCORECARDS = Table(
 )
 
 
-def _newer_attempts(delivery: DataFrame, gold: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivery's attempts at gold pairs that beat the stored ones, with their ``reference``."""
-    held = stored.select(*PAIR_KEY, F.struct(*ATTEMPT_ORDER).alias("held"))
-    return (
+def _changes(delivery: DataFrame, gold: DataFrame, store: Store, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The delivery's attempts that beat the stored ones, with their ``reference``; and stored rows they may replace.
+
+    Gold pairs and stored rows are narrowed to the delivery's examples before they are shuffled.
+    """
+    examples = broadcast_if_small(delivery.select("example_id").distinct())
+    references = gold.select("example_id", "reference").join(examples, "example_id", "left_semi")
+    stored = store.read_near(table, delivery, PAIR_KEY).join(examples, "example_id", "left_semi")
+    newer = (
         latest_attempts(delivery)
-        .join(held, list(PAIR_KEY), "left")
+        .join(stored.select(*PAIR_KEY, F.struct(*ATTEMPT_ORDER).alias("held")), list(PAIR_KEY), "left")
         .where(F.col("held").isNull() | (F.struct(*ATTEMPT_ORDER) > F.col("held")))
-        .join(gold.select("example_id", "reference"), "example_id")
+        .join(references, "example_id")
         .repartition(task_count(gold), "example_id")
     )
+    return newer, stored
 
 
 def upsert_pair_scores(delivery: DataFrame, gold: DataFrame, store: Store) -> None:
     """Apply a delivery of predictions to ``PAIR_SCORES``. Older or repeated attempts change nothing."""
-    newer = _newer_attempts(delivery, gold, store.read_near(PAIR_SCORES, delivery, PAIR_KEY))
+    newer, _ = _changes(delivery, gold, store, PAIR_SCORES)
     with store.commit() as commit:
-        commit.write(PAIR_SCORES, rouge_f1(newer).select(*PAIR_SCORES.columns).sortWithinPartitions(*PAIR_KEY))
+        commit.write(PAIR_SCORES, rouge_f1(newer).sortWithinPartitions(*PAIR_KEY))
 
 
 def update_scorecards(delivery: DataFrame, gold: DataFrame, store: Store) -> None:
@@ -57,10 +63,9 @@ def update_scorecards(delivery: DataFrame, gold: DataFrame, store: Store) -> Non
     A run's stored sums gain the terms of its new attempts and lose those of the attempts they replace. The
     sums are exact, so the result is the same however the predictions were divided into deliveries.
     """
-    stored = store.read_near(PAIR_TERMS, delivery, PAIR_KEY)
-    terms = pair_scores(_newer_attempts(delivery, gold, stored)).select(*PAIR_TERMS.columns)
+    newer, stored = _changes(delivery, gold, store, PAIR_TERMS)
     with store.commit() as commit:
-        commit.write(PAIR_TERMS, terms.sortWithinPartitions(*PAIR_KEY))
+        commit.write(PAIR_TERMS, pair_scores(newer).sortWithinPartitions(*PAIR_KEY))
         added = commit.written(PAIR_TERMS)
         replaced = stored.join(added, list(PAIR_KEY), "left_semi")
         signed = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.numbers import sum_if
+from tuneprep.functions.sql import with_formulas
 from tuneprep.operators.relational import for_each, latest
+from tuneprep.runtime import broadcast_if_small, spread
 
 PAIR_KEY = ("run_id", "example_id")
 
@@ -22,21 +24,27 @@ def latest_attempts(predictions: DataFrame) -> DataFrame:
     return latest(predictions, PAIR_KEY, ATTEMPT_ORDER)
 
 
+def expected_answers(gold: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Every gold pair once for each ``run_id`` that has any prediction."""
+    return for_each(gold, predictions.select("run_id").distinct())
+
+
 def align_predictions(gold: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per run and gold pair, with ``prediction_id``, ``prediction`` and ``missing``.
 
     An absent or null prediction is flagged and becomes the empty string, so that gaps count against a run.
+    The rows come out divided by run and example together, which keeps scoring even however large one run is.
     """
-    expected = for_each(gold, predictions.select("run_id").distinct())
+    expected = spread(expected_answers(gold, predictions), *PAIR_KEY)
     attempts = latest_attempts(predictions).select(*PAIR_KEY, "prediction_id", "prediction")
-    return expected.join(attempts, list(PAIR_KEY), "left").withColumns(
-        {"missing": F.col("prediction").isNull(), "prediction": F.coalesce("prediction", F.lit(""))}
-    )
+    aligned = expected.join(attempts, list(PAIR_KEY), "left")
+    return with_formulas(aligned, missing="prediction IS NULL", prediction="coalesce(prediction, '')")
 
 
 def stray_predictions(gold: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The attempts that belong to no gold pair, each once."""
-    return predictions.join(gold.select("example_id"), "example_id", "left_anti").dropDuplicates(["prediction_id"])
+    """The attempts that belong to no gold pair, each once. They are found by ids alone."""
+    unknown = predictions.select("example_id").distinct().join(gold, "example_id", "left_anti")
+    return predictions.join(broadcast_if_small(unknown), "example_id", "left_semi").dropDuplicates(["prediction_id"])
 
 
 def prediction_coverage(gold: DataFrame, predictions: DataFrame) -> DataFrame:

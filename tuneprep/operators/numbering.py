@@ -27,9 +27,9 @@ class Order:
     n_ranges: int
 
 
-def ascending(df: DataFrame, column: str) -> Order:
+def ascending(df: DataFrame, column: str, n_ranges: int | None = None) -> Order:
     """The order of a unique integer column, cut at approximate quantiles. Reads that column once."""
-    n_ranges = task_count(df)
+    n_ranges = n_ranges or task_count(df)
     shares = [number / n_ranges for number in range(1, n_ranges + 1)]
     cuts = df.approxQuantile(column, shares, 0.1 / n_ranges)[:-1]
     return Order([F.col(column)], _count_below(cuts, "double", F.col(column)), n_ranges)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tuneprep.functions.numbers import floor_div
 from tuneprep.operators.numbering import ascending, number_rows, shuffled
-from tuneprep.runtime import broadcast_if_small
+from tuneprep.runtime import broadcast_if_small, materialize, task_count
 from tuneprep.settings import DEFAULT_SCHEDULE, EVALUATION_SIZE, SEED, Schedule, require_positive
 
 # Up to this many leading rows are found by a top-k in each task; deeper positions need the full numbering.
@@ -46,9 +46,13 @@ def rows_after_checkpoint(batched: DataFrame, stopped_in: int, schedule: Schedul
 
 
 def batches_in_order(df: DataFrame, key: str, batch_size: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``batch_no``, from 0: every ``batch_size`` rows of a group, by ascending ``key``, form a batch."""
+    """Add ``batch_no``, from 0: every ``batch_size`` rows of a group, by ascending ``key``, form a batch.
+
+    ``df`` is materialized, so that numbering it does not scan its sources again.
+    """
     require_positive(batch_size=batch_size)
-    numbered = number_rows(df, ascending(df, key), by, name="batch_no")
+    stored = materialize(df)
+    numbered = number_rows(stored, ascending(stored, key, task_count(df)), by, name="batch_no")
     return numbered.withColumn("batch_no", floor_div(F.col("batch_no"), batch_size))
 
 

@@ -20,7 +20,7 @@ from tuneprep.functions.numbers import floor_div
 from tuneprep.functions.sql import with_formulas
 from tuneprep.operators.numbering import ascending, number_rows, shuffled, total_before
 from tuneprep.operators.ordering import assign_batches
-from tuneprep.runtime import broadcast_if_small, materialize
+from tuneprep.runtime import broadcast_if_small, materialize, task_count
 from tuneprep.settings import DEFAULT_SCHEDULE, IGNORED_LABEL, MAX_LENGTH, SEED, Schedule, require_positive
 
 PACK_SCHEMA = (
@@ -107,10 +107,10 @@ def pack_concat(examples: DataFrame, max_length: int = MAX_LENGTH, drop_last: bo
 
     An example may go on in the next pack. A split's last pack may be short, and is kept unless ``drop_last``.
     """
-    order = ascending(examples, "example_id")
-    examples = materialize(examples.select("split", "example_id", "input_ids", "labels"))
+    stored = materialize(examples.select("split", "example_id", "input_ids", "labels"))
+    order = ascending(stored, "example_id", task_count(examples))
     length, start = F.array_size("input_ids"), F.col("start")
-    placed = total_before(examples.where(length > 0), "start", length, order, ["split"])
+    placed = total_before(stored.where(length > 0), "start", length, order, ["split"])
 
     touched_packs = F.sequence(floor_div(start, max_length), floor_div(start + length - 1, max_length))
     pieces = with_formulas(

@@ -43,7 +43,7 @@ class Inputs:
 
     def aligned(self) -> DataFrame:
         """Each run's prediction for each gold pair, ready for scoring."""
-        return spread(align_predictions(self.gold(), self.table("run_predictions")), "example_id")
+        return align_predictions(self.gold(), self.table("run_predictions"))
 
     def requests(self) -> DataFrame:
         return self.table("prompt_requests").dropDuplicates(["request_id"])

@@ -20,9 +20,7 @@ BY_RUN = ("run_id",)
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every gold answer with each run's latest prediction, flagging the gaps."""
-    inputs = Inputs(spark, data_dir)
-    aligned = alignment.align_predictions(inputs.gold(), inputs.table("run_predictions"))
-    return aligned.select(*PAIR_KEY, "prediction_id", "prediction", "reference", "missing")
+    return Inputs(spark, data_dir).aligned().select(*PAIR_KEY, "prediction_id", "prediction", "reference", "missing")
 
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

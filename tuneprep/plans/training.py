@@ -11,6 +11,7 @@ from tuneprep.models.language import LanguageModel
 from tuneprep.operators import generation, ordering, packing
 from tuneprep.operators.dataset import complete_pairs
 from tuneprep.plans.inputs import BASE_MODEL, Inputs, output_store
+from tuneprep.runtime import materialize
 from tuneprep.settings import DEFAULT_SCHEDULE, MAX_LENGTH, SEED, TRAIN, VALIDATION, Schedule
 
 
@@ -42,7 +43,7 @@ def pack_concat(spark: SparkSession, data_dir: str, max_length: int = MAX_LENGTH
 
 def epoch_order(spark: SparkSession, data_dir: str, epochs: int = 3, seed: int = SEED) -> DataFrame:
     """Give every training example a reproducible shuffled position in each epoch."""
-    ids = complete_pairs(Inputs(spark, data_dir).table("qa_pairs"), TRAIN).select("example_id")
+    ids = materialize(complete_pairs(Inputs(spark, data_dir).table("qa_pairs"), TRAIN).select("example_id"))
     return ordering.epoch_order(ids, epochs, seed).select("epoch", "example_id", "position")
 
 

@@ -91,7 +91,7 @@ def _pack_bucket(bucket: pa.Table, max_length: int) -> pa.Table:
     pack_ids = np.arange(len(tokens)) * bucket["n_buckets"][0].as_py() + bucket["bucket"][0].as_py()
     return pa.table(
         {
-            "split": pa.repeat(bucket["split"][0], len(tokens)),
+            "split": pa.repeat(bucket["split"][0].as_py(), len(tokens)),
             "pack_id": pack_ids,
             "example_ids": seq_lengths.like(members["example_id"].to_numpy()).to_arrow(),
             "seq_lengths": seq_lengths.to_arrow(),

@@ -74,10 +74,10 @@ def network_dir(tmp_path_factory):
 
 
 def test_a_network_sees_a_long_text_window_by_window(network_dir):
-    (vectors, counts), (nothing, _) = OnnxEncoder(network_dir, window=5).encode(pa.array(["the cat sat on mat", ""]))
-    states = [NETWORK_VECTORS[window].cumsum(axis=0)[1:] for window in ([1, 3, 4, 5], [1, 6, 7])]
+    (vectors, counts), (_, no_counts) = OnnxEncoder(network_dir, window=5).encode(pa.array(["the cat sat on mat", ""]))
+    states = [NETWORK_VECTORS[window].cumsum(axis=0) for window in ([1, 3, 4, 5, 2], [1, 6, 7, 2])]
     np.testing.assert_allclose(vectors, unit_rows(np.vstack(states)), atol=1e-6)
-    assert (counts.tolist(), len(nothing)) == ([1] * 5, 0)
+    assert (counts.tolist(), no_counts.tolist()) == ([0, 1, 1, 1, 0, 0, 1, 1, 0], [0, 0])
 
 
 @pytest.mark.parametrize("exported", [False, True])

@@ -167,8 +167,9 @@ def test_a_models_results_agree_with_its_answers(spark, data_dir, store, tmp_pat
         assert row["reference"] == pair["output"]
         assert {name: row[name] for name in METRICS} == pytest.approx(expected, abs=1e-12)
 
-    (results,) = Path(store.folder).glob("scorecards/*/*.json")
-    assert list(json.loads(results.read_text("utf-8")).items()) == [(name, rows[0][name]) for name in METRICS]
+    (committed,) = Path(store.folder).glob("scorecards/*/*.json")
+    for results in (committed, Path(store.folder, "results.json")):
+        assert list(json.loads(results.read_text("utf-8")).items()) == [(name, rows[0][name]) for name in METRICS]
     (chart,) = Path(store.folder).glob("chart/*/*.json")
     bars = [json.loads(line) for line in chart.read_text("utf-8").splitlines()]
     assert [(bar["metric"], bar["label"]) for bar in bars] == [(name, f"{rows[0][name]:.4f}") for name in METRICS]
@@ -181,4 +182,5 @@ def test_saved_answers_are_reused_only_for_the_same_assistant(inputs, store):
     tuned = evaluate.evaluate_model(gold, never_asked(assistant), encoder, store).collect()
     base = evaluate.evaluate_model(gold, inputs.assistant("base"), encoder, store).collect()
     assert len(tuned) == len(base) == gold.count()
+    assert json.loads(Path(store.folder, "results.json").read_text())["bertscore_f1"] == base[0].bertscore_f1
     assert {row.prediction for row in tuned} != {row.prediction for row in base}

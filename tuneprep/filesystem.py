@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
 
+def _as_strings(spark: SparkSession, array) -> list[str]:
+    """A JVM array of paths, fetched in one call instead of one per element."""
+    lines = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\n")
+    return lines.split("\n") if lines else []
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's handles for a path: its file system and the path itself."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
@@ -16,22 +24,30 @@ def resolve(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries, fetched in one piece; none if the folder does not exist."""
+    """The sorted names of a folder's entries; none if the folder does not exist."""
     files, location = resolve(spark, folder)
     if not files.exists(location):
         return []
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
-    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+    return sorted(path.rpartition("/")[2] for path in _as_strings(spark, paths))
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """What ``DataFrame.inputFiles`` returns, but quickly even for a million files."""
+    return _as_strings(df.sparkSession, df._jdf.inputFiles())
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    files, location = resolve(spark, _java_class(spark, "java.net.URI")(uri))
-    return files.getFileStatus(location).getLen()
+def input_bytes(df: DataFrame, max_files: int) -> int | None:
+    """The total size of the files behind ``df``, or None unless there are 1 to ``max_files`` of them."""
+    spark, uris = df.sparkSession, df._jdf.inputFiles()
+    if not 0 < len(uris) <= max_files:
+        return None
+    located = (resolve(spark, _java_class(spark, "java.net.URI")(uri)) for uri in uris)
+    return sum(files.getFileStatus(location).getLen() for files, location in located)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def write_text(spark: SparkSession, path: str, text: str = "", overwrite: bool = False) -> None:
+    """Write a small UTF-8 file. Unless ``overwrite``, fail if it is already there."""
     files, location = resolve(spark, path)
-    files.create(location, False).close()
+    with closing(files.create(location, overwrite)) as stream:
+        stream.write(text.encode())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Enough rows to amortise call overhead, and few enough for the per-token arrays to stay in cache.
-SLICE_ROWS = 1024
+# A slice is large enough to amortise call overhead, and small enough to bound the arrays with an entry per token.
+SLICE_ROWS = 4096
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -99,15 +100,21 @@ def struct_of(nulls: pa.Array | None = None, /, **fields: pa.Array | np.ndarray
     return pa.StructArray.from_arrays(columns, list(fields), mask=nulls)
 
 
+def _slice_rows(columns: Sequence[pa.Array], rows: int) -> int:
+    n_bytes = sum(column.nbytes for column in columns)
+    return max(1, min(rows, len(columns[0]) * SLICE_BYTES // max(n_bytes, 1)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``."""
+    """The same rows in batches of at most ``rows``, and of fewer where rows are long."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        step = _slice_rows(batch.columns, rows)
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
 
 
 def batch_udf(return_type: str, rows: int = SLICE_ROWS) -> Callable[[Callable], Callable[..., Column]]:
-    """Turn a function of Arrow arrays into a column function that is handed ``rows`` rows at a time.
+    """Turn a function of Arrow arrays into a column function that is handed at most ``rows`` at a time.
 
     Unlike with ``mapInArrow``, the other columns stay in the JVM, filters are still pushed down and the call
     is dropped from any plan that does not use its result.
@@ -115,8 +122,9 @@ def batch_udf(return_type: str, rows: int = SLICE_ROWS) -> Callable[[Callable],
 
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
         def sliced(*columns: pa.Array) -> pa.Array:
-            starts = range(0, len(columns[0]), rows)
-            return pa.concat_arrays([function(*(c.slice(start, rows) for c in columns)) for start in starts])
+            step = _slice_rows(columns, rows)
+            starts = range(0, len(columns[0]), step)
+            return pa.concat_arrays([function(*(c.slice(start, step) for c in columns)) for start in starts])
 
         sliced.__name__ = function.__name__
         return F.arrow_udf(sliced, return_type)

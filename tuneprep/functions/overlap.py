@@ -105,7 +105,8 @@ def embedding_overlap(prediction: str, reference: str, encoder: Broadcast) -> Co
 def _best_cosines(
     left: np.ndarray, left_counts: np.ndarray, right: np.ndarray, right_counts: np.ndarray
 ) -> tuple[float, float]:
-    if not len(left) or not len(right):
+    n_left, n_right = left_counts.sum(), right_counts.sum()
+    if not n_left or not n_right:
         return 0.0, 0.0
     left_best, right_best = np.empty(len(left)), np.full(len(right), -np.inf)
     step = max(1, SIMILARITY_CELLS // len(right))
@@ -113,4 +114,4 @@ def _best_cosines(
         cosines = left[start : start + step] @ right.T
         left_best[start : start + step] = cosines.max(axis=1)
         np.maximum(right_best, cosines.max(axis=0), out=right_best)
-    return left_best @ left_counts / left_counts.sum(), right_best @ right_counts / right_counts.sum()
+    return left_best @ left_counts / n_left, right_best @ right_counts / n_right

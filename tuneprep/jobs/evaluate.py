@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneprep.filesystem import write_text
 from tuneprep.jobs.answer import answer_gold_pairs
 from tuneprep.models.encoders import TokenEncoder
 from tuneprep.models.language import Assistant
 from tuneprep.operators.alignment import align_predictions, stray_predictions
 from tuneprep.operators.metrics import METRICS, scorecard, scorecard_long
 from tuneprep.operators.ordering import head
-from tuneprep.operators.relational import for_each, union_all
+from tuneprep.operators.relational import union_all
 from tuneprep.runtime import materialize, task_count
 from tuneprep.settings import EVALUATION_SIZE
 from tuneprep.sources.sinks import write_metrics
@@ -35,13 +37,16 @@ def evaluate_model(
 ) -> DataFrame:
     """Answer the first ``n_examples`` gold pairs and replace the store's results by one object of seven scores.
 
-    Returns each pair with its stored prediction and, on every row, the stored scores.
+    That object is also kept as ``results.json`` at the top of the store. Returns each pair with its stored
+    prediction and, on every row, the stored scores.
     """
     answered = answer_gold_pairs(materialize(head(gold, n_examples).drop("position")), assistant, store)
     card = scorecard(answered.repartition(task_count(gold), "example_id"), encoder)
     with store.commit(replace=True) as commit:
         results = _publish(card.select(*METRICS), commit)
-    return for_each(answered, store.read(results))
+    scores = store.read(results).first().asDict()
+    write_text(store.spark, f"{store.folder}/results.json", json.dumps(scores, indent=4), overwrite=True)
+    return answered.withColumns({name: F.lit(value).cast("double") for name, value in scores.items()})
 
 
 def compare_models(

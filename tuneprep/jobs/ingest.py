@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneprep.filesystem import input_files
 from tuneprep.functions.sql import with_formulas
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.chat import render_training_text, training_messages
@@ -108,7 +109,7 @@ def _shard_order(uri: str) -> tuple[str, int, int]:
 def exported_lines(store: Store) -> DataFrame:
     """The export read back, with the number of the ``shard`` that each line lies in."""
     rows = store.read(CHAT_SHARDS).withColumn("file", F.input_file_name())
-    folders = groupby(sorted(rows.inputFiles(), key=_shard_order), key=posixpath.dirname)
+    folders = groupby(sorted(input_files(rows), key=_shard_order), key=posixpath.dirname)
     numbered = [{"file": file, "shard": shard} for _, files in folders for shard, file in enumerate(files)]
     shards = pa.Table.from_pylist(numbered, pa.schema({"file": pa.string(), "shard": pa.int32()}))
     return rows.join(store.spark.createDataFrame(shards), "file", "left").select(

@@ -18,14 +18,12 @@ from tuneprep.models.tokenizers import VocabularyTokenizer
 # The length of a learnt word vector: one entry per bit of a hash.
 HASH_BITS = 64
 
-MAX_NETWORK_BYTES = 1 << 30
-
 
 class TokenEncoder(Protocol):
     """What BERTScore needs from an encoder."""
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per text, its tokens' unit vectors, without control tokens, and how many tokens each stands for."""
+        """Per text, its tokens' unit vectors, and how many times each of them counts in the text's mean."""
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -55,16 +53,14 @@ class OnnxEncoder:
     """A pretrained transformer encoder, exported to a folder as ``model.onnx`` and ``tokenizer.json``.
 
     The network's first output must be the hidden states of the layer to compare. A text longer than the
-    network's ``window`` is encoded window by window, so none of it is lost.
+    network's ``window`` is encoded window by window, so none of it is lost. As in published BERTScore, the
+    network's framing tokens can be matched but do not count.
     """
 
     def __init__(self, folder: str, window: int = 512):
         import tokenizers
 
-        network = Path(folder, "model.onnx")
-        if network.stat().st_size > MAX_NETWORK_BYTES:
-            raise ValueError(f"{network} is larger than {MAX_NETWORK_BYTES:,} bytes, too large for every worker")
-        self._network = network.read_bytes()
+        self._network = Path(folder, "model.onnx").read_bytes()
         self._tokenizer = tokenizers.Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -76,8 +72,9 @@ class OnnxEncoder:
             encoding = self._tokenizer.encode(text, add_special_tokens=False)
             encoding.truncate(self._text_tokens)
             framed = self._tokenizer.post_process(encoding)
-            vectors = np.concatenate([self._hidden_states(window) for window in (framed, *framed.overflowing)])
-            yield unit_rows(vectors.astype(np.float64)), np.ones(len(vectors))
+            windows = [framed, *framed.overflowing]
+            vectors = np.concatenate([self._hidden_states(window) for window in windows], dtype=np.float64)
+            yield unit_rows(vectors), 1.0 - np.concatenate([window.special_tokens_mask for window in windows])
 
     def _hidden_states(self, window) -> np.ndarray:
         if self._session is None:
@@ -88,7 +85,7 @@ class OnnxEncoder:
             self._session = onnxruntime.InferenceSession(self._network, options, ["CPUExecutionProvider"])
         known = {"input_ids": window.ids, "attention_mask": window.attention_mask, "token_type_ids": window.type_ids}
         feed = {needed.name: np.array([known[needed.name]], np.int64) for needed in self._session.get_inputs()}
-        return self._session.run(None, feed)[0][0][np.array(window.special_tokens_mask) == 0]
+        return self._session.run(None, feed)[0][0]
 
 
 class NeighbourEncoder:

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.numbers import floor_div
+from tuneprep.functions.sql import named
 from tuneprep.operators.comparison import head_to_head
 from tuneprep.operators.metrics import (
     BLEU_COUNTS,
+    EXACT_SUM,
     ROUGE_METRICS,
     bleu_counts,
     rouge_f1,
@@ -62,7 +64,7 @@ def resampled_sums(
         .groupBy("run_id", "block")
         .applyInArrow(sum_block, "run_id long, resample long, " + ", ".join(f"{name} double" for name in columns))
         .groupBy("run_id", "resample")
-        .agg(*(F.sum(name).alias(name) for name in columns))
+        .agg(*named(**{name: f"double(sum(CAST({name} AS {EXACT_SUM})))" for name in columns}))
     )
 
 

@@ -11,12 +11,16 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneprep.functions.sql import named
 from tuneprep.runtime import task_count
 
+SAMPLES_PER_RANGE = 50
+MIN_SAMPLES = 10_000
+
 
 @dataclass(frozen=True)
 class Order:
@@ -28,11 +32,17 @@ class Order:
 
 
 def ascending(df: DataFrame, column: str, n_ranges: int | None = None) -> Order:
-    """The order of a unique integer column, cut at approximate quantiles. Reads that column once."""
+    """The order of a unique integer column.
+
+    The cuts come from a sample whose size depends on ``n_ranges`` alone. They only decide which task handles a
+    row, never its result.
+    """
     n_ranges = n_ranges or task_count(df)
-    shares = [number / n_ranges for number in range(1, n_ranges + 1)]
-    cuts = df.approxQuantile(column, shares, 0.1 / n_ranges)[:-1]
-    return Order([F.col(column)], _count_below(cuts, "double", F.col(column)), n_ranges)
+    keys = df.select(column)
+    share = max(SAMPLES_PER_RANGE * n_ranges, MIN_SAMPLES) / max(keys.count(), 1)
+    sample = np.sort(keys.sample(min(share, 1.0), seed=0).toArrow()[column].to_numpy())
+    cuts = [int(part[-1]) for part in np.array_split(sample, n_ranges)[:-1] if len(part)]
+    return Order([F.col(column)], _count_below(cuts, "long", F.col(column)), n_ranges)
 
 
 def by_blocks(df: DataFrame, block: str, place: str) -> Order:

@@ -7,13 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.filesystem import file_size
+from tuneprep.filesystem import input_bytes
 
 # The usual size of a Parquet row group, the smallest part of a file that one task can read.
 ROW_GROUP_BYTES = 128 << 20
@@ -23,6 +24,7 @@ SMALL_TASK_BYTES = 32 << 20
 SMALL_TASK_ROWS = 2000
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_MODEL_BYTES = 1 << 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,9 +66,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def _reads_little(df: DataFrame, bytes_per_core: int) -> bool:
     """Whether ``df`` comes from fewer files than there are cores, with less than ``bytes_per_core`` for each."""
-    spark, files = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    return 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * bytes_per_core
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(df, max_files=cores - 1)
+    return size is not None and size < cores * bytes_per_core
 
 
 def task_count(df: DataFrame) -> int:
@@ -101,16 +103,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
-class _WithClassDefinition:
-    """Pickles as the wrapped object together with its class, which a plain broadcast would only name."""
+@dataclass(frozen=True)
+class _Pickled:
+    """Unpickles as the object in ``payload``, which includes its class; a plain broadcast would only name it."""
 
-    def __init__(self, value: object):
-        self._payload = cloudpickle.dumps(value)
+    payload: bytes
 
     def __reduce__(self):
-        return pickle.loads, (self._payload,)
-
-
-def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Send a tokenizer, model or encoder to the executors, to be loaded once per Python worker."""
-    return spark.sparkContext.broadcast(_WithClassDefinition(model))
+        return pickle.loads, (self.payload,)
+
+
+def broadcast_model(spark: SparkSession, model: object, max_bytes: int = MAX_MODEL_BYTES) -> Broadcast:
+    """Send a tokenizer, model or encoder of a checked size to the executors, to be loaded once per worker."""
+    payload = cloudpickle.dumps(model)
+    if len(payload) > max_bytes:
+        raise ValueError(
+            f"{type(model).__name__} is larger than {max_bytes:,} bytes; "
+            "let it hold a path instead and load its weights from shared storage on first use"
+        )
+    return spark.sparkContext.broadcast(_Pickled(payload))

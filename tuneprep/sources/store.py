@@ -2,7 +2,7 @@
 
 Every commit writes plain files to ``<folder>/<table>/version=<n>/`` and then leaves a marker in
 ``<folder>/_commits``. Readers follow the markers, so a job that stops halfway leaves the earlier state
-readable. Nothing is ever overwritten or deleted; expiring replaced versions is up to the folder's owner.
+readable. No version is ever changed or deleted; expiring replaced ones is up to the folder's owner.
 A folder has one writer at a time.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tuneprep.filesystem import create_marker, list_names
+from tuneprep.filesystem import list_names, write_text
 from tuneprep.operators.relational import key_ranges, latest, union_all
 
 _STARTED, _ADDS, _REPLACES = "started", "adds", "replaces"
@@ -73,11 +73,11 @@ class Store:
     def commit(self, replace: bool = False) -> Iterator[Commit]:
         """Publish the block's writes if it ends normally, adding to all earlier commits or replacing them."""
         version = max((number for number, _ in self._markers()), default=0) + 1
-        create_marker(self.spark, f"{self.folder}/_commits/{version}.{_STARTED}")
+        write_text(self.spark, f"{self.folder}/_commits/{version}.{_STARTED}")
         yield Commit(self.spark, self.folder, version)
         if self._markers()[-1][0] != version:
             raise RuntimeError(f"another job has started writing to {self.folder}")
-        create_marker(self.spark, f"{self.folder}/_commits/{version}.{_REPLACES if replace else _ADDS}")
+        write_text(self.spark, f"{self.folder}/_commits/{version}.{_REPLACES if replace else _ADDS}")
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's committed rows, oldest first: what to hand to other programs."""

@@ -16,6 +16,9 @@ TRAINING_SET = Table(
     partition_by=["split"],
 )
 
+# A pack holds thousands of numbers. Small row groups keep a reader's batches within an ordinary executor's memory.
+PACKS_PER_ROW_GROUP = 512
+
 
 def write_training_set(packs: DataFrame, commit: Commit, file_format: Literal["parquet", "json"] = "parquet") -> Table:
     """Write the result of ``shuffle_packs`` as one folder per split, and return the table to read it back with.
@@ -23,7 +26,8 @@ def write_training_set(packs: DataFrame, commit: Commit, file_format: Literal["p
     Its partitions already follow the positions, so a split's files, taken by name, hold the packs in order.
     """
     table = replace(TRAINING_SET, format=file_format)
-    commit.write(table, packs.sortWithinPartitions("split", "pack_position"))
+    options = {"parquet.block.row.count.limit": PACKS_PER_ROW_GROUP}
+    commit.write(table, packs.sortWithinPartitions("split", "pack_position"), **options)
     return table
 
 

@@ -20,6 +20,9 @@ CONTROL_TOKEN = re.compile(r"<\|[a-z_]+\|>")
 # A byte that UTF-8 never uses, so it can mark cuts in any text.
 _CUT = b"\xff"
 
+# How many characters' worth of encoded words a worker remembers from batch to batch.
+REMEMBERED_CHARACTERS = 2_000_000
+
 
 class Tokenizer(Protocol):
     """What operators need from a tokenizer. Ids run from 0 to ``size - 1``."""
@@ -97,6 +100,7 @@ class BytePairTokenizer:
         backend.post_processor = None
         self.size = backend.get_vocab_size()
         self.special_tokens = [t.content for t in backend.get_added_tokens_decoder().values() if t.special]
+        self._remembered: dict[str, tuple[tuple[int, ...], tuple[int, ...]]] = {}
 
         splitter = backend.pre_tokenizer
         self._words_are_independent = (
@@ -114,28 +118,34 @@ class BytePairTokenizer:
         return token_id
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
         # Where no token reaches from a word into the space after it, each distinct word is encoded only once.
         if self._words_are_independent:
             chunks, chunks_per_text = _cut_between_words(texts)
         else:
             chunks, chunks_per_text = texts, np.ones(len(texts), np.int64)
         distinct = chunks.dictionary_encode()
-        encodings = self._backend.encode_batch(distinct.dictionary.to_pylist(), add_special_tokens=False)
-
-        def per_chunk(lists: list[list[int]]) -> Ragged:
-            return Ragged.from_arrow(pa.array(lists, pa.list_(pa.int32())).take(distinct.indices))
-
-        ids = per_chunk([encoding.ids for encoding in encodings])
-        offsets = per_chunk([[start for start, _ in encoding.offsets] for encoding in encodings])
+        encoded = self._encode_chunks(distinct.dictionary.to_pylist())
+        ids, offsets = (
+            Ragged.from_arrow(pa.array([pair[side] for pair in encoded], pa.list_(pa.int32())).take(distinct.indices))
+            for side in (0, 1)
+        )
         chunk_starts = Ragged(pc.utf8_length(chunks).to_numpy(), chunks_per_text).sums_before()
         return (
             Ragged(ids.values, Ragged(ids.lengths, chunks_per_text).sums()),
             offsets.values + np.repeat(chunk_starts, ids.lengths),
         )
 
+    def _encode_chunks(self, chunks: list[str]) -> list[tuple[tuple[int, ...], tuple[int, ...]]]:
+        """Each chunk's ids and token starts, asking the backend only about chunks that are not remembered."""
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if sum(map(len, self._remembered)) > REMEMBERED_CHARACTERS:
+            self._remembered.clear()
+        new = [chunk for chunk in chunks if chunk not in self._remembered]
+        for chunk, encoding in zip(new, self._backend.encode_batch(new, add_special_tokens=False)):
+            self._remembered[chunk] = tuple(encoding.ids), tuple(start for start, _ in encoding.offsets)
+        return [self._remembered[chunk] for chunk in chunks]
+
     def decode(self, ids: Ragged, skip_special: bool) -> pa.Array:
         rows = [row.tolist() for row in _in_vocabulary(ids, self.size)]
         return pa.array(self._backend.decode_batch(rows, skip_special_tokens=skip_special), pa.string())

@@ -1,6 +1,7 @@
 """Metrics on cases worked out by hand and on random texts, and the bootstrap's statistics."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.helpers import by_key, rows_of, run_sql
 from tuneprep.operators import bootstrap, metrics
+from tuneprep.operators.alignment import align_predictions
+from tuneprep.operators.comparison import compare_runs
 from tuneprep.operators.numbering import shuffled
+from tuneprep.operators.relational import VARIANTS_PER_BLOCK
 from tuneprep.plans import comparison, scoring_sql
 
 PAIR_SCHEMA = "prediction string, reference string"
@@ -62,6 +66,23 @@ def test_scorecards_do_not_depend_on_row_order_to_the_last_bit(inputs):
     assert cards[0] == cards[1]
 
 
+def test_more_runs_than_fit_one_block_are_all_aligned_and_compared(spark):
+    n_runs = VARIANTS_PER_BLOCK + 44
+    gold = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, "a b")], "example_id long, reference string")
+    predictions = spark.range(2 * n_runs).selectExpr(
+        "id AS prediction_id",
+        "id div 2 AS run_id",
+        "id % 2 + 1 AS example_id",
+        "if(id div 2 % 2 = 0, 'a b', 'a') AS prediction",
+        "TIMESTAMP_NTZ '2025-03-01' AS generated_at",
+    )
+    aligned = align_predictions(gold, predictions)
+    assert dict(aligned.groupBy("missing").count().collect()) == {False: 2 * n_runs, True: n_runs}
+    tallies = compare_runs(aligned).select("run_a", "run_b", "n_shared", "wins_a", "wins_b").collect()
+    expected = [(a, b, 2, 2 * (a % 2 < b % 2), 2 * (a % 2 > b % 2)) for a, b in combinations(range(n_runs), 2)]
+    assert sorted(tallies) == expected
+
+
 def test_the_head_scope_covers_only_the_first_pairs(spark, awkward_dir):
     first = f"SELECT * FROM ({scoring_sql.ALIGNED_PREDICTIONS}) QUALIFY dense_rank() OVER (ORDER BY example_id) <= 9"
     aggregates = f"count(*) FILTER (missing) AS n_missing, {scoring_sql.ALL_METRICS}"

@@ -105,9 +105,10 @@ def test_instalments_cover_every_row_once(spark):
     assert not list(instalments(spark.range(0), ["id"]))
 
 
-@pytest.mark.parametrize(("n_runs", "n_passed"), [(0, 0), (3, 3 * 3), (150, 150 * 10)])
-def test_key_ranges_pass_the_wanted_keys_and_little_else(spark, n_runs, n_passed):
-    stored = spark.range(2000).selectExpr("id div 10 - 1 AS run_id", "id % 10 AS step")
+@pytest.mark.parametrize(("n_runs", "n_passed"), [(0, 0), (3, 3 * 3), (100, 100 * 3), (150, 150 * 10)])
+def test_key_ranges_pass_the_wanted_keys_and_little_else(spark, tmp_path, n_runs, n_passed):
+    spark.range(2000).selectExpr("id div 10 - 1 AS run_id", "id % 10 AS step").write.parquet(str(tmp_path / "keys"))
+    stored = spark.read.parquet(str(tmp_path / "keys"))
     wanted = stored.where(f"run_id < {n_runs - 1} AND step IN (4, 6)")
     passed = stored.where(key_ranges(wanted, ["run_id", "step"])).collect()
     assert set(wanted.collect()) <= set(passed)

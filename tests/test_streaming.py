@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, stop_after_writing
-from tuneprep.jobs import scores
+from tuneprep import streaming
+from tuneprep.jobs import monitor, scores
 from tuneprep.plans import dataset_sql, generation, runs_sql, scoring, scoring_sql, streams, tokens_sql
+from tuneprep.sources.tables import read_arrivals
 
 
 @pytest.fixture
@@ -71,6 +73,22 @@ def test_hourly_progress(bumpy_run):
     assert sorted(progress.collect()) == sorted(expected)
 
 
+def test_a_polling_stream_publishes_after_each_batch(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = streaming.stream_loss_curve(read_arrivals(spark, str(inbox), "loss_records"), store, every="1 second")
+    try:
+        # The second record redoes the step of the first.
+        for number, loss_sum in enumerate([8.0, 2.0]):
+            record = (number, 1, "train", 7, 1, loss_sum, 4, awkward.minute(number))
+            awkward.write_table(tmp_path / "landing", "loss_records", [record])
+            (tmp_path / "landing").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert store.read(monitor.CURVE).collect() == [(1, 10, 1, 0, 4, loss_sum / 4)]
+    finally:
+        query.stop()
+
+
 def test_pair_scores_keep_the_latest_attempt_in_any_delivery_order(spark, awkward_dir, inputs, store):
     gold, predictions = inputs.gold(), inputs.table("run_predictions")
     scores.upsert_pair_scores(predictions.where("prediction_id % 3 = 2"), gold, store)

@@ -211,6 +211,9 @@ def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
 
 
 def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's ``k`` highest scores, the earlier column first on ties."""
-    columns = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return columns.copy(), np.take_along_axis(scores, columns, 1)
+    """The columns and values of each row's ``k`` highest scores, preferring earlier columns on ties."""
+    k = min(k, scores.shape[1])
+    lowest_kept = np.partition(scores, -k, axis=1)[:, [-k]]
+    higher, tied = scores > lowest_kept, scores == lowest_kept
+    kept = higher | (tied & (tied.cumsum(axis=1) <= k - higher.sum(axis=1, keepdims=True)))
+    return np.nonzero(kept)[1].reshape(-1, k), scores[kept].reshape(-1, k)

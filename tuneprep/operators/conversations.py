@@ -48,7 +48,7 @@ def pairs_from_conversations(conversations: DataFrame) -> DataFrame:
     this_turn = F.struct("role", "text")
     in_stretch = Window.partitionBy("conv_id", "stretch").orderBy("turn")
     turns = _distinct_turns(conversations)
-    within_stretches = turns.withColumns(
+    within_stretches = turns.where(~F.col("ambiguous")).withColumns(
         {"next": F.lead(this_turn).over(in_stretch), "previous": F.lag("turn").over(in_stretch)}
     )
     is_first, is_last = F.col("previous").isNull(), F.col("next").isNull()

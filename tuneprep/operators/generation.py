@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, as_texts, batch_udf, struct_of
-from tuneprep.functions.sql import literal, with_fields
+from tuneprep.functions.sql import literal, named, with_fields
 from tuneprep.models.language import Assistant, LanguageModel
 from tuneprep.operators.chat import prompt_messages, render_generation_prompt
 from tuneprep.operators.tokens import strip_prompt
@@ -96,14 +96,22 @@ def validation_loss(examples: DataFrame, models: Mapping[str, LanguageModel], by
 def stop_report(
     generations: DataFrame, stop_id: int, max_new_tokens: int = MAX_NEW_TOKENS, by: Sequence[str] = ("run_id",)
 ) -> DataFrame:
-    """Per group of raw generations: how many stopped by themselves, hit the limit or failed."""
-    stop_place = F.array_position("new_ids", stop_id)
-    answer_length = F.when(stop_place > 0, stop_place - 1).when(F.col("n_new") >= max_new_tokens, F.col("n_new"))
-    outcomes = strip_prompt(generations).select(*by, (stop_place > 0).alias("stopped"), answer_length.alias("length"))
-    return outcomes.groupBy(*by).agg(
-        F.count("*").alias("n_generations"),
-        F.count_if("stopped").alias("n_stopped"),
-        (F.count("length") - F.count_if("stopped")).alias("n_capped"),
-        (F.count("*") - F.count("length")).alias("n_failed"),
-        F.avg("length").alias("mean_answer_tokens"),
+    """Per group of raw generations: how many stopped by themselves, hit the limit or failed.
+
+    Each row is reduced to its outcome first, so counting a repeated ``generation_id`` once shuffles no token.
+    """
+    stop_place = f"array_position(new_ids, {stop_id})"
+    outcomes = strip_prompt(generations).selectExpr(
+        "generation_id",
+        *by,
+        f"{stop_place} > 0 AS stopped",
+        f"CASE WHEN {stop_place} > 0 THEN {stop_place} - 1 WHEN n_new >= {max_new_tokens} THEN n_new END AS length",
+    )
+    figures = named(
+        n_generations="count(*)",
+        n_stopped="count_if(stopped)",
+        n_capped="count(length) - count_if(stopped)",
+        n_failed="count(*) - count(length)",
+        mean_answer_tokens="avg(length)",
     )
+    return outcomes.distinct().groupBy(*by).agg(*figures)

@@ -125,4 +125,4 @@ def evaluate_adapter(
 def generation_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per run how often answers end by themselves, hit the limit or fail."""
     inputs = Inputs(spark, data_dir)
-    return stop_report(inputs.generations(), inputs.tokenizer().token_id(END_OF_TURN))
+    return stop_report(inputs.table("raw_generations"), inputs.tokenizer().token_id(END_OF_TURN))

@@ -68,6 +68,14 @@ def test_plans_shuffle_and_call_python_no_more_than_needed(large_plan, name, shu
     assert plan.count("SinglePartition") == len(re.findall(r"Keys: \[\]\nFunctions \[\d+\]: \[partial_", plan))
 
 
+def test_numbering_packs_reuses_the_packers_shuffle(spark, awkward_dir, capsys):
+    steps = TABLE_PLANS["packed_step_plan"](spark, awkward_dir)
+    steps.collect()
+    steps.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert (executed.count("ArrowEvalPython"), executed.count("ReusedExchange")) == (1, 1)
+
+
 def test_filters_and_column_choices_reach_the_scans(large_plan):
     assert "EqualTo(split,test)" in large_plan("corpus_bleu")
     restarts = large_plan("restart_points")

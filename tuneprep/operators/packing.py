@@ -137,7 +137,10 @@ def pack_concat(examples: DataFrame, max_length: int = MAX_LENGTH, drop_last: bo
 
 
 def shuffle_packs(packs: DataFrame, seed: int = SEED) -> DataFrame:
-    """Replace ``pack_id`` by ``pack_position``, each pack's place in a reproducible shuffle of its split."""
+    """Replace ``pack_id`` by ``pack_position``, each pack's place in a reproducible shuffle of its split.
+
+    Counting and placing the packs both start from the packer's shuffle files, so nothing is tokenized twice.
+    """
     return number_rows(packs, shuffled(packs, ["pack_id"], seed), ["split"], "pack_position").drop("pack_id")
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from functools import partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,12 +13,17 @@ from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, stop_af
 from tuneprep import streaming
 from tuneprep.jobs import monitor, scores
 from tuneprep.plans import dataset_sql, generation, runs_sql, scoring, scoring_sql, streams, tokens_sql
+from tuneprep.sources.store import Store
 from tuneprep.sources.tables import read_arrivals
 
 
 @pytest.fixture
-def bumpy_run(spark, tmp_path):
-    """Runs a stream plan over scrambled and redelivered rows, killing it once in the middle of a batch."""
+def bumpy_run(spark, tmp_path, monkeypatch):
+    """Runs a stream plan over scrambled and redelivered rows, killing it once in the middle of a batch.
+
+    Versions are merged three at a time, so that the last batch works on a compacted store.
+    """
+    monkeypatch.setattr(Store, "compact", partialmethod(Store.compact, fan_in=3))
 
     def run(plan, table, stop_after, *arguments):
         inbox = tmp_path / "inbox"
@@ -28,8 +34,8 @@ def bumpy_run(spark, tmp_path):
             awkward.write_table(inbox / f"{number}.parquet", table, rows[number::3])
         with stop_after_writing(stop_after, times=2, raised=StreamingQueryException):
             plan(*arguments, files_per_batch=1)
-        awkward.write_table(inbox / "2.parquet", table, rows[2::3] + rows[::2])
-        awkward.write_table(inbox / "3.parquet", table, [])
+        for number, delivery in enumerate([rows[2::6] + rows[::2], rows[2::3], []], 2):
+            awkward.write_table(inbox / f"{number}.parquet", table, delivery)
         return plan(*arguments, files_per_batch=1)
 
     return run

@@ -55,6 +55,7 @@ def upsert_pair_scores(delivery: DataFrame, gold: DataFrame, store: Store) -> No
     newer, _ = _changes(delivery, gold, store, PAIR_SCORES)
     with store.commit() as commit:
         commit.write(PAIR_SCORES, rouge_f1(newer).sortWithinPartitions(*PAIR_KEY))
+    store.compact(PAIR_SCORES)
 
 
 def update_scorecards(delivery: DataFrame, gold: DataFrame, store: Store) -> None:

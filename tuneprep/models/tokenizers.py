@@ -41,9 +41,10 @@ class Tokenizer(Protocol):
 
 
 class VocabularyTokenizer:
-    """Looks whole pieces up in a list of tokens, and spells any other piece out by characters.
+    r"""Looks whole pieces up in a list of tokens, and spells any other piece out by characters.
 
-    A piece is a control token, a run of letters and numbers with the space before it, or any other character.
+    A piece is a control token, a run of letters and numbers with the space before it, or any other character:
+    the successive matches of ``<\|[a-z_]+\|>| ?[\p{L}\p{N}]+|[^\p{L}\p{N}]``, found for a whole batch at once.
     """
 
     def __init__(self, tokens: Sequence[str], special_tokens: Sequence[str]):
@@ -70,6 +71,7 @@ class VocabularyTokenizer:
         rows = Ragged(np.frombuffer(characters.encode("utf-32-le"), np.uint32), pc.utf8_length(texts).to_numpy())
         cuts = _piece_bounds(characters, rows)
 
+        # A known piece is one token. An unknown one, marked -1, becomes a token for each of its characters.
         piece_ids = pc.index_in(_substrings(joined.as_buffer(), cuts), self.tokens).fill_null(-1).to_numpy()
         n_tokens = np.where(piece_ids < 0, np.diff(cuts), 1)
         values, starts = np.repeat(piece_ids, n_tokens), np.repeat(cuts[:-1], n_tokens)
@@ -160,6 +162,7 @@ def _piece_bounds(characters: str, texts: Ragged) -> np.ndarray:
     is_bound[1:-1] = ~(in_word[1:] & (in_word[:-1] | (code_points[:-1] == ord(" "))))
     is_bound[text_bounds] = True
 
+    # Control tokens were cut up by the rule above; join each again.
     spans = np.fromiter(chain.from_iterable(map(re.Match.span, CONTROL_TOKEN.finditer(characters))), np.int64)
     first, end = spans[::2], spans[1::2]
     within_one_text = text_bounds[np.searchsorted(text_bounds, first, "right")] >= end

@@ -2,16 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tuneprep.functions.sql import with_formulas
 from tuneprep.settings import SPLITS
 
 OK = "ok"
 
 _FIELDS = ("instruction", "output")
-_OBJECTS = "array<struct<instruction: variant, output: variant>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_SPLIT = f"nullif(regexp_extract(substring_index(file_path, '/', -1), '^({'|'.join(SPLITS)})-'), '')"
+
+# Spark stops at the end of the first JSON value and would overlook anything after it. So the line is parsed as
+# the first of two array elements, and is whole only if the second, which holds its checksum, comes next.
+_PARSED = """
+    from_json(concat('[', line, ', {"output": ', string(xxhash64(line)), '}]'),
+              'array<struct<instruction: variant, output: variant>>',
+              map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+_IS_ONE_OBJECT = """
+    array_size(_parsed) = 2
+    AND try_variant_get(get(_parsed, 1).output, '$', 'long') = xxhash64(line)
+    AND json_object_keys(line) IS NOT NULL"""
+
+_STATUS = f"""
+    CASE WHEN split IS NULL THEN 'unknown_split'
+         WHEN line IS NULL OR NOT line RLIKE '[^ \t\r\n]' THEN 'blank'
+         WHEN ({_IS_ONE_OBJECT}) IS NOT TRUE THEN 'malformed'
+         WHEN instruction IS NULL OR output IS NULL THEN 'bad_field'
+         ELSE '{OK}' END"""
+
+
+def _string_field(name: str) -> str:
+    value = f"get(_parsed, 0).{name}"
+    return f"if(schema_of_variant({value}) = 'STRING', variant_get({value}, '$', 'string'), NULL)"
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -21,34 +44,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     ``blank``, ``malformed`` (not exactly one strict JSON object), ``bad_field`` (a text is absent or is no
     JSON string) and ``ok``.
     """
-    line, parsed = F.col("line"), F.col("_parsed")
-    split = F.regexp_extract(F.substring_index("file_path", "/", -1), rf"\A({'|'.join(SPLITS)})-", 1)
-
-    # Spark stops at the end of the first JSON value and would overlook anything after it. So the line is
-    # parsed as the first of two array elements, and is whole only if the second, its checksum, comes next.
-    checksum = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(', {"output": '), checksum.cast("string"), F.lit("}]"))
-    is_one_object = (
-        (F.array_size(parsed) == 2)
-        & (F.try_variant_get(F.get(parsed, 1)["output"], "$", "long") == checksum)
-        & F.json_object_keys(line).isNotNull()
-    )
-
-    def text(name: str) -> Column:
-        value = F.get(parsed, 0)[name]
-        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
-
-    status = (
-        F.when(F.col("split").isNull(), "unknown_split")
-        .when(line.isNull() | ~line.rlike(r"[^ \t\r\n]"), "blank")
-        .when(~F.coalesce(is_one_object, F.lit(False)), "malformed")
-        .when(F.col("instruction").isNull() | F.col("output").isNull(), "bad_field")
-        .otherwise(OK)
-    )
     return (
-        lines.withColumn("_parsed", F.from_json(sealed, _OBJECTS, _STRICT_JSON))
-        .withColumns({"split": F.nullif(split, F.lit("")), **{name: text(name) for name in _FIELDS}})
-        .withColumn("status", status)
-        .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in _FIELDS})
+        with_formulas(lines, split=_SPLIT, _parsed=_PARSED)
+        .transform(with_formulas, **{name: _string_field(name) for name in _FIELDS})
+        .transform(with_formulas, status=_STATUS)
+        .transform(with_formulas, **{name: f"if(status = '{OK}', {name}, NULL)" for name in _FIELDS})
         .drop("_parsed")
     )

@@ -9,8 +9,9 @@ A folder has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +19,10 @@ from pyspark.sql.types import StructType
 from tuneprep.filesystem import list_names, write_text
 from tuneprep.operators.relational import key_ranges, latest, union_all
 
-_STARTED, _ADDS, _REPLACES = "started", "adds", "replaces"
+# A marker is named ``<version>.<effect>``. A merge's effect ends in the number of versions that it stands in for.
+_STARTED, _ADDS, _REPLACES, _MERGES = "started", "adds", "replaces", "merges"
+
+VERSIONS_PER_MERGE = 32
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,11 @@ class Commit:
         return _load(self.spark, self.folder, table, [self.version]).drop("version")
 
 
+class _Version(NamedTuple):
+    number: int
+    commits: int = 1
+
+
 class Store:
     """The tables in one output folder."""
 
@@ -69,15 +78,9 @@ class Store:
         """A store of its own in a subfolder."""
         return Store(self.spark, f"{self.folder}/{name}")
 
-    @contextmanager
-    def commit(self, replace: bool = False) -> Iterator[Commit]:
+    def commit(self, replace: bool = False) -> AbstractContextManager[Commit]:
         """Publish the block's writes if it ends normally, adding to all earlier commits or replacing them."""
-        version = max((number for number, _ in self._markers()), default=0) + 1
-        write_text(self.spark, f"{self.folder}/_commits/{version}.{_STARTED}")
-        yield Commit(self.spark, self.folder, version)
-        if self._markers()[-1][0] != version:
-            raise RuntimeError(f"another job has started writing to {self.folder}")
-        write_text(self.spark, f"{self.folder}/_commits/{version}.{_REPLACES if replace else _ADDS}")
+        return self._commit(_REPLACES if replace else _ADDS)
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's committed rows, oldest first: what to hand to other programs."""
@@ -85,11 +88,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now; later commits do not show in the result."""
-        versions = self._versions(table)
-        rows = _load(self.spark, self.folder, table, versions)
-        if table.key and len(versions) > 1:
-            rows = latest(rows, table.key, ["version"])
-        return rows.selectExpr(*table.columns)
+        return self._read(table, self._versions(table))
 
     def read_near(self, table: Table, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least the stored rows that share their ``keys`` with a row of ``df``, skipping the rest unread."""
@@ -104,32 +103,62 @@ class Store:
             return distinct
         return distinct.join(union_all(stored).where(key_ranges(df, keys)), list(keys), "left_anti")
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite all of the store's tables as one version, so that readers open few files again."""
-        others = set(list_names(self.spark, self.folder)) - {table.name for table in tables}
-        forgotten = [name for name in sorted(others) if self._versions(Table(name, ""))]
-        if forgotten:
-            raise ValueError(f"compacting without {forgotten} would drop these tables")
-        with self.commit(replace=True) as commit:
-            for table in tables:
-                order = [*table.partition_by, *(table.key or table.columns[:1])]
-                commit.write(table, self.read(table).orderBy(*order))
+    def compact(self, *tables: Table, fan_in: int = VERSIONS_PER_MERGE) -> None:
+        """Merge the newest ``fan_in`` versions of all the store's tables, once they cover equally many commits.
+
+        Called after every commit, it keeps both the versions that a reader opens and the times that a row is
+        rewritten logarithmic in the number of commits.
+        """
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, got {fan_in}")
+        while len(newest := self._live()[-fan_in:]) == fan_in and newest[0].commits == newest[-1].commits:
+            others = set(list_names(self.spark, self.folder)) - {table.name for table in tables}
+            if forgotten := [name for name in sorted(others) if self._versions(Table(name, ""))]:
+                raise ValueError(f"compacting without {forgotten} would drop rows of these tables")
+            with self._commit(f"{_MERGES}{fan_in}") as commit:
+                for table in tables:
+                    if merged := [version for version in self._versions(table) if version >= newest[0].number]:
+                        order = [*table.partition_by, *(table.key or table.columns[:2])]
+                        commit.write(table, self._read(table, merged).orderBy(*order))
+
+    @contextmanager
+    def _commit(self, effect: str) -> Iterator[Commit]:
+        version = max((number for number, _ in self._markers()), default=0) + 1
+        write_text(self.spark, f"{self.folder}/_commits/{version}.{_STARTED}")
+        yield Commit(self.spark, self.folder, version)
+        if self._markers()[-1][0] != version:
+            raise RuntimeError(f"another job has started writing to {self.folder}")
+        write_text(self.spark, f"{self.folder}/_commits/{version}.{effect}")
 
     def _markers(self) -> list[tuple[int, str]]:
         names = (name.partition(".") for name in list_names(self.spark, f"{self.folder}/_commits"))
-        return sorted((int(number), state) for number, _, state in names if number.isdigit())
+        return sorted((int(number), effect) for number, _, effect in names if number.isdigit())
+
+    def _live(self) -> list[_Version]:
+        """The versions that readers see, oldest first."""
+        live: list[_Version] = []
+        for version, effect in self._markers():
+            if effect == _ADDS:
+                live.append(_Version(version))
+            elif effect == _REPLACES:
+                live = [_Version(version)]
+            elif effect.startswith(_MERGES):
+                merged = slice(-int(effect.removeprefix(_MERGES)), None)
+                live[merged] = [_Version(version, sum(commits for _, commits in live[merged]))]
+        return live
 
     def _versions(self, table: Table) -> list[int]:
-        live: list[int] = []
-        for number, state in self._markers():
-            if state == _REPLACES:
-                live.clear()
-            if state != _STARTED:
-                live.append(number)
+        live = self._live()
         present = set(list_names(self.spark, f"{self.folder}/{table.name}"))
-        versions = [version for version in live if f"version={version}" in present]
+        versions = [version for version, _ in live if f"version={version}" in present]
         return versions[-1:] if table.whole else versions
 
+    def _read(self, table: Table, versions: Sequence[int]) -> DataFrame:
+        rows = _load(self.spark, self.folder, table, versions)
+        if table.key and len(versions) > 1:
+            rows = latest(rows, table.key, ["version"])
+        return rows.selectExpr(*table.columns)
+
 
 def _path(folder: str, table: Table, version: int) -> str:
     return f"{folder}/{table.name}/version={version}"

@@ -6,23 +6,30 @@ Each function takes a streaming DataFrame and returns the running query. With ``
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tuneprep.jobs.answer import answer_requests
-from tuneprep.jobs.ingest import prepare_lines
-from tuneprep.jobs.monitor import update_loss_curve, update_progress
-from tuneprep.jobs.scores import update_scorecards
+from tuneprep.jobs.answer import ANSWERS, REJECTED, answer_requests
+from tuneprep.jobs.ingest import BAD_LINES, EXAMPLES, prepare_lines
+from tuneprep.jobs.monitor import COUNTED_RECORDS, CURVE, CURVE_RECORDS, PROGRESS, update_loss_curve, update_progress
+from tuneprep.jobs.scores import PAIR_TERMS, SCORECARDS, update_scorecards
 from tuneprep.models.language import Assistant
 from tuneprep.models.tokenizers import Tokenizer
-from tuneprep.sources.store import Store
+from tuneprep.sources.store import Store, Table
 
 
-def follow(arrivals: DataFrame, store: Store, apply: Callable[[DataFrame], None], every: str | None) -> StreamingQuery:
-    """Hand every micro-batch to ``apply``, keeping the stream's progress beside the store's tables."""
-    writer = arrivals.writeStream.foreachBatch(lambda batch, _: apply(batch))
+def follow(
+    arrivals: DataFrame, apply: Callable[[DataFrame], None], store: Store, tables: Sequence[Table], every: str | None
+) -> StreamingQuery:
+    """Hand every micro-batch to ``apply``, which writes ``tables``, and keep the stream's progress beside them."""
+
+    def apply_and_compact(batch: DataFrame, _: int) -> None:
+        apply(batch)
+        store.compact(*tables)
+
+    writer = arrivals.writeStream.foreachBatch(apply_and_compact)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.folder}/_progress").start()
 
@@ -31,26 +38,27 @@ def stream_prepare_examples(
     lines: DataFrame, tokenizer: Tokenizer, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Turn raw dataset lines into labelled examples as they land, and quarantine the bad ones."""
-    return follow(lines, store, lambda batch: prepare_lines(batch, tokenizer, store), every)
+    return follow(lines, lambda batch: prepare_lines(batch, tokenizer, store), store, [EXAMPLES, BAD_LINES], every)
 
 
 def stream_answer_prompts(
     requests: DataFrame, assistant: Assistant, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Answer questions as they arrive, each request exactly once."""
-    return follow(requests, store, lambda batch: answer_requests(batch, assistant, store), every)
+    return follow(requests, lambda batch: answer_requests(batch, assistant, store), store, [ANSWERS, REJECTED], every)
 
 
 def stream_scorecard(predictions: DataFrame, gold: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each run's BLEU and ROUGE current while its predictions come in."""
-    return follow(predictions, store, lambda batch: update_scorecards(batch, gold, store), every)
+    tables = [PAIR_TERMS, SCORECARDS]
+    return follow(predictions, lambda batch: update_scorecards(batch, gold, store), store, tables, every)
 
 
 def stream_loss_curve(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the loss curves of all runs current, correcting them for late records and redone steps."""
-    return follow(records, store, lambda batch: update_loss_curve(batch, store), every)
+    return follow(records, lambda batch: update_loss_curve(batch, store), store, [CURVE_RECORDS, CURVE], every)
 
 
 def stream_training_progress(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each run's hourly figures current: work done, step reached and broken losses."""
-    return follow(records, store, lambda batch: update_progress(batch, store), every)
+    return follow(records, lambda batch: update_progress(batch, store), store, [COUNTED_RECORDS, PROGRESS], every)

@@ -1,5 +1,6 @@
 """Slow and obvious versions of the library's rules, one row at a time, to test the real ones against."""
 
+import json
 import math
 import re
 import string
@@ -118,3 +119,21 @@ def best_fit_packs(lengths, capacity):
         else:
             rooms[rooms.index(tightest)] -= length
     return len(rooms)
+
+
+def validated(line):
+    """A dataset line's status, instruction and output."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    if not line.strip(" \t\r\n"):
+        return "blank", None, None
+    try:
+        parsed = json.loads(line, parse_constant=refuse)
+    except ValueError:
+        parsed = None
+    if not isinstance(parsed, dict):
+        return "malformed", None, None
+    texts = parsed.get("instruction"), parsed.get("output")
+    return ("ok", *texts) if all(isinstance(text, str) for text in texts) else ("bad_field", None, None)

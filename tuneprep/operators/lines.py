@@ -18,7 +18,7 @@ _SPLIT = f"nullif(regexp_extract(substring_index(file_path, '/', -1), '^({'|'.jo
 _PARSED = """
     from_json(concat('[', line, ', {"output": ', string(xxhash64(line)), '}]'),
               'array<struct<instruction: variant, output: variant>>',
-              map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+              map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647'))"""
 _IS_ONE_OBJECT = """
     array_size(_parsed) = 2
     AND try_variant_get(get(_parsed, 1).output, '$', 'long') = xxhash64(line)

@@ -91,6 +91,13 @@ def test_equal_questions_get_draws_of_their_own(spark, inputs):
     assert answers.select("new_ids").distinct().count() > 30
 
 
+def test_a_callers_own_columns_are_left_alone(spark, inputs):
+    row = spark.createDataFrame([("the cat", 7)], "text string, messages int")
+    answered = generate(row, inputs.assistant(), "text", ["text"])
+    assert answered.columns == ["text", "messages", "prompt_tokens", "new_ids", "response", "finish_reason"]
+    assert answered.first()[:2] == ("the cat", 7)
+
+
 def test_answering_goes_on_after_a_stop_with_the_same_answers(inputs, store):
     requests, assistant = inputs.table("prompt_requests"), inputs.assistant()
     at_once = store.child("at-once")

@@ -48,12 +48,16 @@ def generate(
     limits = F.coalesce(limit, default_limit) if limit else default_limit
     seeds = F.xxhash64(F.lit(sampling.seed), *keys)
     stopped = F.array_contains("new_ids", stop_id)
+    set_aside = {"messages": "_messages", "text": "_text"}
     return (
-        prompt_messages(df, assistant.system_prompt, question)
+        df.withColumns({"_question": F.col(question), "_seed": seeds})
+        .withColumnsRenamed(set_aside)
+        .transform(prompt_messages, assistant.system_prompt, "_question")
         .transform(render_generation_prompt, assistant.template)
-        .transform(with_fields, answer("text", limits, seeds))
+        .transform(with_fields, answer("text", limits, "_seed"))
         .withColumn("finish_reason", F.when(stopped, "stop").when(~stopped, "length"))
-        .drop("messages", "text")
+        .drop("_question", "_seed", *set_aside)
+        .withColumnsRenamed({aside: name for name, aside in set_aside.items()})
     )
 
 

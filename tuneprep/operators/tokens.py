@@ -90,9 +90,7 @@ def marker_conflicts(
     return with_fields(training_messages(conflicts, system_prompt), counts).drop("messages")
 
 
-def pad_batch(
-    df: DataFrame, pad_id: int, side: Literal["left", "right"], batch: str = "batch_no"
-) -> DataFrame:
+def pad_batch(df: DataFrame, pad_id: int, side: Literal["left", "right"], batch: str = "batch_no") -> DataFrame:
     """Pad ``input_ids``, and ``labels`` if present, to the longest row of each batch.
 
     Adds that length as ``padded_length``, and an ``attention_mask``. The mask follows from lengths, because

@@ -3,7 +3,7 @@
 Every commit writes plain files to ``<folder>/<table>/version=<n>/`` and then leaves a marker in
 ``<folder>/_commits``. Readers follow the markers, so a job that stops halfway leaves the earlier state
 readable. No version is ever changed or deleted; expiring replaced ones is up to the folder's owner.
-A folder has one writer at a time.
+A folder belongs to one job and has one writer at a time.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ class Store:
 
     def commit(self, replace: bool = False) -> AbstractContextManager[Commit]:
         """Publish the block's writes if it ends normally, adding to all earlier commits or replacing them."""
-        return self._commit(_REPLACES if replace else _ADDS)
+        return self._commit(_REPLACES, supersedes=self._live()) if replace else self._commit(_ADDS)
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's committed rows, oldest first: what to hand to other programs."""
@@ -112,24 +112,30 @@ class Store:
         if fan_in < 2:
             raise ValueError(f"fan_in must be at least 2, got {fan_in}")
         while len(newest := self._live()[-fan_in:]) == fan_in and newest[0].commits == newest[-1].commits:
-            others = set(list_names(self.spark, self.folder)) - {table.name for table in tables}
-            if forgotten := [name for name in sorted(others) if self._versions(Table(name, ""))]:
-                raise ValueError(f"compacting without {forgotten} would drop rows of these tables")
-            with self._commit(f"{_MERGES}{fan_in}") as commit:
+            with self._commit(f"{_MERGES}{fan_in}", supersedes=newest) as commit:
                 for table in tables:
                     if merged := [version for version in self._versions(table) if version >= newest[0].number]:
                         order = [*table.partition_by, *(table.key or table.columns[:2])]
                         commit.write(table, self._read(table, merged).orderBy(*order))
 
     @contextmanager
-    def _commit(self, effect: str) -> Iterator[Commit]:
+    def _commit(self, effect: str, supersedes: Sequence[_Version] = ()) -> Iterator[Commit]:
         version = max((number for number, _ in self._markers()), default=0) + 1
         write_text(self.spark, f"{self.folder}/_commits/{version}.{_STARTED}")
         yield Commit(self.spark, self.folder, version)
         if self._markers()[-1][0] != version:
             raise RuntimeError(f"another job has started writing to {self.folder}")
+        if supersedes:
+            self._require_all_tables(version, supersedes)
         write_text(self.spark, f"{self.folder}/_commits/{version}.{effect}")
 
+    def _require_all_tables(self, version: int, supersedes: Sequence[_Version]) -> None:
+        """Refuse to hide a table that the new version does not have, such as one of another job."""
+        for name in list_names(self.spark, self.folder):
+            present = set(list_names(self.spark, f"{self.folder}/{name}"))
+            if f"version={version}" not in present and any(f"version={old.number}" in present for old in supersedes):
+                raise ValueError(f"this commit would drop rows of {self.folder}/{name}; give each job its own folder")
+
     def _markers(self) -> list[tuple[int, str]]:
         names = (name.partition(".") for name in list_names(self.spark, f"{self.folder}/_commits"))
         return sorted((int(number), effect) for number, _, effect in names if number.isdigit())

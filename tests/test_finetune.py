@@ -11,8 +11,10 @@ from tuneprep.jobs import finetune
 from tuneprep.models.adapter import Adapter
 from tuneprep.models.language import Assistant
 from tuneprep.operators.generation import generate
+from tuneprep.operators.ordering import head
 from tuneprep.operators.training import adapter_gradients, shard_sums, transition_sums
 from tuneprep.plans import generation, training
+from tuneprep.plans.inputs import Inputs
 from tuneprep.settings import GREEDY
 
 SHORT = finetune.Recipe(rank=4, steps=3, checkpoint_every=2, alpha=8.0)
@@ -55,6 +57,13 @@ def test_the_adapter_lowers_the_held_out_loss_that_it_reports(spark, data_dir, s
     assert cards["base+adapter"]["bertscore_f1"] != cards["base"]["bertscore_f1"]
 
 
+def test_five_hundred_pairs_are_enough_to_gain(spark, sample_dir, store):
+    sample = Inputs(spark, sample_dir)
+    pairs = head(sample.pairs("train"), 500).drop("position").unionByName(sample.pairs("validation"))
+    row = finetune.finetune_adapter(pairs, sample.table("token_vocab"), sample.model("base"), store).first()
+    assert row.loss_after < 0.8 * row.loss_before
+
+
 def test_the_training_loss_is_a_tight_bound_with_the_right_gradient(awkward_dir, inputs):
     tables = by_hand.Tables(awkward_dir)
     shards = shard_sums(transition_sums(inputs.examples("train"), inputs.model("base")), len(TOKENS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from os.path import commonprefix
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,7 +87,10 @@ def marker_conflicts(
         n_supervised=answer_runs(template),
         n_supervised_by_search=searched_answer_runs(template),
     )
-    conflicts = pairs.withColumn("n_markers", n_markers).where(F.col("n_markers") > 0)
+    # A plain search for how all markers begin rules out nearly every pair, far sooner than the pattern would.
+    opening = commonprefix(list(tokenizer.special_tokens))
+    suspects = pairs.where(F.col("instruction").contains(opening) | F.col("output").contains(opening))
+    conflicts = suspects.withColumn("n_markers", n_markers).where(F.col("n_markers") > 0)
     return with_fields(training_messages(conflicts, system_prompt), counts).drop("messages")
 
 

@@ -54,6 +54,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, so that each later read takes only the columns it needs."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for several writes. Whatever is lost with an executor is recomputed."""

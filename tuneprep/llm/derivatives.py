@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tuneprep.llm.html_lines import BLOCK_TAGS
+from tuneprep.llm.html_lines import BLOCK_TAGS, without_overlong_references
 from tuneprep.llm.texts import text_slices
 from tuneprep.llm.warc import BATCH_BYTES, Message, digest, digest_matches, format_record, parse_record
 
@@ -161,7 +161,7 @@ def _read_payload(response: Message) -> tuple[str, str | None, dict | None]:
     except (ValueError, zlib.error):
         return "undecodable", None, None
     if content_type.startswith(HTML_TYPES) or (not content_type and body.lstrip().startswith(b"<")):
-        return "ok", *_read_page(_decoded(body, content_type))
+        return "ok", *_read_page(without_overlong_references(_decoded(body, content_type)))
     return ("ok", _decoded(body, content_type), None) if content_type else ("not_text", None, None)
 
 
@@ -208,7 +208,7 @@ def _read_page(page: str) -> tuple[str, dict]:
         lines[-1].append(page[position : markup.start()])
         position = markup.end()
         tag, attributes = (markup[1] or markup[4] or "").lower(), markup[2] or markup[5]
-        if tag == "title":
+        if tag == "title" and markup[3]:
             title = title or _plain([markup[3]])
             lines.append([markup[3]])
         if tag in _LINE_BREAKING:

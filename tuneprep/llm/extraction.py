@@ -3,8 +3,8 @@
 1. Parser events cut a page into lines and count the tags that lead up to each; see ``html_lines``.
 2. A line's ratio is its text per tag. Link text and what the markup itself declares as furniture count as no text.
 3. Ratios are smoothed with a Gaussian kernel, and two-means clustering finds the threshold for content.
-4. The content lines select their region, the innermost element that holds most of their text. The region's short
-   lines, such as headings and one-word paragraphs, are kept with them.
+4. The content lines vote, with their length, for the region that they stand in. The winner is kept with its short
+   lines, such as headings and one-word paragraphs, and with the regions of its kind that continue it.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from tuneprep.settings import require_positive
 # The standard deviation of the smoothing kernel, in lines.
 SMOOTHING = 1.0
 
-# The share of the content lines' text that a region must hold. Above a half, such regions lie inside one another.
-REGION_SHARE = 0.6
+# How much more a vote counts in a region that holds the page's title or is marked as an article.
+TITLE_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING, html: str = "html") -> DataFrame:
@@ -53,10 +53,9 @@ def main_text(page: str, smoothing: float = SMOOTHING) -> str:
 
     # On a logarithmic scale, one very long paragraph does not form a cluster of its own.
     levels = np.log1p(ratios)
-    content = chars * (levels >= two_means_threshold(levels))
-    region = _main_region(regions, content if content.any() else chars)
-    first = _with_heading(region, lines, readable)
-    return "\n\n".join(lines[number].text for number in range(first, region.end) if readable[number])
+    is_content = levels >= two_means_threshold(levels)
+    article = _Layout(lines, regions, chars.tolist()).article(is_content.tolist())
+    return "\n\n".join(lines[number].text for number in article if readable[number])
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -76,31 +75,63 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[np.argmax(separation) + 1]
 
 
-def _main_region(regions: list[Element], content: np.ndarray) -> Element:
-    """Go inwards through the regions that hold most of the content, but never into a mere part of the article."""
-    sums = np.r_[0, np.cumsum(content)].tolist()
-    with_content = [region for region in regions if sums[region.end] > sums[region.first]]
-    kinds = [(region.parent, region.tag, region.names) for region in with_content]
-    repeated = {kind for kind, count in Counter(kinds).items() if count > 1 and (kind[1] == "section" or kind[2])}
-
-    chosen = regions[0]
-    for region, kind in zip(with_content[1:], kinds[1:]):
-        if sums[region.end] - sums[region.first] < REGION_SHARE * sums[-1]:
-            continue
-        is_part = kind in repeated or chosen.has_prose or (region.end - region.first == 1 and chosen.tag != "body")
-        if chosen.tag == "article" or (is_part and region.tag not in ("body", "main", "article")):
-            break
-        chosen = region
-    return chosen
-
-
-def _with_heading(region: Element, lines: list[Line], readable: list[bool]) -> int:
-    """The first line of the article: the region's, or that of the headings which stand just before it."""
-    first = region.first
-    if region.tag == "article" or any(line.element.tag == "h1" for line in lines[first : region.end]):
+class _Layout:
+    """A page's lines with their readable characters, and how its regions adjoin."""
+
+    def __init__(self, lines: list[Line], regions: list[Element], chars: list[int]):
+        self.lines, self.chars = lines, chars
+        filled = [region for region in regions if region.end > region.first]
+        self._starting = {(region.kind, region.first): region for region in filled}
+        self._ending = {(region.kind, region.end): region for region in filled}
+        self.owners = [self._owner(line.element.region) for line in lines]
+
+    def article(self, is_content: list[bool]) -> range:
+        """The lines of the region with the most votes. If no line is clearly content, mere length decides."""
+        titled = {self.owners[number] for number in self._readable(0, len(self.lines)) if self._tag(number) == "h1"}
+        votes, lengths = Counter(), Counter()
+        for owner, chars, selected in zip(self.owners, self.chars, is_content):
+            favoured = owner in titled or owner.article is not None
+            votes[owner] += chars * (selected or owner in titled) * (TITLE_WEIGHT if favoured else 1)
+            lengths[owner] += chars
+        region = max(votes, key=lambda owner: (votes[owner], lengths[owner]))
+        if region.article:
+            return range(region.article.first, region.article.end)
+        first, end = self._continued(region)
+        return range(self._with_headings(first, end), end)
+
+    def _owner(self, region: Element) -> Element:
+        """A region of one line between others like it is a paragraph or a cell, and belongs to the one around it."""
+        neighbours = self._ending.get((region.kind, region.first)), self._starting.get((region.kind, region.end))
+        is_paragraph = region.is_single_line and any(other and other.is_single_line for other in neighbours)
+        return region.parent.region if is_paragraph else region
+
+    def _continued(self, region: Element) -> tuple[int, int]:
+        """From the region's first own line or section to its last, and on through adjoining regions of its kind."""
+        own = [
+            number
+            for number in self._readable(region.first, region.end)
+            if (owner := self.owners[number]) is region or (owner.tag == "section" and not owner.names)
+        ]
+        first, end = own[0], own[-1] + 1
+        if region.tag == "section" or region.names:
+            before = after = region
+            while before := self._ending.get((region.kind, before.first)):
+                first = before.first
+            while after := self._starting.get((region.kind, after.end)):
+                end = after.end
+        return first, end
+
+    def _with_headings(self, first: int, end: int) -> int:
+        """Where the article starts if it has no title of its own and headings stand just before it."""
+        if all(self._tag(number) != "h1" for number in range(first, end)):
+            for number in reversed(self._readable(0, first)):
+                if self._tag(number) not in HEADING_TAGS or self._tag(first) == "h1":
+                    break
+                first = number
         return first
-    for number in filter(readable.__getitem__, reversed(range(region.parent.first if region.parent else 0, first))):
-        if lines[number].element.tag not in HEADING_TAGS:
-            break
-        first = number
-    return first
+
+    def _readable(self, first: int, end: int) -> list[int]:
+        return [number for number in range(first, end) if self.chars[number]]
+
+    def _tag(self, number: int) -> str:
+        return self.lines[number].element.tag

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -49,36 +50,49 @@ LINK_SHARE = 0.7
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Element:
     """An element that holds the lines from ``first`` up to ``end``.
 
-    ``block`` and ``furniture`` are the innermost elements of their kind around it, itself included. Furniture that
-    turns out to hold the page's main part, such as a form around everything, is only a ``wrapper``.
+    ``block``, ``region``, ``article`` and ``furniture`` are the innermost such elements around it, itself included.
+    Furniture that turns out to hold the page's main part, such as a form around everything, is only a ``wrapper``.
     """
 
-    __slots__ = "tag parent first end names unread in_link in_article block furniture wrapper has_prose".split()
+    __slots__ = "tag parent first end names unread in_link in_article block region article furniture wrapper".split()
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None, first: int):
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
         self.names = attributes.get("class") or ""
-        self.wrapper = self.has_prose = False
+        self.wrapper = False
         if parent is None:
             self.unread = self.in_link = self.in_article = False
-            self.block, self.furniture = self, None
+            self.block = self.region = self
+            self.article = self.furniture = None
             return
         self.unread = parent.unread or tag in UNREAD_TAGS
         self.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         self.in_article = parent.in_article or tag in ("article", "main")
         self.block = self if tag in BLOCK_TAGS else parent.block
+        self.region = self if tag in REGION_TAGS else parent.region
+        self.article = self if tag == "article" else parent.article
         self.furniture = self if tag in FURNITURE_TAGS else parent.furniture
         if attributes and tag not in ("html", "body", "main"):
             self.unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
             if tag not in HEADING_TAGS and _named_as_furniture(attributes):
                 self.furniture = self
 
+    @property
+    def kind(self) -> tuple:
+        """What the parts of one text, or the items of one list, have in common."""
+        return self.parent, self.tag, self.names
+
+    @property
+    def is_single_line(self) -> bool:
+        return self.end - self.first == 1
+
 
 @dataclass(frozen=True)
 class Line:
@@ -106,12 +120,18 @@ class Line:
 def read_lines(page: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page, and its regions in the order in which they begin. The first region is the whole page."""
     reader = _LineReader()
-    # The parser refuses marked sections that it does not know, where browsers see a comment.
-    reader.feed(page.replace("<![", "<!"))
-    reader.close()
+    # The parser refuses marked sections that it does not know, where browsers see a comment. The final space ends a
+    # last character reference; a tag or comment that is still open then is dropped, as in a browser.
+    reader.feed(without_overlong_references(page).replace("<![", "<!") + " ")
+    reader.finish()
     return reader.lines, reader.regions
 
 
+def without_overlong_references(page: str) -> str:
+    """Python refuses to read a number of thousands of digits, which names no character anyway."""
+    return _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page)
+
+
 def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
     words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if names else ()
@@ -159,8 +179,7 @@ class _LineReader(HTMLParser):
         if top.in_link:
             self._link_chars += len(" ".join(data.split()))
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> None:
         while self._top.parent:
             self._leave(self._top.tag)
         self._end_line()
@@ -171,15 +190,15 @@ class _LineReader(HTMLParser):
         self._open[element.tag] += 1
         if element.tag in REGION_TAGS:
             self.regions.append(element)
-        if element.tag == "main":
-            self._unwrap(element.furniture)
-        elif element.tag == "h1" and element.in_article:
-            around = element.furniture
-            self._unwrap(around.parent.furniture if around and around.parent.in_article else around)
+        is_title = element.tag == "h1"
+        if element.tag == "main" or (is_title and element.in_article):
+            self._unwrap((element.article or element).furniture, REGION_TAGS)
+        elif is_title:
+            self._unwrap(element.furniture, {"form"})
 
     @staticmethod
-    def _unwrap(around: Element | None) -> None:
-        while around and not around.wrapper and around.tag in REGION_TAGS and not around.parent.in_article:
+    def _unwrap(around: Element | None, tags: Container[str]) -> None:
+        while around and not around.wrapper and around.tag in tags:
             around.wrapper, around = True, around.parent.furniture
 
     def _leave(self, tag: str) -> None:
@@ -196,10 +215,7 @@ class _LineReader(HTMLParser):
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            block = self._top.block
-            self.lines.append(line := Line(text, self._link_chars, self._tags, block))
+            self.lines.append(Line(text, self._link_chars, self._tags, self._top.block))
             self._tags = 0
-            if block.tag in ("p", "h1") and block.parent.block.tag != "body" and not (line.is_furniture or line.is_menu):
-                block.parent.block.has_prose = True
         self._parts.clear()
         self._link_chars = 0

@@ -1,40 +1,45 @@
-"""Validating the raw lines of JSON Lines dataset files, in the JVM."""
+"""Validating the raw lines of JSON Lines dataset files.
+
+The JVM parses each line once and accepts the plainly good ones. Its parser refuses repeated keys and limits the size
+of numbers, names, texts and nesting, so whatever it does not accept is judged by a strict parser without any limit.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tuneprep.functions.batches import batch_udf
 from tuneprep.functions.sql import with_formulas
 from tuneprep.settings import SPLITS
 
 OK = "ok"
 
 _FIELDS = ("instruction", "output")
+_PAIR_TYPE = pa.struct({name: pa.string() for name in _FIELDS})
 
 _SPLIT = f"nullif(regexp_extract(substring_index(file_path, '/', -1), '^({'|'.join(SPLITS)})-'), '')"
 
 # Spark stops at the end of the first JSON value and would overlook anything after it. So the line is parsed as
 # the first of two array elements, and is whole only if the second, which holds its checksum, comes next.
-_PARSED = """
-    from_json(concat('[', line, ', {"output": ', string(xxhash64(line)), '}]'),
-              'array<struct<instruction: variant, output: variant>>',
-              map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647'))"""
-_IS_ONE_OBJECT = """
-    array_size(_parsed) = 2
-    AND try_variant_get(get(_parsed, 1).output, '$', 'long') = xxhash64(line)
-    AND json_object_keys(line) IS NOT NULL"""
+_PARSED = "try_parse_json(concat('[', line, ',', string(xxhash64(line)), ']'))"
+_ACCEPTED = """
+    try_variant_get(_parsed, '$[1]', 'long') <=> xxhash64(line) AND instruction IS NOT NULL AND output IS NOT NULL"""
 
 _STATUS = f"""
     CASE WHEN split IS NULL THEN 'unknown_split'
+         WHEN _accepted THEN '{OK}'
          WHEN line IS NULL OR NOT line RLIKE '[^ \t\r\n]' THEN 'blank'
-         WHEN ({_IS_ONE_OBJECT}) IS NOT TRUE THEN 'malformed'
-         WHEN instruction IS NULL OR output IS NULL THEN 'bad_field'
+         WHEN _strict IS NULL THEN 'malformed'
+         WHEN _strict.instruction IS NULL OR _strict.output IS NULL THEN 'bad_field'
          ELSE '{OK}' END"""
 
-
-def _string_field(name: str) -> str:
-    value = f"get(_parsed, 0).{name}"
-    return f"if(schema_of_variant({value}) = 'STRING', variant_get({value}, '$', 'string'), NULL)"
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])', re.DOTALL)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -42,12 +47,63 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     The split is the start of the file's name. The status is the first that applies of ``unknown_split``,
     ``blank``, ``malformed`` (not exactly one strict JSON object), ``bad_field`` (a text is absent or is no
-    JSON string) and ``ok``.
+    JSON string) and ``ok``. No line is refused for its size.
     """
+    parse_strictly = batch_udf("instruction string, output string")(_strict_pairs)
+    texts = {name: f"CASE WHEN status = '{OK}' THEN if(_accepted, {name}, _strict.{name}) END" for name in _FIELDS}
     return (
         with_formulas(lines, split=_SPLIT, _parsed=_PARSED)
         .transform(with_formulas, **{name: _string_field(name) for name in _FIELDS})
+        .transform(with_formulas, _accepted=_ACCEPTED)
+        .withColumn("_strict", parse_strictly(F.expr("if(_accepted, NULL, try_validate_utf8(line))")))
         .transform(with_formulas, status=_STATUS)
-        .transform(with_formulas, **{name: f"if(status = '{OK}', {name}, NULL)" for name in _FIELDS})
-        .drop("_parsed")
+        .transform(with_formulas, **texts)
+        .drop("_parsed", "_accepted", "_strict")
     )
+
+
+def _string_field(name: str) -> str:
+    value = f"try_variant_get(_parsed, '$[0].{name}')"
+    return f"if(schema_of_variant({value}) = 'STRING', variant_get({value}, '$', 'string'), NULL)"
+
+
+def _strict_pairs(lines: pa.Array) -> pa.Array:
+    return pa.array([_strict_pair(line) if line else None for line in lines.to_pylist()], _PAIR_TYPE)
+
+
+def _strict_pair(line: str) -> dict[str, bytes] | None:
+    """The pair's fields that are strings, or None if the line is not one JSON object."""
+    try:
+        try:
+            value = _loads(line)
+        except RecursionError:
+            value = _loads(_flattened(line))
+    except ValueError:
+        return None
+    if not isinstance(value, dict):
+        return None
+    return {name: value[name].encode(errors="replace") for name in _FIELDS if isinstance(value.get(name), str)}
+
+
+def _loads(text: str) -> object:
+    """Strict JSON. Numbers are only checked, since converting a very long one is refused."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.loads(text, parse_int=len, parse_float=len, parse_constant=refuse)
+
+
+def _flattened(line: str) -> str:
+    """The line with every nested array or object checked, innermost first, and replaced by an empty array."""
+    open_values: list[list[str]] = [[]]
+    for token in _STRING_OR_BRACKET.split(line):
+        if token in ("[", "{"):
+            open_values.append([])
+        open_values[-1].append(token)
+        if token in ("]", "}") and len(open_values) > 2:
+            _loads("".join(open_values.pop()))
+            open_values[-1].append("[]")
+    if len(open_values) > 2:
+        raise ValueError("a nested value is never closed")
+    return "".join(chain.from_iterable(open_values))

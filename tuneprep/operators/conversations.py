@@ -2,6 +2,9 @@
 
 Rows without a turn number are ignored and identical rows count once. A chat in which two different rows share
 a turn number has no defined order and is left out.
+
+All turns, in order of chat and number, are cut into stretches of about equally many rows. So a long chat is divided
+over many tasks, however its turns are numbered.
 """
 
 from __future__ import annotations
@@ -13,22 +16,26 @@ from pyspark.sql import functions as F
 
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.chat import render_training_text
+from tuneprep.operators.numbering import ascending
+from tuneprep.operators.ordering import first_rows
 from tuneprep.operators.tokens import response_labels, truncate
 from tuneprep.settings import ASSISTANT, DEFAULT_TEMPLATE, MAX_LENGTH, USER, ChatTemplate
 
-# A long chat is sorted in stretches of 2 ** STRETCH_BITS turn numbers, each in a task of its own.
-STRETCH_BITS = 12
+TURN_KEY = ("conv_id", "turn")
+
+
+def _numbered(conversations: DataFrame) -> DataFrame:
+    return conversations.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
 
 
 def _distinct_turns(conversations: DataFrame) -> DataFrame:
     """One row per chat and turn number; ``ambiguous`` if different rows claim that number."""
     content = F.struct("role", "text")
     return (
-        conversations.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
-        .groupBy("conv_id", "turn")
+        _numbered(conversations)
+        .groupBy(*TURN_KEY)
         .agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
         .select("conv_id", "turn", "least.*", (F.col("least") != F.col("greatest")).alias("ambiguous"))
-        .withColumn("stretch", F.shiftright("turn", STRETCH_BITS))
     )
 
 
@@ -43,25 +50,15 @@ def _messages_in_order() -> Column:
 def pairs_from_conversations(conversations: DataFrame) -> DataFrame:
     """One ``instruction`` and ``output`` per user turn that an assistant turn follows.
 
-    Neighbours are found within each stretch of a chat; only the ends of the stretches meet in a second pass.
+    The last turn of each stretch also opens the next one, so any two neighbours meet in exactly one stretch.
     """
-    this_turn = F.struct("role", "text")
-    in_stretch = Window.partitionBy("conv_id", "stretch").orderBy("turn")
-    turns = _distinct_turns(conversations)
-    within_stretches = turns.where(~F.col("ambiguous")).withColumns(
-        {"next": F.lead(this_turn).over(in_stretch), "previous": F.lag("turn").over(in_stretch)}
-    )
-    is_first, is_last = F.col("previous").isNull(), F.col("next").isNull()
-    may_pair_up = (is_first & (F.col("role") == ASSISTANT)) | (is_last & (F.col("role") == USER))
-    across_stretches = (
-        within_stretches.where(is_first | is_last)
-        .withColumns({"text": F.when(may_pair_up, F.col("text")), "is_last": is_last})
-        .withColumn("next", F.lead(this_turn).over(Window.partitionBy("conv_id").orderBy("turn")))
-        .where("is_last")
-        .drop("is_last")
-    )
+    stretches, turns = ascending(_numbered(conversations), TURN_KEY), _distinct_turns(conversations)
+    following = F.lead(F.struct("role", "text")).over(Window.partitionBy("stretch", "conv_id").orderBy("turn"))
+    own_stretches = F.sequence(stretches.range_no, stretches.range_no + stretches.ends_range.cast("int"))
     return (
-        within_stretches.unionByName(across_stretches)
+        turns.withColumn("stretch", F.explode(own_stretches))
+        .repartitionById(stretches.n_ranges, "stretch")
+        .withColumn("next", following)
         .where((F.col("role") == USER) & (F.col("next.role") == ASSISTANT))
         .select("conv_id", "turn", F.col("text").alias("instruction"), F.col("next.text").alias("output"))
         .join(_chats_with(turns, F.col("ambiguous")), "conv_id", "left_anti")
@@ -79,6 +76,7 @@ def render_conversations(conversations: DataFrame, template: ChatTemplate = DEFA
     chat_text = F.when(F.bool_and(F.col("text").isNotNull()), F.concat(F.lit(template.begin_text), joined))
     return (
         _distinct_turns(conversations)
+        .withColumn("stretch", ascending(_numbered(conversations), TURN_KEY).range_no)
         .groupBy("conv_id", "stretch")
         .agg(F.count("*").alias("n_turns"), messages.alias("messages"), ambiguous.alias("ambiguous"))
         .transform(render_training_text, replace(template, begin_text=""))
@@ -100,12 +98,11 @@ def conversation_labels(
     unusable = _chats_with(turns, F.col("ambiguous") | F.col("role").isNull() | F.col("text").isNull())
 
     # Each marker around a turn is a token, so this many turns always overflow the cap, and later ones cannot
-    # show in the result. Leaving them behind before the shuffle bounds the group that a chat is gathered in.
+    # show in the result. Leaving them behind bounds the group that a chat is gathered in.
     frame = template.header("") + template.turn_end
     tokens_per_turn = max(1, sum(frame.count(marker) for marker in tokenizer.special_tokens))
     return (
-        turns.withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn")))
-        .where((F.col("rank") <= max_length // tokens_per_turn + 1) & ~F.col("ambiguous"))
+        first_rows(turns.drop("ambiguous"), "conv_id", ["turn"], max_length // tokens_per_turn + 1, "rank")
         .groupBy("conv_id")
         .agg(_messages_in_order().alias("messages"))
         .join(unusable, "conv_id", "left_anti")

@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,25 +24,33 @@ MIN_SAMPLES = 10_000
 
 @dataclass(frozen=True)
 class Order:
-    """A sort order, and each row's range of it: a number below ``n_ranges`` that never falls along the order."""
+    """A sort order, and each row's range of it: a number below ``n_ranges`` that never falls along the order.
+
+    Where ranges are cut at rows of the table, ``ends_range`` holds for the last row of each but the final one.
+    """
 
     keys: Sequence[Column]
     range_no: Column
     n_ranges: int
+    ends_range: Column | None = None
 
 
-def ascending(df: DataFrame, column: str, n_ranges: int | None = None) -> Order:
-    """The order of a unique integer column.
+def ascending(df: DataFrame, columns: str | Sequence[str], n_ranges: int | None = None) -> Order:
+    """The order of one or more integer columns that identify a row, in ranges of about equally many rows.
 
     The cuts come from a sample whose size depends on ``n_ranges`` alone. They only decide which task handles a
     row, never its result.
     """
     n_ranges = n_ranges or task_count(df)
-    keys = df.select(column)
+    key = F.col(columns) if isinstance(columns, str) else F.struct(*columns)
+    keys = df.select(key.alias("key"))
     share = max(SAMPLES_PER_RANGE * n_ranges, MIN_SAMPLES) / max(keys.count(), 1)
-    sample = np.sort(keys.sample(min(share, 1.0), seed=0).toArrow()[column].to_numpy())
-    cuts = [int(part[-1]) for part in np.array_split(sample, n_ranges)[:-1] if len(part)]
-    return Order([F.col(column)], _count_below(cuts, "long", F.col(column)), n_ranges)
+    sample = keys.sample(min(share, 1.0), seed=0).toArrow()["key"].combine_chunks().sort()
+    ends = [sample[len(sample) * number // n_ranges].as_py() for number in range(1, n_ranges) if len(sample)]
+    cuts = [cut for cut, _ in groupby(ends)]
+    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{keys.dtypes[0][1]}>")
+    range_no = _count_below(table, len(cuts), key)
+    return Order([key], range_no, n_ranges, F.get(table, range_no).eqNullSafe(key))
 
 
 def by_blocks(df: DataFrame, block: str, place: str) -> Order:
@@ -50,7 +58,8 @@ def by_blocks(df: DataFrame, block: str, place: str) -> Order:
     n_ranges = task_count(df)
     tiles = df.select(block).distinct().select(block, F.ntile(n_ranges).over(Window.orderBy(block)).alias("tile"))
     cuts = sorted(last for _, last in tiles.groupBy("tile").agg(F.max(block)).collect())[:-1]
-    return Order([F.col(block), F.col(place)], _count_below(cuts, "string", F.col(block)), n_ranges)
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<string>")
+    return Order([F.col(block), F.col(place)], _count_below(table, len(cuts), F.col(block)), n_ranges)
 
 
 def shuffled(df: DataFrame, columns: Sequence[str], seed: int) -> Order:
@@ -61,10 +70,9 @@ def shuffled(df: DataFrame, columns: Sequence[str], seed: int) -> Order:
     return Order([draw, *map(F.col, columns)], range_no, n_ranges)
 
 
-def _count_below(cuts: list, cut_type: str, value: Column) -> Column:
-    """How many of the sorted ``cuts`` lie below ``value``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{cut_type}>")
-    strides = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
+def _count_below(table: Column, n_cuts: int, value: Column) -> Column:
+    """How many of the sorted cuts in ``table`` lie below ``value``, by binary search."""
+    strides = F.lit([1 << power for power in range(n_cuts.bit_length(), -1, -1)])
 
     def advance(found: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(table, found + stride) < value, found + stride).otherwise(found)

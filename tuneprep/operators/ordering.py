@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,9 @@ from tuneprep.settings import DEFAULT_SCHEDULE, EVALUATION_SIZE, SEED, Schedule,
 # Up to this many leading rows are found by a top-k in each task; deeper positions need the full numbering.
 MAX_TOP_ROWS = 1000
 
+# How many salted parts of a group are merged by one task.
+MERGE_FAN_IN = 32
+
 
 def epoch_order(df: DataFrame, epochs: int = 1, seed: int = SEED, key: str = "example_id") -> DataFrame:
     """Each row once per ``epoch``, with its shuffled ``position`` in that epoch.
@@ -41,7 +45,7 @@ def assign_batches(ordered: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) ->
 def rows_after_checkpoint(batched: DataFrame, stopped_in: int, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """The rows still to train on after a stop during step ``stopped_in``, with the last ``checkpoint_step``."""
     checkpoint_step = max(stopped_in - 1, 0) // schedule.checkpoint_every * schedule.checkpoint_every
-    remaining = batched.where(F.col("step") > checkpoint_step)
+    remaining = batched.where(F.col("position") >= checkpoint_step * schedule.rows_per_step)
     return remaining.withColumn("checkpoint_step", F.lit(checkpoint_step).cast("long"))
 
 
@@ -59,15 +63,38 @@ def batches_in_order(df: DataFrame, key: str, batch_size: int, by: Sequence[str]
 def head(df: DataFrame, n: int = EVALUATION_SIZE, key: str = "example_id") -> DataFrame:
     """The ``n`` rows with the lowest keys, with their ``position``: a prefix, not a random sample."""
     if n > MAX_TOP_ROWS:
-        return number_rows(df, ascending(df, key)).where(F.col("position") < n)
+        leading = df.where(in_head(df, n, key))
+        return number_rows(leading, ascending(leading, key))
     rank = F.row_number().over(Window.orderBy(key))
     return df.orderBy(key).limit(n).withColumn("position", rank.cast("long") - 1)
 
 
 def in_head(df: DataFrame, n: int = EVALUATION_SIZE, key: str = "example_id") -> Column:
     """The condition that selects the rows of ``head``. Only keys are ranked, and the condition reaches any scan."""
-    (last_key,) = head(df.select(key), n, key).agg(F.max(key)).first()
-    return F.col(key) <= F.lit(last_key)
+    keys = df.select(key)
+    if n > MAX_TOP_ROWS:
+        leading = number_rows(keys, ascending(keys, key)).where(F.col("position") < n)
+    else:
+        leading = keys.orderBy(key).limit(n)
+    return F.col(key) <= F.lit(leading.agg(F.max(key)).first()[0])
+
+
+def first_rows(df: DataFrame, by: str, order: Sequence[str], n: int, name: str) -> DataFrame:
+    """Each group's first ``n`` rows by ``order``, which must tell them apart, with their rank from 1 as ``name``.
+
+    No task ever holds a large group. Up to ``MAX_TOP_ROWS``, Spark applies the limit before its shuffle. Beyond,
+    a group is dealt over all tasks by a salt, and the parts' first rows are merged in a tree.
+    """
+
+    def leading(rows: DataFrame, *groups: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn(name, rank).where(F.col(name) <= n)
+
+    n_salts = task_count(df) if n > MAX_TOP_ROWS else 1
+    while n_salts > 1:
+        salted = df.withColumn("_salt", F.pmod(F.hash(by, *order), n_salts)).repartitionById(n_salts, "_salt")
+        df, n_salts = leading(salted, "_salt", by).drop("_salt"), math.ceil(n_salts / MERGE_FAN_IN)
+    return leading(df, by)
 
 
 def rows_at(

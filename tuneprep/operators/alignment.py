@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.numbers import sum_if
-from tuneprep.functions.sql import with_formulas
+from tuneprep.functions.sql import named, with_formulas
 from tuneprep.operators.relational import for_each, latest
 from tuneprep.runtime import broadcast_if_small, spread
 
@@ -18,6 +18,9 @@ PAIR_KEY = ("run_id", "example_id")
 # Of several attempts at one question the latest counts, then the one with the highest id.
 ATTEMPT_ORDER = ("generated_at", "prediction_id")
 
+# The most runs whose attempts at one question are held side by side in a row.
+MAX_RUNS_PER_ROW = 32
+
 
 def latest_attempts(predictions: DataFrame) -> DataFrame:
     """The attempt that counts for each run and example, even if its prediction is null."""
@@ -33,11 +36,20 @@ def align_predictions(gold: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per run and gold pair, with ``prediction_id``, ``prediction`` and ``missing``.
 
     An absent or null prediction is flagged and becomes the empty string, so that gaps count against a run.
-    The rows come out divided by run and example together, which keeps scoring even however large one run is.
+    A gold pair is shuffled once and meets all runs' attempts in one row, which keeps scoring even however large one
+    run is. Only beyond ``MAX_RUNS_PER_ROW`` runs is it repeated per run before the join.
     """
-    expected = spread(expected_answers(gold, predictions), *PAIR_KEY)
-    attempts = latest_attempts(predictions).select(*PAIR_KEY, "prediction_id", "prediction")
-    aligned = expected.join(attempts, list(PAIR_KEY), "left")
+    runs = sorted(run for (run,) in predictions.select("run_id").distinct().limit(MAX_RUNS_PER_ROW + 1).collect())
+    if 0 < len(runs) <= MAX_RUNS_PER_ROW:
+        winner = f"max_by(struct(prediction_id, prediction), struct({', '.join(ATTEMPT_ORDER)}))"
+        winners = {f"_run_{place}": f"{winner} FILTER (WHERE run_id = {run})" for place, run in enumerate(runs)}
+        rows = (f"struct({run}L AS run_id, {own}.prediction_id, {own}.prediction)" for own, run in zip(winners, runs))
+        attempts = predictions.groupBy("example_id").agg(*named(**winners))
+        joined = spread(gold, "example_id").join(attempts, "example_id", "left")
+        aligned = joined.select(*gold.columns, F.expr(f"inline(array({', '.join(rows)}))"))
+    else:
+        attempts = latest_attempts(predictions).select(*PAIR_KEY, "prediction_id", "prediction")
+        aligned = spread(expected_answers(gold, predictions), *PAIR_KEY).join(attempts, list(PAIR_KEY), "left")
     return with_formulas(aligned, missing="prediction IS NULL", prediction="coalesce(prediction, '')")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tuneprep.operators.numbering import by_blocks, number_rows
 from tuneprep.operators.relational import union_all
 
-PAIR_SCHEMA = "example_id long, instruction string, output string"
+TEXTS_SCHEMA = "instruction string, output string"
+PAIR_SCHEMA = f"example_id long, {TEXTS_SCHEMA}"
 
 # CSV as in RFC 4180, with white space kept. An empty field is null and a pair of quotes is the empty string.
 _CSV = {
@@ -43,7 +44,8 @@ def load_splits(
     """Read the named ``splits``, or all, into one table; ``split`` is the name that a folder was given under.
 
     The schema is never guessed, a malformed row fails the read, and other splits' folders are not opened.
-    If the schema has no ``example_id``, rows are numbered from 0 by split, file name and place in the file.
+    If the schema has no ``example_id``, rows are numbered from 0 by split, file name and place in the file;
+    if it has, a row without one fails the read. A CSV text may span lines, so each CSV file is read by one task.
     ``csv_line_end`` must be stated because detecting it would also rewrite line breaks inside the texts.
     """
     wanted = list(folders if splits is None else splits)
@@ -58,7 +60,13 @@ def load_splits(
             **_CSV, multiLine=True, lineSep=csv_line_end, enforceSchema=False, nullValue=uuid.uuid4().hex
         )
     parts = [reader.load(folders[split]).withColumn("split", F.lit(split)) for split in wanted]
-    return union_all(parts) if "example_id" in parts[0].columns else _numbered_in_file_order(parts)
+    return _with_checked_ids(union_all(parts)) if "example_id" in parts[0].columns else _numbered_in_file_order(parts)
+
+
+def _with_checked_ids(rows: DataFrame) -> DataFrame:
+    advice = F.lit(f' has no example_id; to number the rows of files without ids, pass schema="{TEXTS_SCHEMA}"')
+    complaint = F.raise_error(F.concat(F.lit("a row of split "), "split", advice))
+    return rows.withColumn("example_id", F.coalesce("example_id", complaint))
 
 
 def _numbered_in_file_order(parts: Sequence[DataFrame]) -> DataFrame:

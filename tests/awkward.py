@@ -189,6 +189,11 @@ def _weights():
     return [(name, previous, candidates()) for name in ("base", "tuned") for previous in range(len(TOKENS))]
 
 
+def _adapter():
+    draw = random.Random(9)
+    return [("base", n, *([draw.randrange(-32, 32) / 64 for _ in range(16)] for _ in "ab")) for n in range(len(TOKENS))]
+
+
 def _vocabulary():
     draw = random.Random(7)
     return [
@@ -208,10 +213,12 @@ TABLES = {
     "training_runs": [(run, None, "tiny", 8 * run, run / 1e4, 1000 * run, None) for run in (1, 2, 3, 5, 6)],
     "chat_templates": [
         ("headers", "<|begin_of_text|>", "<|start_header_id|>", "<|end_header_id|>\n\n", "<|eot_id|>", None, False),
+        ("headers_dated", *CHAT_MARKERS[:2], "<|end_header_id|>\n\n", "<|eot_id|>", "Gün: 01.03.2025\n\n", True),
         ("trimmed", "", "[", "] ", "\n", " today \n", True),
     ],
     "token_vocab": _vocabulary(),
     "model_weights": _weights(),
+    "adapter_weights": _adapter(),
 }
 
 

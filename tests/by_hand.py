@@ -5,7 +5,9 @@ import math
 import re
 import string
 from collections import Counter
+from functools import partial
 
+import numpy as np
 import regex
 
 from tests.helpers import stored_rows
@@ -13,10 +15,13 @@ from tuneprep.settings import SYSTEM_PROMPT
 
 PIECE = regex.compile(r"<\|[a-z_]+\|>| ?[\p{L}\p{N}]+|[^\p{L}\p{N}]")
 
+# What the template named headers_dated puts before the system prompt. It also trims every message.
+PREAMBLE = "Gün: 01.03.2025\n\n"
 
-def prompt_text(question):
+
+def prompt_text(question, system_prompt=SYSTEM_PROMPT):
     return (
-        f"<|begin_of_text|><|start_header_id|>system<|end_header_id|>\n\n{SYSTEM_PROMPT}<|eot_id|>"
+        f"<|begin_of_text|><|start_header_id|>system<|end_header_id|>\n\n{system_prompt}<|eot_id|>"
         f"<|start_header_id|>user<|end_header_id|>\n\n{question}<|eot_id|>"
         "<|start_header_id|>assistant<|end_header_id|>\n\n"
     )
@@ -33,6 +38,7 @@ class Tables:
         vocabulary = stored_rows(data_dir, "token_vocab")
         self.ids = {row["token"]: row["token_no"] for row in vocabulary}
         self.spelling = {row["token_no"]: "" if row["is_special"] else row["token"] for row in vocabulary}
+        self.vectors = {row["token_no"]: np.array(row["embedding"]) for row in vocabulary if not row["is_special"]}
         self.stop = self.ids["<|eot_id|>"]
         self.weights = {
             (row["model_name"], row["prev_no"]): row["candidates"] for row in stored_rows(data_dir, "model_weights")
@@ -49,9 +55,10 @@ class Tables:
     def decode(self, ids):
         return "".join(self.spelling[token] for token in ids)
 
-    def example(self, pair):
+    def example(self, pair, system_prompt=SYSTEM_PROMPT):
         """A pair's capped ids and labels."""
-        prompt, answer = self.encode(prompt_text(pair["instruction"])), self.encode(pair["output"] + "<|eot_id|>")
+        prompt = self.encode(prompt_text(pair["instruction"], system_prompt))
+        answer = self.encode(pair["output"] + "<|eot_id|>")
         return (prompt + answer)[:1024], ([-100] * len(prompt) + answer)[:1024]
 
     def scores(self, model, sequence):
@@ -60,11 +67,40 @@ class Tables:
             scores[option["token_no"]] = option["logit"] + option["repeat_weight"] * sequence.count(option["token_no"])
         return scores
 
+    def adapted_scores(self, sequence, lora_a, lora_b):
+        """The base model's scores with an adapter whose alpha is twice its rank."""
+        return (self.scores("base", sequence) + 2 * (lora_b @ lora_a[sequence[-1]])).tolist()
+
+    def scorecard(self, pairs):
+        """The seven metrics over pairs of prediction and reference."""
+
+        def f1(precision, recall):
+            return 2 * precision * recall / (precision + recall) if precision + recall else 0
+
+        def rouge(*sides):
+            overlaps = (clipped_matches(*sides, 1), 0), (clipped_matches(*sides, 2), 1), (lcs_length(*sides), 0)
+            return [f1(*(overlap / max(len(side) - fewer, 1) for side in sides)) for overlap, fewer in overlaps]
+
+        def bertscore(*texts):
+            left, right = ([self.vectors[t] for t in self.encode(text) if t in self.vectors] for text in texts)
+            if not (left and right):
+                return 0, 0, 0
+            cosines = np.inner(left, right) / np.outer(*(np.linalg.norm(side, axis=1) for side in (left, right)))
+            precision, recall = cosines.max(axis=1).mean(), cosines.max(axis=0).mean()
+            return precision, recall, f1(precision, recall)
+
+        means = np.mean([[*rouge(*map(ascii_words, pair)), *bertscore(*pair)] for pair in pairs], axis=0)
+        return [corpus_bleu(pairs), *means]
+
     def assert_possible_answer(self, question, new_ids, text, limit=256, temperature=0.1, top_p=0.8):
         """Every token could have been drawn from the tuned model, and the answer ends where it must."""
-        sequence = self.encode(prompt_text(question))
+        scores = partial(self.scores, "tuned")
+        self.assert_drawn(self.encode(prompt_text(question)), scores, new_ids, text, limit, temperature, top_p)
+
+    def assert_drawn(self, prompt_ids, scores, new_ids, text, limit=256, temperature=0.1, top_p=0.8, top_k=20):
+        sequence = list(prompt_ids)
         for token in new_ids:
-            assert token in nucleus(self.scores("tuned", sequence), temperature, top_p)
+            assert token in nucleus(scores(sequence), temperature, top_p, top_k)
             sequence.append(token)
         assert self.stop not in new_ids[:-1]
         assert len(new_ids) == limit or (len(new_ids) < limit and new_ids[-1] == self.stop)
@@ -100,6 +136,16 @@ def clipped_matches(left, right, n):
     return (grams[0] & grams[1]).total()
 
 
+def corpus_bleu(pairs):
+    words = [tuple(map(bleu_words, pair)) for pair in pairs]
+    n_predicted, n_expected = (sum(map(len, side)) for side in zip(*words))
+    precisions = [
+        sum(clipped_matches(*pair, n) for pair in words) / max(sum(max(len(own) - n + 1, 0) for own, _ in words), 1)
+        for n in (1, 2, 3, 4)
+    ]
+    return math.prod(precisions) ** 0.25 * math.exp(min(0, 1 - n_expected / max(n_predicted, 1)))
+
+
 def lcs_length(left, right):
     row = [0] * (len(right) + 1)
     for word in left:

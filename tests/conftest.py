@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,7 +44,7 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Models, templates and runs, but no data for them to work on."""
-    kept = ("token_vocab", "model_weights", "chat_templates", "training_runs")
+    kept = ("token_vocab", "model_weights", "adapter_weights", "chat_templates", "training_runs")
     tables = {name: rows if name in kept else [] for name, rows in awkward.TABLES.items()}
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), tables)
 
@@ -57,6 +59,12 @@ def inputs(spark, awkward_dir):
     return Inputs(spark, awkward_dir)
 
 
+@pytest.fixture
+def folder_with(spark, tmp_path_factory):
+    """A function that stores the awkward tables with some of them replaced, and returns the folder."""
+    return lambda **tables: awkward.write_tables(tmp_path_factory.mktemp("tables"), awkward.TABLES | tables)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "output"))

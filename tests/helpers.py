@@ -1,6 +1,8 @@
 """Comparing results, and stopping a job at a chosen point."""
 
 import math
+import uuid
+from collections import namedtuple
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
@@ -12,6 +14,8 @@ import pytest
 from tuneprep.sources.store import Commit
 from tuneprep.sources.tables import SCHEMAS
 
+TaskRows = namedtuple("TaskRows", "scanned shuffled")
+
 
 def rows_of(df):
     return df.toArrow().to_pylist()
@@ -81,6 +85,46 @@ def session_setting(spark, name, value):
         spark.conf.set(name, before)
 
 
+@contextmanager
+def task_metrics(spark):
+    """Gives a list that afterwards holds, for each task of the block, the rows it read from files and from shuffles.
+
+    Small shuffle partitions are not merged meanwhile, so a few rows are divided as many would be.
+    """
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured by a test")
+    try:
+        with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+            yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        listed = statuses.taskList(stage, 0, 10_000)
+        for metrics in (listed.apply(number).taskMetrics() for number in range(listed.size())):
+            if metrics.isDefined():
+                read = metrics.get().inputMetrics(), metrics.get().shuffleReadMetrics()
+                tasks.append(TaskRows(*(source.recordsRead() for source in read)))
+
+
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that afterwards holds the physical plan of every query that ran in the block."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).apply(0).executionId() if count else -1
+
+    first = last_id() + 1
+    yield plans
+    executions = (history.execution(number) for number in range(first, last_id() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+    assert plans
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

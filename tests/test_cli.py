@@ -3,7 +3,7 @@
 import pytest
 
 from tuneprep import cli
-from tuneprep.plans import generation
+from tuneprep.plans import generation, training
 from tuneprep.settings import Sampling
 
 
@@ -19,12 +19,21 @@ def test_options_fill_settings_objects():
     assert cli.plan_arguments(generation.evaluate_model, vars(given)) == {
         "data_dir": "tables",
         "output": None,
-        "model": "tuned",
+        "model": None,
         "sampling": Sampling(top_k=5),
         "n_examples": 9,
+        "system_prompt": None,
+        "template": None,
+        "adapter_dir": None,
     }
 
 
+def test_required_arguments_keep_their_types():
+    given = cli.build_parser().parse_args(["resume_packed_epoch", "prepared", "25", "--checkpoint-every", "10"])
+    arguments = cli.plan_arguments(training.resume_packed_epoch, vars(given))
+    assert (arguments["stopped_in"], arguments["schedule"].checkpoint_every) == (25, 10)
+
+
 def test_a_plans_rows_can_be_saved(spark, awkward_dir, tmp_path):
     cli.main(["rows_at", awkward_dir, "--positions", "1", "2", "--save", str(tmp_path / "rows")])
     assert {row.position for row in spark.read.parquet(str(tmp_path / "rows")).collect()} == {1, 2}

@@ -1,4 +1,6 @@
-"""BERTScore with a user's own encoder, an exported network and vectors learnt from the data."""
+"""BERTScore with a user's own encoder and with an exported network."""
+
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +9,7 @@ import pytest
 from tests.helpers import by_key, rows_of, run_sql
 from tuneprep.models.encoders import OnnxEncoder, unit_rows
 from tuneprep.operators.metrics import BERTSCORE_METRICS, bertscore
-from tuneprep.operators.word_vectors import neighbour_counts, word_vectors
 from tuneprep.plans import scoring, scoring_sql
-from tuneprep.sources.models import load_neighbour_encoder
 
 NETWORK_TOKENS = ["[UNK]", "[CLS]", "[SEP]", "the", "cat", "sat", "on", "mat"]
 NETWORK_VECTORS = np.random.default_rng(1).normal(size=(len(NETWORK_TOKENS), 5)).astype(np.float32)
@@ -80,33 +80,21 @@ def test_a_network_sees_a_long_text_window_by_window(network_dir):
     assert (counts.tolist(), no_counts.tolist()) == ([0, 1, 1, 1, 0, 0, 1, 1, 0], [0, 0])
 
 
-@pytest.mark.parametrize("exported", [False, True])
-def test_every_aligned_pair_gets_a_contextual_score(spark, awkward_dir, network_dir, exported):
+def test_windows_run_in_padded_batches_with_the_same_result(network_dir):
+    texts = pa.array([" ".join((NETWORK_TOKENS[3:] * 9)[n % 5 : n]) for n in range(40)])
+    batched, single = (OnnxEncoder(network_dir, window=9, batch_windows=size) for size in (16, 1))
+    with mock.patch.object(batched, "_run_padded", wraps=batched._run_padded) as run:
+        for found, expected in zip(batched.encode(texts), single.encode(texts), strict=True):
+            np.testing.assert_equal(found, expected)
+    assert run.call_count < len(texts) / 4
+
+
+def test_every_aligned_pair_gets_a_contextual_score(spark, awkward_dir, network_dir):
     aligned = by_key(run_sql(awkward_dir, scoring_sql.ALIGNED_PREDICTIONS).to_pylist(), "run_id", "example_id")
-    result = scoring.bertscore_contextual(spark, awkward_dir, network_dir if exported else None)
+    result = scoring.bertscore_pairs(spark, awkward_dir, encoder_dir=network_dir)
     scores = by_key(rows_of(result), "run_id", "example_id")
     assert scores.keys() == aligned.keys()
     assert all(scores[key]["f1"] == 0 for key, pair in aligned.items() if pair["missing"])
     copies = [key for key, row in aligned.items() if row["prediction"] == row["reference"] and "a" in row["reference"]]
     assert copies
     assert all(scores[key]["f1"] == pytest.approx(1) for key in copies)
-
-
-def test_learnt_vectors_reflect_company_and_context(spark):
-    sentences = ["The cat sat", "the dog sat", "take two pills", "take three pills", "", None, "one"]
-    texts = spark.createDataFrame([(sentence,) for sentence in sentences * 3], "text string")
-    counts = neighbour_counts(texts).collect()
-    assert len(counts) == 8
-    assert ("the", "cat", 3) in counts
-
-    encoder = load_neighbour_encoder(word_vectors(texts))
-    pairs = ("cat", "dog"), ("cat", "two"), ("new", "new"), ("new", "other"), ("sat the cat", "the cat sat")
-    alike, unlike, same_unknown, other_unknown, reordered = scores_of(spark, encoder, *pairs)[:, 2]
-    assert (alike, same_unknown) == pytest.approx((1, 1))
-    assert max(unlike, other_unknown) < 0.5 < reordered < 0.99
-
-
-def test_contextual_scores_of_held_out_answers_track_their_quality(spark, sample_dir):
-    found = scoring.bertscore_contextual(spark, sample_dir).toPandas().set_index(["run_id", "example_id"])
-    overlap = run_sql(sample_dir, scoring_sql.ROUGE_L_SCORES).to_pandas().set_index(["run_id", "example_id"])
-    assert found.f1.corr(overlap.f1) > 0.8

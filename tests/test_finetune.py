@@ -1,21 +1,26 @@
-"""The adapter learns from answers alone, reports true losses and survives a stop."""
+"""The adapter learns from answers alone, reports true losses, survives a stop and answers from its folder."""
+
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import by_hand
+from tests import awkward, by_hand
 from tests.awkward import TOKENS
-from tests.helpers import by_key, rows_of, stop_after_writing
-from tuneprep.jobs import finetune
+from tests.helpers import assert_same_rows, by_key, rows_of, stop_after_writing, stored_rows
+from tuneprep.jobs import answer, finetune
 from tuneprep.models.adapter import Adapter
 from tuneprep.models.language import Assistant
 from tuneprep.operators.generation import generate
+from tuneprep.operators.metrics import METRICS
 from tuneprep.operators.ordering import head
 from tuneprep.operators.training import adapter_gradients, shard_sums, transition_sums
-from tuneprep.plans import generation, training
+from tuneprep.plans import generation, streams, training
 from tuneprep.plans.inputs import Inputs
-from tuneprep.settings import GREEDY
+from tuneprep.settings import GREEDY, SYSTEM_PROMPT, Sampling
+from tuneprep.sources.adapters import VOCABULARY
 
 SHORT = finetune.Recipe(rank=4, steps=3, checkpoint_every=2, alpha=8.0)
 
@@ -45,16 +50,27 @@ def test_the_adapter_lowers_the_held_out_loss_that_it_reports(spark, data_dir, s
     adapter = training.finetune_adapter(spark, data_dir, store.folder)
     lora_a, lora_b = weights_of(adapter)
     assert lora_a.shape == lora_b.shape == (len(tables.ids), 16)
-    assert store.read(finetune.VOCABULARY).count() == len(tables.ids)
+    assert store.read(VOCABULARY).count() == len(tables.ids)
 
     ((before, after),) = adapter.select("loss_before", "loss_after").distinct().collect()
     assert before == pytest.approx(mean_loss(tables, "validation", lora_a, 0 * lora_b), rel=1e-10)
     assert after == pytest.approx(mean_loss(tables, "validation", lora_a, lora_b), rel=1e-10)
     assert after < 0.8 * before
 
-    cards = by_key(rows_of(generation.evaluate_adapter(spark, data_dir, adapter_dir=store.folder)), "model_name")
-    assert cards["base+adapter"]["n_pairs"] == cards["base"]["n_pairs"] == len(tables.pairs("test"))
-    assert cards["base+adapter"]["bertscore_f1"] != cards["base"]["bertscore_f1"]
+    results, gold = store.child("evaluation"), tables.pairs("test")
+    cards = by_key(rows_of(generation.evaluate_adapter(spark, data_dir, results.folder, store.folder)), "model_name")
+    inputs = Inputs(spark, data_dir)
+    models = {"base": (inputs.assistant("base"), 0), "base+adapter": (inputs.assistant(adapter_dir=store.folder), 1)}
+    assert cards.keys() == models.keys()
+    for name, (assistant, strength) in models.items():
+        stored = results.child(f"answers/{assistant.fingerprint}").read(answer.TEST_ANSWERS).collect()
+        scores = partial(tables.adapted_scores, lora_a=lora_a, lora_b=strength * lora_b)
+        for row in stored[:5]:
+            prompt_ids = tables.encode(by_hand.prompt_text(gold[row.example_id]["instruction"]))
+            tables.assert_drawn(prompt_ids, scores, row.new_ids, row.prediction)
+        expected = tables.scorecard([(row.prediction, gold[row.example_id]["output"]) for row in stored])
+        assert cards[name]["n_pairs"] == len(stored) == len(gold)
+        assert [cards[name][metric] for metric in METRICS] == pytest.approx(expected, rel=1e-9)
 
 
 def test_five_hundred_pairs_are_enough_to_gain(spark, sample_dir, store):
@@ -95,11 +111,79 @@ def test_training_resumes_and_ignores_other_splits(inputs, store, caplog):
     assert [message[:11] for message in caplog.messages if "training loss" in message] == ["step 3 of 3"]
     np.testing.assert_allclose(weights_of(resumed), weights_of(uninterrupted), atol=1e-9)
 
-    log = sorted(finetune.checkpoint_store(store, base, SHORT).read(finetune.TRAINING_LOG).collect())
+    checkpoints = finetune.checkpoint_store(store, pairs.repartition(3), inputs.tokenizer(), base, SHORT)
+    log = sorted(checkpoints.read(finetune.TRAINING_LOG).collect())
     assert [(row.step, row.validation_loss is not None) for row in log] == [(1, False), (2, True), (3, True)]
     assert log[0].train_loss > log[-1].train_loss
 
 
+@pytest.mark.parametrize("changed", ["pairs", "vocabulary"])
+def test_other_data_in_the_same_folder_is_trained_anew(inputs, store, changed):
+    given = {"pairs": inputs.table("qa_pairs"), "vocabulary": inputs.table("token_vocab")}
+    others = {
+        "pairs": given["pairs"].withColumn("output", F.reverse("output")),
+        "vocabulary": given["vocabulary"].withColumn("token_no", len(TOKENS) - 1 - F.col("token_no")),
+    }
+    train = partial(finetune.finetune_adapter, base=inputs.model("base"), recipe=replace(SHORT, steps=1), **given)
+    first = train(store=store).first()
+    again, fresh = (train(store=folder, **{changed: others[changed]}) for folder in (store, store.child("fresh")))
+    np.testing.assert_allclose(weights_of(again), weights_of(fresh), atol=1e-9)
+    assert again.first().loss_before == pytest.approx(fresh.first().loss_before) != first.loss_before
+
+
+def test_a_trained_adapter_answers_everywhere_in_its_own_vocabulary_and_format(spark, awkward_dir, folder_with, store):
+    tables, recipe = by_hand.Tables(awkward_dir), replace(SHORT, system_prompt=" the mat ")
+    greedy = rows_of(generation.train_and_answer(spark, awkward_dir, store.folder, "base", recipe, "headers_dated"))
+    lora_a, lora_b = weights_of(store.read(finetune.ADAPTER))
+
+    def assert_greedy(question, new_ids, text, limit=256):
+        prompt_ids = tables.encode(by_hand.prompt_text(question.strip(), by_hand.PREAMBLE + "the mat"))
+        scores = partial(tables.adapted_scores, lora_a=lora_a, lora_b=lora_b)
+        tables.assert_drawn(prompt_ids, scores, new_ids, text, limit, top_k=1)
+
+    gold = tables.pairs("test")
+    assert by_key(greedy, "example_id").keys() == gold.keys()
+    for row in greedy:
+        assert_greedy(gold[row["example_id"]]["instruction"], row["new_ids"], row["response"])
+    scored = generation.evaluate_model(spark, awkward_dir, sampling=GREEDY, adapter_dir=store.folder)
+    assert dict(scored.select("example_id", "new_ids").collect()) == {r["example_id"]: r["new_ids"] for r in greedy}
+
+    bare = folder_with(token_vocab=[], chat_templates=[], adapter_weights=[])
+    requests = {request_id: (prompt, limit) for request_id, prompt, limit, _ in awkward.TABLES["prompt_requests"]}
+    answers = generation.answer_from_adapter(spark, bare, adapter_dir=store.folder, sampling=GREEDY)
+    for row in answers.where("status = 'answered'").collect():
+        assert_greedy(requests[row.request_id][0], row.new_ids, row.response, requests[row.request_id][1] or 256)
+
+    inbox, output = f"{bare}/prompt_requests*", store.child("stream").folder
+    streamed = streams.stream_answer_prompts(spark, bare, inbox, output, adapter_dir=store.folder)
+    at_once = rows_of(generation.answer_prompts(spark, bare, adapter_dir=store.folder))
+    assert_same_rows(rows_of(streamed.drop("requested_at")), at_once)
+    with pytest.raises(ValueError, match="different assistant"):
+        streams.stream_answer_prompts(spark, awkward_dir, inbox, output)
+    with pytest.raises(ValueError, match="none of the given models"):
+        generation.generate_greedy(spark, bare, "tuned", store.folder)
+    with pytest.raises(ValueError, match="no saved adapter"):
+        generation.generate_greedy(spark, bare, adapter_dir=bare)
+
+
+def test_given_weights_are_packaged_and_sampled_from(spark, data_dir, store):
+    tables, weights = by_hand.Tables(data_dir), Inputs(spark, data_dir).table("adapter_weights")
+    lora_a, lora_b = weights_of(weights)
+    requests = {row["request_id"]: row for row in stored_rows(data_dir, "prompt_requests")}
+    answers = by_key(rows_of(generation.answer_from_adapter(spark, data_dir, store.folder)), "request_id")
+    assert answers.keys() == requests.keys()
+    for key, row in sorted(answers.items())[:60]:
+        prompt, limit = requests[key]["prompt"], requests[key]["max_new_tokens"]
+        if prompt is None or (limit is not None and limit < 1):
+            assert list(row.values()) == [key, "rejected", None, None, None]
+            continue
+        assert row["prompt_ids"] == tables.encode(by_hand.prompt_text(prompt.strip(), by_hand.PREAMBLE + SYSTEM_PROMPT))
+        scores = partial(tables.adapted_scores, lora_a=lora_a, lora_b=lora_b)
+        tables.assert_drawn(row["prompt_ids"], scores, row["new_ids"], row["response"], limit or 256)
+    with pytest.raises(ValueError, match="different assistant"):
+        generation.answer_from_adapter(spark, data_dir, store.folder, sampling=Sampling(top_k=5))
+
+
 def test_an_adapted_model_picks_the_best_token_of_the_whole_vocabulary(awkward_dir, inputs):
     tables, (lora_a, lora_b) = by_hand.Tables(awkward_dir), 2 * random_weights(3)
     model = inputs.model("base").with_adapter(Adapter(lora_a, lora_b, alpha=8.0))

@@ -7,14 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests import by_hand
+from tests import awkward, by_hand
 from tests.helpers import assert_same_rows, by_key, rows_of, run_sql, stop_after_writing, stored_rows
 from tuneprep.functions.batches import Ragged
 from tuneprep.jobs import answer, evaluate
 from tuneprep.models.language import Assistant
 from tuneprep.models.sampling import choose, uniform_draws
+from tuneprep.models.tokenizers import VocabularyTokenizer
 from tuneprep.operators.generation import generate, validation_loss
 from tuneprep.operators.metrics import METRICS
 from tuneprep.plans import generation, scoring_sql
@@ -112,6 +114,25 @@ def test_answering_goes_on_after_a_stop_with_the_same_answers(inputs, store):
     assert_same_rows(rows_of(answer.answered_requests(store)), expected)
 
 
+def test_answers_of_another_assistant_or_to_other_requests_are_never_returned(spark, awkward_dir, inputs, store):
+    requests, assistant = inputs.table("prompt_requests"), inputs.assistant()
+    answer.answer_requests(requests, assistant, store)
+    with pytest.raises(ValueError, match="different assistant"):
+        generation.answer_prompts(spark, awkward_dir, store.folder, model="base")
+    changes = {
+        "tokenizer": VocabularyTokenizer(awkward.TOKENS[::-1], awkward.SPECIAL_TOKENS),
+        "sampling": Sampling(seed=1),
+        "system_prompt": "another",
+        "template": inputs.template("headers_dated"),
+    }
+    for name, value in changes.items():
+        with pytest.raises(ValueError, match="different assistant"):
+            answer.answer_requests(requests, replace(assistant, **{name: value}), store)
+    reworded = requests.withColumn("prompt", F.expr("if(request_id = 3, 'new', prompt)"))
+    with pytest.raises(PySparkException, match="different row of request_id 3;"):
+        answer.answer_requests(reworded, assistant, store)
+
+
 def test_a_users_model_can_answer_and_be_validated(spark, inputs):
     assistant = Assistant(user_model(), inputs.tokenizer(), Sampling(max_new_tokens=2), system_prompt="S")
     answers = generate(spark.range(7).withColumn("q", F.lit("q")), assistant, "q", ["id"]).drop("id", "q")
@@ -157,6 +178,15 @@ def test_only_missing_test_answers_are_generated(awkward_dir, inputs, store):
     assert_same_rows(rows_of(answer.complete_predictions(gold, predictions, never_asked(assistant), store)), completed)
 
 
+def test_later_attempts_and_another_model_replace_what_was_completed_before(inputs, store):
+    gold, predictions, assistant = inputs.gold(), inputs.table("run_predictions"), inputs.assistant()
+    earlier = predictions.where("prediction_id % 2 = 0")
+    answer.complete_predictions(gold, earlier.union(earlier.withColumn("run_id", F.lit(500))), assistant, store)
+    for number, chosen in enumerate([assistant, inputs.assistant("base")]):
+        fresh = answer.complete_predictions(gold, predictions, chosen, store.child(f"fresh-{number}"))
+        assert_same_rows(rows_of(answer.complete_predictions(gold, predictions, chosen, store)), rows_of(fresh))
+
+
 def test_a_models_results_agree_with_its_answers(spark, data_dir, store, tmp_path):
     tables = by_hand.Tables(data_dir)
     pairs = tables.pairs("test")

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.helpers import by_key, rows_of, session_setting
-from tuneprep.operators import ordering
+from tests.helpers import by_key, rows_of, session_setting, task_metrics
+from tuneprep.operators import conversations, ordering
 from tuneprep.operators.numbering import ascending, number_rows, total_before
 from tuneprep.operators.relational import for_each, instalments, key_ranges
 from tuneprep.plans import training
@@ -87,6 +87,27 @@ def test_head_and_positions_at_any_depth(spark, n):
     assert ordering.rows_at(df, [n]).select("position", "example_id").collect() == expected[n : n + 1]
 
 
+def test_a_deep_top_of_one_large_group_is_found_by_all_tasks(spark):
+    df = spark.range(60_000).selectExpr("least(id, 5) AS run", "id * 7919 % 60000 AS score")
+    with task_metrics(spark) as tasks:
+        first = ordering.first_rows(df, "run", ["score"], 1500, "place").where("run = 5").collect()
+    assert sorted(first) == [(5, score, n) for n, score in enumerate(range(1, 1501), 1)]
+    assert max(task.shuffled for task in tasks) < 60_000 / 4
+
+
+def test_one_long_chat_with_sparse_turn_numbers_is_divided_over_all_tasks(spark, inputs):
+    # The chat is made up.
+    role = "if(id % 2 = 0, 'user', 'assistant') AS role"
+    chat = spark.range(60_000).selectExpr("1L AS conv_id", "id * 5000 AS turn", role, "string(id) AS text")
+    with task_metrics(spark) as tasks:
+        pairs = conversations.pairs_from_conversations(chat).collect()
+        (labelled,) = conversations.conversation_labels(chat, inputs.tokenizer(), max_length=4096).collect()
+    assert max(task.shuffled for task in tasks) < 60_000 / 4
+    assert sorted(pairs) == [(1, 5000 * n, str(n), str(n + 1)) for n in range(0, 60_000, 2)]
+    opening = conversations.conversation_labels(chat.limit(300), inputs.tokenizer(), max_length=2000).first()
+    assert (len(labelled.input_ids), labelled.labels[:2000], labelled.truncated) == (4096, opening.labels, True)
+
+
 @pytest.mark.parametrize("block_size", [2, 100])
 @pytest.mark.parametrize("n_variants", [0, 9])
 def test_rows_meet_every_variant_however_many_there_are(spark, block_size, n_variants):
@@ -113,3 +134,11 @@ def test_key_ranges_pass_the_wanted_keys_and_little_else(spark, tmp_path, n_runs
     passed = stored.where(key_ranges(wanted, ["run_id", "step"])).collect()
     assert set(wanted.collect()) <= set(passed)
     assert len(passed) == n_passed
+
+
+@pytest.mark.parametrize("n_clusters", [3, 400])
+def test_key_ranges_leave_out_the_widest_gaps(spark, n_clusters):
+    keys = [-(2**63), 2**63 - 1, *(5000 * cluster + step for cluster in range(n_clusters) for step in (0, 9))]
+    wanted = key_ranges(spark.createDataFrame([(key,) for key in [*keys, None]], "id long"), ["id"])
+    offered = spark.createDataFrame([(key,) for key in [*keys, -(2**40), -1, 2**40]], "id long")
+    assert [row.id for row in offered.where(wanted).collect()] == keys

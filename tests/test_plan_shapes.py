@@ -6,8 +6,10 @@ from unittest import mock
 
 import pytest
 
-from tests.helpers import session_setting, side_by_side
+from tests.helpers import assert_matches_sql, executed_plans, session_setting, side_by_side
 from tuneprep import cli, runtime
+from tuneprep.operators import alignment
+from tuneprep.plans import scoring_sql
 
 TABLE_PLANS = {
     name: plan
@@ -46,7 +48,7 @@ def count_nodes(plan, pattern):
         ("marker_conflicts", 0, 1),
         ("generate_greedy", 0, 1),
         ("decode_generations", 1, 1),
-        ("pack_whole_examples", 1, 2),
+        ("pairs_from_conversations", 5, 0),
         ("max_length_sweep", 1, 1),
         ("validation_loss", 1, 2),
         ("align_predictions", 2, 0),
@@ -68,12 +70,30 @@ def test_plans_shuffle_and_call_python_no_more_than_needed(large_plan, name, shu
     assert plan.count("SinglePartition") == len(re.findall(r"Keys: \[\]\nFunctions \[\d+\]: \[partial_", plan))
 
 
-def test_numbering_packs_reuses_the_packers_shuffle(spark, awkward_dir, capsys):
-    steps = TABLE_PLANS["packed_step_plan"](spark, awkward_dir)
-    steps.collect()
-    steps.explain()
-    executed = capsys.readouterr().out.partition("Initial Plan")[0]
-    assert (executed.count("ArrowEvalPython"), executed.count("ReusedExchange")) == (1, 1)
+def node_inputs(plans, node):
+    return re.findall(rf"^\(\d+\) {node}\nInput \[\d+\]: (.*)", "\n".join(plans), re.MULTILINE)
+
+
+@pytest.mark.parametrize("name", ["packed_step_plan", "pack_whole_examples", "prepare_training_set"])
+def test_packing_tokenizes_once_and_sends_no_token_to_the_packer(spark, awkward_dir, name):
+    with executed_plans(spark) as plans:
+        TABLE_PLANS[name](spark, awkward_dir).collect()
+    for step in ("ArrowEvalPython", "FlatMapGroupsInArrow"):
+        assert sum(re.split(r"Initial Plan|\n\n", plan)[0].count(step) for plan in plans) == 1
+    tokens = re.compile("input_ids|labels")
+    assert not any(map(tokens.search, node_inputs(plans, "FlatMapGroupsInArrow")))
+    assert any(map(tokens.search, node_inputs(plans, "Exchange"))) == (name != "packed_step_plan")
+
+
+def test_a_gold_answer_is_repeated_per_run_only_after_its_shuffle(large_plan):
+    tree = large_plan("align_predictions").partition("\n\n")[0]
+    assert re.findall("Generate|Join|Exchange", tree) == ["Generate", "Join", "Exchange", "Exchange"]
+
+
+def test_very_many_runs_are_aligned_alike(spark, awkward_dir):
+    with mock.patch.object(alignment, "MAX_RUNS_PER_ROW", 2):
+        aligned = TABLE_PLANS["align_predictions"](spark, awkward_dir)
+    assert_matches_sql(aligned, awkward_dir, scoring_sql.ALIGNED_PREDICTIONS)
 
 
 def test_filters_and_column_choices_reach_the_scans(large_plan):

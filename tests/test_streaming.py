@@ -4,17 +4,25 @@ import math
 import random
 from collections import defaultdict
 from functools import partialmethod
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, stop_after_writing
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    session_setting,
+    stop_after_writing,
+    task_metrics,
+)
 from tuneprep import streaming
 from tuneprep.jobs import monitor, scores
 from tuneprep.plans import dataset_sql, generation, runs_sql, scoring, scoring_sql, streams, tokens_sql
 from tuneprep.sources.store import Store
-from tuneprep.sources.tables import read_arrivals
+from tuneprep.sources.tables import SCHEMAS, read_arrivals
 
 
 @pytest.fixture
@@ -42,7 +50,7 @@ def bumpy_run(spark, tmp_path, monkeypatch):
 
 
 def test_prepared_examples(bumpy_run, awkward_dir):
-    examples = bumpy_run(streams.stream_prepare_examples, "dataset_lines", "examples", awkward_dir)
+    examples = bumpy_run(streams.stream_prepare_examples, "dataset_lines", "lines", awkward_dir)
     capped = tokens_sql.capped(f"FROM ({dataset_sql.VALIDATED_LINES}) WHERE status = 'ok'", "line_id")
     assert_matches_sql(examples, awkward_dir, f"SELECT * EXCLUDE (full_length, n_supervised) FROM ({capped})")
 
@@ -96,16 +104,54 @@ def test_a_polling_stream_publishes_after_each_batch(spark, store, tmp_path):
 
 
 def test_pair_scores_keep_the_latest_attempt_in_any_delivery_order(spark, awkward_dir, inputs, store):
-    gold, predictions = inputs.gold(), inputs.table("run_predictions")
-    scores.upsert_pair_scores(predictions.where("prediction_id % 3 = 2"), gold, store)
+    predictions = inputs.table("run_predictions")
+    scores.pin_gold(inputs.gold(), store, bucket_rows=5)
+    scores.upsert_pair_scores(predictions.where("prediction_id % 3 = 2"), store)
     before = rows_of(store.read(scores.PAIR_SCORES))
     with stop_after_writing("scores"):
-        scores.upsert_pair_scores(predictions, gold, store)
+        scores.upsert_pair_scores(predictions, store)
     assert_same_rows(rows_of(store.read(scores.PAIR_SCORES)), before)
 
     for remainder in (0, 1):
-        scores.upsert_pair_scores(predictions.where(f"prediction_id % 3 = {remainder}"), gold, store)
+        scores.upsert_pair_scores(predictions.where(f"prediction_id % 3 = {remainder}"), store)
     final = scoring.upsert_pair_scores(spark, awkward_dir, store.folder)
     latest = f"SELECT * EXCLUDE (prediction, reference) FROM pairs NATURAL JOIN ({scoring_sql.PAIR_ROUGE})"
     assert_matches_sql(final, awkward_dir, scoring_sql.over(scoring_sql.ATTEMPTED_PAIRS, latest))
     assert spark.read.parquet(store.paths(scores.PAIR_SCORES)[-1]).isEmpty()
+
+
+def test_scores_against_other_gold_answers_are_refused(spark, awkward_dir, folder_with, store):
+    scoring.upsert_pair_scores(spark, awkward_dir, store.folder)
+    with mock.patch.object(scores, "content_digest", side_effect=AssertionError("the same files were read again")):
+        scoring.upsert_pair_scores(spark, awkward_dir, store.folder)
+    with pytest.raises(ValueError, match="different dataset"):
+        scoring.upsert_pair_scores(spark, folder_with(qa_pairs=awkward.PAIRS[::2]), store.folder)
+
+
+@pytest.mark.parametrize("apply", [scores.upsert_pair_scores, scores.update_scorecards])
+def test_a_small_delivery_reads_only_the_gold_buckets_that_it_touches(spark, store, apply):
+    gold = spark.range(40_000).selectExpr("id AS example_id", "'the cat' AS reference")
+    scores.pin_gold(gold, store, bucket_rows=1000)
+    attempts = [(number, 1, number, "the cat", awkward.START) for number in (39_998, 39_999, 7)]
+    with task_metrics(spark) as tasks:
+        apply(spark.createDataFrame(attempts, SCHEMAS["run_predictions"]), store)
+    assert sum(task.scanned for task in tasks) < 4000
+    stored = store.read(scores.PAIR_SCORES).unionByName(store.read(scores.PAIR_TERMS), allowMissingColumns=True)
+    assert sorted(stored.select("example_id", "rougeL").collect()) == [(7, 1), (39_998, 1), (39_999, 1)]
+
+
+def test_a_late_record_costs_its_own_bucket_and_hour_and_not_the_history_since(spark, store):
+    def records(ids):
+        logged_at = "timestampadd(HOUR, id div 1000, timestamp_ntz'2025-01-01') AS logged_at"
+        values = "1L AS run_id", "'train' AS split", "1 AS step", "1D AS loss_sum", "2 AS n_tokens"
+        return ids.selectExpr("id AS record_id", logged_at, *values)
+
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", 2000):
+        monitor.update_progress(records(spark.range(60_000).where("id != 7")), store)
+    with task_metrics(spark) as tasks:
+        monitor.update_progress(records(spark.range(59_990, 60_010).union(spark.range(7, 9))), store)
+    assert sum(task.scanned for task in tasks) < 6000
+
+    upserted = spark.read.parquet(store.paths(monitor.PROGRESS)[-1]).orderBy("hour_start")
+    assert [row.n_records for row in upserted.collect()] == [1000, 10]
+    assert sorted(row.n_records for row in store.read(monitor.PROGRESS).collect()) == [10] + [1000] * 60

@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in _parameters(plan):
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, type=_SIMPLE_TYPES[parameter.annotation])
             else:
                 _add_option(command, parameter.name, parameter.default, parameter.annotation)
         command.add_argument("--save", metavar="FOLDER", help="write the rows as Parquet instead of showing a few")

@@ -51,3 +51,20 @@ def write_text(spark: SparkSession, path: str, text: str = "", overwrite: bool =
     files, location = resolve(spark, path)
     with closing(files.create(location, overwrite)) as stream:
         stream.write(text.encode())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file, of which no reader ever sees only a part."""
+    write_text(spark, f"{path}.draft", text, overwrite=True)
+    files, draft = resolve(spark, f"{path}.draft")
+    if not files.rename(draft, resolve(spark, path)[1]):
+        raise OSError(f"cannot create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 file, or None if it does not exist."""
+    files, location = resolve(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -1,4 +1,7 @@
-"""Generation jobs. Answers are the costly part, so each job stores them in instalments and never redoes one."""
+"""Generation jobs. Answers are the costly part, so each job stores them in instalments and never redoes one.
+
+A stored answer is used again only for the same question, weights, vocabulary and settings.
+"""
 
 from __future__ import annotations
 
@@ -7,53 +10,69 @@ from pyspark.sql import functions as F
 
 from tuneprep.functions.sql import with_formulas
 from tuneprep.models.language import Assistant
-from tuneprep.operators.alignment import PAIR_KEY, expected_answers, latest_attempts
+from tuneprep.operators.alignment import PAIR_KEY, align_predictions, expected_answers
 from tuneprep.operators.generation import generate
 from tuneprep.operators.relational import INSTALMENT_ROWS_PER_TASK, instalments, union_all
+from tuneprep.runtime import cached
 from tuneprep.sources.store import Store, Table
 from tuneprep.sources.tables import SCHEMAS
 
 ANSWERS = Table(
-    "answers", "request_id long, requested_at timestamp_ntz, prompt_tokens int, new_ids array<int>, response string"
+    "answers",
+    "request_id long, requested_at timestamp_ntz, prompt_tokens int, new_ids array<int>, response string, digest long",
 )
-REJECTED = Table("quarantine", SCHEMAS["prompt_requests"] + ", reason string")
+ANSWERS_WITH_PROMPTS = Table(ANSWERS.name, ANSWERS.schema + ", prompt_ids array<int>")
+REJECTED = Table("quarantine", SCHEMAS["prompt_requests"] + ", reason string, digest long")
 TEST_ANSWERS = Table(
     "predictions",
     "example_id long, question_hash long, new_ids array<int>, prediction string, finish_reason string",
 )
 COMPLETED = Table(
     "predictions",
-    "run_id long, example_id long, origin string, prediction_id long, new_ids array<int>, prediction string",
+    "run_id long, example_id long, origin string, prediction_id long, new_ids array<int>, prediction string, "
+    "digest long",
+    key=PAIR_KEY,
 )
 
 
 def answer_requests(
-    requests: DataFrame, assistant: Assistant, store: Store, rows_per_task: int = INSTALMENT_ROWS_PER_TASK
+    requests: DataFrame,
+    assistant: Assistant,
+    store: Store,
+    table: Table = ANSWERS,
+    rows_per_task: int = INSTALMENT_ROWS_PER_TASK,
 ) -> None:
-    """Add every request that is not stored yet to ``ANSWERS`` or, with the reason, to ``REJECTED``."""
+    """Add every request that is not stored yet to ``table`` or, with the reason, to ``REJECTED``.
+
+    A store that holds another assistant's answers, or another request under one of the ids, is refused.
+    """
+    claim_answers(store, assistant, table)
     reason = F.when(F.col("prompt").isNull(), "null_prompt").when(F.col("max_new_tokens") < 1, "limit_below_one")
-    pending = store.unseen(requests, ["request_id"], ANSWERS, REJECTED).withColumn("reason", reason)
+    pending = store.unseen(requests, "request_id", table, REJECTED).withColumn("reason", reason)
+    options = {"limit": "max_new_tokens", "keep_prompt": "prompt_ids" in table.columns}
     for part in instalments(pending, ["request_id"], rows_per_task):
         accepted = part.where(F.col("reason").isNull())
         with store.commit() as commit:
-            commit.write(ANSWERS, generate(accepted, assistant, "prompt", ["request_id"], limit="max_new_tokens"))
+            commit.write(table, generate(accepted, assistant, "prompt", ["request_id"], **options))
             commit.write(REJECTED, part.where(F.col("reason").isNotNull()))
 
 
-def answered_requests(store: Store) -> DataFrame:
+def claim_answers(store: Store, assistant: Assistant, table: Table = ANSWERS) -> None:
+    """Reserve a store for one assistant's answers."""
+    store.claim("assistant", assistant.fingerprint)
+    store.claim("schema", table.schema)
+
+
+def answered_requests(store: Store, table: Table = ANSWERS) -> DataFrame:
     """Every stored request with its ``status`` and, if it was answered, its answer."""
-    answered = store.read(ANSWERS).withColumn("status", F.lit("answered"))
+    answered = store.read(table).withColumn("status", F.lit("answered"))
     rejected = store.read(REJECTED).withColumn("status", F.lit("rejected"))
-    return union_all([answered, rejected]).select(
-        "request_id", "requested_at", "status", "prompt_tokens", "new_ids", "response"
-    )
+    request_id, requested_at, *answer = table.columns
+    return union_all([answered, rejected]).select(request_id, requested_at, "status", *answer).drop("digest")
 
 
 def answer_gold_pairs(gold: DataFrame, assistant: Assistant, store: Store) -> DataFrame:
-    """The gold pairs with the assistant's stored ``prediction``, generating only those that it lacks.
-
-    An answer is reused only for the same question, weights and settings.
-    """
+    """The gold pairs with the assistant's stored ``prediction``, generating only those that it lacks."""
     saved = store.child(f"answers/{assistant.fingerprint}")
     keys = ["example_id", "question_hash"]
     questions = gold.withColumn("question_hash", F.xxhash64("instruction"))
@@ -66,22 +85,24 @@ def answer_gold_pairs(gold: DataFrame, assistant: Assistant, store: Store) -> Da
 
 
 def complete_predictions(gold: DataFrame, predictions: DataFrame, assistant: Assistant, store: Store) -> DataFrame:
-    """Give every run an answer to every gold pair, and return the ``COMPLETED`` table.
+    """Give every run an answer to every gold pair in the ``COMPLETED`` table, and return those rows of it.
 
-    Saved answers are copied with ``origin`` saved; the assistant writes the others, with origin new. Whatever
-    the table already holds stays as it is.
+    Saved answers are copied with ``origin`` saved; the assistant writes the others, with origin new. Each stored
+    row keeps a digest of what it came from, and is replaced once a later attempt, the question or the assistant
+    makes that differ.
     """
-
-    def unstored(pairs: DataFrame) -> DataFrame:
-        return pairs.join(store.read(COMPLETED), list(PAIR_KEY), "left_anti")
-
-    saved = unstored(latest_attempts(predictions).where("prediction IS NOT NULL")).join(gold, "example_id", "left_semi")
-    with store.commit() as commit:
-        commit.write(COMPLETED, with_formulas(saved, origin="'saved'", new_ids="CAST(NULL AS array<int>)"))
-
-    missing = unstored(expected_answers(gold.select("example_id", "instruction"), predictions))
-    for part in instalments(missing, PAIR_KEY):
-        new = generate(part, assistant, "instruction", PAIR_KEY).withColumnRenamed("response", "prediction")
+    source = F.when(F.col("missing"), F.xxhash64(F.lit(assistant.fingerprint), "instruction"))
+    wanted = align_predictions(gold.select("example_id", "instruction"), predictions).withColumn(
+        "digest", source.otherwise(F.xxhash64("prediction_id", "prediction"))
+    )
+    outdated = wanted.join(store.read(COMPLETED), [*PAIR_KEY, "digest"], "left_anti")
+    with cached(with_formulas(outdated, instruction="if(missing, instruction, NULL)")) as pending:
+        saved = pending.where("NOT missing")
         with store.commit() as commit:
-            commit.write(COMPLETED, with_formulas(new, origin="'new'", prediction_id="CAST(NULL AS long)"))
-    return store.read(COMPLETED)
+            commit.write(COMPLETED, with_formulas(saved, origin="'saved'", new_ids="CAST(NULL AS array<int>)"))
+        for part in instalments(pending.where("missing").select(*PAIR_KEY, "instruction", "digest"), PAIR_KEY):
+            new = generate(part, assistant, "instruction", PAIR_KEY).withColumnRenamed("response", "prediction")
+            with store.commit() as commit:
+                commit.write(COMPLETED, with_formulas(new, origin="'new'", prediction_id="CAST(NULL AS long)"))
+    current = expected_answers(gold.select("example_id"), predictions)
+    return store.read(COMPLETED).join(current, list(PAIR_KEY), "left_semi").drop("digest")

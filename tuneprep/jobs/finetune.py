@@ -14,24 +14,31 @@ from pyspark.sql import functions as F
 from tuneprep.functions.batches import Ragged
 from tuneprep.models.adapter import Adapter
 from tuneprep.models.language import TableModel
+from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.dataset import complete_pairs
 from tuneprep.operators.generation import validation_loss
+from tuneprep.operators.relational import content_digest
 from tuneprep.operators.tokens import training_examples
 from tuneprep.operators.training import adapter_gradients, shard_sums, transition_sums
 from tuneprep.runtime import collect_bounded, materialize, spread
-from tuneprep.settings import MAX_LENGTH, SEED, SYSTEM_PROMPT, TRAIN, VALIDATION, require_positive
+from tuneprep.settings import (
+    ADAPTER_ALPHA,
+    DEFAULT_TEMPLATE,
+    MAX_LENGTH,
+    SEED,
+    SYSTEM_PROMPT,
+    TRAIN,
+    VALIDATION,
+    ChatTemplate,
+    require_positive,
+)
+from tuneprep.sources.adapters import ADAPTER, WEIGHT_COLUMNS, save_adapter
 from tuneprep.sources.models import MAX_VOCABULARY, by_token, load_tokenizer, matrix
 from tuneprep.sources.store import Store, Table
-from tuneprep.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-ADAPTER = Table(
-    "adapter",
-    "token_no long, lora_a array<double>, lora_b array<double>, alpha double, loss_before double, loss_after double",
-)
-VOCABULARY = Table("vocabulary", SCHEMAS["token_vocab"])
-CHECKPOINT = Table("state", ADAPTER.schema + ", step int, momentum array<double>, variance array<double>", whole=True)
+CHECKPOINT = Table("state", WEIGHT_COLUMNS + ", step int, momentum array<double>, variance array<double>", whole=True)
 TRAINING_LOG = Table("log", "step int, train_loss double, validation_loss double", format="json")
 
 
@@ -43,7 +50,7 @@ class Recipe:
     """
 
     rank: int = 16
-    alpha: float = 32.0
+    alpha: float = ADAPTER_ALPHA
     steps: int = 8
     checkpoint_every: int = 4
     learning_rate: float = 0.2
@@ -106,36 +113,48 @@ def _token_rows(df: DataFrame, what: str) -> pa.Table:
     return by_token(collect_bounded(df.drop("loss_before", "loss_after"), MAX_VOCABULARY, what), "token_no", what)
 
 
-def checkpoint_store(store: Store, base: TableModel, recipe: Recipe = DEFAULT_RECIPE) -> Store:
-    """Where the ``CHECKPOINT`` and ``TRAINING_LOG`` of one base model and recipe are kept."""
-    return store.child("checkpoints/" + hashlib.sha256(f"{base.fingerprint} {recipe}".encode()).hexdigest()[:16])
+def checkpoint_store(
+    store: Store,
+    pairs: DataFrame,
+    tokenizer: Tokenizer,
+    base: TableModel,
+    recipe: Recipe = DEFAULT_RECIPE,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+) -> Store:
+    """Where the ``CHECKPOINT`` and ``TRAINING_LOG`` are kept: in a place of their own for all that they depend on."""
+    used = complete_pairs(pairs, TRAIN, VALIDATION).select("split", "instruction", "output")
+    parts = (content_digest(used), tokenizer.fingerprint, base.fingerprint, recipe, template)
+    return store.child("checkpoints/" + hashlib.sha256(repr(parts).encode()).hexdigest()[:16])
 
 
 def finetune_adapter(
-    pairs: DataFrame, vocabulary: DataFrame, base: TableModel, store: Store, recipe: Recipe = DEFAULT_RECIPE
+    pairs: DataFrame,
+    vocabulary: DataFrame,
+    base: TableModel,
+    store: Store,
+    recipe: Recipe = DEFAULT_RECIPE,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
 ) -> DataFrame:
-    """Train on the train pairs' answers, save the ``ADAPTER`` with its ``VOCABULARY``, and return the adapter.
+    """Train on the train pairs' answers, save the adapter with its vocabulary and chat format, and return it.
 
-    The validation pairs are only scored, at each checkpoint. A store that holds a checkpoint of the same base
-    model and recipe is continued from there, so use a new store for new data.
+    The validation pairs are only scored, at each checkpoint. Training goes on from a checkpoint only if the pairs,
+    the vocabulary, the base model and all settings are the same; otherwise it starts anew.
     """
-    checkpoints = checkpoint_store(store, base, recipe)
+    tokenizer = load_tokenizer(vocabulary)
+    checkpoints = checkpoint_store(store, pairs, tokenizer, base, recipe, template)
     resumed = checkpoints.paths(CHECKPOINT)
     state = _State.load(checkpoints.read(CHECKPOINT)) if resumed else _State.initial(base.size, recipe)
     if state.step < recipe.steps:
-        tokenizer = load_tokenizer(vocabulary)
         train, held_out = (
             spread(complete_pairs(pairs, split), "example_id").transform(
-                training_examples, tokenizer, recipe.system_prompt, max_length=recipe.max_length
+                training_examples, tokenizer, recipe.system_prompt, template, recipe.max_length
             )
             for split in (TRAIN, VALIDATION)
         )
         _train(state, train, materialize(held_out.select("input_ids", "labels")), base, checkpoints, recipe)
 
-    with store.commit(replace=True) as commit:
-        commit.write(ADAPTER, checkpoints.read(CHECKPOINT))
-        commit.write(VOCABULARY, vocabulary)
-    return store.read(ADAPTER)
+    save_adapter(store, checkpoints.read(CHECKPOINT), vocabulary, base, recipe.system_prompt, template)
+    return store.read(ADAPTER).drop("base_fingerprint")
 
 
 def _train(
@@ -143,13 +162,17 @@ def _train(
 ) -> None:
     """Take the recipe's remaining steps; the last one always ends in a checkpoint."""
     shards = shard_sums(transition_sums(train, base), base.size)
-    train_losses = {}
+    train_losses, held_out_losses = {}, {}
     while state.step < recipe.steps:
         state, loss = _train_step(shards, state, recipe)
         train_losses[state.step] = loss
         logger.info("step %d of %d: training loss %.4f", state.step, recipe.steps, loss)
         if state.step % recipe.checkpoint_every == 0 or state.step == recipe.steps:
-            _save_checkpoint(checkpoints, state, train_losses, held_out, base, recipe)
+            models = {"loss_after": base.with_adapter(state.adapter(recipe))}
+            if not held_out_losses:
+                models["loss_before"] = base
+            held_out_losses.update(validation_loss(held_out, models).select("model_name", "mean_loss").collect())
+            _save_checkpoint(checkpoints, state, train_losses, held_out_losses, recipe)
             train_losses = {}
 
 
@@ -162,15 +185,8 @@ def _train_step(shards: DataFrame, state: _State, recipe: Recipe) -> tuple[_Stat
 
 
 def _save_checkpoint(
-    checkpoints: Store,
-    state: _State,
-    train_losses: dict[int, float],
-    held_out: DataFrame,
-    base: TableModel,
-    recipe: Recipe,
+    checkpoints: Store, state: _State, train_losses: dict[int, float], losses: dict[str, float], recipe: Recipe
 ) -> None:
-    models = {"loss_before": base, "loss_after": base.with_adapter(state.adapter(recipe))}
-    losses = dict(validation_loss(held_out, models).select("model_name", "mean_loss").collect())
     logger.info("step %d: validation loss %s, down from %s", state.step, losses["loss_after"], losses["loss_before"])
 
     figures = {name: F.lit(value).cast("double") for name, value in {"alpha": recipe.alpha, **losses}.items()}
@@ -181,9 +197,3 @@ def _save_checkpoint(
     with checkpoints.commit() as commit:
         commit.write(CHECKPOINT, state.to_frame(checkpoints.spark).withColumns(figures).coalesce(1))
         commit.write(TRAINING_LOG, log.coalesce(1))
-
-
-def load_adapter(store: Store) -> Adapter:
-    """The adapter that ``finetune_adapter`` saved, ready for ``TableModel.with_adapter``."""
-    rows = _token_rows(store.read(ADAPTER), "the saved adapter")
-    return Adapter(matrix(rows["lora_a"]), matrix(rows["lora_b"]), rows["alpha"][0].as_py())

@@ -2,73 +2,73 @@
 
 from __future__ import annotations
 
-import math
-import posixpath
-import re
 from collections.abc import Callable
-from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneprep.filesystem import input_files
 from tuneprep.functions.sql import with_formulas
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.chat import render_training_text, training_messages
 from tuneprep.operators.lines import OK, validate_lines
 from tuneprep.operators.relational import union_all
 from tuneprep.operators.tokens import training_examples
-from tuneprep.runtime import SMALL_TASK_ROWS, cached
+from tuneprep.runtime import cached
 from tuneprep.settings import DEFAULT_TEMPLATE, MAX_LENGTH, SYSTEM_PROMPT, ChatTemplate
 from tuneprep.sources.store import Commit, Store, Table
 
-PAIRS = Table("pairs", "line_id long, instruction string, output string, split string", partition_by=["split"])
-EXAMPLES = Table(
-    "examples",
-    "line_id long, input_ids array<int>, labels array<int>, truncated boolean, split string",
-    partition_by=["split"],
-)
+BAD_LINES = Table("quarantine", "line_id long, file_path string, line string, split string, reason string")
 CHAT_SHARDS = Table(
     "chat",
     "line_id long, instruction string, output string, text string, split string",
     partition_by=["split"],
     format="json",
 )
-BAD_LINES = Table("quarantine", "line_id long, file_path string, line string, split string, reason string")
 
 SHARD_ROWS = 100_000
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    """The validated lines, with the raw text kept only where it will be quarantined."""
-    return with_formulas(validate_lines(lines), line=f"if(status = '{OK}', NULL, line)")
+def _outcome(name: str, columns: str) -> Table:
+    return Table("lines", f"line_id long, {columns}, digest long, split string", partition_by=["split"], outcome=name)
+
 
+PAIRS = _outcome("pairs", "instruction string, output string")
+EXAMPLES = _outcome("examples", "input_ids array<int>, labels array<int>, truncated boolean")
+QUARANTINED = _outcome("quarantine", "file_path string, line string, reason string")
 
-def _quarantine(checked: DataFrame, commit: Commit) -> DataFrame:
-    """Write the bad lines away and return the good ones."""
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """The validated lines, with the ``reason``, the file and the raw text only where they will be quarantined."""
+    sources = {"reason": "status", "file_path": "file_path", "line": "line"}
+    formulas = {name: f"if(status = '{OK}', NULL, {source})" for name, source in sources.items()}
+    return with_formulas(validate_lines(lines), **formulas)
+
+
+def quarantine(checked: DataFrame, commit: Commit) -> DataFrame:
+    """Write the bad lines away to ``BAD_LINES`` and return the good ones."""
     is_ok = F.col("status") == OK
-    commit.write(BAD_LINES, checked.where(~is_ok).withColumnRenamed("status", "reason").hint("rebalance"))
+    commit.write(BAD_LINES, checked.where(~is_ok).hint("rebalance"))
     return checked.where(is_ok)
 
 
 def _add_lines(lines: DataFrame, store: Store, table: Table, convert: Callable[[DataFrame], DataFrame]) -> None:
-    fresh = store.unseen(lines.select("line_id", "file_path", "line"), ["line_id"], table, BAD_LINES)
-    with cached(_checked(fresh)) as checked:
-        if n_files := math.ceil(checked.count() / SMALL_TASK_ROWS):
-            with store.commit() as commit:
-                commit.write(table, convert(_quarantine(checked, commit).coalesce(n_files)))
+    """Good and bad lines are parsed, converted and written in the same pass."""
+    fresh = store.unseen(lines.select("line_id", "file_path", "line"), "line_id", table, QUARANTINED)
+    outcome = F.when(F.col("status") == OK, table.outcome).otherwise(QUARANTINED.outcome)
+    rows = convert(checked_lines(fresh)).withColumn("outcome", outcome)
+    with store.commit() as commit:
+        commit.write_by_outcome([table, QUARANTINED], rows.sortWithinPartitions("outcome", "split", "line_id"))
 
 
 def ingest_lines(lines: DataFrame, store: Store) -> None:
-    """Add every line that is not stored yet to ``PAIRS`` or, with the reason, to ``BAD_LINES``."""
+    """Add every line that is not stored yet to ``PAIRS`` or, with the reason, to ``QUARANTINED``."""
     _add_lines(lines, store, PAIRS, lambda pairs: pairs)
 
 
 def ingested_lines(store: Store) -> DataFrame:
     """Every stored line with its ``status``, from both tables."""
     good = store.read(PAIRS).withColumn("status", F.lit(OK))
-    bad = store.read(BAD_LINES).withColumnRenamed("reason", "status")
+    bad = store.read(QUARANTINED).withColumnRenamed("reason", "status")
     return union_all([good, bad]).select("line_id", "split", "status", "instruction", "output")
 
 
@@ -80,7 +80,8 @@ def prepare_lines(
     template: ChatTemplate = DEFAULT_TEMPLATE,
     max_length: int = MAX_LENGTH,
 ) -> None:
-    """Add every line that is not stored yet to ``EXAMPLES``, labelled and capped, or to ``BAD_LINES``."""
+    """Add every line that is not stored yet to ``EXAMPLES``, labelled and capped, or to ``QUARANTINED``."""
+    store.claim("format", (tokenizer.fingerprint, system_prompt, template, max_length))
     settings = tokenizer, system_prompt, template, max_length
     _add_lines(lines, store, EXAMPLES, lambda pairs: training_examples(pairs, *settings))
 
@@ -94,24 +95,19 @@ def export_chat_dataset(
 ) -> None:
     """Replace the export: the good lines with their chat text, as JSON Lines shards per split in line order."""
     distinct = lines.select("line_id", "file_path", "line").dropDuplicates(["line_id"])
-    with cached(_checked(distinct)) as checked, store.commit(replace=True) as commit:
-        in_order = _quarantine(checked, commit).orderBy("split", "line_id")
+    with cached(checked_lines(distinct)) as checked, store.commit(replace=True) as commit:
+        in_order = quarantine(checked, commit).orderBy("split", "line_id")
         texts = render_training_text(training_messages(in_order, system_prompt), template)
         commit.write(CHAT_SHARDS, texts, maxRecordsPerFile=shard_rows)
 
 
-def _shard_order(uri: str) -> tuple[str, int, int]:
-    """A file's folder and its place there: Spark numbers files by task and then within the task."""
-    folder, task, piece = re.fullmatch(r"(.*)/part-(\d+)-.*c(\d+)\.json", uri).groups()
-    return folder, int(task), int(piece)
-
-
 def exported_lines(store: Store) -> DataFrame:
     """The export read back, with the number of the ``shard`` that each line lies in."""
-    rows = store.read(CHAT_SHARDS).withColumn("file", F.input_file_name())
-    folders = groupby(sorted(input_files(rows), key=_shard_order), key=posixpath.dirname)
-    numbered = [{"file": file, "shard": shard} for _, files in folders for shard, file in enumerate(files)]
-    shards = pa.Table.from_pylist(numbered, pa.schema({"file": pa.string(), "shard": pa.int32()}))
-    return rows.join(store.spark.createDataFrame(shards), "file", "left").select(
-        "line_id", "split", "shard", "instruction", "output", "text"
-    )
+    # Spark numbers a folder's files by task and then within the task. Only their names are read for that.
+    task, piece = (F.regexp_extract("file", r"/part-(\d+)-[^/]*c(\d+)\.json$", group).cast("int") for group in (1, 2))
+    in_folder = Window.partitionBy(F.regexp_replace("file", "[^/]*$", "")).orderBy(task, piece)
+    within_export = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+    files = store.spark.read.format("binaryFile").load(store.paths(CHAT_SHARDS)).select(within_export)
+    shards = files.withColumn("shard", F.row_number().over(in_folder) - 1)
+    rows = store.read(CHAT_SHARDS).select("*", within_export)
+    return rows.join(shards, "file", "left").select("line_id", "split", "shard", "instruction", "output", "text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tuneprep.functions.sql import named
 from tuneprep.operators.dataset import select_split
@@ -13,6 +14,7 @@ from tuneprep.settings import DEFAULT_SCHEDULE, TRAIN, Schedule
 from tuneprep.sources.store import Store, Table
 
 POINT_KEY = ("run_id", "end_step")
+HOUR_KEY = ("run_id", "hour_start")
 
 CURVE_RECORDS = Table(
     "records",
@@ -25,12 +27,13 @@ CURVE = Table(
     key=POINT_KEY,
 )
 COUNTED_RECORDS = Table(
-    "counted", "record_id long, run_id long, step int, loss_sum double, n_tokens int, logged_at timestamp_ntz"
+    "counted",
+    "record_id long, run_id long, step int, loss_sum double, n_tokens int, logged_at timestamp_ntz, digest long",
 )
 PROGRESS = Table(
     "progress",
     "run_id long, hour_start timestamp_ntz, n_records long, n_tokens long, max_step int, n_broken long",
-    whole=True,
+    key=HOUR_KEY,
 )
 
 
@@ -51,13 +54,19 @@ def update_loss_curve(delivery: DataFrame, store: Store, schedule: Schedule = DE
 
 
 def update_progress(delivery: DataFrame, store: Store) -> None:
-    """Add a delivery's train records to the hours of ``PROGRESS``, leaving out those counted before."""
-    arrived = select_split(delivery, TRAIN).select(*COUNTED_RECORDS.columns)
-    fresh = store.unseen(arrived, ["record_id"], COUNTED_RECORDS)
+    """Upsert the hours of ``PROGRESS`` that a delivery's train records add to, leaving out those counted before.
+
+    Of the earlier records, only the id buckets that the delivery touches are read.
+    """
+    arrived = select_split(delivery, TRAIN).select([name for name in COUNTED_RECORDS.columns if name != "digest"])
+    fresh = store.unseen(arrived, "record_id", COUNTED_RECORDS)
     combined = named(
         n_records="sum(n_records)", n_tokens="sum(n_tokens)", max_step="max(max_step)", n_broken="sum(n_broken)"
     )
     with store.commit() as commit:
         commit.write(COUNTED_RECORDS, fresh.sortWithinPartitions("record_id"))
-        hours = hourly_progress(commit.written(COUNTED_RECORDS)).unionByName(store.read(PROGRESS))
-        commit.write(PROGRESS, hours.groupBy("run_id", "hour_start").agg(*combined))
+        added = broadcast_if_small(hourly_progress(commit.written(COUNTED_RECORDS)))
+        first, last = added.selectExpr("string(min(hour_start))", "string(max(hour_start))").first()
+        near = F.col("hour_start").between(*(F.lit(hour).cast("timestamp_ntz") for hour in (first, last)))
+        earlier = store.read(PROGRESS).where(near).join(added, list(HOUR_KEY), "left_semi")
+        commit.write(PROGRESS, added.unionByName(earlier).groupBy(*HOUR_KEY).agg(*combined))

@@ -1,43 +1,54 @@
-"""The data side of a training run: the packed training set, and the feed that follows a stop."""
+"""The data side of a training run: the packed training set, and the feeds that follow a stop."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneprep.jobs.ingest import BAD_LINES, checked_lines, quarantine
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.operators.dataset import complete_pairs, is_complete, select_split
+from tuneprep.operators.lines import OK
 from tuneprep.operators.ordering import assign_batches, epoch_order, rows_after_checkpoint
-from tuneprep.operators.packing import pack_sequences, pack_summary, shuffle_packs
+from tuneprep.operators.packing import pack_shuffled, pack_summary, unpack
+from tuneprep.operators.relational import union_all
 from tuneprep.operators.tokens import training_examples
-from tuneprep.runtime import spread
+from tuneprep.runtime import spread, stage, task_count
 from tuneprep.settings import (
     DEFAULT_SCHEDULE,
     DEFAULT_TEMPLATE,
     MAX_LENGTH,
     SEED,
     SYSTEM_PROMPT,
+    TEST,
     TRAIN,
     VALIDATION,
     ChatTemplate,
     Schedule,
 )
-from tuneprep.sources.sinks import write_training_set
-from tuneprep.sources.store import Store, Table
+from tuneprep.sources.sinks import TRAINING_SET, write_chat_format, write_training_set
+from tuneprep.sources.store import Commit, Store, Table
 from tuneprep.sources.tables import SCHEMAS, require_columns
 
 INCOMPLETE_PAIRS = Table("quarantine", SCHEMAS["qa_pairs"] + ", reason string")
 PACK_REPORT = Table(
     "report", "split string, n_examples long, n_packs long, n_tokens long, fill_ratio double", format="json"
 )
+TEST_PAIRS = Table("test_pairs", SCHEMAS["qa_pairs"])
 FEED = Table(
     "feed",
     "position long, example_id long, micro_batch long, step long, checkpoint_step long, "
     "instruction string, output string",
 )
+PACKED_FEED = Table(
+    "feed",
+    f"epoch_packs long, checkpoint_step long, micro_batch long, step long, {TRAINING_SET.schema}",
+    partition_by=TRAINING_SET.partition_by,
+)
 
 
 def prepare_training_set(
@@ -53,19 +64,85 @@ def prepare_training_set(
 ) -> DataFrame:
     """Replace the store's training set by the packed and shuffled train and validation pairs; return the packs.
 
-    The packs, the ``INCOMPLETE_PAIRS`` and the ``PACK_REPORT`` are published together or not at all.
+    The packs, their chat format, the ``INCOMPLETE_PAIRS`` and the ``PACK_REPORT`` are published together or not at all.
     """
     require_columns(pairs, SCHEMAS["qa_pairs"], "the table of pairs")
     pairs = select_split(pairs, TRAIN, VALIDATION)
     reason = F.when(F.col("instruction").isNull(), "null_instruction").otherwise("null_output")
     usable = spread(complete_pairs(pairs), "example_id")
     examples = training_examples(usable, tokenizer, system_prompt, template, max_length)
-    packs = shuffle_packs(pack_sequences(examples, max_length, packing), seed)
+    packs = pack_shuffled(examples, max_length, packing, seed)
 
     with store.commit(replace=True) as commit:
         commit.write(INCOMPLETE_PAIRS, pairs.where(~is_complete()).withColumn("reason", reason).hint("rebalance"))
-        table = write_training_set(packs, commit, file_format)
-        commit.write(PACK_REPORT, pack_summary(commit.written(table), max_length))
+        write_chat_format(commit, system_prompt, template)
+        table = _write_packs(packs, commit, max_length, file_format)
+    return store.read(table)
+
+
+def prepare_from_lines(
+    lines: DataFrame,
+    tokenizer: Tokenizer,
+    store: Store,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    max_length: int = MAX_LENGTH,
+    seed: int = SEED,
+) -> None:
+    """Replace the store's training set by one made from raw dataset lines, whose ids become the examples' ids.
+
+    Every line ends up in exactly one of the packs, the ``TEST_PAIRS`` and the ``BAD_LINES``. They are published
+    together with the chat format and the ``PACK_REPORT``, or not at all.
+    """
+    distinct = lines.select("line_id", "file_path", "line").dropDuplicates(["line_id"])
+    checked = stage(checked_lines(distinct), "lines")
+    with store.commit(replace=True) as commit:
+        pairs = quarantine(checked, commit).withColumnRenamed("line_id", "example_id").select(*TEST_PAIRS.columns)
+        commit.write(TEST_PAIRS, select_split(pairs, TEST).hint("rebalance"))
+        write_chat_format(commit, system_prompt, template)
+        usable = spread(select_split(pairs, TRAIN, VALIDATION), "example_id")
+        examples = training_examples(usable, tokenizer, system_prompt, template, max_length)
+        _write_packs(pack_shuffled(examples, max_length, seed=seed), commit, max_length)
+
+
+def prepared_lines(store: Store) -> DataFrame:
+    """Every line of such a training set with its ``status`` and, if it was packed, its place and its tokens."""
+    good = union_all([unpack(store.read(TRAINING_SET)), store.read(TEST_PAIRS)]).withColumn("status", F.lit(OK))
+    bad = store.read(BAD_LINES).withColumnRenamed("reason", "status")
+    return union_all([good.withColumnRenamed("example_id", "line_id"), bad]).select(
+        "line_id", "split", "status", "pack_position", "pack_offset", "input_ids", "labels", "position_ids"
+    )
+
+
+def _write_packs(packs: DataFrame, commit: Commit, max_length: int, file_format: str = "parquet") -> Table:
+    table = write_training_set(packs, commit, file_format)
+    commit.write(PACK_REPORT, pack_summary(commit.written(table), max_length))
+    return table
+
+
+def resume_packed_epoch(
+    prepared: Store,
+    store: Store,
+    stopped_in: int,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    file_format: Literal["parquet", "json"] = "parquet",
+) -> DataFrame:
+    """Write the prepared train packs that follow the last checkpoint before step ``stopped_in``; return them.
+
+    The feed has the form and the order of the training set, which is only read, and replaces any earlier feed.
+    """
+    if not prepared.paths(TRAINING_SET):
+        raise ValueError(f"{prepared.folder} holds no training set")
+    packs = select_split(prepared.read(replace(TRAINING_SET, format=file_format)), TRAIN)
+    n_packs, n_parts = packs.count(), task_count(packs)
+    epoch = packs.withColumns({"position": F.col("pack_position"), "epoch_packs": F.lit(n_packs).cast("long")})
+    remaining = rows_after_checkpoint(assign_batches(epoch, schedule), stopped_in, schedule)
+
+    # Positions have no gaps, so equal parts follow from arithmetic, without a sampling pass over the packs.
+    done = f"checkpoint_step * {schedule.rows_per_step}"
+    part = F.expr(f"int((position - {done}) * {n_parts} div ({n_packs} - {done}))")
+    with store.commit(replace=True) as commit:
+        table = write_training_set(remaining.repartitionById(n_parts, part), commit, file_format, PACKED_FEED)
     return store.read(table)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.sql import named
@@ -17,6 +19,7 @@ from tuneprep.operators.metrics import (
     with_bleu,
     with_means,
 )
+from tuneprep.operators.relational import content_digest
 from tuneprep.runtime import broadcast_if_small, task_count
 from tuneprep.sources.store import Store, Table
 
@@ -30,41 +33,79 @@ PAIR_TERMS = Table("terms", f"{_ATTEMPT}, {_ROUGE}, {_COUNTS}", key=PAIR_KEY)
 SCORECARDS = Table(
     "scorecards", f"run_id long, n_pairs long, bleu double, {_ROUGE}, {_COUNTS}, {_ROUGE_SUMS}", whole=True
 )
+GOLD = Table("pairs", "example_id long, reference string, bucket int", partition_by=["bucket"])
+
+GOLD_BUCKET_ROWS = 50_000
+MAX_GOLD_BUCKETS = 4096
+
+
+def pin_gold(gold: DataFrame, store: Store, source: str | None = None, bucket_rows: int = GOLD_BUCKET_ROWS) -> None:
+    """Keep the gold answers with the scores, in buckets of ids, so that a delivery reads only those it touches.
+
+    A store that was scored against other gold pairs is refused. That check reads them all, unless ``source``, any
+    name that changes whenever they do, has passed it before.
+    """
+    pinned, references = store.child("gold"), gold.select("example_id", "reference")
+    if source and pinned.claimed(f"source-{source}"):
+        return
+    store.claim("dataset", content_digest(references))
+    if not pinned.paths(GOLD):
+        n_buckets = min(math.ceil(references.count() / bucket_rows), MAX_GOLD_BUCKETS) or 1
+        pinned.claim("buckets", n_buckets)
+        by_bucket = references.withColumn("bucket", _bucket(n_buckets)).hint("rebalance", "bucket")
+        with pinned.commit() as commit:
+            commit.write(GOLD, by_bucket.sortWithinPartitions("bucket", "example_id"))
+    if source:
+        pinned.claim(f"source-{source}", "checked")
+
+
+def touched_gold(examples: DataFrame, store: Store) -> DataFrame:
+    """The pinned gold answers to some distinct ``example_id`` values. Other buckets' files are not opened."""
+    pinned = store.child("gold")
+    if not pinned.paths(GOLD):
+        raise ValueError(f"{store.folder} holds no gold pairs; call pin_gold first")
+    buckets = [bucket for (bucket,) in examples.select(_bucket(int(pinned.claimed("buckets")))).distinct().collect()]
+    near = pinned.read_near(GOLD, examples, ["example_id"]).where(F.col("bucket").isin(buckets))
+    return near.drop("bucket").join(examples, "example_id", "left_semi")
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.hash("example_id"), n_buckets)
 
 
-def _changes(delivery: DataFrame, gold: DataFrame, store: Store, table: Table) -> tuple[DataFrame, DataFrame]:
+def _changes(delivery: DataFrame, store: Store, table: Table) -> tuple[DataFrame, DataFrame]:
     """The delivery's attempts that beat the stored ones, with their ``reference``; and stored rows they may replace.
 
     Gold pairs and stored rows are narrowed to the delivery's examples before they are shuffled.
     """
     examples = broadcast_if_small(delivery.select("example_id").distinct())
-    references = gold.select("example_id", "reference").join(examples, "example_id", "left_semi")
+    references = touched_gold(examples, store)
     stored = store.read_near(table, delivery, PAIR_KEY).join(examples, "example_id", "left_semi")
     newer = (
         latest_attempts(delivery)
         .join(stored.select(*PAIR_KEY, F.struct(*ATTEMPT_ORDER).alias("held")), list(PAIR_KEY), "left")
         .where(F.col("held").isNull() | (F.struct(*ATTEMPT_ORDER) > F.col("held")))
         .join(references, "example_id")
-        .repartition(task_count(gold), "example_id")
+        .repartition(task_count(references), "example_id")
     )
     return newer, stored
 
 
-def upsert_pair_scores(delivery: DataFrame, gold: DataFrame, store: Store) -> None:
-    """Apply a delivery of predictions to ``PAIR_SCORES``. Older or repeated attempts change nothing."""
-    newer, _ = _changes(delivery, gold, store, PAIR_SCORES)
+def upsert_pair_scores(delivery: DataFrame, store: Store) -> None:
+    """Apply a delivery of predictions to ``PAIR_SCORES``, after ``pin_gold``. Older attempts change nothing."""
+    newer, _ = _changes(delivery, store, PAIR_SCORES)
     with store.commit() as commit:
         commit.write(PAIR_SCORES, rouge_f1(newer).sortWithinPartitions(*PAIR_KEY))
     store.compact(PAIR_SCORES)
 
 
-def update_scorecards(delivery: DataFrame, gold: DataFrame, store: Store) -> None:
-    """Apply a delivery of predictions to ``SCORECARDS``, which cover the pairs that each run has attempted.
+def update_scorecards(delivery: DataFrame, store: Store) -> None:
+    """Apply a delivery of predictions to ``SCORECARDS``, which cover the pinned pairs that each run has attempted.
 
     A run's stored sums gain the terms of its new attempts and lose those of the attempts they replace. The
     sums are exact, so the result is the same however the predictions were divided into deliveries.
     """
-    newer, stored = _changes(delivery, gold, store, PAIR_TERMS)
+    newer, stored = _changes(delivery, store, PAIR_TERMS)
     with store.commit() as commit:
         commit.write(PAIR_TERMS, pair_scores(newer).sortWithinPartitions(*PAIR_KEY))
         added = commit.written(PAIR_TERMS)

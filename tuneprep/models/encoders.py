@@ -7,17 +7,11 @@ from pathlib import Path
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tuneprep.functions.batches import Ragged, non_empty_pieces
-from tuneprep.functions.words import unicode_words
+from tuneprep.functions.batches import Ragged
 from tuneprep.models.tokenizers import VocabularyTokenizer
 
-# The length of a learnt word vector: one entry per bit of a hash.
-HASH_BITS = 64
-
 
 class TokenEncoder(Protocol):
     """What BERTScore needs from an encoder."""
@@ -54,10 +48,11 @@ class OnnxEncoder:
 
     The network's first output must be the hidden states of the layer to compare. A text longer than the
     network's ``window`` is encoded window by window, so none of it is lost. As in published BERTScore, the
-    network's framing tokens can be matched but do not count.
+    network's framing tokens can be matched but do not count. Windows of similar length are padded and run
+    ``batch_windows`` at a time, so the network must heed its ``attention_mask``.
     """
 
-    def __init__(self, folder: str, window: int = 512):
+    def __init__(self, folder: str, window: int = 512, batch_windows: int = 16):
         import tokenizers
 
         self._network = Path(folder, "model.onnx").read_bytes()
@@ -65,62 +60,42 @@ class OnnxEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._text_tokens = window - self._tokenizer.num_special_tokens_to_add(is_pair=False)
+        self._batch_windows = batch_windows
         self._session = None
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for text in texts.to_pylist():
-            encoding = self._tokenizer.encode(text, add_special_tokens=False)
-            encoding.truncate(self._text_tokens)
-            framed = self._tokenizer.post_process(encoding)
-            windows = [framed, *framed.overflowing]
-            vectors = np.concatenate([self._hidden_states(window) for window in windows], dtype=np.float64)
-            yield unit_rows(vectors), 1.0 - np.concatenate([window.special_tokens_mask for window in windows])
-
-    def _hidden_states(self, window) -> np.ndarray:
+        # Several batches' worth of texts are sorted by length together, which leaves little to pad.
+        step = 8 * self._batch_windows
+        for start in range(0, len(texts), step):
+            by_text = [self._windows(text) for text in texts[start : start + step].to_pylist()]
+            states = iter(self._hidden_states([window for windows in by_text for window in windows]))
+            for windows in by_text:
+                vectors = np.concatenate([next(states) for _ in windows], dtype=np.float64)
+                yield unit_rows(vectors), 1.0 - np.concatenate([window.special_tokens_mask for window in windows])
+
+    def _windows(self, text: str) -> list:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        encoding.truncate(self._text_tokens)
+        framed = self._tokenizer.post_process(encoding)
+        return [framed, *framed.overflowing]
+
+    def _hidden_states(self, windows: list) -> list[np.ndarray]:
+        by_length = sorted(range(len(windows)), key=lambda number: len(windows[number]))
+        states = {}
+        for start in range(0, len(windows), self._batch_windows):
+            batch = by_length[start : start + self._batch_windows]
+            states.update(zip(batch, self._run_padded([windows[number] for number in batch])))
+        return [states[number][: len(window)] for number, window in enumerate(windows)]
+
+    def _run_padded(self, windows: list) -> np.ndarray:
         if self._session is None:
             import onnxruntime
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
             self._session = onnxruntime.InferenceSession(self._network, options, ["CPUExecutionProvider"])
-        known = {"input_ids": window.ids, "attention_mask": window.attention_mask, "token_type_ids": window.type_ids}
-        feed = {needed.name: np.array([known[needed.name]], np.int64) for needed in self._session.get_inputs()}
-        return self._session.run(None, feed)[0][0]
-
-
-class NeighbourEncoder:
-    """Learnt word vectors, each blended with those of the words around it.
-
-    A small substitute for a pretrained transformer: it needs only ``word_vectors`` of the dataset's own text,
-    and its scores are comparable only with each other. A word without a learnt vector is told from other words
-    by the bits of its hash.
-    """
-
-    # The weight of the words one, two and three places away, beside 1 for the word itself.
-    NEIGHBOUR_WEIGHTS = (0.4, 0.2, 0.1)
-
-    def __init__(self, words: pa.Array, vectors: np.ndarray):
-        learnt = vectors.any(axis=1)
-        directions = unit_rows(vectors[learnt])
-        # Taking out what all words share keeps unrelated ones from looking alike (Mu and Viswanath, 2018).
-        common = directions.sum(axis=0) / max(len(directions), 1)
-        self._words, self._vectors = words.filter(learnt), unit_rows(directions - common)
-
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        pieces, lengths = non_empty_pieces(unicode_words(texts))
-        words = pieces.dictionary_encode()
-        table = self._look_up(words.dictionary)
-        for row in Ragged(words.indices.to_numpy(), lengths):
-            own = table[row]
-            blended = own.copy()
-            for distance, weight in enumerate(self.NEIGHBOUR_WEIGHTS, 1):
-                blended[distance:] += weight * own[:-distance]
-                blended[:-distance] += weight * own[distance:]
-            yield unit_rows(blended), np.ones(len(row))
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False))
-        table = unit_rows(np.unpackbits(hashes.view(np.uint8)).reshape(-1, HASH_BITS) - 0.5)
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
-        table[places >= 0] = self._vectors[places[places >= 0]]
-        return table
+        padded = np.zeros((3, len(windows), max(1, *map(len, windows))), np.int64)
+        for row, window in enumerate(windows):
+            padded[:, row, : len(window)] = window.ids, window.attention_mask, window.type_ids
+        known = dict(zip(("input_ids", "attention_mask", "token_type_ids"), padded))
+        return self._session.run(None, {needed.name: known[needed.name] for needed in self._session.get_inputs()})[0]

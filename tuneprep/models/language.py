@@ -50,7 +50,7 @@ class Assistant:
 
     @property
     def fingerprint(self) -> str:
-        parts = (self.model.fingerprint, self.sampling, self.system_prompt, self.template)
+        parts = (self.model.fingerprint, self.tokenizer.fingerprint, self.sampling, self.system_prompt, self.template)
         return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
@@ -83,9 +83,30 @@ class TableModel:
             arrays += [self.adapter.scale * self.adapter.lora_a, self.adapter.lora_b]
         return hashlib.sha256(b"".join(array.tobytes() for array in arrays)).hexdigest()
 
-    def with_adapter(self, adapter: Adapter) -> TableModel:
+    def with_adapter(self, adapter: Adapter | None) -> TableModel:
         return replace(self, adapter=adapter)
 
+    def unlisted_summary(self, previous: np.ndarray, top_k: int) -> np.ndarray:
+        """A row for each preceding token about the tokens that are no candidates after it.
+
+        It holds the ids and then the scores of the ``top_k`` best or, for 0, the logarithm of all their summed
+        ``exp(score)``. With an adapter, each row takes a pass over the whole vocabulary.
+        """
+        with np.errstate(divide="ignore"):
+            if top_k:
+                # Without an adapter the unlisted tokens tie, so the best of them are among the lowest ids.
+                width = min(self.size, top_k + self.candidates.shape[1]) if self.adapter is None else self.size
+                return np.vstack([np.hstack(_best(scores, top_k)) for scores in self._unlisted_scores(previous, width)])
+            if self.adapter is None:
+                return np.log(self.size - (self.logits[previous] > -np.inf).sum(axis=1, keepdims=True))
+            return np.vstack([_log_sum_exp(scores)[:, None] for scores in self._unlisted_scores(previous, self.size)])
+
+    def with_summary(self, summary: np.ndarray, top_k: int) -> TableModel:
+        """The same model, carrying the ``unlisted_summary`` of all tokens so that no worker has to work it out."""
+        model = replace(self)
+        model._derived[self._whole_summary.__name__, top_k] = summary
+        return model
+
     def generate(
         self, prompts: Ragged, limits: np.ndarray, seeds: np.ndarray, sampling: Sampling, stop_id: int
     ) -> Ragged:
@@ -127,7 +148,7 @@ class TableModel:
         listed = np.nonzero((self.candidates[previous] == targets[:, None]) & (scores > -np.inf))
         target_scores[listed[0]] = scores[listed]
 
-        log_unlisted = self._once(self._log_unlisted_mass)[previous]
+        log_unlisted = self._once(self._whole_summary, 0)[previous, 0]
         peak = np.maximum(scores.max(axis=1), log_unlisted)
         mass = np.exp(scores - peak[:, None])
         total = mass.sum(axis=1) + np.exp(log_unlisted - peak)
@@ -164,29 +185,22 @@ class TableModel:
             return self.logits
         return self.logits + self.adapter.shifts_of(np.arange(self.size), self.candidates)
 
-    def _unlisted_scores(self, width: int) -> Iterator[np.ndarray]:
+    def _unlisted_scores(self, previous: np.ndarray, width: int) -> Iterator[np.ndarray]:
         """Scores of the first ``width`` tokens with the candidates blanked out, in blocks of preceding tokens."""
         block_rows = self.size if self.adapter is None else self.adapter.block_rows
-        for start in range(0, self.size, block_rows):
-            block = np.arange(start, min(start + block_rows, self.size))
+        for start in range(0, len(previous), block_rows):
+            block = previous[start : start + block_rows]
             scores = np.zeros((len(block), width)) if self.adapter is None else self.adapter.shifts(block)
             rows, slots = np.nonzero((self.logits[block] > -np.inf) & (self.candidates[block] < width))
             scores[rows, self.candidates[block[rows], slots]] = -np.inf
             yield scores
 
-    def _log_unlisted_mass(self) -> np.ndarray:
-        """Per preceding token, the logarithm of the summed ``exp(score)`` of all tokens that are no candidates."""
-        with np.errstate(divide="ignore"):
-            if self.adapter is None:
-                return np.log(self.size - (self.logits > -np.inf).sum(axis=1))
-            return np.concatenate([_log_sum_exp(scores) for scores in self._unlisted_scores(self.size)])
+    def _whole_summary(self, top_k: int) -> np.ndarray:
+        return self.unlisted_summary(np.arange(self.size), top_k)
 
     def _shortlist(self, top_k: int) -> list[np.ndarray]:
         """Per preceding token, all that can rank among the ``top_k``, by id: ids, logits and repeat weights."""
-        # Without an adapter the unlisted tokens tie, so the best of them are among the lowest ids.
-        width = min(self.size, top_k + self.candidates.shape[1]) if self.adapter is None else self.size
-        best = [_best(scores, top_k) for scores in self._unlisted_scores(width)]
-        extra_ids, extra_logits = map(np.concatenate, zip(*best))
+        extra_ids, extra_logits = np.hsplit(self._once(self._whole_summary, top_k), 2)
         ids = np.hstack([self.candidates, extra_ids.astype(np.int32)])
         logits = np.hstack([self._candidate_logits(), extra_logits])
         repeat_weights = np.hstack([self.repeat_weights, np.zeros(extra_ids.shape)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Sequence
@@ -25,9 +26,10 @@ REMEMBERED_CHARACTERS = 2_000_000
 
 
 class Tokenizer(Protocol):
-    """What operators need from a tokenizer. Ids run from 0 to ``size - 1``."""
+    """What operators need from a tokenizer. Ids run from 0 to ``size - 1``, and ``fingerprint`` changes with them."""
 
     size: int
+    fingerprint: str
     special_tokens: Sequence[str]
 
     def token_id(self, token: str) -> int:
@@ -51,6 +53,7 @@ class VocabularyTokenizer:
         self.tokens = pa.array(tokens, pa.string())
         self.size = len(tokens)
         self.special_tokens = tuple(special_tokens)
+        self.fingerprint = hashlib.sha256(repr((list(tokens), self.special_tokens)).encode()).hexdigest()
         self.is_special = np.zeros(self.size, bool)
         self.is_special[[self.token_id(token) for token in special_tokens]] = True
 
@@ -113,6 +116,10 @@ class BytePairTokenizer:
             and not any(" " in t.content or t.rstrip for t in backend.get_added_tokens_decoder().values())
         )
 
+    @property
+    def fingerprint(self) -> str:
+        return hashlib.sha256(self._backend.to_str().encode()).hexdigest()
+
     def token_id(self, token: str) -> int:
         token_id = self._backend.token_to_id(token)
         if token_id is None:

@@ -3,35 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, as_texts, batch_udf, struct_of
 from tuneprep.functions.sql import literal, named, with_fields
-from tuneprep.models.language import Assistant, LanguageModel
+from tuneprep.models.language import Assistant, LanguageModel, TableModel
 from tuneprep.operators.chat import prompt_messages, render_generation_prompt
 from tuneprep.operators.tokens import strip_prompt
 from tuneprep.runtime import broadcast_model
 from tuneprep.settings import IGNORED_LABEL, MAX_NEW_TOKENS
+from tuneprep.sources.models import matrix
 
 
 def generate(
-    df: DataFrame, assistant: Assistant, question: str, keys: Sequence[str], limit: str | None = None
+    df: DataFrame,
+    assistant: Assistant,
+    question: str,
+    keys: Sequence[str],
+    limit: str | None = None,
+    keep_prompt: bool = False,
 ) -> DataFrame:
     """Answer each non-null ``question``: adds ``prompt_tokens``, ``new_ids``, ``response`` and ``finish_reason``.
 
     A row's draws are seeded by its ``keys``, so retries, batching and row order never change an answer.
-    Column ``limit``, where given and not null, overrides the number of new tokens. The step is narrow:
-    spread the rows over the cluster first.
+    Column ``limit``, where given and not null, overrides the number of new tokens. ``keep_prompt`` also adds
+    ``prompt_ids``. The step is narrow: spread the rows over the cluster first.
     """
-    shared = broadcast_model(df.sparkSession, assistant)
+    prepared = _prepared(df.sparkSession, assistant.model, assistant.sampling.top_k)
+    shared = broadcast_model(df.sparkSession, replace(assistant, model=prepared))
     sampling = assistant.sampling
     stop_id = assistant.tokenizer.token_id(assistant.template.turn_end.strip())
+    fields = "prompt_tokens int, new_ids array<int>, response string" + keep_prompt * ", prompt_ids array<int>"
 
-    @batch_udf("prompt_tokens int, new_ids array<int>, response string", assistant.model.batch_rows)
+    @batch_udf(fields, assistant.model.batch_rows)
     def answer(texts: pa.Array, limits: pa.Array, seeds: pa.Array) -> pa.Array:
         model, tokenizer = shared.value.model, shared.value.tokenizer
         prompts, _ = tokenizer.encode(as_texts(texts))
@@ -42,6 +51,7 @@ def generate(
             prompt_tokens=prompts.lengths.astype(np.int32),
             new_ids=new_ids,
             response=tokenizer.decode(new_ids, skip_special=True),
+            **({"prompt_ids": prompts} if keep_prompt else {}),
         )
 
     default_limit = F.lit(sampling.max_new_tokens)
@@ -61,13 +71,27 @@ def generate(
     )
 
 
+def _prepared(spark: SparkSession, model: LanguageModel, top_k: int = 0) -> LanguageModel:
+    """An adapted table model needs every token's score after every other once. All tasks share that work here."""
+    if not isinstance(model, TableModel) or model.adapter is None:
+        return model
+    shared = broadcast_model(spark, model)
+
+    @batch_udf("array<double>")
+    def summarize(previous: pa.Array) -> pa.Array:
+        return Ragged.from_matrix(shared.value.unlisted_summary(previous.to_numpy(), top_k)).to_arrow()
+
+    rows = spark.range(model.size).withColumn("summary", summarize("id")).toArrow().sort_by("id")
+    return model.with_summary(matrix(rows["summary"]), top_k)
+
+
 def targets_of(labels: Ragged) -> np.ndarray:
     """Flags the supervised tokens. A row's first token is never one, as nothing predicts it."""
     return (labels.values != IGNORED_LABEL) & (labels.places > 0)
 
 
 def _example_loss(examples: DataFrame, model: LanguageModel) -> Column:
-    shared = broadcast_model(examples.sparkSession, model)
+    shared = broadcast_model(examples.sparkSession, _prepared(examples.sparkSession, model))
 
     @batch_udf("n_tokens long, loss_sum double", model.batch_rows)
     def score_examples(input_ids: pa.Array, labels: pa.Array) -> pa.Array:

@@ -7,11 +7,11 @@ Examples have ``split``, ``example_id``, ``input_ids`` and ``labels``. A pack ne
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Sequence
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +20,12 @@ from tuneprep.functions.numbers import floor_div
 from tuneprep.functions.sql import with_formulas
 from tuneprep.operators.numbering import ascending, number_rows, shuffled, total_before
 from tuneprep.operators.ordering import assign_batches
-from tuneprep.runtime import broadcast_if_small, materialize, task_count
+from tuneprep.runtime import broadcast_if_small, materialize, stage, task_count
 from tuneprep.settings import DEFAULT_SCHEDULE, IGNORED_LABEL, MAX_LENGTH, SEED, Schedule, require_positive
 
-PACK_SCHEMA = (
-    "split string, pack_id long, example_ids array<long>, seq_lengths array<int>, "
-    "input_ids array<int>, labels array<int>, position_ids array<int>"
-)
+LAYOUT_SCHEMA = "split string, pack_id long, example_ids array<long>, n_tokens long, n_supervised long"
 
-# A bucket holds one to two times this many examples: a few megabytes, and enough to pack almost without waste.
+# A bucket holds one to two times this many examples, which is enough to pack almost without waste.
 BUCKET_ROWS = 2048
 
 
@@ -43,25 +40,89 @@ def pack_sequences(
     return strategies[strategy](examples, max_length)
 
 
-def pack_best_fit(examples: DataFrame, max_length: int = MAX_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Whole examples in nearly the fewest packs, in one shuffle.
+def pack_shuffled(
+    examples: DataFrame,
+    max_length: int = MAX_LENGTH,
+    strategy: Literal["best_fit", "concat"] = "best_fit",
+    seed: int = SEED,
+) -> DataFrame:
+    """What ``shuffle_packs`` makes of ``pack_sequences``, in partitions that follow the positions.
+
+    Whole examples are placed and numbered by their lengths alone, and their tokens go straight to the final place.
+    """
+    if strategy != "best_fit":
+        return shuffle_packs(stage(pack_sequences(examples, max_length, strategy), "packs"), seed)
+    stored = _staged(examples)
+    layout = materialize(pack_layout(stored, max_length))
+    order = shuffled(examples, ["pack_id"], seed)
+    numbered = number_rows(layout, order, ["split"], "pack_position").withColumn("part", order.range_no)
+    members = _with_tokens(numbered, stored).repartitionById(order.n_ranges, "part")
+    return _joined(members, ["part", "split", "pack_position"], "member").drop("part")
+
+
+def pack_best_fit(examples: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
+    """Whole examples in nearly the fewest packs: those of ``pack_layout``, filled with their tokens."""
+    stored = _staged(examples)
+    members = _with_tokens(pack_layout(stored, max_length), stored).repartition("pack_id", "split")
+    return _joined(members, ["split", "pack_id"], "member")
+
+
+def with_sizes(examples: DataFrame) -> DataFrame:
+    """Add the counts that ``pack_layout`` works on."""
+    return with_formulas(
+        examples, length="array_size(input_ids)", n_supervised=f"array_size(array_remove(labels, {IGNORED_LABEL}))"
+    )
+
+
+def pack_layout(sizes: DataFrame, max_length: int = MAX_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Which examples share a pack, from their ``length`` alone, and each pack's ``n_tokens`` and ``n_supervised``.
 
     Each split is dealt by a hash of the id into buckets of bounded size, whose number follows from its row
     count alone. A bucket is a fair sample of the split's lengths, so best-fit decreasing on each bucket comes
     close to best-fit decreasing on the whole split, and the packs do not depend on the cluster or row order.
     """
+    require_positive(max_length=max_length)
     n_buckets = F.greatest(floor_div(F.count("*"), bucket_rows), F.lit(1))
-    bucket_counts = broadcast_if_small(examples.groupBy("split").agg(n_buckets.alias("n_buckets")))
+    bucket_counts = broadcast_if_small(sizes.groupBy("split").agg(n_buckets.alias("n_buckets")))
 
     def pack_bucket(bucket: pa.Table) -> pa.Table:
         return _pack_bucket(bucket, max_length)
 
     return (
-        examples.select("split", "example_id", "input_ids", "labels")
+        sizes.select("split", "example_id", "length", "n_supervised")
         .join(bucket_counts, "split")
         .withColumn("bucket", F.pmod(F.xxhash64("example_id"), F.col("n_buckets")))
         .groupBy("bucket", "split")
-        .applyInArrow(pack_bucket, PACK_SCHEMA)
+        .applyInArrow(pack_bucket, LAYOUT_SCHEMA)
+    )
+
+
+def _staged(examples: DataFrame) -> DataFrame:
+    """The examples, tokenized once and stored so that their sizes can be read without their tokens."""
+    return stage(with_sizes(examples.select("split", "example_id", "input_ids", "labels")), "examples")
+
+
+def _with_tokens(layout: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per ``member`` of each pack. The narrow side is the one that is hashed, so no token is sorted."""
+    members = layout.select("*", F.posexplode("example_ids").alias("member", "example_id")).drop("example_ids")
+    return stored.drop("n_supervised").join(members.hint("shuffle_hash"), ["split", "example_id"])
+
+
+def _joined(members: DataFrame, pack: Sequence[str], order: str) -> DataFrame:
+    """Each pack's members end to end."""
+    pieces = F.expr(f"sort_array(collect_list(struct({order} AS place, example_id, input_ids, labels))) AS pieces")
+    positions = "slice(sequence(0, size(piece.labels)), 1, size(piece.labels))"
+    return (
+        members.groupBy(*pack)
+        .agg(pieces)
+        .selectExpr(
+            *pack,
+            "pieces.example_id AS example_ids",
+            "transform(pieces, piece -> size(piece.labels)) AS seq_lengths",
+            "flatten(pieces.input_ids) AS input_ids",
+            "flatten(pieces.labels) AS labels",
+            f"flatten(transform(pieces, piece -> {positions})) AS position_ids",
+        )
     )
 
 
@@ -78,26 +139,21 @@ def _best_fit(lengths: list[int], capacity: int) -> np.ndarray:
 
 
 def _pack_bucket(bucket: pa.Table, max_length: int) -> pa.Table:
-    lengths = pc.list_value_length(bucket["input_ids"]).to_numpy()
+    lengths = bucket["length"].to_numpy()
     if lengths.max() > max_length:
         raise ValueError(f"an example of {lengths.max()} tokens cannot fit {max_length}; truncate it first")
     longest_first = np.lexsort((bucket["example_id"].to_numpy(), -lengths))
     packs = _best_fit(lengths[longest_first].tolist(), max_length)
 
     members = bucket.take(longest_first[np.argsort(packs, kind="stable")])
-    ids, labels = (Ragged.from_arrow(members[name].combine_chunks()) for name in ("input_ids", "labels"))
-    seq_lengths = Ragged(ids.lengths, np.bincount(packs))
-    tokens = Ragged(ids.values, seq_lengths.sums())
-    pack_ids = np.arange(len(tokens)) * bucket["n_buckets"][0].as_py() + bucket["bucket"][0].as_py()
+    ids = Ragged(members["example_id"].to_numpy(), np.bincount(packs))
     return pa.table(
         {
-            "split": pa.repeat(bucket["split"][0].as_py(), len(tokens)),
-            "pack_id": pack_ids,
-            "example_ids": seq_lengths.like(members["example_id"].to_numpy()).to_arrow(),
-            "seq_lengths": seq_lengths.to_arrow(),
-            "input_ids": tokens.to_arrow(),
-            "labels": tokens.like(labels.values).to_arrow(),
-            "position_ids": tokens.like(ids.places.astype(np.int32)).to_arrow(),
+            "split": pa.repeat(bucket["split"][0].as_py(), len(ids)),
+            "pack_id": np.arange(len(ids)) * bucket["n_buckets"][0].as_py() + bucket["bucket"][0].as_py(),
+            "example_ids": ids.to_arrow(),
+            "n_tokens": ids.like(members["length"].to_numpy()).sums(),
+            "n_supervised": ids.like(members["n_supervised"].to_numpy()).sums(),
         }
     )
 
@@ -107,9 +163,9 @@ def pack_concat(examples: DataFrame, max_length: int = MAX_LENGTH, drop_last: bo
 
     An example may go on in the next pack. A split's last pack may be short, and is kept unless ``drop_last``.
     """
-    stored = materialize(examples.select("split", "example_id", "input_ids", "labels"))
+    stored = _staged(examples)
     order = ascending(stored, "example_id", task_count(examples))
-    length, start = F.array_size("input_ids"), F.col("start")
+    length, start = F.col("length"), F.col("start")
     placed = total_before(stored.where(length > 0), "start", length, order, ["split"])
 
     touched_packs = F.sequence(floor_div(start, max_length), floor_div(start + length - 1, max_length))
@@ -118,28 +174,15 @@ def pack_concat(examples: DataFrame, max_length: int = MAX_LENGTH, drop_last: bo
         skipped=f"int(greatest(pack_id * {max_length} - start, 0))",
         room=f"int(least((pack_id + 1) * {max_length} - start, {max_length}))",
     )
-    packs = (
-        with_formulas(pieces, **{name: f"slice({name}, skipped + 1, room)" for name in ("input_ids", "labels")})
-        .repartition("pack_id", "split")
-        .groupBy("split", "pack_id")
-        .agg(F.expr("sort_array(collect_list(struct(example_id, input_ids, labels))) AS pieces"))
-        .selectExpr(
-            "split",
-            "pack_id",
-            "pieces.example_id AS example_ids",
-            "transform(pieces, piece -> size(piece.labels)) AS seq_lengths",
-            "flatten(pieces.input_ids) AS input_ids",
-            "flatten(pieces.labels) AS labels",
-            "flatten(transform(pieces, piece -> sequence(0, size(piece.labels) - 1))) AS position_ids",
-        )
-    )
-    return packs.where(length == max_length) if drop_last else packs
+    cut = with_formulas(pieces, **{name: f"slice({name}, skipped + 1, room)" for name in ("input_ids", "labels")})
+    packs = _joined(cut.repartition("pack_id", "split"), ["split", "pack_id"], "example_id")
+    return packs.where(F.array_size("input_ids") == max_length) if drop_last else packs
 
 
 def shuffle_packs(packs: DataFrame, seed: int = SEED) -> DataFrame:
     """Replace ``pack_id`` by ``pack_position``, each pack's place in a reproducible shuffle of its split.
 
-    Counting and placing the packs both start from the packer's shuffle files, so nothing is tokenized twice.
+    The packs are read twice, to count and to place them; materialize them first if they are costly.
     """
     return number_rows(packs, shuffled(packs, ["pack_id"], seed), ["split"], "pack_position").drop("pack_id")
 
@@ -167,12 +210,16 @@ def pack_summary(packs: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     )
 
 
-def step_plan(shuffled_packs: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """Per optimiser ``step`` over one split's shuffled packs: its packs, examples, tokens and supervised tokens."""
-    batched = assign_batches(shuffled_packs.withColumnRenamed("pack_position", "position"), schedule)
-    return batched.groupBy("step", "checkpoint_interval").agg(
-        F.count("*").alias("n_packs"),
-        F.sum(F.array_size("example_ids")).alias("n_examples"),
-        F.sum(F.array_size("labels")).alias("n_tokens"),
-        F.sum(F.array_size(F.array_remove("labels", IGNORED_LABEL))).alias("n_supervised"),
+def step_plan(layout: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE, seed: int = SEED) -> DataFrame:
+    """Per optimiser ``step`` over the shuffled packs of one split's layout: packs, examples and token counts."""
+    ordered = shuffle_packs(materialize(layout), seed).withColumnRenamed("pack_position", "position")
+    return (
+        assign_batches(ordered, schedule)
+        .groupBy("step", "checkpoint_interval")
+        .agg(
+            F.count("*").alias("n_packs"),
+            F.sum(F.array_size("example_ids")).alias("n_examples"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_supervised").alias("n_supervised"),
+        )
     )

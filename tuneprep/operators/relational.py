@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ from tuneprep.runtime import SMALL_TASK_ROWS, cached, fresh_folder, task_count
 # The most variants that one task holds in memory.
 VARIANTS_PER_BLOCK = 256
 
-# The most key ranges that are written into one scan filter.
+# Integer keys are looked up by buckets of 2 ** KEY_BUCKET_BITS values, or wider ones if that gives too many. Of
+# those, the nearest are joined until the rest fit into one scan filter.
+KEY_BUCKET_BITS = 10
+MAX_KEY_BUCKETS = 20_000
 MAX_KEY_RANGES = 100
 
 # How much work each task does between two saves of a resumable job.
@@ -33,21 +38,39 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
+def content_digest(df: DataFrame) -> str:
+    """A fingerprint of a table's rows that does not depend on their order or partitioning."""
+    n_rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38, 0)"))).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+
+
 def key_ranges(df: DataFrame, keys: Sequence[str]) -> Column:
     """A filter that passes at least the integer ``keys`` of ``df``, for skipping most of a stored table.
 
-    It holds the range of the last key for each value of the others or, beyond ``MAX_KEY_RANGES`` such values,
-    the range of the first key alone. Parquet statistics then rule out files and pages without reading them.
+    For each value of the other keys, it holds the buckets of the last key that ``df`` touches, so one stray key
+    adds its own bucket and nothing in between. Beyond ``MAX_KEY_RANGES`` such values, it holds those of the first
+    key alone. Parquet statistics then rule out files and pages without reading them.
     """
     *groups, ranged = keys
-    ranges = df.groupBy(*groups).agg(F.min(ranged), F.max(ranged)).dropna().limit(MAX_KEY_RANGES + 1).collect()
-    if len(ranges) > MAX_KEY_RANGES:
-        return key_ranges(df, keys[:1])
-    alternatives = [
-        " AND ".join([*(f"{g} = {value}" for g, value in zip(groups, values)), f"{ranged} BETWEEN {low} AND {high}"])
-        for *values, low, high in ranges
-    ]
-    return F.expr(" OR ".join(alternatives) or "false")
+    for bits in range(KEY_BUCKET_BITS, 64, 12):
+        bucket = F.shiftright(F.col(ranged).cast("long"), bits).alias("_bucket")
+        spans = df.groupBy(*groups, bucket).agg(F.min(ranged), F.max(ranged)).drop("_bucket").dropna()
+        touched = sorted((values, low, high) for *values, low, high in spans.limit(MAX_KEY_BUCKETS + 1).collect())
+        if len({tuple(values) for values, _, _ in touched}) > MAX_KEY_RANGES:
+            return key_ranges(df, keys[:1])
+        if len(touched) <= MAX_KEY_BUCKETS:
+            break
+    if not touched:
+        return F.lit(False)
+
+    gaps = {at: b[1] - a[2] if a[0] == b[0] else math.inf for at, (a, b) in enumerate(pairwise(touched), 1)}
+    cuts = nlargest(MAX_KEY_RANGES - 1, (at for at, gap in gaps.items() if gap > 1 << KEY_BUCKET_BITS), key=gaps.get)
+    alternatives = []
+    for first, end in pairwise([0, *sorted(cuts), len(touched)]):
+        (values, low, _), (_, _, high) = touched[first], touched[end - 1]
+        equal = (f"{group} = {value}" for group, value in zip(groups, values))
+        alternatives.append(" AND ".join([*equal, f"{ranged} BETWEEN {low} AND {high}"]))
+    return F.expr(" OR ".join(alternatives))
 
 
 def for_each(df: DataFrame, variants: DataFrame, block_size: int = VARIANTS_PER_BLOCK) -> DataFrame:

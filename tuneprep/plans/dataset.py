@@ -33,10 +33,16 @@ def ingest_dataset_files(spark: SparkSession, data_dir: str, output: str | None
     return ingest.ingested_lines(store)
 
 
-def export_chat_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_chat_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str | None = None,
+) -> DataFrame:
     """Export the raw dataset lines as chat text in JSON Lines shards, for a trainer that tokenizes by itself."""
-    store = output_store(spark, output, "export")
-    ingest.export_chat_dataset(Inputs(spark, data_dir, checked=True).table("dataset_lines"), store)
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "export")
+    ingest.export_chat_dataset(inputs.table("dataset_lines"), store, system_prompt, inputs.template(template))
     return ingest.exported_lines(store)
 
 

@@ -1,4 +1,8 @@
-"""Plans that let a model answer questions."""
+"""Plans that let a model answer questions.
+
+Where a plan takes them, ``model``, ``system_prompt``, ``template`` and ``adapter_dir`` choose who answers and in which
+chat format; see ``Inputs.assistant``.
+"""
 
 from __future__ import annotations
 
@@ -14,9 +18,19 @@ from tuneprep.models.language import Assistant, LanguageModel
 from tuneprep.operators.generation import generate, stop_report
 from tuneprep.operators.metrics import METRICS, rouge_l
 from tuneprep.operators.relational import union_all
-from tuneprep.plans.inputs import BASE_MODEL, TUNED_MODEL, Inputs, output_store
+from tuneprep.plans import training
+from tuneprep.plans.inputs import BASE_MODEL, DATED_TEMPLATE, Inputs, output_store
 from tuneprep.runtime import spread
-from tuneprep.settings import DEFAULT_SAMPLING, END_OF_TURN, EVALUATION_SIZE, GREEDY, SYSTEM_PROMPT, Sampling
+from tuneprep.settings import (
+    ADAPTER_ALPHA,
+    DEFAULT_SAMPLING,
+    END_OF_TURN,
+    EVALUATION_SIZE,
+    GREEDY,
+    SYSTEM_PROMPT,
+    Sampling,
+)
+from tuneprep.sources.adapters import ADAPTER, save_adapter
 
 SWEEP_SETTINGS = {"default": DEFAULT_SAMPLING, "wide": Sampling(top_p=0.9), "warm": Sampling(temperature=0.7)}
 
@@ -25,34 +39,93 @@ def answer_prompts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    model: str | LanguageModel = TUNED_MODEL,
+    model: str | LanguageModel | None = None,
     sampling: Sampling = DEFAULT_SAMPLING,
-    system_prompt: str = SYSTEM_PROMPT,
+    system_prompt: str | None = None,
+    template: str | None = None,
+    adapter_dir: str | None = None,
 ) -> DataFrame:
     """Answer every request that has no stored answer yet, and return all stored requests."""
     inputs = Inputs(spark, data_dir, checked=True)
     store = output_store(spark, output, "answers")
-    answer.answer_requests(inputs.table("prompt_requests"), inputs.assistant(model, sampling, system_prompt), store)
+    assistant = inputs.assistant(model, sampling, system_prompt, template, adapter_dir)
+    answer.answer_requests(inputs.table("prompt_requests"), assistant, store)
     return answer.answered_requests(store).drop("requested_at")
 
 
-def generate_greedy(spark: SparkSession, data_dir: str, model: str | LanguageModel = TUNED_MODEL) -> DataFrame:
+def answer_from_adapter(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    adapter_dir: str | None = None,
+    model: str = BASE_MODEL,
+    sampling: Sampling = DEFAULT_SAMPLING,
+) -> DataFrame:
+    """Answer every request from a saved adapter folder and its base model alone, keeping the prompts' ids.
+
+    ``adapter_dir`` is the output of ``finetune_adapter`` or ``package_adapter``. Without it, the latter runs first.
+    """
+    inputs = Inputs(spark, data_dir, checked=True)
+    store = output_store(spark, output, "adapter-answers")
+    if adapter_dir is None:
+        package_adapter(spark, data_dir, adapter_dir := f"{store.folder}/adapter", model)
+    assistant = inputs.assistant(model, sampling, adapter_dir=adapter_dir)
+    answer.answer_requests(inputs.table("prompt_requests"), assistant, store, answer.ANSWERS_WITH_PROMPTS)
+    answered = answer.answered_requests(store, answer.ANSWERS_WITH_PROMPTS)
+    return answered.select("request_id", "status", "prompt_ids", "new_ids", "response")
+
+
+def package_adapter(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    model: str = BASE_MODEL,
+    alpha: float = ADAPTER_ALPHA,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str = DATED_TEMPLATE,
+) -> DataFrame:
+    """Save adapter weights from another trainer as one folder, with their vocabulary and chat format."""
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "adapter")
+    weights = inputs.table("adapter_weights").where(F.col("model_name") == model)
+    scaled, vocabulary = weights.withColumn("alpha", F.lit(float(alpha))), inputs.table("token_vocab")
+    save_adapter(store, scaled, vocabulary, inputs.model(model), system_prompt, inputs.template(template))
+    return store.read(ADAPTER)
+
+
+def generate_greedy(
+    spark: SparkSession, data_dir: str, model: str | LanguageModel | None = None, adapter_dir: str | None = None
+) -> DataFrame:
     """Answer every test question without sampling, for outputs that can be compared exactly."""
     inputs = Inputs(spark, data_dir)
-    questions = spread(inputs.gold(), "example_id")
-    answers = generate(questions, inputs.assistant(model, GREEDY), "instruction", ["example_id"])
+    questions, assistant = spread(inputs.gold(), "example_id"), inputs.assistant(model, GREEDY, adapter_dir=adapter_dir)
+    answers = generate(questions, assistant, "instruction", ["example_id"])
     return answers.select("example_id", "prompt_tokens", "new_ids", "finish_reason", "response")
 
 
+def train_and_answer(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = BASE_MODEL,
+    recipe: finetune.Recipe = finetune.DEFAULT_RECIPE,
+    template: str | None = None,
+) -> DataFrame:
+    """Train an adapter and save it, then load it from that folder and answer every test question greedily."""
+    folder = output_store(spark, output, "adapter").folder
+    training.finetune_adapter(spark, data_dir, folder, model, recipe, template)
+    return generate_greedy(spark, data_dir, model, adapter_dir=folder)
+
+
 def decoding_sweep(
     spark: SparkSession,
     data_dir: str,
-    model: str | LanguageModel = TUNED_MODEL,
+    model: str | LanguageModel | None = None,
     settings: Mapping[str, Sampling] = SWEEP_SETTINGS,
+    adapter_dir: str | None = None,
 ) -> DataFrame:
     """Answer and score the test questions under several sampling settings, to choose among them."""
     inputs = Inputs(spark, data_dir)
-    questions, assistant = spread(inputs.gold(), "example_id"), inputs.assistant(model)
+    questions, assistant = spread(inputs.gold(), "example_id"), inputs.assistant(model, adapter_dir=adapter_dir)
 
     def answers_with(name: str, sampling: Sampling) -> DataFrame:
         labels = {"setting": name, "temperature": float(sampling.temperature), "top_p": float(sampling.top_p)}
@@ -66,28 +139,36 @@ def decoding_sweep(
 
 
 def resume_test_generation(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str | LanguageModel = TUNED_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | LanguageModel | None = None,
+    adapter_dir: str | None = None,
 ) -> DataFrame:
     """Finish stopped evaluations: keep each run's saved answers and generate only the missing ones."""
     inputs = Inputs(spark, data_dir, checked=True)
-    store = output_store(spark, output, "completed")
-    return answer.complete_predictions(inputs.gold(), inputs.table("run_predictions"), inputs.assistant(model), store)
+    store, assistant = output_store(spark, output, "completed"), inputs.assistant(model, adapter_dir=adapter_dir)
+    return answer.complete_predictions(inputs.gold(), inputs.table("run_predictions"), assistant, store)
 
 
 def evaluate_model(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    model: str | LanguageModel = TUNED_MODEL,
+    model: str | LanguageModel | None = None,
     sampling: Sampling = DEFAULT_SAMPLING,
     encoder: TokenEncoder | None = None,
     n_examples: int = EVALUATION_SIZE,
+    system_prompt: str | None = None,
+    template: str | None = None,
+    adapter_dir: str | None = None,
 ) -> DataFrame:
     """Answer the first test questions, score the answers with all seven metrics and write the results."""
     inputs = Inputs(spark, data_dir, checked=True)
     gold, encoder = inputs.gold(), encoder or inputs.encoder()
     store = output_store(spark, output, "evaluation")
-    scored = evaluate.evaluate_model(gold, inputs.assistant(model, sampling), encoder, store, n_examples)
+    assistant = inputs.assistant(model, sampling, system_prompt, template, adapter_dir)
+    scored = evaluate.evaluate_model(gold, assistant, encoder, store, n_examples)
     return scored.select("example_id", "reference", "new_ids", "prediction", *METRICS)
 
 
@@ -109,17 +190,16 @@ def evaluate_adapter(
 ) -> DataFrame:
     """Test a saved adapter: its frozen model answers the whole test split without and with it, and is scored.
 
-    ``adapter_dir`` is the output of ``finetune_adapter``. Without it, an adapter is trained first.
+    ``adapter_dir`` is the output of ``finetune_adapter``. Without it, an adapter is trained first. Both answer in
+    the chat format that was saved with the adapter.
     """
     inputs = Inputs(spark, data_dir, checked=True)
-    gold, encoder, frozen = inputs.gold(), inputs.encoder(), inputs.model(model)
     store = output_store(spark, output, "adapter-evaluation")
-    saved = output_store(spark, adapter_dir or f"{store.folder}/training", "adapter")
     if adapter_dir is None:
-        finetune.finetune_adapter(inputs.table("qa_pairs"), inputs.table("token_vocab"), frozen, saved)
-    models = {model: frozen, f"{model}+adapter": frozen.with_adapter(finetune.load_adapter(saved))}
-    assistants = {name: Assistant(each, inputs.tokenizer(), sampling) for name, each in models.items()}
-    return evaluate.compare_models(gold, assistants, encoder, store)
+        training.finetune_adapter(spark, data_dir, adapter_dir := f"{store.folder}/training", model)
+    adapted = inputs.assistant(model, sampling, adapter_dir=adapter_dir)
+    assistants = {model: replace(adapted, model=adapted.model.with_adapter(None)), f"{model}+adapter": adapted}
+    return evaluate.compare_models(inputs.gold(), assistants, inputs.encoder(), store)
 
 
 def generation_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:

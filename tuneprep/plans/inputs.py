@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep.models.encoders import StaticEncoder
@@ -11,13 +13,17 @@ from tuneprep.operators.alignment import align_predictions
 from tuneprep.operators.dataset import complete_pairs, gold_pairs
 from tuneprep.operators.tokens import training_examples
 from tuneprep.runtime import fresh_folder, spread
-from tuneprep.settings import DEFAULT_SAMPLING, MAX_LENGTH, SYSTEM_PROMPT, Sampling
-from tuneprep.sources.models import load_encoder, load_model, load_models, load_tokenizer
+from tuneprep.settings import DEFAULT_SAMPLING, DEFAULT_TEMPLATE, MAX_LENGTH, ChatTemplate, Sampling
+from tuneprep.sources.adapters import load_assistant
+from tuneprep.sources.models import load_encoder, load_model, load_models, load_template, load_tokenizer
 from tuneprep.sources.store import Store
 from tuneprep.sources.tables import read_checked_table, read_table
 
 BASE_MODEL, TUNED_MODEL = "base", "tuned"
 
+# The stored template that trims each message and dates the system turn.
+DATED_TEMPLATE = "headers_dated"
+
 
 class Inputs:
     """The tables of one data folder. With ``checked``, each table's stored schema is verified when it is opened."""
@@ -71,15 +77,33 @@ class Inputs:
     def models(self) -> dict[str, TableModel]:
         return load_models(self._parameters("model_weights"))
 
+    def template(self, name: str | None) -> ChatTemplate:
+        """A stored template by name, or the default one."""
+        return DEFAULT_TEMPLATE if name is None else load_template(self.table("chat_templates"), name)
+
     def assistant(
         self,
-        model: str | LanguageModel = TUNED_MODEL,
+        model: str | LanguageModel | None = None,
         sampling: Sampling = DEFAULT_SAMPLING,
-        system_prompt: str = SYSTEM_PROMPT,
+        system_prompt: str | None = None,
+        template: str | None = None,
+        adapter_dir: str | None = None,
     ) -> Assistant:
-        """A stored model by name, or any other model, with the folder's tokenizer."""
-        model = self.model(model) if isinstance(model, str) else model
-        return Assistant(model, self.tokenizer(), sampling, system_prompt)
+        """A stored model by name, any other model or by default the tuned one, with the folder's tokenizer.
+
+        ``adapter_dir`` gives the saved adapter instead, on the model that it was made for and with the vocabulary
+        and chat format that were saved with it. A given system prompt or template overrides the default or saved one.
+        """
+        if isinstance(model, str) or (model is None and adapter_dir is None):
+            model = self.model(model or TUNED_MODEL)
+        if adapter_dir is None:
+            assistant = Assistant(model, self.tokenizer(), sampling)
+        else:
+            bases = self.models().values() if model is None else [model]
+            assistant = load_assistant(Store(self._spark, adapter_dir), bases, sampling)
+        if system_prompt is not None:
+            assistant = replace(assistant, system_prompt=system_prompt)
+        return assistant if template is None else replace(assistant, template=self.template(template))
 
 
 def output_store(spark: SparkSession, output: str | None, label: str) -> Store:

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tuneprep.functions.words import unicode_words
 from tuneprep.jobs import evaluate, scores
 from tuneprep.models.encoders import OnnxEncoder, TokenEncoder
 from tuneprep.operators import alignment, metrics
 from tuneprep.operators.alignment import PAIR_KEY
-from tuneprep.operators.word_vectors import word_vectors
+from tuneprep.operators.relational import content_digest
 from tuneprep.plans.inputs import Inputs, output_store
-from tuneprep.settings import TRAIN
-from tuneprep.sources.models import load_neighbour_encoder
+from tuneprep.sources.tables import table_files
 
 BY_RUN = ("run_id",)
 
@@ -62,37 +60,36 @@ def rouge_unicode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rouge_summary(Inputs(spark, data_dir).aligned(), BY_RUN, unicode_words)
 
 
-def bertscore_pairs(spark: SparkSession, data_dir: str, encoder: TokenEncoder | None = None) -> DataFrame:
-    """Score every pair by best cosine matches between token vectors, by default those of the vocabulary."""
+def bertscore_pairs(
+    spark: SparkSession, data_dir: str, encoder: TokenEncoder | None = None, encoder_dir: str | None = None
+) -> DataFrame:
+    """Score every pair by best cosine matches between token vectors, by default those of the vocabulary.
+
+    ``encoder_dir`` holds a pretrained encoder whose vectors depend on the surrounding text; see ``OnnxEncoder``.
+    """
     inputs = Inputs(spark, data_dir)
-    scored = metrics.bertscore(inputs.aligned(), encoder or inputs.encoder())
+    scored = metrics.bertscore(inputs.aligned(), _chosen_encoder(inputs, encoder, encoder_dir))
     return scored.select(*PAIR_KEY, *metrics.BERTSCORE_METRICS).toDF(*PAIR_KEY, "precision", "recall", "f1")
 
 
-def bertscore_summary(spark: SparkSession, data_dir: str, encoder: TokenEncoder | None = None) -> DataFrame:
+def bertscore_summary(
+    spark: SparkSession, data_dir: str, encoder: TokenEncoder | None = None, encoder_dir: str | None = None
+) -> DataFrame:
     """Reduce BERTScore to each run's mean precision, recall and F1."""
     inputs = Inputs(spark, data_dir)
-    return metrics.bertscore_summary(inputs.aligned(), encoder or inputs.encoder(), BY_RUN)
+    return metrics.bertscore_summary(inputs.aligned(), _chosen_encoder(inputs, encoder, encoder_dir), BY_RUN)
 
 
-def bertscore_contextual(spark: SparkSession, data_dir: str, encoder_dir: str | None = None) -> DataFrame:
-    """Score every pair with an encoder whose token vectors depend on the surrounding text.
-
-    ``encoder_dir`` holds a pretrained encoder for the dataset's language; see ``OnnxEncoder``. Without it, a
-    small ``NeighbourEncoder`` is first pretrained on the train split. That one ranks runs on this dataset, but
-    its scores cannot be compared with published BERTScore figures.
-    """
-    if encoder_dir:
-        return bertscore_pairs(spark, data_dir, OnnxEncoder(encoder_dir))
-    texts = Inputs(spark, data_dir).pairs(TRAIN).select(F.explode(F.array("instruction", "output")).alias("text"))
-    return bertscore_pairs(spark, data_dir, load_neighbour_encoder(word_vectors(texts)))
+def _chosen_encoder(inputs: Inputs, encoder: TokenEncoder | None, encoder_dir: str | None) -> TokenEncoder:
+    return OnnxEncoder(encoder_dir) if encoder_dir else encoder or inputs.encoder()
 
 
 def upsert_pair_scores(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Apply the folder's predictions, as one delivery, to the stored table of per-answer ROUGE scores."""
     inputs = Inputs(spark, data_dir, checked=True)
     store = output_store(spark, output, "pair-scores")
-    scores.upsert_pair_scores(inputs.table("run_predictions"), inputs.gold(), store)
+    scores.pin_gold(inputs.gold(), store, source=content_digest(table_files(spark, data_dir, "qa_pairs")))
+    scores.upsert_pair_scores(inputs.table("run_predictions"), store)
     return store.read(scores.PAIR_SCORES)
 
 

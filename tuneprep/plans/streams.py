@@ -14,7 +14,7 @@ from tuneprep.jobs.ingest import EXAMPLES
 from tuneprep.jobs.monitor import CURVE, PROGRESS
 from tuneprep.jobs.scores import SCORECARDS
 from tuneprep.operators.metrics import ROUGE_METRICS
-from tuneprep.plans.inputs import TUNED_MODEL, Inputs
+from tuneprep.plans.inputs import Inputs
 from tuneprep.sources.store import Store
 from tuneprep.sources.tables import FILES_PER_BATCH, read_arrivals
 
@@ -40,11 +40,12 @@ def stream_answer_prompts(
     output: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    model: str = TUNED_MODEL,
+    model: str | None = None,
+    adapter_dir: str | None = None,
 ) -> DataFrame:
-    """Answer questions as they arrive, each request exactly once."""
+    """Answer questions as they arrive, each request exactly once, with a stored model or a saved adapter."""
     requests, store = read_arrivals(spark, inbox, "prompt_requests", files_per_batch), Store(spark, output)
-    assistant = Inputs(spark, data_dir).assistant(model)
+    assistant = Inputs(spark, data_dir).assistant(model, adapter_dir=adapter_dir)
     streaming.stream_answer_prompts(requests, assistant, store, every).awaitTermination()
     return answered_requests(store)
 

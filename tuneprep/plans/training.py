@@ -10,25 +10,48 @@ from tuneprep.jobs import finetune, prepare
 from tuneprep.models.language import LanguageModel
 from tuneprep.operators import generation, ordering, packing
 from tuneprep.operators.dataset import complete_pairs
-from tuneprep.plans.inputs import BASE_MODEL, Inputs, output_store
+from tuneprep.plans.inputs import BASE_MODEL, DATED_TEMPLATE, Inputs, output_store
 from tuneprep.runtime import materialize
-from tuneprep.settings import DEFAULT_SCHEDULE, MAX_LENGTH, SEED, TRAIN, VALIDATION, Schedule
+from tuneprep.settings import DEFAULT_SCHEDULE, MAX_LENGTH, SEED, SYSTEM_PROMPT, TRAIN, VALIDATION, Schedule
+from tuneprep.sources.store import Store
 
 
 def prepare_training_set(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_length: int = MAX_LENGTH, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_length: int = MAX_LENGTH,
+    seed: int = SEED,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str | None = None,
 ) -> DataFrame:
     """Write the labelled, capped, packed and shuffled training set, and show where each example went."""
     inputs = Inputs(spark, data_dir, checked=True)
     store = output_store(spark, output, "training-set")
-    packs = prepare.prepare_training_set(
-        inputs.table("qa_pairs"), inputs.tokenizer(), store, max_length=max_length, seed=seed
-    )
+    pairs, form = inputs.table("qa_pairs"), inputs.template(template)
+    packs = prepare.prepare_training_set(pairs, inputs.tokenizer(), store, system_prompt, form, max_length, seed=seed)
     return packing.unpack(packs).select(
         "example_id", "split", "pack_position", "pack_offset", "input_ids", "labels", "position_ids"
     )
 
 
+def prepare_from_dataset_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_length: int = MAX_LENGTH,
+    seed: int = SEED,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str = DATED_TEMPLATE,
+) -> DataFrame:
+    """Go from raw dataset lines to a written training set in a chosen chat format, and show where each line went."""
+    inputs = Inputs(spark, data_dir, checked=True)
+    store = output_store(spark, output, "training-set")
+    lines, form = inputs.table("dataset_lines"), inputs.template(template)
+    prepare.prepare_from_lines(lines, inputs.tokenizer(), store, system_prompt, form, max_length, seed)
+    return prepare.prepared_lines(store)
+
+
 def pack_whole_examples(spark: SparkSession, data_dir: str, max_length: int = MAX_LENGTH) -> DataFrame:
     """Pack the train and validation examples, each kept whole, into nearly the fewest rows."""
     examples = Inputs(spark, data_dir).examples(TRAIN, VALIDATION, max_length=max_length)
@@ -62,7 +85,7 @@ def packed_step_plan(
 ) -> DataFrame:
     """Show what each optimiser step trains on when the epoch runs over the prepared packs."""
     examples = Inputs(spark, data_dir).examples(TRAIN, max_length=max_length)
-    return packing.step_plan(packing.shuffle_packs(packing.pack_sequences(examples, max_length), seed), schedule)
+    return packing.step_plan(packing.pack_layout(packing.with_sizes(examples), max_length), schedule, seed)
 
 
 def resume_training_feed(
@@ -74,18 +97,32 @@ def resume_training_feed(
     return feed.drop("instruction", "output")
 
 
+def resume_packed_epoch(
+    spark: SparkSession,
+    training_set: str,
+    stopped_in: int,
+    output: str | None = None,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+) -> DataFrame:
+    """Write the packs of a prepared ``training_set`` that are left for a trainer that stopped during ``stopped_in``."""
+    store = output_store(spark, output, "packed-feed")
+    feed = prepare.resume_packed_epoch(Store(spark, training_set), store, stopped_in, schedule)
+    return feed.select("pack_position", *(name for name in feed.columns if name not in ("pack_position", "split")))
+
+
 def finetune_adapter(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     model: str = BASE_MODEL,
     recipe: finetune.Recipe = finetune.DEFAULT_RECIPE,
+    template: str | None = None,
 ) -> DataFrame:
     """Learn a low-rank adapter for a frozen model from the answers' tokens, validate it and save it."""
     inputs = Inputs(spark, data_dir, checked=True)
     pairs, vocabulary = inputs.table("qa_pairs"), inputs.table("token_vocab")
-    store = output_store(spark, output, "adapter")
-    return finetune.finetune_adapter(pairs, vocabulary, inputs.model(model), store, recipe).drop("alpha")
+    store, form = output_store(spark, output, "adapter"), inputs.template(template)
+    return finetune.finetune_adapter(pairs, vocabulary, inputs.model(model), store, recipe, form).drop("alpha")
 
 
 def validation_loss(spark: SparkSession, data_dir: str, models: Mapping[str, LanguageModel] | None = None) -> DataFrame:

@@ -26,6 +26,9 @@ MAX_LENGTH = 1024
 MAX_NEW_TOKENS = 256
 EVALUATION_SIZE = 500
 
+# An adapter's scores are scaled by this number divided by its rank.
+ADAPTER_ALPHA = 32.0
+
 # The seed behind every shuffle, draw and initial weight.
 SEED = 3407
 

@@ -1,4 +1,4 @@
-"""Loading tokenizers, encoders and models from their tables, each behind a check of its size."""
+"""Loading tokenizers, encoders, templates and models from their tables, each behind a check of its size."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.models.encoders import HASH_BITS, NeighbourEncoder, StaticEncoder
+from tuneprep.models.encoders import StaticEncoder
 from tuneprep.models.language import TableModel
 from tuneprep.models.tokenizers import VocabularyTokenizer
 from tuneprep.runtime import collect_bounded
+from tuneprep.settings import ChatTemplate
 
 MAX_VOCABULARY = 300_000
 MAX_WEIGHT_ROWS = 1_000_000
@@ -53,11 +54,12 @@ def load_encoder(vocabulary: DataFrame) -> StaticEncoder:
     return StaticEncoder(_tokenizer(rows), matrix(rows["embedding"]))
 
 
-def load_neighbour_encoder(word_vectors: DataFrame) -> NeighbourEncoder:
-    """The context-dependent encoder over a table of ``word`` and ``vector``."""
-    rows = collect_bounded(word_vectors.repartition(1), MAX_VOCABULARY, "the table of word vectors")
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, HASH_BITS)
-    return NeighbourEncoder(rows["word"].combine_chunks(), vectors)
+def load_template(templates: DataFrame, name: str) -> ChatTemplate:
+    """One template of a ``chat_templates`` table."""
+    row = templates.where(F.col("template_name") == name).drop("template_name").first()
+    if row is None:
+        raise ValueError(f"there is no chat template named {name!r}")
+    return ChatTemplate(**row.asDict())
 
 
 def load_models(weights: DataFrame) -> dict[str, TableModel]:

@@ -1,13 +1,15 @@
-"""The two outputs that other programs consume: training rows for a trainer, and scorecards."""
+"""The outputs that other programs consume: training rows for a trainer, their chat format, and scorecards."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tuneprep.sources.store import Commit, Table
+from tuneprep.settings import ChatTemplate
+from tuneprep.sources.store import Commit, Store, Table
 
 TRAINING_SET = Table(
     "packs",
@@ -15,22 +17,47 @@ TRAINING_SET = Table(
     "labels array<int>, position_ids array<int>, split string",
     partition_by=["split"],
 )
+CHAT_FORMAT = Table(
+    "chat_format",
+    "system_prompt string, begin_text string, header_open string, header_close string, turn_end string, "
+    "system_preamble string, trim_content boolean",
+    whole=True,
+    format="json",
+)
 
 # A pack holds thousands of numbers. Small row groups keep a reader's batches within an ordinary executor's memory.
 PACKS_PER_ROW_GROUP = 512
 
 
-def write_training_set(packs: DataFrame, commit: Commit, file_format: Literal["parquet", "json"] = "parquet") -> Table:
-    """Write the result of ``shuffle_packs`` as one folder per split, and return the table to read it back with.
+def write_training_set(
+    packs: DataFrame, commit: Commit, file_format: Literal["parquet", "json"] = "parquet", table: Table = TRAINING_SET
+) -> Table:
+    """Write shuffled packs as one folder per split, and return the table to read it back with.
 
-    Its partitions already follow the positions, so a split's files, taken by name, hold the packs in order.
+    Their partitions must already follow the positions, so a split's files, taken by name, hold the packs in order.
     """
-    table = replace(TRAINING_SET, format=file_format)
+    table = replace(table, format=file_format)
     options = {"parquet.block.row.count.limit": PACKS_PER_ROW_GROUP}
     commit.write(table, packs.sortWithinPartitions("split", "pack_position"), **options)
     return table
 
 
+def write_chat_format(commit: Commit, system_prompt: str, template: ChatTemplate) -> None:
+    """Keep the form of the training texts beside what was made from them, so that prompts can take the same form."""
+    values = {"system_prompt": system_prompt, **asdict(template)}
+    row = commit.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
+    commit.write(CHAT_FORMAT, row, ignoreNullFields=False)
+
+
+def read_chat_format(store: Store) -> tuple[str, ChatTemplate]:
+    """The system prompt and the template that were saved with a training set or an adapter."""
+    row = store.read(CHAT_FORMAT).first()
+    if row is None:
+        raise ValueError(f"{store.folder} holds no chat format")
+    values = row.asDict()
+    return values.pop("system_prompt"), ChatTemplate(**values)
+
+
 def write_metrics(cards: DataFrame, commit: Commit, name: str = "scorecards") -> Table:
     """Write one UTF-8 JSON object per row, keys in column order and nulls spelt out; return the table."""
     table = Table(name, ", ".join(f"{column} {kind}" for column, kind in cards.dtypes), format="json")

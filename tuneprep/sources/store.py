@@ -1,36 +1,39 @@
 """A job's output folder, in which each set of writes appears at once or not at all.
 
 Every commit writes plain files to ``<folder>/<table>/version=<n>/`` and then leaves a marker in
-``<folder>/_commits``. Readers follow the markers, so a job that stops halfway leaves the earlier state
-readable. No version is ever changed or deleted; expiring replaced ones is up to the folder's owner.
-A folder belongs to one job and has one writer at a time.
+``<folder>/_commits`` that names all versions in force. Readers follow the newest marker, so a job that stops
+halfway leaves the earlier state readable. No version is ever changed or deleted; expiring replaced ones is up to
+the folder's owner. A folder belongs to one job and has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tuneprep.filesystem import list_names, write_text
+from tuneprep.filesystem import list_names, publish_text, read_text, write_text
 from tuneprep.operators.relational import key_ranges, latest, union_all
 
-# A marker is named ``<version>.<effect>``. A merge's effect ends in the number of versions that it stands in for.
-_STARTED, _ADDS, _REPLACES, _MERGES = "started", "adds", "replaces", "merges"
-
 VERSIONS_PER_MERGE = 32
 
+# Markers lie two folders deep, so finding the newest takes three short listings however old the store is.
+MARKERS_PER_FOLDER = 250
+
 
 @dataclass(frozen=True)
 class Table:
     """An output table, to which each write adds rows.
 
     With a ``key``, a new row replaces the stored row of the same key. A ``whole`` table is small enough to be
-    written in full every time, and only its latest version counts.
+    written in full every time, and only its latest version counts. Tables that differ in ``outcome`` share their
+    name and lie in subfolders, so that one pass can write them all.
     """
 
     name: str
@@ -39,6 +42,7 @@ class Table:
     whole: bool = False
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    outcome: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -47,15 +51,22 @@ class Table:
 
 @dataclass(frozen=True)
 class Commit:
-    """The version that is being written."""
+    """The version that is being written, and the names of the tables that it has so far."""
 
     spark: SparkSession
     folder: str
     version: int
+    tables: set[str] = field(default_factory=set)
 
     def write(self, table: Table, df: DataFrame, **options: object) -> None:
         writer = df.selectExpr(*table.columns).write.format(table.format).options(**options)
         writer.partitionBy(list(table.partition_by)).save(_path(self.folder, table, self.version))
+        self.tables.add(table.name)
+
+    def write_by_outcome(self, tables: Sequence[Table], df: DataFrame) -> None:
+        """Write each row to the table that its column ``outcome`` names."""
+        rows = df.select("outcome", *dict.fromkeys(column for table in tables for column in table.columns))
+        self.write(Table(tables[0].name, rows.schema.toDDL(), partition_by=["outcome", *tables[0].partition_by]), rows)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this commit has written to ``table``."""
@@ -64,7 +75,8 @@ class Commit:
 
 class _Version(NamedTuple):
     number: int
-    commits: int = 1
+    commits: int
+    tables: list[str]
 
 
 class Store:
@@ -78,13 +90,28 @@ class Store:
         """A store of its own in a subfolder."""
         return Store(self.spark, f"{self.folder}/{name}")
 
+    def claim(self, name: str, value: object) -> None:
+        """Record something that the stored rows depend on, or fail if they were made with another value of it."""
+        claimed = self.claimed(name)
+        if claimed is None:
+            publish_text(self.spark, f"{self.folder}/_settings/{name}", str(value))
+        elif claimed != str(value):
+            raise ValueError(f"{self.folder} holds results for a different {name}; use a new output folder")
+
+    def claimed(self, name: str) -> str | None:
+        return read_text(self.spark, f"{self.folder}/_settings/{name}")
+
     def commit(self, replace: bool = False) -> AbstractContextManager[Commit]:
         """Publish the block's writes if it ends normally, adding to all earlier commits or replacing them."""
-        return self._commit(_REPLACES, supersedes=self._live()) if replace else self._commit(_ADDS)
+        return self._commit(supersedes=self._live() if replace else ())
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's committed rows, oldest first: what to hand to other programs."""
-        return [_path(self.folder, table, version) for version in self._versions(table)]
+        folders = [_path(self.folder, table, version) for version in self._versions(table)]
+        if table.outcome is None:
+            return folders
+        own = f"outcome={table.outcome}"
+        return [f"{folder}/{own}" for folder in folders if own in list_names(self.spark, folder)]
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now; later commits do not show in the result."""
@@ -92,16 +119,23 @@ class Store:
 
     def read_near(self, table: Table, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least the stored rows that share their ``keys`` with a row of ``df``, skipping the rest unread."""
-        stored = self.read(table)
-        return stored.where(key_ranges(df, keys)) if self._versions(table) else stored
+        versions = self._versions(table)
+        stored = self._read(table, versions)
+        return stored.where(key_ranges(df, keys)) if versions else stored
 
-    def unseen(self, df: DataFrame, keys: Sequence[str], *tables: Table) -> DataFrame:
-        """The rows of ``df`` whose ``keys`` are in none of the tables, each key once."""
-        distinct = df.dropDuplicates(list(keys))
-        stored = [self.read(table).select(*keys) for table in tables if self._versions(table)]
+    def unseen(self, df: DataFrame, key: str, *tables: Table) -> DataFrame:
+        """The rows whose ``key`` is in none of the tables, each once and with a ``digest`` for the tables to keep.
+
+        A key that was stored for another row fails the job, which would otherwise pass an old result off as its own.
+        """
+        distinct = df.dropDuplicates([key]).withColumn("digest", F.xxhash64(*df.columns))
+        stored = [self.read(table).select(key, "digest") for table in tables if self._versions(table)]
         if not stored:
             return distinct
-        return distinct.join(union_all(stored).where(key_ranges(df, keys)), list(keys), "left_anti")
+        near = union_all(stored).where(key_ranges(df, [key])).toDF(key, "held")
+        clash = F.format_string(f"%s holds a different row of {key} %s; use a new folder", F.lit(self.folder), key)
+        is_new = F.when(F.col("held") != F.col("digest"), F.raise_error(clash)).otherwise(F.col("held").isNull())
+        return distinct.join(near, key, "left").where(is_new).drop("held")
 
     def compact(self, *tables: Table, fan_in: int = VERSIONS_PER_MERGE) -> None:
         """Merge the newest ``fan_in`` versions of all the store's tables, once they cover equally many commits.
@@ -112,51 +146,51 @@ class Store:
         if fan_in < 2:
             raise ValueError(f"fan_in must be at least 2, got {fan_in}")
         while len(newest := self._live()[-fan_in:]) == fan_in and newest[0].commits == newest[-1].commits:
-            with self._commit(f"{_MERGES}{fan_in}", supersedes=newest) as commit:
+            with self._commit(supersedes=newest, commits=fan_in * newest[0].commits) as commit:
+                merged = {}
                 for table in tables:
-                    if merged := [version for version in self._versions(table) if version >= newest[0].number]:
-                        order = [*table.partition_by, *(table.key or table.columns[:2])]
-                        commit.write(table, self._read(table, merged).orderBy(*order))
+                    if versions := [version for version in self._versions(table) if version >= newest[0].number]:
+                        merged.setdefault(table.name, []).append((table, self._read(table, versions)))
+                for parts in merged.values():
+                    _write_merged(commit, parts)
 
     @contextmanager
-    def _commit(self, effect: str, supersedes: Sequence[_Version] = ()) -> Iterator[Commit]:
-        version = max((number for number, _ in self._markers()), default=0) + 1
-        write_text(self.spark, f"{self.folder}/_commits/{version}.{_STARTED}")
-        yield Commit(self.spark, self.folder, version)
-        if self._markers()[-1][0] != version:
+    def _commit(self, supersedes: Sequence[_Version], commits: int = 1) -> Iterator[Commit]:
+        commit = Commit(self.spark, self.folder, self._last_started() + 1)
+        high, low = divmod(commit.version // MARKERS_PER_FOLDER, MARKERS_PER_FOLDER)
+        marker = f"{self.folder}/_commits/{high:06d}/{low:03d}/{commit.version:012d}"
+        write_text(self.spark, f"{marker}.started")
+        yield commit
+        if self._last_started() != commit.version:
             raise RuntimeError(f"another job has started writing to {self.folder}")
-        if supersedes:
-            self._require_all_tables(version, supersedes)
-        write_text(self.spark, f"{self.folder}/_commits/{version}.{effect}")
+        if dropped := sorted({name for version in supersedes for name in version.tables} - commit.tables):
+            raise ValueError(f"this commit would drop rows of {self.folder}/{dropped[0]}; give each job its own folder")
+        kept = [version for version in self._live() if version not in supersedes]
+        live = [*kept, _Version(commit.version, commits, sorted(commit.tables))]
+        publish_text(self.spark, f"{marker}.json", json.dumps([version._asdict() for version in live]))
+
+    def _markers(self) -> Iterator[str]:
+        """The paths of all markers, newest first. A folder is listed only when its turn comes."""
+
+        def entries(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in reversed(list_names(self.spark, folder))]
 
-    def _require_all_tables(self, version: int, supersedes: Sequence[_Version]) -> None:
-        """Refuse to hide a table that the new version does not have, such as one of another job."""
-        for name in list_names(self.spark, self.folder):
-            present = set(list_names(self.spark, f"{self.folder}/{name}"))
-            if f"version={version}" not in present and any(f"version={old.number}" in present for old in supersedes):
-                raise ValueError(f"this commit would drop rows of {self.folder}/{name}; give each job its own folder")
+        for high in entries(f"{self.folder}/_commits"):
+            if not high.rpartition("/")[2].isdigit():
+                raise ValueError(f"{self.folder} was written in an older layout; use a new output folder")
+            for low in entries(high):
+                yield from entries(low)
 
-    def _markers(self) -> list[tuple[int, str]]:
-        names = (name.partition(".") for name in list_names(self.spark, f"{self.folder}/_commits"))
-        return sorted((int(number), effect) for number, _, effect in names if number.isdigit())
+    def _last_started(self) -> int:
+        return int(next(self._markers(), "0").rpartition("/")[2].partition(".")[0])
 
     def _live(self) -> list[_Version]:
         """The versions that readers see, oldest first."""
-        live: list[_Version] = []
-        for version, effect in self._markers():
-            if effect == _ADDS:
-                live.append(_Version(version))
-            elif effect == _REPLACES:
-                live = [_Version(version)]
-            elif effect.startswith(_MERGES):
-                merged = slice(-int(effect.removeprefix(_MERGES)), None)
-                live[merged] = [_Version(version, sum(commits for _, commits in live[merged]))]
-        return live
+        newest = next((marker for marker in self._markers() if marker.endswith(".json")), None)
+        return [_Version(**version) for version in json.loads(read_text(self.spark, newest))] if newest else []
 
     def _versions(self, table: Table) -> list[int]:
-        live = self._live()
-        present = set(list_names(self.spark, f"{self.folder}/{table.name}"))
-        versions = [version for version, _ in live if f"version={version}" in present]
+        versions = [version.number for version in self._live() if table.name in version.tables]
         return versions[-1:] if table.whole else versions
 
     def _read(self, table: Table, versions: Sequence[int]) -> DataFrame:
@@ -173,6 +207,18 @@ def _path(folder: str, table: Table, version: int) -> str:
 def _load(spark: SparkSession, folder: str, table: Table, versions: Sequence[int]) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], table.schema).limit(0)
-    reader = spark.read.format(table.format).schema(table.schema)
-    reader = reader.options(basePath=f"{folder}/{table.name}", mode="FAILFAST")
-    return reader.load([_path(folder, table, version) for version in versions])
+    schema = f"{table.schema}, outcome string" if table.outcome else table.schema
+    reader = spark.read.format(table.format).schema(schema).options(basePath=f"{folder}/{table.name}", mode="FAILFAST")
+    rows = reader.load([_path(folder, table, version) for version in versions])
+    return rows.where(F.col("outcome") == table.outcome).drop("outcome") if table.outcome else rows
+
+
+def _write_merged(commit: Commit, parts: Sequence[tuple[Table, DataFrame]]) -> None:
+    """Write the tables of one name sorted, so that a reader of a few keys can skip nearly all of them."""
+    table, rows = parts[0]
+    order = [*table.partition_by, *(table.key or table.columns[:2])]
+    if table.outcome is None:
+        commit.write(table, rows.orderBy(*order))
+    else:
+        labelled = union_all([rows.withColumn("outcome", F.lit(table.outcome)) for table, rows in parts])
+        commit.write_by_outcome([table for table, _ in parts], labelled.orderBy("outcome", *order))

@@ -33,6 +33,7 @@ SCHEMAS = {
         "model_name string, prev_no long, "
         "candidates array<struct<token_no: int, logit: double, repeat_weight: double>>"
     ),
+    "adapter_weights": "model_name string, token_no long, lora_a array<double>, lora_b array<double>",
 }
 
 FILES_PER_BATCH = 1000
@@ -65,6 +66,12 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The path, size and time of each of a table's files, none of which is opened."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return files.select("path", "length", "modificationTime")
+
+
 def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in ``inbox`` as a stream of rows of table ``name``, oldest file first."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

@@ -2,7 +2,7 @@
 
 No row may be dropped for being late or counted twice, so there is no watermark after which state could be
 forgotten. Instead of an ever-growing state store, each micro-batch is applied to the job's committed tables,
-of which it reads only the key ranges that it touches. Applying a batch twice changes nothing, which makes a
+of which it reads only the key buckets that it touches. Applying a batch twice changes nothing, which makes a
 replay after a stop harmless and lets a batch job backfill the same tables.
 """
 

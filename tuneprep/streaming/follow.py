@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tuneprep.jobs.answer import ANSWERS, REJECTED, answer_requests
-from tuneprep.jobs.ingest import BAD_LINES, EXAMPLES, prepare_lines
+from tuneprep.jobs.answer import ANSWERS, REJECTED, answer_requests, claim_answers
+from tuneprep.jobs.ingest import EXAMPLES, QUARANTINED, prepare_lines
 from tuneprep.jobs.monitor import COUNTED_RECORDS, CURVE, CURVE_RECORDS, PROGRESS, update_loss_curve, update_progress
-from tuneprep.jobs.scores import PAIR_TERMS, SCORECARDS, update_scorecards
+from tuneprep.jobs.scores import PAIR_TERMS, SCORECARDS, pin_gold, update_scorecards
 from tuneprep.models.language import Assistant
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.sources.store import Store, Table
@@ -38,20 +38,21 @@ def stream_prepare_examples(
     lines: DataFrame, tokenizer: Tokenizer, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Turn raw dataset lines into labelled examples as they land, and quarantine the bad ones."""
-    return follow(lines, lambda batch: prepare_lines(batch, tokenizer, store), store, [EXAMPLES, BAD_LINES], every)
+    return follow(lines, lambda batch: prepare_lines(batch, tokenizer, store), store, [EXAMPLES, QUARANTINED], every)
 
 
 def stream_answer_prompts(
     requests: DataFrame, assistant: Assistant, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Answer questions as they arrive, each request exactly once."""
+    claim_answers(store, assistant)
     return follow(requests, lambda batch: answer_requests(batch, assistant, store), store, [ANSWERS, REJECTED], every)
 
 
 def stream_scorecard(predictions: DataFrame, gold: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each run's BLEU and ROUGE current while its predictions come in."""
-    tables = [PAIR_TERMS, SCORECARDS]
-    return follow(predictions, lambda batch: update_scorecards(batch, gold, store), store, tables, every)
+    pin_gold(gold, store)
+    return follow(predictions, lambda batch: update_scorecards(batch, store), store, [PAIR_TERMS, SCORECARDS], every)
 
 
 def stream_loss_curve(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

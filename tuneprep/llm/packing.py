@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,22 +60,25 @@ def dot_product_bins(tokens: np.ndarray, loss_tokens: np.ndarray, limits: Limits
     if (demands > capacity).any():
         raise ValueError(f"an item exceeds {limits}")
     shapes, shape_of, stock = np.unique(demands, axis=0, return_inverse=True, return_counts=True)
-    queue, queue_ends = np.argsort(shape_of, kind="stable"), np.cumsum(stock)
     weighted = shapes * demands.sum(axis=0) / capacity.astype(float) ** 3
     needs = np.ascontiguousarray(shapes.T)
 
-    placed, bin_ends, room = [], [0], capacity
-    while bin_ends[-1] < len(tokens):
-        fitting = np.flatnonzero((stock > 0) & (needs <= room[:, None]).all(axis=0))
-        if len(fitting):
-            best = fitting[np.argmax((weighted @ room)[fitting])]
-            placed.append(queue[queue_ends[best] - stock[best]])
+    bins: list[list[int]] = []
+    while stock.any():
+        contents, room, before = [], capacity, stock.copy()
+        while len(fitting := np.flatnonzero((stock > 0) & (needs <= room[:, None]).all(axis=0))):
+            contents.append(best := fitting[(weighted @ room)[fitting].argmax()])
             stock[best] -= 1
             room = room - shapes[best]
-        else:
-            bin_ends.append(len(placed))
-            room = capacity
-    return Ragged(np.array(placed, np.int64), np.diff(bin_ends))
+        # The next bins would make the same choices for as long as these shapes last.
+        taken = (before - stock)[contents]
+        repeats = (stock[contents] // taken).min()
+        stock[contents] -= repeats * taken
+        bins += [contents] * (1 + repeats)
+
+    placed = np.empty(len(tokens), np.int64)
+    placed[np.argsort(list(chain.from_iterable(bins)), kind="stable")] = np.argsort(shape_of, kind="stable")
+    return Ragged(placed, np.array(list(map(len, bins)), np.int64))
 
 
 def pack_examples(
@@ -160,7 +164,7 @@ def pack_documents(
                 "doc_tokens": doc_tokens[pieces.rows[order]],
                 "sequence_id": _sequence_ids(pool, bins.rows),
                 "offset": bins.like(pieces.lengths[order]).sums_before(),
-                "ids": pa.array([piece_ids[piece].tobytes() for piece in order], _binary_like(table["text"].type)),
+                "ids": pa.array([piece_ids[piece].tobytes() for piece in order], pa.binary()),
             }
         )
 
@@ -198,11 +202,6 @@ def _sequence_ids(pool: int, numbers: np.ndarray) -> np.ndarray:
     return pool << 32 | numbers
 
 
-def _binary_like(string_type: pa.DataType) -> pa.DataType:
-    """Spark expects offsets of the same width back as it sent."""
-    return pa.large_binary() if pa.types.is_large_string(string_type) else pa.binary()
-
-
 def _by_pool(
     rows: DataFrame, size: Column, pool_bytes: int, pack: Callable[[int, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

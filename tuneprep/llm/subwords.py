@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, pairwise
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -12,16 +13,21 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tuneprep.functions.batches import Ragged
-from tuneprep.llm.texts import Coded, ranges, utf8_bytes
+from tuneprep.llm.texts import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# What one worker remembers, about 100 MB at most. Forgetting costs time and never changes an id.
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 32
+# A worker remembers the first words that it meets with their ids. The frequent ones are among them, since documents
+# reach it shuffled. Any other word costs time and gets the same ids.
+MAX_REMEMBERED_BYTES = 20 << 20
 
+# Marks that are cut from the word before them, so that it is remembered once and not with each of them.
+_MARKS = ".,;:!?"
+
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # The first UTF-8 bytes of all characters that count as white space.
@@ -39,37 +45,27 @@ class CorpusTokenizer:
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
         self._by_word = _words_are_independent(json.loads(self._definition))
         self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        words = _cut_at_words(texts) if self._by_word else Coded.of(texts, np.ones(len(texts), np.int64))
-        encoded = self._lookup(np.asarray(words.keys).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        ids, codes = np.frombuffer(b"".join(encoded), ID_TYPE), words.codes.values
-        return Ragged(ids[ranges((np.cumsum(lengths) - lengths)[codes], lengths[codes])], words.total(lengths))
-
-    def _lookup(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._tokenize([words[place] for place in unknown])):
-            encoded[place] = ids
-            if len(words[place]) <= MAX_REMEMBERED_LENGTH:
-                self._remembered[words[place]] = ids
-        return encoded
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
+        words, per_text = _cut_at_words(texts) if self._by_word else (texts, np.ones(len(texts), np.int64))
+        n_known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._tokenize(numbered.dictionary[n_known:])])
+        if numbered.dictionary.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._words, self._ids = numbered.dictionary, ids
+        by_word = Ragged.from_arrow(ids.take(numbered.indices[n_known:]), null=0)
+        return Ragged(by_word.values.astype(ID_TYPE, copy=False), Ragged(by_word.lengths, per_text).sums())
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
         if self._tokenizer is None:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(rows), ID_TYPE).tobytes()
-        bounds = np.cumsum([0, *map(len, rows)]) * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        encodings = self._tokenizer.encode_batch_fast(np.asarray(words).tolist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
 
 def _words_are_independent(definition: dict) -> bool:
@@ -81,16 +77,17 @@ def _words_are_independent(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(rf"[\s{_MARKS}]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def _cut_at_words(texts: pa.Array) -> Coded:
+def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts only where the byte-level pattern cuts too: before the last white space ahead of a word.
 
-    A plain space stays with the word that follows it, and any other stands alone.
+    A plain space stays with the word that follows it, and any other stands alone. A mark that follows a letter
+    starts a word too. Returns all words and how many each text has.
     """
     data = utf8_bytes(texts)
     gaps = np.flatnonzero(data.values[:-1] <= ord(" "))
@@ -99,6 +96,8 @@ def _cut_at_words(texts: pa.Array) -> Coded:
     is_cut[data.bounds] = True
     gaps = gaps[~is_cut[gaps + 1]]
     is_cut[gaps] = is_cut[gaps[data.values[gaps] != ord(" ")] + 1] = True
+    marks = np.flatnonzero(_IS_MARK.take(data.values[1:])) + 1
+    is_cut[marks[_IS_ASCII_LETTER[data.values[marks - 1]]]] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values))
-    return Coded.of(words, np.diff(np.searchsorted(cuts, data.bounds)))
+    return words, np.diff(np.searchsorted(cuts, data.bounds))

@@ -29,6 +29,9 @@ POOL_BYTES = 4 << 20
 # What a row costs in a pool besides its content. This bounds the number of very short rows there.
 ROW_BYTES = 256
 
+# 0 would be the plain dot product and 1 the cosine. Just below 1, direction decides and larger items still go first.
+LENGTH_POWER = 0.85
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -52,25 +55,31 @@ def dot_product_bins(tokens: np.ndarray, loss_tokens: np.ndarray, limits: Limits
     """The items of each bin, in the order in which they were placed.
 
     One bin is open at a time. It takes the item that fits and whose demands have the largest dot product with the
-    room that is left, both as shares of the limits. Dimensions weigh by their total demand, so the scarcest
-    decides most. Equal items go in the given order.
+    room still to be filled, both as shares of the limits. A dimension is to be filled, and weighs, by how scarce the
+    unplaced items make it. After a bin's first item, products are divided by a power of the demands' length. Without
+    that, items that are large in every way go first, and the lopsided rest cannot fill the last bins. Equal items go
+    in the given order.
     """
     capacity = np.array(astuple(limits))
     demands = np.column_stack([tokens, np.ones_like(tokens), loss_tokens])
     if (demands > capacity).any():
         raise ValueError(f"an item exceeds {limits}")
     shapes, shape_of, stock = np.unique(demands, axis=0, return_inverse=True, return_counts=True)
-    weighted = shapes * demands.sum(axis=0) / capacity.astype(float) ** 3
-    needs = np.ascontiguousarray(shapes.T)
+    needs, shares = np.ascontiguousarray(shapes.T), shapes / capacity
 
     bins: list[list[int]] = []
     while stock.any():
+        scarcity = stock @ shares
+        scarcity /= scarcity.max()
+        weighted = shares * scarcity**2
+        discounts = np.einsum("ij,ij->i", weighted, shares) ** (LENGTH_POWER / 2)
         contents, room, before = [], capacity, stock.copy()
         while len(fitting := np.flatnonzero((stock > 0) & (needs <= room[:, None]).all(axis=0))):
-            contents.append(best := fitting[(weighted @ room)[fitting].argmax()])
+            products = weighted @ (room / capacity + scarcity - 1) / (discounts if contents else 1)
+            contents.append(best := fitting[products[fitting].argmax()])
             stock[best] -= 1
             room = room - shapes[best]
-        # The next bins would make the same choices for as long as these shapes last.
+        # The same mix fills further bins for as long as its shapes last.
         taken = (before - stock)[contents]
         repeats = (stock[contents] // taken).min()
         stock[contents] -= repeats * taken

@@ -33,8 +33,8 @@ TIE_BITS = GROUP_BITS + MEMBER_BITS
 BINS_PER_PASS = 1 << 14
 MIN_BINS = 64
 
-# A cut may pass through a group that outweighs both the largest row and this share of a shard.
-WHOLE_GROUP_SHARE = 0.05
+# To keep a group whole, a cut may miss its goal by this share of a shard or by the largest row.
+CUT_SLACK = 0.05
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def assign_shards(
     Give ``n_shards`` or ``target_bytes``. Every cut lies as near as possible to its multiple of the target, so
     errors do not add up: a shard misses the target by at most the heaviest row or whole group. Numeric dimensions
     keep their order and others are ordered by hash; null and NaN come first, and ties are cut like any other rows.
-    Rows with an equal ``group`` take one member's metadata and share a shard, unless that would spoil the balance.
+    Rows with an equal ``group`` take one member's metadata and share a shard, unless that exceeds ``CUT_SLACK``.
 
     ``rows`` is staged at every level, so it should hold metadata and not texts, whose length then matters only as
     a number. A null or negative size weighs nothing. Repeated rows and rows without an id get slots of their own.
@@ -83,7 +83,8 @@ def assign_shards(
     require_positive(**({"n_shards": n_shards} if target_bytes is None else {"target_bytes": target_bytes}))
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     weight = F.greatest(_column(size).cast("long"), F.lit(0))
-    described = rows.select(F.struct("*"), F.xxhash64(id), F.xxhash64(id if group is None else group), weight, *dimensions)
+    hashes = F.xxhash64(id), F.xxhash64(id if group is None else group)
+    described = rows.select(F.struct("*"), *hashes, weight, *dimensions)
     points = stage(_as_numbers(described.toDF("row", "member", "group", "weight", *axes), axes), "points")
 
     whole = points.agg(F.sum("weight").alias("total"), F.max("weight").alias("heaviest"), *_extents(axes)).first()
@@ -96,7 +97,7 @@ def assign_shards(
     if group is None:
         points = points.withColumn("divisible", F.lit(False))
     else:
-        points = _gather_groups(points, axes, max(whole.heaviest or 0, WHOLE_GROUP_SHARE * total / n_shards))
+        points = _gather_groups(points, axes, 2 * max(whole.heaviest or 0, CUT_SLACK * total / n_shards))
     tie = (
         f"shiftleft(shiftrightunsigned(`group`, {64 - GROUP_BITS}), {MEMBER_BITS})"
         f" + pmod(if(divisible, member, `group`), {1 << MEMBER_BITS})"

@@ -175,7 +175,8 @@ def _draw_landmarks(sample: DataFrame, per_language: int) -> pa.Array:
     chosen = sample.withColumn("rank", F.row_number().over(by_draw)).where(F.col("rank") <= per_language)
     if chosen.agg(F.sum(F.length("text"))).first()[0] > MAX_LANDMARK_CHARS:
         raise ValueError(f"the landmarks hold more than {MAX_LANDMARK_CHARS:,} characters; use fewer")
-    return as_texts(chosen.toArrow().sort_by([("language", "ascending"), ("rank", "ascending")])["text"].combine_chunks())
+    in_order = chosen.toArrow().sort_by([("language", "ascending"), ("rank", "ascending")])
+    return as_texts(in_order["text"].combine_chunks())
 
 
 def _normal_equations(

@@ -26,7 +26,8 @@ JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (
 BENCHMARK_LEAKS = r"""
 WITH words AS (
     SELECT is_item, id, regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[\pL\pM\pN]+') AS w
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
     WHERE id IS NOT NULL
 ), shingles AS (
     SELECT DISTINCT is_item, id, array_to_string(w[i:i + 4], ' ') AS shingle

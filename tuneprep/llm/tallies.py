@@ -44,7 +44,8 @@ def count_items(texts: DataFrame, itemize: Itemizer, item_type: str) -> DataFram
     """How often each ``item`` is ``seen`` in all values of ``text``, and ``learnt`` from those flagged ``learn``."""
 
     def merged(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("item", use_threads=False).aggregate([("seen", "sum"), ("learnt", "sum")])
+        by_item = pa.concat_tables(parts).group_by("item", use_threads=False)
+        sums = by_item.aggregate([("seen", "sum"), ("learnt", "sum")])
         return sums.select(["item", "seen_sum", "learnt_sum"]).rename_columns(["item", "seen", "learnt"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,17 @@ from tuneprep.plans import chat, comparison, dataset, generation, lengths, runs,
 
 Plan = Callable[..., DataFrame]
 
+MODULES = (dataset, chat, tokens, lengths, training, generation, scoring, comparison, runs, streams)
+DESCRIPTION = "Prepare, generate and evaluate chat fine-tuning data."
+
 _SIMPLE_TYPES = {"int": int, "float": float, "str": str}
 
 
-def plans() -> dict[str, Plan]:
+def plans(modules: Sequence[ModuleType] = MODULES) -> dict[str, Plan]:
     """All plans by name, in the order of the work."""
     return {
         name: function
-        for module in (dataset, chat, tokens, lengths, training, generation, scoring, comparison, runs, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -35,22 +39,24 @@ def _parameters(plan: Plan) -> list[inspect.Parameter]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object, annotation: str = "") -> None:
-    """Offer a number, text or tuple of numbers as an option, and a settings object as one option per field."""
+    """Offer a flag, number, text or tuple of numbers as an option, and a settings object as one option per field."""
     flag = "--" + name.rpartition(".")[2].replace("_", "-")
     shared = {"dest": name, "default": default, "metavar": "VALUE", "help": "default: %(default)s"}
     if is_dataclass(default):
         for field, value in vars(default).items():
             _add_option(parser, f"{name}.{field}", value)
+    elif isinstance(default, bool):
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, dest=name, default=default)
     elif isinstance(default, tuple):
         parser.add_argument(flag, type=type(default[0]), nargs="+", **shared)
     elif kind := _SIMPLE_TYPES.get(annotation.partition(" | ")[0] or type(default).__name__):
         parser.add_argument(flag, type=kind, **shared)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tuneprep", description="Prepare, generate and evaluate chat fine-tuning data.")
+def build_parser(modules: Sequence[ModuleType] = MODULES, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tuneprep", description=description)
     commands = parser.add_subparsers(dest="command", required=True, metavar="PLAN")
-    for name, plan in plans().items():
+    for name, plan in plans(modules).items():
         purpose = inspect.getdoc(plan)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in _parameters(plan):
@@ -75,12 +81,14 @@ def plan_arguments(plan: Plan, given: dict[str, object]) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES, description: str = DESCRIPTION
+) -> None:
+    given = vars(build_parser(modules, description).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tuneprep").setLevel(logging.INFO)
 
-    plan = plans()[given["command"]]
+    plan = plans(modules)[given["command"]]
     spark = SparkSession.builder.appName(f"tuneprep {plan.__name__}").config("spark.ui.enabled", False).getOrCreate()
     result = plan(spark, **plan_arguments(plan, given))
     if given["save"]:

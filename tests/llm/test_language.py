@@ -85,6 +85,12 @@ def test_nothing_to_learn_from_and_a_tie(spark):
         assert identify_languages(documents(spark, ["same"]), model).first().lang_pred == expected
 
 
+def test_a_flood_of_copies_does_not_crowd_a_language_out_of_the_sample(spark):
+    flooded = labelled(spark, LABELLED + LABELLED[:1] * 5000)
+    model = fit_language_classifier(flooded, KernelSettings(examples_per_language=10))
+    assert model.predict(pa.array([sentence("ab", 12, 99)]))[0]["lang_pred"].as_py() == "ab"
+
+
 def test_held_out_labels_are_never_learnt(spark, tmp_path):
     rows = [(n, text, "zz" if zlib.crc32(b"%d" % n) % 4 == 2 else label) for n, (text, label) in enumerate(LABELLED)]
     predicted = sorted(plans.document_languages(spark, write_corpus(tmp_path, documents=rows)).collect())

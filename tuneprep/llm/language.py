@@ -44,8 +44,8 @@ FIT_TASKS = 32
 class KernelSettings:
     """N-grams of 1 to ``max_order`` characters, about ``landmarks`` landmarks in all, and the ridge per example.
 
-    Each language contributes its distinct labelled texts or, if it has more than ``examples_per_language`` rows, a
-    random share of them that is expected to be at most that many.
+    Each language contributes its distinct labelled texts or, if it has more than ``examples_per_language``, a random
+    share of them that comes to about that many.
     """
 
     max_order: int = 4
@@ -126,7 +126,8 @@ def fit_language_classifier(
     """Learn from whole texts that have a letter and a label. Repeated rows count once, and no other column is read."""
     examples = labelled.select(F.make_valid_utf8(text).alias("text"), F.col(label).cast("string").alias("label"))
     examples = examples.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = collect_bounded(examples.groupBy("label").count(), MAX_LANGUAGES, "the list of languages").sort_by("label")
+    distinct_texts = examples.groupBy("label").agg(F.approx_count_distinct("text").alias("count"))
+    counts = collect_bounded(distinct_texts, MAX_LANGUAGES, "the list of languages").sort_by("label")
     languages = counts["label"].to_pylist()
     if not languages:
         return LanguageClassifier([], None)

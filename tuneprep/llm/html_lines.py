@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Elements of HTML by what they mean for text: those without content, headings, those that divide a page into regions,
 # all that break a line, those whose content is not read, and those that hold anything but the article.
@@ -185,20 +186,22 @@ class _LineReader(HTMLParser):
         self._end_line()
         self._top.end = len(self.lines)
 
+        chars = list(accumulate((len(line.text) for line in self.lines), initial=0))
+        for line in self.lines:
+            if line.element.tag == "h1":
+                self._unwrap(line.element.furniture, lambda part: 2 * (chars[part.end] - chars[part.first]) > chars[-1])
+
     def _enter(self, element: Element) -> None:
         self._top = element
         self._open[element.tag] += 1
         if element.tag in REGION_TAGS:
             self.regions.append(element)
-        is_title = element.tag == "h1"
-        if element.tag == "main" or (is_title and element.in_article):
-            self._unwrap((element.article or element).furniture, REGION_TAGS)
-        elif is_title:
-            self._unwrap(element.furniture, {"form"})
+        if element.tag == "main" or (element.tag == "h1" and element.article):
+            self._unwrap((element.article or element).furniture, lambda _: True)
 
     @staticmethod
-    def _unwrap(around: Element | None, tags: Container[str]) -> None:
-        while around and not around.wrapper and around.tag in tags:
+    def _unwrap(around: Element | None, holds_main_part: Callable[[Element], bool]) -> None:
+        while around and not around.wrapper and around.tag in REGION_TAGS and holds_main_part(around):
             around.wrapper, around = True, around.parent.furniture
 
     def _leave(self, tag: str) -> None:

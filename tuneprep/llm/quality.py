@@ -43,8 +43,8 @@ SIGNALS = (
 # Too short or too repetitive to be used, whatever the rules say.
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
-# Every rule starts out as if it had been right in 18 of 20 votes, so that one which seldom votes still counts in a small
-# corpus. None is ever taken to be harmful or infallible.
+# Every rule starts out as if it had been right in 18 of 20 votes, so that one which seldom votes still counts in a
+# small corpus. None is ever taken to be harmful or infallible.
 PRIOR_RIGHT, PRIOR_VOTES = 18, 20
 ACCURACY_RANGE = (0.5, 0.99)
 MAX_ITERATIONS = 500

@@ -13,8 +13,8 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
 }
 
-# The most ids that are sent to every executor, where they take about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# The most ids that are sent to every executor, where they take up to 150 MB.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tests import by_hand
 from tests.helpers import by_key, rows_of, session_setting, task_metrics
 from tuneprep.operators import conversations, ordering
 from tuneprep.operators.numbering import ascending, number_rows, total_before
-from tuneprep.operators.relational import for_each, instalments, key_ranges
+from tuneprep.operators.relational import for_each, instalments, join_per_key, key_ranges
 from tuneprep.plans import training
 from tuneprep.settings import Schedule
 
@@ -104,6 +104,8 @@ def test_one_long_chat_with_sparse_turn_numbers_is_divided_over_all_tasks(spark,
         (labelled,) = conversations.conversation_labels(chat, inputs.tokenizer(), max_length=4096).collect()
     assert max(task.shuffled for task in tasks) < 60_000 / 4
     assert sorted(pairs) == [(1, 5000 * n, str(n), str(n + 1)) for n in range(0, 60_000, 2)]
+    disputed = chat.union(chat.where("turn = 150000000").withColumn("text", F.lit("another")))
+    assert conversations.pairs_from_conversations(disputed).collect() == []
     opening = conversations.conversation_labels(chat.limit(300), inputs.tokenizer(), max_length=2000).first()
     assert (len(labelled.input_ids), labelled.labels[:2000], labelled.truncated) == (4096, opening.labels, True)
 
@@ -119,6 +121,19 @@ def test_rows_meet_every_variant_however_many_there_are(spark, block_size, n_var
     assert sorted(map(tuple, repeated.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_an_aggregate_is_joined_back_without_gathering_its_hot_key(spark):
+    rows = spark.range(90_000).selectExpr("id", "greatest(id, 45000) AS key")
+    with (
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+        task_metrics(spark) as tasks,
+    ):
+        joined = join_per_key(rows, rows.groupBy("key").count(), "key").toArrow()
+    assert sorted(joined["count"].to_pylist()) == [1] * 44_999 + [45_001] * 45_001
+    assert max(task.shuffled for task in tasks) < 30_000
+
+
 def test_instalments_cover_every_row_once(spark):
     parts = [[row.id for row in part.collect()] for part in instalments(spark.range(500), ["id"], rows_per_task=10)]
     assert len(parts) > 1

@@ -48,7 +48,7 @@ def count_nodes(plan, pattern):
         ("marker_conflicts", 0, 1),
         ("generate_greedy", 0, 1),
         ("decode_generations", 1, 1),
-        ("pairs_from_conversations", 5, 0),
+        ("pairs_from_conversations", 4, 0),
         ("max_length_sweep", 1, 1),
         ("validation_loss", 1, 2),
         ("align_predictions", 2, 0),

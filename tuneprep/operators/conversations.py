@@ -50,18 +50,26 @@ def _messages_in_order() -> Column:
 def pairs_from_conversations(conversations: DataFrame) -> DataFrame:
     """One ``instruction`` and ``output`` per user turn that an assistant turn follows.
 
-    The last turn of each stretch also opens the next one, so any two neighbours meet in exactly one stretch.
+    The last turn of each stretch also opens the next one, so any two neighbours meet in exactly one stretch. A chat
+    without a defined order sends a warning, a row without a turn, to each of its stretches.
     """
     stretches, turns = ascending(_numbered(conversations), TURN_KEY), _distinct_turns(conversations)
-    following = F.lead(F.struct("role", "text")).over(Window.partitionBy("stretch", "conv_id").orderBy("turn"))
     own_stretches = F.sequence(stretches.range_no, stretches.range_no + stretches.ends_range.cast("int"))
+    warnings = (
+        turns.groupBy("conv_id")
+        .agg(F.bool_or("ambiguous").alias("ambiguous"), F.min("turn").alias("turn"), F.max("turn").alias("last"))
+        .where("ambiguous")
+        .withColumns({"first_stretch": stretches.range_no, "turn": F.col("last")})
+        .select("conv_id", F.explode(F.sequence("first_stretch", stretches.range_no)).alias("stretch"))
+    )
+    in_order = Window.partitionBy("stretch", "conv_id").orderBy("turn")
     return (
         turns.withColumn("stretch", F.explode(own_stretches))
+        .unionByName(warnings, allowMissingColumns=True)
         .repartitionById(stretches.n_ranges, "stretch")
-        .withColumn("next", following)
-        .where((F.col("role") == USER) & (F.col("next.role") == ASSISTANT))
+        .withColumns({"next": F.lead(F.struct("role", "text")).over(in_order), "first": F.first("turn").over(in_order)})
+        .where(F.col("first").isNotNull() & (F.col("role") == USER) & (F.col("next.role") == ASSISTANT))
         .select("conv_id", "turn", F.col("text").alias("instruction"), F.col("next.text").alias("output"))
-        .join(_chats_with(turns, F.col("ambiguous")), "conv_id", "left_anti")
     )
 
 

@@ -38,6 +38,15 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate back to rows of which any share may have the same key.
+
+    Adaptive execution splits a hot key over many tasks only in a merge join whose sides both come straight from a
+    shuffle. An aggregate by that key would be joined where it lies, so its partitioning is hidden first.
+    """
+    return rows.join(per_key.coalesce(max(task_count(rows), 2)).hint("merge"), key, how)
+
+
 def content_digest(df: DataFrame) -> str:
     """A fingerprint of a table's rows that does not depend on their order or partitioning."""
     n_rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38, 0)"))).first()

@@ -1,0 +1,64 @@
+"""Proving that the texts of a very large group are all similar to each other, without looking at their pairs.
+
+Take any set of shingles as a centre. If two texts lack m1 and m2 of its c shingles and have a1 and a2 others, their
+similarity is at least (c - m1 - m2) / (c + a1 + a2). So all texts for which (c - 2m) / (c + 2a) reaches the threshold
+form a clique. The choice of the centre decides only how many texts are spared the comparison, never a link.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tuneprep.functions.batches import as_texts
+from tuneprep.llm.minhash import Resemblance
+from tuneprep.operators.ordering import first_rows
+from tuneprep.operators.relational import join_per_key
+from tuneprep.runtime import stage
+
+# A crowd's centre is the shingles that most of this many of its texts hold.
+WITNESSES = 5
+
+
+def find_cliques(memberships: DataFrame, texts: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
+    """``node`` and ``clique``, the least node of it, for the members of large buckets that are close to a centre.
+
+    ``memberships`` has each ``node`` with its ``weight`` in each ``bucket`` with its ``bucket_weight``.
+    """
+    members = stage(_crowds(memberships), "crowds")
+    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("weight") / block_bytes).cast("int").alias("n_blocks"))
+    own_block = join_per_key(members, sizes, "crowd").selectExpr(
+        "node", "crowd", "false AS witness", "pmod(hash(node), n_blocks) AS block"
+    )
+    witnesses = first_rows(members, "crowd", ["remoteness", "node"], WITNESSES, "rank")
+    every_block = witnesses.join(sizes, "crowd").selectExpr(
+        "node", "crowd", "true AS witness", "explode(sequence(0, n_blocks - 1)) AS block"
+    )
+
+    def near_the_centre(block: pa.Table) -> pa.Table:
+        sets = resemblance.shingle_sets(as_texts(block["text"].combine_chunks()))
+        is_witness = block["witness"].to_numpy()
+        in_centre = 2 * np.bincount(sets.values, is_witness[sets.rows]) > is_witness.sum()
+        size, shared = in_centre.sum(), sets.like(in_centre[sets.values]).sums()
+        bound = (size - 2 * (size - shared)) / (size + 2 * (sets.lengths - shared))
+        return block.select(["node", "crowd"]).filter((bound >= resemblance.threshold) & ~is_witness)
+
+    blocks = own_block.union(every_block).join(texts, "node").groupBy("crowd", "block")
+    near = stage(blocks.applyInArrow(near_the_centre, "node long, crowd long"), "cliques")
+    names = near.groupBy("crowd").agg(F.min("node").alias("clique"))
+    return stage(join_per_key(near, names, "crowd").select("node", "clique"), "cliques")
+
+
+def _crowds(memberships: DataFrame) -> DataFrame:
+    """Give the nodes of one group the same ``crowd``, although no single bucket holds them all.
+
+    A node's home is its largest bucket, and its crowd is the home that is commonest there.
+    """
+    homes = memberships.groupBy("node", "weight").agg(
+        F.max_by("bucket", F.struct("bucket_weight", "bucket")).alias("home"),
+        (-F.sum("bucket_weight")).alias("remoteness"),
+    )
+    commonest = memberships.join(homes, "node").groupBy("bucket").agg(F.mode("home", deterministic=True))
+    return join_per_key(homes, commonest.toDF("home", "crowd"), "home").drop("home")

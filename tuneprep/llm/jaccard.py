@@ -2,7 +2,8 @@
 
 1. Equal texts collapse into one node, so a group of copies costs no more than one document.
 2. Nodes that agree in a band of their MinHash signatures meet in a bucket. A bucket beyond one block is cut into
-   tiles of two blocks each, which spread over the cluster and together cover all its pairs.
+   tiles of two blocks each, which spread over the cluster and together cover all its pairs. In very large buckets,
+   the pairs of a proven clique are counted and need no tile; see ``cliques``.
 3. Each tile compares signatures step by step and drops the pairs whose posterior falls below the tolerance.
 4. Only nodes that are left fetch their text, and their pairs are verified on exact shingle sets.
 5. A tile reports link counts and a spanning forest instead of pairs. The forests' components are the classes.
@@ -16,17 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tuneprep.llm.cliques import find_cliques
 from tuneprep.llm.components import component_roots
 from tuneprep.llm.minhash import VALUE_TYPE, Resemblance
 from tuneprep.llm.tables import with_ids, without_ids
 from tuneprep.llm.texts import map_texts
 from tuneprep.llm.tiles import TILE_KEYS, find_suspects, verify_links
+from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import spread, stage
 
 # A block holds about this many bytes of text and, since short texts are counted as longer, about 1,000 texts at most.
 BLOCK_BYTES = 4 << 20
 MIN_TEXT_BYTES = 4 << 10
 
+# Beyond this many blocks, looking for a clique in a bucket costs less than its tiles would.
+CROWDED_BLOCKS = 4
+
 DEFAULT_RESEMBLANCE = Resemblance()
 
 
@@ -60,18 +66,24 @@ def similarity_classes(
         "nodes",
     )
 
-    tiles = _tiles(nodes.drop("digest"), resemblance, block_bytes)
+    memberships = stage(_memberships(nodes, resemblance), "buckets")
+    crowded = memberships.where(F.col("bucket_weight") > CROWDED_BLOCKS * block_bytes)
+    cliques = nodes.selectExpr("node", "node AS clique").limit(0)
+    if not crowded.isEmpty():
+        cliques = find_cliques(crowded, _texts_of(crowded, rows), resemblance, block_bytes)
+
+    tiles = _tiles(nodes.drop("digest"), memberships.join(cliques, "node", "left"), block_bytes)
     suspects = stage(_by_tile(tiles, find_suspects, resemblance, tiles.schema), "suspects")
-    texts = with_ids(rows, "id", suspects.select("node").distinct()).groupBy(F.col("id").alias("node"))
-    with_texts = suspects.join(texts.agg(F.make_valid_utf8(F.min("text")).alias("text")), "node")
-    links = stage(_by_tile(with_texts, verify_links, resemblance, "node long, root long, links long"), "links")
+    with_texts = suspects.join(_texts_of(suspects, rows), "node")
+    verified = _by_tile(with_texts, verify_links, resemblance, "node long, root long, links long")
+    links = stage(verified.union(_links_within(nodes.join(cliques, "node"))), "links")
 
     classes = (
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(component_roots(links.select("node", "root")), "node", "left")
         .selectExpr("digest", "coalesce(root, node) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
     )
-    return sketches.join(classes, "digest").select(F.col("id").alias(id), "class_id", "n_links")
+    return join_per_key(sketches, classes, "digest").select(F.col("id").alias(id), "class_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -88,33 +100,65 @@ def drop_near_duplicates(
     return without_ids(docs, id, surplus.select("id")).union(once)
 
 
-def _tiles(nodes: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
-    """A row for each node and each tile that it takes part in. Most buckets hold one node and give no row."""
+def _texts_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` that ``wanted`` names."""
+    chosen = with_ids(rows, "id", wanted.select("node").distinct())
+    return chosen.groupBy(F.col("id").alias("node")).agg(F.make_valid_utf8(F.min("text")).alias("text"))
+
+
+def _memberships(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """A row for each node and each bucket that it shares with another. Most buckets hold one node and give no row."""
     band_bytes = resemblance.band_values * VALUE_TYPE.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(resemblance.bands - 1))).alias("band")
     entries = nodes.select("*", band).selectExpr(
         "node", "weight", "band", f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) bucket"
     )
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
-        .where("members > 1")
-        .selectExpr("bucket", f"int(least(members, ceil(weight / {block_bytes}))) AS n_blocks")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("weight").alias("bucket_weight"))
+    return join_per_key(entries, buckets.where("members > 1").drop("members"), "bucket")
+
+
+def _tiles(nodes: DataFrame, memberships: DataFrame, block_bytes: int) -> DataFrame:
+    """A row for each node and each tile that it takes part in.
+
+    A bucket's largest clique fills its closed blocks and all other members its open ones, which are numbered first.
+    There is a tile for any two blocks of which at least one is open.
+    """
+    blocks = (
+        memberships.groupBy("bucket", "clique")
+        .agg(F.sum(F.least("weight", F.lit(block_bytes))).alias("weight"))
+        .withColumn("closed", F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+        .groupBy("bucket")
+        .agg(F.sum("weight").alias("weight"), F.max("closed").alias("closed"))
+        .selectExpr(
+            "bucket",
+            "closed.clique AS largest",
+            f"int(ceil(coalesce(closed.weight, 0) / {block_bytes})) AS n_closed",
+            f"int(ceil((weight - coalesce(closed.weight, 0)) / {block_bytes})) AS n_open",
+        )
     )
-    buckets_of_node = (
-        entries.join(shared, "bucket")
+    place = """struct(bucket, band,
+        if(clique = largest, n_open + pmod(hash(node), n_closed), pmod(hash(node), n_open)) AS block,
+        if(clique = largest, n_open, n_open + n_closed) AS n_others)"""
+    places = (
+        join_per_key(memberships, blocks.where("n_open > 0"), "bucket")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "band", "n_blocks")).alias("buckets"))
+        .agg(F.collect_list(F.expr(place)).alias("places"), F.min(F.coalesce("clique", "node")).alias("clique"))
     )
     return (
-        nodes.join(buckets_of_node, "node")
-        .select(*nodes.columns, F.inline("buckets"))
-        .selectExpr("*", "pmod(hash(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
+        nodes.join(places, "node")
+        .select(*nodes.columns, "clique", F.inline("places"))
+        .selectExpr("*", "explode(sequence(0, n_others - 1)) AS other")
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .drop("n_others", "other")
     )
 
 
+def _links_within(members: DataFrame) -> DataFrame:
+    """What a tile would report for the nodes of each ``clique``."""
+    sizes = members.groupBy("clique").agg(F.sum("copies").alias("documents"))
+    return join_per_key(members, sizes, "clique").selectExpr("node", "clique", "documents - copies")
+
+
 def _by_tile(rows: DataFrame, work: Callable, resemblance: Resemblance, schema: StructType | str) -> DataFrame:
     ordered = rows.repartition(*TILE_KEYS).sortWithinPartitions(*TILE_KEYS, "block")
     return ordered.mapInArrow(lambda batches: work(batches, resemblance), schema)

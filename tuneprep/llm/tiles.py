@@ -66,11 +66,14 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _promising_pairs(tiles: pa.Table, resemblance: Resemblance) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs that pass the Bayesian test. A pair belongs to the first band it agrees in."""
+    """Row numbers of the pairs that pass the Bayesian test, unless they are of one clique.
+
+    A pair belongs to the first band that it agrees in, so it is tested in exactly one tile.
+    """
     signatures = np.frombuffer(b"".join(tiles["signature"].to_numpy()), VALUE_TYPE).reshape(len(tiles), -1)
     by_band = signatures.reshape(len(tiles), resemblance.bands, -1).T
     band_keys = np.ascontiguousarray(reduce(mix, by_band, np.zeros(by_band.shape[1:], np.uint64)))
-    band = tiles["band"].to_numpy()
+    band, clique = tiles["band"].to_numpy(), tiles["clique"].to_numpy()
 
     def run_ends(keys: tuple[str, ...]) -> np.ndarray:
         bounds = _run_bounds(tiles, keys)
@@ -86,7 +89,8 @@ def _promising_pairs(tiles: pa.Table, resemblance: Resemblance) -> Iterator[tupl
         for earlier, keys in enumerate(band_keys[: band[part].max()]):
             unseen = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[unseen], right[unseen]
-        yield resemblance.promising(signatures, left, right)
+        unproven = clique[left] != clique[right]
+        yield resemblance.promising(signatures, left[unproven], right[unproven])
 
 
 def _linked_pairs(tiles: pa.Table, resemblance: Resemblance) -> tuple[np.ndarray, np.ndarray]:

@@ -10,10 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tuneprep.functions.batches import Ragged
-from tuneprep.llm.texts import utf8_bytes
+from tuneprep.llm.texts import text_slices, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -23,6 +24,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # reach it shuffled. Any other word costs time and gets the same ids.
 MAX_REMEMBERED_BYTES = 20 << 20
 
+# The tokenizer returns a large object per word, so it is given only this many at a time.
+WORDS_PER_CALL = 1 << 15
+
 # Marks that are cut from the word before them, so that it is remembered once and not with each of them.
 _MARKS = ".,;:!?"
 
@@ -42,6 +46,8 @@ class CorpusTokenizer:
     """
 
     def __init__(self, path: str | None = None):
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
         self._by_word = _words_are_independent(json.loads(self._definition))
         self._tokenizer: Tokenizer | None = None
@@ -49,14 +55,22 @@ class CorpusTokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         words, per_text = _cut_at_words(texts) if self._by_word else (texts, np.ones(len(texts), np.int64))
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._tokenize(numbered.dictionary[n_known:])])
-        if numbered.dictionary.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
-            self._words, self._ids = numbered.dictionary, ids
-        by_word = Ragged.from_arrow(ids.take(numbered.indices[n_known:]), null=0)
+        numbered = words.dictionary_encode()
+        by_word = Ragged.from_arrow(self._look_up(numbered.dictionary).take(numbered.indices), null=0)
         return Ragged(by_word.values.astype(ID_TYPE, copy=False), Ragged(by_word.lengths, per_text).sums())
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The hash table is built of these, which are far fewer than the remembered ones."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = [self._tokenize(new_words[part]) for part in text_slices(new_words, max_rows=WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
+        if sum(part.nbytes for part in (self._words, self._ids, new_words, *new_ids)) <= MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
     def _tokenize(self, words: pa.Array) -> pa.Array:
         if self._tokenizer is None:
             # Spark already runs one task per core.

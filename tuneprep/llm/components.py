@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import materialize
 
 
@@ -28,14 +29,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(moved.alias("node"), F.col("least").alias("root"))
+    joined = join_per_key(edges, _least_neighbours(edges), "node")
+    return joined.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
-    onward = _least_neighbours(edges).toDF("root", "least")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    joined = join_per_key(edges, _least_neighbours(edges).toDF("root", "least"), "root", "left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests import by_hand
 from tests.helpers import assert_same_rows, rows_of, session_setting, stored_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tuneprep.llm import plans
@@ -97,6 +99,20 @@ def test_instruction_examples_are_packed_whole_where_they_fit(spark):
     assert pack_examples(examples.limit(0)).collect() == []
 
 
+def test_the_sample_pairs_come_close_to_the_fewest_sequences(spark, sample_dir):
+    tables = by_hand.Tables(sample_dir)
+    examples = {key: tables.example(pair) for key, pair in tables.pairs("train").items()}
+    packs = rows_of(plans.packed_instructions(spark, sample_dir))
+    assert sorted(member for pack in packs for member in pack["example_ids"]) == sorted(examples)
+    for pack in packs:
+        ids, labels = zip(*(examples[member] for member in pack["example_ids"]))
+        assert (pack["input_ids"], pack["labels"]) == (sum(ids, []), sum(labels, []))
+    used = np.array([(len(p["labels"]), len(p["starts"]), len(p["labels"]) - p["labels"].count(-100)) for p in packs])
+    shares = used / astuple(plans.INSTRUCTION_LIMITS)
+    assert shares.max() <= 1
+    assert shares.mean(axis=0).max() > 0.95
+
+
 def test_odd_documents_come_back_from_their_pieces(spark, odd_docs):
     tokenizer, encode = both_tokenizers()
     docs = odd_docs.unionByName(documents(spark, [(None, "no id")]), allowMissingColumns=True)

@@ -10,18 +10,23 @@ from tuneprep.llm.extraction import extract_main_text
 from tuneprep.llm.jaccard import DEFAULT_RESEMBLANCE, similarity_classes
 from tuneprep.llm.language import DEFAULT_KERNEL, KernelSettings, fit_language_classifier, identify_languages
 from tuneprep.llm.minhash import Resemblance
-from tuneprep.llm.packing import DEFAULT_LIMITS, Limits, pack_documents
+from tuneprep.llm.packing import DEFAULT_LIMITS, Limits, pack_documents, pack_examples
 from tuneprep.llm.ppm import ORDER, score_documents
 from tuneprep.llm.quality import judge_quality
 from tuneprep.llm.secrets import GENERIC_DETECTORS, find_secrets
 from tuneprep.llm.sharding import assign_shards
 from tuneprep.llm.subwords import CorpusTokenizer
 from tuneprep.llm.tables import read_corpus
-from tuneprep.runtime import spread
+from tuneprep.plans.inputs import Inputs
+from tuneprep.runtime import spread, stage
+from tuneprep.settings import TRAIN
 
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
 
+# Room for two examples of the greatest length, of which half may need logits.
+INSTRUCTION_LIMITS = Limits(tokens=2048, segments=8, loss_tokens=1024)
+
 
 def near_duplicate_classes(
     spark: SparkSession, data_dir: str, resemblance: Resemblance = DEFAULT_RESEMBLANCE
@@ -38,6 +43,12 @@ def packed_pieces(
     return with_checksums(pieces).drop("ids")
 
 
+def packed_instructions(spark: SparkSession, data_dir: str, limits: Limits = INSTRUCTION_LIMITS) -> DataFrame:
+    """The labelled train pairs as sequences that are limited in tokens, examples and loss-bearing tokens at once."""
+    examples = Inputs(spark, data_dir).examples(TRAIN).select("example_id", "input_ids", "labels")
+    return pack_examples(stage(examples, "examples"), limits)
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a loader can verify what it reads."""
     checksum = F.crc32("ids").alias("ids_crc32")

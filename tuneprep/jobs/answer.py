@@ -63,12 +63,13 @@ def claim_answers(store: Store, assistant: Assistant, table: Table = ANSWERS) ->
     store.claim("schema", table.schema)
 
 
-def answered_requests(store: Store, table: Table = ANSWERS) -> DataFrame:
-    """Every stored request with its ``status`` and, if it was answered, its answer."""
+def answered_requests(store: Store, table: Table = ANSWERS, among: DataFrame | None = None) -> DataFrame:
+    """Every stored request, or each that is ``among`` some, with its ``status`` and its answer if it has one."""
     answered = store.read(table).withColumn("status", F.lit("answered"))
     rejected = store.read(REJECTED).withColumn("status", F.lit("rejected"))
     request_id, requested_at, *answer = table.columns
-    return union_all([answered, rejected]).select(request_id, requested_at, "status", *answer).drop("digest")
+    stored = union_all([answered, rejected]).select(request_id, requested_at, "status", *answer).drop("digest")
+    return stored if among is None else stored.join(among.select(request_id).distinct(), request_id, "left_semi")
 
 
 def answer_gold_pairs(gold: DataFrame, assistant: Assistant, store: Store) -> DataFrame:

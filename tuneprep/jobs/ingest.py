@@ -81,11 +81,16 @@ def prepare_lines(
     max_length: int = MAX_LENGTH,
 ) -> None:
     """Add every line that is not stored yet to ``EXAMPLES``, labelled and capped, or to ``QUARANTINED``."""
-    store.claim("format", (tokenizer.fingerprint, system_prompt, template, max_length))
     settings = tokenizer, system_prompt, template, max_length
+    claim_examples(store, *settings)
     _add_lines(lines, store, EXAMPLES, lambda pairs: training_examples(pairs, *settings))
 
 
+def claim_examples(store: Store, tokenizer: Tokenizer, *settings: object) -> None:
+    """Reserve a store for examples of one vocabulary, chat format and cap."""
+    store.claim("format", (tokenizer.fingerprint, *settings))
+
+
 def export_chat_dataset(
     lines: DataFrame,
     store: Store,

@@ -45,12 +45,12 @@ def answer_prompts(
     template: str | None = None,
     adapter_dir: str | None = None,
 ) -> DataFrame:
-    """Answer every request that has no stored answer yet, and return all stored requests."""
+    """Answer every request that has no stored answer yet, and return all requests from the store."""
     inputs = Inputs(spark, data_dir, checked=True)
-    store = output_store(spark, output, "answers")
+    requests, store = inputs.table("prompt_requests"), output_store(spark, output, "answers")
     assistant = inputs.assistant(model, sampling, system_prompt, template, adapter_dir)
-    answer.answer_requests(inputs.table("prompt_requests"), assistant, store)
-    return answer.answered_requests(store).drop("requested_at")
+    answer.answer_requests(requests, assistant, store)
+    return answer.answered_requests(store, among=requests).drop("requested_at")
 
 
 def answer_from_adapter(
@@ -66,12 +66,12 @@ def answer_from_adapter(
     ``adapter_dir`` is the output of ``finetune_adapter`` or ``package_adapter``. Without it, the latter runs first.
     """
     inputs = Inputs(spark, data_dir, checked=True)
-    store = output_store(spark, output, "adapter-answers")
+    requests, store = inputs.table("prompt_requests"), output_store(spark, output, "adapter-answers")
     if adapter_dir is None:
         package_adapter(spark, data_dir, adapter_dir := f"{store.folder}/adapter", model)
     assistant = inputs.assistant(model, sampling, adapter_dir=adapter_dir)
-    answer.answer_requests(inputs.table("prompt_requests"), assistant, store, answer.ANSWERS_WITH_PROMPTS)
-    answered = answer.answered_requests(store, answer.ANSWERS_WITH_PROMPTS)
+    answer.answer_requests(requests, assistant, store, answer.ANSWERS_WITH_PROMPTS)
+    answered = answer.answered_requests(store, answer.ANSWERS_WITH_PROMPTS, requests)
     return answered.select("request_id", "status", "prompt_ids", "new_ids", "response")
 
 

@@ -15,6 +15,7 @@ from tuneprep.jobs.monitor import CURVE, PROGRESS
 from tuneprep.jobs.scores import SCORECARDS
 from tuneprep.operators.metrics import ROUGE_METRICS
 from tuneprep.plans.inputs import Inputs
+from tuneprep.settings import SYSTEM_PROMPT
 from tuneprep.sources.store import Store
 from tuneprep.sources.tables import FILES_PER_BATCH, read_arrivals
 
@@ -26,10 +27,14 @@ def stream_prepare_examples(
     output: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str | None = None,
 ) -> DataFrame:
     """Prepare labelled examples from dataset lines as they land, without redoing earlier files."""
     lines, store = read_arrivals(spark, inbox, "dataset_lines", files_per_batch), Store(spark, output)
-    streaming.stream_prepare_examples(lines, Inputs(spark, data_dir).tokenizer(), store, every).awaitTermination()
+    inputs = Inputs(spark, data_dir)
+    chat_format = system_prompt, inputs.template(template)
+    streaming.stream_prepare_examples(lines, inputs.tokenizer(), store, every, *chat_format).awaitTermination()
     return store.read(EXAMPLES).select("line_id", "split", "input_ids", "labels", "truncated")
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tuneprep.jobs.answer import ANSWERS, REJECTED, answer_requests, claim_answers
-from tuneprep.jobs.ingest import EXAMPLES, QUARANTINED, prepare_lines
+from tuneprep.jobs.ingest import EXAMPLES, QUARANTINED, claim_examples, prepare_lines
 from tuneprep.jobs.monitor import COUNTED_RECORDS, CURVE, CURVE_RECORDS, PROGRESS, update_loss_curve, update_progress
 from tuneprep.jobs.scores import PAIR_TERMS, SCORECARDS, pin_gold, update_scorecards
 from tuneprep.models.language import Assistant
 from tuneprep.models.tokenizers import Tokenizer
+from tuneprep.settings import DEFAULT_TEMPLATE, MAX_LENGTH, SYSTEM_PROMPT, ChatTemplate
 from tuneprep.sources.store import Store, Table
 
 
@@ -35,10 +36,18 @@ def follow(
 
 
 def stream_prepare_examples(
-    lines: DataFrame, tokenizer: Tokenizer, store: Store, every: str | None = None
+    lines: DataFrame,
+    tokenizer: Tokenizer,
+    store: Store,
+    every: str | None = None,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    max_length: int = MAX_LENGTH,
 ) -> StreamingQuery:
     """Turn raw dataset lines into labelled examples as they land, and quarantine the bad ones."""
-    return follow(lines, lambda batch: prepare_lines(batch, tokenizer, store), store, [EXAMPLES, QUARANTINED], every)
+    settings, tables = (system_prompt, template, max_length), [EXAMPLES, QUARANTINED]
+    claim_examples(store, tokenizer, *settings)
+    return follow(lines, lambda batch: prepare_lines(batch, tokenizer, store, *settings), store, tables, every)
 
 
 def stream_answer_prompts(

@@ -3,25 +3,28 @@
 Each node is split at a weighted median along its widest dimension, so a shard covers a small box of the metadata
 and a reader that filters on it can skip most shards. All nodes of a level are split at once. Their medians are
 exact: histograms narrow each search until one position is left, and rows are neither sorted nor shuffled for it.
-Only the tree, which has an entry per shard, is held where the job was started.
+Only the tree and one histogram, both bounded by the number of shards, are held where the job was started.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tuneprep.operators.numbering import number_rows, shuffled
+from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import stage
 from tuneprep.settings import SEED, require_positive
 
-MAX_SHARDS = 1 << 18
+MAX_SHARDS = 1 << 17
 
 # A position along a dimension is a coordinate followed by hash bits, which order the rows that tie in it.
 COORDINATE_BITS = 20
@@ -31,7 +34,7 @@ TIE_BITS = GROUP_BITS + MEMBER_BITS
 
 # The histogram bins of one pass are shared among the nodes of a level, with a minimum for each.
 BINS_PER_PASS = 1 << 14
-MIN_BINS = 64
+MIN_BINS = 16
 
 # To keep a group whole, a cut may miss its goal by this share of a shard or by the largest row.
 CUT_SLACK = 0.05
@@ -156,7 +159,7 @@ def _gather_groups(points: DataFrame, axes: Sequence[str], max_whole: float) ->
     groups = points.groupBy("group").agg(
         (F.sum("weight") > max_whole).alias("divisible"), *(F.min_by(axis, "member").alias(axis) for axis in axes)
     )
-    return points.drop(*axes).join(groups, "group")
+    return join_per_key(points.drop(*axes), groups, "group")
 
 
 def _split(
@@ -174,41 +177,42 @@ def _split(
 
     cuts, children = {}, []
     while searches:
-        for found in _median_bins(points, axes, searches):
-            node, search = nodes[found.shard], searches.pop(found.shard)
-            if found.low < found.high:
-                searches[node.first] = _Search(search.axis, found.low, found.high, found.before, search.goal)
+        for first, search, weight in list(_narrowed(points, axes, searches)):
+            if search.low < search.high:
+                searches[first] = search
                 continue
-            goes_left, half = 2 * found.before + found.weight <= 2 * search.goal, node.n_shards // 2
-            cuts[node.first] = {"axis": search.axis, "start": found.low + goes_left, "right": node.first + half}
-            children.append(_Node(node.first, half, node.before))
-            children.append(_Node(node.first + half, node.n_shards - half, found.before + goes_left * found.weight))
+            del searches[first]
+            node, half = nodes[first], nodes[first].n_shards // 2
+            goes_left = 2 * search.before + weight <= 2 * search.goal
+            cuts[first] = {"axis": search.axis, "start": search.low + goes_left, "right": first + half}
+            children.append(_Node(first, half, node.before))
+            children.append(_Node(first + half, node.n_shards - half, search.before + goes_left * weight))
 
     cut = _by_node(cuts, "axis int, start long, right int")
     moved = F.when(_position(axes, cut["axis"]) >= cut["start"], cut["right"]).otherwise(F.col("shard"))
     return points.withColumn("shard", moved), children
 
 
-def _median_bins(points: DataFrame, axes: Sequence[str], searches: dict[int, _Search]) -> list[Row]:
-    """For each search, the histogram bin in which the weight reaches the goal, or else the last one."""
+def _narrowed(
+    points: DataFrame, axes: Sequence[str], searches: dict[int, _Search]
+) -> Iterator[tuple[int, _Search, int]]:
+    """Each node's search narrowed to the bin in which the weight reaches the goal, or the last; and its weight."""
     n_bins = max(MIN_BINS, BINS_PER_PASS // len(searches))
     states = {first: {**vars(s), "step": (s.high - s.low) // n_bins + 1} for first, s in searches.items()}
-    search = _by_node(states, "axis int, low long, high long, before long, goal long, step long")
-    bins = (
-        points.select("shard", "weight", search.alias("search"), _position(axes, search["axis"]).alias("position"))
+    state = _by_node(states, "axis int, low long, high long, step long")
+    histogram = (
+        points.select("shard", "weight", state.alias("search"), _position(axes, state["axis"]).alias("position"))
         .where("position BETWEEN search.low AND search.high")
-        .groupBy("shard", F.expr("(position - search.low) div search.step AS bin"))
-        .agg(F.min("position").alias("low"), F.max("position").alias("high"), F.sum("weight").alias("weight"))
-    )
-    in_order = Window.partitionBy("shard").orderBy("bin")
-    before = search["before"] + F.sum("weight").over(in_order) - F.col("weight")
-    return (
-        bins.withColumns({"before": before, "goal": search["goal"], "rank": F.row_number().over(in_order)})
-        .where("before < goal OR rank = 1")
-        .groupBy("shard")
-        .agg(*(F.max_by(name, "rank").alias(name) for name in ("low", "high", "before", "weight")))
-        .collect()
+        .groupBy("shard", F.expr("(position - search.low) div search.step"))
+        .agg(F.min("position"), F.max("position"), F.sum("weight"))
     )
+    for first, bins in groupby(sorted(histogram.collect()), itemgetter(0)):
+        search = searches[first]
+        reached = search.before
+        for _, _, low, high, weight in bins:
+            if (reached := reached + weight) >= search.goal:
+                break
+        yield first, replace(search, low=low, high=high, before=reached - weight), weight
 
 
 def _by_node(entries: dict[int, dict[str, int]], fields: str) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, as_texts, struct_of
@@ -172,12 +172,13 @@ def _batches(texts: pa.Array) -> Iterator[slice]:
 
 
 def _draw_landmarks(sample: DataFrame, per_language: int) -> pa.Array:
-    by_draw = Window.partitionBy("language").orderBy(F.greatest(F.length("text"), F.lit(LANDMARK_CHARS)), "draw")
-    chosen = sample.withColumn("rank", F.row_number().over(by_draw)).where(F.col("rank") <= per_language)
-    if chosen.agg(F.sum(F.length("text"))).first()[0] > MAX_LANDMARK_CHARS:
+    """Landmarks are chosen by three numbers per example, and their size is checked before any text is fetched."""
+    keys = sample.select("language", F.greatest(F.length("text"), F.lit(LANDMARK_CHARS)).alias("chars"), "draw")
+    chosen = keys.toArrow().to_pandas().sort_values(keys.columns).groupby("language").head(per_language)
+    if chosen["chars"].sum() > MAX_LANDMARK_CHARS:
         raise ValueError(f"the landmarks hold more than {MAX_LANDMARK_CHARS:,} characters; use fewer")
-    in_order = chosen.toArrow().sort_by([("language", "ascending"), ("rank", "ascending")])
-    return as_texts(in_order["text"].combine_chunks())
+    texts = sample.where(F.col("draw").isin(chosen["draw"].tolist())).select("text").toArrow()["text"]
+    return as_texts(texts.unique()).sort()
 
 
 def _normal_equations(

@@ -9,7 +9,7 @@ from dataclasses import astuple
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -46,6 +46,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(scraps), max_size=12).map("".join), min_size=1, max_size=5))
+    @example(["\n\n<|endoftext|>", "the  <|endoftext|>.\n", "the"])
     def check(texts):
         assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == list(map(encode, texts))
 

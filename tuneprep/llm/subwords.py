@@ -35,7 +35,7 @@ _IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # The first UTF-8 bytes of all characters that count as white space.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_OPENINGS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class CorpusTokenizer:
@@ -49,12 +49,17 @@ class CorpusTokenizer:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"give a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
-        self._by_word = _words_are_independent(json.loads(self._definition))
+        parsed = json.loads(self._definition)
+        self._by_word = _words_are_independent(parsed)
+        # To the pattern, an added token looks like the end of the text, not like a word.
+        openings = [token["content"].encode()[0] for token in parsed.get("added_tokens", [])]
+        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_OPENINGS, *openings])
         self._tokenizer: Tokenizer | None = None
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
-        words, per_text = _cut_at_words(texts) if self._by_word else (texts, np.ones(len(texts), np.int64))
+        whole = texts, np.ones(len(texts), np.int64)
+        words, per_text = _cut_at_words(texts, self._begins_word) if self._by_word else whole
         numbered = words.dictionary_encode()
         by_word = Ragged.from_arrow(self._look_up(numbered.dictionary).take(numbered.indices), null=0)
         return Ragged(by_word.values.astype(ID_TYPE, copy=False), Ragged(by_word.lengths, per_text).sums())
@@ -97,7 +102,7 @@ def _words_are_independent(definition: dict) -> bool:
     )
 
 
-def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_at_words(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut texts only where the byte-level pattern cuts too: before the last white space ahead of a word.
 
     A plain space stays with the word that follows it, and any other stands alone. A mark that follows a letter
@@ -105,7 +110,7 @@ def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data = utf8_bytes(texts)
     gaps = np.flatnonzero(data.values[:-1] <= ord(" "))
-    gaps = gaps[_IS_ASCII_SPACE[data.values[gaps]] & ~_MAY_BEGIN_SPACE[data.values[gaps + 1]]]
+    gaps = gaps[_IS_ASCII_SPACE[data.values[gaps]] & begins_word[data.values[gaps + 1]]]
     is_cut = np.zeros(len(data.values) + 1, bool)
     is_cut[data.bounds] = True
     gaps = gaps[~is_cut[gaps + 1]]

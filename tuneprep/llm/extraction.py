@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tuneprep.llm.html_lines import HEADING_TAGS, Element, Line, read_lines
+from tuneprep.llm.html_lines import Element, Line, read_lines
 from tuneprep.llm.texts import map_texts
 from tuneprep.settings import require_positive
 
@@ -87,8 +87,7 @@ class _Layout:
 
     def article(self, is_content: list[bool]) -> range:
         """The lines of the region with the most votes. If no line is clearly content, mere length decides."""
-        titled = {self.owners[number] for number in self._readable(0, len(self.lines)) if self._tag(number) == "h1"}
-        votes, lengths = Counter(), Counter()
+        titled, votes, lengths = self._titled(), Counter(), Counter()
         for owner, chars, selected in zip(self.owners, self.chars, is_content):
             favoured = owner in titled or owner.article is not None
             votes[owner] += chars * (selected or owner in titled) * (TITLE_WEIGHT if favoured else 1)
@@ -99,6 +98,16 @@ class _Layout:
         first, end = self._continued(region)
         return range(self._with_headings(first, end), end)
 
+    def _titled(self) -> set[Element]:
+        """The regions that hold a title, and those whose text directly follows the page's own title."""
+        titled, after_title = set(), False
+        for number in self._readable(0, len(self.lines)):
+            line = self.lines[number]
+            if line.is_title or after_title:
+                titled.add(self.owners[number])
+            after_title = line.echoes_title or (after_title and line.is_heading)
+        return titled
+
     def _owner(self, region: Element) -> Element:
         """A region of one line between others like it is a paragraph or a cell, and belongs to the one around it."""
         neighbours = self._ending.get((region.kind, region.first)), self._starting.get((region.kind, region.end))
@@ -123,15 +132,12 @@ class _Layout:
 
     def _with_headings(self, first: int, end: int) -> int:
         """Where the article starts if it has no title of its own and headings stand just before it."""
-        if all(self._tag(number) != "h1" for number in range(first, end)):
+        if not any(line.element.tag == "h1" for line in self.lines[first:end]):
             for number in reversed(self._readable(0, first)):
-                if self._tag(number) not in HEADING_TAGS or self._tag(first) == "h1":
+                if not self.lines[number].is_heading or self.lines[first].element.tag == "h1":
                     break
                 first = number
         return first
 
     def _readable(self, first: int, end: int) -> list[int]:
         return [number for number in range(first, end) if self.chars[number]]
-
-    def _tag(self, number: int) -> str:
-        return self.lines[number].element.tag

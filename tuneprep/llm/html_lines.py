@@ -97,25 +97,35 @@ class Element:
 
 @dataclass(frozen=True)
 class Line:
-    """A block's text, how much of it is in links, and the tags since the end of the line before."""
+    """A block's text, how much of it is in links, the tags since the line before, and whether it echoes the title."""
 
     text: str
     link_chars: int
     tags: int
     element: Element
+    echoes_title: bool
+
+    @property
+    def is_title(self) -> bool:
+        return self.echoes_title or self.element.tag == "h1"
+
+    @property
+    def is_heading(self) -> bool:
+        return self.echoes_title or self.element.tag in HEADING_TAGS
 
     @property
     def is_furniture(self) -> bool:
         """An article's own header is furniture except for its headings."""
         around = self.element.furniture
-        if around and self.element.tag in HEADING_TAGS and around.in_article and "header" in around.tag + around.names:
+        in_header = around is not None and "header" in around.tag + around.names
+        if in_header and self.element.tag in HEADING_TAGS and around.in_article:
             around = around.parent.furniture
         return around is not None and not around.wrapper
 
     @property
     def is_menu(self) -> bool:
-        is_title = self.element.in_article and self.element.tag == "h1"
-        return self.link_chars > LINK_SHARE * len(self.text) and not is_title
+        is_linked_title = self.element.in_article and self.element.tag == "h1"
+        return self.link_chars > LINK_SHARE * len(self.text) and not is_linked_title
 
 
 def read_lines(page: str) -> tuple[list[Line], list[Element]]:
@@ -149,6 +159,7 @@ class _LineReader(HTMLParser):
         self._parts: list[str] = []
         self._tags = self._link_chars = 0
         self._after_break = False
+        self._title = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._top.unread:
@@ -173,6 +184,8 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         top = self._top
+        if top.tag == "title" and not self._title:
+            self._title = " ".join(data.split())
         if top.unread or top.furniture is not top.block.furniture:
             return
         self._parts.append(data)
@@ -218,7 +231,8 @@ class _LineReader(HTMLParser):
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._link_chars, self._tags, self._top.block))
+            echoes_title = 2 * len(text) > len(self._title) and text in self._title
+            self.lines.append(Line(text, self._link_chars, self._tags, self._top.block, echoes_title))
             self._tags = 0
         self._parts.clear()
         self._link_chars = 0

@@ -50,12 +50,18 @@ def test_junk_goes_and_one_objection_alone_does_not_reject(spark):
     doubtful = "\n".join([prose(80, 60), *["the refrain"] * 3])
     junk = [separator.join(words(80, seed)) for seed in (61, 62) for separator in (" | ", "### ", " 12 ")]
     junk += ["!! ".join(words(80, 63)).upper(), "buy now " * 40, prose(19)]
+    junk += [" ".join(word for word in words(12, 64) for _ in range(7))]
     judged = judge_quality(documents(spark, [*good, doubtful, *junk]))
     rows = sorted(judged.select("doc_id", "kept", F.least(*(rule.vote() for rule in RULES)).alias("worst")).collect())
     assert [row.kept for row in rows] == [True] * 61 + [False] * len(junk)
     assert rows[60].worst == -1
 
 
+def test_a_flood_of_junk_that_looks_like_prose_costs_no_clean_document(spark):
+    texts = [prose(80, 1), *[f"{prose(80, 2)} {prose(80, 2)}"] * 500]
+    assert judge_quality(documents(spark, texts)).where("kept").select("doc_id").collect() == [(0,)]
+
+
 def test_odd_rows(spark, odd_docs):
     docs = odd_docs.unionByName(documents(spark, [(None, "no id")]), allowMissingColumns=True)
     judged = judge_quality(docs).select("doc_id", *COUNTS).collect()

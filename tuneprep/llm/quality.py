@@ -1,8 +1,8 @@
 """Quality filtering by weak supervision (Dawid and Skene, 1979; Ratner et al., 2016).
 
 Rules look at a document's signals and vote for it, against it or not at all. Expectation-maximisation learns from
-their agreement alone how often each is right, and a document is judged by its posterior probability of being good.
-So one rule of little weight does not reject a document that better rules vouch for.
+their agreement, without labels, how often each is right, and a document is judged by its posterior probability of
+being good. So one rule of little weight does not reject a document that better rules vouch for.
 """
 
 from __future__ import annotations
@@ -41,7 +41,11 @@ SIGNALS = (
 ).split()
 
 # Too short or too repetitive to be used, whatever the rules say.
-BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+REPETITIVE = "100 * n_repeat_words > 30 * n_words"
+BASE_FAILED = f"n_words < 20 OR {REPETITIVE}"
+
+# No rule vouches for a text that uses only a handful of words.
+_VARIED = "n_distinct_words > 3 * sqrt(n_words)"
 
 # Every rule starts out as if it had been right in 18 of 20 votes, so that one which seldom votes still counts in a
 # small corpus. None is ever taken to be harmful or infallible.
@@ -49,7 +53,10 @@ PRIOR_RIGHT, PRIOR_VOTES = 18, 20
 ACCURACY_RANGE = (0.5, 0.99)
 MAX_ITERATIONS = 500
 
-# The most distinct combinations of votes that a model is fitted to. The default rules can give 13,824.
+# However much junk a corpus holds, a document to which no rule objects is at least as likely good as bad.
+MIN_GOOD_SHARE = 0.5
+
+# The most distinct combinations of votes that a model is fitted to. The default rules give fewer than 30,000.
 MAX_VOTE_PATTERNS = 2_000_000
 
 
@@ -66,9 +73,13 @@ class Rule:
 
 
 RULES = (
-    Rule("letters", bad="n_non_letters > 0.2 * word_chars", good="n_non_letters < 0.1 * word_chars"),
-    Rule("plain_words", bad="n_plain_words < 0.75 * n_words", good="n_plain_words > 0.9 * n_words"),
-    Rule("stop_words", bad="n_words >= 50 AND n_stop_words < 0.02 * n_words", good="n_stop_words > 0.1 * n_words"),
+    Rule("letters", bad="n_non_letters > 0.2 * word_chars", good=f"n_non_letters < 0.1 * word_chars AND {_VARIED}"),
+    Rule("plain_words", bad="n_plain_words < 0.75 * n_words", good=f"n_plain_words > 0.9 * n_words AND {_VARIED}"),
+    Rule(
+        "stop_words",
+        bad="n_words >= 50 AND n_stop_words < 0.02 * n_words",
+        good=f"n_stop_words > 0.1 * n_words AND {_VARIED}",
+    ),
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
     Rule("shouting", bad="n_shouted_words > 0.3 * n_words"),
     Rule("decoration", bad="n_decorated_words > 0.2 * n_words"),
@@ -100,20 +111,24 @@ def measure(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
     return docs.select(F.struct(id).alias("key"), signals.alias("signals")).select("key.*", "signals.*")
 
 
-def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-    """Learn the rules' accuracies from all rows, which Spark first reduces to a count per combination of votes."""
-    names = [f"vote_{number}" for number in range(len(rules))]
-    tallies = signals.groupBy(*(rule.vote().alias(name) for rule, name in zip(rules, names))).count()
+def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES, surely_bad: str = "false") -> LabelModel:
+    """Learn the rules' accuracies from all rows, which Spark first reduces to a count per combination of votes.
+
+    Rows where ``surely_bad`` holds anchor the fit. Otherwise the few rules that can see one kind of junk would be
+    outvoted by the many that cannot, and be taken for useless.
+    """
+    keys = [F.expr(surely_bad).cast("int"), *(rule.vote() for rule in rules)]
+    tallies = signals.groupBy(*(key.alias(f"key_{number}") for number, key in enumerate(keys))).count()
     patterns = collect_bounded(tallies, MAX_VOTE_PATTERNS, "the table of vote patterns")
-    patterns = patterns.sort_by([(name, "ascending") for name in names])
-    votes, counts = np.column_stack([patterns[name].to_numpy() for name in names]), patterns["count"].to_numpy()
+    patterns = np.unique(np.column_stack([column.to_numpy() for column in patterns.columns]), axis=0)
+    anchored, votes, counts = patterns[:, 0], patterns[:, 1:-1], patterns[:, -1]
 
     good_share, accuracies = 0.5, np.full(len(rules), PRIOR_RIGHT / PRIOR_VOTES)
     for _ in range(MAX_ITERATIONS):
-        good = counts / (1 + np.exp(-_log_odds(good_share) - votes @ _log_odds(accuracies)))
+        good = counts * (1 - anchored) / (1 + np.exp(-_log_odds(good_share) - votes @ _log_odds(accuracies)))
         right = good @ (votes > 0) + (counts - good) @ (votes < 0)
         previous = np.r_[good_share, accuracies]
-        good_share = (good.sum() + 1) / (counts.sum() + 2)
+        good_share = max((good.sum() + 1) / (counts.sum() + 2), MIN_GOOD_SHARE)
         accuracies = np.clip((right + PRIOR_RIGHT) / (counts @ (votes != 0) + PRIOR_VOTES), *ACCURACY_RANGE)
         if np.allclose(previous, np.r_[good_share, accuracies], rtol=0, atol=1e-9):
             break
@@ -130,7 +145,7 @@ def judge_quality(
     time, a null id stays null, other columns are ignored and an empty table gives no row.
     """
     signals = stage(measure(spread(docs.select(id, text), id), id, text), "signals")
-    model = fit_label_model(signals, rules)
+    model = fit_label_model(signals, rules, REPETITIVE)
     judged = signals.withColumns({"quality": model.posterior(), "base_failed": F.expr(BASE_FAILED)})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
 

@@ -95,8 +95,8 @@ class _Layout:
         region = max(votes, key=lambda owner: (votes[owner], lengths[owner]))
         if region.article:
             return range(region.article.first, region.article.end)
-        first, end = self._continued(region)
-        return range(self._with_headings(first, end), end)
+        first, end = self._continued(region, lengths)
+        return range(self._from_title(region, first, end), end)
 
     def _titled(self) -> set[Element]:
         """The regions that hold a title, and those whose text directly follows the page's own title."""
@@ -114,13 +114,14 @@ class _Layout:
         is_paragraph = region.is_single_line and any(other and other.is_single_line for other in neighbours)
         return region.parent.region if is_paragraph else region
 
-    def _continued(self, region: Element) -> tuple[int, int]:
-        """From the region's first own line or section to its last, and on through adjoining regions of its kind."""
-        own = [
-            number
-            for number in self._readable(region.first, region.end)
-            if (owner := self.owners[number]) is region or (owner.tag == "section" and not owner.names)
-        ]
+    def _continued(self, region: Element, lengths: Counter[Element]) -> tuple[int, int]:
+        """From the region's first own line or part to its last, and on through adjoining regions of its kind."""
+
+        def belongs(owner: Element) -> bool:
+            is_body = owner.parent is region and region.tag != "body" and lengths[owner] > lengths[region]
+            return owner is region or is_body or (owner.tag == "section" and not owner.names)
+
+        own = [number for number in self._readable(region.first, region.end) if belongs(self.owners[number])]
         first, end = own[0], own[-1] + 1
         if region.tag == "section" or region.names:
             before = after = region
@@ -130,13 +131,18 @@ class _Layout:
                 end = after.end
         return first, end
 
-    def _with_headings(self, first: int, end: int) -> int:
-        """Where the article starts if it has no title of its own and headings stand just before it."""
-        if not any(line.element.tag == "h1" for line in self.lines[first:end]):
-            for number in reversed(self._readable(0, first)):
-                if not self.lines[number].is_heading or self.lines[first].element.tag == "h1":
-                    break
-                first = number
+    def _from_title(self, region: Element, first: int, end: int) -> int:
+        """Where an article without a title starts: at that of the region around it, or at the headings just before."""
+        if any(line.element.tag == "h1" for line in self.lines[first:end]):
+            return first
+        if region.parent and (outer := region.parent.region).tag != "body":
+            for number in self._readable(outer.first, first):
+                if self.owners[number] is outer and self.lines[number].is_title:
+                    return number
+        for number in reversed(self._readable(0, first)):
+            if not self.lines[number].is_heading or self.lines[first].element.tag == "h1":
+                break
+            first = number
         return first
 
     def _readable(self, first: int, end: int) -> list[int]:

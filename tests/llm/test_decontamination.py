@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 import regex
 
-from tests.helpers import session_setting
+from tests.helpers import session_setting, task_metrics
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -72,6 +72,19 @@ def test_whole_and_partial_items_of_all_sizes(spark, threshold, max_broadcast):
     assert threshold in {row.containment for row in found}
 
 
+def test_a_template_that_all_items_share_does_not_pair_them_with_all_documents(spark):
+    template = prose(30, seed=1000)
+    items = [(number, f"{template} {prose(10, number)}") for number in range(400)]
+    docs = [(number, f"{prose(20, 2000 + number)} {text if number % 2 else template}") for number, text in items]
+    items.append((400, f"{template} and little else"))
+
+    with task_metrics(spark) as tasks:
+        found = find_contamination(documents(spark, docs), items_of(spark, items)).collect()
+    assert sorted(found) == matches_by_hand(docs, items)
+    assert len(found) == 600
+    assert sum(task.shuffled for task in tasks) < len(docs) * len(items)
+
+
 def test_odd_rows(spark, odd_docs):
     found = sorted(find_contamination(odd_docs, items_of(spark, ODD_ITEMS)).collect())
     assert found == matches_by_hand(ODD_ROWS, ODD_ITEMS)

@@ -5,7 +5,8 @@ share of the item's shingles that the document holds. As in LSH Ensemble (Zhu et
 partitioned by size and each partition is tuned for its upper bound.
 
 1. Items are partitioned by the power of two above their shingle count. A partition's bottom-k MinHash sketch is a
-   little longer than the number of shingles that a match may lack, so no match can escape it.
+   little longer than the number of shingles that a match may lack, so no match can escape it. Shingles that many
+   items share, such as those of a question template, enter a sketch only where the others are too few for that.
 2. A document's sketch, under the same permutation, is its hashes up to the largest value indexed for any partition
    whose items could fit into it. It grows with the document, as containment requires.
 3. The share of an item's sketch that is found estimates the containment. Pairs that can still reach the threshold
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.llm.tables import MAX_BROADCAST_IDS, with_ids, without_ids
+from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import spread, stage
 from tuneprep.settings import require_positive
 
@@ -30,6 +32,9 @@ MIN_CONTAINMENT = 0.8
 # Sketch values that a candidate must share at least, so that one common phrase does not make it one.
 MIN_SKETCH_HITS = 3
 
+# A shingle of more items than this is common: indexed, it would pair them all with every document that holds it.
+MAX_RARE_HOLDERS = 8
+
 
 def find_contamination(
     docs: DataFrame,
@@ -54,23 +59,19 @@ def find_contamination(
     hashed, spelled = F.xxhash64(*places).alias("hash"), F.concat_ws(" ", *places).alias("shingle")
 
     item_shingles = _shingles(items.select(F.col("item_id").alias("id"), "text").dropna(), width)
-    item_sets = stage(
-        item_shingles.groupBy(F.col("id").alias("item_id"))
-        .agg(F.sort_array(F.collect_set(F.struct(hashed, spelled))).alias("shingles"))
-        .withColumn("n_shingles", F.size("shingles").cast("long"))
-        .transform(_with_sketches, threshold),
-        "benchmark",
-    )
+    item_sets = _item_sets(item_shingles.select(F.col("id").alias("item_id"), hashed, spelled).distinct())
+    item_sets = stage(_with_sketches(item_sets, threshold), "benchmark")
     candidates = stage(_candidates(_shingles(texts, width).select("id", "size", hashed), item_sets), "candidates")
 
     suspects = with_ids(texts, "id", candidates.select("id"))
     wanted = with_ids(item_sets, "item_id", candidates.select("item_id"))
+    held = with_ids(_shingles(suspects, width).select("id", hashed, spelled), "hash", _hashes(wanted))
     return (
-        with_ids(_shingles(suspects, width).select("id", hashed, spelled), "hash", _hashes(wanted))
-        .join(wanted.select("item_id", "n_shingles", F.explode("shingles.shingle").alias("shingle")), "shingle")
+        candidates.join(item_sets, "item_id")
+        .select("id", "item_id", "n_shingles", F.explode("shingles.shingle").alias("shingle"))
+        .join(held.hint("merge"), ["id", "shingle"], "left_semi")
         .groupBy("id", "item_id", "n_shingles")
-        .agg(F.count_distinct("shingle").alias("n_shared"))
-        .join(candidates, ["id", "item_id"], "left_semi")
+        .agg(F.count("*").alias("n_shared"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
         .where(F.col("containment") >= threshold)
         .select(F.col("id").alias(id), "item_id", "n_shared", "n_shingles", "containment")
@@ -98,6 +99,20 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     return sized.select("id", "size", F.inline(F.arrays_zip(*shifted)))
 
 
+def _item_sets(shingles: DataFrame) -> DataFrame:
+    """Each item's ``n_shingles`` distinct ``shingles``: the ``n_rare`` rare ones by hash, then ever commoner ones."""
+    holders = shingles.groupBy("hash").agg(F.greatest(F.count("*"), F.lit(MAX_RARE_HOLDERS)).alias("holders"))
+    return (
+        join_per_key(shingles, holders, "hash")
+        .groupBy("item_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("holders", "hash", "shingle"))).alias("shingles"),
+            F.count("*").alias("n_shingles"),
+            F.count_if(F.col("holders") == MAX_RARE_HOLDERS).alias("n_rare"),
+        )
+    )
+
+
 def _with_sketches(item_sets: DataFrame, threshold: float) -> DataFrame:
     """Add each item's size ``partition``, its ``sketch``, and how many shingles a match ``may_lack``."""
 
@@ -106,10 +121,10 @@ def _with_sketches(item_sets: DataFrame, threshold: float) -> DataFrame:
         return F.floor(size * (1 - threshold) + 1e-6)
 
     upper_bound = F.pow(2, F.ceil(F.log2("n_shingles"))).cast("long")
-    sketch = F.slice("shingles.hash", 1, (may_lack(upper_bound) + MIN_SKETCH_HITS).cast("int"))
-    return item_sets.withColumns(
-        {"partition": upper_bound, "sketch": sketch, "may_lack": may_lack(F.col("n_shingles"))}
-    )
+    lacking = may_lack(F.col("n_shingles"))
+    length = F.greatest(F.least(may_lack(upper_bound) + MIN_SKETCH_HITS, "n_rare"), lacking + 1)
+    sketch = F.slice("shingles.hash", 1, length.cast("int"))
+    return item_sets.withColumns({"partition": upper_bound, "sketch": sketch, "may_lack": lacking})
 
 
 def _candidates(hashes: DataFrame, item_sets: DataFrame) -> DataFrame:

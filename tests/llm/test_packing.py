@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests import by_hand
-from tests.helpers import assert_same_rows, rows_of, session_setting, stored_rows
+from tests.helpers import assert_same_rows, rows_of, session_setting, stored_rows, task_metrics
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tuneprep.llm import plans
 from tuneprep.llm.packing import Limits, dot_product_bins, pack_documents, pack_examples
@@ -134,6 +134,16 @@ def test_pieces_depend_on_neither_partitions_nor_arrow_types(spark):
     assert_same_rows(again, first)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_makes_up_most_of_the_table_is_dealt_to_all_pools(spark, hot_id):
+    rows = [(hot_id, prose(30))] * 3000 + [(number, prose(30, number)) for number in range(1000)]
+    with task_metrics(spark) as tasks:
+        pieces = rows_of(pack_documents(documents(spark, rows), CorpusTokenizer(), pool_bytes=100_000))
+    assert_gapless(pieces)
+    assert Counter(piece["doc_id"] for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+    assert max(task.shuffled for task in tasks) < len(rows) / 4
+
+
 def test_no_documents(no_docs):
     assert pack_documents(no_docs, CorpusTokenizer()).collect() == []
 

@@ -1,8 +1,9 @@
 """Vector bin packing of training examples by the dot-product heuristic (Panigrahy et al., 2011).
 
 A sequence is limited in three ways at once: tokens, segments and loss-bearing tokens. Rows are dealt into pools of
-a bounded size by a hash of their values, and each pool is packed by one task. That is the only shuffle, it mixes the
-corpus as a trainer needs anyway, and the result does not depend on how the input was partitioned.
+a bounded size by a hash of their values, and each pool is packed by one task. That is their only shuffle, and it mixes
+the corpus as a trainer needs anyway. The result does not depend on how the input was partitioned, unless one id is
+repeated so often that its rows would overfill a pool and have to be told apart by their places.
 """
 
 from __future__ import annotations
@@ -214,12 +215,19 @@ def _sequence_ids(pool: int, numbers: np.ndarray) -> np.ndarray:
 def _by_pool(
     rows: DataFrame, size: Column, pool_bytes: int, pack: Callable[[int, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``pack`` with each pool's number and rows, in an order that follows from the rows' values."""
-    total = rows.agg(F.sum(F.coalesce(size, F.lit(0)).cast("long") + ROW_BYTES)).first()[0] or 1
+    """Call ``pack`` with each pool's number and rows, in an order that a retried task finds again."""
+    weight = F.coalesce(size, F.lit(0)).cast("long") + ROW_BYTES
+    by_id = rows.groupBy("id").agg(F.sum(weight).alias("total"), (F.sum(weight) - F.max(weight)).alias("repeated"))
+    total, repeated = by_id.selectExpr("coalesce(sum(total), 1)", "coalesce(max(repeated), 0)").first()
     n_pools = math.ceil(total / pool_bytes)
+
+    drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
+    if repeated > pool_bytes:
+        # After the sort, a row's place does not depend on the order in which its task received the rows.
+        drawn = drawn.sortWithinPartitions("draw")
+        drawn = drawn.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
     return (
-        rows.withColumn("draw", F.xxhash64(*rows.columns))
-        .withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
+        drawn.withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
         .repartitionById(min(n_pools, task_count(rows)), "pool")
         .groupBy("pool")
         .applyInArrow(lambda key, table: pack(key[0].as_py(), table.sort_by("draw")), schema)

@@ -1,6 +1,7 @@
 """The containment search finds exactly what comparing every document with every item finds."""
 
 import random
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -95,6 +96,12 @@ def test_odd_rows(spark, odd_docs):
     assert_clashes_untouched(clean)
 
 
+def test_texts_with_a_null_or_repeated_id_are_dropped_one_by_one(spark):
+    item, clean = prose(20, seed=5), [(None, prose(30, 1)), (1, prose(30, 2))]
+    docs = documents(spark, [*clean, *((doc_id, f"{text} {item}") for doc_id, text in clean)])
+    assert Counter(map(tuple, drop_contaminated(docs, items_of(spark, [item])).collect())) == Counter(clean)
+
+
 def test_empty_tables(spark, no_docs):
     assert find_contamination(no_docs, items_of(spark, ODD_ITEMS)).collect() == []
     assert drop_contaminated(documents(spark, [prose(9)]), items_of(spark, [])).count() == 1

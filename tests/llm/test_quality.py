@@ -72,6 +72,12 @@ def test_odd_rows(spark, odd_docs):
     assert_clashes_untouched(kept)
 
 
+def test_junk_does_not_take_a_clean_text_of_the_same_id_with_it(spark):
+    clean = [(None, prose(80, 1)), (1, prose(80, 2))]
+    kept = drop_low_quality(documents(spark, [*clean, (None, "buy now " * 40), (None, None), (1, "")]))
+    assert Counter(map(tuple, kept.collect())) == Counter(clean)
+
+
 def test_no_documents(no_docs):
     assert judge_quality(no_docs).collect() == []
 

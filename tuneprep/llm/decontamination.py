@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.llm.tables import MAX_BROADCAST_IDS, with_ids, without_ids
+from tuneprep.llm.tables import MAX_BROADCAST_IDS, keyed_texts, with_ids, without_texts
 from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import spread, stage
 from tuneprep.settings import require_positive
@@ -86,9 +86,12 @@ def drop_contaminated(
     id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows, with all their columns, of the documents in which ``find_contamination`` finds no item."""
-    leaked = find_contamination(docs, items, threshold, width, id, text).select(id).distinct()
-    return without_ids(docs, id, stage(leaked, "leaked"))
+    """The rows, with all their columns, in whose text ``find_contamination`` finds no item.
+
+    Each text is searched on its own, also where its id is null or shared with other texts.
+    """
+    leaks = find_contamination(keyed_texts(docs, id, text), items, threshold, width, id="key")
+    return without_texts(docs, id, text, stage(leaks.select("key").distinct(), "leaked"))
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:

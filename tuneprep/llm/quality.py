@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, struct_of
-from tuneprep.llm.tables import without_ids
+from tuneprep.llm.tables import keyed_texts, without_texts
 from tuneprep.llm.texts import Coded, distinct, map_texts, pair_codes, split_words, window_starts, windows
 from tuneprep.runtime import collect_bounded, spread, stage
 
@@ -153,8 +153,9 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows, with all their columns, whose id ``judge_quality`` never rejects."""
-    return without_ids(docs, id, judge_quality(docs, rules, min_quality, id, text).where("NOT kept").select(id))
+    """The rows that ``judge_quality`` keeps, with all their columns. A null or repeated id affects no other text."""
+    judged = judge_quality(keyed_texts(docs, id, text), rules, min_quality, id="key")
+    return without_texts(docs, id, text, judged.where("NOT kept").select("key"))
 
 
 def _log_odds(probability: float | np.ndarray) -> np.ndarray:

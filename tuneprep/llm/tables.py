@@ -32,17 +32,31 @@ def add_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 def with_ids(docs: DataFrame, id: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in ``ids``, a single column that is cheap to read twice."""
-    return _match_ids(docs, id, ids, "left_semi")
+    return _match_keys(docs, docs[id], ids, "left_semi")
 
 
 def without_ids(docs: DataFrame, id: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is not in ``ids``, a single column that is cheap to read twice."""
-    return _match_ids(docs, id, ids, "left_anti")
+    return _match_keys(docs, docs[id], ids, "left_anti")
 
 
-def _match_ids(docs: DataFrame, id: str, ids: DataFrame, how: str) -> DataFrame:
+def keyed_texts(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """Each row's ``text`` under a ``key`` that tells different texts apart even if their id is null or repeated."""
+    return docs.select(_text_key(docs, id, text).alias("key"), docs[text].alias("text"))
+
+
+def without_texts(docs: DataFrame, id: str, text: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key in ``keyed_texts`` is not in ``keys``, a single column that is cheap to read twice."""
+    return _match_keys(docs, _text_key(docs, id, text), keys, "left_anti")
+
+
+def _text_key(docs: DataFrame, id: str, text: str) -> Column:
+    return F.struct(docs[id].alias("id"), F.xxhash64(docs[text]).alias("hash"))
+
+
+def _match_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """A list that is counted to be short goes to the texts; a longer one meets them in a shuffle."""
-    listed = ids.toDF("listed")
+    listed = keys.toDF("listed")
     if listed.count() <= MAX_BROADCAST_IDS:
         listed = F.broadcast(listed)
-    return docs.join(listed, docs[id].eqNullSafe(listed["listed"]), how)
+    return docs.join(listed, key.eqNullSafe(listed["listed"]), how)

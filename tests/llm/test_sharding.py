@@ -99,3 +99,14 @@ def test_the_sample_documents_are_sharded_without_python(spark, sample_dir):
         assert (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) == expected
         assert shard_of_text.setdefault(content, row["shard"]) == row["shard"]
     assert_balanced(rows.values(), 40, max(row["size"] for row in rows.values()))
+
+
+@pytest.mark.parametrize(("hot_id", "group"), [(7, None), (None, "source")])
+def test_a_row_that_makes_up_half_the_table_is_divided_evenly(spark, hot_id, group):
+    rows = [(hot_id, "hot", 10)] * 1000 + [(number, f"site {number}", 10) for number in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    placed = assign_shards(table, "size", ["source"], 4, group=group).collect()
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    counts = Counter(row.shard for row in placed)
+    assert all(abs(counts[shard] - 500) <= 2 for shard in range(4))
+    assert sorted(row[3:] for row in placed) == [(shard, slot) for shard in range(4) for slot in range(counts[shard])]

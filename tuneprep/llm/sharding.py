@@ -78,8 +78,9 @@ def assign_shards(
     Rows with an equal ``group`` take one member's metadata and share a shard, unless that exceeds ``CUT_SLACK``.
 
     ``rows`` is staged at every level, so it should hold metadata and not texts, whose length then matters only as
-    a number. A null or negative size weighs nothing. Repeated rows and rows without an id get slots of their own.
-    Few or huge rows can leave shards empty, an empty table stays empty, and other columns stay as they are.
+    a number. A null or negative size weighs nothing. Repeated rows and rows without an id get slots of their own,
+    and are divided among shards like a heavy group. Few or huge rows can leave shards empty, an empty table stays
+    empty, and other columns stay as they are.
     """
     if (n_shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either n_shards or target_bytes")
@@ -96,11 +97,9 @@ def assign_shards(
     if n_shards > MAX_SHARDS:
         raise ValueError(f"{n_shards:,} shards are more than {MAX_SHARDS:,}; make them larger")
 
-    points = points.withColumns({axis: _coordinate(axis, *whole[axis]) for axis in axes})
-    if group is None:
-        points = points.withColumn("divisible", F.lit(False))
-    else:
-        points = _gather_groups(points, axes, 2 * max(whole.heaviest or 0, CUT_SLACK * total / n_shards))
+    max_whole = 2 * max(whole.heaviest or 0, CUT_SLACK * total / n_shards)
+    points = _tell_apart(points, max_whole).withColumns({axis: _coordinate(axis, *whole[axis]) for axis in axes})
+    points = points.withColumn("divisible", F.lit(True)) if group is None else _gather_groups(points, axes, max_whole)
     tie = (
         f"shiftleft(shiftrightunsigned(`group`, {64 - GROUP_BITS}), {MEMBER_BITS})"
         f" + pmod(if(divisible, member, `group`), {1 << MEMBER_BITS})"
@@ -154,6 +153,13 @@ def _coordinate(axis: str, low: float | None, high: float | None) -> Column:
     return F.coalesce(F.floor(share * ((1 << COORDINATE_BITS) - 2)) + 1, F.lit(0))
 
 
+def _tell_apart(points: DataFrame, max_whole: float) -> DataFrame:
+    """If the rows of one id are too heavy to stay together, make every ``member`` differ by its stored place."""
+    if points.groupBy("member").agg(F.sum("weight").alias("weight")).where(F.col("weight") > max_whole).isEmpty():
+        return points
+    return stage(points.withColumn("member", F.xxhash64("member", F.monotonically_increasing_id())), "points")
+
+
 def _gather_groups(points: DataFrame, axes: Sequence[str], max_whole: float) -> DataFrame:
     """Move each group's rows to one member's coordinates, and mark those of heavy groups as ``divisible``."""
     groups = points.groupBy("group").agg(

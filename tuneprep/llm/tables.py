@@ -13,7 +13,7 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
 }
 
-# The most ids that are sent to every executor, where they take up to 150 MB.
+# The most ids or text keys that are sent to every executor, where they take up to about 200 MB.
 MAX_BROADCAST_IDS = 1_000_000
 
 

@@ -55,11 +55,11 @@ class Tables:
     def decode(self, ids):
         return "".join(self.spelling[token] for token in ids)
 
-    def example(self, pair, system_prompt=SYSTEM_PROMPT):
-        """A pair's capped ids and labels."""
+    def example(self, pair, system_prompt=SYSTEM_PROMPT, cap=1024):
+        """A pair's capped ids and labels, or all of them if ``cap`` is None."""
         prompt = self.encode(prompt_text(pair["instruction"], system_prompt))
         answer = self.encode(pair["output"] + "<|eot_id|>")
-        return (prompt + answer)[:1024], ([-100] * len(prompt) + answer)[:1024]
+        return (prompt + answer)[:cap], ([-100] * len(prompt) + answer)[:cap]
 
     def scores(self, model, sequence):
         scores = [0.0] * len(self.ids)

@@ -100,18 +100,35 @@ def test_instruction_examples_are_packed_whole_where_they_fit(spark):
     assert pack_examples(examples.limit(0)).collect() == []
 
 
-def test_the_sample_pairs_come_close_to_the_fewest_sequences(spark, sample_dir):
-    tables = by_hand.Tables(sample_dir)
-    examples = {key: tables.example(pair) for key, pair in tables.pairs("train").items()}
-    packs = rows_of(plans.packed_instructions(spark, sample_dir))
-    assert sorted(member for pack in packs for member in pack["example_ids"]) == sorted(examples)
+def assert_all_train_tokens_packed(packs, data_dir, limits=plans.INSTRUCTION_LIMITS):
+    tables = by_hand.Tables(data_dir)
+    examples = {key: tables.example(pair, cap=None) for key, pair in tables.pairs("train").items()}
+    found = Counter()
     for pack in packs:
-        ids, labels = zip(*(examples[member] for member in pack["example_ids"]))
-        assert (pack["input_ids"], pack["labels"]) == (sum(ids, []), sum(labels, []))
+        members = zip(pack["example_ids"], pack["starts"], pack["seq_lengths"], strict=True)
+        places = [(member, start + place) for member, start, length in members for place in range(length)]
+        found.update(zip(places, pack["input_ids"], pack["labels"], strict=True))
+    assert found == Counter(((n, at), *pair) for n, arrays in examples.items() for at, pair in enumerate(zip(*arrays)))
+
+    n_pieces = Counter(member for pack in packs for member in pack["example_ids"])
+    for key, (_, labels) in examples.items():
+        fits = len(labels) <= limits.tokens and len(labels) - labels.count(-100) <= limits.loss_tokens
+        assert (n_pieces[key] == 1) == fits
     used = np.array([(len(p["labels"]), len(p["starts"]), len(p["labels"]) - p["labels"].count(-100)) for p in packs])
-    shares = used / astuple(plans.INSTRUCTION_LIMITS)
+    shares = used / astuple(limits)
     assert shares.max() <= 1
-    assert shares.mean(axis=0).max() > 0.95
+    return shares.mean(axis=0).max()
+
+
+def test_long_questions_and_answers_lose_no_token(spark, folder_with):
+    # The questions and answers are made up for this test.
+    texts = [("a" * 1200, "b" * 50), ("a" * 5000, "b"), ("a", "b" * 5000), ("a", "b")]
+    data_dir = folder_with(qa_pairs=[(number, "train", *pair) for number, pair in enumerate(texts)])
+    assert_all_train_tokens_packed(rows_of(plans.packed_instructions(spark, data_dir)), data_dir)
+
+
+def test_the_sample_pairs_come_close_to_the_fewest_sequences(spark, sample_dir):
+    assert assert_all_train_tokens_packed(rows_of(plans.packed_instructions(spark, sample_dir)), sample_dir) > 0.95
 
 
 def test_odd_documents_come_back_from_their_pieces(spark, odd_docs):

@@ -17,6 +17,8 @@ from tuneprep.llm.secrets import GENERIC_DETECTORS, find_secrets
 from tuneprep.llm.sharding import assign_shards
 from tuneprep.llm.subwords import CorpusTokenizer
 from tuneprep.llm.tables import read_corpus
+from tuneprep.operators.chat import training_messages
+from tuneprep.operators.tokens import response_labels
 from tuneprep.plans.inputs import Inputs
 from tuneprep.runtime import spread, stage
 from tuneprep.settings import TRAIN
@@ -24,7 +26,7 @@ from tuneprep.settings import TRAIN
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
 
-# Room for two examples of the greatest length, of which half may need logits.
+# Room for several examples of the usual length. Half of the tokens may need logits.
 INSTRUCTION_LIMITS = Limits(tokens=2048, segments=8, loss_tokens=1024)
 
 
@@ -44,9 +46,13 @@ def packed_pieces(
 
 
 def packed_instructions(spark: SparkSession, data_dir: str, limits: Limits = INSTRUCTION_LIMITS) -> DataFrame:
-    """The labelled train pairs as sequences that are limited in tokens, examples and loss-bearing tokens at once."""
-    examples = Inputs(spark, data_dir).examples(TRAIN).select("example_id", "input_ids", "labels")
-    return pack_examples(stage(examples, "examples"), limits)
+    """The labelled train pairs as sequences that are limited in tokens, examples and loss-bearing tokens at once.
+
+    A pair that alone exceeds a limit is divided among several sequences, so no token is lost.
+    """
+    inputs = Inputs(spark, data_dir)
+    examples = response_labels(training_messages(inputs.pairs(TRAIN)), inputs.tokenizer())
+    return pack_examples(stage(examples.select("example_id", "input_ids", "labels"), "examples"), limits)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@
 2. A line's ratio is its text per tag. Link text and what the markup itself declares as furniture count as no text.
 3. Ratios are smoothed with a Gaussian kernel, and two-means clustering finds the threshold for content.
 4. The content lines vote, with their length, for the region that they stand in. The winner is kept with its short
-   lines, such as headings and one-word paragraphs, and with the regions of its kind that continue it.
+   lines, such as headings and one-word paragraphs, and with the regions of its kind that continue it past any furniture.
+5. The regions beside it are kept too if they hold content lines, unless they are signed remarks or short loose notes.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ SMOOTHING = 1.0
 # How much more a vote counts in a region that holds the page's title or is marked as an article.
 TITLE_WEIGHT = 4
 
+# The most characters of a line that says who wrote a remark, and of a note of a sentence or two, such as small print.
+BYLINE_CHARS = 80
+NOTE_CHARS = 200
+
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING, html: str = "html") -> DataFrame:
     """Add or replace ``text``: the page's article, without a shuffle.
@@ -55,7 +61,7 @@ def main_text(page: str, smoothing: float = SMOOTHING) -> str:
     levels = np.log1p(ratios)
     is_content = levels >= two_means_threshold(levels)
     article = _Layout(lines, regions, chars.tolist()).article(is_content.tolist())
-    return "\n\n".join(lines[number].text for number in article if readable[number])
+    return "\n\n".join(lines[number].text for number in article)
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -76,17 +82,18 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 class _Layout:
-    """A page's lines with their readable characters, and how its regions adjoin."""
+    """A page's lines with their readable characters, and how its regions adjoin once furniture is left out."""
 
     def __init__(self, lines: list[Line], regions: list[Element], chars: list[int]):
         self.lines, self.chars = lines, chars
-        filled = [region for region in regions if region.end > region.first]
-        self._starting = {(region.kind, region.first): region for region in filled}
-        self._ending = {(region.kind, region.end): region for region in filled}
+        self._places = places = list(accumulate(map(bool, chars), initial=0))
+        self._filled = [region for region in regions if places[region.end] > places[region.first]]
+        self._starting = {(region.kind, places[region.first]): region for region in self._filled}
+        self._ending = {(region.kind, places[region.end]): region for region in self._filled}
         self.owners = [self._owner(line.element.region) for line in lines]
 
-    def article(self, is_content: list[bool]) -> range:
-        """The lines of the region with the most votes. If no line is clearly content, mere length decides."""
+    def article(self, is_content: list[bool]) -> list[int]:
+        """The lines of the region with the most votes, or else of the longest, and of the content beside it."""
         titled, votes, lengths = self._titled(), Counter(), Counter()
         for owner, chars, selected in zip(self.owners, self.chars, is_content):
             favoured = owner in titled or owner.article is not None
@@ -94,9 +101,62 @@ class _Layout:
             lengths[owner] += chars
         region = max(votes, key=lambda owner: (votes[owner], lengths[owner]))
         if region.article:
-            return range(region.article.first, region.article.end)
-        first, end = self._continued(region, lengths)
-        return range(self._from_title(region, first, end), end)
+            region = region.article
+            first, end = self._continued(region, region.first, region.end)
+        else:
+            first, end = self._continued(region, *self._own_span(region, lengths))
+            first = self._from_title(region, first, end)
+        kept = sorted(self._readable(first, end) + self._beside(region, first, end, is_content))
+        if kept[0] < first:
+            return self._readable(self._from_title(region, kept[0], end), kept[0]) + kept
+        return kept
+
+    def _beside(self, region: Element, first: int, end: int, is_content: list[bool]) -> list[int]:
+        """The content outside these lines, in the nearest region around them that holds any further text.
+
+        Small print ranks as content beside menus. So a line as short as a note counts only as a paragraph in a
+        region of its own that holds no menu. The rest of its region's passage comes with it. An untitled article
+        also gets the passage of the nearest title before it, which is its lead.
+        """
+        places, around = self._places, region
+        while around.parent and places[first] <= places[around.first] and places[around.end] <= places[end]:
+            around = around.parent.region
+        menus = (owner for owner, line in zip(self.owners, self.lines) if line.is_menu and not line.is_furniture)
+        loose = {around, *menus}
+
+        def counts(number: int) -> bool:
+            line = self.lines[number]
+            is_paragraph = line.element is not self.owners[number] and self.owners[number] not in loose
+            return is_content[number] and not line.is_heading and (is_paragraph or self.chars[number] > NOTE_CHARS)
+
+        sides = self._readable(around.first, first), self._readable(end, around.end)
+        passages = [list(run) for side in sides for _, run in groupby(side, self.owners.__getitem__)]
+        inside = [self.lines[number] for number in self._readable(first, end)]
+        untitled = not (inside[0].is_heading or any(line.is_title for line in inside))
+        title = max((number for number in sides[0] if untitled and self.lines[number].is_title), default=None)
+        found = [number for passage in passages if title in passage or any(map(counts, passage)) for number in passage]
+        return self._without_remarks(found, first, end) if found else []
+
+    def _without_remarks(self, numbers: list[int], first: int, end: int) -> list[int]:
+        """Remarks are several regions of one kind, outside the given lines, that each open with a byline."""
+
+        def is_signed(region: Element) -> bool:
+            line = self.lines[region.first]
+            if region.is_single_line or line.is_heading or line.is_furniture:
+                return False
+            is_label = line.link_chars > 0 or line.element is line.element.region
+            return is_label and len(line.text) <= BYLINE_CHARS
+
+        by_kind, steps = defaultdict(list), [0] * (len(self.lines) + 1)
+        for region in self._filled:
+            by_kind[region.kind].append(region)
+        for alike in by_kind.values():
+            if len(alike) > 1 and all((one.end <= first or one.first >= end) and is_signed(one) for one in alike):
+                for region in alike:
+                    steps[region.first] += 1
+                    steps[region.end] -= 1
+        depths = list(accumulate(steps))
+        return [number for number in numbers if not depths[number]]
 
     def _titled(self) -> set[Element]:
         """The regions that hold a title, and those whose text directly follows the page's own title."""
@@ -110,24 +170,33 @@ class _Layout:
 
     def _owner(self, region: Element) -> Element:
         """A region of one line between others like it is a paragraph or a cell, and belongs to the one around it."""
-        neighbours = self._ending.get((region.kind, region.first)), self._starting.get((region.kind, region.end))
+        neighbours = self._before(region), self._after(region)
         is_paragraph = region.is_single_line and any(other and other.is_single_line for other in neighbours)
         return region.parent.region if is_paragraph else region
 
-    def _continued(self, region: Element, lengths: Counter[Element]) -> tuple[int, int]:
-        """From the region's first own line or part to its last, and on through adjoining regions of its kind."""
+    def _before(self, region: Element) -> Element | None:
+        return self._ending.get((region.kind, self._places[region.first]))
+
+    def _after(self, region: Element) -> Element | None:
+        return self._starting.get((region.kind, self._places[region.end]))
+
+    def _own_span(self, region: Element, lengths: Counter[Element]) -> tuple[int, int]:
+        """From the region's first own line or part to its last."""
 
         def belongs(owner: Element) -> bool:
             is_body = owner.parent is region and region.tag != "body" and lengths[owner] > lengths[region]
             return owner is region or is_body or (owner.tag == "section" and not owner.names)
 
         own = [number for number in self._readable(region.first, region.end) if belongs(self.owners[number])]
-        first, end = own[0], own[-1] + 1
-        if region.tag == "section" or region.names:
+        return own[0], own[-1] + 1
+
+    def _continued(self, region: Element, first: int, end: int) -> tuple[int, int]:
+        """The region's lines from ``first`` to ``end``, and on through adjoining regions of its kind."""
+        if region.tag in ("section", "article") or region.names:
             before = after = region
-            while before := self._ending.get((region.kind, before.first)):
+            while before := self._before(before):
                 first = before.first
-            while after := self._starting.get((region.kind, after.end)):
+            while after := self._after(after):
                 end = after.end
         return first, end
 

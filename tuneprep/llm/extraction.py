@@ -6,6 +6,9 @@
 4. The content lines vote, with their length, for the region that they stand in. The winner is kept with its short
    lines, such as headings and one-word paragraphs, and with the regions of its kind that continue it past any furniture.
 5. The regions beside it are kept too if they hold content lines, unless they are signed remarks or short loose notes.
+
+In step 4 markup outranks the clustering, lest longer text nearby displace a short article: a region with a title votes
+with all its lines, its votes and those in an ``<article>`` weigh more, and a winning ``<article>`` is kept whole.
 """
 
 from __future__ import annotations

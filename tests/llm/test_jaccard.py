@@ -33,10 +33,11 @@ def classes_by_hand(rows, threshold=0.8):
 
     sets = [shingles(text) for _, text in rows]
     linked = [[n for n, other in enumerate(sets) if len(own & other) / len(own | other) >= threshold] for own in sets]
-    classes, previous = [doc_id for doc_id, _ in rows], None
+    classes, previous = [math.inf if doc_id is None else doc_id for doc_id, _ in rows], None
     while classes != previous:
         classes, previous = [min(classes[n] for n in others) for others in linked], classes
-    return sorted((doc_id, least, len(others) - 1) for (doc_id, _), least, others in zip(rows, classes, linked))
+    classes = [None if least == math.inf else least for least in classes]
+    return Counter((doc_id, least, len(others) - 1) for (doc_id, _), least, others in zip(rows, classes, linked))
 
 
 def edited(original, n_edits, draw):
@@ -95,7 +96,7 @@ def test_groups_chains_and_borderline_pairs(spark, block_bytes):
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
     expected = classes_by_hand(rows)
-    assert sorted(similarity_classes(documents(spark, rows), block_bytes=block_bytes).collect()) == expected
+    assert Counter(similarity_classes(documents(spark, rows), block_bytes=block_bytes).collect()) == expected
     links = {doc_id: n_links for doc_id, _, n_links in expected}
     assert [links[doc_id] for doc_id, _ in rows[-4:]] == [1, 1, 0, 0]
 
@@ -115,7 +116,25 @@ def test_odd_rows(spark, odd_docs):
     # The second long text differs from the first in its later half only.
     more = [(20, LONG_TEXT + " and more"), (21, LONG_TEXT[:700_000] + prose(90_000)), (22, " ONE\n")]
     docs = odd_docs.unionByName(documents(spark, [*more, (None, "one")]), allowMissingColumns=True)
-    assert sorted(similarity_classes(docs).collect()) == classes_by_hand(ODD_ROWS + more)
+    assert Counter(similarity_classes(docs).collect()) == classes_by_hand([*ODD_ROWS, *more, (None, "one")])
+
+
+A, B, C, D, E, G = (prose(100, seed) for seed in range(6))
+FIRST_OF_CLASS = [(1, A), (1, B), (2, C), (None, D), (None, E), (4, G)]
+COPIES = [(2, A + " more"), (3, B + " more"), (1, B), (None, C + " more"), (None, D), (5, G + " a"), (5, G + " b")]
+
+
+def test_texts_with_a_shared_or_null_id_are_linked_one_by_one(spark):
+    rows = FIRST_OF_CLASS + COPIES
+    assert Counter(similarity_classes(documents(spark, rows)).collect()) == classes_by_hand(rows)
+
+
+@pytest.mark.parametrize("max_broadcast", [tables.MAX_BROADCAST_IDS, -1], ids=["broadcast", "shuffled"])
+def test_texts_with_a_shared_or_null_id_are_dropped_one_by_one(spark, max_broadcast):
+    tied = [(6, prose(100, 6)), (6, prose(101, 6))]
+    with mock.patch.object(tables, "MAX_BROADCAST_IDS", max_broadcast):
+        kept = drop_near_duplicates(documents(spark, FIRST_OF_CLASS + COPIES + tied)).collect()
+    assert Counter(kept) in [Counter([*FIRST_OF_CLASS, row]) for row in tied]
 
 
 @pytest.mark.parametrize("max_broadcast", [tables.MAX_BROADCAST_IDS, -1], ids=["broadcast", "shuffled"])

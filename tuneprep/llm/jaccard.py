@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tuneprep.llm.cliques import find_cliques
 from tuneprep.llm.components import component_roots
 from tuneprep.llm.minhash import VALUE_TYPE, Resemblance
-from tuneprep.llm.tables import with_ids, without_ids
+from tuneprep.llm.tables import keyed_texts, with_ids, with_texts, without_texts
 from tuneprep.llm.texts import map_texts
 from tuneprep.llm.tiles import TILE_KEYS, find_suspects, verify_links
 from tuneprep.operators.relational import join_per_key
@@ -47,63 +47,84 @@ def similarity_classes(
 
     ``n_links`` counts the other documents that are similar enough, copies included. ``class_id`` is the least id
     that a chain of links reaches, and the document's own if it has no link. Null, empty and blank texts are all
-    linked to each other. Texts of any length are compared whole. A repeated row is one more copy, rows without an
-    id are left out, other columns are ignored and an empty table gives no row. ``block_bytes`` never affects the
-    result.
+    linked to each other. Texts of any length are compared whole. A repeated row is one more copy, other columns
+    are ignored and an empty table gives no row. ``block_bytes`` never affects the result.
+
+    Each row is judged by its own text, even if its id is null or repeated. A class without any id has a null
+    ``class_id``, and an id that is the least of several classes names them all.
+    """
+    classified = _classify(keyed_texts(docs, id, text), resemblance, block_bytes)
+    return classified.select(F.col("id").alias(id), "class_id", "n_links")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, resemblance: Resemblance = DEFAULT_RESEMBLANCE, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of each similarity class, that with the least id, with all its columns unchanged.
+
+    If that row is repeated, it stays once, and of several texts with that id the one with the least hash. A row
+    without an id stays only if its class has no id at all. A text never goes because another one shares its id.
     """
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text")).dropna()
+    classified = _classify(keyed_texts(docs, id, text), resemblance, BLOCK_BYTES)
+    linked = stage(classified.where("n_links > 0").groupBy("root", "class_id", "id", "key").count(), "linked")
+    leaders = linked.where("id <=> class_id").groupBy("root").agg(F.min("key").alias("leader"))
+    fates = join_per_key(linked, leaders, "root").selectExpr("key", "key <=> leader AS stays", "count > 1 AS repeated")
+    surplus = stage(fates.where("repeated OR NOT stays"), "surplus")
+    once = with_texts(docs, id, text, surplus.where("stays").select("key")).dropDuplicates([id, text])
+    return without_texts(docs, id, text, surplus.select("key")).union(once)
+
+
+def _classify(texts: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
+    """Each keyed text's ``key``, ``id``, ``class_id`` and ``n_links``, and a ``root`` that only its class has."""
+    rows = texts.selectExpr("key", "CAST(key.id AS long) AS id", "coalesce(text, '') AS text")
     sketches = stage(
-        spread(rows, "id").select(
+        spread(rows, "key").select(
+            "key",
             "id",
-            F.unhex(F.sha2("text", 256)).alias("digest"),
+            _digest(),
             F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).cast("long").alias("weight"),
             map_texts(resemblance.signatures, "text", "binary").alias("signature"),
         ),
         "sketches",
     )
-    nodes = stage(
-        sketches.groupBy("digest", "weight", "signature").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
-        "nodes",
+    distinct = sketches.groupBy("digest", "weight", "signature").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")
     )
+    # Ids cannot name the nodes, since several texts may share one. Once staged, these numbers stay as they are.
+    nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     memberships = stage(_memberships(nodes, resemblance), "buckets")
     crowded = memberships.where(F.col("bucket_weight") > CROWDED_BLOCKS * block_bytes)
     cliques = nodes.selectExpr("node", "node AS clique").limit(0)
     if not crowded.isEmpty():
-        cliques = find_cliques(crowded, _texts_of(crowded, rows), resemblance, block_bytes)
+        cliques = find_cliques(crowded, _texts_of(crowded, nodes, rows), resemblance, block_bytes)
 
-    tiles = _tiles(nodes.drop("digest"), memberships.join(cliques, "node", "left"), block_bytes)
+    tiles = _tiles(nodes.drop("id", "digest"), memberships.join(cliques, "node", "left"), block_bytes)
     suspects = stage(_by_tile(tiles, find_suspects, resemblance, tiles.schema), "suspects")
-    with_texts = suspects.join(_texts_of(suspects, rows), "node")
-    verified = _by_tile(with_texts, verify_links, resemblance, "node long, root long, links long")
+    fetched = suspects.join(_texts_of(suspects, nodes, rows), "node")
+    verified = _by_tile(fetched, verify_links, resemblance, "node long, root long, links long")
     links = stage(verified.union(_links_within(nodes.join(cliques, "node"))), "links")
 
-    classes = (
+    members = stage(
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(component_roots(links.select("node", "root")), "node", "left")
-        .selectExpr("digest", "coalesce(root, node) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
+        .selectExpr("id", "digest", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links"),
+        "members",
     )
-    return join_per_key(sketches, classes, "digest").select(F.col("id").alias(id), "class_id", "n_links")
+    classes = join_per_key(members.drop("id"), members.groupBy("root").agg(F.min("id").alias("class_id")), "root")
+    return join_per_key(sketches, classes, "digest").select("key", "id", "root", "class_id", "n_links")
 
 
-def drop_near_duplicates(
-    docs: DataFrame, resemblance: Resemblance = DEFAULT_RESEMBLANCE, id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """One row of each similarity class, that with the least id, with all its columns unchanged.
-
-    If that row is repeated, it stays once. Rows without an id belong to no class and all stay.
-    """
-    linked = similarity_classes(docs, resemblance, id, text).toDF("id", "class_id", "n_links").where("n_links > 0")
-    fates = linked.groupBy("id").agg(F.expr("min(class_id) = id AS stays"), F.expr("count(*) > 1 AS repeated"))
-    surplus = stage(fates.where("repeated OR NOT stays"), "surplus")
-    once = with_ids(docs, id, surplus.where("stays").select("id")).dropDuplicates([id])
-    return without_ids(docs, id, surplus.select("id")).union(once)
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
-def _texts_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``text`` of each ``node`` that ``wanted`` names."""
-    chosen = with_ids(rows, "id", wanted.select("node").distinct())
-    return chosen.groupBy(F.col("id").alias("node")).agg(F.make_valid_utf8(F.min("text")).alias("text"))
+def _texts_of(wanted: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` that ``wanted`` names. Ids narrow the search, and the digest decides."""
+    named = stage(nodes.select("node", "id", "digest").join(wanted.select("node").distinct(), "node"), "wanted")
+    chosen = with_ids(rows, "id", named.select("id").distinct())
+    texts = chosen.groupBy(_digest()).agg(F.make_valid_utf8(F.min("text")).alias("text"))
+    return texts.join(named.hint("merge"), "digest").select("node", "text")
 
 
 def _memberships(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:

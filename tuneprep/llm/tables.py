@@ -35,16 +35,16 @@ def with_ids(docs: DataFrame, id: str, ids: DataFrame) -> DataFrame:
     return _match_keys(docs, docs[id], ids, "left_semi")
 
 
-def without_ids(docs: DataFrame, id: str, ids: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is not in ``ids``, a single column that is cheap to read twice."""
-    return _match_keys(docs, docs[id], ids, "left_anti")
-
-
 def keyed_texts(docs: DataFrame, id: str, text: str) -> DataFrame:
     """Each row's ``text`` under a ``key`` that tells different texts apart even if their id is null or repeated."""
     return docs.select(_text_key(docs, id, text).alias("key"), docs[text].alias("text"))
 
 
+def with_texts(docs: DataFrame, id: str, text: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key in ``keyed_texts`` is in ``keys``, a single column that is cheap to read twice."""
+    return _match_keys(docs, _text_key(docs, id, text), keys, "left_semi")
+
+
 def without_texts(docs: DataFrame, id: str, text: str, keys: DataFrame) -> DataFrame:
     """The rows whose key in ``keyed_texts`` is not in ``keys``, a single column that is cheap to read twice."""
     return _match_keys(docs, _text_key(docs, id, text), keys, "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,19 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return edges
 
 
+def least_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each row, the least of ``nodes`` that the given pairs of rows connect it with."""
+    names, place = np.unique(nodes, return_inverse=True)
+    parent, left, right = np.arange(len(names)), place[left], place[right]
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        apart = parent[left] != parent[right]
+        left, right = parent[left[apart]], parent[right[apart]]
+    return names[parent[place]]
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 

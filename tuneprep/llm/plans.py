@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneprep.llm.chosen_paths import DEFAULT_TREES, duplicate_components
+from tuneprep.llm.clustering import DEFAULT_KMEANS, KMeans, cluster_vectors, with_inertia
 from tuneprep.llm.decontamination import MIN_CONTAINMENT, find_contamination
 from tuneprep.llm.extraction import extract_main_text
 from tuneprep.llm.jaccard import DEFAULT_RESEMBLANCE, similarity_classes
 from tuneprep.llm.language import DEFAULT_KERNEL, KernelSettings, fit_language_classifier, identify_languages
+from tuneprep.llm.loops import DEFAULT_REPETITION, Repetition, find_runs, summarize_runs
 from tuneprep.llm.minhash import Resemblance
 from tuneprep.llm.packing import DEFAULT_LIMITS, Limits, pack_documents, pack_examples
+from tuneprep.llm.path_trees import PathTrees
 from tuneprep.llm.ppm import ORDER, score_documents
 from tuneprep.llm.quality import judge_quality
 from tuneprep.llm.secrets import GENERIC_DETECTORS, find_secrets
@@ -131,6 +137,24 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = ORDER
     return scored.withColumn("learnt_from", ~F.col("learnt_from")).withColumnRenamed("learnt_from", "held_out")
 
 
+def document_loops(spark: SparkSession, data_dir: str, repetition: Repetition = DEFAULT_REPETITION) -> DataFrame:
+    """Each document's number of periodic runs of words, the most repeated one, and digests of what was found."""
+    return summarize_runs(find_runs(_texts(spark, data_dir), repetition))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str, trees: PathTrees = DEFAULT_TREES) -> DataFrame:
+    """Each document's component of near duplicates by four-word shingles, and whether it is the one to keep."""
+    return duplicate_components(read_corpus(spark, data_dir, "documents"), trees)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, kmeans: KMeans = DEFAULT_KMEANS) -> DataFrame:
+    """Each embedding's k-means cluster and squared distance, the inertias, and a digest that names its centroid."""
+    clustering = cluster_vectors(read_corpus(spark, data_dir, "embeddings"), kmeans)
+    spelt = (",".join(map(str, centroid)) for centroid in clustering.centroids.tolist())
+    digests = F.lit([hashlib.sha256(text.encode()).hexdigest() for text in spelt]).cast("array<string>")
+    return with_inertia(clustering.members).withColumn("centroid_sha256", digests[F.col("cluster")])
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 

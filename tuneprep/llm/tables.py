@@ -11,6 +11,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
     "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 # The most ids or text keys that are sent to every executor, where they take up to about 200 MB.

@@ -111,3 +111,14 @@ def windows(rows: Ragged, width: int, combine: Callable = pair_codes) -> Ragged:
         codes, covered = combine(codes[:-step], codes[step:]), covered + step
     starts = window_starts(rows, width)
     return starts.like(codes[starts.values])
+
+
+def bitsets(sets: Ragged) -> np.ndarray:
+    """A row of bits for each set, with one bit for each element that at least two of the sets hold."""
+    _, element, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
+    is_common = holders > 1
+    common = sets.like((np.cumsum(is_common) - 1)[element]).where(is_common[element])
+    bits = np.zeros((len(sets), is_common.sum() // 64 + 1), np.uint64)
+    word, bit = np.divmod(common.values, 64)
+    np.add.at(bits.ravel(), common.rows * bits.shape[1] + word, np.uint64(1) << bit.astype(np.uint64))
+    return bits

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 from tuneprep.functions.batches import Ragged, as_texts
+from tuneprep.llm.components import least_connected
 from tuneprep.llm.minhash import VALUE_TYPE, Resemblance, mix
-from tuneprep.llm.texts import SLICE_BYTES, ranges, weighted_slices
+from tuneprep.llm.texts import SLICE_BYTES, bitsets, ranges, weighted_slices
 
 TILE_KEYS = ("bucket", "low_block", "high_block")
 
@@ -42,7 +43,7 @@ def verify_links(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) ->
             links = np.zeros(len(tiles), np.int64)
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
-            found = {"node": nodes, "root": _least_connected(nodes, left, right), "links": links}
+            found = {"node": nodes, "root": least_connected(nodes, left, right), "links": links}
             yield pa.record_batch(found).filter(links > 0)
 
 
@@ -101,34 +102,10 @@ def _linked_pairs(tiles: pa.Table, resemblance: Resemblance) -> tuple[np.ndarray
 
     shared = np.zeros(len(left), np.int64)
     for (start, stop), (first, last) in zip(pairwise(tile_bounds), pairwise(np.searchsorted(left, tile_bounds))):
-        bits = _bitsets(Ragged(sets.values[set_bounds[start] : set_bounds[stop]], sets.lengths[start:stop]))
+        bits = bitsets(Ragged(sets.values[set_bounds[start] : set_bounds[stop]], sets.lengths[start:stop]))
         step = max(1, BITSET_WORDS_AT_ONCE // bits.shape[1])
         for pairs in (slice(at, min(at + step, last)) for at in range(first, last, step)):
             shared[pairs] = np.bitwise_count(bits[left[pairs] - start] & bits[right[pairs] - start]).sum(axis=1)
 
     linked = shared / (sets.lengths[left] + sets.lengths[right] - shared) >= resemblance.threshold
     return left[linked], right[linked]
-
-
-def _bitsets(sets: Ragged) -> np.ndarray:
-    """A row of bits for each set, with one bit for each element that at least two of the sets hold."""
-    _, element, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-    is_common = holders > 1
-    common = sets.like((np.cumsum(is_common) - 1)[element]).where(is_common[element])
-    bits = np.zeros((len(sets), is_common.sum() // 64 + 1), np.uint64)
-    word, bit = np.divmod(common.values, 64)
-    np.add.at(bits.ravel(), common.rows * bits.shape[1] + word, np.uint64(1) << bit.astype(np.uint64))
-    return bits
-
-
-def _least_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row, the least of ``nodes`` that the given pairs of rows connect it with."""
-    names, place = np.unique(nodes, return_inverse=True)
-    parent, left, right = np.arange(len(names)), place[left], place[right]
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
-    return names[parent[place]]

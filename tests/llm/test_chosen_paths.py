@@ -11,7 +11,7 @@ import pytest
 from tests.helpers import stored_rows, task_metrics
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_clashes_untouched, documents, prose, with_clashes
 from tuneprep.llm import plans
-from tuneprep.llm.chosen_paths import candidate_links, drop_duplicates, duplicate_components, grow_trees
+from tuneprep.llm.chosen_paths import candidate_links, drop_duplicates, duplicate_components
 from tuneprep.llm.path_trees import PathTrees
 
 
@@ -49,7 +49,8 @@ def edited_copies(n, n_words, max_edits):
 
 
 def sketched(spark, texts):
-    return spark.createDataFrame(pa.table({"member": range(len(texts)), "tokens": PathTrees().sketch(pa.array(texts))[1]}))
+    _, tokens = PathTrees().sketch(pa.array(texts))
+    return spark.createDataFrame(pa.table({"member": range(len(texts)), "tokens": tokens}))
 
 
 def test_the_sample_corpus(spark, sample_dir):
@@ -110,10 +111,7 @@ def test_crowds_of_exact_and_near_copies_cost_a_bounded_number_of_rows_each(spar
 
 def test_texts_that_share_a_passage_are_parted_by_deeper_branches_and_never_fetched(spark):
     texts = [f"{numbered(0, 40)} {prose(40, seed)}" for seed in range(1500)]
-    members, trees = sketched(spark, [*texts, texts[0] + " too"]), PathTrees(leaf_size=16)
-    kinds = [{kind for (kind,) in level.select("kind").distinct().collect()} for level in grow_trees(members, trees)]
-    assert len(kinds) >= 3 and "open" in kinds[1]
-    links = candidate_links(members, PathTrees()).collect()
+    links = candidate_links(sketched(spark, [*texts, texts[0] + " too"]), PathTrees()).collect()
     assert (1500, 0) in links and len(links) < 15
 
 
@@ -125,8 +123,7 @@ def test_the_trees_reach_their_recall_for_pairs_at_the_threshold(recall):
         tokens = trees.unpack(trees.sketch(pa.array([numbered(0, n_words, f"{n}-") for n in range(n_pairs)]))[1])
         owners, paths = np.divmod(np.arange(n_pairs * trees.n_trees, dtype=np.uint64), trees.n_trees)
         for _ in range(9):
-            paths, parents = trees.descend(paths, owners, tokens)
-            owners = owners[parents]
+            paths, owners = trees.descend(paths, owners, tokens)
         ends.append((tokens, set(zip(owners.tolist(), paths.tolist()))))
     met = list({owner for owner, _ in ends[0][1] & ends[1][1]})
     assert trees.alike(ends[0][0], ends[1][0])[met].sum() >= recall * n_pairs

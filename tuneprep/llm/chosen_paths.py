@@ -29,7 +29,10 @@ from tuneprep.runtime import spread, stage
 # Texts that agree in this many tokens by chance are rare, so most are alone after the first shuffle.
 LEVELS_PER_SHUFFLE = 3
 
-PAIRS_AT_ONCE = 1 << 14
+# A large node is dense if more than this share of its members are stuck.
+DENSE_SHARE = 0.8
+
+PAIRS_AT_ONCE = 1 << 12
 
 DEFAULT_TREES = PathTrees()
 
@@ -108,59 +111,61 @@ def _sketch(trees: PathTrees) -> Column:
 
 def candidate_links(members: DataFrame, trees: PathTrees) -> DataFrame:
     """Edges that connect every two rows of ``member`` and ``tokens`` that the trees propose for an exact comparison."""
-    ends = union_all(list(grow_trees(members, trees)))
+    ends, is_leaf = union_all(list(grow_trees(members, trees))), F.col("size") <= trees.leaf_size
     # Close copies fill the same leaf in most trees, and it is compared only once.
-    leaves = ends.where("kind = 'leaf'").groupBy("path").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    leaves = ends.where(is_leaf).groupBy("path").agg(F.sort_array(F.collect_list("member")).alias("members"))
     seats = leaves.select("members").distinct().selectExpr("xxhash64(members) AS leaf", "explode(members) AS member")
-    filled = seats.join(members, "member").groupBy("leaf").agg(F.collect_list(F.struct("member", "tokens")).alias("all"))
-    alike = filled.select("all").mapInArrow(lambda batches: _compare_leaves(batches, trees), "member long, least long")
-    return stage(alike.union(ends.where("kind = 'dense'").select("member", "least")).distinct(), "candidates")
+    filled = seats.join(members, "member").groupBy("leaf").agg(F.expr("collect_list(struct(member, tokens)) AS seated"))
+    alike = filled.select("seated").mapInArrow(lambda rows: _compare_leaves(rows, trees), "member long, least long")
+    return stage(alike.union(ends.where(~is_leaf).select("member", "least")).distinct(), "candidates")
 
 
 def grow_trees(members: DataFrame, trees: PathTrees) -> Iterator[DataFrame]:
-    """After each shuffle, every ``member`` of every node that has several.
+    """Every ``member`` of the leaves and dense nodes, with the node's ``path``, ``size`` and ``least`` member.
 
-    A node is named by its ``path``, and has a ``size``, a ``least`` member and a ``kind``: leaf, dense or open. An
-    open node's children together hold no more rows than it does on average, and each holds a fixed share at most.
-    So the work per shuffle does not grow, and the number of shuffles is logarithmic in the size of the largest group.
+    A member is *stuck* if a shuffle leaves it in no fewer large nodes than before, which shows that it shares most of
+    its tokens with many others. Branching stops for such crowds, so the rows dwindle from one shuffle to the next.
     """
-    fan_out = max(trees.branching**LEVELS_PER_SHUFFLE, 2)
-    kind = f"CASE WHEN size <= {trees.leaf_size} THEN 'leaf' WHEN size * {fan_out} > before THEN 'dense' ELSE 'open' END"
-    roots = f"transform(sequence(1L, {trees.n_trees}L), path -> struct(path, {members.count()}L AS before)) AS nodes"
-    frontier = members.select("member", "tokens", F.expr(roots))
+    frontier = members.withColumn("paths", F.expr(f"sequence(1L, {trees.n_trees}L)"))
     while True:
-        moved = frontier.select("member", F.inline(_children(trees)))
+        moved = frontier.select("member", F.array_size("paths").alias("had"), F.explode(_children(trees)).alias("path"))
         nodes = moved.groupBy("path").agg(F.count("*").alias("size"), F.min("member").alias("least"))
-        level = stage(join_per_key(moved, nodes.where("size > 1"), "path").withColumn("kind", F.expr(kind)), "level")
-        yield level
-        unfinished = level.where("kind = 'open'")
+        level = stage(join_per_key(moved, nodes.where("size > 1"), "path"), "tree-level")
+        yield level.where(F.col("size") <= trees.leaf_size)
+        large = level.where(F.col("size") > trees.leaf_size)
+        if large.isEmpty():
+            return
+
+        places = large.groupBy("member", "had").agg(F.collect_list("path").alias("paths"))
+        votes = places.selectExpr("int(size(paths) >= had) AS stuck", "explode(paths) AS path")
+        verdicts = votes.groupBy("path").agg((F.avg("stuck") > DENSE_SHARE).alias("dense"))
+        judged = stage(join_per_key(large, verdicts, "path"), "large-nodes")
+        yield judged.where("dense")
+        unfinished = judged.where("NOT dense")
         if unfinished.isEmpty():
             return
-        own_nodes = F.collect_list(F.struct("path", F.col("size").alias("before"))).alias("nodes")
-        frontier = members.join(unfinished.groupBy("member").agg(own_nodes), "member")
+        frontier = members.join(unfinished.groupBy("member").agg(F.collect_list("path").alias("paths")), "member")
 
 
 def _children(trees: PathTrees) -> Column:
-    """The nodes that a text's ``tokens`` lead it to from its ``nodes``, each with the size of the one it came from."""
+    """The nodes that a text's ``tokens`` lead it to from its ``paths`` before the next shuffle."""
 
-    @batch_udf("array<struct<path: long, before: long>>")
-    def follow_paths(sketches: pa.Array, nodes: pa.Array) -> pa.Array:
-        tokens, owners = trees.unpack(sketches), np.repeat(np.arange(len(nodes)), nodes.value_lengths())
-        paths, before = (field.to_numpy() for field in nodes.flatten().flatten())
+    @batch_udf("array<long>")
+    def follow_paths(sketches: pa.Array, paths: pa.Array) -> pa.Array:
+        tokens, start = trees.unpack(sketches), Ragged.from_arrow(paths)
+        reached, owners = start.values.view(np.uint64), start.rows
         for _ in range(LEVELS_PER_SHUFFLE):
-            paths, parents = trees.descend(paths.view(np.uint64), owners, tokens)
-            owners, before = owners[parents], before[parents]
-        bounds = np.searchsorted(owners, np.arange(len(nodes) + 1))
-        return pa.ListArray.from_arrays(bounds, struct_of(path=paths.view(np.int64), before=before))
+            reached, owners = trees.descend(reached, owners, tokens)
+        return Ragged(reached.view(np.int64), np.bincount(owners, minlength=len(start))).to_arrow()
 
-    return follow_paths("tokens", "nodes")
+    return follow_paths("tokens", "paths")
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], trees: PathTrees) -> Iterator[pa.RecordBatch]:
     """Compare all pairs within each leaf, and attach each member to the least one that alike pairs lead it to."""
     for batch in slices(batches):
-        names, sketches = batch["all"].flatten().flatten()
-        leaves, tokens = Ragged(names.to_numpy(), batch["all"].value_lengths().to_numpy()), trees.unpack(sketches)
+        names, sketches = batch["seated"].flatten().flatten()
+        leaves, tokens = Ragged(names.to_numpy(), batch["seated"].value_lengths().to_numpy()), trees.unpack(sketches)
         rows, n_earlier, pairs = np.arange(len(tokens)), leaves.places, []
         for part in weighted_slices(n_earlier, PAIRS_AT_ONCE):
             later, earlier = np.repeat(rows[part], n_earlier[part]), ranges((rows - n_earlier)[part], n_earlier[part])

@@ -40,7 +40,7 @@ class PathTrees:
     width: int = 4
     recall: float = 0.99999
     n_tokens: int = 128
-    leaf_size: int = 64
+    leaf_size: int = 250
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -84,13 +84,13 @@ class PathTrees:
         return float(self._agreement_law @ dies_out**n_trees)
 
     def descend(self, paths: np.ndarray, owners: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The children of ``paths``, whose texts are the rows ``owners`` of ``tokens``, and each child's parent."""
+        """The children of ``paths``, whose texts are the rows ``owners`` of ``tokens``, and the children's owners."""
         whole, extra = divmod(self.branching, 1)
         draws = mix(paths, np.uint64(self.seed))
         n_children = int(whole) + (draws / 2.0**64 < extra)
-        parents = np.repeat(np.arange(len(paths)), n_children)
-        branches = mix(draws[parents], ranges(np.ones_like(n_children), n_children).astype(np.uint64))
-        return mix(branches, tokens[owners[parents], branches % np.uint64(self.n_tokens)]), parents
+        heirs = np.repeat(owners, n_children)
+        branches = mix(np.repeat(draws, n_children), ranges(np.ones_like(n_children), n_children).astype(np.uint64))
+        return mix(branches, tokens[heirs, branches % np.uint64(self.n_tokens)]), heirs
 
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's exact number of distinct shingles, and its tokens as bytes."""

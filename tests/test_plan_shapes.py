@@ -18,7 +18,13 @@ TABLE_PLANS = {
 }
 
 # Plans with a row per run, model or token, whether or not there is any data.
-ROWS_WITHOUT_DATA = {"run_report", "restart_points", "validation_loss", "finetune_adapter"}
+ROWS_WITHOUT_DATA = {
+    "run_report",
+    "restart_points",
+    "validation_loss",
+    "finetune_adapter",
+    "dataset_files_to_scorecard",
+}
 
 
 @pytest.fixture
@@ -45,6 +51,8 @@ def count_nodes(plan, pattern):
         ("render_with_templates", 0, 0),
         ("tokenize_text", 0, 1),
         ("truncate_sequences", 0, 1),
+        ("split_long_pairs", 0, 1),
+        ("pack_whole_examples", 1, 2),
         ("marker_conflicts", 0, 1),
         ("generate_greedy", 0, 1),
         ("decode_generations", 1, 1),
@@ -74,7 +82,7 @@ def node_inputs(plans, node):
     return re.findall(rf"^\(\d+\) {node}\nInput \[\d+\]: (.*)", "\n".join(plans), re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", ["packed_step_plan", "pack_whole_examples", "prepare_training_set"])
+@pytest.mark.parametrize("name", ["packed_step_plan", "prepare_training_set"])
 def test_packing_tokenizes_once_and_sends_no_token_to_the_packer(spark, awkward_dir, name):
     with executed_plans(spark) as plans:
         TABLE_PLANS[name](spark, awkward_dir).collect()
@@ -85,6 +93,15 @@ def test_packing_tokenizes_once_and_sends_no_token_to_the_packer(spark, awkward_
     assert any(map(tokens.search, node_inputs(plans, "Exchange"))) == (name != "packed_step_plan")
 
 
+def test_whole_examples_are_packed_with_one_shuffle_of_their_tokens_and_none_is_stored(spark, awkward_dir):
+    with executed_plans(spark) as plans:
+        TABLE_PLANS["pack_whole_examples"](spark, awkward_dir).collect()
+    *earlier, packing = (re.split(r"Initial Plan|\n\n", plan)[0] for plan in plans)
+    assert not re.search("ArrowEvalPython|WriteFiles", "".join(earlier))
+    steps = re.findall(r"FlatMapGroupsInArrow|\bExchange|ArrowEvalPython", packing)
+    assert steps == ["FlatMapGroupsInArrow", "Exchange", "ArrowEvalPython", "Exchange"]
+
+
 def test_a_gold_answer_is_repeated_per_run_only_after_its_shuffle(large_plan):
     tree = large_plan("align_predictions").partition("\n\n")[0]
     assert re.findall("Generate|Join|Exchange", tree) == ["Generate", "Join", "Exchange", "Exchange"]

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import defaultdict
-from functools import partialmethod
 from unittest import mock
 
 import pytest
@@ -21,17 +20,15 @@ from tests.helpers import (
 from tuneprep import streaming
 from tuneprep.jobs import monitor, scores
 from tuneprep.plans import dataset_sql, generation, runs_sql, scoring, scoring_sql, streams, tokens_sql
-from tuneprep.sources.store import Store
 from tuneprep.sources.tables import SCHEMAS, read_arrivals
 
 
 @pytest.fixture
-def bumpy_run(spark, tmp_path, monkeypatch):
+def bumpy_run(spark, tmp_path):
     """Runs a stream plan over scrambled and redelivered rows, killing it once in the middle of a batch.
 
-    Versions are merged three at a time, so that the last batch works on a compacted store.
+    Its output is rewritten while it is down, so that the later batches work on the rewritten tables.
     """
-    monkeypatch.setattr(Store, "compact", partialmethod(Store.compact, fan_in=3))
 
     def run(plan, table, stop_after, *arguments):
         inbox = tmp_path / "inbox"
@@ -42,6 +39,7 @@ def bumpy_run(spark, tmp_path, monkeypatch):
             awkward.write_table(inbox / f"{number}.parquet", table, rows[number::3])
         with stop_after_writing(stop_after, times=2, raised=StreamingQueryException):
             plan(*arguments, files_per_batch=1)
+        streams.rewrite_output(spark, str(tmp_path / "output"), plan.__name__)
         for number, delivery in enumerate([rows[2::6] + rows[::2], rows[2::3], []], 2):
             awkward.write_table(inbox / f"{number}.parquet", table, delivery)
         return plan(*arguments, files_per_batch=1)
@@ -105,7 +103,7 @@ def test_a_polling_stream_publishes_after_each_batch(spark, store, tmp_path):
 
 def test_pair_scores_keep_the_latest_attempt_in_any_delivery_order(spark, awkward_dir, inputs, store):
     predictions = inputs.table("run_predictions")
-    scores.pin_gold(inputs.gold(), store, bucket_rows=5)
+    scores.pin_gold(inputs.gold(), store, range_rows=5)
     scores.upsert_pair_scores(predictions.where("prediction_id % 3 = 2"), store)
     before = rows_of(store.read(scores.PAIR_SCORES))
     with stop_after_writing("scores"):
@@ -129,9 +127,9 @@ def test_scores_against_other_gold_answers_are_refused(spark, awkward_dir, folde
 
 
 @pytest.mark.parametrize("apply", [scores.upsert_pair_scores, scores.update_scorecards])
-def test_a_small_delivery_reads_only_the_gold_buckets_that_it_touches(spark, store, apply):
+def test_a_small_delivery_reads_only_the_gold_ranges_that_it_touches(spark, store, apply):
     gold = spark.range(40_000).selectExpr("id AS example_id", "'the cat' AS reference")
-    scores.pin_gold(gold, store, bucket_rows=1000)
+    scores.pin_gold(gold, store, range_rows=1000)
     attempts = [(number, 1, number, "the cat", awkward.START) for number in (39_998, 39_999, 7)]
     with task_metrics(spark) as tasks:
         apply(spark.createDataFrame(attempts, SCHEMAS["run_predictions"]), store)
@@ -140,6 +138,16 @@ def test_a_small_delivery_reads_only_the_gold_buckets_that_it_touches(spark, sto
     assert sorted(stored.select("example_id", "rougeL").collect()) == [(7, 1), (39_998, 1), (39_999, 1)]
 
 
+def test_a_large_delivery_of_consecutive_ids_reads_only_its_own_gold_ranges(spark, store):
+    gold = spark.range(200_000).selectExpr("id AS example_id", "'the cat' AS reference")
+    scores.pin_gold(gold, store, range_rows=5000)
+    touched = scores.touched_gold(spark.range(60_000, 80_000).toDF("example_id"), store)
+    with task_metrics(spark) as tasks:
+        assert touched.count() == 20_000
+    # The delivery's own rows count as scanned too.
+    assert sum(task.scanned for task in tasks) < 20_000 + 32_000
+
+
 def test_a_late_record_costs_its_own_bucket_and_hour_and_not_the_history_since(spark, store):
     def records(ids):
         logged_at = "timestampadd(HOUR, id div 1000, timestamp_ntz'2025-01-01') AS logged_at"

@@ -4,8 +4,10 @@ import math
 
 import pytest
 
-from tests.awkward import ASSISTANT_HEADER, TOKENS, USER_HEADER, minute
-from tuneprep.plans import dataset, generation, lengths, runs, scoring, tokens
+from tests import by_hand
+from tests.awkward import ASSISTANT_HEADER, SPECIAL_TOKENS, TOKENS, USER_HEADER, minute
+from tuneprep.operators.ordering import with_learning_rate
+from tuneprep.plans import chat, comparison, dataset, generation, lengths, runs, scoring, tokens
 from tuneprep.settings import SYSTEM_PROMPT
 
 STOP, CAT = TOKENS.index("<|eot_id|>"), TOKENS.index(" cat")
@@ -168,3 +170,188 @@ def test_max_length_sweep(spark, folder_with):
         (2048, 3, 1, 0, 256 + 600 + 2048, 56 + 88 + 1748, 952),
         (4096, 3, 0, 0, 256 + 600 + 3000, 56 + 88 + 2700, 0),
     ]
+
+
+@pytest.fixture
+def lengths_dir(folder_with):
+    sizes = [*((size, 5) for size in range(200, 280, 10)), (1024, 256), (1500, 257)]
+    pairs = [pair_of(n, "train", *size) for n, size in enumerate(sizes)]
+    return folder_with(qa_pairs=[*pairs, (10, "train", None, "y"), (11, "test", "x", None)])
+
+
+def test_length_profile(spark, lengths_dir):
+    assert result(lengths.length_profile, spark, lengths_dir) == [
+        ("train", 10, 4404, 440.4, 240, 1024, 1500, 1500, 1, 1500 - 1024)
+    ]
+
+
+def test_length_quantiles(spark, lengths_dir):
+    quantiles = {"answer": (5, 256, 257, 257), "prompt": (235, 768, 1243, 1243), "total": (240, 1024, 1500, 1500)}
+    assert result(lengths.length_quantiles_approx, spark, lengths_dir) == [
+        ("train", segment, percent, 10, n_tokens)
+        for segment, values in quantiles.items()
+        for percent, n_tokens in zip((50, 90, 95, 99), values)
+    ]
+
+
+def test_generation_budget(spark, lengths_dir):
+    # An answer of 256 tokens and a prompt of 768 just fit.
+    assert result(lengths.generation_budget, spark, lengths_dir) == [("train", 10, 1, 1, 552 / 553)]
+
+
+def test_loss_curve(spark, log_dir):
+    assert result(runs.loss_curve, spark, log_dir) == [
+        (1, 10, 2, 0, 8, (12 + 20) / 8),
+        (1, 2000, 1, 0, 3, 1.0),
+        (1, 2010, 0, 1, 0, None),
+        (2, 10, 1, 0, 1, 2.0),
+        (2, 20, 1, 0, 1, 3.0),
+    ]
+
+
+def test_learning_rates(spark):
+    rates = with_learning_rate(spark.range(1, 7).toDF("step"), peak=8.0, warmup_steps=2)
+    assert [row.learning_rate for row in sorted(rates.collect())] == [0, 4, 8, 6, 4, 2]
+
+
+def test_token_round_trip(spark, folder_with):
+    long_pair = pair_of(3, "train", 1030, 10)
+    pairs = [(1, "test", "the cat", "🙂"), (2, "train", "Q?", ""), long_pair, (4, "train", None, "the")]
+    assert result(tokens.token_round_trip, spark, folder_with(qa_pairs=pairs)) == [
+        (1, by_hand.prompt_text("the cat") + "🙂<|eot_id|>", 0, True),
+        (2, by_hand.prompt_text("<|unk|><|unk|>") + "<|eot_id|>", 2, False),
+        (3, by_hand.prompt_text(long_pair[2]) + "yyyy", 0, False),
+    ]
+
+
+def test_decode_generations(spark, folder_with):
+    outputs = [(2, [STOP, CAT, CAT, None, STOP, len(TOKENS), CAT]), (5, [CAT]), (-1, [CAT, -1]), (0, None)]
+    rows = [(number, 1, *output, minute(0)) for number, output in enumerate(outputs)]
+    assert result(tokens.decode_generations, spark, folder_with(raw_generations=rows * 2)) == [
+        (0, " cat cat", "<|eot_id|> cat cat<|eot_id|> cat", 2),
+        (1, "", " cat", 0),
+        (2, None, " cat", 1),
+        (3, None, None, None),
+    ]
+
+
+def prompt_ids(*question):
+    turns = {"system": [*SYSTEM_PROMPT, "<|eot_id|>"], "user": [*question, "<|eot_id|>"], "assistant": []}
+    spelt = (["<|start_header_id|>", role, "<|end_header_id|>", "\n", "\n", *said] for role, said in turns.items())
+    return [TOKENS.index(token) for token in sum(spelt, ["<|begin_of_text|>"])]
+
+
+def test_pad_prompt_batches(spark, folder_with):
+    prompts = [" cat cat cat", None, *[" cat"] * 7, ""]
+    requests = [(number, prompt, 0, minute(0)) for number, prompt in enumerate(prompts)]
+    n = len(prompt_ids())
+    assert result(tokens.pad_prompt_batches, spark, folder_with(prompt_requests=requests * 2)) == [
+        (0, 0, n + 3, prompt_ids(" cat", " cat", " cat"), [1] * (n + 3)),
+        *((number, 0, n + 3, [STOP, STOP, *prompt_ids(" cat")], [0, 0] + [1] * (n + 1)) for number in range(2, 9)),
+        (9, 1, n, prompt_ids(), [1] * n),
+    ]
+
+
+def test_pad_validation_batches(spark, folder_with):
+    answers = {30: " cat", 10: "", 20: " cat cat", 15: None}
+    pairs = [(key, "validation", "", answer) for key, answer in answers.items()] + [(11, "train", "", "")]
+    prompt, masked, seen = (ids := prompt_ids()), [-100] * len(ids), [1] * len(ids)
+    assert result(tokens.pad_validation_batches, spark, folder_with(qa_pairs=pairs)) == [
+        (10, 0, [*prompt, STOP, STOP, STOP], [*masked, STOP, -100, -100], [*seen, 1, 0, 0]),
+        (20, 0, [*prompt, CAT, CAT, STOP], [*masked, CAT, CAT, STOP], [*seen, 1, 1, 1]),
+        (30, 1, [*prompt, CAT, STOP], [*masked, CAT, STOP], [*seen, 1, 1]),
+    ]
+
+
+def test_render_conversations(spark, folder_with):
+    chats = [(1, 9, "assistant", " b "), (1, -2, "user", "a"), (1, -2, "user", "a"), (1, None, "user", "lost")]
+    chats += [(2, 0, "user", "a"), (2, 0, "user", "b"), (3, 0, "user", "a"), (3, 1, None, "b")]
+    assert result(chat.render_conversations, spark, folder_with(conversations=chats)) == [
+        (1, 2, f"<|begin_of_text|>{USER_HEADER}a<|eot_id|>{ASSISTANT_HEADER} b <|eot_id|>"),
+        (3, 2, None),
+    ]
+
+
+def test_render_with_templates(spark, folder_with):
+    templates = [("as is", "^", "<", ">", ";", None, False), ("trim", "", "[", "]", "|", " today ", True)]
+    folder = folder_with(chat_templates=templates, qa_pairs=[(1, "test", "\xa0q ", "a\x1f"), (2, "test", "q", None)])
+    assert result(chat.render_with_templates, spark, folder, system_prompt=" s") == [
+        ("as is", 1, "^<system> s;<user>\xa0q ;<assistant>a\x1f;"),
+        ("as is", 2, None),
+        ("trim", 1, "[system] today s|[user]q|[assistant]a|"),
+        ("trim", 2, None),
+    ]
+
+
+GOLD = {1: "the cat sat on the mat", 2: "baş ağrısı", 3: "x" * 65}
+ANSWERS = {1: [GOLD[1], "bağ ağrısı"], 9: ["the cat", None, GOLD[3]]}
+
+# Of run 1's words 7 of 8 are right, of its word pairs 5 of 6, and all of its longer n-grams.
+PRECISION = (7 / 8 * 5 / 6) ** 0.25
+
+
+@pytest.fixture
+def scored_dir(folder_with):
+    return folder_with(
+        qa_pairs=[(key, "test", "q", reference) for key, reference in GOLD.items()],
+        run_predictions=[
+            (10 * run + key, run, key, text, minute(0)) for run in ANSWERS for key, text in enumerate(ANSWERS[run], 1)
+        ],
+        training_runs=RUNS,
+        loss_records=[(number, *record[:-1], minute(record[-1])) for number, record in enumerate(LOG)],
+    )
+
+
+def about(*rows):
+    return list(map(pytest.approx, rows))
+
+
+def test_scores_by_answer_length(spark, scored_dir):
+    # Without their Turkish letters, baş and bağ are the same word.
+    assert result(comparison.scores_by_answer_length, spark, scored_dir) == about(
+        (1, "medium", 1, 0, 0, 0, 0),
+        (1, "short", 2, PRECISION, 1, 1, 1),
+        (9, "medium", 1, 0, 1, 0, 1),
+        (9, "short", 2, 0, 4 / 8 / 2, 2 / 6 / 2, 4 / 8 / 2),
+    )
+
+
+def test_rouge_unicode_summary(spark, scored_dir):
+    assert result(scoring.rouge_unicode_summary, spark, scored_dir) == about(
+        (1, 3, (1 + 0.5) / 3, 1 / 3, (1 + 0.5) / 3), (9, 3, (0.5 + 1) / 3, 1 / 9, (0.5 + 1) / 3)
+    )
+
+
+def test_worst_predictions(spark, scored_dir):
+    assert result(comparison.worst_predictions, spark, scored_dir) == [
+        (1, 1, 1, 1.0, "q", GOLD[1], GOLD[1]),
+        (1, 2, 2, 1.0, "q", GOLD[2], "bağ ağrısı"),
+        (9, 1, 1, 0.5, "q", GOLD[1], "the cat"),
+        (9, 2, 3, 1.0, "q", GOLD[3], GOLD[3]),
+    ]
+
+
+def test_run_leaderboard(spark, scored_dir):
+    def bertscore_f1(*answers):
+        return by_hand.Tables(scored_dir).scorecard(list(zip(answers, GOLD.values())))[-1]
+
+    assert result(comparison.run_leaderboard, spark, scored_dir) == about(
+        (1, 1, "tiny", 8, 0.001, 2.0, 1, PRECISION * math.exp(1 - 9 / 8), 2 / 3, bertscore_f1(*ANSWERS[1], "")),
+        (9, 2, None, None, None, 1.0, 1, 0, 0.5, bertscore_f1("the cat", "", GOLD[3])),
+    )
+
+
+def test_compare_base_and_tuned(spark, folder_with):
+    # The tuned model says the gold answer. The base model repeats a word whose cosine with all others is 3 / 5.
+    said = ["\n", "the", " cat", " sat", " on", "<|eot_id|>"]
+    following = {"base": {}, "tuned": dict(zip(said, said[1:]))}
+    weights = [
+        (name, previous, [(TOKENS.index(following[name].get(token, " mat")), 5.0, 0.0)])
+        for name in following
+        for previous, token in enumerate(TOKENS)
+    ]
+    vocabulary = [(t, n, t in SPECIAL_TOKENS, [3, 4] if t == " mat" else [1, 0]) for n, t in enumerate(TOKENS)]
+    folder = folder_with(qa_pairs=[(1, "test", "q", "the cat sat on")], model_weights=weights, token_vocab=vocabulary)
+    assert result(generation.compare_base_and_tuned, spark, folder) == about(
+        ("base", 1, 1, 0, 0, 0, 0, 0.6, 0.6, 0.6), ("tuned", 1, 0, *[1] * 7)
+    )

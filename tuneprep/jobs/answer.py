@@ -5,7 +5,7 @@ A stored answer is used again only for the same question, weights, vocabulary an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.sql import with_formulas
@@ -27,6 +27,7 @@ TEST_ANSWERS = Table(
     "predictions",
     "example_id long, question_hash long, new_ids array<int>, prediction string, finish_reason string",
 )
+TEST_ANSWERS_WITH_PROMPTS = Table("prompted", TEST_ANSWERS.schema + ", prompt_ids array<int>")
 COMPLETED = Table(
     "predictions",
     "run_id long, example_id long, origin string, prediction_id long, new_ids array<int>, prediction string, "
@@ -47,8 +48,7 @@ def answer_requests(
     A store that holds another assistant's answers, or another request under one of the ids, is refused.
     """
     claim_answers(store, assistant, table)
-    reason = F.when(F.col("prompt").isNull(), "null_prompt").when(F.col("max_new_tokens") < 1, "limit_below_one")
-    pending = store.unseen(requests, "request_id", table, REJECTED).withColumn("reason", reason)
+    pending = store.unseen(requests, "request_id", table, REJECTED).withColumn("reason", rejection())
     options = {"limit": "max_new_tokens", "keep_prompt": "prompt_ids" in table.columns}
     for part in instalments(pending, ["request_id"], rows_per_task):
         accepted = part.where(F.col("reason").isNull())
@@ -57,6 +57,11 @@ def answer_requests(
             commit.write(REJECTED, part.where(F.col("reason").isNotNull()))
 
 
+def rejection() -> Column:
+    """Why a request cannot be answered; null if it can."""
+    return F.when(F.col("prompt").isNull(), "null_prompt").when(F.col("max_new_tokens") < 1, "limit_below_one")
+
+
 def claim_answers(store: Store, assistant: Assistant, table: Table = ANSWERS) -> None:
     """Reserve a store for one assistant's answers."""
     store.claim("assistant", assistant.fingerprint)
@@ -72,17 +77,17 @@ def answered_requests(store: Store, table: Table = ANSWERS, among: DataFrame | N
     return stored if among is None else stored.join(among.select(request_id).distinct(), request_id, "left_semi")
 
 
-def answer_gold_pairs(gold: DataFrame, assistant: Assistant, store: Store) -> DataFrame:
+def answer_gold_pairs(gold: DataFrame, assistant: Assistant, store: Store, table: Table = TEST_ANSWERS) -> DataFrame:
     """The gold pairs with the assistant's stored ``prediction``, generating only those that it lacks."""
     saved = store.child(f"answers/{assistant.fingerprint}")
     keys = ["example_id", "question_hash"]
     questions = gold.withColumn("question_hash", F.xxhash64("instruction"))
-    pending = questions.select(*keys, "instruction").join(saved.read(TEST_ANSWERS), keys, "left_anti")
+    pending = questions.select(*keys, "instruction").join(saved.read(table), keys, "left_anti")
     for part in instalments(pending, ["example_id"]):
-        answers = generate(part, assistant, "instruction", ["example_id"])
+        answers = generate(part, assistant, "instruction", ["example_id"], keep_prompt="prompt_ids" in table.columns)
         with saved.commit() as commit:
-            commit.write(TEST_ANSWERS, answers.withColumnRenamed("response", "prediction"))
-    return questions.join(saved.read(TEST_ANSWERS), keys).drop("question_hash")
+            commit.write(table, answers.withColumnRenamed("response", "prediction"))
+    return questions.join(saved.read(table), keys).drop("question_hash")
 
 
 def complete_predictions(gold: DataFrame, predictions: DataFrame, assistant: Assistant, store: Store) -> DataFrame:

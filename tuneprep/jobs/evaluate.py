@@ -37,16 +37,21 @@ def evaluate_model(
 ) -> DataFrame:
     """Answer the first ``n_examples`` gold pairs and replace the store's results by one object of seven scores.
 
-    That object is also kept as ``results.json`` at the top of the store. Returns each pair with its stored
-    prediction and, on every row, the stored scores.
+    Returns each pair with its stored prediction and, on every row, the stored scores.
     """
     answered = answer_gold_pairs(materialize(head(gold, n_examples).drop("position")), assistant, store)
-    card = scorecard(answered.repartition(task_count(gold), "example_id"), encoder)
+    scores = publish_results(answered, encoder, store)
+    return answered.withColumns({name: F.lit(value).cast("double") for name, value in scores.items()})
+
+
+def publish_results(answered: DataFrame, encoder: TokenEncoder, store: Store) -> dict[str, float | None]:
+    """Replace the store's results by the seven scores of these answers, also as ``results.json``; return them."""
+    card = scorecard(answered.repartition(task_count(answered), "example_id"), encoder)
     with store.commit(replace=True) as commit:
         results = _publish(card.select(*METRICS), commit)
     scores = store.read(results).first().asDict()
     write_text(store.spark, f"{store.folder}/results.json", json.dumps(scores, indent=4), overwrite=True)
-    return answered.withColumns({name: F.lit(value).cast("double") for name, value in scores.items()})
+    return scores
 
 
 def compare_models(

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged
+from tuneprep.jobs.prepare import prepared_packs
 from tuneprep.models.adapter import Adapter
 from tuneprep.models.language import TableModel
 from tuneprep.models.tokenizers import Tokenizer
-from tuneprep.operators.dataset import complete_pairs
+from tuneprep.operators.dataset import complete_pairs, select_split
 from tuneprep.operators.generation import validation_loss
+from tuneprep.operators.packing import unpack
 from tuneprep.operators.relational import content_digest
 from tuneprep.operators.tokens import training_examples
 from tuneprep.operators.training import adapter_gradients, shard_sums, transition_sums
@@ -34,6 +36,7 @@ from tuneprep.settings import (
 )
 from tuneprep.sources.adapters import ADAPTER, WEIGHT_COLUMNS, save_adapter
 from tuneprep.sources.models import MAX_VOCABULARY, by_token, load_tokenizer, matrix
+from tuneprep.sources.sinks import read_chat_format
 from tuneprep.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -123,7 +126,10 @@ def checkpoint_store(
 ) -> Store:
     """Where the ``CHECKPOINT`` and ``TRAINING_LOG`` are kept: in a place of their own for all that they depend on."""
     used = complete_pairs(pairs, TRAIN, VALIDATION).select("split", "instruction", "output")
-    parts = (content_digest(used), tokenizer.fingerprint, base.fingerprint, recipe, template)
+    return _checkpoints_for(store, content_digest(used), tokenizer.fingerprint, base.fingerprint, recipe, template)
+
+
+def _checkpoints_for(store: Store, *parts: object) -> Store:
     return store.child("checkpoints/" + hashlib.sha256(repr(parts).encode()).hexdigest()[:16])
 
 
@@ -142,25 +148,39 @@ def finetune_adapter(
     """
     tokenizer = load_tokenizer(vocabulary)
     checkpoints = checkpoint_store(store, pairs, tokenizer, base, recipe, template)
-    resumed = checkpoints.paths(CHECKPOINT)
-    state = _State.load(checkpoints.read(CHECKPOINT)) if resumed else _State.initial(base.size, recipe)
-    if state.step < recipe.steps:
-        train, held_out = (
-            spread(complete_pairs(pairs, split), "example_id").transform(
-                training_examples, tokenizer, recipe.system_prompt, template, recipe.max_length
-            )
-            for split in (TRAIN, VALIDATION)
+    train, held_out = (
+        spread(complete_pairs(pairs, split), "example_id").transform(
+            training_examples, tokenizer, recipe.system_prompt, template, recipe.max_length
         )
-        _train(state, train, materialize(held_out.select("input_ids", "labels")), base, checkpoints, recipe)
-
+        for split in (TRAIN, VALIDATION)
+    )
+    _train(train, held_out, base, checkpoints, recipe)
     save_adapter(store, checkpoints.read(CHECKPOINT), vocabulary, base, recipe.system_prompt, template)
     return store.read(ADAPTER).drop("base_fingerprint")
 
 
-def _train(
-    state: _State, train: DataFrame, held_out: DataFrame, base: TableModel, checkpoints: Store, recipe: Recipe
-) -> None:
-    """Take the recipe's remaining steps; the last one always ends in a checkpoint."""
+def finetune_on_packs(
+    prepared: Store, vocabulary: DataFrame, base: TableModel, store: Store, recipe: Recipe = DEFAULT_RECIPE
+) -> DataFrame:
+    """Like ``finetune_adapter``, but on the written packs of a ``prepared`` set, so that no text is tokenized again.
+
+    A pack's members are seen one by one, as by a trainer whose attention stops at their boundaries. The adapter is
+    saved with the set's own system prompt and template.
+    """
+    packs = prepared_packs(prepared, load_tokenizer(vocabulary))
+    checkpoints = _checkpoints_for(store, content_digest(packs.drop("position_ids")), base.fingerprint, recipe)
+    _train(*(unpack(select_split(packs, split)) for split in (TRAIN, VALIDATION)), base, checkpoints, recipe)
+    save_adapter(store, checkpoints.read(CHECKPOINT), vocabulary, base, *read_chat_format(prepared))
+    return store.read(ADAPTER).drop("base_fingerprint")
+
+
+def _train(train: DataFrame, held_out: DataFrame, base: TableModel, checkpoints: Store, recipe: Recipe) -> None:
+    """Take the recipe's steps that follow the last checkpoint, if any; the last step always ends in one."""
+    resumed = checkpoints.paths(CHECKPOINT)
+    state = _State.load(checkpoints.read(CHECKPOINT)) if resumed else _State.initial(base.size, recipe)
+    if state.step >= recipe.steps:
+        return
+    held_out = materialize(held_out.select("input_ids", "labels"))
     shards = shard_sums(transition_sums(train, base), base.size)
     train_losses, held_out_losses = {}, {}
     while state.step < recipe.steps:

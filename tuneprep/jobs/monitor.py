@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tuneprep.functions.sql import named
 from tuneprep.operators.dataset import select_split
 from tuneprep.operators.losses import curve_points, hourly_progress, with_end_step
-from tuneprep.operators.relational import key_ranges
+from tuneprep.operators.relational import key_ranges, union_all
 from tuneprep.runtime import broadcast_if_small
 from tuneprep.settings import DEFAULT_SCHEDULE, TRAIN, Schedule
 from tuneprep.sources.store import Store, Table
@@ -61,12 +61,17 @@ def update_progress(delivery: DataFrame, store: Store) -> None:
     arrived = select_split(delivery, TRAIN).select([name for name in COUNTED_RECORDS.columns if name != "digest"])
     fresh = store.unseen(arrived, "record_id", COUNTED_RECORDS)
     combined = named(
-        n_records="sum(n_records)", n_tokens="sum(n_tokens)", max_step="max(max_step)", n_broken="sum(n_broken)"
+        n_records="sum(n_records)",
+        n_tokens="sum(n_tokens)",
+        max_step="max(max_step)",
+        n_broken="sum(n_broken)",
+        touched="bool_or(touched)",
     )
     with store.commit() as commit:
         commit.write(COUNTED_RECORDS, fresh.sortWithinPartitions("record_id"))
-        added = broadcast_if_small(hourly_progress(commit.written(COUNTED_RECORDS)))
-        first, last = added.selectExpr("string(min(hour_start))", "string(max(hour_start))").first()
-        near = F.col("hour_start").between(*(F.lit(hour).cast("timestamp_ntz") for hour in (first, last)))
-        earlier = store.read(PROGRESS).where(near).join(added, list(HOUR_KEY), "left_semi")
-        commit.write(PROGRESS, added.unionByName(earlier).groupBy(*HOUR_KEY).agg(*combined))
+        counted = commit.written(COUNTED_RECORDS)
+        span = counted.selectExpr("string(min(logged_at) - INTERVAL 1 HOUR)", "string(max(logged_at))").first()
+        near = F.col("hour_start").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
+        added = hourly_progress(counted).withColumn("touched", F.lit(True))
+        hours = union_all([added, store.read(PROGRESS).where(near)])
+        commit.write(PROGRESS, hours.groupBy(*HOUR_KEY).agg(*combined).where("touched"))

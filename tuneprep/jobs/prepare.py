@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tuneprep.jobs.ingest import BAD_LINES, checked_lines, quarantine
 from tuneprep.models.tokenizers import Tokenizer
-from tuneprep.operators.dataset import complete_pairs, is_complete, select_split
+from tuneprep.operators.dataset import complete_pairs, gold_pairs, is_complete, select_split
 from tuneprep.operators.lines import OK
 from tuneprep.operators.ordering import assign_batches, epoch_order, rows_after_checkpoint
 from tuneprep.operators.packing import pack_shuffled, pack_summary, unpack
@@ -73,7 +73,7 @@ def prepare_training_set(
     examples = training_examples(usable, tokenizer, system_prompt, template, max_length)
     packs = pack_shuffled(examples, max_length, packing, seed)
 
-    with store.commit(replace=True) as commit:
+    with store.commit(replace=True, note=tokenizer.fingerprint) as commit:
         commit.write(INCOMPLETE_PAIRS, pairs.where(~is_complete()).withColumn("reason", reason).hint("rebalance"))
         write_chat_format(commit, system_prompt, template)
         table = _write_packs(packs, commit, max_length, file_format)
@@ -96,7 +96,7 @@ def prepare_from_lines(
     """
     distinct = lines.select("line_id", "file_path", "line").dropDuplicates(["line_id"])
     checked = stage(checked_lines(distinct), "lines")
-    with store.commit(replace=True) as commit:
+    with store.commit(replace=True, note=tokenizer.fingerprint) as commit:
         pairs = quarantine(checked, commit).withColumnRenamed("line_id", "example_id").select(*TEST_PAIRS.columns)
         commit.write(TEST_PAIRS, select_split(pairs, TEST).hint("rebalance"))
         write_chat_format(commit, system_prompt, template)
@@ -114,6 +114,22 @@ def prepared_lines(store: Store) -> DataFrame:
     )
 
 
+def prepared_packs(store: Store, tokenizer: Tokenizer) -> DataFrame:
+    """The packs of a training set in Parquet, after checking that their ids are those of ``tokenizer``."""
+    if not store.paths(TRAINING_SET):
+        raise ValueError(f"{store.folder} holds no training set")
+    if store.note() != tokenizer.fingerprint:
+        raise ValueError(f"the training set in {store.folder} was made with another vocabulary")
+    return store.read(TRAINING_SET)
+
+
+def prepared_gold(store: Store) -> DataFrame:
+    """The test pairs that were set aside when a training set was made from dataset lines."""
+    if not store.paths(TEST_PAIRS):
+        raise ValueError(f"{store.folder} holds no test pairs")
+    return gold_pairs(store.read(TEST_PAIRS))
+
+
 def _write_packs(packs: DataFrame, commit: Commit, max_length: int, file_format: str = "parquet") -> Table:
     table = write_training_set(packs, commit, file_format)
     commit.write(PACK_REPORT, pack_summary(commit.written(table), max_length))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.sql import named
@@ -19,7 +20,8 @@ from tuneprep.operators.metrics import (
     with_bleu,
     with_means,
 )
-from tuneprep.operators.relational import content_digest
+from tuneprep.operators.numbering import range_of, sampled_cuts
+from tuneprep.operators.relational import content_digest, key_ranges
 from tuneprep.runtime import broadcast_if_small, task_count
 from tuneprep.sources.store import Store, Table
 
@@ -33,14 +35,14 @@ PAIR_TERMS = Table("terms", f"{_ATTEMPT}, {_ROUGE}, {_COUNTS}", key=PAIR_KEY)
 SCORECARDS = Table(
     "scorecards", f"run_id long, n_pairs long, bleu double, {_ROUGE}, {_COUNTS}, {_ROUGE_SUMS}", whole=True
 )
-GOLD = Table("pairs", "example_id long, reference string, bucket int", partition_by=["bucket"])
+GOLD = Table("pairs", "example_id long, reference string, id_range int", partition_by=["id_range"])
 
-GOLD_BUCKET_ROWS = 50_000
-MAX_GOLD_BUCKETS = 4096
+GOLD_RANGE_ROWS = 50_000
+MAX_GOLD_RANGES = 4096
 
 
-def pin_gold(gold: DataFrame, store: Store, source: str | None = None, bucket_rows: int = GOLD_BUCKET_ROWS) -> None:
-    """Keep the gold answers with the scores, in buckets of ids, so that a delivery reads only those it touches.
+def pin_gold(gold: DataFrame, store: Store, source: str | None = None, range_rows: int = GOLD_RANGE_ROWS) -> None:
+    """Keep the gold answers with the scores, in ranges of ids, so that a delivery reads only those it touches.
 
     A store that was scored against other gold pairs is refused. That check reads them all, unless ``source``, any
     name that changes whenever they do, has passed it before.
@@ -50,27 +52,25 @@ def pin_gold(gold: DataFrame, store: Store, source: str | None = None, bucket_ro
         return
     store.claim("dataset", content_digest(references))
     if not pinned.paths(GOLD):
-        n_buckets = min(math.ceil(references.count() / bucket_rows), MAX_GOLD_BUCKETS) or 1
-        pinned.claim("buckets", n_buckets)
-        by_bucket = references.withColumn("bucket", _bucket(n_buckets)).hint("rebalance", "bucket")
-        with pinned.commit() as commit:
-            commit.write(GOLD, by_bucket.sortWithinPartitions("bucket", "example_id"))
+        n_ranges = min(math.ceil(references.count() / range_rows), MAX_GOLD_RANGES)
+        cuts = sampled_cuts(references, F.col("example_id"), n_ranges) if n_ranges > 1 else []
+        ranged = references.withColumn("id_range", range_of(F.col("example_id"), cuts)).hint("rebalance", "id_range")
+        with pinned.commit(note=json.dumps(cuts)) as commit:
+            commit.write(GOLD, ranged.sortWithinPartitions("id_range", "example_id"))
     if source:
         pinned.claim(f"source-{source}", "checked")
 
 
 def touched_gold(examples: DataFrame, store: Store) -> DataFrame:
-    """The pinned gold answers to some distinct ``example_id`` values. Other buckets' files are not opened."""
+    """The pinned gold answers to some distinct ``example_id`` values. Other ranges' files are not opened."""
     pinned = store.child("gold")
     if not pinned.paths(GOLD):
         raise ValueError(f"{store.folder} holds no gold pairs; call pin_gold first")
-    buckets = [bucket for (bucket,) in examples.select(_bucket(int(pinned.claimed("buckets")))).distinct().collect()]
-    near = pinned.read_near(GOLD, examples, ["example_id"]).where(F.col("bucket").isin(buckets))
-    return near.drop("bucket").join(examples, "example_id", "left_semi")
-
-
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.hash("example_id"), n_buckets)
+    gold = pinned.read(GOLD)
+    if cuts := json.loads(pinned.note()):
+        touched = [number for (number,) in examples.select(range_of(F.col("example_id"), cuts)).distinct().collect()]
+        gold = gold.where(F.col("id_range").isin(touched) & key_ranges(examples, ["example_id"]))
+    return gold.drop("id_range").join(examples, "example_id", "left_semi")
 
 
 def _changes(delivery: DataFrame, store: Store, table: Table) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +96,6 @@ def upsert_pair_scores(delivery: DataFrame, store: Store) -> None:
     newer, _ = _changes(delivery, store, PAIR_SCORES)
     with store.commit() as commit:
         commit.write(PAIR_SCORES, rouge_f1(newer).sortWithinPartitions(*PAIR_KEY))
-    store.compact(PAIR_SCORES)
 
 
 def update_scorecards(delivery: DataFrame, store: Store) -> None:

@@ -9,6 +9,8 @@ from tuneprep.functions.numbers import is_finite, next_multiple, previous_multip
 from tuneprep.functions.sql import named
 from tuneprep.operators.dataset import select_split
 from tuneprep.operators.relational import latest
+from tuneprep.operators.time_joins import as_of_join
+from tuneprep.runtime import materialize
 from tuneprep.settings import DEFAULT_SCHEDULE, TRAIN, VALIDATION, Schedule
 
 # After a restart a run logs the same steps again; of the records for one example and step, the last counts.
@@ -21,9 +23,14 @@ def current_records(records: DataFrame) -> DataFrame:
     return latest(records.select(*RECORD_KEY, *RECORD_ORDER, "loss_sum", "n_tokens"), RECORD_KEY, RECORD_ORDER)
 
 
-def _loss_figures() -> list[Column]:
+def is_usable() -> Column:
+    """Whether a record has a finite loss and any tokens."""
+    return is_finite(F.col("loss_sum")) & (F.coalesce("n_tokens", F.lit(0)) > 0)
+
+
+def loss_figures() -> list[Column]:
     """Aggregates of a group of records. The mean weighs every token alike; it is no mean of means."""
-    usable = is_finite(F.col("loss_sum")) & (F.coalesce("n_tokens", F.lit(0)) > 0)
+    usable = is_usable()
     n_tokens = sum_if(usable, F.col("n_tokens"))
     return [
         F.count_if(usable).alias("n_records"),
@@ -41,7 +48,7 @@ def with_end_step(records: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) ->
 def curve_points(train_records: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """One point per run and ``end_step`` of records that are all of the train split."""
     kept = with_end_step(current_records(train_records), schedule)
-    return kept.groupBy("run_id", "end_step").agg(*_loss_figures())
+    return kept.groupBy("run_id", "end_step").agg(*loss_figures())
 
 
 def loss_curve(records: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
@@ -55,13 +62,28 @@ def checkpoint_losses(records: DataFrame) -> DataFrame:
     return (
         current_records(select_split(records, VALIDATION))
         .groupBy("run_id", "step")
-        .agg(*_loss_figures())
+        .agg(*loss_figures())
         .where(F.col("n_records") > 0)
         .select("run_id", "step", F.col("n_records").alias("n_examples"), "n_tokens", "mean_loss")
         .withColumn("is_best", rank == 1)
     )
 
 
+def saved_checkpoints(records: DataFrame) -> DataFrame:
+    """Each run's checkpoints, ``saved_at`` the end of their validation pass, with its ``validation_loss`` if any."""
+    passes = current_records(select_split(records, VALIDATION)).groupBy("run_id", "step")
+    return passes.agg(F.max("logged_at").alias("saved_at"), *loss_figures()).selectExpr(
+        "run_id", "step AS checkpoint_step", "saved_at", "mean_loss AS validation_loss"
+    )
+
+
+def prediction_checkpoints(predictions: DataFrame, records: DataFrame) -> DataFrame:
+    """Every attempt once, with the checkpoint that its run had saved last when it was made; the highest on ties."""
+    attempts = predictions.select("prediction_id", "run_id", "example_id", "generated_at").distinct()
+    tables = materialize(attempts), materialize(saved_checkpoints(records))
+    return as_of_join(*tables, ["run_id"], "generated_at", "saved_at", ["checkpoint_step"]).drop("generated_at")
+
+
 def run_report(runs: DataFrame, records: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """Each run with its first and last training loss, the drop in percent, its last step and its hours."""
     ends = (

@@ -43,14 +43,24 @@ def ascending(df: DataFrame, columns: str | Sequence[str], n_ranges: int | None
     """
     n_ranges = n_ranges or task_count(df)
     key = F.col(columns) if isinstance(columns, str) else F.struct(*columns)
+    cuts = sampled_cuts(df, key, n_ranges)
+    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{df.select(key).dtypes[0][1]}>")
+    range_no = _count_below(table, len(cuts), key)
+    return Order([key], range_no, n_ranges, F.get(table, range_no).eqNullSafe(key))
+
+
+def sampled_cuts(df: DataFrame, key: Column, n_ranges: int) -> list:
+    """The ascending values of ``key`` that end all but the last of up to ``n_ranges`` about equal ranges."""
     keys = df.select(key.alias("key"))
     share = max(SAMPLES_PER_RANGE * n_ranges, MIN_SAMPLES) / max(keys.count(), 1)
     sample = keys.sample(min(share, 1.0), seed=0).toArrow()["key"].combine_chunks().sort()
     ends = [sample[len(sample) * number // n_ranges].as_py() for number in range(1, n_ranges) if len(sample)]
-    cuts = [cut for cut, _ in groupby(ends)]
-    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{keys.dtypes[0][1]}>")
-    range_no = _count_below(table, len(cuts), key)
-    return Order([key], range_no, n_ranges, F.get(table, range_no).eqNullSafe(key))
+    return [cut for cut, _ in groupby(ends)]
+
+
+def range_of(key: Column, cuts: Sequence[int]) -> Column:
+    """The number of the range that holds an integer key."""
+    return _count_below(F.from_json(F.lit(json.dumps(cuts)), "array<long>"), len(cuts), key)
 
 
 def by_blocks(df: DataFrame, block: str, place: str) -> Order:

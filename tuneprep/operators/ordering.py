@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tuneprep.functions.numbers import floor_div
 from tuneprep.operators.numbering import ascending, number_rows, shuffled
 from tuneprep.runtime import broadcast_if_small, materialize, task_count
-from tuneprep.settings import DEFAULT_SCHEDULE, EVALUATION_SIZE, SEED, Schedule, require_positive
+from tuneprep.settings import (
+    DEFAULT_SCHEDULE,
+    EVALUATION_SIZE,
+    LEARNING_RATE,
+    SEED,
+    WARMUP_STEPS,
+    Schedule,
+    require_positive,
+)
 
 # Up to this many leading rows are found by a top-k in each task; deeper positions need the full numbering.
 MAX_TOP_ROWS = 1000
@@ -42,6 +50,16 @@ def assign_batches(ordered: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) ->
     )
 
 
+def with_learning_rate(steps: DataFrame, peak: float = LEARNING_RATE, warmup_steps: int = WARMUP_STEPS) -> DataFrame:
+    """Add the ``learning_rate`` of each ``step`` of a whole run. The rows are read twice.
+
+    The rate rises from 0 to ``peak`` over the warm-up, and then falls in a straight line to 0 after the last step.
+    """
+    done, n_steps = F.col("step") - 1, steps.agg(F.max("step")).first()[0] or 0
+    rising, falling = done / max(warmup_steps, 1), (n_steps - done) / max(n_steps - warmup_steps, 1)
+    return steps.withColumn("learning_rate", peak * F.when(done < warmup_steps, rising).otherwise(falling))
+
+
 def rows_after_checkpoint(batched: DataFrame, stopped_in: int, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """The rows still to train on after a stop during step ``stopped_in``, with the last ``checkpoint_step``."""
     checkpoint_step = max(stopped_in - 1, 0) // schedule.checkpoint_every * schedule.checkpoint_every

@@ -12,7 +12,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged
@@ -24,6 +24,10 @@ from tuneprep.runtime import broadcast_if_small, materialize, stage, task_count
 from tuneprep.settings import DEFAULT_SCHEDULE, IGNORED_LABEL, MAX_LENGTH, SEED, Schedule, require_positive
 
 LAYOUT_SCHEMA = "split string, pack_id long, example_ids array<long>, n_tokens long, n_supervised long"
+PACK_SCHEMA = (
+    "split string, pack_id long, example_ids array<long>, seq_lengths array<int>, input_ids array<int>, "
+    "labels array<int>, position_ids array<int>"
+)
 
 # A bucket holds one to two times this many examples, which is enough to pack almost without waste.
 BUCKET_ROWS = 2048
@@ -60,11 +64,22 @@ def pack_shuffled(
     return _joined(members, ["part", "split", "pack_position"], "member").drop("part")
 
 
-def pack_best_fit(examples: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
-    """Whole examples in nearly the fewest packs: those of ``pack_layout``, filled with their tokens."""
-    stored = _staged(examples)
-    members = _with_tokens(pack_layout(stored, max_length), stored).repartition("pack_id", "split")
-    return _joined(members, ["split", "pack_id"], "member")
+def pack_best_fit(examples: DataFrame, max_length: int = MAX_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Whole examples in nearly the fewest packs: those of ``pack_layout``, filled with their tokens.
+
+    The tokens are shuffled once, to their bucket, and the packs are laid out and filled right there.
+    """
+
+    def fill_bucket(bucket: pa.Table) -> pa.Table:
+        members, packs = _lay_out(bucket, max_length)
+        lengths = Ragged(members["length"].to_numpy(), packs["example_ids"].value_lengths().to_numpy())
+        ids, labels = (Ragged.from_arrow(members[name].combine_chunks()) for name in ("input_ids", "labels"))
+        per_token = {"input_ids": ids.values, "labels": labels.values, "position_ids": ids.places.astype(np.int32)}
+        joined = {name: Ragged(values, lengths.sums()).to_arrow() for name, values in per_token.items()}
+        return pa.table({**packs, "seq_lengths": lengths.to_arrow(), **joined})
+
+    rows = examples.select("split", "example_id", "input_ids", "labels", F.array_size("input_ids").alias("length"))
+    return _buckets(rows, bucket_rows).applyInArrow(fill_bucket, PACK_SCHEMA)
 
 
 def with_sizes(examples: DataFrame) -> DataFrame:
@@ -82,19 +97,22 @@ def pack_layout(sizes: DataFrame, max_length: int = MAX_LENGTH, bucket_rows: int
     close to best-fit decreasing on the whole split, and the packs do not depend on the cluster or row order.
     """
     require_positive(max_length=max_length)
-    n_buckets = F.greatest(floor_div(F.count("*"), bucket_rows), F.lit(1))
-    bucket_counts = broadcast_if_small(sizes.groupBy("split").agg(n_buckets.alias("n_buckets")))
 
-    def pack_bucket(bucket: pa.Table) -> pa.Table:
-        return _pack_bucket(bucket, max_length)
+    def measure_bucket(bucket: pa.Table) -> pa.Table:
+        members, packs = _lay_out(bucket, max_length)
+        n_members = packs["example_ids"].value_lengths().to_numpy()
+        n_tokens, n_supervised = (Ragged(members[name].to_numpy(), n_members) for name in ("length", "n_supervised"))
+        return pa.table({**packs, "n_tokens": n_tokens.sums(), "n_supervised": n_supervised.sums()})
 
-    return (
-        sizes.select("split", "example_id", "length", "n_supervised")
-        .join(bucket_counts, "split")
-        .withColumn("bucket", F.pmod(F.xxhash64("example_id"), F.col("n_buckets")))
-        .groupBy("bucket", "split")
-        .applyInArrow(pack_bucket, LAYOUT_SCHEMA)
-    )
+    rows = sizes.select("split", "example_id", "length", "n_supervised")
+    return _buckets(rows, bucket_rows).applyInArrow(measure_bucket, LAYOUT_SCHEMA)
+
+
+def _buckets(rows: DataFrame, bucket_rows: int) -> GroupedData:
+    """The rows by split and bucket. Counting them first uses none of their tokens, so none is computed for it."""
+    n_buckets = F.greatest(floor_div(F.count("*"), bucket_rows), F.lit(1))
+    counted = rows.join(broadcast_if_small(rows.groupBy("split").agg(n_buckets.alias("n_buckets"))), "split")
+    return counted.withColumn("bucket", F.pmod(F.xxhash64("example_id"), F.col("n_buckets"))).groupBy("bucket", "split")
 
 
 def _staged(examples: DataFrame) -> DataFrame:
@@ -138,7 +156,8 @@ def _best_fit(lengths: list[int], capacity: int) -> np.ndarray:
     return np.array(packs)
 
 
-def _pack_bucket(bucket: pa.Table, max_length: int) -> pa.Table:
+def _lay_out(bucket: pa.Table, max_length: int) -> tuple[pa.Table, dict[str, pa.Array]]:
+    """The bucket's rows in the order of their packs, and each pack's ``split``, ``pack_id`` and ``example_ids``."""
     lengths = bucket["length"].to_numpy()
     if lengths.max() > max_length:
         raise ValueError(f"an example of {lengths.max()} tokens cannot fit {max_length}; truncate it first")
@@ -147,15 +166,11 @@ def _pack_bucket(bucket: pa.Table, max_length: int) -> pa.Table:
 
     members = bucket.take(longest_first[np.argsort(packs, kind="stable")])
     ids = Ragged(members["example_id"].to_numpy(), np.bincount(packs))
-    return pa.table(
-        {
-            "split": pa.repeat(bucket["split"][0].as_py(), len(ids)),
-            "pack_id": np.arange(len(ids)) * bucket["n_buckets"][0].as_py() + bucket["bucket"][0].as_py(),
-            "example_ids": ids.to_arrow(),
-            "n_tokens": ids.like(members["length"].to_numpy()).sums(),
-            "n_supervised": ids.like(members["n_supervised"].to_numpy()).sums(),
-        }
-    )
+    return members, {
+        "split": pa.repeat(bucket["split"][0].as_py(), len(ids)),
+        "pack_id": pa.array(np.arange(len(ids)) * bucket["n_buckets"][0].as_py() + bucket["bucket"][0].as_py()),
+        "example_ids": ids.to_arrow(),
+    }
 
 
 def pack_concat(examples: DataFrame, max_length: int = MAX_LENGTH, drop_last: bool = False) -> DataFrame:

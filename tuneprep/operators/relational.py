@@ -38,7 +38,7 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return df.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join an aggregate back to rows of which any share may have the same key.
 
     Adaptive execution splits a hot key over many tasks only in a merge join whose sides both come straight from a

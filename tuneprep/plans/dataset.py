@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep.jobs import ingest
-from tuneprep.operators import conversations, dataset, ordering
+from tuneprep.operators import conversations, dataset, leakage, ordering
 from tuneprep.operators.chat import render_training_text, training_messages
 from tuneprep.plans.inputs import Inputs, output_store
 from tuneprep.settings import ASSISTANT, DEFAULT_TEMPLATE, EVALUATION_SIZE, SPLITS, SYSTEM, SYSTEM_PROMPT, TEST, USER
@@ -51,6 +51,23 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.split_summary(Inputs(spark, data_dir).table("qa_pairs"))
 
 
+def split_leakage(spark: SparkSession, data_dir: str, turkish: bool = True) -> DataFrame:
+    """Show for every pair whether its question, or all of it, is also in another split, in any case or spacing."""
+    return leakage.split_leakage(leakage.pair_digests(Inputs(spark, data_dir).table("qa_pairs"), turkish))
+
+
+def clean_splits(
+    spark: SparkSession,
+    data_dir: str,
+    match: str = "question",
+    precedence: Sequence[str] = leakage.PRECEDENCE,
+    turkish: bool = True,
+) -> DataFrame:
+    """List the pairs to keep so that no question, or no pair, is in two splits. The first to have it keeps it."""
+    digests = leakage.pair_digests(Inputs(spark, data_dir).table("qa_pairs"), turkish)
+    return leakage.clean_ids(digests, match, precedence)
+
+
 def evaluation_head(spark: SparkSession, data_dir: str, n_examples: int = EVALUATION_SIZE) -> DataFrame:
     """Take the first complete test pairs as the set for a quick evaluation."""
     test = dataset.complete_pairs(Inputs(spark, data_dir).table("qa_pairs"), TEST)

@@ -62,3 +62,32 @@ FROM ({ORDERED_TURNS})
 WINDOW chat AS (PARTITION BY conv_id ORDER BY turn)
 QUALIFY role = 'user' AND lead(role) OVER chat = 'assistant'
 """
+
+
+def normal_form(text: str) -> str:
+    # DuckDB lowers letter by letter, so the final sigma is put in beforehand.
+    turkish = f"replace(replace(nfc_normalize({text}), 'İ', 'i'), 'I', 'ı')"
+    lowered = rf"lower(regexp_replace({turkish}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+    return rf"trim(regexp_replace({lowered}, '[\pZ\x09-\x0d\x85]+', ' ', 'g'), ' ')"
+
+
+_NORMAL_PAIRS = f"""
+SELECT example_id, split, nullif({normal_form("instruction")}, '') AS question, {normal_form("output")} AS answer
+FROM qa_pairs
+"""
+
+MATCHES_IN_OTHER_SPLITS = f"""
+WITH pairs AS ({_NORMAL_PAIRS})
+SELECT a.example_id, a.split, count(b.example_id) AS n_same_question,
+       count(*) FILTER (a.answer = b.answer) AS n_same_pair,
+       min(b.example_id) AS match_id, arg_min(b.split, b.example_id) AS match_split
+FROM pairs a LEFT JOIN pairs b ON a.question = b.question AND a.split <> b.split
+GROUP BY a.example_id, a.split
+"""
+
+UNLEAKED_IDS = f"""
+WITH pairs AS (SELECT *, list_position(['test', 'validation', 'train'], split) AS place FROM ({_NORMAL_PAIRS}))
+SELECT example_id, split
+FROM pairs a
+WHERE NOT EXISTS (FROM pairs b WHERE b.question = a.question AND b.place < a.place)
+"""

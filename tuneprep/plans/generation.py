@@ -12,12 +12,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.jobs import answer, evaluate, finetune
+from tuneprep.jobs import answer, evaluate, finetune, prepare
 from tuneprep.models.encoders import TokenEncoder
 from tuneprep.models.language import Assistant, LanguageModel
+from tuneprep.operators.chat import prompt_messages, render_generation_prompt
 from tuneprep.operators.generation import generate, stop_report
 from tuneprep.operators.metrics import METRICS, rouge_l
+from tuneprep.operators.prefixes import shared_prefixes
 from tuneprep.operators.relational import union_all
+from tuneprep.operators.tokens import tokenize
 from tuneprep.plans import training
 from tuneprep.plans.inputs import BASE_MODEL, DATED_TEMPLATE, Inputs, output_store
 from tuneprep.runtime import spread
@@ -31,6 +34,8 @@ from tuneprep.settings import (
     Sampling,
 )
 from tuneprep.sources.adapters import ADAPTER, save_adapter
+from tuneprep.sources.sinks import read_chat_format
+from tuneprep.sources.store import Store
 
 SWEEP_SETTINGS = {"default": DEFAULT_SAMPLING, "wide": Sampling(top_p=0.9), "warm": Sampling(temperature=0.7)}
 
@@ -53,6 +58,16 @@ def answer_prompts(
     return answer.answered_requests(store, among=requests).drop("requested_at")
 
 
+def shared_prefix_plan(
+    spark: SparkSession, data_dir: str, system_prompt: str = SYSTEM_PROMPT, template: str | None = None
+) -> DataFrame:
+    """Order the waiting prompts so that a model can reuse their shared beginnings, and count what each one saves."""
+    inputs = Inputs(spark, data_dir)
+    accepted = inputs.table("prompt_requests").where(answer.rejection().isNull()).select("request_id", "prompt")
+    messages = prompt_messages(spread(accepted, "request_id").distinct(), system_prompt)
+    return shared_prefixes(tokenize(render_generation_prompt(messages, inputs.template(template)), inputs.tokenizer()))
+
+
 def answer_from_adapter(
     spark: SparkSession,
     data_dir: str,
@@ -162,12 +177,22 @@ def evaluate_model(
     system_prompt: str | None = None,
     template: str | None = None,
     adapter_dir: str | None = None,
+    training_set: str | None = None,
 ) -> DataFrame:
-    """Answer the first test questions, score the answers with all seven metrics and write the results."""
+    """Answer the first test questions, score the answers with all seven metrics and write the results.
+
+    With ``training_set``, an output of ``prepare_from_dataset_files``, its test pairs and chat format are used.
+    """
     inputs = Inputs(spark, data_dir, checked=True)
-    gold, encoder = inputs.gold(), encoder or inputs.encoder()
-    store = output_store(spark, output, "evaluation")
+    store, encoder = output_store(spark, output, "evaluation"), encoder or inputs.encoder()
     assistant = inputs.assistant(model, sampling, system_prompt, template, adapter_dir)
+    if training_set is None:
+        gold = inputs.gold()
+    else:
+        prepared = Store(spark, training_set)
+        saved_prompt, saved_template = read_chat_format(prepared)
+        assistant = replace(assistant, system_prompt=saved_prompt, template=saved_template)
+        gold = prepare.prepared_gold(prepared)
     scored = evaluate.evaluate_model(gold, assistant, encoder, store, n_examples)
     return scored.select("example_id", "reference", "new_ids", "prediction", *METRICS)
 

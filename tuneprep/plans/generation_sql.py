@@ -1,6 +1,6 @@
 """In DuckDB's SQL, those results of the generation plans that involve no sampling."""
 
-from tuneprep.plans.chat_sql import prompt_text
+from tuneprep.plans.chat_sql import GENERATION_PROMPTS, prompt_text
 from tuneprep.plans.dataset_sql import TEST_PAIRS
 from tuneprep.plans.scoring_sql import ALL_METRICS, SCORED_PAIRS, per_run
 from tuneprep.plans.tokens_sql import GENERATED_IDS, STOP_ID, tokens_of
@@ -61,3 +61,22 @@ FROM (SELECT *, list_position(new_ids, {STOP_ID}) AS stop_place FROM ({GENERATED
 JOIN (SELECT DISTINCT generation_id, run_id FROM raw_generations) USING (generation_id)
 GROUP BY run_id
 """
+
+_ACCEPTED_PROMPTS = f"{GENERATION_PROMPTS} WHERE prompt IS NOT NULL AND coalesce(max_new_tokens, 1) >= 1"
+
+SHARED_PREFIXES = f"""
+WITH prompts AS (
+    SELECT request_id, list(token_no ORDER BY start) AS ids
+    FROM ({tokens_of(_ACCEPTED_PROMPTS, "request_id")})
+    GROUP BY request_id
+), ordered AS (
+    SELECT *, row_number() OVER in_order - 1 AS position, lag(ids) OVER in_order AS previous
+    FROM prompts
+    WINDOW in_order AS (ORDER BY ids, request_id)
+)
+SELECT request_id, position, len(ids)::INT AS prompt_tokens,
+       coalesce(list_min([i FOR i IN range(len(ids)) IF ids[i + 1] IS DISTINCT FROM previous[i + 1]]), len(ids))::INT
+           AS shared_tokens,
+       prompt_tokens - shared_tokens AS fresh_tokens
+FROM ordered
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneprep.operators import losses
+from tuneprep.operators import losses, sessions, spikes
 from tuneprep.plans.inputs import Inputs
 from tuneprep.settings import DEFAULT_SCHEDULE, Schedule
 
@@ -30,3 +30,24 @@ def restart_points(spark: SparkSession, data_dir: str, schedule: Schedule = DEFA
     """Find unfinished runs, the checkpoint each must restart from, and the steps already redone."""
     inputs = Inputs(spark, data_dir)
     return losses.restart_points(inputs.table("training_runs"), inputs.table("loss_records"), schedule)
+
+
+def loss_spikes(spark: SparkSession, data_dir: str, rule: spikes.SpikeRule = spikes.DEFAULT_SPIKE_RULE) -> DataFrame:
+    """Find the steps at which a run's training loss jumps above its recent level, and the examples behind each jump."""
+    return spikes.loss_spikes(Inputs(spark, data_dir).table("loss_records"), rule)
+
+
+def prediction_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every saved prediction to its run's newest checkpoint at that time, with that checkpoint's loss."""
+    inputs = Inputs(spark, data_dir)
+    return losses.prediction_checkpoints(inputs.table("run_predictions"), inputs.table("loss_records"))
+
+
+def training_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = sessions.GAP_MINUTES) -> DataFrame:
+    """Cut each run's log into stretches of uninterrupted work, with the stalls between them."""
+    return sessions.training_sessions(Inputs(spark, data_dir).table("loss_records"), gap_minutes)
+
+
+def session_throughput(spark: SparkSession, data_dir: str, gap_minutes: float = sessions.GAP_MINUTES) -> DataFrame:
+    """Give each session its tokens, loss and speed, to see whether a run came back from a stall slower or worse."""
+    return sessions.session_throughput(Inputs(spark, data_dir).table("loss_records"), gap_minutes)

@@ -50,3 +50,53 @@ SELECT run_id, coalesce(max(step), 0) AS last_step, last_step >= planned_steps A
 FROM training_runs LEFT JOIN logged USING (run_id)
 GROUP BY run_id, planned_steps
 """
+
+LOSS_SPIKES = f"""
+WITH records AS (FROM ({_CURRENT_RECORDS}) WHERE split = 'train' AND usable), steps AS (
+    SELECT run_id, step, sum(loss_sum) / sum(n_tokens) AS step_loss FROM records GROUP BY run_id, step
+), histories AS (
+    SELECT *, list(step_loss) OVER (
+        PARTITION BY run_id ORDER BY step RANGE BETWEEN 500 PRECEDING AND 1 PRECEDING) AS history
+    FROM steps
+), levels AS (
+    SELECT *, list_median([abs(loss - median_loss) FOR loss IN history]) AS mad
+    FROM (SELECT *, list_median(history) AS median_loss FROM histories WHERE len(history) >= 5)
+)
+SELECT run_id, step, example_id, loss_sum / n_tokens AS example_loss, step_loss, median_loss, mad
+FROM levels JOIN records USING (run_id, step)
+WHERE least(step_loss, example_loss) > median_loss + 6 * mad + 0.000001
+"""
+
+CHECKPOINTS_IN_FORCE = f"""
+WITH checkpoints AS (
+    SELECT run_id, step, saved_at, mean_loss
+    FROM (SELECT run_id, step, max(logged_at) AS saved_at FROM loss_records WHERE split = 'validation' GROUP BY ALL)
+    LEFT JOIN ({CHECKPOINT_LOSSES}) USING (run_id, step)
+)
+SELECT DISTINCT ON (prediction_id)
+       prediction_id, p.run_id, example_id, step AS checkpoint_step, saved_at, mean_loss AS validation_loss
+FROM run_predictions p LEFT JOIN checkpoints c ON c.run_id = p.run_id AND saved_at <= generated_at
+ORDER BY saved_at DESC, step DESC
+"""
+
+SESSIONS = """
+WITH pauses AS (
+    SELECT *, date_diff('microsecond', lag(logged_at) OVER (PARTITION BY run_id ORDER BY logged_at), logged_at) AS pause
+    FROM (SELECT DISTINCT record_id, run_id, step, logged_at FROM loss_records)
+), numbered AS (
+    SELECT *, count(*) FILTER (pause > 600e6) OVER (PARTITION BY run_id ORDER BY logged_at) AS session_no FROM pauses
+)
+SELECT run_id, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS n_records, min(step) AS min_step,
+       max(step) AS max_step, max(pause) FILTER (pause > 600e6) / 1e6 AS stall_seconds
+FROM numbered
+GROUP BY run_id, session_no
+"""
+
+SESSION_THROUGHPUT = f"""
+SELECT *, n_tokens / nullif(date_diff('microsecond', started_at, ended_at) / 1e6, 0) AS tokens_per_second
+FROM (SELECT s.*, coalesce(sum(r.n_tokens), 0)::BIGINT AS n_tokens, sum(loss_sum) / sum(r.n_tokens) AS mean_loss
+      FROM ({SESSIONS}) s
+      LEFT JOIN (SELECT DISTINCT * FROM loss_records WHERE split = 'train' AND isfinite(loss_sum) AND n_tokens > 0) r
+             ON r.run_id = s.run_id AND logged_at BETWEEN started_at AND ended_at
+      GROUP BY ALL)
+"""

@@ -9,15 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep import streaming
-from tuneprep.jobs.answer import answered_requests
-from tuneprep.jobs.ingest import EXAMPLES
-from tuneprep.jobs.monitor import CURVE, PROGRESS
-from tuneprep.jobs.scores import SCORECARDS
+from tuneprep.jobs.answer import ANSWERS, REJECTED, answered_requests
+from tuneprep.jobs.ingest import EXAMPLES, PAIRS, QUARANTINED
+from tuneprep.jobs.monitor import COUNTED_RECORDS, CURVE, CURVE_RECORDS, PROGRESS
+from tuneprep.jobs.scores import PAIR_SCORES, PAIR_TERMS, SCORECARDS
 from tuneprep.operators.metrics import ROUGE_METRICS
+from tuneprep.operators.relational import content_digest
+from tuneprep.operators.sessions import GAP_MINUTES
 from tuneprep.plans.inputs import Inputs
 from tuneprep.settings import SYSTEM_PROMPT
 from tuneprep.sources.store import Store
-from tuneprep.sources.tables import FILES_PER_BATCH, read_arrivals
+from tuneprep.sources.tables import FILES_PER_BATCH, read_arrivals, table_files
+from tuneprep.streaming import sessions
+
+# The tables of each plan that adds to its output batch by batch, the main one first.
+GROWING_TABLES = {
+    "ingest_dataset_files": (PAIRS, QUARANTINED),
+    "upsert_pair_scores": (PAIR_SCORES,),
+    "stream_prepare_examples": (EXAMPLES, QUARANTINED),
+    "stream_answer_prompts": (ANSWERS, REJECTED),
+    "stream_scorecard": (SCORECARDS, PAIR_TERMS),
+    "stream_loss_curve": (CURVE, CURVE_RECORDS),
+    "stream_training_progress": (PROGRESS, COUNTED_RECORDS),
+    "stream_training_sessions": (sessions.SESSIONS, sessions.RECORDS),
+}
 
 
 def stream_prepare_examples(
@@ -65,7 +80,8 @@ def stream_scorecard(
 ) -> DataFrame:
     """Keep each run's BLEU and ROUGE, over the pairs it has attempted, current while predictions come in."""
     predictions, store = read_arrivals(spark, inbox, "run_predictions", files_per_batch), Store(spark, output)
-    streaming.stream_scorecard(predictions, Inputs(spark, data_dir).gold(), store, every).awaitTermination()
+    gold, source = Inputs(spark, data_dir).gold(), content_digest(table_files(spark, data_dir, "qa_pairs"))
+    streaming.stream_scorecard(predictions, gold, store, every, source).awaitTermination()
     return store.read(SCORECARDS).select("run_id", "n_pairs", "bleu", *ROUGE_METRICS)
 
 
@@ -85,3 +101,34 @@ def stream_training_progress(
     records, store = read_arrivals(spark, inbox, "loss_records", files_per_batch), Store(spark, output)
     streaming.stream_training_progress(records, store, every).awaitTermination()
     return store.read(PROGRESS)
+
+
+def stream_training_sessions(
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    gap_minutes: float = GAP_MINUTES,
+    lateness: str = sessions.LATENESS,
+) -> DataFrame:
+    """Follow the training log and keep each run's stretches of uninterrupted work, with the stalls between them."""
+    records, store = read_arrivals(spark, inbox, "loss_records", files_per_batch), Store(spark, output)
+    streaming.stream_training_sessions(records, store, every, gap_minutes, lateness).awaitTermination()
+    return sessions.stored_sessions(store)
+
+
+def late_session_records(spark: SparkSession, output: str) -> DataFrame:
+    """List the records that reached ``stream_training_sessions`` late. All of them are counted in its sessions."""
+    return sessions.late_records(Store(spark, output))
+
+
+def rewrite_output(spark: SparkSession, output: str, plan: str) -> DataFrame:
+    """Rewrite the many small batches in a stopped plan's output as one sorted batch, and list the new folders."""
+    if plan not in GROWING_TABLES:
+        raise ValueError(f"plan must be one of {list(GROWING_TABLES)}, got {plan!r}")
+    store, tables = Store(spark, output), GROWING_TABLES[plan]
+    if not store.paths(tables[0]) or store.claimed("schema") not in (None, tables[0].schema):
+        raise ValueError(f"{output} holds no rows of {plan}")
+    store.rewrite(*tables)
+    return spark.createDataFrame([(path,) for table in tables for path in store.paths(table)], "folder string")

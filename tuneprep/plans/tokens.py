@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.models.tokenizers import BytePairTokenizer
-from tuneprep.operators import conversations, tokens
+from tuneprep.operators import conversations, cutting, tokens
 from tuneprep.operators.chat import (
     prompt_messages,
     render_generation_prompt,
@@ -19,7 +19,7 @@ from tuneprep.operators.dataset import complete_pairs
 from tuneprep.operators.ordering import batches_in_order
 from tuneprep.plans.inputs import Inputs
 from tuneprep.runtime import spread
-from tuneprep.settings import DEFAULT_SCHEDULE, END_OF_TURN, MAX_LENGTH, UNKNOWN, VALIDATION
+from tuneprep.settings import DEFAULT_SCHEDULE, END_OF_TURN, MAX_LENGTH, TRAIN, UNKNOWN, VALIDATION
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -58,6 +58,12 @@ def truncate_sequences(spark: SparkSession, data_dir: str, max_length: int = MAX
     return examples.select("example_id", "split", "input_ids", "labels", "full_length", "truncated", "n_supervised")
 
 
+def split_long_pairs(spark: SparkSession, data_dir: str, max_length: int = MAX_LENGTH) -> DataFrame:
+    """Keep the answer tokens that the cap would lose: divide long answers at sentence ends, each with its question."""
+    inputs = Inputs(spark, data_dir)
+    return cutting.split_long_pairs(inputs.pairs(TRAIN, VALIDATION), inputs.tokenizer(), max_length=max_length)
+
+
 def conversation_labels(spark: SparkSession, data_dir: str, max_length: int = MAX_LENGTH) -> DataFrame:
     """Label chats of many turns for training, supervising every assistant turn."""
     inputs = Inputs(spark, data_dir)

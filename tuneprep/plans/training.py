@@ -5,14 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tuneprep.jobs import finetune, prepare
+from tuneprep.jobs import experiment, finetune, prepare
 from tuneprep.models.language import LanguageModel
-from tuneprep.operators import generation, ordering, packing
+from tuneprep.operators import balancing, generation, leakage, lengths, ordering, packing
+from tuneprep.operators.chat import training_messages
 from tuneprep.operators.dataset import complete_pairs
 from tuneprep.plans.inputs import BASE_MODEL, DATED_TEMPLATE, Inputs, output_store
 from tuneprep.runtime import materialize
-from tuneprep.settings import DEFAULT_SCHEDULE, MAX_LENGTH, SEED, SYSTEM_PROMPT, TRAIN, VALIDATION, Schedule
+from tuneprep.settings import (
+    DEFAULT_SCHEDULE,
+    LEARNING_RATE,
+    MAX_LENGTH,
+    SEED,
+    SYSTEM_PROMPT,
+    TRAIN,
+    VALIDATION,
+    WARMUP_STEPS,
+    Schedule,
+)
 from tuneprep.sources.store import Store
 
 
@@ -24,11 +36,17 @@ def prepare_training_set(
     seed: int = SEED,
     system_prompt: str = SYSTEM_PROMPT,
     template: str | None = None,
+    drop_leaks: bool = False,
 ) -> DataFrame:
-    """Write the labelled, capped, packed and shuffled training set, and show where each example went."""
+    """Write the labelled, capped, packed and shuffled training set, and show where each example went.
+
+    With ``drop_leaks``, only the pairs of ``clean_splits`` are used.
+    """
     inputs = Inputs(spark, data_dir, checked=True)
     store = output_store(spark, output, "training-set")
     pairs, form = inputs.table("qa_pairs"), inputs.template(template)
+    if drop_leaks:
+        pairs = leakage.without_leaks(pairs)
     packs = prepare.prepare_training_set(pairs, inputs.tokenizer(), store, system_prompt, form, max_length, seed=seed)
     return packing.unpack(packs).select(
         "example_id", "split", "pack_position", "pack_offset", "input_ids", "labels", "position_ids"
@@ -76,16 +94,42 @@ def assign_batches(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     return batched.select("position", "example_id", "micro_batch", "step", "checkpoint_interval")
 
 
+def balance_step_ranks(
+    spark: SparkSession,
+    data_dir: str,
+    devices: int = balancing.DEVICES,
+    max_length: int = MAX_LENGTH,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Divide each step of the first epoch among several devices, so that all get nearly the same number of tokens."""
+    inputs = Inputs(spark, data_dir)
+    counted = lengths.token_lengths(training_messages(inputs.pairs(TRAIN)), inputs.tokenizer())
+    sizes = materialize(counted.select("example_id", F.least("n_tokens", F.lit(max_length)).alias("n_tokens")))
+    ranked = balancing.balance_ranks(ordering.epoch_order(sizes, seed=seed).drop("epoch"), devices, schedule)
+    return ranked.select("example_id", "position", "step", "rank", "n_tokens")
+
+
+def step_load_report(
+    spark: SparkSession, data_dir: str, devices: int = balancing.DEVICES, schedule: Schedule = DEFAULT_SCHEDULE
+) -> DataFrame:
+    """Show per step what balancing the devices gains over dealing the examples to them in turn."""
+    return balancing.step_loads(balance_step_ranks(spark, data_dir, devices, schedule=schedule), devices)
+
+
 def packed_step_plan(
     spark: SparkSession,
     data_dir: str,
     max_length: int = MAX_LENGTH,
     schedule: Schedule = DEFAULT_SCHEDULE,
     seed: int = SEED,
+    learning_rate: float = LEARNING_RATE,
+    warmup_steps: int = WARMUP_STEPS,
 ) -> DataFrame:
-    """Show what each optimiser step trains on when the epoch runs over the prepared packs."""
+    """Show what each optimiser step trains on, and at what rate, when the epoch runs over the prepared packs."""
     examples = Inputs(spark, data_dir).examples(TRAIN, max_length=max_length)
-    return packing.step_plan(packing.pack_layout(packing.with_sizes(examples), max_length), schedule, seed)
+    steps = packing.step_plan(packing.pack_layout(packing.with_sizes(examples), max_length), schedule, seed)
+    return ordering.with_learning_rate(materialize(steps), learning_rate, warmup_steps)
 
 
 def resume_training_feed(
@@ -125,6 +169,37 @@ def finetune_adapter(
     return finetune.finetune_adapter(pairs, vocabulary, inputs.model(model), store, recipe, form).drop("alpha")
 
 
+def finetune_on_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    training_set: str,
+    output: str | None = None,
+    model: str = BASE_MODEL,
+    recipe: finetune.Recipe = finetune.DEFAULT_RECIPE,
+) -> DataFrame:
+    """Learn an adapter from the packs of a prepared ``training_set``, and save it with that set's chat format."""
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "adapter")
+    prepared, vocabulary = Store(spark, training_set), inputs.table("token_vocab")
+    return finetune.finetune_on_packs(prepared, vocabulary, inputs.model(model), store, recipe).drop("alpha")
+
+
+def dataset_files_to_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = BASE_MODEL,
+    recipe: finetune.Recipe = finetune.DEFAULT_RECIPE,
+    template: str = DATED_TEMPLATE,
+) -> DataFrame:
+    """Go from raw dataset lines to a scorecard: prepare a set, train on its packs and test on its own test pairs.
+
+    The system prompt is that of the ``recipe``. The result holds the saved weights and answers, with all figures.
+    """
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "experiment")
+    sources = inputs.table("dataset_lines"), inputs.table("token_vocab"), inputs.model(model), inputs.encoder()
+    return experiment.run_experiment(*sources, store, inputs.template(template), recipe)
+
+
 def validation_loss(spark: SparkSession, data_dir: str, models: Mapping[str, LanguageModel] | None = None) -> DataFrame:
     """Score the validation split with each given or stored model: the mean loss over answer tokens."""
     inputs = Inputs(spark, data_dir)

@@ -29,6 +29,10 @@ EVALUATION_SIZE = 500
 # An adapter's scores are scaled by this number divided by its rank.
 ADAPTER_ALPHA = 32.0
 
+# A trainer's highest learning rate, and the steps that it takes to reach it.
+LEARNING_RATE = 2e-4
+WARMUP_STEPS = 10
+
 # The seed behind every shuffle, draw and initial weight.
 SEED = 3407
 

@@ -1,39 +1,36 @@
-"""A job's output folder, in which each set of writes appears at once or not at all.
+"""A job's output folder: ordinary Spark tables that are partitioned by the batch that wrote them.
 
-Every commit writes plain files to ``<folder>/<table>/version=<n>/`` and then leaves a marker in
-``<folder>/_commits`` that names all versions in force. Readers follow the newest marker, so a job that stops
-halfway leaves the earlier state readable. No version is ever changed or deleted; expiring replaced ones is up to
-the folder's owner. A folder belongs to one job and has one writer at a time.
+A batch writes plain files to ``<folder>/<table>/batch=<n>/`` and then leaves one marker in ``<folder>/_done``, which
+does for several tables what ``_SUCCESS`` does for one. Readers skip batches without a marker, so a job that stops
+halfway leaves the earlier state readable. Nothing is ever deleted; expiring replaced batches is up to the folder's
+owner. A folder belongs to one job and has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
+import time
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tuneprep.filesystem import list_names, publish_text, read_text, write_text
+from tuneprep.filesystem import list_names, publish_text, read_text
 from tuneprep.operators.relational import key_ranges, latest, union_all
 
-VERSIONS_PER_MERGE = 32
-
-# Markers lie two folders deep, so finding the newest takes three short listings however old the store is.
-MARKERS_PER_FOLDER = 250
+# A marker's ending says whether its batch adds to the earlier ones or takes their place.
+ADDS, REPLACES = ".adds", ".replaces"
 
 
 @dataclass(frozen=True)
 class Table:
     """An output table, to which each write adds rows.
 
-    With a ``key``, a new row replaces the stored row of the same key. A ``whole`` table is small enough to be
-    written in full every time, and only its latest version counts. Tables that differ in ``outcome`` share their
-    name and lie in subfolders, so that one pass can write them all.
+    With a ``key``, the row of the latest batch counts. A ``whole`` table is small enough to be written in full every
+    time, and only its latest batch counts. Tables that differ in ``outcome`` share their name and lie in subfolders,
+    so that one pass can write them all.
     """
 
     name: str
@@ -51,16 +48,16 @@ class Table:
 
 @dataclass(frozen=True)
 class Commit:
-    """The version that is being written, and the names of the tables that it has so far."""
+    """The batch that is being written, and the names of the tables that it has so far."""
 
     spark: SparkSession
     folder: str
-    version: int
+    batch: int
     tables: set[str] = field(default_factory=set)
 
     def write(self, table: Table, df: DataFrame, **options: object) -> None:
         writer = df.selectExpr(*table.columns).write.format(table.format).options(**options)
-        writer.partitionBy(list(table.partition_by)).save(_path(self.folder, table, self.version))
+        writer.partitionBy(list(table.partition_by)).save(_path(self.folder, table, self.batch))
         self.tables.add(table.name)
 
     def write_by_outcome(self, tables: Sequence[Table], df: DataFrame) -> None:
@@ -69,14 +66,8 @@ class Commit:
         self.write(Table(tables[0].name, rows.schema.toDDL(), partition_by=["outcome", *tables[0].partition_by]), rows)
 
     def written(self, table: Table) -> DataFrame:
-        """The rows that this commit has written to ``table``."""
-        return _load(self.spark, self.folder, table, [self.version]).drop("version")
-
-
-class _Version(NamedTuple):
-    number: int
-    commits: int
-    tables: list[str]
+        """The rows that this batch has written to ``table``."""
+        return _load(self.spark, self.folder, table, [self.batch]).drop("batch")
 
 
 class Store:
@@ -101,27 +92,44 @@ class Store:
     def claimed(self, name: str) -> str | None:
         return read_text(self.spark, f"{self.folder}/_settings/{name}")
 
-    def commit(self, replace: bool = False) -> AbstractContextManager[Commit]:
-        """Publish the block's writes if it ends normally, adding to all earlier commits or replacing them."""
-        return self._commit(supersedes=self._live() if replace else ())
+    @contextmanager
+    def commit(self, replace: bool = False, note: str = "") -> Iterator[Commit]:
+        """Mark the block's writes as done if it ends normally. They add to the earlier batches or replace them.
+
+        A batch is numbered by the clock, so it never meets the files of a stopped one. ``note`` goes into its marker.
+        """
+        commit = Commit(self.spark, self.folder, max(time.time_ns() // 10**6, max(self._done(), default=0) + 1))
+        yield commit
+        for name in list_names(self.spark, self.folder) if replace else ():
+            if name not in commit.tables and self._batches(Table(name, "")):
+                raise ValueError(f"this batch would hide {self.folder}/{name}; give each job its own folder")
+        publish_text(self.spark, f"{self.folder}/_done/{commit.batch:015d}{REPLACES if replace else ADDS}", note)
+
+    def note(self) -> str:
+        """What the latest batch noted in its marker."""
+        done = self._done()
+        return read_text(self.spark, f"{self.folder}/_done/{done[max(done)]}") if done else ""
 
     def paths(self, table: Table) -> list[str]:
-        """The folders that hold the table's committed rows, oldest first: what to hand to other programs."""
-        folders = [_path(self.folder, table, version) for version in self._versions(table)]
+        """The folders that hold the table's rows, oldest first: what to hand to other programs."""
+        folders = [_path(self.folder, table, batch) for batch in self._batches(table)]
         if table.outcome is None:
             return folders
         own = f"outcome={table.outcome}"
         return [f"{folder}/{own}" for folder in folders if own in list_names(self.spark, folder)]
 
     def read(self, table: Table) -> DataFrame:
-        """The table as of now; later commits do not show in the result."""
-        return self._read(table, self._versions(table))
+        """The table as of now; later batches do not show in the result."""
+        batches = self._batches(table)
+        rows = _load(self.spark, self.folder, table, batches)
+        if table.key and len(batches) > 1:
+            rows = latest(rows, table.key, ["batch"])
+        return rows.selectExpr(*table.columns)
 
     def read_near(self, table: Table, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least the stored rows that share their ``keys`` with a row of ``df``, skipping the rest unread."""
-        versions = self._versions(table)
-        stored = self._read(table, versions)
-        return stored.where(key_ranges(df, keys)) if versions else stored
+        stored = self.read(table)
+        return stored.where(key_ranges(df, keys)) if self._batches(table) else stored
 
     def unseen(self, df: DataFrame, key: str, *tables: Table) -> DataFrame:
         """The rows whose ``key`` is in none of the tables, each once and with a ``digest`` for the tables to keep.
@@ -129,7 +137,7 @@ class Store:
         A key that was stored for another row fails the job, which would otherwise pass an old result off as its own.
         """
         distinct = df.dropDuplicates([key]).withColumn("digest", F.xxhash64(*df.columns))
-        stored = [self.read(table).select(key, "digest") for table in tables if self._versions(table)]
+        stored = [self.read(table).select(key, "digest") for table in tables if self._batches(table)]
         if not stored:
             return distinct
         near = union_all(stored).where(key_ranges(df, [key])).toDF(key, "held")
@@ -137,88 +145,42 @@ class Store:
         is_new = F.when(F.col("held") != F.col("digest"), F.raise_error(clash)).otherwise(F.col("held").isNull())
         return distinct.join(near, key, "left").where(is_new).drop("held")
 
-    def compact(self, *tables: Table, fan_in: int = VERSIONS_PER_MERGE) -> None:
-        """Merge the newest ``fan_in`` versions of all the store's tables, once they cover equally many commits.
-
-        Called after every commit, it keeps both the versions that a reader opens and the times that a row is
-        rewritten logarithmic in the number of commits.
-        """
-        if fan_in < 2:
-            raise ValueError(f"fan_in must be at least 2, got {fan_in}")
-        while len(newest := self._live()[-fan_in:]) == fan_in and newest[0].commits == newest[-1].commits:
-            with self._commit(supersedes=newest, commits=fan_in * newest[0].commits) as commit:
-                merged = {}
-                for table in tables:
-                    if versions := [version for version in self._versions(table) if version >= newest[0].number]:
-                        merged.setdefault(table.name, []).append((table, self._read(table, versions)))
-                for parts in merged.values():
-                    _write_merged(commit, parts)
-
-    @contextmanager
-    def _commit(self, supersedes: Sequence[_Version], commits: int = 1) -> Iterator[Commit]:
-        commit = Commit(self.spark, self.folder, self._last_started() + 1)
-        high, low = divmod(commit.version // MARKERS_PER_FOLDER, MARKERS_PER_FOLDER)
-        marker = f"{self.folder}/_commits/{high:06d}/{low:03d}/{commit.version:012d}"
-        write_text(self.spark, f"{marker}.started")
-        yield commit
-        if self._last_started() != commit.version:
-            raise RuntimeError(f"another job has started writing to {self.folder}")
-        if dropped := sorted({name for version in supersedes for name in version.tables} - commit.tables):
-            raise ValueError(f"this commit would drop rows of {self.folder}/{dropped[0]}; give each job its own folder")
-        kept = [version for version in self._live() if version not in supersedes]
-        live = [*kept, _Version(commit.version, commits, sorted(commit.tables))]
-        publish_text(self.spark, f"{marker}.json", json.dumps([version._asdict() for version in live]))
-
-    def _markers(self) -> Iterator[str]:
-        """The paths of all markers, newest first. A folder is listed only when its turn comes."""
-
-        def entries(folder: str) -> list[str]:
-            return [f"{folder}/{name}" for name in reversed(list_names(self.spark, folder))]
-
-        for high in entries(f"{self.folder}/_commits"):
-            if not high.rpartition("/")[2].isdigit():
-                raise ValueError(f"{self.folder} was written in an older layout; use a new output folder")
-            for low in entries(high):
-                yield from entries(low)
-
-    def _last_started(self) -> int:
-        return int(next(self._markers(), "0").rpartition("/")[2].partition(".")[0])
-
-    def _live(self) -> list[_Version]:
-        """The versions that readers see, oldest first."""
-        newest = next((marker for marker in self._markers() if marker.endswith(".json")), None)
-        return [_Version(**version) for version in json.loads(read_text(self.spark, newest))] if newest else []
-
-    def _versions(self, table: Table) -> list[int]:
-        versions = [version.number for version in self._live() if table.name in version.tables]
-        return versions[-1:] if table.whole else versions
-
-    def _read(self, table: Table, versions: Sequence[int]) -> DataFrame:
-        rows = _load(self.spark, self.folder, table, versions)
-        if table.key and len(versions) > 1:
-            rows = latest(rows, table.key, ["version"])
-        return rows.selectExpr(*table.columns)
-
-
-def _path(folder: str, table: Table, version: int) -> str:
-    return f"{folder}/{table.name}/version={version}"
-
-
-def _load(spark: SparkSession, folder: str, table: Table, versions: Sequence[int]) -> DataFrame:
-    if not versions:
+    def rewrite(self, *tables: Table) -> None:
+        """Replace all batches by one that holds the same rows, sorted so that a reader of a few keys skips the rest."""
+        with self.commit(replace=True, note=self.note()) as commit:
+            for name in dict.fromkeys(table.name for table in tables):
+                first, *_ = parts = [table for table in tables if table.name == name]
+                order = [*first.partition_by, *(first.key or first.columns[:2])]
+                if first.outcome is None:
+                    commit.write(first, self.read(first).orderBy(*order))
+                else:
+                    rows = union_all([self.read(part).withColumn("outcome", F.lit(part.outcome)) for part in parts])
+                    commit.write_by_outcome(parts, rows.orderBy("outcome", *order))
+
+    def _done(self) -> dict[int, str]:
+        """The marker of each batch that counts."""
+        done = {}
+        for marker in list_names(self.spark, f"{self.folder}/_done"):
+            if marker.endswith(REPLACES):
+                done.clear()
+            if marker.endswith((ADDS, REPLACES)):
+                done[int(marker.partition(".")[0])] = marker
+        return done
+
+    def _batches(self, table: Table) -> list[int]:
+        written = set(list_names(self.spark, f"{self.folder}/{table.name}"))
+        batches = [batch for batch in self._done() if f"batch={batch}" in written]
+        return batches[-1:] if table.whole else batches
+
+
+def _path(folder: str, table: Table, batch: int) -> str:
+    return f"{folder}/{table.name}/batch={batch}"
+
+
+def _load(spark: SparkSession, folder: str, table: Table, batches: Sequence[int]) -> DataFrame:
+    if not batches:
         return spark.createDataFrame([], table.schema).limit(0)
     schema = f"{table.schema}, outcome string" if table.outcome else table.schema
     reader = spark.read.format(table.format).schema(schema).options(basePath=f"{folder}/{table.name}", mode="FAILFAST")
-    rows = reader.load([_path(folder, table, version) for version in versions])
+    rows = reader.load([_path(folder, table, batch) for batch in batches])
     return rows.where(F.col("outcome") == table.outcome).drop("outcome") if table.outcome else rows
-
-
-def _write_merged(commit: Commit, parts: Sequence[tuple[Table, DataFrame]]) -> None:
-    """Write the tables of one name sorted, so that a reader of a few keys can skip nearly all of them."""
-    table, rows = parts[0]
-    order = [*table.partition_by, *(table.key or table.columns[:2])]
-    if table.outcome is None:
-        commit.write(table, rows.orderBy(*order))
-    else:
-        labelled = union_all([rows.withColumn("outcome", F.lit(table.outcome)) for table, rows in parts])
-        commit.write_by_outcome([table for table, _ in parts], labelled.orderBy("outcome", *order))

@@ -1,9 +1,9 @@
 """Structured Streaming forms of the incremental jobs.
 
-No row may be dropped for being late or counted twice, so there is no watermark after which state could be
-forgotten. Instead of an ever-growing state store, each micro-batch is applied to the job's committed tables,
-of which it reads only the key buckets that it touches. Applying a batch twice changes nothing, which makes a
-replay after a stop harmless and lets a batch job backfill the same tables.
+No row may be dropped for being late or counted twice, so a state store alone could never forget anything. Instead,
+each micro-batch is applied to the job's stored tables, of which it reads only the key ranges that it touches.
+Applying a batch twice changes nothing, which makes a replay after a stop harmless. The stream of training sessions
+puts a watermarked state store in front of its tables; see ``sessions``.
 """
 
 from tuneprep.streaming.follow import (
@@ -13,6 +13,7 @@ from tuneprep.streaming.follow import (
     stream_scorecard,
     stream_training_progress,
 )
+from tuneprep.streaming.sessions import stream_training_sessions
 
 __all__ = [
     "stream_answer_prompts",
@@ -20,4 +21,5 @@ __all__ = [
     "stream_prepare_examples",
     "stream_scorecard",
     "stream_training_progress",
+    "stream_training_sessions",
 ]

@@ -6,31 +6,26 @@ Each function takes a streaming DataFrame and returns the running query. With ``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tuneprep.jobs.answer import ANSWERS, REJECTED, answer_requests, claim_answers
-from tuneprep.jobs.ingest import EXAMPLES, QUARANTINED, claim_examples, prepare_lines
-from tuneprep.jobs.monitor import COUNTED_RECORDS, CURVE, CURVE_RECORDS, PROGRESS, update_loss_curve, update_progress
-from tuneprep.jobs.scores import PAIR_TERMS, SCORECARDS, pin_gold, update_scorecards
+from tuneprep.jobs.answer import answer_requests, claim_answers
+from tuneprep.jobs.ingest import claim_examples, prepare_lines
+from tuneprep.jobs.monitor import update_loss_curve, update_progress
+from tuneprep.jobs.scores import pin_gold, update_scorecards
 from tuneprep.models.language import Assistant
 from tuneprep.models.tokenizers import Tokenizer
 from tuneprep.settings import DEFAULT_TEMPLATE, MAX_LENGTH, SYSTEM_PROMPT, ChatTemplate
-from tuneprep.sources.store import Store, Table
+from tuneprep.sources.store import Store
 
 
 def follow(
-    arrivals: DataFrame, apply: Callable[[DataFrame], None], store: Store, tables: Sequence[Table], every: str | None
+    arrivals: DataFrame, apply: Callable[[DataFrame, int], None], store: Store, every: str | None
 ) -> StreamingQuery:
-    """Hand every micro-batch to ``apply``, which writes ``tables``, and keep the stream's progress beside them."""
-
-    def apply_and_compact(batch: DataFrame, _: int) -> None:
-        apply(batch)
-        store.compact(*tables)
-
-    writer = arrivals.writeStream.foreachBatch(apply_and_compact)
+    """Hand every micro-batch and its number to ``apply``, and keep the stream's progress beside the store's tables."""
+    writer = arrivals.writeStream.foreachBatch(apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.folder}/_progress").start()
 
@@ -45,9 +40,9 @@ def stream_prepare_examples(
     max_length: int = MAX_LENGTH,
 ) -> StreamingQuery:
     """Turn raw dataset lines into labelled examples as they land, and quarantine the bad ones."""
-    settings, tables = (system_prompt, template, max_length), [EXAMPLES, QUARANTINED]
+    settings = system_prompt, template, max_length
     claim_examples(store, tokenizer, *settings)
-    return follow(lines, lambda batch: prepare_lines(batch, tokenizer, store, *settings), store, tables, every)
+    return follow(lines, lambda batch, _: prepare_lines(batch, tokenizer, store, *settings), store, every)
 
 
 def stream_answer_prompts(
@@ -55,20 +50,22 @@ def stream_answer_prompts(
 ) -> StreamingQuery:
     """Answer questions as they arrive, each request exactly once."""
     claim_answers(store, assistant)
-    return follow(requests, lambda batch: answer_requests(batch, assistant, store), store, [ANSWERS, REJECTED], every)
+    return follow(requests, lambda batch, _: answer_requests(batch, assistant, store), store, every)
 
 
-def stream_scorecard(predictions: DataFrame, gold: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each run's BLEU and ROUGE current while its predictions come in."""
-    pin_gold(gold, store)
-    return follow(predictions, lambda batch: update_scorecards(batch, store), store, [PAIR_TERMS, SCORECARDS], every)
+def stream_scorecard(
+    predictions: DataFrame, gold: DataFrame, store: Store, every: str | None = None, source: str | None = None
+) -> StreamingQuery:
+    """Keep each run's BLEU and ROUGE current while its predictions come in. For ``source``, see ``pin_gold``."""
+    pin_gold(gold, store, source)
+    return follow(predictions, lambda batch, _: update_scorecards(batch, store), store, every)
 
 
 def stream_loss_curve(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the loss curves of all runs current, correcting them for late records and redone steps."""
-    return follow(records, lambda batch: update_loss_curve(batch, store), store, [CURVE_RECORDS, CURVE], every)
+    return follow(records, lambda batch, _: update_loss_curve(batch, store), store, every)
 
 
 def stream_training_progress(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each run's hourly figures current: work done, step reached and broken losses."""
-    return follow(records, lambda batch: update_progress(batch, store), store, [COUNTED_RECORDS, PROGRESS], every)
+    return follow(records, lambda batch, _: update_progress(batch, store), store, every)

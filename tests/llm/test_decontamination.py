@@ -39,11 +39,15 @@ def items_of(spark, rows):
 
 
 def matches_by_hand(docs, items, threshold=0.8):
-    def shingles(text):
-        found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-        return set(zip(*(found[start:] for start in range(5))))
-
-    doc_sets, item_sets = ({key: shingles(text) for key, text in rows if key is not None} for rows in (docs, items))
+    def shingles(text, is_item):
+        spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Thai}]", r" \g<0> ", (text or "").lower())
+        found = regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced)
+        widths = [min(len(found), 5)] if is_item else range(1, 6)
+        return {shingle for width in widths for shingle in zip(*(found[start:] for start in range(width)))}
+
+    doc_sets, item_sets = (
+        {key: shingles(text, rows is items) for key, text in rows if key is not None} for rows in (docs, items)
+    )
     return sorted(
         (doc_id, item_id, len(item & doc), len(item), len(item & doc) / len(item))
         for doc_id, doc in doc_sets.items()
@@ -86,13 +90,44 @@ def test_a_template_that_all_items_share_does_not_pair_them_with_all_documents(s
     assert sum(task.shuffled for task in tasks) < len(docs) * len(items)
 
 
+def test_items_that_are_mostly_template_cost_rows_in_proportion_to_documents_plus_items(spark):
+    template = words(30, seed=1000)
+    items = [(number, " ".join([*template, *words(5, number)])) for number in range(500)]
+    docs = [(n, " ".join([*words(20, 2000 + n), *template[n % 16 :][: 15 + n % 13]])) for n in range(1000)]
+    docs += [(1000, " ".join(template[1:])), (1001, items[7][1].split(" ", 6)[-1]), (1002, items[9][1])]
+
+    with task_metrics(spark) as tasks:
+        found = find_contamination(documents(spark, docs), items_of(spark, items)).collect()
+    assert sorted(found) == matches_by_hand(docs, items)
+    assert Counter(row.doc_id for row in found) == {1000: 500, 1001: 1, 1002: 500}
+    assert sum(task.shuffled for task in tasks) < 100 * (len(docs) + len(items))
+
+
+def test_items_of_one_to_four_words_and_in_unspaced_scripts(spark):
+    short = ["Zyzzyva", "blood pressure", "What causes fever?", "Baş ağrısı neden olur", "!"]
+    items = list(enumerate([*short, "高血压的常见症状有哪些", "頭が痛い", "ปวดหัวมาก", prose(12, 1)]))
+    planted = (before + text + after for _, text in items for before in ("", f"{prose(9)} ") for after in ("", " ve"))
+    misses = ["pressure, blood", "what causes a fever", "baş ağrısı neden", "zyzzyvas", "高血压的常见原因有哪些"]
+    docs = list(enumerate([*misses, "请问高血压的常见症状有哪些呢", "abc頭が痛いdef", *planted]))
+    found = sorted(find_contamination(documents(spark, docs), items_of(spark, items)).collect())
+    assert found == matches_by_hand(docs, items)
+    assert [row[:2] for row in found[:3]] == [(5, 5), (6, 6), (7, 0)] and len(found) == 2 + 4 * 8
+
+
+def test_of_texts_that_share_an_id_the_best_counts(spark):
+    item = words(14, seed=5)
+    docs = [(1, " ".join(item[:9])), (1, " ".join(item[5:])), (2, " ".join(item[:-1])), (2, " ".join(item[2:]))]
+    found = find_contamination(documents(spark, docs), items_of(spark, [" ".join(item)]))
+    assert found.collect() == [(2, 0, 9, 10, 0.9)]
+
+
 def test_odd_rows(spark, odd_docs):
     found = sorted(find_contamination(odd_docs, items_of(spark, ODD_ITEMS)).collect())
     assert found == matches_by_hand(ODD_ROWS, ODD_ITEMS)
-    assert [row[:2] for row in found] == [(5, 5), (8, 3), (2**63 - 1, 4)]
+    assert [row[:2] for row in found] == [(3, 2), (5, 5), (8, 3), (2**63 - 1, 4)]
 
     clean = drop_contaminated(odd_docs, items_of(spark, ODD_ITEMS))
-    assert sorted(row.doc_id for row in clean.select("doc_id").collect()) == [-(2**63), 0, 1, 2, 3, 4, 6, 7]
+    assert sorted(row.doc_id for row in clean.select("doc_id").collect()) == [-(2**63), 0, 1, 2, 4, 6, 7]
     assert_clashes_untouched(clean)
 
 

@@ -4,27 +4,37 @@ Jaccard similarity cannot see a 15-word item in a 20,000-word document, so the s
 share of the item's shingles that the document holds. As in LSH Ensemble (Zhu et al., 2016), the indexed sets are
 partitioned by size and each partition is tuned for its upper bound.
 
-1. Items are partitioned by the power of two above their shingle count. A partition's bottom-k MinHash sketch is a
-   little longer than the number of shingles that a match may lack, so no match can escape it. Shingles that many
-   items share, such as those of a question template, enter a sketch only where the others are too few for that.
+1. The indexed sets are partitioned by the power of two above their shingle count. A partition's bottom-k MinHash sketch
+   is a little longer than the number of shingles that a match may lack, so no match can escape it.
 2. A document's sketch, under the same permutation, is its hashes up to the largest value indexed for any partition
-   whose items could fit into it. It grows with the document, as containment requires.
-3. The share of an item's sketch that is found estimates the containment. Pairs that can still reach the threshold
+   whose sets could fit into it. It grows with the document, as containment requires.
+3. The share of a set's sketch that is found estimates the containment. Pairs that can still reach the threshold
    are candidates, and only their documents are shingled again, to count the shared shingles exactly.
+
+An item's sketch holds only its rare shingles. If its common ones, such as those of a question template, are enough for
+a match, they are indexed as a set of their own, once for all items that have the same. A document that holds such a
+set is expanded only to the items that it really matches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tuneprep.functions.sql import named
 from tuneprep.llm.tables import MAX_BROADCAST_IDS, keyed_texts, with_ids, without_texts
 from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import spread, stage
 from tuneprep.settings import require_positive
 
-# Words are runs of letters and digits in lower case, so other punctuation or layout does not hide an item.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# The blocks of scripts that put no space between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
+# Words are runs of letters and digits in lower case, so other punctuation or layout does not hide an item. In an
+# unspaced script, each character is a word.
+WORD_PATTERN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 
 SHINGLE_WIDTH = 5
 MIN_CONTAINMENT = 0.8
@@ -47,35 +57,15 @@ def find_contamination(
     """Each document ``id`` and ``item_id`` with a ``containment`` of at least ``threshold``, a tie included.
 
     ``items`` has ``item_id`` and ``text``. ``n_shared`` of the item's ``n_shingles`` distinct shingles occur anywhere
-    in the document, which is searched whole however long it is. A null or empty text, or one of fewer than ``width``
-    words, has no shingle and matches nothing. Rows that repeat an id count as one document or item, rows without an
-    id are left out, other columns are ignored, and if either table is empty there is no row.
+    in the document, which is searched whole however long it is. An item of fewer than ``width`` words is one shingle
+    and must occur as it is. A null text, or one without words, matches nothing.
+
+    Of documents that share an id, each text is searched on its own and the best one counts. Items that share an id
+    count as one. Rows without an id are left out, other columns are ignored, and an empty table gives no row.
     """
-    require_positive(width=width)
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must lie in (0, 1], got {threshold}")
-    texts = spread(docs.select(F.col(id).alias("id"), F.col(text).alias("text")).dropna(), "id")
-    places = [str(place) for place in range(width)]
-    hashed, spelled = F.xxhash64(*places).alias("hash"), F.concat_ws(" ", *places).alias("shingle")
-
-    item_shingles = _shingles(items.select(F.col("item_id").alias("id"), "text").dropna(), width)
-    item_sets = _item_sets(item_shingles.select(F.col("id").alias("item_id"), hashed, spelled).distinct())
-    item_sets = stage(_with_sketches(item_sets, threshold), "benchmark")
-    candidates = stage(_candidates(_shingles(texts, width).select("id", "size", hashed), item_sets), "candidates")
-
-    suspects = with_ids(texts, "id", candidates.select("id"))
-    wanted = with_ids(item_sets, "item_id", candidates.select("item_id"))
-    held = with_ids(_shingles(suspects, width).select("id", hashed, spelled), "hash", _hashes(wanted))
-    return (
-        candidates.join(item_sets, "item_id")
-        .select("id", "item_id", "n_shingles", F.explode("shingles.shingle").alias("shingle"))
-        .join(held.hint("merge"), ["id", "shingle"], "left_semi")
-        .groupBy("id", "item_id", "n_shingles")
-        .agg(F.count("*").alias("n_shared"))
-        .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-        .where(F.col("containment") >= threshold)
-        .select(F.col("id").alias(id), "item_id", "n_shared", "n_shingles", "containment")
-    )
+    found = _matches(keyed_texts(docs, id, text), items, threshold, width).where("key.id IS NOT NULL")
+    best = found.groupBy(F.col("key.id").alias(id), "item_id", "n_shingles").agg(F.max("n_shared").alias("n_shared"))
+    return best.select(id, "item_id", "n_shared", "n_shingles", F.expr("n_shared / n_shingles AS containment"))
 
 
 def drop_contaminated(
@@ -90,74 +80,125 @@ def drop_contaminated(
 
     Each text is searched on its own, also where its id is null or shared with other texts.
     """
-    leaks = find_contamination(keyed_texts(docs, id, text), items, threshold, width, id="key")
+    leaks = _matches(keyed_texts(docs, id, text), items, threshold, width)
     return without_texts(docs, id, text, stage(leaks.select("key").distinct(), "leaked"))
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """A row per shingle: the text's ``id`` and ``size`` in shingles, and the words in columns ``0``, ``1``, ..."""
-    words = texts.select("id", F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0).alias("words"))
-    sized = words.withColumn("size", F.greatest(F.size("words") - (width - 1), F.lit(0)))
-    shifted = (F.slice("words", place + 1, F.col("size")).alias(str(place)) for place in range(width))
-    return sized.select("id", "size", F.inline(F.arrays_zip(*shifted)))
+def _matches(keyed: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
+    """A text's ``key`` with ``item_id``, ``n_shingles`` and ``n_shared``, for each set that shows a match."""
+    require_positive(width=width)
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must lie in (0, 1], got {threshold}")
+    uses = stage(_indexed_sets(_item_sets(items, width), threshold), "benchmark")
+    sets = stage(_with_sketches(uses), "sketches")
+    figures = named(
+        least_size="min(needed)",
+        cutoff="max(array_max(sketch))",
+        entries="sum(size(sketch))",
+        widths="flatten(collect_set(widths))",
+    )
+    partitions = sets.groupBy("partition").agg(*figures).collect()
+    widths = sorted({own for partition in partitions for own in partition.widths}) or [width]
+
+    texts = spread(keyed.dropna(), "key")
+    candidates = stage(_candidates(_shingles(texts, widths).drop("shingle"), sets, partitions), "candidates")
+    suspects = with_ids(texts, "key", candidates.select("key").distinct())
+    wanted = with_ids(sets, "set_id", candidates.select("set_id").distinct())
+    held = with_ids(_shingles(suspects, widths), "hash", wanted.select(F.explode("shingles.hash")))
+    shared = (
+        candidates.join(sets, "set_id")
+        .select("key", "set_id", "needed", F.explode("shingles.shingle").alias("shingle"))
+        .join(held.hint("merge"), ["key", "shingle"], "left_semi")
+        .groupBy("key", "set_id", "needed")
+        .agg(F.count("*").alias("n_shared"))
+    )
+    matches = shared.where("n_shared >= needed").drop("needed").join(uses, "set_id").where("n_shared >= needed")
+    return matches.select("key", "item_id", "n_shingles", "n_shared")
 
 
-def _item_sets(shingles: DataFrame) -> DataFrame:
-    """Each item's ``n_shingles`` distinct ``shingles``: the ``n_rare`` rare ones by hash, then ever commoner ones."""
-    holders = shingles.groupBy("hash").agg(F.greatest(F.count("*"), F.lit(MAX_RARE_HOLDERS)).alias("holders"))
-    return (
-        join_per_key(shingles, holders, "hash")
-        .groupBy("item_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "hash", "shingle"))).alias("shingles"),
-            F.count("*").alias("n_shingles"),
-            F.count_if(F.col("holders") == MAX_RARE_HOLDERS).alias("n_rare"),
-        )
-    )
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0).alias("words")
 
 
-def _with_sketches(item_sets: DataFrame, threshold: float) -> DataFrame:
-    """Add each item's size ``partition``, its ``sketch``, and how many shingles a match ``may_lack``."""
+def _shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each ``shingle`` of the ascending ``widths``, with its ``hash`` and its text's ``key`` and ``size``.
 
-    def may_lack(size: Column) -> Column:
-        """Rounded so that an error in the last digit can only allow one more."""
-        return F.floor(size * (1 - threshold) + 1e-6)
+    ``size`` is at least the number of these rows. Words beyond a shingle's width or its text's end are null.
+    """
+    places = [str(place) for place in range(widths[-1])]
+    sized = texts.select("key", _words()).withColumn("starts", F.greatest(F.size("words") - (widths[0] - 1), F.lit(0)))
+    shifted = (F.slice("words", int(place) + 1, F.col("starts")).alias(place) for place in places)
+    rows = sized.select("key", (F.col("starts") * len(widths)).alias("size"), F.inline(F.arrays_zip(*shifted)))
+    if len(widths) > 1:
+        within = {place: F.when(F.col("width") > int(place), F.col(place)) for place in places}
+        rows = rows.withColumn("width", F.explode(F.lit(list(widths)))).withColumns(within)
+    return rows.select("key", "size", F.xxhash64(*places).alias("hash"), F.concat_ws(" ", *places).alias("shingle"))
+
+
+def _item_sets(items: DataFrame, width: int) -> DataFrame:
+    """Each item's distinct shingles: the ``rare`` ones by hash, and the ``common`` ones from the least common up."""
+    windows = f"transform(sequence(1, greatest(size(words) - {width - 1}, 1)), start -> slice(words, start, {width}))"
+    words = items.select("item_id", "text").dropna().select("item_id", _words()).where("size(words) > 0")
+    shingles = words.selectExpr("item_id", f"explode({windows}) AS own").distinct().select(
+        "item_id",
+        F.xxhash64(*(F.get("own", place) for place in range(width))).alias("hash"),
+        F.array_join("own", " ").alias("shingle"),
+        F.size("own").alias("width"),
+    )
+    holders = shingles.groupBy("hash").agg(F.greatest(F.count("*"), F.lit(MAX_RARE_HOLDERS)).alias("holders"))
+    entry, is_rare = F.struct("holders", "hash", "shingle", "width"), F.col("holders") == MAX_RARE_HOLDERS
+    rare, common = (F.sort_array(F.collect_list(F.when(kind, entry))) for kind in (is_rare, ~is_rare))
+    per_item = join_per_key(shingles, holders, "hash").groupBy("item_id")
+    return per_item.agg(rare.alias("rare"), common.alias("common"), F.count("*").alias("n_shingles"))
 
-    upper_bound = F.pow(2, F.ceil(F.log2("n_shingles"))).cast("long")
-    lacking = may_lack(F.col("n_shingles"))
-    length = F.greatest(F.least(may_lack(upper_bound) + MIN_SKETCH_HITS, "n_rare"), lacking + 1)
-    sketch = F.slice("shingles.hash", 1, length.cast("int"))
-    return item_sets.withColumns({"partition": upper_bound, "sketch": sketch, "may_lack": lacking})
 
+def _indexed_sets(item_sets: DataFrame, threshold: float) -> DataFrame:
+    """A row for each item and each set of ``shingles`` through which a document can reach the ``needed`` number.
 
-def _candidates(hashes: DataFrame, item_sets: DataFrame) -> DataFrame:
-    """The documents and items whose sketches differ in no more values than a match may lack."""
-    partitions = (
-        item_sets.groupBy("partition")
-        .agg(
-            F.expr("min(n_shingles - may_lack) AS least_size"),
-            F.expr("max(array_max(sketch)) AS cutoff"),
-            F.expr("sum(size(sketch)) AS entries"),
-        )
-        .collect()
+    The whole item finds the documents that hold any of its rare shingles, and its common part all others. A sketch may
+    use the first ``n_usable`` shingles of its set.
+    """
+    rounded = F.ceil(F.col("n_shingles") * threshold)
+    needed = F.when((rounded - 1) / F.col("n_shingles") >= threshold, rounded - 1).otherwise(rounded)
+    whole = "struct(rare || common AS shingles, size(rare) AS n_usable)"
+    template = "struct(common AS shingles, size(common) AS n_usable)"
+    return (
+        item_sets.select("item_id", "n_shingles", needed.alias("needed"), F.expr(f"inline(array({whole}, {template}))"))
+        .where("n_usable > 0 AND size(shingles) >= needed")
+        .withColumn("set_id", F.xxhash64("shingles.shingle"))
     )
+
+
+def _with_sketches(uses: DataFrame) -> DataFrame:
+    """Each distinct set with its size ``partition``, its ``sketch`` and the ``min_hits`` that a match has in it."""
+    sets = uses.groupBy("set_id", "shingles", "n_usable").agg(F.min("needed").alias("needed"))
+    size, may_lack = F.size("shingles"), F.size("shingles") - F.col("needed")
+    upper_bound = F.pow(2, F.ceil(F.log2(size))).cast("long")
+    length = F.least(F.ceil(may_lack * upper_bound / size) + MIN_SKETCH_HITS, "n_usable").cast("int")
+    return sets.withColumns(
+        {
+            "partition": upper_bound,
+            "sketch": F.slice("shingles.hash", 1, length),
+            "min_hits": length - may_lack,
+            "widths": F.sort_array(F.array_distinct("shingles.width")),
+        }
+    )
+
+
+def _candidates(hashes: DataFrame, sets: DataFrame, partitions: Sequence[Row]) -> DataFrame:
+    """The texts and sets whose sketches differ in no more values than a match may lack."""
     cutoff = F.lit(None).cast("long")
     for partition in partitions:
         cutoff = F.greatest(cutoff, F.when(F.col("size") >= partition.least_size, partition.cutoff))
 
-    needed = F.expr("size(sketch) - may_lack AS needed")
-    index = item_sets.select("item_id", needed, F.posexplode("sketch").alias("rank", "hash"))
+    index = sets.select("set_id", "min_hits", F.posexplode("sketch").alias("rank", "hash"))
     if sum(partition.entries for partition in partitions) <= MAX_BROADCAST_IDS:
         index = F.broadcast(index)
     return (
         hashes.where(F.col("hash") <= cutoff)
         .join(index, "hash")
-        .groupBy("id", "item_id", "needed")
+        .groupBy("key", "set_id", "min_hits")
         .agg(F.count_distinct("rank").alias("hits"))
-        .where("hits >= needed")
-        .select("id", "item_id")
+        .where("hits >= min_hits")
+        .select("key", "set_id")
     )
-
-
-def _hashes(item_sets: DataFrame) -> DataFrame:
-    return item_sets.select(F.explode("shingles.hash"))

@@ -24,20 +24,28 @@ JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (
 """
 
 BENCHMARK_LEAKS = r"""
-WITH words AS (
-    SELECT is_item, id, regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), '[\pL\pM\pN]+') AS w
+WITH texts AS (
+    SELECT is_item, id, lower(replace(text, 'İ', 'i' || chr(775))) AS text
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
     WHERE id IS NOT NULL
-), shingles AS (
-    SELECT DISTINCT is_item, id, array_to_string(w[i:i + 4], ' ') AS shingle
-    FROM (SELECT *, unnest(generate_series(1, len(w) - 4)) AS i FROM words)
+), words AS (
+    SELECT is_item, id, regexp_extract_all(
+        regexp_replace(text, '[\p{Thai}\p{Lao}\p{Myanmar}\p{Khmer}\p{Hiragana}\p{Katakana}\p{Han}]', ' \0 ', 'g'),
+        '[\pL\pM\pN]+') AS w
+    FROM texts
 ), items AS (
-    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles FROM shingles WHERE is_item
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n_shingles
+    FROM (SELECT DISTINCT id AS item_id, w[i:i + 4] AS shingle
+          FROM (SELECT *, unnest(generate_series(1, greatest(len(w) - 4, 1))) AS i FROM words WHERE is_item)
+          WHERE len(w) > 0)
+), held AS (
+    SELECT DISTINCT id AS doc_id, w[i:i + width - 1] AS shingle
+    FROM (SELECT *, unnest(generate_series(1, len(w))) AS i FROM words WHERE NOT is_item),
+         (SELECT DISTINCT len(shingle) AS width FROM items)
 )
-SELECT id AS doc_id, item_id, count(*) AS n_shared, n_shingles, count(*) / n_shingles AS containment
-FROM shingles JOIN items USING (shingle)
-WHERE NOT is_item
-GROUP BY id, item_id, n_shingles
+SELECT doc_id, item_id, count(*) AS n_shared, n_shingles, count(*) / n_shingles AS containment
+FROM held JOIN items USING (shingle)
+GROUP BY doc_id, item_id, n_shingles
 HAVING 5 * count(*) >= 4 * n_shingles
 """

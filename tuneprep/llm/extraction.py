@@ -1,27 +1,27 @@
 """The main text of web pages, by content extraction via tag ratios (Weninger et al., 2010).
 
 1. Parser events cut a page into lines and count the tags that lead up to each; see ``html_lines``.
-2. A line's ratio is its text per tag. Link text and what the markup itself declares as furniture count as no text.
+2. A line's ratio is its text per tag. Link text and what the markup itself declares as furniture count as no text, and
+   a name that only mentions furniture lowers the ratio.
 3. Ratios are smoothed with a Gaussian kernel, and two-means clustering finds the threshold for content.
-4. The content lines vote, with their length, for the region that they stand in. The winner is kept with its short
-   lines, such as headings and one-word paragraphs, and with the regions of its kind that continue it past any furniture.
-5. The regions beside it are kept too if they hold content lines, unless they are signed remarks or short loose notes.
-
-In step 4 markup outranks the clustering, lest longer text nearby displace a short article: a region with a title votes
-with all its lines, its votes and those in an ``<article>`` weigh more, and a winning ``<article>`` is kept whole.
+4. The content lines, and no others, vote with their length for the region that they stand in; a title or an
+   ``<article>`` makes votes weigh more. The winner is kept with its short lines, such as headings and one-word
+   paragraphs, and with the regions of its kind that continue it past any furniture.
+5. Unless the winner is an ``<article>``, which says where it ends, the regions beside it are kept too if they hold
+   content lines and are not readers' remarks.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tuneprep.llm.html_lines import Element, Line, read_lines
+from tuneprep.llm.html_lines import Element, Line, announces_furniture, read_lines
 from tuneprep.llm.texts import map_texts
 from tuneprep.settings import require_positive
 
@@ -31,9 +31,8 @@ SMOOTHING = 1.0
 # How much more a vote counts in a region that holds the page's title or is marked as an article.
 TITLE_WEIGHT = 4
 
-# The most characters of a line that says who wrote a remark, and of a note of a sentence or two, such as small print.
-BYLINE_CHARS = 80
-NOTE_CHARS = 200
+# What is left of a line's text, for its ratio and its vote, under a name that mentions furniture.
+DOUBTED_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING, html: str = "html") -> DataFrame:
@@ -58,15 +57,21 @@ def main_text(page: str, smoothing: float = SMOOTHING) -> str:
     if not any(readable):
         return ""
     chars = np.array([max(len(line.text) - line.link_chars, 1) for line in lines]) * readable
-    ratios = gaussian_smooth(chars / np.maximum([line.tags for line in lines], 1), smoothing)
-
-    # On a logarithmic scale, one very long paragraph does not form a cluster of its own.
-    levels = np.log1p(ratios)
-    is_content = levels >= two_means_threshold(levels)
-    article = _Layout(lines, regions, chars.tolist()).article(is_content.tolist())
+    chars = np.where([line.element.doubted for line in lines], DOUBTED_SHARE * chars, chars)
+    ratios = chars / np.maximum([line.tags for line in lines], 1)
+    is_content = content_lines(ratios, smoothing) & readable
+    if not is_content.any():
+        return ""
+    article = _Layout(lines, regions, chars.tolist(), ratios.tolist()).article(is_content.tolist())
     return "\n\n".join(lines[number].text for number in article)
 
 
+def content_lines(ratios: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
+    """Flags the upper cluster of the smoothed ratios. On a logarithmic scale, no one paragraph forms it alone."""
+    levels = np.log1p(gaussian_smooth(ratios, smoothing))
+    return levels >= two_means_threshold(levels)
+
+
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
     """Each value as the weighted mean of its neighbours; near the ends, of those that exist."""
     radius = math.ceil(3 * deviation)
@@ -87,8 +92,8 @@ def two_means_threshold(values: np.ndarray) -> float:
 class _Layout:
     """A page's lines with their readable characters, and how its regions adjoin once furniture is left out."""
 
-    def __init__(self, lines: list[Line], regions: list[Element], chars: list[int]):
-        self.lines, self.chars = lines, chars
+    def __init__(self, lines: list[Line], regions: list[Element], chars: list[float], ratios: list[float]):
+        self.lines, self.chars, self.ratios = lines, chars, ratios
         self._places = places = list(accumulate(map(bool, chars), initial=0))
         self._filled = [region for region in regions if places[region.end] > places[region.first]]
         self._starting = {(region.kind, places[region.first]): region for region in self._filled}
@@ -96,43 +101,53 @@ class _Layout:
         self.owners = [self._owner(line.element.region) for line in lines]
 
     def article(self, is_content: list[bool]) -> list[int]:
-        """The lines of the region with the most votes, or else of the longest, and of the content beside it."""
+        """The lines of the region with the most votes, and of the content beside it."""
         titled, votes, lengths = self._titled(), Counter(), Counter()
         for owner, chars, selected in zip(self.owners, self.chars, is_content):
             favoured = owner in titled or owner.article is not None
-            votes[owner] += chars * (selected or owner in titled) * (TITLE_WEIGHT if favoured else 1)
+            votes[owner] += chars * selected * (TITLE_WEIGHT if favoured else 1)
             lengths[owner] += chars
         region = max(votes, key=lambda owner: (votes[owner], lengths[owner]))
         if region.article:
-            region = region.article
-            first, end = self._continued(region, region.first, region.end)
-        else:
-            first, end = self._continued(region, *self._own_span(region, lengths))
-            first = self._from_title(region, first, end)
+            return self._marked_up(region.article)
+
+        first, end = self._continued(region, *self._own_span(region, lengths))
+        first = self._from_title(region, first, end)
         kept = sorted(self._readable(first, end) + self._beside(region, first, end, is_content))
         if kept[0] < first:
             return self._readable(self._from_title(region, kept[0], end), kept[0]) + kept
         return kept
 
+    def _marked_up(self, article: Element) -> list[int]:
+        """The lines of an ``<article>`` and its siblings of that kind; if untitled, also a title just before."""
+        parts = (part for part in self._filled if part.kind == article.kind)
+        kept = [number for part in parts for number in self._readable(part.first, part.end)]
+        before = [] if any(self.lines[number].is_title for number in kept) else self._readable(0, kept[0])[-1:]
+        return [number for number in before if self.lines[number].is_title] + kept
+
     def _beside(self, region: Element, first: int, end: int, is_content: list[bool]) -> list[int]:
         """The content outside these lines, in the nearest region around them that holds any further text.
 
-        Small print ranks as content beside menus. So a line as short as a note counts only as a paragraph in a
-        region of its own that holds no menu. The rest of its region's passage comes with it. An untitled article
-        also gets the passage of the nearest title before it, which is its lead.
+        Small print ranks as content beside menus. So a line counts only as a paragraph in a region of its own that
+        holds no menu, or if its ratio is as high as any inside. The rest of its region's passage comes with it. An
+        untitled article also gets the passage of the nearest title before it, which is its lead.
         """
         places, around = self._places, region
         while around.parent and places[first] <= places[around.first] and places[around.end] <= places[end]:
             around = around.parent.region
         menus = (owner for owner, line in zip(self.owners, self.lines) if line.is_menu and not line.is_furniture)
-        loose = {around, *menus}
+        loose, densest = {around, *menus}, max(self.ratios[first:end])
 
         def counts(number: int) -> bool:
             line = self.lines[number]
             is_paragraph = line.element is not self.owners[number] and self.owners[number] not in loose
-            return is_content[number] and not line.is_heading and (is_paragraph or self.chars[number] > NOTE_CHARS)
+            is_plain = not (line.is_heading or line.element.doubted)
+            return is_content[number] and is_plain and (is_paragraph or self.ratios[number] >= densest)
+
+        def goes_on(number: int) -> bool:
+            return not (self.lines[number].is_heading and announces_furniture(self.lines[number].text))
 
-        sides = self._readable(around.first, first), self._readable(end, around.end)
+        sides = self._readable(around.first, first), takewhile(goes_on, self._readable(end, around.end))
         passages = [list(run) for side in sides for _, run in groupby(side, self.owners.__getitem__)]
         inside = [self.lines[number] for number in self._readable(first, end)]
         untitled = not (inside[0].is_heading or any(line.is_title for line in inside))
@@ -148,7 +163,7 @@ class _Layout:
             if region.is_single_line or line.is_heading or line.is_furniture:
                 return False
             is_label = line.link_chars > 0 or line.element is line.element.region
-            return is_label and len(line.text) <= BYLINE_CHARS
+            return is_label and self.ratios[region.first] < self.ratios[region.first + 1]
 
         by_kind, steps = defaultdict(list), [0] * (len(self.lines) + 1)
         for region in self._filled:

@@ -36,6 +36,17 @@ FURNITURE_WORDS = frozenset(
     "comment comments reply replies respond".split()
 )
 
+# Words that only say where or how large a part is, or of what. Beside them, a word above still names furniture.
+LAYOUT_WORDS = frozenset(
+    "site page main global primary secondary top bottom left right side inner outer inline sticky mobile js "
+    "wrap wrapper container box block bar area section panel slot unit layout column col row list item items "
+    "link links button buttons icons tools form body content text meta thread post posts article articles entry "
+    "stories user reader readers".split()
+)
+
+# Blocks of running text. One of them is no menu for being a single link.
+PROSE_TAGS = frozenset("p pre blockquote figcaption".split())
+
 # The open elements that a start tag ends, where HTML lets their end tag be left out.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -60,21 +71,26 @@ class Element:
 
     ``block``, ``region``, ``article`` and ``furniture`` are the innermost such elements around it, itself included.
     Furniture that turns out to hold the page's main part, such as a form around everything, is only a ``wrapper``.
+    An element is ``doubted`` if it lies in one whose name merely mentions furniture, as ``related-work`` does.
     """
 
-    __slots__ = "tag parent first end names unread in_link in_article block region article furniture wrapper".split()
+    __slots__ = (
+        "tag parent first end names unread doubted in_link in_code in_article block region article furniture wrapper"
+    ).split()
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None, first: int):
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
         self.names = attributes.get("class") or ""
         self.wrapper = False
         if parent is None:
-            self.unread = self.in_link = self.in_article = False
+            self.unread = self.doubted = self.in_link = self.in_code = self.in_article = False
             self.block = self.region = self
             self.article = self.furniture = None
             return
         self.unread = parent.unread or tag in UNREAD_TAGS
         self.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        self.doubted = parent.doubted and tag not in ("article", "main")
+        self.in_code = parent.in_code or tag in ("pre", "code")
         self.in_article = parent.in_article or tag in ("article", "main")
         self.block = self if tag in BLOCK_TAGS else parent.block
         self.region = self if tag in REGION_TAGS else parent.region
@@ -82,8 +98,10 @@ class Element:
         self.furniture = self if tag in FURNITURE_TAGS else parent.furniture
         if attributes and tag not in ("html", "body", "main"):
             self.unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            if tag not in HEADING_TAGS and _named_as_furniture(attributes):
+            names = [] if tag in HEADING_TAGS or self.in_code else _furniture_names(attributes)
+            if any(words - FURNITURE_WORDS <= LAYOUT_WORDS for words in names):
                 self.furniture = self
+            self.doubted |= bool(names) and tag != "article"
 
     @property
     def kind(self) -> tuple:
@@ -97,9 +115,10 @@ class Element:
 
 @dataclass(frozen=True)
 class Line:
-    """A block's text, how much of it is in links, the tags since the line before, and whether it echoes the title."""
+    """A block's text, its links and their characters, the tags since the line before, and if it echoes the title."""
 
     text: str
+    links: int
     link_chars: int
     tags: int
     element: Element
@@ -125,7 +144,8 @@ class Line:
     @property
     def is_menu(self) -> bool:
         is_linked_title = self.element.in_article and self.element.tag == "h1"
-        return self.link_chars > LINK_SHARE * len(self.text) and not is_linked_title
+        is_linked_prose = self.links <= 1 and self.element.tag in PROSE_TAGS
+        return self.link_chars > LINK_SHARE * len(self.text) and not (is_linked_title or is_linked_prose)
 
 
 def read_lines(page: str) -> tuple[list[Line], list[Element]]:
@@ -143,10 +163,20 @@ def without_overlong_references(page: str) -> str:
     return _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page)
 
 
-def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
+def announces_furniture(heading: str) -> bool:
+    """Whether a heading says no more than "3 comments" or "Related posts" do."""
+    words = _words_of(heading)
+    return bool(words & FURNITURE_WORDS) and words - FURNITURE_WORDS <= LAYOUT_WORDS
+
+
+def _furniture_names(attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each class, id or role that has a word for furniture."""
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if names else ()
-    return any(word.lower().rstrip("0123456789") in FURNITURE_WORDS for word in words)
+    return [words for words in map(_words_of, _DESCRIPTIVE_NAME.sub("", names).split()) if words & FURNITURE_WORDS]
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)} - {""}
 
 
 class _LineReader(HTMLParser):
@@ -157,7 +187,7 @@ class _LineReader(HTMLParser):
         self._top = self.regions[0]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._tags = self._link_chars = 0
+        self._tags = self._links = self._link_chars = 0
         self._after_break = False
         self._title = ""
 
@@ -175,6 +205,7 @@ class _LineReader(HTMLParser):
             self._parts.append(" ")
             self._after_break = True
         self._tags += 1
+        self._links += tag == "a"
         if tag not in VOID_TAGS:
             self._enter(Element(tag, dict(attrs), self._top, len(self.lines)))
 
@@ -232,7 +263,7 @@ class _LineReader(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             echoes_title = 2 * len(text) > len(self._title) and text in self._title
-            self.lines.append(Line(text, self._link_chars, self._tags, self._top.block, echoes_title))
+            self.lines.append(Line(text, self._links, self._link_chars, self._tags, self._top.block, echoes_title))
             self._tags = 0
         self._parts.clear()
-        self._link_chars = 0
+        self._links = self._link_chars = 0

@@ -5,15 +5,20 @@ import gzip
 import hashlib
 import json
 import time
+import tracemalloc
 import zlib
+from html.parser import HTMLParser
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from tests.helpers import rows_of
+from tests.helpers import rows_of, stored_rows
 from tests.llm.corpus import LONG_TEXT, with_clashes
-from tuneprep.llm import derivatives
-from tuneprep.llm.derivatives import build_derivatives, derive
-from tuneprep.llm.warc import read_records, write_records
+from tuneprep.llm import derivatives, payloads, plans
+from tuneprep.llm.derivatives import build_derivatives
+from tuneprep.llm.html_lines import BLOCK_TAGS
+from tuneprep.llm.warc import read_records, split_file, write_records
 
 PAGE = """<!DOCTYPE html><html><head><title>Çay &amp; su</title><meta name=author content="A > B">
 <script src='/app.js'>if (1 < 2) document.write("</p>")</script><style>p {}</style></head>
@@ -21,6 +26,10 @@ PAGE = """<!DOCTYPE html><html><head><title>Çay &amp; su</title><meta name=auth
 PAGE_TEXT = "Çay & su\nÇay\nOne bolder link, 1 < 2\nTwo"
 
 
+def derive(raw, max_payload_bytes=None):
+    return list(derivatives.derive(raw, max_payload_bytes))
+
+
 def sha1(data):
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -86,25 +95,61 @@ def chunked(body):
         (zlib.compress("<p>ağrı".encode()), ["Content-Encoding: deflate"]),
         (zlib.compress("<p>ağrı".encode(), wbits=-15), ["Content-Encoding: deflate"]),
         ("<p>ağrı".encode(), ["Transfer-Encoding: chunked"]),
+        (pa.compress("<p>ağrı".encode(), "brotli", asbytes=True), ["Content-Encoding: br"]),
+        (pa.compress("<p>ağrı".encode(), "zstd", asbytes=True), ["Content-Encoding: zstd"]),
+        ("ağrı".encode("utf-16-le"), ["Content-Type: text/plain; charset=utf-16"]),
+        ("ağrı".encode(), ["Content-Type: text/plain; charset=base64"]),
     ],
 )
 def test_encodings_are_undone(body, http_fields):
     assert opened(derive(response(body, *http_fields))[1])[1] == "ağrı"
 
 
-def test_what_cannot_be_converted_says_why(monkeypatch):
-    monkeypatch.setattr(derivatives, "MAX_UNPACKED_BYTES", 1000)
+def test_latin_1_is_read_as_browsers_read_it():
+    assert opened(derive(response(b"\x93caf\xe9\x94", "Content-Type: text/html; charset=ISO-8859-1"))[1])[1] == "“café”"
+
+
+@pytest.mark.parametrize("piece_bytes", [41, 64, 100, 333])
+def test_the_segments_of_a_long_conversion_add_up_to_the_whole(monkeypatch, piece_bytes):
+    raw = response(gzip.compress((PAGE + " çok" * 90 + "<i>x</i>" * 50).encode() * 9), "Content-Encoding: gzip")
+    metadata, whole = derive(raw)
+    monkeypatch.setattr(payloads, "PIECE_BYTES", piece_bytes)
+    same_metadata, *segments = derive(raw)
+    (first, *later), texts = zip(*map(opened, segments))
+    assert (same_metadata, "".join(texts)) == (metadata, opened(whole)[1])
+    assert (first["WARC-Record-ID"], first["WARC-Segment-Number"]) == (whole["record_id"], "1")
+    assert [(own["WARC-Type"], own["WARC-Segment-Origin-ID"], own["WARC-Segment-Number"]) for own in later] == [
+        ("continuation", whole["record_id"], str(number)) for number in range(2, len(segments) + 1)
+    ]
+    assert later[-1]["WARC-Segment-Total-Length"] == opened(whole)[0]["Content-Length"]
+
+
+def test_a_payload_of_300_megabytes_is_converted_in_little_memory():
+    packer, line = zlib.compressobj(1), b"one line\n" * 111_111 + b"\n"
+    body = b"".join(packer.compress(line) for _ in range(300)) + packer.flush()
+    tracemalloc.start()
+    rows = derivatives.derive(response(body, "Content-Type: text/plain", "Content-Encoding: deflate"))
+    assert next(rows)["status"] == "ok"
+    n_lines = sum(row["record"].count(b"o", row["record"].index(b"\r\n\r\n")) for row in rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_lines == 300 * 111_111 and peak < 150e6
+
+
+def test_what_cannot_be_converted_says_why():
     outcomes = {
         response(b"\x89PNG", "Content-Type: image/png"): ("not_text", "metadata"),
         response(b"not gzip", "Content-Encoding: gzip"): ("undecodable", "metadata"),
-        response(gzip.compress(b" " * 2000), "Content-Encoding: gzip"): ("undecodable", "metadata"),
+        response(gzip.compress(b"<p>" * 99)[:-9], "Content-Encoding: gzip"): ("undecodable", "metadata"),
+        response(b"not brotli", "Content-Encoding: br"): ("undecodable", "metadata"),
+        response(gzip.compress(b" " * 2000), "Content-Encoding: gzip"): ("too_large", "metadata"),
         response(b"", Type="request"): ("not_response", None),
         response(b"", Record_ID=None): ("malformed", None),
         response(b"cut short")[:-9]: ("malformed", None),
         b"\xff\x00": ("malformed", None),
     }
     for raw, outcome in outcomes.items():
-        assert [(row["status"], row.get("warc_type")) for row in derive(raw)] == [outcome]
+        assert [(row["status"], row.get("warc_type")) for row in derive(raw, 1000)] == [outcome]
 
 
 def test_a_stated_digest_is_kept_and_checked_and_a_missing_one_computed():
@@ -124,8 +169,8 @@ def test_markup_that_never_closes_takes_linear_time(scrap):
 def test_odd_rows(spark):
     raws = [None, b"", response(b""), response(b"<p>" + LONG_TEXT.encode(), number=2), *[response(PAGE.encode())] * 2]
     responses = with_clashes(spark.createDataFrame(list(enumerate(raws)), "n int, record binary"))
-    rows = sorted(rows_of(build_derivatives(responses, keep=("n", "status", "id"))), key=lambda row: row.pop("n"))
-    assert [(row["status"], row["id"]) for row in rows] == [("malformed", "mine")] * 2 + [("ok", "mine")] * 8
+    rows = sorted(rows_of(build_derivatives(responses, keep=("n", "status", "a.b"))), key=lambda row: row.pop("n"))
+    assert [(row["status"], row["a.b"]) for row in rows] == [("malformed", "mine")] * 2 + [("ok", "mine")] * 8
     assert [opened(row)[1] for row in rows[3::2]] == ["", LONG_TEXT, PAGE_TEXT, PAGE_TEXT]
     assert rows[6:8] == rows[8:]
     assert build_derivatives(responses.limit(0)).collect() == []
@@ -148,3 +193,49 @@ def test_from_crawl_files_to_derivative_files(spark, tmp_path):
 
     write_records(spark.createDataFrame([(raw,) for raw in raws], "record binary"), str(tmp_path / "copy"))
     assert sorted(bytes(row.record) for row in read_records(spark, str(tmp_path / "copy")).collect()) == sorted(raws)
+
+
+def test_a_flipped_byte_costs_only_its_own_gzip_member():
+    raws = [response(b"<p>%d" % number, number=number) for number in range(100)]
+    members = [gzip.compress(raw) for raw in raws]
+    start = len(members[0] + members[1])
+    # Bytes 4 to 9 of a member, its time and origin, are covered by no checksum.
+    for place in (*range(4), *range(10, len(members[2]))):
+        damaged = bytearray(b"".join(members))
+        damaged[start + place] ^= 0xFF
+        assert [raw for _, raw in split_file(memoryview(bytes(damaged)))] == [*raws[:2], b"", *raws[3:]]
+    assert [raw for _, raw in split_file(memoryview(b"".join(members)[1:]))] == [b"", *raws[1:]]
+    assert [raw for _, raw in split_file(memoryview(gzip.compress(b"".join(raws))))] == raws
+
+
+class PlainConverter(HTMLParser):
+    def __init__(self, page):
+        super().__init__()
+        self.lines = [""]
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs=()):
+        self.lines += [""] * (tag in BLOCK_TAGS or tag in ("br", "title"))
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        self.lines[-1] += "" if self.cdata_elem in ("script", "style") else data
+
+
+def test_the_sample_pages_go_from_files_to_files_and_can_be_fetched_by_offset(spark, sample_dir, tmp_path):
+    pages = {f"<urn:example:{n}>": row["html"] for n, row in enumerate(stored_rows(sample_dir, "pages"))}
+    raws = {name: response(page.encode(), Record_ID=name) for name, page in pages.items()}
+    raws["<big>"] = response(b"\0" * (17 << 20), "Content-Type: image/bmp", Record_ID="<big>")
+    responses = spark.createDataFrame(pa.table({"record": list(raws.values())}))
+    write_records(responses, f"{tmp_path}/crawl", file_records=40)
+    rows = rows_of(plans.crawl_derivatives(spark, f"{tmp_path}/crawl", f"{tmp_path}/derived"))
+
+    texts = {row["refers_to"]: opened(row)[1].split("\n") for row in rows if row["warc_type"] == "conversion"}
+    lines = {name: PlainConverter(page).lines for name, page in pages.items()}
+    assert texts == {name: [" ".join(line.split()) for line in own if line.strip()] for name, own in lines.items()}
+    for row in rows:
+        stored = Path(row["file"].removeprefix("file:")).read_bytes()
+        assert zlib.decompressobj(31).decompress(stored[row["offset"] :]) == raws[row["refers_to"]]
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("derived/*/part-*"))
+    assert len(written) == sum(len(row["record"]) for row in rows) and all(row["record"] in written for row in rows)

@@ -7,13 +7,10 @@ writes the same bytes.
 
 from __future__ import annotations
 
-import codecs
-import html
 import json
 import re
 import uuid
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tuneprep.llm.html_lines import BLOCK_TAGS, without_overlong_references
-from tuneprep.llm.texts import text_slices
-from tuneprep.llm.warc import BATCH_BYTES, Message, digest, digest_matches, format_record, parse_record
+from tuneprep.llm.payloads import Unconvertible, payload_text
+from tuneprep.llm.warc import Message, digest, digest_matches, format_record, in_batches, parse_record
 
 SCHEMA = (
     "status string, warc_type string, record_id string, refers_to string, target_uri string, warc_date string, "
@@ -31,26 +27,12 @@ SCHEMA = (
     "record binary"
 )
 
-# A payload that unpacks to more than this is taken for a decompression bomb.
-MAX_UNPACKED_BYTES = 256 << 20
-
-HTML_TYPES = ("text/html", "application/xhtml+xml")
-
-# Every pattern also accepts the end of the page, so that markup which is never closed is scanned only once.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|(script|style|title)\b({_ATTRIBUTES})>?(.*?)(?:</\1[^>]*+>?|\Z)"
-    rf"|/?([a-z][^\s/>]*+)({_ATTRIBUTES})>?|[!?][^>]*+>?)",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_CHARSET = re.compile(r"""charset\s*+=\s*+["']?([\w-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]{1,15})[ \t]*+(?:;[^\r\n]*+)?\r?\n")
 _STATUS_LINE = re.compile(r"HTTP/\S+\s+([0-9]{3})")
-_LINE_BREAKING = BLOCK_TAGS | {"br", "title", "option"}
 
 
-def build_derivatives(responses: DataFrame, keep: tuple[str, ...] = (), record: str = "record") -> DataFrame:
+def build_derivatives(
+    responses: DataFrame, keep: tuple[str, ...] = (), record: str = "record", max_payload_bytes: int | None = None
+) -> DataFrame:
     """The derived records of a table of WARC records, one per row, in a single step without a shuffle.
 
     A row has the columns in ``keep`` and those of ``SCHEMA``, which win where names clash. Source digests are the
@@ -58,69 +40,97 @@ def build_derivatives(responses: DataFrame, keep: tuple[str, ...] = (), record:
     ``ok``, or says why the response has a metadata record only: ``not_text`` or ``undecodable``. Any other input
     gives one row without a record: ``malformed`` if it is null, empty, cut short or lacks an id, else ``not_response``.
 
-    An empty page has an empty conversion, and pages of any length are converted whole. Repeated records give equal
-    derivatives, and an empty table gives no row.
+    An empty page has an empty conversion. Payloads of any length are converted whole; beyond a few megabytes, the
+    conversion goes on in ``continuation`` records. As a guard against decompression bombs, ``max_payload_bytes`` gives
+    larger ones the status ``too_large``. Repeated records give equal derivatives, and an empty table gives no row.
     """
     derived = StructType.fromDDL(SCHEMA)
     kept = [name for name in keep if name.lower() not in derived.names]
-    rows = responses.select(*kept, F.coalesce(F.col(record).cast("binary"), F.lit(b"")).alias("record"))
+    *own, raw = (F.col("`" + name.replace("`", "``") + "`") for name in (*kept, record))
+    # Not every name survives the way through a Python worker.
+    aliases = [f"kept_{number}" for number in range(len(kept))]
+    rows = responses.select(*own, F.coalesce(raw.cast("binary"), F.lit(b""))).toDF(*aliases, "record")
 
     def derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             schema = to_arrow_schema(derived, prefers_large_types=pa.types.is_large_binary(batch["record"].type))
-            for part in (batch[part] for part in text_slices(batch["record"], BATCH_BYTES)):
-                groups = [derive(raw) for raw in part["record"].to_pylist()]
-                sources = part.select(kept).take([number for number, group in enumerate(groups) for _ in group])
-                made = pa.RecordBatch.from_pylist([row for group in groups for row in group], schema)
-                yield pa.record_batch(sources.columns + made.columns, names=kept + derived.names)
+            groups = (derive(source.as_py(), max_payload_bytes) for source in batch["record"])
+            for part in in_batches(row | {"source": number} for number, group in enumerate(groups) for row in group):
+                sources = batch.select(aliases).take([row["source"] for row in part])
+                made = pa.RecordBatch.from_pylist(part, schema)
+                yield pa.record_batch(sources.columns + made.columns, names=aliases + derived.names)
 
-    return rows.mapInArrow(derive_batches, StructType(rows.schema.fields[:-1] + derived.fields))
+    made = rows.mapInArrow(derive_batches, StructType(rows.schema.fields[:-1] + derived.fields))
+    return made.toDF(*kept, *derived.names)
 
 
-def derive(raw: bytes) -> list[dict]:
+def derive(raw: bytes, max_payload_bytes: int | None = None) -> Iterator[dict]:
     """The rows for one record."""
     source = parse_record(raw)
     source_id = source and source.get("WARC-Record-ID")
     if not source_id:
-        return [{"status": "malformed"}]
-    uri, date = source.get("WARC-Target-URI"), source.get("WARC-Date")
-    shared = {"refers_to": source_id, "target_uri": uri, "warc_date": date}
+        yield {"status": "malformed"}
+        return
+    shared = {"refers_to": source_id, "target_uri": source.get("WARC-Target-URI"), "warc_date": source.get("WARC-Date")}
     if (source.get("WARC-Type") or "").lower() != "response":
-        return [shared | {"status": "not_response"}]
+        yield shared | {"status": "not_response"}
+        return
 
     response = Message.parse(source.body) if source.body.startswith(b"HTTP/") else Message("", [], source.body)
     block_digest, payload_digest = source.get("WARC-Block-Digest"), source.get("WARC-Payload-Digest")
     verdicts = {digest_matches(block_digest, source.body), digest_matches(payload_digest, response.body)} - {None}
-    status, text, page = _read_payload(response)
     shared |= {
-        "status": status,
+        "status": "ok",
         "source_block_digest": block_digest or digest(source.body),
         "source_payload_digest": payload_digest or digest(response.body),
         "digests_match": all(verdicts) if verdicts else None,
     }
 
-    blocks = {"metadata": ("application/json", _envelope(source, response, page, shared))}
-    if text is not None:
-        blocks["conversion"] = ("text/plain; charset=utf-8", text)
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>" for kind in blocks}
-
-    def row(kind: str) -> dict:
-        content_type, content = blocks[kind]
-        block = content.encode(errors="replace")
-        fields = {
-            "WARC-Type": kind,
-            "WARC-Record-ID": ids[kind],
-            "WARC-Date": date,
-            "WARC-Target-URI": uri,
-            "WARC-Refers-To": source_id,
-            "WARC-Concurrent-To": ids.get("conversion") if kind == "metadata" else None,
-            "WARC-Block-Digest": digest(block),
-            "Content-Type": content_type,
-        }
-        own = {"warc_type": kind, "record_id": ids[kind], "block_digest": fields["WARC-Block-Digest"]}
-        return shared | own | {"record": format_record(fields, block)}
-
-    return [row(kind) for kind in blocks]
+    # The metadata needs the whole payload read. One of several pieces is read a second time instead of being held.
+    page = {}
+    try:
+        pieces = payload_text(response, page, max_payload_bytes)
+        first, n_pieces = next(pieces), 1 + sum(1 for _ in pieces)
+    except Unconvertible as reason:
+        shared["status"], page, n_pieces = str(reason), {}, 0
+    conversion_id = _record_id(source_id, "conversion") if n_pieces else None
+    fields = {"WARC-Concurrent-To": conversion_id, "Content-Type": "application/json"}
+    envelope = _envelope(source, response, page or None, shared).encode(errors="replace")
+    yield _row(shared, "metadata", _record_id(source_id, "metadata"), fields, envelope)
+    if n_pieces:
+        yield from _conversion(shared, conversion_id, payload_text(response, {}) if n_pieces > 1 else [first], n_pieces)
+
+
+def _conversion(shared: dict, record_id: str, texts: Iterable[str], n_segments: int) -> Iterator[dict]:
+    """The conversion record, segmented as the format provides if the text comes in several pieces."""
+    total = 0
+    for number, text in enumerate(texts, 1):
+        block = text.encode(errors="replace")
+        total += len(block)
+        fields = {"WARC-Segment-Number": str(number) if n_segments > 1 else None}
+        if number == 1:
+            yield _row(shared, "conversion", record_id, fields | {"Content-Type": "text/plain; charset=utf-8"}, block)
+        else:
+            fields["WARC-Segment-Origin-ID"] = record_id
+            fields["WARC-Segment-Total-Length"] = str(total) if number == n_segments else None
+            yield _row(shared, "continuation", _record_id(record_id, str(number)), fields, block)
+
+
+def _record_id(source_id: str, part: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{part}').urn}>"
+
+
+def _row(shared: dict, kind: str, record_id: str, own_fields: dict[str, str | None], block: bytes) -> dict:
+    fields = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": record_id,
+        "WARC-Date": shared["warc_date"],
+        "WARC-Target-URI": shared["target_uri"],
+        "WARC-Refers-To": shared["refers_to"],
+        "WARC-Block-Digest": digest(block),
+    }
+    own = {"warc_type": kind, "record_id": record_id, "block_digest": fields["WARC-Block-Digest"]}
+    return shared | own | {"record": format_record(fields | own_fields, block)}
 
 
 def _envelope(source: Message, response: Message, page: dict | None, shared: dict) -> str:
@@ -149,79 +159,3 @@ def _by_name(fields: list[tuple[str, str]]) -> dict[str, str | list[str]]:
     for name, value in fields:
         grouped.setdefault(name, []).append(value)
     return {name: values if len(values) > 1 else values[0] for name, values in grouped.items()}
-
-
-def _read_payload(response: Message) -> tuple[str, str | None, dict | None]:
-    """The status, the plain text if there is one, and what a page says about itself."""
-    content_type = (response.get("Content-Type") or "").lower()
-    if content_type and not content_type.startswith(("text/", *HTML_TYPES)):
-        return "not_text", None, None
-    try:
-        body = _unpacked(response)
-    except (ValueError, zlib.error):
-        return "undecodable", None, None
-    if content_type.startswith(HTML_TYPES) or (not content_type and body.lstrip().startswith(b"<")):
-        return "ok", *_read_page(without_overlong_references(_decoded(body, content_type)))
-    return ("ok", _decoded(body, content_type), None) if content_type else ("not_text", None, None)
-
-
-def _unpacked(response: Message) -> bytes:
-    """The body without its transfer and content encodings."""
-    body = response.body
-    if "chunked" in (response.get("Transfer-Encoding") or "").lower():
-        chunks, position = [], 0
-        while size := _CHUNK_SIZE.match(body, position):
-            position = size.end() + int(size[1], 16)
-            chunks.append(body[size.end() : position])
-        # Some crawlers store the joined body under the original header.
-        body = b"".join(chunks) if chunks else body
-
-    encoding = (response.get("Content-Encoding") or "identity").lower()
-    if encoding == "identity" or not body:
-        return body
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unknown content encoding {encoding}")
-    has_header = body.startswith(b"\x1f\x8b") or (body[0] & 0x0F == 8 and int.from_bytes(body[:2]) % 31 == 0)
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
-    unpacked = inflater.decompress(body, MAX_UNPACKED_BYTES)
-    if not inflater.eof:
-        raise ValueError("the payload is cut short or unpacks to too much")
-    return unpacked
-
-
-def _decoded(body: bytes, content_type: str) -> str:
-    """Decoded by the byte order mark, the header's charset or the one that the page declares, else as UTF-8."""
-    if body.startswith((codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-        return body.decode("utf-8-sig" if body.startswith(codecs.BOM_UTF8) else "utf-16", "replace")
-    # HTML requires a declaration to stand within the first 1,024 bytes.
-    charset = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
-    try:
-        return body.decode(charset[1] if charset else "utf-8", "replace")
-    except (LookupError, UnicodeError):
-        return body.decode("utf-8", "replace")
-
-
-def _read_page(page: str) -> tuple[str, dict]:
-    """All visible text with a line per block, and the page's title, meta tags and links."""
-    lines, title, metas, links, position = [[]], None, [], [], 0
-    for markup in _MARKUP.finditer(page):
-        lines[-1].append(page[position : markup.start()])
-        position = markup.end()
-        tag, attributes = (markup[1] or markup[4] or "").lower(), markup[2] or markup[5]
-        if tag == "title" and markup[3]:
-            title = title or _plain([markup[3]])
-            lines.append([markup[3]])
-        if tag in _LINE_BREAKING:
-            lines.append([])
-        if attributes:
-            named = {name.lower(): html.unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(attributes)}
-            links += [{"path": f"{tag.upper()}@/{key}", "url": named[key]} for key in ("href", "src") if key in named]
-            if tag == "meta":
-                metas.append(named)
-    lines[-1].append(page[position:])
-    text = "\n".join(filter(None, map(_plain, filter(any, lines))))
-    return text, {"Head": {"Title": title, "Metas": metas}, "Links": links}
-
-
-def _plain(parts: list[str]) -> str:
-    return " ".join("".join(map(html.unescape, parts)).split())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tuneprep.llm.chosen_paths import DEFAULT_TREES, duplicate_components
 from tuneprep.llm.clustering import DEFAULT_KMEANS, KMeans, cluster_vectors, with_inertia
 from tuneprep.llm.decontamination import MIN_CONTAINMENT, find_contamination
+from tuneprep.llm.derivatives import build_derivatives
 from tuneprep.llm.extraction import extract_main_text
 from tuneprep.llm.jaccard import DEFAULT_RESEMBLANCE, similarity_classes
 from tuneprep.llm.language import DEFAULT_KERNEL, KernelSettings, fit_language_classifier, identify_languages
@@ -23,6 +24,7 @@ from tuneprep.llm.secrets import GENERIC_DETECTORS, find_secrets
 from tuneprep.llm.sharding import assign_shards
 from tuneprep.llm.subwords import CorpusTokenizer
 from tuneprep.llm.tables import read_corpus
+from tuneprep.llm.warc import read_records, write_records
 from tuneprep.operators.chat import training_messages
 from tuneprep.operators.tokens import response_labels
 from tuneprep.plans.inputs import Inputs
@@ -91,6 +93,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_derivatives(
+    spark: SparkSession, crawl_dir: str, output: str | None = None, max_payload_bytes: int | None = None
+) -> DataFrame:
+    """The metadata and plain-text records for a folder of WARC files; ``output`` also gets them as files, by type."""
+    derived = build_derivatives(read_records(spark, crawl_dir), ("file", "offset"), max_payload_bytes=max_payload_bytes)
+    if output is not None:
+        derived = stage(derived, "derivatives")
+        write_records(derived, output, partition_by=("warc_type",))
+    return derived
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, without its menus, adverts, comments and markup."""
     articles = extract_main_text(spread(read_corpus(spark, data_dir, "pages"), "page_id"))

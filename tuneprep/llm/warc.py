@@ -5,22 +5,28 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tuneprep.functions.batches import batch_udf
 
 VERSION = "WARC/1.1"
 RECORD_END = b"\r\n\r\n"
 
 BATCH_BYTES = 8 << 20
 
+# How a gzip member begins, and how many of a file's bytes are unpacked or split at a time.
+GZIP_MAGIC = b"\x1f\x8b\x08"
+READ_BYTES = 16 << 10
+
 _EMPTY_LINE = re.compile(rb"\n\r?\n")
+_FIRST_LINE = re.compile(rb"WARC/[0-9]{1,2}\.[0-9]{1,2}\r?\n")
+_LENGTH_FIELD = re.compile(rb"\nContent-Length\s*:\s*([0-9]{1,18})[ \t]*\r?\n", re.IGNORECASE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -81,67 +87,134 @@ def digest_matches(labelled: str | None, data: bytes) -> bool | None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``record`` for each record of plain or gzipped WARC files, one task per file.
+    """``file``, ``offset`` and ``record`` for each record of plain or gzipped WARC files, one task per file.
 
-    A task holds its file as stored, which Spark limits to 2 GB, and unpacks it a batch of records at a time. A
-    damaged stretch gives one row that is no valid record, and reading goes on with the next record if there is one.
+    The offset is where the record, or the gzip member that holds it, starts. A task holds its file as stored, which
+    Spark limits to 2 GB, and unpacks it a batch of records at a time. A damaged stretch or gzip member gives one row
+    that is no valid record, and reading goes on with the next record or member.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file"].to_pylist(), batch["record"]):
-                for records in _in_batches(_split_file(content.as_buffer())):
-                    yield pa.record_batch([[name] * len(records), records], schema=batch.schema)
-
-    files = spark.read.format("binaryFile").load(path).selectExpr("path AS file", "content AS record")
-    return files.mapInArrow(unpack, "file string, record binary")
+                found = split_file(memoryview(content.as_buffer()).cast("B"))
+                for rows in in_batches({"file": name, "offset": offset, "record": raw} for offset, raw in found):
+                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
+    files = spark.read.format("binaryFile").load(path).selectExpr("path AS file", "0L AS offset", "content AS record")
+    return files.mapInArrow(unpack, "file string, offset long, record binary")
 
-def write_records(records: DataFrame, path: str, partition_by: tuple[str, ...] = (), compression: str = "gzip") -> None:
-    """Write the non-null values of ``record`` to a new folder of WARC files, each compressed as a whole."""
-    # The text writer passes bytes through unchanged, and puts back the two line ends that close each record.
-    open_record = F.expr(f"CAST(substring(record, 1, length(record) - {len(RECORD_END)}) AS string) AS record")
-    writer = records.where("record IS NOT NULL").select(*partition_by, open_record).write.partitionBy(*partition_by)
-    writer.text(path, compression=compression, lineSep=RECORD_END.decode())
 
+def write_records(
+    records: DataFrame, path: str, partition_by: tuple[str, ...] = (), level: int = 6, file_records: int = 20_000
+) -> None:
+    """Write the non-null values of ``record`` to a new folder of WARC files, which carry Spark's part names.
 
-def _block_length(record: Message) -> int | None:
-    length = record.get("Content-Length") or ""
-    return int(length) if record.first_line.startswith("WARC/") and re.fullmatch(r"[0-9]{1,18}", length) else None
-
+    Each record is a gzip member of its own, so that it can be fetched by its offset.
+    """
 
-def _split_file(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    skipping = False
-    try:
-        for line in stream:
-            if not line.startswith(b"WARC/"):
-                if line.strip() and not skipping:
-                    skipping = True
-                    yield line
-                continue
-            parts, skipping = [line], False
-            while parts[-1].strip(b"\r\n"):
-                parts.append(stream.readline())
-            missing = _block_length(Message.parse(b"".join(parts)))
-            while missing and (part := stream.read(min(missing, BATCH_BYTES))):
-                parts.append(part)
-                missing -= len(part)
-            skipping = missing is None
-            yield b"".join([*parts, RECORD_END if missing == 0 else b""])
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield b""
-
-
-def _in_batches(records: Iterator[bytes]) -> Iterator[list[bytes]]:
+    # The text writer passes bytes through and adds a separator, for which the zero that ends a gzip member serves. A
+    # member of 16 MB or more ends otherwise, and is followed by an empty one.
+    @batch_udf("binary")
+    def open_members(raws: pa.Array) -> pa.Array:
+        members = (gzip.compress(raw, level, mtime=0) for raw in raws.to_pylist())
+        return pa.array([(own + gzip.compress(b"", mtime=0) if own[-1] else own)[:-1] for own in members], pa.binary())
+
+    members = open_members("record").cast("string").alias("record")
+    packed = records.where("record IS NOT NULL").select(*partition_by, members)
+    packed.write.option("maxRecordsPerFile", file_records).partitionBy(*partition_by).text(path, lineSep="\0")
+
+
+def split_file(content: memoryview) -> Iterator[tuple[int, bytes]]:
+    """The offset and the bytes of each record of a file, and empty bytes for each damaged stretch."""
+    opening = re.search(GZIP_MAGIC + b"|" + _FIRST_LINE.pattern, content)
+    if opening and opening[0] == GZIP_MAGIC:
+        found = _split_members(content)
+    else:
+        found = _split_stream(content[start : start + READ_BYTES] for start in range(0, len(content), READ_BYTES))
+    intact = True
+    for offset, raw in found:
+        if raw or intact:
+            yield offset, raw
+        intact = bool(raw)
+
+
+def in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """The rows in lists whose ``record`` values come to about ``BATCH_BYTES``."""
     batch, size = [], 0
-    for record in records:
-        batch.append(record)
-        size += len(record)
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("record", b""))
         if size >= BATCH_BYTES:
             yield batch
             batch, size = [], 0
     if batch:
         yield batch
+
+
+def _block_length(record: Message) -> int | None:
+    length = record.get("Content-Length") or ""
+    return int(length) if record.first_line.startswith("WARC/") and re.fullmatch(r"[0-9]{1,18}", length) else None
+
+
+def _split_members(content: memoryview) -> Iterator[tuple[int, bytes]]:
+    """A member's last record is held back until the member's checksum has proved it intact."""
+    position = 0
+
+    def member() -> Iterator[bytes]:
+        nonlocal position
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        while not inflater.eof:
+            if not (packed := content[position : position + READ_BYTES]):
+                raise zlib.error("the member is cut short")
+            yield inflater.decompress(packed)
+            position += len(packed) - len(inflater.unused_data)
+
+    while (start := position) < len(content):
+        held = []
+        try:
+            for _, raw in _split_stream(member()):
+                yield from held
+                held = [(start, raw)]
+        except zlib.error:
+            following = re.compile(GZIP_MAGIC).search(content, start + 1)
+            position, held = following.start() if following else len(content), [(start, b"")]
+        yield from held
+
+
+def _split_stream(pieces: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
+    buffer, offset = bytearray(), 0
+
+    def read_more() -> bool:
+        piece = next(pieces, None)
+        buffer.extend(piece or b"")
+        return piece is not None
+
+    def find(pattern: re.Pattern) -> tuple[int, int]:
+        """Where the pattern, which is short, next starts and ends, or the end of the stream."""
+        searched = 0
+        while not (found := pattern.search(buffer, searched)):
+            searched = max(len(buffer) - 16, 0)
+            if not read_more():
+                return len(buffer), len(buffer)
+        return found.span()
+
+    def take(size: int) -> bytes:
+        nonlocal offset
+        while len(buffer) < size and read_more():
+            pass
+        taken = bytes(buffer[:size])
+        del buffer[:size]
+        offset += len(taken)
+        return taken
+
+    while True:
+        start = offset
+        if take(find(_FIRST_LINE)[0]).strip():
+            yield start, b""
+        if not buffer:
+            return
+        start, head = offset, take(find(_EMPTY_LINE)[1])
+        stated = _LENGTH_FIELD.search(head)
+        block = take(int(stated[1])) if stated else b""
+        yield start, head + block + RECORD_END if stated and len(block) == int(stated[1]) else b""

@@ -1,6 +1,7 @@
 """The classifier is kernel ridge regression, and it is right on texts that it has not seen."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -47,7 +48,7 @@ def classifier(spark):
 def test_matrix_products_give_the_blended_presence_kernel():
     texts, landmarks = ["Abab ab", "", "é🙂é🙂", "a"], ["abba", "🙂é", "b a"]
     matrix = GramMatrix.of_landmarks(pa.array(landmarks), 4)
-    found = matrix.times(pa.array(texts)) / np.sqrt(matrix.values.sum(axis=0))
+    found = matrix.times(pa.array(texts)) / np.sqrt(matrix.values.column_sums())
     np.testing.assert_allclose(found, kernels(texts, landmarks))
 
 
@@ -68,6 +69,16 @@ def test_the_end_of_a_long_text_counts(classifier):
     assert classifier.predict(pa.array([text]))[0]["lang_pred"].as_py() == "ba"
 
 
+def test_a_long_training_text_in_a_large_alphabet_takes_little_memory():
+    text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x9FFF), k=1_000_000)))
+    tracemalloc.start()
+    matrix = GramMatrix.of_landmarks(pa.array([text[3000 * n : 3000 * n + 3000] for n in range(256)]), 4)
+    kernels_with_landmarks = matrix.times(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 250e6 and kernels_with_landmarks.min() > 1
+
+
 def test_odd_rows(spark, classifier, odd_docs, no_docs):
     predicted = identify_languages(odd_docs, classifier)
     rows = predicted.select("lang_pred", "score").collect()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tuneprep.functions.batches import Ragged, as_texts, struct_of
 from tuneprep.llm.minhash import mix
 from tuneprep.llm.tables import add_fields
-from tuneprep.llm.texts import map_texts, text_slices, window_starts
+from tuneprep.llm.texts import map_texts, ranges, text_slices, window_starts
 from tuneprep.runtime import broadcast_model, collect_bounded, stage
 from tuneprep.settings import SEED, require_positive
 
@@ -30,8 +30,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 MAX_LANDMARK_CHARS = 20_000_000
 
-# Landmarks are drawn from the texts up to this length. Longer ones serve only where a language has too few.
-LANDMARK_CHARS = 3000
+# The most n-grams whose rows of a matrix are laid out densely at a time.
+GRAMS_AT_ONCE = 8192
 
 # The texts of one presence matrix, which has a column for each n-gram that any of them holds.
 BATCH_LIMITS = {"max_bytes": 256 << 10, "max_rows": 128}
@@ -45,11 +45,13 @@ class KernelSettings:
     """N-grams of 1 to ``max_order`` characters, about ``landmarks`` landmarks in all, and the ridge per example.
 
     Each language contributes its distinct labelled texts or, if it has more than ``examples_per_language``, a random
-    share of them that comes to about that many.
+    share of them that comes to about that many. Landmarks are drawn from those of up to ``landmark_chars`` characters,
+    which bounds the model's size; longer ones serve only where a language has too few. All are learnt from whole.
     """
 
     max_order: int = 4
     landmarks: int = 256
+    landmark_chars: int = 3000
     examples_per_language: int = 4000
     ridge: float = 1e-5
     seed: int = SEED
@@ -76,29 +78,47 @@ def presence(texts: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray, np.n
         yield grams.dictionary.to_numpy(), present
 
 
+@dataclass(frozen=True)
+class Postings:
+    """A sparse 0/1 matrix: row r has its ones in the ``columns`` from ``bounds[r]`` up to the next bound."""
+
+    columns: np.ndarray
+    bounds: np.ndarray
+    shape: tuple[int, int]
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        dense, counts = np.zeros((len(rows), self.shape[1]), np.float32), self.bounds[rows + 1] - self.bounds[rows]
+        dense[np.repeat(np.arange(len(rows)), counts), self.columns[ranges(self.bounds[rows], counts)]] = 1
+        return dense
+
+    def column_sums(self) -> np.ndarray:
+        return np.bincount(self.columns, minlength=self.shape[1])
+
+
 @dataclass(frozen=True)
 class GramMatrix:
     """A row of ``values`` for each of the ascending n-gram hashes ``grams``; any other n-gram has a row of zeros."""
 
     grams: np.ndarray
-    values: np.ndarray
+    values: np.ndarray | Postings
     max_order: int
 
     @classmethod
     def of_landmarks(cls, texts: pa.Array, max_order: int) -> GramMatrix:
         """A 0/1 column for each landmark."""
         own = [np.concatenate([g for g, _ in presence(texts[at : at + 1], max_order)]) for at in range(len(texts))]
-        grams, rows = np.unique(np.concatenate(own), return_inverse=True)
-        values = np.zeros((len(grams), len(texts)), np.uint8)
-        values[rows, np.repeat(np.arange(len(texts)), list(map(len, own)))] = 1
-        return cls(grams, values, max_order)
+        held, holders = np.concatenate(own), np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, own)))
+        grams, counts = np.unique(held, return_counts=True)
+        postings = Postings(holders[np.argsort(held)], np.r_[0, np.cumsum(counts)], (len(grams), len(texts)))
+        return cls(grams, postings, max_order)
 
     def times(self, texts: pa.Array) -> np.ndarray:
         """The product of the texts' presence vectors, scaled to unit length, with this matrix."""
         product, sizes = np.zeros((len(texts), self.values.shape[1])), np.zeros(len(texts))
         for grams, present in presence(texts, self.max_order):
             rows = np.searchsorted(self.grams, grams) % len(self.grams)
-            product += present @ (self.values[rows] * (self.grams[rows] == grams)[:, None])
+            for known in _in_parts(np.flatnonzero(self.grams[rows] == grams)):
+                product += present.take(known, axis=1) @ self.values[rows[known]]
             sizes += present.sum(axis=1)
         return product / np.sqrt(sizes)[:, None]
 
@@ -140,15 +160,15 @@ def fit_language_classifier(
     )
     sample = stage(drawn.where(F.col("draw") < F.get(shares, "language")).distinct(), "examples")
 
-    landmark_texts = _draw_landmarks(sample, math.ceil(settings.landmarks / len(languages)))
+    landmark_texts = _draw_landmarks(sample, math.ceil(settings.landmarks / len(languages)), settings.landmark_chars)
     landmarks = GramMatrix.of_landmarks(landmark_texts, settings.max_order)
-    scales = 1 / np.sqrt(landmarks.values.sum(axis=0))
+    scales = 1 / np.sqrt(landmarks.values.column_sums())
     among_landmarks = np.vstack([landmarks.times(landmark_texts[part]) for part in _batches(landmark_texts)]) * scales
 
     gram, moments, n_examples = _normal_equations(sample, landmarks, scales, len(languages))
     coefficients = np.linalg.lstsq(gram + settings.ridge * n_examples * among_landmarks, moments, rcond=1e-12)[0]
     scaled = coefficients * scales[:, None]
-    weights = np.vstack([rows @ scaled for rows in np.array_split(landmarks.values, len(landmarks.grams) // 4096 + 1)])
+    weights = np.vstack([landmarks.values[rows] @ scaled for rows in _in_parts(np.arange(len(landmarks.grams)))])
     return LanguageClassifier(languages, GramMatrix(landmarks.grams, weights, settings.max_order))
 
 
@@ -171,9 +191,13 @@ def _batches(texts: pa.Array) -> Iterator[slice]:
     return text_slices(texts, **BATCH_LIMITS)
 
 
-def _draw_landmarks(sample: DataFrame, per_language: int) -> pa.Array:
+def _in_parts(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    return (numbers[start : start + GRAMS_AT_ONCE] for start in range(0, len(numbers), GRAMS_AT_ONCE))
+
+
+def _draw_landmarks(sample: DataFrame, per_language: int, usual_chars: int) -> pa.Array:
     """Landmarks are chosen by three numbers per example, and their size is checked before any text is fetched."""
-    keys = sample.select("language", F.greatest(F.length("text"), F.lit(LANDMARK_CHARS)).alias("chars"), "draw")
+    keys = sample.select("language", F.greatest(F.length("text"), F.lit(usual_chars)).alias("chars"), "draw")
     chosen = keys.toArrow().to_pandas().sort_values(keys.columns).groupby("language").head(per_language)
     if chosen["chars"].sum() > MAX_LANDMARK_CHARS:
         raise ValueError(f"the landmarks hold more than {MAX_LANDMARK_CHARS:,} characters; use fewer")

@@ -25,7 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies, and a repeated row once."""
+    """Keep the document with the least id of each group of exact and near copies, and a repeated row once.
+
+    Null, empty and blank texts are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 

@@ -17,7 +17,7 @@ from tests import by_hand
 from tests.helpers import assert_same_rows, rows_of, session_setting, stored_rows, task_metrics
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tuneprep.llm import plans
-from tuneprep.llm.packing import Limits, dot_product_bins, pack_documents, pack_examples
+from tuneprep.llm.packing import LENGTH_POWER, Limits, dot_product_bins, pack_documents, pack_examples
 from tuneprep.llm.subwords import DEFAULT_VOCABULARY, CorpusTokenizer
 
 EXAMPLE_SCHEMA = "example_id long, input_ids array<int>, labels array<int>"
@@ -174,3 +174,31 @@ def test_the_sample_documents_need_little_padding(spark, sample_dir):
     for piece in pieces:
         own = ids[piece["doc_id"]][piece["start"] : piece["start"] + piece["length"]]
         assert piece["ids_crc32"] == zlib.crc32(np.array(own, "<u4").tobytes())
+
+
+def plain_bins(demands, limits):
+    """The heuristic item by item: no equal items are grouped and no bin is repeated."""
+    capacity, waiting, bins = np.array(astuple(limits)), list(range(len(demands))), []
+    while waiting:
+        scarcity = sum(demands[item] / capacity for item in waiting)
+        scarcity, room, contents = scarcity / scarcity.max(), capacity, []
+
+        def merit(item):
+            share = demands[item] / capacity
+            discount = np.linalg.norm(share * scarcity) ** LENGTH_POWER if contents else 1
+            return share * scarcity**2 @ (room / capacity + scarcity - 1) / discount
+
+        while fitting := [item for item in waiting if (demands[item] <= room).all()]:
+            contents.append(best := max(fitting, key=merit))
+            waiting.remove(best)
+            room = room - demands[best]
+        bins.append(contents)
+    return bins
+
+
+@pytest.mark.parametrize("limits", [Limits(1000, 64, 1000), Limits(2000, 4, 700), Limits(3000, 3, 1500)], ids=str)
+def test_items_are_placed_as_by_a_plain_packer(limits):
+    draw = random.Random(limits.tokens)
+    demands = np.array([(tokens, 1, draw.randint(0, tokens)) for tokens in draw.sample(range(1, 700), 80)])
+    bins = dot_product_bins(demands[:, 0], demands[:, 2], limits)
+    assert [contents.tolist() for contents in bins] == plain_bins(demands, limits)

@@ -1,5 +1,6 @@
 """Signals are exact, and the label model learns whom to trust without seeing a label."""
 
+import math
 import re
 from collections import Counter
 
@@ -45,6 +46,33 @@ def test_expectation_maximisation_recovers_accuracies_and_beats_a_majority(spark
     assert n_right / n > np.mean((votes.sum(axis=1) >= 0) == (truth > 0)) + 0.05
 
 
+def test_the_fit_and_the_posteriors_are_those_of_a_plain_loop_over_the_rows(spark):
+    draw = np.random.default_rng(2)
+    truth = np.where(draw.random(300) < 0.7, 1, -1)
+    votes = np.where(draw.random((300, 3)) < [0.9, 0.8, 0.7], 1, -1) * truth[:, None] * (draw.random((300, 3)) < 0.8)
+
+    def posterior(row):
+        good, bad = (math.prod(a if v == side else 1 - a for v, a in zip(row, accuracies) if v) for side in (1, -1))
+        return share * good / (share * good + (1 - share) * bad)
+
+    share, accuracies = 0.5, [0.9] * 3
+    for _ in range(300):
+        chances = list(map(posterior, votes.tolist()))
+        right = [[p if v > 0 else 1 - p for p, v in zip(chances, own) if v] for own in votes.T.tolist()]
+        share, accuracies = (sum(chances) + 1) / 302, [(sum(own) + 18) / (len(own) + 20) for own in right]
+
+    rows = spark.createDataFrame(pa.table({f"v{k}": votes[:, k] for k in range(3)}))
+    model = fit_label_model(rows, [Rule(f"rule {k}", bad=f"v{k} < 0", good=f"v{k} > 0") for k in range(3)])
+    assert [model.good_share, *model.accuracies.values()] == pytest.approx([share, *accuracies])
+    assert all(row[3] == pytest.approx(posterior(row[:3])) for row in rows.select("*", model.posterior()).collect())
+
+
+def test_a_quality_of_exactly_the_minimum_is_kept(spark):
+    docs = documents(spark, [prose(80)])
+    quality = judge_quality(docs).first().quality
+    assert [judge_quality(docs, min_quality=q).first().kept for q in (quality, math.nextafter(quality, 1))] == [1, 0]
+
+
 def test_junk_goes_and_one_objection_alone_does_not_reject(spark):
     good = [prose(80, seed) for seed in range(60)]
     doubtful = "\n".join([prose(80, 60), *["the refrain"] * 3])

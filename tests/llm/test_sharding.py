@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, rows_of, stored_rows
-from tests.llm.corpus import assert_clashes_untouched, with_clashes, without_python
+from tests.llm.corpus import assert_clashes_untouched, with_clashes, without_python, write_corpus
 from tuneprep.llm import plans
 from tuneprep.llm.sharding import assign_shards, write_shards
 
@@ -110,3 +110,10 @@ def test_a_row_that_makes_up_half_the_table_is_divided_evenly(spark, hot_id, gro
     counts = Counter(row.shard for row in placed)
     assert all(abs(counts[shard] - 500) <= 2 for shard in range(4))
     assert sorted(row[3:] for row in placed) == [(shard, slot) for shard in range(4) for slot in range(counts[shard])]
+
+
+def test_null_and_empty_texts_weigh_their_overhead(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, None), (2, ""), (3, "é" * 8, "fr", "web", 8)])
+    rows = sorted(plans.document_shards(spark, data_dir, n_shards=2).collect())
+    assert [row[:3] for row in rows] == [(1, 16, 0), (2, 16, 0), (3, 32, zlib.crc32("é".encode() * 8))]
+    assert rows[0].shard == rows[1].shard != rows[2].shard

@@ -69,14 +69,15 @@ def _tiles(rooted: DataFrame, block_bytes: int) -> DataFrame:
         _n_blocks("closed", block_bytes).alias("n_closed"), _n_blocks("NOT closed", block_bytes).alias("n_open")
     )
     block = "if(closed, n_open + pmod(hash(member), n_closed), pmod(hash(member), n_open))"
-    tile = "struct(least(block, other) AS low, greatest(block, other) AS high, if(block = other, member, block) AS side)"
+    side = "if(block = other, member, block)"
+    tile = f"struct(least(block, other) AS low, greatest(block, other) AS high, {side} AS side)"
     tiles = f"transform(sequence(0, n_open + if(closed, 0, n_closed) - 1), other -> {tile}) AS tiles"
     placed = join_per_key(sided, counts.where("n_open > 0"), "family").withColumn("block", F.expr(block))
     return placed.selectExpr("member", "root", tiles)
 
 
 def _settle(rows: DataFrame, keys: list[str], trees: PathTrees) -> DataFrame:
-    """Per group of bounded size: the known components, named by ``root``, that are linked, as ``member`` and ``root``."""
+    """Edges between the known components, each named by its ``root``, that are linked within a bounded group."""
 
     def confirm(group: pa.Table) -> pa.Table:
         names, parts = np.unique(group["root"].to_numpy(), return_inverse=True)

@@ -64,6 +64,7 @@ def drop_near_duplicates(
 
     If that row is repeated, it stays once, and of several texts with that id the one with the least hash. A row
     without an id stays only if its class has no id at all. A text never goes because another one shares its id.
+    Null, empty and blank texts form one class, so one of them stays. An empty table stays empty.
     """
     classified = _classify(keyed_texts(docs, id, text), resemblance, BLOCK_BYTES)
     linked = stage(classified.where("n_links > 0").groupBy("root", "class_id", "id", "key").count(), "linked")

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, struct_of
-from tuneprep.llm.tables import keyed_texts, without_texts
 from tuneprep.llm.texts import Coded, distinct, map_texts, pair_codes, split_words, window_starts, windows
 from tuneprep.runtime import collect_bounded, spread, stage
 
@@ -144,18 +143,25 @@ def judge_quality(
     null or empty text has no words and fails. Texts of any length are measured whole. Repeated rows count each
     time, a null id stays null, other columns are ignored and an empty table gives no row.
     """
-    signals = stage(measure(spread(docs.select(id, text), id), id, text), "signals")
-    model = fit_label_model(signals, rules, REPETITIVE)
-    judged = signals.withColumns({"quality": model.posterior(), "base_failed": F.expr(BASE_FAILED)})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
+    return _judge(measure(spread(docs.select(id, text), id), id, text), rules, min_quality)
 
 
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns. A null or repeated id affects no other text."""
-    judged = judge_quality(keyed_texts(docs, id, text), rules, min_quality, id="key")
-    return without_texts(docs, id, text, judged.where("NOT kept").select("key"))
+    """The rows that ``judge_quality`` keeps, with all their columns. A null or repeated id affects no other text.
+
+    The signals are stored beside the rows, so however many are rejected, no join has to find them again.
+    """
+    rows = spread(docs, id).select(F.struct("*").alias("row"), docs[text].alias("text"))
+    return _judge(measure(rows, id="row"), rules, min_quality).where("kept").select("row.*")
+
+
+def _judge(measured: DataFrame, rules: Sequence[Rule], min_quality: float) -> DataFrame:
+    signals = stage(measured, "signals")
+    model = fit_label_model(signals, rules, REPETITIVE)
+    judged = signals.withColumns({"quality": model.posterior(), "base_failed": F.expr(BASE_FAILED)})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_quality))
 
 
 def _log_odds(probability: float | np.ndarray) -> np.ndarray:

@@ -79,6 +79,18 @@ def without_python(spark):
     assert re.findall(r"^\(\d+\) \w*(?:Python|Pandas|Arrow)", "\n".join(plans), re.MULTILINE) == []
 
 
+def shuffled_bytes(spark, work):
+    """What ``work`` returns, and how many bytes it wrote to shuffles."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).apply(0).totalShuffleWrite()
+
+    before = so_far()
+    return work(), so_far() - before
+
+
 def write_corpus(folder, **tables):
     """Store the given rows of each corpus table, and no rows for the others. Missing last values are null."""
     for name, ddl in SCHEMAS.items():

@@ -21,7 +21,8 @@ from tests.llm.corpus import (
     prose,
     words,
 )
-from tuneprep.llm import plans, plans_sql, tables
+from tuneprep.llm import jaccard, plans, plans_sql, tables
+from tuneprep.llm.crowds import differences, restored_sets
 from tuneprep.llm.jaccard import drop_near_duplicates, similarity_classes
 from tuneprep.llm.minhash import VALUE_TYPE, Resemblance
 
@@ -112,6 +113,49 @@ def test_a_huge_group_of_near_copies_costs_a_few_rows_each(spark):
     assert sum(task.shuffled for task in tasks) < 400 * n
 
 
+def shingle_overlaps(texts):
+    """The number of shingles that any two of these word lists share."""
+    sets = [{tuple(text[at : at + 5]) for at in range(max(len(text) - 4, 1))} for text in texts]
+    holders = Counter(shingle for own in sets for shingle in own)
+    common = [shingle for shingle, count in holders.items() if count > 1]
+    held = np.array([[shingle in own for shingle in common] for own in sets], np.float32)
+    shared = (held @ held.T).astype(np.int32)
+    np.fill_diagonal(shared, list(map(len, sets)))
+    return shared
+
+
+def test_differences_from_separate_blocks_restore_every_overlap():
+    draw, original = random.Random(2), words(60, 8)
+    texts = [edited(original, draw.randrange(4), draw) for _ in range(20)]
+    texts += [original + words(9, 9), original[:30] + words(9, 9), original * 2, original[:3], original[:3], []]
+
+    def block(members):
+        rows = [(node, False) for node in members] + [(node, True) for node in (3, 1, 2)]
+        named = [dict(node=node, weight=1, crowd=0, witness=own, text=" ".join(texts[node])) for node, own in rows]
+        return differences(pa.Table.from_pylist(named), Resemblance())
+
+    described = pa.concat_tables(block(range(first, len(texts), 2)) for first in (0, 1)).sort_by("node")
+    sets = [set(own.tolist()) for own in restored_sets(described, Resemblance())]
+    assert [[len(own & other) for other in sets] for own in sets] == shingle_overlaps(texts).tolist()
+
+
+@pytest.mark.parametrize(("n", "n_edits"), [(2000, 2), (4000, 2), (2000, 3)])
+def test_the_texts_of_a_crowd_near_the_threshold_are_not_sent_to_its_tiles(spark, n, n_edits):
+    draw, original, staged, stage = random.Random(n), words(150, 7), {}, jaccard.stage
+    texts = [edited(original, n_edits, draw) for _ in range(n)]
+
+    def remember(df, label):
+        staged[label] = stage(df, label)
+        return staged[label]
+
+    with mock.patch.object(jaccard, "stage", remember):
+        found = sorted(similarity_classes(documents(spark, list(map(" ".join, texts)))).collect())
+    shared = shingle_overlaps(texts)
+    linked = 5 * shared >= 4 * (shared.diagonal() + shared.diagonal()[:, None] - shared)
+    assert [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
+    assert staged["suspects"].where("NOT in_crowd").count() < n
+
+
 def test_odd_rows(spark, odd_docs):
     # The second long text differs from the first in its later half only.
     more = [(20, LONG_TEXT + " and more"), (21, LONG_TEXT[:700_000] + prose(90_000)), (22, " ONE\n")]

@@ -2,10 +2,10 @@
 
 1. Equal texts collapse into one node, so a group of copies costs no more than one document.
 2. Nodes that agree in a band of their MinHash signatures meet in a bucket. A bucket beyond one block is cut into
-   tiles of two blocks each, which spread over the cluster and together cover all its pairs. In very large buckets,
-   the pairs of a proven clique are counted and need no tile; see ``cliques``.
+   tiles of two blocks each, which spread over the cluster and together cover all its pairs. A crowd that fills large
+   buckets in many bands is tiled only once, and the pairs of its proven clique need no tile; see ``crowds``.
 3. Each tile compares signatures step by step and drops the pairs whose posterior falls below the tolerance.
-4. Only nodes that are left fetch their text, and their pairs are verified on exact shingle sets.
+4. The nodes that are left fetch their text, or within a crowd its difference, and are verified on exact shingle sets.
 5. A tile reports link counts and a spanning forest instead of pairs. The forests' components are the classes.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tuneprep.llm.cliques import find_cliques
 from tuneprep.llm.components import component_roots
+from tuneprep.llm.crowds import describe_crowds
 from tuneprep.llm.minhash import VALUE_TYPE, Resemblance
 from tuneprep.llm.tables import keyed_texts, with_ids, with_texts, without_texts
 from tuneprep.llm.texts import map_texts
@@ -30,8 +30,8 @@ from tuneprep.runtime import spread, stage
 BLOCK_BYTES = 4 << 20
 MIN_TEXT_BYTES = 4 << 10
 
-# Beyond this many blocks, looking for a clique in a bucket costs less than its tiles would.
-CROWDED_BLOCKS = 4
+# The members of a bucket beyond this share of a block join a crowd.
+CROWDED_SHARE = 0.25
 
 DEFAULT_RESEMBLANCE = Resemblance()
 
@@ -93,18 +93,7 @@ def _classify(texts: DataFrame, resemblance: Resemblance, block_bytes: int) -> D
     )
     # Ids cannot name the nodes, since several texts may share one. Once staged, these numbers stay as they are.
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    memberships = stage(_memberships(nodes, resemblance), "buckets")
-    crowded = memberships.where(F.col("bucket_weight") > CROWDED_BLOCKS * block_bytes)
-    cliques = nodes.selectExpr("node", "node AS clique").limit(0)
-    if not crowded.isEmpty():
-        cliques = find_cliques(crowded, _texts_of(crowded, nodes, rows), resemblance, block_bytes)
-
-    tiles = _tiles(nodes.drop("id", "digest"), memberships.join(cliques, "node", "left"), block_bytes)
-    suspects = stage(_by_tile(tiles, find_suspects, resemblance, tiles.schema), "suspects")
-    fetched = suspects.join(_texts_of(suspects, nodes, rows), "node")
-    verified = _by_tile(fetched, verify_links, resemblance, "node long, root long, links long")
-    links = stage(verified.union(_links_within(nodes.join(cliques, "node"))), "links")
+    links = stage(_links(nodes, rows, resemblance, block_bytes), "links")
 
     members = stage(
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -116,6 +105,30 @@ def _classify(texts: DataFrame, resemblance: Resemblance, block_bytes: int) -> D
     return join_per_key(sketches, classes, "digest").select("key", "id", "root", "class_id", "n_links")
 
 
+def _links(nodes: DataFrame, rows: DataFrame, resemblance: Resemblance, block_bytes: int) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected with and a number of ``links``, which add up to its own."""
+    buckets = stage(_memberships(nodes, resemblance), "buckets")
+    crowded = buckets.where(F.col("bucket_weight") > CROWDED_SHARE * block_bytes)
+    crowds = nodes.selectExpr("node", "weight", "NULL kept", "NULL added", "node crowd", "node clique").limit(0)
+    if not crowded.isEmpty():
+        crowds = describe_crowds(crowded, _texts_of(crowded, nodes, rows), resemblance, block_bytes)
+
+    in_buckets = buckets.join(crowds.select("node", "crowd"), "node", "left")
+    seats = in_buckets.selectExpr("node", "weight", "bucket", "band", "crowd AS side", "false AS in_crowd").union(
+        crowds.selectExpr("node", "weight", "xxhash64(crowd)", "0", "clique", "true")
+    )
+    tiles = _tiles(nodes.drop("id", "digest"), stage(seats, "seats"), block_bytes)
+    suspects = stage(_by_tile(tiles, find_suspects, resemblance, tiles.schema), "suspects")
+
+    strangers = suspects.where("NOT in_crowd")
+    whole = _texts_of(strangers, nodes, rows).selectExpr("node", "CAST(NULL AS array<int>) kept", "array(text) added")
+    fetched = strangers.join(whole, "node").union(
+        suspects.where("in_crowd").join(crowds.select("node", "kept", "added"), "node")
+    )
+    verified = _by_tile(fetched, verify_links, resemblance, "node long, root long, links long")
+    return verified.union(_links_within(nodes.join(crowds.select("node", "clique").dropna(), "node")))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
 
@@ -139,36 +152,32 @@ def _memberships(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     return join_per_key(entries, buckets.where("members > 1").drop("members"), "bucket")
 
 
-def _tiles(nodes: DataFrame, memberships: DataFrame, block_bytes: int) -> DataFrame:
+def _tiles(nodes: DataFrame, seats: DataFrame, block_bytes: int) -> DataFrame:
     """A row for each node and each tile that it takes part in.
 
-    A bucket's largest clique fills its closed blocks and all other members its open ones, which are numbered first.
-    There is a tile for any two blocks of which at least one is open.
+    Members of one ``side`` need not meet in a bucket. Its largest side fills its closed blocks and all other members
+    its open ones, which are numbered first. There is a tile for any two blocks of which at least one is open.
     """
     blocks = (
-        memberships.groupBy("bucket", "clique")
+        seats.groupBy("bucket", "side")
         .agg(F.sum(F.least("weight", F.lit(block_bytes))).alias("weight"))
-        .withColumn("closed", F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+        .withColumn("closed", F.when(F.col("side").isNotNull(), F.struct("weight", "side")))
         .groupBy("bucket")
         .agg(F.sum("weight").alias("weight"), F.max("closed").alias("closed"))
         .selectExpr(
             "bucket",
-            "closed.clique AS largest",
+            "closed.side AS largest",
             f"int(ceil(coalesce(closed.weight, 0) / {block_bytes})) AS n_closed",
             f"int(ceil((weight - coalesce(closed.weight, 0)) / {block_bytes})) AS n_open",
         )
     )
-    place = """struct(bucket, band,
-        if(clique = largest, n_open + pmod(hash(node), n_closed), pmod(hash(node), n_open)) AS block,
-        if(clique = largest, n_open, n_open + n_closed) AS n_others)"""
-    places = (
-        join_per_key(memberships, blocks.where("n_open > 0"), "bucket")
-        .groupBy("node")
-        .agg(F.collect_list(F.expr(place)).alias("places"), F.min(F.coalesce("clique", "node")).alias("clique"))
-    )
+    place = """struct(bucket, band, in_crowd, coalesce(side, node) AS side,
+        if(side = largest, n_open + pmod(hash(node), n_closed), pmod(hash(node), n_open)) AS block,
+        if(side = largest, n_open, n_open + n_closed) AS n_others)"""
+    places = join_per_key(seats, blocks.where("n_open > 0"), "bucket").groupBy("node")
     return (
-        nodes.join(places, "node")
-        .select(*nodes.columns, "clique", F.inline("places"))
+        nodes.join(places.agg(F.collect_list(F.expr(place)).alias("places")), "node")
+        .select(*nodes.columns, F.inline("places"))
         .selectExpr("*", "explode(sequence(0, n_others - 1)) AS other")
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("n_others", "other")

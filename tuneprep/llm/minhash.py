@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from tuneprep.functions.batches import Ragged
-from tuneprep.llm.texts import Coded, distinct, ranges, split_words, windows
+from tuneprep.llm.texts import Coded, ranges, split_words, windows
 from tuneprep.settings import SEED, require_positive
 
 # Two bytes of each minimum are kept. A chance agreement can only send a pair on to the exact check.
@@ -90,7 +90,7 @@ class Resemblance:
 
     def signatures(self, texts: pa.Array) -> pa.Array:
         """Each text's minima under ``n_values`` independent permutations of its shingles' hashes, as bytes."""
-        words = self._words(texts)
+        words = self.words(texts)
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(words.keys.cast(pa.binary()))), np.uint64)
         shingles = windows(words.codes.like(word_hashes[words.codes.values]), self.width, mix)
         hashes, starts = shingles.values.astype(np.uint32), shingles.bounds[:-1]
@@ -99,11 +99,7 @@ class Resemblance:
         minima = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors])
         return pa.array(map(bytes, minima.astype(VALUE_TYPE)), pa.binary())
 
-    def shingle_sets(self, texts: pa.Array) -> Ragged:
-        """Each text's distinct shingles, numbered without hashing. The numbers hold within this call only."""
-        return distinct(windows(self._words(texts).codes, self.width))
-
-    def _words(self, texts: pa.Array) -> Coded:
+    def words(self, texts: pa.Array) -> Coded:
         """The words of each text, filled up to one shingle with empty ones."""
         words = split_words(pc.utf8_lower(texts) if self.fold_case else texts)
         lengths = np.maximum(words.codes.lengths, self.width)

@@ -1,4 +1,4 @@
-"""The work on one tile of the similarity join: the pairs between two bounded blocks of a band's bucket.
+"""The work on one tile of the similarity join: the pairs between two bounded blocks of a bucket or a crowd.
 
 Pairs exist only as index arrays inside a task. What leaves a tile is at most one row for each text in it.
 """
@@ -12,8 +12,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tuneprep.functions.batches import Ragged, as_texts
+from tuneprep.functions.batches import Ragged
 from tuneprep.llm.components import least_connected
+from tuneprep.llm.crowds import restored_sets
 from tuneprep.llm.minhash import VALUE_TYPE, Resemblance, mix
 from tuneprep.llm.texts import SLICE_BYTES, bitsets, ranges, weighted_slices
 
@@ -67,14 +68,14 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _promising_pairs(tiles: pa.Table, resemblance: Resemblance) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs that pass the Bayesian test, unless they are of one clique.
+    """Row numbers of the pairs that pass the Bayesian test, unless they are of one ``side``.
 
-    A pair belongs to the first band that it agrees in, so it is tested in exactly one tile.
+    A pair belongs to its crowd or else to the first band that it agrees in, so it is tested in one tile at most.
     """
     signatures = np.frombuffer(b"".join(tiles["signature"].to_numpy()), VALUE_TYPE).reshape(len(tiles), -1)
     by_band = signatures.reshape(len(tiles), resemblance.bands, -1).T
     band_keys = np.ascontiguousarray(reduce(mix, by_band, np.zeros(by_band.shape[1:], np.uint64)))
-    band, clique = tiles["band"].to_numpy(), tiles["clique"].to_numpy()
+    band, side = tiles["band"].to_numpy(), tiles["side"].to_numpy()
 
     def run_ends(keys: tuple[str, ...]) -> np.ndarray:
         bounds = _run_bounds(tiles, keys)
@@ -90,14 +91,14 @@ def _promising_pairs(tiles: pa.Table, resemblance: Resemblance) -> Iterator[tupl
         for earlier, keys in enumerate(band_keys[: band[part].max()]):
             unseen = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[unseen], right[unseen]
-        unproven = clique[left] != clique[right]
-        yield resemblance.promising(signatures, left[unproven], right[unproven])
+        apart = side[left] != side[right]
+        yield resemblance.promising(signatures, left[apart], right[apart])
 
 
 def _linked_pairs(tiles: pa.Table, resemblance: Resemblance) -> tuple[np.ndarray, np.ndarray]:
     """The promising pairs whose exact Jaccard similarity reaches the threshold."""
     left, right = map(np.concatenate, zip(*_promising_pairs(tiles, resemblance)))
-    sets = resemblance.shingle_sets(as_texts(tiles["text"].combine_chunks()))
+    sets = restored_sets(tiles, resemblance)
     set_bounds, tile_bounds = sets.bounds, _run_bounds(tiles, TILE_KEYS)
 
     shared = np.zeros(len(left), np.int64)

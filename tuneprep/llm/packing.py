@@ -2,8 +2,8 @@
 
 A sequence is limited in three ways at once: tokens, segments and loss-bearing tokens. Rows are dealt into pools of
 a bounded size by a hash of their values, and each pool is packed by one task. That is their only shuffle, and it mixes
-the corpus as a trainer needs anyway. The result does not depend on how the input was partitioned, unless one id is
-repeated so often that its rows would overfill a pool and have to be told apart by their places.
+the corpus as a trainer needs anyway. Copies of a row that would overfill a pool are numbered and dealt on in portions,
+so the result never depends on how the input was partitioned.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tuneprep.functions.batches import Ragged, as_texts
 from tuneprep.llm.subwords import ID_TYPE, CorpusTokenizer
+from tuneprep.llm.tables import number_copies
 from tuneprep.llm.texts import text_slices
 from tuneprep.runtime import broadcast_model, task_count
 from tuneprep.settings import IGNORED_LABEL, MAX_LENGTH, require_positive
@@ -27,6 +28,9 @@ from tuneprep.settings import IGNORED_LABEL, MAX_LENGTH, require_positive
 # What a pool holds on average: enough for over a thousand sequences, so that its last, half-empty one hardly counts.
 POOL_BYTES = 4 << 20
 
+# The copies of one row go to the pools in portions of this share of a pool.
+PORTION_SHARE = 1 / 16
+
 # What a row costs in a pool besides its content. This bounds the number of very short rows there.
 ROW_BYTES = 256
 
@@ -221,11 +225,11 @@ def _by_pool(
     total, repeated = by_id.selectExpr("coalesce(sum(total), 1)", "coalesce(max(repeated), 0)").first()
     n_pools = math.ceil(total / pool_bytes)
 
-    drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
-    if repeated > pool_bytes:
-        # After the sort, a row's place does not depend on the order in which its task received the rows.
-        drawn = drawn.sortWithinPartitions("draw")
-        drawn = drawn.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+    drawn, portion_bytes = rows.withColumn("draw", F.xxhash64(*rows.columns)), PORTION_SHARE * pool_bytes
+    if repeated >= portion_bytes:
+        # A hash skips nulls, so a row's first portion goes where it would without the numbering.
+        portion = F.nullifzero(F.floor(F.col("copy") * weight / portion_bytes))
+        drawn = number_copies(rows).select(*rows.columns, F.xxhash64(*rows.columns, portion).alias("draw"))
     return (
         drawn.withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
         .repartitionById(min(n_pools, task_count(rows)), "pool")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tuneprep.llm.tables import number_copies
 from tuneprep.operators.numbering import number_rows, shuffled
 from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import stage
@@ -154,10 +155,17 @@ def _coordinate(axis: str, low: float | None, high: float | None) -> Column:
 
 
 def _tell_apart(points: DataFrame, max_whole: float) -> DataFrame:
-    """If the rows of one id are too heavy to stay together, make every ``member`` differ by its stored place."""
-    if points.groupBy("member").agg(F.sum("weight").alias("weight")).where(F.col("weight") > max_whole).isEmpty():
+    """Where the rows of one id are too heavy to stay together, make ``member`` differ by their values and copies.
+
+    Each such id outweighs twice ``CUT_SLACK`` of a shard, so their number is bounded by that of the shards.
+    """
+    weights = points.groupBy("member").agg(F.sum("weight").alias("weight"))
+    heavy = F.broadcast(weights.where(F.col("weight") > max_whole).select("member"))
+    if heavy.isEmpty():
         return points
-    return stage(points.withColumn("member", F.xxhash64("member", F.monotonically_increasing_id())), "points")
+    copies = number_copies(points.join(heavy, "member", "left_semi"))
+    apart = copies.withColumn("member", F.xxhash64(F.to_json("row"), "copy")).drop("copy")
+    return stage(points.join(heavy, "member", "left_anti").unionByName(apart), "points")
 
 
 def _gather_groups(points: DataFrame, axes: Sequence[str], max_whole: float) -> DataFrame:

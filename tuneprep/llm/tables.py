@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneprep.runtime import stage, task_count
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
@@ -17,6 +22,15 @@ SCHEMAS = {
 # The most ids or text keys that are sent to every executor, where they take up to about 200 MB.
 MAX_BROADCAST_IDS = 1_000_000
 
+# More keys are sent as a Bloom filter. Its blocks are Spark's bitmaps of 4 KB, and together take 256 MB at most.
+BLOCK_BITS = 1 << 15
+MAX_FILTER_BLOCKS = 1 << 16
+FILTER_BITS_PER_KEY = 16
+MAX_FILTER_PROBES = 4
+
+# The copies of one row are numbered in runs of this length, which spread over all tasks.
+COPIES_PER_RUN = 1 << 12
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table under its declared schema."""
@@ -31,6 +45,14 @@ def add_fields(df: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers the rows that are equal in all columns from 0, however they are partitioned."""
+    runs = rows.groupBy(*rows.columns).agg(F.expr(f"sequence(0, count(*) - 1, {COPIES_PER_RUN})"), F.count("*"))
+    dealt = runs.toDF(*rows.columns, "run", "n_copies").withColumn("run", F.explode("run"))
+    numbers = F.expr(f"explode(sequence(run, least(run + {COPIES_PER_RUN}, n_copies) - 1)) AS copy")
+    return dealt.repartition(task_count(rows)).select(*rows.columns, numbers)
+
+
 def with_ids(docs: DataFrame, id: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in ``ids``, a single column that is cheap to read twice."""
     return _match_keys(docs, docs[id], ids, "left_semi")
@@ -56,8 +78,41 @@ def _text_key(docs: DataFrame, id: str, text: str) -> Column:
 
 
 def _match_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """A list that is counted to be short goes to the texts; a longer one meets them in a shuffle."""
+    """A list that is counted to be short goes to the texts. A longer one meets them in a shuffle.
+
+    Only the rows that pass the list's Bloom filter take part in that shuffle, unless no filter could hold the list.
+    """
     listed = keys.toDF("listed")
-    if listed.count() <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
-    return docs.join(listed, key.eqNullSafe(listed["listed"]), how)
+    n_keys, is_listed = listed.count(), key.eqNullSafe(listed["listed"])
+    if n_keys <= MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(listed), is_listed, how)
+    if n_keys > MAX_FILTER_BLOCKS * BLOCK_BITS:
+        return docs.join(listed, is_listed, how)
+
+    same_type = listed.select(listed["listed"].cast(docs.select(key).dtypes[0][1]))
+    doubtful, unlisted = _split_by_filter(docs, key, same_type, max(n_keys, 1))
+    matched = doubtful.join(listed, is_listed, how)
+    return matched if how == "left_semi" else unlisted.union(matched)
+
+
+def _split_by_filter(docs: DataFrame, key: Column, listed: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed``, and those whose key certainly is not."""
+    n_blocks = min(math.ceil(n_keys * FILTER_BITS_PER_KEY / BLOCK_BITS), MAX_FILTER_BLOCKS)
+    n_probes = min(math.ceil(n_blocks * BLOCK_BITS / n_keys / 2), MAX_FILTER_PROBES)
+
+    def block_of(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), n_blocks)
+
+    def bits_of(value: Column) -> list[Column]:
+        return [F.pmod(F.xxhash64(value, F.lit(probe)), BLOCK_BITS).cast("int") for probe in range(n_probes)]
+
+    entries = listed.select(block_of(listed[0]).alias("block"), F.explode(F.array(bits_of(listed[0]))).alias("bit"))
+    blocks = stage(entries.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap")), "filter")
+    probed = docs.join(F.broadcast(blocks), block_of(key) == blocks["block"], "left")
+
+    def is_set(bit: Column) -> Column:
+        byte = F.ascii(F.decode(F.substring(blocks["bitmap"], F.shiftright(bit, 3) + 1, 1), "ISO-8859-1"))
+        return F.getbit(byte, bit % 8).eqNullSafe(1)
+
+    passes = reduce(and_, map(is_set, bits_of(key)))
+    return probed.where(passes).select(docs["*"]), probed.where(~passes).select(docs["*"])

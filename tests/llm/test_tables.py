@@ -24,7 +24,7 @@ def docs(spark):
     return stage(rows.withColumns({name: F.lit("mine") for name in ("listed", "block", "bitmap")}), "docs")
 
 
-@pytest.mark.parametrize(("filter_blocks", "share"), [(tables.MAX_FILTER_BLOCKS, 0.2), (0, 1.2)], ids=["filter", "none"])
+@pytest.mark.parametrize(("filter_blocks", "share"), [(tables.MAX_FILTER_BLOCKS, 0.2), (0, 1.2)])
 def test_a_list_too_long_to_broadcast_shuffles_little_more_than_its_own_texts(spark, docs, filter_blocks, share):
     is_listed = F.expr("coalesce(doc_id, 0) % 10 = 0")
     keys = stage(tables.keyed_texts(docs.where(is_listed), "doc_id", "text").select("key"), "keys")

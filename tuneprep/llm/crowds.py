@@ -1,8 +1,8 @@
 """Large groups of near copies, described so that each of their texts travels only once.
 
 A *crowd* is the members of large buckets that overlap, and its *centre* the shingles that most of a few witnesses hold.
-Each text is reduced to its exact *difference* from the centre: the ranges of the centre's shingles that it has ``kept``,
-and the passages that it has ``added``. Its whole shingle set can be restored from these few bytes.
+Each text is reduced to its exact *difference* from the centre: the ranges of those shingles that it has ``kept``, and
+the passages that it has ``added``. Its whole shingle set can be restored from these few bytes.
 
 If two texts lack m1 and m2 of the centre's c shingles and have a1 and a2 others, their similarity is at least
 (c - m1 - m2) / (c + a1 + a2). So all texts for which (c - 2m) / (c + 2a) reaches the threshold form a clique, whose
@@ -71,13 +71,14 @@ def differences(block: pa.Table, resemblance: Resemblance) -> pa.Table:
     bound = (size - 2 * (size - shared)) / (size + 2 * (sets.lengths - shared))
 
     firsts, n_kept = _consecutive(held)
+    kept = Ragged(np.column_stack([firsts.values, n_kept]).astype(np.int32).ravel(), 2 * firsts.lengths)
     starts, n_added = _consecutive(window_starts(words.codes, resemblance.width).where(~in_centre[shingles.values]))
     n_words = n_added + resemblance.width - 1
     passages = Ragged(words.keys.take(words.codes.values[ranges(starts.values, n_words)]), n_words)
     described = {
         **{name: block[name] for name in ("node", "weight", "crowd")},
         "near": bound >= resemblance.threshold,
-        "kept": Ragged(np.column_stack([firsts.values, n_kept]).astype(np.int32).ravel(), 2 * firsts.lengths).to_arrow(),
+        "kept": kept.to_arrow(),
         "added": starts.like(pc.binary_join(passages.to_arrow(), " ")).to_arrow(),
     }
     return pa.table(described).filter(~is_witness)

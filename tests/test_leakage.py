@@ -12,7 +12,7 @@ from tests import awkward
 from tests.helpers import executed_plans, session_setting, task_metrics
 from tuneprep.functions.normal_form import normal_form
 from tuneprep.operators import leakage
-from tuneprep.plans import training
+from tuneprep.plans import comparison, training
 from tuneprep.settings import SPLITS
 from tuneprep.sources.tables import SCHEMAS
 
@@ -115,3 +115,27 @@ def test_impossible_settings_are_refused(digests):
         leakage.leaked_ids(digests, "answer")
     with pytest.raises(ValueError, match="precedence"):
         leakage.leaked_ids(digests, precedence=["test", "train", "test"])
+
+
+def test_each_test_pair_is_marked_by_what_the_train_split_holds_of_it(spark, rows):
+    learnt = {(normal(question), normal(answer)) for _, split, question, answer in rows if split == "train"}
+
+    def seen(question, answer):
+        if not question or question not in {asked for asked, _ in learnt}:
+            return "none"
+        return "pair" if answer is not None and (question, answer) in learnt else "question"
+
+    expected = {row[0]: seen(*map(normal, row[2:])) for row in rows if row[1] == "test"}
+    digests = leakage.pair_digests(spark.createDataFrame(rows, SCHEMAS["qa_pairs"]))
+    assert sorted(leakage.exposures(digests).collect()) == sorted(expected.items())
+    assert set(expected.values()) == {"none", "question", "pair"}
+
+
+def test_a_run_that_only_recites_its_training_data_is_shown_up(spark, folder_with):
+    recited, other = "take one pill a day", "drink water and rest well"
+    train = [(1, "train", "Dose?", recited), (2, "train", "Cold?", recited)]
+    test = [(3, "test", "dose? ", recited), (4, "test", "cold?", other), (5, "test", "Fever?", other)]
+    answers = [(n, 1, n, recited, awkward.minute(n)) for n in (3, 4, 5)]
+    scores = comparison.scores_by_leakage(spark, folder_with(qa_pairs=train + test, run_predictions=answers))
+    found = sorted(scores.select("seen", "n_pairs", "bleu", "rougeL").collect())
+    assert found == [("none", 1, 0, 0), ("pair", 1, 1, 1), ("question", 1, 0, 0)]

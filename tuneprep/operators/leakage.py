@@ -78,6 +78,22 @@ def without_leaks(pairs: DataFrame, match: Match = "question", precedence: Seque
     return pairs.join(broadcast_if_small(leaked), "example_id", "left_anti")
 
 
+def exposures(digests: DataFrame, held_out: str = TEST, learnt_from: Sequence[str] = (TRAIN,)) -> DataFrame:
+    """Each ``example_id`` of a held-out split, with how much of it a model has ``seen``: pair, question or none."""
+    own, learnt = select_split(digests, held_out), select_split(digests, *learnt_from)
+    marked = own
+    for match in ("pair", "question"):
+        shared = own.select(match).dropna().distinct().intersect(learnt.select(match).distinct())
+        marked = join_per_key(marked, shared.withColumn(f"seen_{match}", F.lit(match)), match, "left")
+    return marked.selectExpr("example_id", "coalesce(seen_pair, seen_question, 'none') AS seen")
+
+
+def with_exposure(gold: DataFrame, digests: DataFrame, learnt_from: Sequence[str] = (TRAIN,)) -> DataFrame:
+    """Add ``seen`` to the test pairs. Their texts are shuffled for it only if the leaks are too many to send."""
+    leaked = stage(exposures(digests, TEST, learnt_from).where("seen != 'none'"), "exposures")
+    return gold.join(broadcast_if_small(leaked), "example_id", "left").fillna("none", ["seen"])
+
+
 def _elsewhere(digests: DataFrame, digest: str) -> DataFrame:
     """Per shared digest and split: ``n_elsewhere`` rows of other splits have it, and ``first`` has the lowest id."""
     per_split = digests.dropna(subset=digest).groupBy(digest, "split").agg(

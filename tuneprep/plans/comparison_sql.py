@@ -1,6 +1,6 @@
 """In DuckDB's SQL, those results of the comparison plans that involve no resampling."""
 
-from tuneprep.plans.dataset_sql import FIRST_TEST_PAIRS, TEST_PAIRS
+from tuneprep.plans.dataset_sql import FIRST_TEST_PAIRS, TEST_EXPOSURES, TEST_PAIRS
 from tuneprep.plans.runs_sql import CHECKPOINT_LOSSES
 from tuneprep.plans.scoring_sql import (
     ALIGNED_PREDICTIONS,
@@ -26,20 +26,65 @@ FROM answered a JOIN answered b ON a.example_id = b.example_id AND a.run_id < b.
 GROUP BY ALL
 """
 
-SCORES_BY_LENGTH = f"""
-WITH pairs AS ({ALIGNED_PREDICTIONS}), sizes AS (
-    SELECT example_id, count(*) AS n_tokens
-    FROM ({tokens_of(f"SELECT example_id, output AS text FROM ({TEST_PAIRS})", "example_id")})
-    GROUP BY example_id
-)
-SELECT run_id,
+_BANDS = f"""
+SELECT example_id,
        CASE WHEN n_tokens > 256 THEN 'over_limit' WHEN n_tokens > 128 THEN 'long'
-            WHEN n_tokens > 64 THEN 'medium' ELSE 'short' END AS band,
-       count(*) AS n_pairs, {LEXICAL_METRICS}
-FROM {LEXICAL_PAIRS} LEFT JOIN sizes USING (example_id)
+            WHEN n_tokens > 64 THEN 'medium' ELSE 'short' END AS band
+FROM ({TEST_PAIRS})
+LEFT JOIN (SELECT example_id, count(*) AS n_tokens
+           FROM ({tokens_of(f"SELECT example_id, output AS text FROM ({TEST_PAIRS})", "example_id")})
+           GROUP BY example_id) USING (example_id)
+"""
+
+SCORES_BY_LENGTH = f"""
+WITH pairs AS ({ALIGNED_PREDICTIONS})
+SELECT run_id, band, count(*) AS n_pairs, {LEXICAL_METRICS}
+FROM {LEXICAL_PAIRS} JOIN ({_BANDS}) USING (example_id)
 GROUP BY run_id, band
 """
 
+SCORES_BY_EXPOSURE = f"""
+WITH exposures AS ({TEST_EXPOSURES}), pairs AS ({ALIGNED_PREDICTIONS})
+SELECT run_id, seen, count(*) AS n_pairs, {LEXICAL_METRICS}
+FROM {LEXICAL_PAIRS} JOIN exposures USING (example_id)
+GROUP BY run_id, seen
+"""
+
+# The standard normal probability below z: a power series near the middle and a continued fraction in the tails.
+_NORMAL_BELOW = """
+if(abs(z) < 3, 0.5, (z > 0)::INT) + exp(-z * z / 2) / sqrt(2 * pi()) * if(
+    abs(z) < 3,
+    z * list_reduce(range(100, 0, -1)::DOUBLE[], lambda rest, k: 1 + rest * z * z / (2 * k + 1)),
+    -sign(z) / list_reduce(range(300, 0, -1)::DOUBLE[], lambda rest, k: abs(z) + k / rest))
+"""
+
+TESTED_SLICES = rf"""
+WITH scored AS (
+    SELECT run_id, f1, band, regexp_extract(instruction, '\p{{L}}+') AS first_word,
+           if(regexp_matches(reference, '[0-9]'), 'yes', 'no') AS has_digit,
+           if(contains(reference, chr(10)), 'yes', 'no') AS multiline
+    FROM ({_ANSWERED}) JOIN qa_pairs USING (example_id) JOIN ({_BANDS}) USING (example_id)
+), slices AS (
+    SELECT run_id, band, first_word, has_digit, multiline, count(*) AS n_pairs, avg(f1) AS rougeL
+    FROM scored
+    GROUP BY run_id, CUBE (band, first_word, has_digit, multiline)
+), standardised AS (
+    SELECT slices.*, CASE WHEN n_pairs < n AND varies
+                     THEN (rougeL - m) / (s * sqrt((n - n_pairs) / (n_pairs * (n - 1)))) END AS z
+    FROM slices JOIN (SELECT run_id, count(*) AS n, avg(f1) AS m, stddev_pop(f1) AS s, min(f1) < max(f1) AS varies
+                      FROM scored GROUP BY run_id) USING (run_id)
+    WHERE n_pairs >= 5 AND 100 * n_pairs >= n
+), ranked AS (
+    SELECT *, p_value <= 0.05::DOUBLE * row_number() OVER (run ORDER BY p_value) / count(*) OVER run AS passes
+    FROM (SELECT *, if(z IS NULL, 1, greatest({_NORMAL_BELOW}, 1e-100)) AS p_value FROM standardised)
+    WINDOW run AS (PARTITION BY run_id)
+)
+SELECT run_id, coalesce(band, '*') AS band, coalesce(first_word, '*') AS first_word,
+       coalesce(has_digit, '*') AS has_digit, coalesce(multiline, '*') AS multiline, n_pairs, rougeL, p_value,
+       bool_or(passes) OVER (PARTITION BY run_id ORDER BY p_value DESC) AS is_weak
+FROM ranked
+"""
+
 WEAKEST_ANSWERS = f"""
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY f1, example_id)::INT AS place, example_id,
        f1 AS rougeL, instruction, reference, prediction

@@ -85,6 +85,16 @@ FROM pairs a LEFT JOIN pairs b ON a.question = b.question AND a.split <> b.split
 GROUP BY a.example_id, a.split
 """
 
+TEST_EXPOSURES = f"""
+WITH pairs AS ({_NORMAL_PAIRS})
+SELECT a.example_id,
+       CASE WHEN bool_or(a.answer = b.answer) THEN 'pair' WHEN count(b.example_id) > 0 THEN 'question'
+            ELSE 'none' END AS seen
+FROM pairs a LEFT JOIN pairs b ON a.question = b.question AND b.split = 'train'
+WHERE a.split = 'test'
+GROUP BY a.example_id
+"""
+
 UNLEAKED_IDS = f"""
 WITH pairs AS (SELECT *, list_position(['test', 'validation', 'train'], split) AS place FROM ({_NORMAL_PAIRS}))
 SELECT example_id, split

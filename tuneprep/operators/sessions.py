@@ -46,6 +46,30 @@ def merge_stretches(parts: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataF
     return sessions.withColumn("stall_seconds", seconds_between(previous_end, "started_at"))
 
 
+def stalls(sessions: DataFrame, runs: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFrame:
+    """One row per stall: when it began and ended, the step reached before it, and the ``steps_redone`` after it.
+
+    A run that is short of its ``planned_steps``, and whose last session lies more than the gap behind the newest record
+    of any run, is still stalled. That stall has no ``resumed_at``, and its seconds count up to the newest record.
+    """
+    sessions, in_order = materialize(sessions), Window.partitionBy("run_id").orderBy("started_at")
+    newest = F.lit(sessions.agg(F.max(micros("ended_at"))).first()[0]).cast("long")
+    pauses = sessions.select(
+        "run_id",
+        F.col("ended_at").alias("stalled_at"),
+        F.lead("started_at").over(in_order).alias("resumed_at"),
+        F.col("max_step").alias("last_step"),
+        F.lead("min_step").over(in_order).alias("resumed_step"),
+    )
+    resumed, silence = F.col("resumed_at").isNotNull(), F.coalesce(micros("resumed_at"), newest) - micros("stalled_at")
+    redone = F.when(resumed, F.expr("greatest(1L + last_step - resumed_step, 0)"))
+    return (
+        pauses.join(runs.select("run_id", "planned_steps"), "run_id", "left")
+        .where(resumed | (F.expr("last_step < planned_steps") & (silence > _gap_micros(gap_minutes))))
+        .select(*pauses.columns, (silence / MICROS_PER_SECOND).alias("stall_seconds"), redone.alias("steps_redone"))
+    )
+
+
 def session_throughput(records: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFrame:
     """Each session with the ``n_tokens``, ``mean_loss`` and ``tokens_per_second`` of its usable train records.
 

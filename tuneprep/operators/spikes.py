@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneprep.functions.numbers import previous_multiple
+from tuneprep.functions.sql import named
 from tuneprep.operators.dataset import select_split
 from tuneprep.operators.losses import current_records, is_usable, loss_figures
 from tuneprep.runtime import broadcast_if_small, stage, task_count
@@ -98,6 +99,19 @@ def loss_spikes(records: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> Dat
     )
 
 
+def blamed_examples(spikes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each example behind any row of ``loss_spikes``, with its texts, to decide whether it should leave the dataset.
+
+    One that trips up several runs is more likely at fault than one that met a single diverging run. ``worst_excess``
+    is the most by which its loss exceeded the recent median. The texts of an example that is not in ``pairs`` are null.
+    """
+    per_run = spikes.groupBy("example_id", "run_id").agg(*named(n="count(*)", excess="max(example_loss - median_loss)"))
+    blamed = per_run.groupBy("example_id").agg(*named(n_spikes="sum(n)", n_runs="count(*)", worst_excess="max(excess)"))
+    blamed = stage(blamed, "blamed")
+    texts = pairs.join(broadcast_if_small(blamed.select("example_id")), "example_id", "left_semi")
+    return blamed.join(texts.select("example_id", "instruction", "output"), "example_id", "left")
+
+
 def _with_median(df: DataFrame, values: str, name: str) -> DataFrame:
     """Add a list's median, and the list in order as ``_sorted``. The generator keeps filters from sorting it anew."""
     ordered = df.withColumn("_sorted", F.expr(f"explode(array(sort_array({values})))"))

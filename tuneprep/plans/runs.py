@@ -37,6 +37,11 @@ def loss_spikes(spark: SparkSession, data_dir: str, rule: spikes.SpikeRule = spi
     return spikes.loss_spikes(Inputs(spark, data_dir).table("loss_records"), rule)
 
 
+def spike_examples(spark: SparkSession, data_dir: str, rule: spikes.SpikeRule = spikes.DEFAULT_SPIKE_RULE) -> DataFrame:
+    """List the pairs behind loss spikes with their texts, and in how many spikes and runs each took part."""
+    return spikes.blamed_examples(loss_spikes(spark, data_dir, rule), Inputs(spark, data_dir).table("qa_pairs"))
+
+
 def prediction_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every saved prediction to its run's newest checkpoint at that time, with that checkpoint's loss."""
     inputs = Inputs(spark, data_dir)
@@ -48,6 +53,12 @@ def training_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = s
     return sessions.training_sessions(Inputs(spark, data_dir).table("loss_records"), gap_minutes)
 
 
+def training_stalls(spark: SparkSession, data_dir: str, gap_minutes: float = sessions.GAP_MINUTES) -> DataFrame:
+    """List every stall with the time and the steps that it cost, and the unfinished runs that are still silent."""
+    runs = Inputs(spark, data_dir).table("training_runs")
+    return sessions.stalls(training_sessions(spark, data_dir, gap_minutes), runs, gap_minutes)
+
+
 def session_throughput(spark: SparkSession, data_dir: str, gap_minutes: float = sessions.GAP_MINUTES) -> DataFrame:
     """Give each session its tokens, loss and speed, to see whether a run came back from a stall slower or worse."""
     return sessions.session_throughput(Inputs(spark, data_dir).table("loss_records"), gap_minutes)

@@ -100,3 +100,23 @@ FROM (SELECT s.*, coalesce(sum(r.n_tokens), 0)::BIGINT AS n_tokens, sum(loss_sum
              ON r.run_id = s.run_id AND logged_at BETWEEN started_at AND ended_at
       GROUP BY ALL)
 """
+
+STALLS = f"""
+WITH pauses AS (
+    SELECT run_id, ended_at AS stalled_at, lead(started_at) OVER run AS resumed_at, max_step AS last_step,
+           lead(min_step) OVER run AS resumed_step,
+           (epoch_us(coalesce(resumed_at, max(ended_at) OVER ())) - epoch_us(ended_at)) / 1e6 AS stall_seconds
+    FROM ({SESSIONS})
+    WINDOW run AS (PARTITION BY run_id ORDER BY started_at)
+)
+SELECT pauses.*, if(resumed_at IS NULL, NULL, greatest(last_step::BIGINT + 1 - resumed_step, 0)) AS steps_redone
+FROM pauses LEFT JOIN training_runs USING (run_id)
+WHERE resumed_at IS NOT NULL OR last_step < planned_steps AND stall_seconds > 600
+"""
+
+EXAMPLES_BEHIND_SPIKES = f"""
+SELECT example_id, count(*) AS n_spikes, count(DISTINCT run_id) AS n_runs,
+       max(example_loss - median_loss) AS worst_excess, instruction, output
+FROM ({LOSS_SPIKES}) LEFT JOIN qa_pairs USING (example_id)
+GROUP BY ALL
+"""

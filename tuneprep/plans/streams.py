@@ -15,7 +15,7 @@ from tuneprep.jobs.monitor import COUNTED_RECORDS, CURVE, CURVE_RECORDS, PROGRES
 from tuneprep.jobs.scores import PAIR_SCORES, PAIR_TERMS, SCORECARDS
 from tuneprep.operators.metrics import ROUGE_METRICS
 from tuneprep.operators.relational import content_digest
-from tuneprep.operators.sessions import GAP_MINUTES
+from tuneprep.operators.sessions import GAP_MINUTES, stalls
 from tuneprep.plans.inputs import Inputs
 from tuneprep.settings import SYSTEM_PROMPT
 from tuneprep.sources.store import Store
@@ -118,6 +118,12 @@ def stream_training_sessions(
     return sessions.stored_sessions(store)
 
 
+def live_stalls(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """List the past and ongoing stalls as ``stream_training_sessions`` knows them now, without reading the log."""
+    store, runs = Store(spark, output), Inputs(spark, data_dir).table("training_runs")
+    return stalls(sessions.stored_sessions(store), runs, float(store.claimed("gap") or GAP_MINUTES))
+
+
 def late_session_records(spark: SparkSession, output: str) -> DataFrame:
     """List the records that reached ``stream_training_sessions`` late. All of them are counted in its sessions."""
     return sessions.late_records(Store(spark, output))

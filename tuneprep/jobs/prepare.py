@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tuneprep.jobs.ingest import BAD_LINES, checked_lines, quarantine
 from tuneprep.models.tokenizers import Tokenizer
+from tuneprep.operators.cutting import split_long_pairs
 from tuneprep.operators.dataset import complete_pairs, gold_pairs, is_complete, select_split
 from tuneprep.operators.lines import OK
 from tuneprep.operators.ordering import assign_batches, epoch_order, rows_after_checkpoint
-from tuneprep.operators.packing import pack_shuffled, pack_summary, unpack
+from tuneprep.operators.packing import pack_best_fit, pack_shuffled, pack_summary, shuffle_packs, unpack
 from tuneprep.operators.relational import union_all
 from tuneprep.operators.tokens import training_examples
-from tuneprep.runtime import spread, stage, task_count
+from tuneprep.runtime import broadcast_if_small, spread, stage, task_count
 from tuneprep.settings import (
     DEFAULT_SCHEDULE,
     DEFAULT_TEMPLATE,
@@ -68,18 +69,51 @@ def prepare_training_set(
     """
     require_columns(pairs, SCHEMAS["qa_pairs"], "the table of pairs")
     pairs = select_split(pairs, TRAIN, VALIDATION)
-    reason = F.when(F.col("instruction").isNull(), "null_instruction").otherwise("null_output")
     usable = spread(complete_pairs(pairs), "example_id")
     examples = training_examples(usable, tokenizer, system_prompt, template, max_length)
     packs = pack_shuffled(examples, max_length, packing, seed)
 
     with store.commit(replace=True, note=tokenizer.fingerprint) as commit:
-        commit.write(INCOMPLETE_PAIRS, pairs.where(~is_complete()).withColumn("reason", reason).hint("rebalance"))
+        commit.write(INCOMPLETE_PAIRS, _incomplete(pairs).hint("rebalance"))
         write_chat_format(commit, system_prompt, template)
         table = _write_packs(packs, commit, max_length, file_format)
     return store.read(table)
 
 
+def prepare_uncut_training_set(
+    pairs: DataFrame,
+    tokenizer: Tokenizer,
+    store: Store,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    max_length: int = MAX_LENGTH,
+    seed: int = SEED,
+) -> DataFrame:
+    """Like ``prepare_training_set``, but an overlong answer is divided at sentence ends and loses no token.
+
+    Each piece is packed behind its question, under the pair's id. A pair whose question alone fills a row joins the
+    ``INCOMPLETE_PAIRS`` with the reason ``no_room``.
+    """
+    require_columns(pairs, SCHEMAS["qa_pairs"], "the table of pairs")
+    pairs = select_split(pairs, TRAIN, VALIDATION)
+    usable = spread(complete_pairs(pairs), "example_id")
+    pieces = stage(split_long_pairs(usable, tokenizer, system_prompt, template, max_length), "pieces")
+    packs = stage(pack_best_fit(pieces.where("status != 'no_room'"), max_length), "packs")
+    unfit = broadcast_if_small(pieces.where("status = 'no_room'").selectExpr("example_id", "status AS reason"))
+    set_aside = union_all([_incomplete(pairs), pairs.drop("reason").join(unfit, "example_id")])
+
+    with store.commit(replace=True, note=tokenizer.fingerprint) as commit:
+        commit.write(INCOMPLETE_PAIRS, set_aside.hint("rebalance"))
+        write_chat_format(commit, system_prompt, template)
+        table = _write_packs(shuffle_packs(packs, seed), commit, max_length)
+    return store.read(table)
+
+
+def _incomplete(pairs: DataFrame) -> DataFrame:
+    reason = F.when(F.col("instruction").isNull(), "null_instruction").otherwise("null_output")
+    return pairs.where(~is_complete()).withColumn("reason", reason)
+
+
 def prepare_from_lines(
     lines: DataFrame,
     tokenizer: Tokenizer,

@@ -67,18 +67,20 @@ def pack_shuffled(
 def pack_best_fit(examples: DataFrame, max_length: int = MAX_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Whole examples in nearly the fewest packs: those of ``pack_layout``, filled with their tokens.
 
-    The tokens are shuffled once, to their bucket, and the packs are laid out and filled right there.
+    The tokens are shuffled once, to their bucket, and the packs are laid out and filled right there. Several rows may
+    have one ``example_id`` if a ``piece_no`` tells them apart.
     """
+    keys = [name for name in ("example_id", "piece_no") if name in examples.columns]
 
     def fill_bucket(bucket: pa.Table) -> pa.Table:
-        members, packs = _lay_out(bucket, max_length)
+        members, packs = _lay_out(bucket.sort_by("piece_no") if "piece_no" in keys else bucket, max_length)
         lengths = Ragged(members["length"].to_numpy(), packs["example_ids"].value_lengths().to_numpy())
         ids, labels = (Ragged.from_arrow(members[name].combine_chunks()) for name in ("input_ids", "labels"))
         per_token = {"input_ids": ids.values, "labels": labels.values, "position_ids": ids.places.astype(np.int32)}
         joined = {name: Ragged(values, lengths.sums()).to_arrow() for name, values in per_token.items()}
         return pa.table({**packs, "seq_lengths": lengths.to_arrow(), **joined})
 
-    rows = examples.select("split", "example_id", "input_ids", "labels", F.array_size("input_ids").alias("length"))
+    rows = examples.select("split", *keys, "input_ids", "labels", F.array_size("input_ids").alias("length"))
     return _buckets(rows, bucket_rows).applyInArrow(fill_bucket, PACK_SCHEMA)
 
 

@@ -27,6 +27,8 @@ from tuneprep.settings import (
 )
 from tuneprep.sources.store import Store
 
+_PLACED_EXAMPLE = ("example_id", "split", "pack_position", "pack_offset", "input_ids", "labels", "position_ids")
+
 
 def prepare_training_set(
     spark: SparkSession,
@@ -48,9 +50,23 @@ def prepare_training_set(
     if drop_leaks:
         pairs = leakage.without_leaks(pairs)
     packs = prepare.prepare_training_set(pairs, inputs.tokenizer(), store, system_prompt, form, max_length, seed=seed)
-    return packing.unpack(packs).select(
-        "example_id", "split", "pack_position", "pack_offset", "input_ids", "labels", "position_ids"
-    )
+    return packing.unpack(packs).select(*_PLACED_EXAMPLE)
+
+
+def prepare_uncut_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_length: int = MAX_LENGTH,
+    seed: int = SEED,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str | None = None,
+) -> DataFrame:
+    """Write a training set in which long answers are divided instead of capped, and show where each piece went."""
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "training-set")
+    form = system_prompt, inputs.template(template), max_length
+    packs = prepare.prepare_uncut_training_set(inputs.table("qa_pairs"), inputs.tokenizer(), store, *form, seed)
+    return packing.unpack(packs).select(*_PLACED_EXAMPLE)
 
 
 def prepare_from_dataset_files(

@@ -11,7 +11,7 @@ from tuneprep.llm.minhash import Resemblance
 def test_help(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([name, "--help"], [plans])
-    assert "data_dir" in capsys.readouterr().out
+    assert ("crawl_dir" if name == "crawl_derivatives" else "data_dir") in capsys.readouterr().out
 
 
 def test_options_fill_the_settings():

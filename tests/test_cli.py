@@ -25,6 +25,7 @@ def test_options_fill_settings_objects():
         "system_prompt": None,
         "template": None,
         "adapter_dir": None,
+        "training_set": None,
     }
 
 

@@ -17,7 +17,6 @@ from tuneprep.functions.batches import as_texts
 from tuneprep.llm.components import component_roots
 from tuneprep.llm.path_trees import PathTrees
 from tuneprep.llm.texts import bitsets
-from tuneprep.operators.ordering import first_rows
 from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import stage
 
@@ -39,19 +38,25 @@ def confirmed_links(families: DataFrame, texts: DataFrame, trees: PathTrees, blo
         return _settle(texts.withColumns({"root": F.col("member"), "side": F.col("member")}), ["family"], trees)
 
     texts = stage(join_per_key(texts, sizes, "family"), "family-texts")
-    drawn = join_per_key(families, large, "family").withColumn("draw", F.xxhash64("member"))
-    chosen = first_rows(drawn, "family", ["draw", "member"], WITNESSES, "rank")
-    witnesses = chosen.where(f"rank = 1 OR rank * weight <= {block_bytes}").selectExpr("member", "true AS witness")
+    witnesses = _witnesses(families, block_bytes).join(large, "family").selectExpr("member", "true AS witness")
     own_blocks = "explode(if(witness, sequence(0, n_blocks - 1), array(pmod(hash(member), n_blocks)))) AS block"
     blocks = texts.join(witnesses, "member", "left").selectExpr("*", "member AS root", "member AS side", own_blocks)
     known = component_roots(_settle(blocks, ["family", "block"], trees)).toDF("member", "root")
 
-    rooted = drawn.join(known, "member", "left").withColumn("root", F.coalesce("root", "member"))
+    unsettled = join_per_key(families, large, "family")
+    rooted = unsettled.join(known, "member", "left").withColumn("root", F.coalesce("root", "member"))
     places = _tiles(stage(rooted.select("member", "family", "weight", "root"), "family-parts"), block_bytes)
     tiles = texts.where("n_blocks > 1").join(places, "member").select("*", F.inline("tiles"))
     return component_roots(known.union(_settle(tiles, ["family", "low", "high"], trees))).toDF("member", "root")
 
 
+def _witnesses(families: DataFrame, block_bytes: int) -> DataFrame:
+    """One ``member`` of each of a few lots of each ``family``. Of long texts, only the first lots give one."""
+    lots = families.groupBy("family", F.pmod(F.xxhash64("member"), WITNESSES).alias("lot"))
+    drawn = lots.agg(F.min("member").alias("member"), F.min_by("weight", "member").alias("weight"))
+    return drawn.where(F.col("lot") * F.col("weight") < block_bytes)
+
+
 def _n_blocks(condition: str, block_bytes: int) -> Column:
     return F.expr(f"int(ceil(sum(if({condition}, least(weight, {block_bytes}), 0)) / {block_bytes}))")
 
@@ -64,7 +69,8 @@ def _tiles(rooted: DataFrame, block_bytes: int) -> DataFrame:
     """
     parts = rooted.groupBy("family", "root").agg(F.sum("weight").alias("weight"))
     largest = parts.groupBy("family").agg(F.max_by("root", F.struct("weight", "root")).alias("largest"))
-    sided = join_per_key(rooted, largest, "family").withColumn("closed", F.expr("root = largest"))
+    # Unstaged, the next steps would keep this join's partitioning, and so a whole family in one task.
+    sided = stage(join_per_key(rooted, largest, "family").withColumn("closed", F.expr("root = largest")), "sides")
     counts = sided.groupBy("family").agg(
         _n_blocks("closed", block_bytes).alias("n_closed"), _n_blocks("NOT closed", block_bytes).alias("n_open")
     )

@@ -8,7 +8,7 @@ holds most of the rows is still divided over all tasks.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -96,12 +96,21 @@ def total_before(df: DataFrame, name: str, weight: Column, order: Order, by: Seq
     The result's partitions follow the order, so it can be written in order without another shuffle. The
     columns behind ``weight``, ``order`` and ``by`` are read twice; materialize them first if they are costly.
     """
-    rows = df.withColumns({"_range": order.range_no, "_weight": weight.cast("long"), "_is_row": F.lit(True)})
-    range_totals = rows.groupBy(*by, "_range").agg(*named(_weight="sum(_weight)", _is_row="NOT bool_and(_is_row)"))
+    return totals_before(df, {name: weight}, order, by)
+
+
+def totals_before(df: DataFrame, weights: Mapping[str, Column], order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """``total_before`` for several named weights, in the same shuffle."""
+    own = {f"_weight{number}": weight.cast("long") for number, weight in enumerate(weights.values())}
+    rows = df.withColumns({"_range": order.range_no, **own, "_is_row": F.lit(True)})
+    sums = named(**{weight: f"sum({weight})" for weight in own}, _is_row="NOT bool_and(_is_row)")
+    range_totals = rows.groupBy(*by, "_range").agg(*sums)
 
     # This window sees one total per range and no rows of the table, so it is small even without groups.
     earlier_ranges = Window.partitionBy(*by, "_is_row").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = range_totals.withColumn("_weight", F.coalesce(F.sum("_weight").over(earlier_ranges), F.lit(0)))
+    carried_in = range_totals.withColumns(
+        {weight: F.coalesce(F.sum(weight).over(earlier_ranges), F.lit(0)) for weight in own}
+    )
     earlier_rows = (
         Window.partitionBy(*by, "_range")
         .orderBy("_is_row", *order.keys)
@@ -110,9 +119,9 @@ def total_before(df: DataFrame, name: str, weight: Column, order: Order, by: Seq
     return (
         rows.unionByName(carried_in, allowMissingColumns=True)
         .repartitionById(order.n_ranges, "_range")
-        .withColumn(name, F.sum("_weight").over(earlier_rows))
+        .withColumns({name: F.sum(weight).over(earlier_rows) for name, weight in zip(weights, own)})
         .where("_is_row")
-        .drop("_range", "_weight", "_is_row")
+        .drop("_range", *own, "_is_row")
     )
 
 

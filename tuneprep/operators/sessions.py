@@ -10,6 +10,7 @@ from tuneprep.functions.sql import named
 from tuneprep.functions.times import MICROS_PER_SECOND, event_time, micros, seconds_between
 from tuneprep.operators.dataset import select_split
 from tuneprep.operators.losses import loss_figures
+from tuneprep.operators.overlaps import overlap_totals
 from tuneprep.operators.time_joins import interval_join
 from tuneprep.runtime import materialize, stage
 from tuneprep.settings import TRAIN, require_positive
@@ -70,6 +71,29 @@ def stalls(sessions: DataFrame, runs: DataFrame, gap_minutes: float = GAP_MINUTE
     )
 
 
+def shared_stalls(sessions: DataFrame, runs: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFrame:
+    """Each of the ``stalls`` with what the other runs did meanwhile, to tell an outage from a run's own trouble.
+
+    ``other_sessions`` and ``other_stalls`` count those that overlap it. ``runs_working`` and ``runs_stalled`` are the
+    mean numbers of other runs in either state during it. It is an ``outage`` if on average at least one other run was
+    stalled, and more were stalled than working. A stall that still goes on counts up to the newest record.
+    """
+    sessions = materialize(sessions)
+    newest = sessions.agg(F.max("ended_at").cast("string")).first()[0]
+    until = F.coalesce("resumed_at", F.lit(newest).cast("timestamp_ntz"))
+    pauses, pause = materialize(stalls(sessions, runs, gap_minutes).withColumn("until", until)), ("stalled_at", "until")
+    # Of its own run, no session overlaps a stall, and no stall but itself.
+    compared = overlap_totals(pauses, sessions, pause, ("started_at", "ended_at"), names=("other_sessions", "working"))
+    compared = overlap_totals(compared, pauses, pause, pause, names=("n_stalls", "stalled"))
+    figures = named(
+        other_stalls="n_stalls - 1",
+        runs_working="working / stall_seconds",
+        runs_stalled="stalled / stall_seconds - 1",
+    )
+    report = compared.select("run_id", "stalled_at", "resumed_at", "stall_seconds", "other_sessions", *figures)
+    return report.withColumn("outage", F.expr("runs_stalled >= 1 AND runs_stalled > runs_working"))
+
+
 def session_throughput(records: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFrame:
     """Each session with the ``n_tokens``, ``mean_loss`` and ``tokens_per_second`` of its usable train records.
 

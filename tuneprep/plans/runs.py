@@ -59,6 +59,12 @@ def training_stalls(spark: SparkSession, data_dir: str, gap_minutes: float = ses
     return sessions.stalls(training_sessions(spark, data_dir, gap_minutes), runs, gap_minutes)
 
 
+def shared_stalls(spark: SparkSession, data_dir: str, gap_minutes: float = sessions.GAP_MINUTES) -> DataFrame:
+    """Show for every stall how many other runs worked or stalled meanwhile, to tell outages from a run's own faults."""
+    runs = Inputs(spark, data_dir).table("training_runs")
+    return sessions.shared_stalls(training_sessions(spark, data_dir, gap_minutes), runs, gap_minutes)
+
+
 def session_throughput(spark: SparkSession, data_dir: str, gap_minutes: float = sessions.GAP_MINUTES) -> DataFrame:
     """Give each session its tokens, loss and speed, to see whether a run came back from a stall slower or worse."""
     return sessions.session_throughput(Inputs(spark, data_dir).table("loss_records"), gap_minutes)

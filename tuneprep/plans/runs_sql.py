@@ -114,6 +114,25 @@ FROM pauses LEFT JOIN training_runs USING (run_id)
 WHERE resumed_at IS NOT NULL OR last_step < planned_steps AND stall_seconds > 600
 """
 
+STALLS_BESIDE_OTHER_RUNS = f"""
+WITH sessions AS ({SESSIONS}), pauses AS (
+    SELECT *, coalesce(resumed_at, (SELECT max(ended_at) FROM sessions)) AS until FROM ({STALLS})
+), states AS (
+    SELECT run_id, started_at, ended_at, true AS working FROM sessions
+    UNION ALL SELECT run_id, stalled_at, until, false FROM pauses
+), met AS (
+    SELECT p.*, working, epoch_us(least(until, ended_at)) - epoch_us(greatest(stalled_at, started_at)) AS micros
+    FROM pauses p LEFT JOIN states s ON s.run_id <> p.run_id AND started_at < until AND ended_at > stalled_at
+)
+SELECT run_id, stalled_at, resumed_at, stall_seconds, count(*) FILTER (working) AS other_sessions,
+       count(*) FILTER (NOT working) AS other_stalls,
+       sum(if(working, micros, 0)) / 1e6 / stall_seconds AS runs_working,
+       sum(if(NOT working, micros, 0)) / 1e6 / stall_seconds AS runs_stalled,
+       runs_stalled >= 1 AND runs_stalled > runs_working AS outage
+FROM met
+GROUP BY run_id, stalled_at, resumed_at, stall_seconds
+"""
+
 EXAMPLES_BEHIND_SPIKES = f"""
 SELECT example_id, count(*) AS n_spikes, count(DISTINCT run_id) AS n_runs,
        max(example_loss - median_loss) AS worst_excess, instruction, output

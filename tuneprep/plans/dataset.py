@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneprep.jobs import ingest
-from tuneprep.operators import conversations, dataset, leakage, ordering
+from tuneprep.jobs import ingest, merge
+from tuneprep.operators import conversations, dataset, leakage, ordering, resplitting
 from tuneprep.operators.chat import render_training_text, training_messages
 from tuneprep.plans.inputs import Inputs, output_store
 from tuneprep.settings import ASSISTANT, DEFAULT_TEMPLATE, EVALUATION_SIZE, SPLITS, SYSTEM, SYSTEM_PROMPT, TEST, USER
@@ -68,6 +68,38 @@ def clean_splits(
     return leakage.clean_ids(digests, match, precedence)
 
 
+def split_by_question(
+    spark: SparkSession,
+    data_dir: str,
+    hold_out: resplitting.HoldOut = resplitting.DEFAULT_HOLD_OUT,
+    turkish: bool = True,
+) -> DataFrame:
+    """Draw new splits of given sizes that keep every pair and share no question."""
+    digests = leakage.pair_digests(Inputs(spark, data_dir).table("qa_pairs"), turkish)
+    return resplitting.split_by_question(digests, hold_out)
+
+
+def screen_dataset_files(
+    spark: SparkSession, data_dir: str, precedence: Sequence[str] = leakage.PRECEDENCE, turkish: bool = True
+) -> DataFrame:
+    """Say for every raw line whether it would add to the dataset, repeat one of its pairs or leak between splits."""
+    inputs = Inputs(spark, data_dir, checked=True)
+    return merge.screen_lines(inputs.table("qa_pairs"), inputs.table("dataset_lines"), precedence, turkish)
+
+
+def merge_dataset_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precedence: Sequence[str] = leakage.PRECEDENCE,
+    turkish: bool = True,
+) -> DataFrame:
+    """Write the dataset's next version: all its pairs, and under new ids the raw lines that neither repeat nor leak."""
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "merge")
+    merge.merge_lines(inputs.table("qa_pairs"), inputs.table("dataset_lines"), store, precedence, turkish)
+    return store.read(merge.MERGED_PAIRS).select("example_id", "split", "line_id", "instruction", "output")
+
+
 def evaluation_head(spark: SparkSession, data_dir: str, n_examples: int = EVALUATION_SIZE) -> DataFrame:
     """Take the first complete test pairs as the set for a quick evaluation."""
     test = dataset.complete_pairs(Inputs(spark, data_dir).table("qa_pairs"), TEST)

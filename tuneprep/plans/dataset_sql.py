@@ -71,10 +71,9 @@ def normal_form(text: str) -> str:
     return rf"trim(regexp_replace({lowered}, '[\pZ\x09-\x0d\x85]+', ' ', 'g'), ' ')"
 
 
-_NORMAL_PAIRS = f"""
-SELECT example_id, split, nullif({normal_form("instruction")}, '') AS question, {normal_form("output")} AS answer
-FROM qa_pairs
-"""
+_NORMAL_TEXTS = f"""nullif({normal_form("instruction")}, '') AS question, {normal_form("output")} AS answer"""
+
+_NORMAL_PAIRS = f"SELECT example_id, split, {_NORMAL_TEXTS} FROM qa_pairs"
 
 MATCHES_IN_OTHER_SPLITS = f"""
 WITH pairs AS ({_NORMAL_PAIRS})
@@ -101,3 +100,48 @@ SELECT example_id, split
 FROM pairs a
 WHERE NOT EXISTS (FROM pairs b WHERE b.question = a.question AND b.place < a.place)
 """
+
+SPLITS_BY_QUESTION = f"""
+WITH drawn AS (
+    SELECT example_id, split AS former_split, sha256('3407:' || coalesce(sha256(question), example_id::VARCHAR)) AS lot,
+           ceil(0.075::DOUBLE * count(*) OVER ()) AS wanted
+    FROM ({_NORMAL_PAIRS})
+), rare AS (
+    SELECT lot, sum(count(*)) OVER (ORDER BY lot) - count(*) AS n_before FROM drawn GROUP BY lot HAVING count(*) <= 10
+)
+SELECT example_id,
+       CASE WHEN n_before < wanted THEN 'test' WHEN n_before < 2 * wanted THEN 'validation' ELSE 'train' END AS split,
+       former_split
+FROM drawn LEFT JOIN rare USING (lot)
+"""
+
+SCREENED_LINES = f"""
+WITH pairs AS ({_NORMAL_PAIRS}), checked AS ({VALIDATED_LINES}), arrivals AS (
+    SELECT line_id, split, status, list_position(['test', 'validation', 'train'], split) AS place, {_NORMAL_TEXTS}
+    FROM checked
+), compared AS (
+    SELECT *, EXISTS (FROM pairs p WHERE p.question = a.question) AS is_stored,
+           EXISTS (FROM pairs p WHERE p.question = a.question AND p.split <> a.split) AS stored_elsewhere,
+           EXISTS (FROM arrivals b WHERE b.question = a.question AND b.place < a.place) AS outranked,
+           EXISTS (FROM pairs p WHERE p.question = a.question AND p.answer = a.answer) AS pair_is_stored,
+           line_id > min(line_id) OVER (PARTITION BY split, question, answer) AS came_before
+    FROM arrivals a
+)
+SELECT line_id, split,
+       CASE WHEN status <> 'ok' THEN status
+            WHEN question IS NULL THEN 'no_question'
+            WHEN if(is_stored, stored_elsewhere, outranked) THEN 'leak'
+            WHEN pair_is_stored OR came_before THEN 'copy'
+            WHEN is_stored THEN 'new_answer'
+            ELSE 'new' END AS verdict
+FROM compared
+"""
+
+MERGED_PAIRS = f"""
+SELECT example_id, split, NULL::BIGINT AS line_id, instruction, output FROM qa_pairs
+UNION ALL
+SELECT (SELECT coalesce(max(example_id), -1) FROM qa_pairs) + row_number() OVER (ORDER BY line_id),
+       split, line_id, instruction, output
+FROM ({VALIDATED_LINES}) JOIN ({SCREENED_LINES}) USING (line_id, split)
+WHERE verdict IN ('new', 'new_answer')
+"""

@@ -34,7 +34,7 @@ def by_nested_loop(span, intervals, keyed):
         for own, first, last in closed
         if first <= last and first < end and last > start and (not keyed or (own is not None and own == key))
     ]
-    return len(shared), sum(shared, timedelta()).total_seconds()
+    return len(shared), sum(shared, timedelta()) // timedelta(microseconds=1)
 
 
 @pytest.mark.parametrize(("by", "n_intervals"), [(["key"], 300), ([], 60), (["key"], 0)])
@@ -52,26 +52,39 @@ def test_intervals_that_all_overlap_form_no_pairs_and_use_all_tasks(spark):
     distances = f"(id * (id + 1) + ({n} - id) * ({n} - id - 1)) / 2"
     with task_metrics(spark) as tasks:
         found = overlap_totals(spans, spans, BOUNDS, BOUNDS)
-        assert found.where(f"n_overlapping = {n} AND overlap_seconds = {n * n} - {distances}").count() == n
+        assert found.where(f"n_overlapping = {n} AND overlap_micros / 1e6 = {n * n} - {distances}").count() == n
     assert max(task.shuffled for task in tasks) < 0.6 * n
     assert sum(task.shuffled for task in tasks) < 12 * n
 
 
-def test_an_outage_is_told_from_a_runs_own_stall(spark):
-    worked = {1: [(0, 100), (200, 300), (340, 500)], 2: [(0, 90), (200, 500)], 3: [(50, 120), (180, 400)], 4: [(0, 9)]}
+def stalls_of(spark, worked, planned_steps):
+    """The shared stalls of runs that work in the given spans of minutes, at a step a minute."""
     sessions = spark.createDataFrame(
-        [(run_id, minute(start), minute(end), start, end) for run_id, spans in worked.items() for start, end in spans],
+        [(run_id, *map(minute, span), *map(int, span)) for run_id, spans in worked.items() for span in spans],
         "run_id long, started_at timestamp_ntz, ended_at timestamp_ntz, min_step int, max_step int",
     )
-    planned = spark.createDataFrame([(1, 500), (2, 500), (3, 500), (4, 9)], "run_id long, planned_steps int")
-    assert sorted(shared_stalls(sessions, planned).drop("stall_seconds").collect()) == [
-        (1, minute(100), minute(200), 2, 2, 0.4, pytest.approx(1.6), True),
+    planned = spark.createDataFrame(planned_steps.items(), "run_id long, planned_steps int")
+    return sorted(shared_stalls(sessions, planned).drop("stall_seconds").collect())
+
+
+def test_an_outage_is_told_from_a_runs_own_stall(spark):
+    worked = {1: [(0, 100), (200, 300), (340, 500)], 2: [(0, 90), (200, 500)], 3: [(50, 120), (180, 400)], 4: [(0, 9)]}
+    assert stalls_of(spark, worked, {1: 500, 2: 500, 3: 500, 4: 9}) == [
+        (1, minute(100), minute(200), 2, 2, 0.4, 1.6, True),
         (1, minute(300), minute(340), 2, 0, 2, 0, False),
-        (2, minute(90), minute(200), 3, 2, pytest.approx(60 / 110), pytest.approx(160 / 110), True),
+        (2, minute(90), minute(200), 3, 2, 60 / 110, 160 / 110, True),
         (3, minute(120), minute(180), 0, 2, 0, 2, True),
         (3, minute(400), None, 2, 0, 2, 0, False),
     ]
 
 
+def test_as_many_runs_stalled_as_working_is_no_outage_at_any_length(spark):
+    draw = random.Random(3)
+    fitful = [(100 * number, 100 * number + 80 * draw.random()) for number in range(1, 60)]
+    absent, steady = [(0, 1), (9000, 9001)], [(0, 9001)]
+    found = stalls_of(spark, dict(enumerate([fitful, absent, absent, steady, steady])), {0: 0})
+    assert [row[3:] for row in found if row.run_id == 0] == [(2, 2, 2, 2, False)] * 58
+
+
 def test_an_empty_log_has_no_stalls(spark, empty_dir):
     assert runs.shared_stalls(spark, empty_dir).isEmpty()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.sql import named
-from tuneprep.functions.times import MICROS_PER_SECOND, micros
+from tuneprep.functions.times import micros
 from tuneprep.operators.numbering import ascending, totals_before
 from tuneprep.runtime import stage
 
@@ -28,7 +28,7 @@ def overlap_totals(
     span: tuple[str, str],
     interval: tuple[str, str],
     by: Sequence[str] = (),
-    names: tuple[str, str] = ("n_overlapping", "overlap_seconds"),
+    names: tuple[str, str] = ("n_overlapping", "overlap_micros"),
 ) -> DataFrame:
     """Each row of ``spans`` once, with the number of intervals of its ``by`` key that overlap it and their time in it.
 
@@ -56,7 +56,7 @@ def overlap_totals(
     )
     totals = swept.where(F.col("side") != _INTERVAL_EDGES).groupBy("span").agg(*differences)
     kept = [F.col("row")[name].alias(name) for name in spans.columns if name not in names]
-    figures = F.col("n").alias(names[0]), (F.col("micros") / MICROS_PER_SECOND).alias(names[1])
+    figures = F.col("n").alias(names[0]), F.col("micros").alias(names[1])
     return asked.join(totals, "span", "left").select(*kept, *figures)
 
 

@@ -87,11 +87,12 @@ def shared_stalls(sessions: DataFrame, runs: DataFrame, gap_minutes: float = GAP
     compared = overlap_totals(compared, pauses, pause, pause, names=("n_stalls", "stalled"))
     figures = named(
         other_stalls="n_stalls - 1",
-        runs_working="working / stall_seconds",
-        runs_stalled="stalled / stall_seconds - 1",
+        runs_working="working / own",
+        runs_stalled="(stalled - own) / own",
+        outage="stalled - own >= own AND stalled - own > working",
     )
-    report = compared.select("run_id", "stalled_at", "resumed_at", "stall_seconds", "other_sessions", *figures)
-    return report.withColumn("outage", F.expr("runs_stalled >= 1 AND runs_stalled > runs_working"))
+    compared = compared.withColumn("own", micros("until") - micros("stalled_at"))
+    return compared.select("run_id", "stalled_at", "resumed_at", "stall_seconds", "other_sessions", *figures)
 
 
 def session_throughput(records: DataFrame, gap_minutes: float = GAP_MINUTES) -> DataFrame:

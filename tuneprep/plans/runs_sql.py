@@ -128,7 +128,7 @@ SELECT run_id, stalled_at, resumed_at, stall_seconds, count(*) FILTER (working)
        count(*) FILTER (NOT working) AS other_stalls,
        sum(if(working, micros, 0)) / 1e6 / stall_seconds AS runs_working,
        sum(if(NOT working, micros, 0)) / 1e6 / stall_seconds AS runs_stalled,
-       runs_stalled >= 1 AND runs_stalled > runs_working AS outage
+       runs_stalled >= 1 AND sum(if(working, -micros, micros)) > 0 AS outage
 FROM met
 GROUP BY run_id, stalled_at, resumed_at, stall_seconds
 """

@@ -1,19 +1,19 @@
 """Shards of nearly equal bytes from a k-d tree over metadata (Bentley, 1975), all in the JVM.
 
 Each node is split at a weighted median along its widest dimension, so a shard covers a small box of the metadata
-and a reader that filters on it can skip most shards. All nodes of a level are split at once. Their medians are
-exact: histograms narrow each search until one position is left, and rows are neither sorted nor shuffled for it.
-Only the tree and one histogram, both bounded by the number of shards, are held where the job was started.
+and a reader that filters on it can skip most shards. The medians are exact: each pass makes one histogram for all
+open nodes and narrows their searches, until one position is left. The bins also give the boxes of a node's halves,
+which are searched from the next pass on. Rows are not sorted, shuffled or rewritten while the tree grows. Only the
+tree and one histogram, both bounded by the number of shards, are held where the job was started.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,25 +40,35 @@ MIN_BINS = 16
 # To keep a group whole, a cut may miss its goal by this share of a shard or by the largest row.
 CUT_SLACK = 0.05
 
+# The least and greatest position along each dimension.
+_Box = Sequence[Sequence[int]]
+
+# The cuts of one depth by their nodes' first shards: rows from ``start`` on along ``axis`` go to node ``right``.
+_Cuts = dict[int, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class _Node:
-    """The rows for ``n_shards`` shards from ``first`` on. All earlier shards together weigh ``before``."""
+    """The rows for ``n_shards`` shards from ``first`` on, whose median lies in ``low..high`` along ``axis``.
+
+    All earlier shards together weigh ``before``.
+    """
 
+    depth: int
     first: int
     n_shards: int
     before: int
+    axis: int
+    low: int
+    high: int
 
 
 @dataclass(frozen=True)
-class _Search:
-    """The positions along ``axis`` that still hold a node's median, with the weight before them and up to it."""
+class _Bin:
+    """The rows of a node in one stretch of its axis."""
 
-    axis: int
-    low: int
-    high: int
-    before: int
-    goal: int
+    weight: int
+    box: _Box
 
 
 def assign_shards(
@@ -78,7 +88,7 @@ def assign_shards(
     keep their order and others are ordered by hash; null and NaN come first, and ties are cut like any other rows.
     Rows with an equal ``group`` take one member's metadata and share a shard, unless that exceeds ``CUT_SLACK``.
 
-    ``rows`` is staged at every level, so it should hold metadata and not texts, whose length then matters only as
+    ``rows`` is staged three times, so it should hold metadata and not texts, whose length then matters only as
     a number. A null or negative size weighs nothing. Repeated rows and rows without an id get slots of their own,
     and are divided among shards like a heavy group. Few or huge rows can leave shards empty, an empty table stays
     empty, and other columns stay as they are.
@@ -106,13 +116,12 @@ def assign_shards(
         f" + pmod(if(divisible, member, `group`), {1 << MEMBER_BITS})"
     )
     positions = (f"shiftleft({axis}, {TIE_BITS}) + {tie} AS {axis}" for axis in axes)
-    points = points.selectExpr("row", "member", "weight", "0 AS shard", *positions)
-
-    level = [_Node(0, n_shards, 0)]
-    while level := [node for node in level if node.n_shards > 1]:
-        points, level = _split(stage(points, "level"), axes, level, total, n_shards)
+    points = stage(points.selectExpr("row", "member", "weight", *positions), "positions")
 
-    numbered = number_rows(points, shuffled(points, ["member"], seed), by=["shard"], name="slot")
+    # Staging also keeps a caller's filter on ``shard`` from being expanded through every level of the tree.
+    tree = _grow_tree(points, axes, total, n_shards)
+    leaves = stage(_descend(points, axes, tree).select("row", "member", "shard"), "leaves")
+    numbered = number_rows(leaves, shuffled(leaves, ["member"], seed), by=["shard"], name="slot")
     own = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(*own, "shard", "slot")
 
@@ -176,57 +185,80 @@ def _gather_groups(points: DataFrame, axes: Sequence[str], max_whole: float) ->
     return join_per_key(points.drop(*axes), groups, "group")
 
 
-def _split(
-    points: DataFrame, axes: Sequence[str], level: list[_Node], total: int, n_shards: int
-) -> tuple[DataFrame, list[_Node]]:
-    """Split all nodes of a level. Until a row reaches a leaf, its ``shard`` is the first one of its node."""
-    nodes = {node.first: node for node in level}
-    searches = {}
-    for box in points.groupBy("shard").agg(*_extents(axes)).collect():
-        if node := nodes.get(box.shard):
-            widths = [(high >> TIE_BITS) - (low >> TIE_BITS) for low, high in box[1:]]
-            widest = widths.index(max(widths))
-            goal = total * (node.first + node.n_shards // 2) // n_shards
-            searches[node.first] = _Search(widest, *box[axes[widest]], node.before, goal)
-
-    cuts, children = {}, []
-    while searches:
-        for first, search, weight in list(_narrowed(points, axes, searches)):
-            if search.low < search.high:
-                searches[first] = search
+def _grow_tree(points: DataFrame, axes: Sequence[str], total: int, n_shards: int) -> list[_Cuts]:
+    """The cuts of every depth. A node is split as soon as its median is known, without waiting for its level."""
+    tree: list[_Cuts] = [{} for _ in range((n_shards - 1).bit_length())]
+    n_rows, *box = points.agg(F.count("*"), *_extents(axes)).first()
+    nodes = _open_node([_Bin(total, box)] if n_rows else [], depth=0, first=0, n_shards=n_shards, before=0)
+    while nodes:
+        histograms = _histograms(_descend(points, axes, tree), axes, nodes)
+        searched, nodes = nodes, []
+        for node in searched:
+            bins, half = histograms[node.first], node.n_shards // 2
+            goal = total * (node.first + half) // n_shards
+            place, before = _median_bin(node, bins, goal)
+            weight, (low, high) = bins[place].weight, bins[place].box[node.axis]
+            if low < high:
+                nodes.append(replace(node, low=low, high=high))
                 continue
-            del searches[first]
-            node, half = nodes[first], nodes[first].n_shards // 2
-            goes_left = 2 * search.before + weight <= 2 * search.goal
-            cuts[first] = {"axis": search.axis, "start": search.low + goes_left, "right": first + half}
-            children.append(_Node(first, half, node.before))
-            children.append(_Node(first + half, node.n_shards - half, search.before + goes_left * weight))
-
-    cut = _by_node(cuts, "axis int, start long, right int")
-    moved = F.when(_position(axes, cut["axis"]) >= cut["start"], cut["right"]).otherwise(F.col("shard"))
-    return points.withColumn("shard", moved), children
-
-
-def _narrowed(
-    points: DataFrame, axes: Sequence[str], searches: dict[int, _Search]
-) -> Iterator[tuple[int, _Search, int]]:
-    """Each node's search narrowed to the bin in which the weight reaches the goal, or the last; and its weight."""
-    n_bins = max(MIN_BINS, BINS_PER_PASS // len(searches))
-    states = {first: {**vars(s), "step": (s.high - s.low) // n_bins + 1} for first, s in searches.items()}
-    state = _by_node(states, "axis int, low long, high long, step long")
-    histogram = (
-        points.select("shard", "weight", state.alias("search"), _position(axes, state["axis"]).alias("position"))
-        .where("position BETWEEN search.low AND search.high")
-        .groupBy("shard", F.expr("(position - search.low) div search.step"))
-        .agg(F.min("position"), F.max("position"), F.sum("weight"))
-    )
-    for first, bins in groupby(sorted(histogram.collect()), itemgetter(0)):
-        search = searches[first]
-        reached = search.before
-        for _, _, low, high, weight in bins:
-            if (reached := reached + weight) >= search.goal:
+            goes_left = 2 * before + weight <= 2 * goal
+            cut, right, before = place + goes_left, node.first + half, before + goes_left * weight
+            tree[node.depth][node.first] = {"axis": node.axis, "start": low + goes_left, "right": right}
+            nodes += _open_node(bins[:cut], node.depth + 1, node.first, half, node.before)
+            nodes += _open_node(bins[cut:], node.depth + 1, right, node.n_shards - half, before)
+    return tree
+
+
+def _open_node(bins: Sequence[_Bin], depth: int, first: int, n_shards: int, before: int) -> list[_Node]:
+    """The node over ``bins``, to be searched along its widest dimension; none for a leaf or for no rows."""
+    if n_shards == 1 or not bins:
+        return []
+    box = [(min(low for low, _ in spans), max(high for _, high in spans)) for spans in zip(*(b.box for b in bins))]
+    widths = [(high >> TIE_BITS) - (low >> TIE_BITS) for low, high in box]
+    widest = widths.index(max(widths))
+    return [_Node(depth, first, n_shards, before, widest, *box[widest])]
+
+
+def _median_bin(node: _Node, bins: Sequence[_Bin], goal: int) -> tuple[int, int]:
+    """The place of the searched bin in which the weight reaches ``goal``, or of the last; and the weight before it."""
+    reached = node.before
+    for place, part in enumerate(bins):
+        if node.low <= part.box[node.axis][0] <= node.high:
+            found = place, reached
+            if reached + part.weight >= goal:
                 break
-        yield first, replace(search, low=low, high=high, before=reached - weight), weight
+        reached += part.weight
+    return found
+
+
+def _histograms(points: DataFrame, axes: Sequence[str], nodes: Sequence[_Node]) -> dict[int, list[_Bin]]:
+    """Each node's occupied bins in order: one below its search, many within it, and one above."""
+    n_bins = max(MIN_BINS, BINS_PER_PASS // len(nodes))
+    searches = {n.first: {"axis": n.axis, "low": n.low, "high": n.high, "n_bins": n_bins} for n in nodes}
+    search = _by_node(searches, "axis int, low long, high long, n_bins int")
+    bin_no = (
+        "CASE WHEN position < search.low THEN -1 WHEN position > search.high THEN search.n_bins"
+        " ELSE (position - search.low) div ((search.high - search.low) div search.n_bins + 1) END"
+    )
+    counted = (
+        points.withColumns({"search": search, "position": _position(axes, search["axis"])})
+        .groupBy("shard", F.expr(bin_no))
+        .agg(F.sum("weight"), *_extents(axes))
+    )
+    histograms = defaultdict(list)
+    for first, _, weight, *box in sorted(row for row in counted.collect() if row.shard in searches):
+        histograms[first].append(_Bin(weight, box))
+    return histograms
+
+
+def _descend(points: DataFrame, axes: Sequence[str], tree: Sequence[_Cuts]) -> DataFrame:
+    """Add ``shard``: the first one of the deepest node that the cuts so far lead a row to."""
+    points = points.withColumn("shard", F.lit(0))
+    for cuts in filter(None, tree):
+        cut = _by_node(cuts, "axis int, start long, right int")
+        goes_right = _position(axes, cut["axis"]) >= cut["start"]
+        points = points.withColumn("shard", F.when(goes_right, cut["right"]).otherwise(F.col("shard")))
+    return points
 
 
 def _by_node(entries: dict[int, dict[str, int]], fields: str) -> Column:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from tests.helpers import stored_rows, task_metrics
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_clashes_untouched, documents, prose, with_clashes
-from tuneprep.llm import plans
+from tuneprep.llm import families, plans
 from tuneprep.llm.chosen_paths import candidate_links, drop_duplicates, duplicate_components
 from tuneprep.llm.path_trees import PathTrees
 
@@ -109,6 +110,35 @@ def test_crowds_of_exact_and_near_copies_cost_a_bounded_number_of_rows_each(spar
     assert sum(task.shuffled for task in tasks) < 400 * 3000
 
 
+def templated(n):
+    """Pages of 97 common shingles and 14 to 20 of their own, so that any two are 0.71 to 0.78 alike."""
+    return [f"{numbered(0, 100)} {numbered(0, 14 + page % 7, f'p{page}-')}" for page in range(n)]
+
+
+def test_pages_of_one_template_just_below_the_threshold_reach_no_tile_unless_they_have_a_link(spark):
+    pages = templated(600)
+    rows = list(enumerate(pages + [f"{page} again" for page in pages[:600:60]]))
+    with mock.patch.object(families, "_settle", wraps=families._settle) as settle:
+        found = Counter(duplicate_components(documents(spark, rows), block_bytes=50_000).collect())
+    assert found == all_pairs(rows)
+    assert sum(not kept for *_, kept in found) == 10
+    assert settle.call_args.args[0].count() == 20
+
+
+def test_no_member_with_a_link_is_set_aside(spark):
+    draw, members, linked = random.Random(3), [], set()
+    for family in range(300):
+        ends = [(draw.randint(0, 3), draw.randint(41, 45), draw.randint(0, 12)) for _ in range(draw.randint(1, 5))]
+        texts = [f"{numbered(start, stop)} {numbered(0, own, f'm{n}-')}" for n, (start, stop, own) in enumerate(ends)]
+        rows = list(enumerate(texts + ["Short", "short", "brief"] * (family % 50 == 0), len(members)))
+        members += [(member, family, len(shingles(text)), text) for member, text in rows]
+        linked |= {end for member, _, first, kept in all_pairs(rows) if not kept for end in (member, first)}
+    table = spark.createDataFrame(members, "member long, family long, n_shingles long, text string")
+    set_aside = {row.member for row in families.unlinkable_members(table, PathTrees()).collect()}
+    assert not set_aside & linked
+    assert len(linked) > 100 and len(set_aside) > (len(members) - len(linked)) / 2
+
+
 def test_texts_that_share_a_passage_are_parted_by_deeper_branches_and_never_fetched(spark):
     texts = [f"{numbered(0, 40)} {prose(40, seed)}" for seed in range(1500)]
     links = candidate_links(sketched(spark, [*texts, texts[0] + " too"]), PathTrees()).collect()

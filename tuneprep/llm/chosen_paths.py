@@ -78,7 +78,8 @@ def _label(texts: DataFrame, trees: PathTrees, block_bytes: int) -> DataFrame:
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
     sketched = spread(texts, "key").select("key", digest, weight, _sketch(trees).alias("sketch"))
     sketches = stage(sketched.select("key", "digest", "weight", "sketch.*"), "sketches")
-    copies = sketches.where("n_shingles > 0").groupBy("digest", "weight", "tokens").agg(_first("key").alias("key"))
+    same_text = sketches.where("n_shingles > 0").groupBy("digest", "weight", "n_shingles", "tokens")
+    copies = same_text.agg(_first("key").alias("key"))
     # Ids cannot name the members, since several texts may share one. Once staged, these numbers stay as they are.
     members = stage(copies.withColumn("member", F.monotonically_increasing_id()), "members")
 

@@ -3,7 +3,8 @@
 Only components are wanted, so two texts that are known to be connected are never compared. A family that fits one
 block is settled in one task. A larger one is dealt into blocks that each also get the same few witnesses, which joins
 up a crowd of near copies in linear time. What is still outside the family's largest component then meets every other
-block in a tile, so no link between two components is missed.
+block in a tile, so no link between two components is missed. Before many tiles are formed, the texts with too much
+wording of their own to have any link are set aside, so pages that merely share a template take linear time as well.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tuneprep.functions.batches import as_texts
 from tuneprep.llm.components import component_roots
 from tuneprep.llm.path_trees import PathTrees
-from tuneprep.llm.texts import bitsets
+from tuneprep.llm.texts import bitsets, map_texts
 from tuneprep.operators.relational import join_per_key
 from tuneprep.runtime import stage
 
@@ -30,7 +31,8 @@ WITNESSES = 16
 def confirmed_links(families: DataFrame, texts: DataFrame, trees: PathTrees, block_bytes: int) -> DataFrame:
     """``member`` and ``root``, a name for its component, for each member that is linked with another.
 
-    ``families`` has each ``member`` with its ``family`` and ``weight``. ``texts`` also has its ``tokens`` and ``text``.
+    ``families`` has each ``member`` with its ``family`` and ``weight``. ``texts`` also has its ``n_shingles``,
+    ``tokens`` and ``text``.
     """
     sizes = stage(families.groupBy("family").agg(_n_blocks("true", block_bytes).alias("n_blocks")), "family-sizes")
     large = sizes.where("n_blocks > 1")
@@ -45,11 +47,34 @@ def confirmed_links(families: DataFrame, texts: DataFrame, trees: PathTrees, blo
 
     unsettled = join_per_key(families, large, "family")
     rooted = unsettled.join(known, "member", "left").withColumn("root", F.coalesce("root", "member"))
-    places = _tiles(stage(rooted.select("member", "family", "weight", "root"), "family-parts"), block_bytes)
-    tiles = texts.where("n_blocks > 1").join(places, "member").select("*", F.inline("tiles"))
+    sided = _sides(stage(rooted.select("member", "family", "weight", "root"), "family-parts"))
+    scattered = _block_counts(sided, block_bytes).where("n_open > 1")
+    if not scattered.isEmpty():
+        loners = unlinkable_members(join_per_key(texts.where("n_blocks > 1"), scattered, "family", "left_semi"), trees)
+        sided = stage(sided.join(loners, "member", "left_anti"), "sides")
+    tiles = texts.where("n_blocks > 1").join(_tiles(sided, block_bytes), "member").select("*", F.inline("tiles"))
     return component_roots(known.union(_settle(tiles, ["family", "low", "high"], trees))).toDF("member", "root")
 
 
+def unlinkable_members(texts: DataFrame, trees: PathTrees) -> DataFrame:
+    """Each ``member`` that would miss the threshold even with the best partner that its ``family`` could hold.
+
+    A text's *own* shingles are in no other text of the family. At best a partner shares all the rest, and is as small
+    and has as few shingles of its own as any member. A hash collision only makes a shingle seem shared, so no member
+    with a link is ever returned. The shingles of a template are counted within each task before they are shuffled.
+    """
+    hashes = map_texts(trees.shingle_hashes, "text", "array<long>")
+    held = texts.select("family", "member", F.explode(hashes).alias("shingle"))
+    holders = held.groupBy("family", "shingle").agg(F.min("member").alias("member"), F.count("*").alias("n_holders"))
+    own = holders.where("n_holders = 1").groupBy("member").agg(F.count("*").alias("n_own"))
+    counted = texts.select("member", "family", "n_shingles").join(own, "member", "left").fillna(0, ["n_own"])
+    counted = stage(counted, "own-shingles")
+    least = counted.groupBy("family").agg(F.min("n_own").alias("least_own"), F.min("n_shingles").alias("least_size"))
+    shared = F.col("n_shingles") - F.col("n_own")
+    united = F.col("n_shingles") + F.greatest("least_own", F.col("least_size") - shared)
+    return join_per_key(counted, least, "family").where(~trees.linked(shared, united)).select("member")
+
+
 def _witnesses(families: DataFrame, block_bytes: int) -> DataFrame:
     """One ``member`` of each of a few lots of each ``family``. Of long texts, only the first lots give one."""
     lots = families.groupBy("family", F.pmod(F.xxhash64("member"), WITNESSES).alias("lot"))
@@ -61,19 +86,27 @@ def _n_blocks(condition: str, block_bytes: int) -> Column:
     return F.expr(f"int(ceil(sum(if({condition}, least(weight, {block_bytes}), 0)) / {block_bytes}))")
 
 
-def _tiles(rooted: DataFrame, block_bytes: int) -> DataFrame:
-    """Each ``member`` with its ``root`` and the ``tiles`` that it takes part in, if any.
-
-    The largest component fills a family's closed blocks, and the others its open ones, which are numbered first.
-    Any two blocks of which one is open form a tile. In a tile, only members of different ``side`` are compared.
-    """
+def _sides(rooted: DataFrame) -> DataFrame:
+    """Mark the members of each family's largest component as ``closed``."""
     parts = rooted.groupBy("family", "root").agg(F.sum("weight").alias("weight"))
     largest = parts.groupBy("family").agg(F.max_by("root", F.struct("weight", "root")).alias("largest"))
     # Unstaged, the next steps would keep this join's partitioning, and so a whole family in one task.
-    sided = stage(join_per_key(rooted, largest, "family").withColumn("closed", F.expr("root = largest")), "sides")
-    counts = sided.groupBy("family").agg(
+    return stage(join_per_key(rooted, largest, "family").withColumn("closed", F.expr("root = largest")), "sides")
+
+
+def _block_counts(sided: DataFrame, block_bytes: int) -> DataFrame:
+    return sided.groupBy("family").agg(
         _n_blocks("closed", block_bytes).alias("n_closed"), _n_blocks("NOT closed", block_bytes).alias("n_open")
     )
+
+
+def _tiles(sided: DataFrame, block_bytes: int) -> DataFrame:
+    """Each ``member`` with its ``root`` and the ``tiles`` that it takes part in, if any.
+
+    The largest component fills a family's closed blocks, and the others its open ones, which are numbered first.
+    Any two blocks of which one is open form a tile. In a tile, only members of different ``side`` are compared.
+    """
+    counts = _block_counts(sided, block_bytes)
     block = "if(closed, n_open + pmod(hash(member), n_closed), pmod(hash(member), n_open))"
     side = "if(block = other, member, block)"
     tile = f"struct(least(block, other) AS low, greatest(block, other) AS high, {side} AS side)"

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import count
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from tuneprep.functions.batches import Ragged
 from tuneprep.llm.minhash import mix
@@ -25,6 +27,8 @@ from tuneprep.settings import SEED, require_positive
 
 TOKEN_TYPE = np.dtype("<u2")
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class PathTrees:
@@ -95,8 +99,7 @@ class PathTrees:
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's exact number of distinct shingles, and its tokens as bytes."""
         words = self._words(texts)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(words.keys.cast(pa.binary()))), np.uint64)
-        shingles = windows(words.codes.like(word_hashes[words.codes.values]), self.width, mix)
+        shingles = self._hashed_shingles(words)
         hashes, filled = shingles.values.astype(np.uint32), shingles.lengths > 0
         starts = shingles.bounds[:-1][filled]
 
@@ -117,7 +120,16 @@ class PathTrees:
         """Each text's distinct shingles, numbered without hashing. The numbers hold within this call only."""
         return distinct(windows(self._words(texts).codes, self.width))
 
-    def linked(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """For each text, a list with a 64-bit hash of each of its distinct shingles."""
+        words = self._words(texts)
+        shingles = windows(words.codes, self.width)
+        hash_of = np.zeros(len(words.codes.values) + 1, np.int64)
+        hash_of[shingles.values] = self._hashed_shingles(words).values.view(np.int64)
+        sets = distinct(shingles)
+        return sets.like(hash_of[sets.values]).to_arrow()
+
+    def linked(self, shared: Sizes, united: Sizes) -> Sizes:
         """Whether sets with these sizes of intersection and union reach the threshold, in whole numbers."""
         return self._ratio.denominator * shared >= self._ratio.numerator * united
 
@@ -125,6 +137,10 @@ class PathTrees:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
+    def _hashed_shingles(self, words: Coded) -> Ragged:
+        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(words.keys.cast(pa.binary()))), np.uint64)
+        return windows(words.codes.like(word_hashes[words.codes.values]), self.width, mix)
+
     def _words(self, texts: pa.Array) -> Coded:
         """The words of each text. One that has some, but too few for a shingle, is filled up with empty ones."""
         words = split_words(pc.ascii_lower(texts))

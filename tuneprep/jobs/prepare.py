@@ -96,17 +96,35 @@ def prepare_uncut_training_set(
     """
     require_columns(pairs, SCHEMAS["qa_pairs"], "the table of pairs")
     pairs = select_split(pairs, TRAIN, VALIDATION)
-    usable = spread(complete_pairs(pairs), "example_id")
-    pieces = stage(split_long_pairs(usable, tokenizer, system_prompt, template, max_length), "pieces")
+    with store.commit(replace=True, note=tokenizer.fingerprint) as commit:
+        write_uncut_set(pairs, tokenizer, commit, system_prompt, template, max_length, seed)
+    return store.read(TRAINING_SET)
+
+
+def write_uncut_set(
+    pairs: DataFrame,
+    tokenizer: Tokenizer,
+    commit: Commit,
+    system_prompt: str,
+    template: ChatTemplate,
+    max_length: int,
+    seed: int,
+    rejected: DataFrame | None = None,
+) -> None:
+    """The writes of such a set. Each ``example_id`` of ``rejected``, listed once, is set aside with its ``reason``."""
+    usable = complete_pairs(pairs, TRAIN, VALIDATION)
+    if rejected is not None:
+        usable = usable.join(broadcast_if_small(rejected), "example_id", "left_anti")
+    pieces = split_long_pairs(spread(usable, "example_id"), tokenizer, system_prompt, template, max_length)
+    pieces = stage(pieces, "pieces")
     packs = stage(pack_best_fit(pieces.where("status != 'no_room'"), max_length), "packs")
-    unfit = broadcast_if_small(pieces.where("status = 'no_room'").selectExpr("example_id", "status AS reason"))
-    set_aside = union_all([_incomplete(pairs), pairs.drop("reason").join(unfit, "example_id")])
+    unfit = pieces.where("status = 'no_room'").selectExpr("example_id", "status AS reason")
+    reasons = broadcast_if_small(unfit if rejected is None else unfit.unionByName(rejected))
+    set_aside = union_all([_incomplete(pairs), complete_pairs(pairs).drop("reason").join(reasons, "example_id")])
 
-    with store.commit(replace=True, note=tokenizer.fingerprint) as commit:
-        commit.write(INCOMPLETE_PAIRS, set_aside.hint("rebalance"))
-        write_chat_format(commit, system_prompt, template)
-        table = _write_packs(shuffle_packs(packs, seed), commit, max_length)
-    return store.read(table)
+    commit.write(INCOMPLETE_PAIRS, set_aside.hint("rebalance"))
+    write_chat_format(commit, system_prompt, template)
+    _write_packs(shuffle_packs(packs, seed), commit, max_length)
 
 
 def _incomplete(pairs: DataFrame) -> DataFrame:

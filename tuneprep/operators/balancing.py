@@ -7,7 +7,7 @@ order, and with it every gradient, stays what it was.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,21 +34,35 @@ def balance_ranks(
     ``weight`` is a whole number, and counts as 0 if null. A group is one step, so its size follows from the settings.
     """
     require_positive(devices=devices)
+    step = floor_div(F.col("position"), devices * schedule.rows_per_step) + 1
+    rows = ordered.drop("step", "rank").withColumn("step", step)
+    return _label_groups(rows, ["step"], weight, "rank", lambda weights: balanced_ranks(weights, devices))
+
+
+def assign_micro_batches(ranked: DataFrame, n_batches: int, weight: str = "n_tokens") -> DataFrame:
+    """Add the ``micro_batch``, from 0, within each step and rank of ``balance_ranks``, with the least padding."""
+    require_positive(n_batches=n_batches)
+    rows, share = ranked.drop("micro_batch"), ["step", "rank"]
+    return _label_groups(rows, share, weight, "micro_batch", lambda lengths: least_padding(lengths, n_batches))
+
+
+def _label_groups(
+    rows: DataFrame, by: Sequence[str], weight: str, name: str, labels_of: Callable[[list[int]], list[int]]
+) -> DataFrame:
+    """Add ``name``: what ``labels_of`` makes of each small group's weights, taken in the order of ``position``."""
 
     @batch_udf("array<int>")
-    def rank_steps(weights: pa.Array) -> pa.Array:
-        return pa.array([balanced_ranks(step, devices) for step in weights.to_pylist()], pa.list_(pa.int32()))
+    def label_groups(weights: pa.Array) -> pa.Array:
+        return pa.array(map(labels_of, weights.to_pylist()), pa.list_(pa.int32()))
 
-    rows = ordered.drop("step", "rank")
     member = F.struct("position", F.coalesce(weight, F.lit(0)).alias("weight"), F.struct("*").alias("row"))
-    step = floor_div(F.col("position"), devices * schedule.rows_per_step) + 1
     return (
-        rows.select(step.alias("step"), member.alias("member"))
-        .groupBy("step")
+        rows.select(*by, member.alias("member"))
+        .groupBy(*by)
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .withColumn("rank", rank_steps("members.weight"))
-        .select("step", F.inline(F.arrays_zip("members", "rank")))
-        .select("members.row.*", "step", "rank")
+        .withColumn(name, label_groups("members.weight"))
+        .select(F.inline(F.arrays_zip("members", name)))
+        .select("members.row.*", name)
     )
 
 
@@ -93,6 +107,28 @@ def longest_first(weights: Sequence[int], devices: int) -> list[Share]:
     return shares
 
 
+def least_padding(lengths: Sequence[int], n_batches: int) -> list[int]:
+    """The batch of each length, longest first, so that padding each batch to its longest row adds the least.
+
+    Some best division cuts the sorted lengths into consecutive runs, so a dynamic programme over the cuts is exact.
+    No batch is empty unless there are fewer lengths than batches.
+    """
+    n = len(lengths)
+    order = sorted(range(n), key=lambda place: -lengths[place])
+    # By the number of rows that the batches so far hold: their least padded size, and the batch of each row.
+    best: dict[int, tuple[int, tuple[int, ...]]] = {0: (0, ())}
+    for batch in range(min(n_batches, n)):
+        best = {
+            end: min(
+                (size + (end - start) * lengths[order[start]], batches + (batch,) * (end - start))
+                for start, (size, batches) in best.items()
+                if start < end
+            )
+            for end in range(batch + 1, n + 1)
+        }
+    return [batch for _, batch in sorted(zip(order, best[n][1]))]
+
+
 def _singles(weights: Sequence[int]) -> list[Share]:
     return [(weight, 1, (place,)) for place, weight in enumerate(weights)]
 

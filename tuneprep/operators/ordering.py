@@ -38,6 +38,28 @@ def epoch_order(df: DataFrame, epochs: int = 1, seed: int = SEED, key: str = "ex
     return number_rows(repeated, shuffled(repeated, ["epoch", key], seed), by=["epoch"])
 
 
+def join_in_epoch_order(
+    rows: DataFrame, layout: DataFrame, epoch: int = 0, seed: int = SEED, key: str = "example_id"
+) -> DataFrame:
+    """Add the columns of ``layout``, which has one row per ``key``, in partitions that follow that ``epoch_order``.
+
+    A row's part of the order follows from its key alone. So both tables go straight there, and wide rows are shuffled
+    once, instead of once for the join and again for the order.
+    """
+    order = shuffled(rows, ["epoch", key], seed)
+    both = rows.select(key, F.struct("*").alias("row")).unionByName(
+        layout.select(key, F.struct(*layout.drop(key).columns).alias("added")), allowMissingColumns=True
+    )
+    return (
+        both.withColumn("epoch", F.lit(epoch))
+        .withColumn("part", order.range_no)
+        .repartitionById(order.n_ranges, "part")
+        .withColumn("added", F.first("added", ignorenulls=True).over(Window.partitionBy("part", key)))
+        .where("row IS NOT NULL")
+        .select("row.*", "added.*")
+    )
+
+
 def assign_batches(ordered: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """Add the ``micro_batch``, optimiser ``step`` (from 1) and ``checkpoint_interval`` of each ``position``."""
     position = F.col("position")

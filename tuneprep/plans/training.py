@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.jobs import experiment, finetune, prepare
+from tuneprep.jobs import curate, experiment, feeds, finetune, prepare
 from tuneprep.models.language import LanguageModel
-from tuneprep.operators import balancing, generation, leakage, lengths, ordering, packing
+from tuneprep.operators import balancing, curation, generation, leakage, lengths, ordering, packing, spikes
 from tuneprep.operators.chat import training_messages
 from tuneprep.operators.dataset import complete_pairs
 from tuneprep.plans.inputs import BASE_MODEL, DATED_TEMPLATE, Inputs, output_store
@@ -69,6 +69,25 @@ def prepare_uncut_training_set(
     return packing.unpack(packs).select(*_PLACED_EXAMPLE)
 
 
+def curate_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_runs: int = curation.MIN_RUNS,
+    rule: spikes.SpikeRule = spikes.DEFAULT_SPIKE_RULE,
+    max_length: int = MAX_LENGTH,
+    seed: int = SEED,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str | None = None,
+) -> DataFrame:
+    """Write an uncut training set without leaks or pairs that made several runs spike, and show each pair's fate."""
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "training-set")
+    pairs, form = inputs.table("qa_pairs"), (system_prompt, inputs.template(template), max_length)
+    rejected = curation.rejections(pairs, spikes.loss_spikes(inputs.table("loss_records"), rule), min_runs)
+    curate.curate_training_set(pairs, rejected, inputs.tokenizer(), store, *form, seed)
+    return curate.pair_fates(store)
+
+
 def prepare_from_dataset_files(
     spark: SparkSession,
     data_dir: str,
@@ -133,6 +152,24 @@ def step_load_report(
     return balancing.step_loads(balance_step_ranks(spark, data_dir, devices, schedule=schedule), devices)
 
 
+def write_rank_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    devices: int = balancing.DEVICES,
+    epoch: int = 0,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    max_length: int = MAX_LENGTH,
+    seed: int = SEED,
+    system_prompt: str = SYSTEM_PROMPT,
+    template: str | None = None,
+) -> DataFrame:
+    """Write an epoch as one feed per device, in balanced steps and in micro-batches with the least padding."""
+    inputs, store = Inputs(spark, data_dir, checked=True), output_store(spark, output, "feeds")
+    pairs, form = inputs.table("qa_pairs"), (system_prompt, inputs.template(template), max_length)
+    return feeds.write_rank_feeds(pairs, inputs.tokenizer(), store, devices, epoch, schedule, *form, seed)
+
+
 def packed_step_plan(
     spark: SparkSession,
     data_dir: str,

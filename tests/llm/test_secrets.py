@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import by_key, rows_of, stored_rows
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_clashes_untouched, documents, with_clashes
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_clashes_untouched, documents, with_clashes, write_corpus
 from tuneprep.llm import plans
 from tuneprep.llm.checksums import BASE58, BECH32, is_base58check, is_bech32
 from tuneprep.llm.secrets import GENERIC_DETECTORS, Scanner, find_secrets, redact_secrets
@@ -22,9 +22,9 @@ PLAIN_PATTERNS = {
 }
 
 
-def spans_by_hand(text):
+def spans_by_hand(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -69,6 +69,7 @@ SCRAPS = [
 @given(st.lists(st.sampled_from(SCRAPS), min_size=8, max_size=30).map("".join))
 def test_generic_kinds_equal_their_plain_patterns(text):
     assert Scanner(GENERIC_DETECTORS).spans(text) == spans_by_hand(text)
+    assert Scanner(GENERIC_DETECTORS).spans(text, whole_matches=True) == spans_by_hand(text, whole_matches=True)
 
 
 def test_a_refused_match_still_uses_up_its_text():
@@ -111,11 +112,25 @@ def test_odd_rows(spark, no_docs):
     assert find_secrets(no_docs).collect() == redact_secrets(no_docs).collect() == []
 
 
+def test_a_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    expected = {
+        "🙂 Token = '0123456789abcdef'": (1, 0, 1, "assign:2:27,hex:11:27"),
+        "my_api_key: AKIAMADEUPMADEUPXY": (1, 1, 0, "assign:3:30,access:12:30"),
+        "password = too-short": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    data_dir = write_corpus(tmp_path, documents=list(enumerate(expected)))
+    assert sorted(plans.secret_findings(spark, data_dir).collect()) == [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (*counts, listed) in enumerate(expected.values())
+    ]
+
+
 def test_the_sample_documents(spark, sample_dir):
     found = by_key(rows_of(plans.secret_findings(spark, sample_dir)), "doc_id")
     assert any(row["n_assign"] for row in found.values())
     for row in stored_rows(sample_dir, "documents"):
-        spans = spans_by_hand(row["text"])
+        spans = spans_by_hand(row["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [listed.count(kind) for kind in PLAIN_PATTERNS]
         expected = [row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed]

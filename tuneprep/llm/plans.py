@@ -76,7 +76,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, threshold: float = MIN_C
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic kinds; never a value."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic kinds; never a value.
+
+    A span is the whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
     kinds = [detector.kind for detector in GENERIC_DETECTORS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -85,7 +88,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_secrets(_texts(spark, data_dir)).select(
+    return find_secrets(_texts(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

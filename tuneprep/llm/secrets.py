@@ -100,7 +100,7 @@ class Scanner:
             self._keywords.add_word(keyword, (len(keyword), numbers))
         self._keywords.make_automaton()
 
-    def spans(self, text: str) -> list[Span]:
+    def spans(self, text: str, whole_matches: bool = False) -> list[Span]:
         found, resume_at = [], [0] * len(self._detectors)
         for last, (length, numbers) in self._keywords.iter(_fold(text)):
             start = last + 1 - length
@@ -109,7 +109,8 @@ class Scanner:
                 if start >= resume_at[number] and (match := pattern.match(text, start)):
                     resume_at[number] = match.end()
                     if detector.accepts(match[pattern.groups]):
-                        found.append((match.start(pattern.groups), number, match.end(pattern.groups), detector.kind))
+                        group = 0 if whole_matches else pattern.groups
+                        found.append((match.start(group), number, match.end(group), detector.kind))
         return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
     def redacted(self, text: str, placeholder: str) -> str | None:
@@ -122,9 +123,14 @@ class Scanner:
         return "".join([*parts, text[done:]]) if parts else None
 
 
-def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add or replace ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
 
+    A span is the secret alone or, with ``whole_matches``, all that its pattern matched, so that an assignment begins
+    at its keyword and not at its value.
+
     Matches of one kind are leftmost and do not overlap, not even with one that was refused. Different kinds may
     overlap; they are ordered by start and then like ``detectors``. Texts of any length are scanned whole, and a null
     or empty one has no secrets. Rows, even repeated ones or none, and all other columns stay as they are.
@@ -132,7 +138,7 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, tex
     scanner = Scanner(detectors)
 
     def secret_spans(texts: pa.Array) -> pa.Array:
-        return pa.array([scanner.spans(value) for value in texts.to_pylist()], _SPANS_TYPE)
+        return pa.array([scanner.spans(value, whole_matches) for value in texts.to_pylist()], _SPANS_TYPE)
 
     return docs.withColumn("secrets", map_texts(secret_spans, text, "array<struct<kind:string,start:long,end:long>>"))
 

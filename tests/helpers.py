@@ -1,6 +1,7 @@
 """Comparing results, and stopping a job at a chosen point."""
 
 import math
+import tracemalloc
 import uuid
 from collections import namedtuple
 from concurrent.futures import ThreadPoolExecutor
@@ -125,6 +126,15 @@ def executed_plans(spark):
     assert plans
 
 
+def with_peak_bytes(work):
+    """The result of ``work``, and the most bytes that Python and NumPy held for it at any time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

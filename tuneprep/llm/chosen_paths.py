@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.functions.batches import Ragged, batch_udf, slices, struct_of
+from tuneprep.functions.batches import Ragged, batch_udf, slices, struct_of, weighted_slices
 from tuneprep.llm.components import component_roots, least_connected
 from tuneprep.llm.families import BLOCK_BYTES, MIN_TEXT_BYTES, confirmed_links
 from tuneprep.llm.path_trees import PathTrees
 from tuneprep.llm.tables import keyed_texts, with_ids, with_texts, without_texts
-from tuneprep.llm.texts import map_texts, ranges, weighted_slices
+from tuneprep.llm.texts import map_texts, ranges
 from tuneprep.operators.relational import join_per_key, union_all
 from tuneprep.runtime import spread, stage
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tuneprep.functions.batches import SLICE_ROWS, Ragged, as_texts, non_empty_pieces
+from tuneprep.functions.batches import SLICE_ROWS, Ragged, as_texts, non_empty_pieces, weighted_slices
 
 # Work on a slice builds a few arrays with an entry per byte or word, which at this size stay near the CPU's cache.
 SLICE_BYTES = 1 << 20
@@ -41,15 +41,6 @@ class Coded:
         return sums
 
 
-def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices that each weigh at most ``limit``, or hold a single heavier entry."""
-    ends, start = np.cumsum(weights), 0
-    while start < len(ends):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - weights[start] + limit, "right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Slices of whole texts within both limits. A text beyond ``max_bytes`` is a slice of its own."""
     return weighted_slices(np.maximum(pc.binary_length(texts).to_numpy(), max_bytes // max_rows), max_bytes)

@@ -12,11 +12,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tuneprep.functions.batches import Ragged
+from tuneprep.functions.batches import Ragged, weighted_slices
 from tuneprep.llm.components import least_connected
 from tuneprep.llm.crowds import restored_sets
 from tuneprep.llm.minhash import VALUE_TYPE, Resemblance, mix
-from tuneprep.llm.texts import SLICE_BYTES, bitsets, ranges, weighted_slices
+from tuneprep.llm.texts import SLICE_BYTES, bitsets, ranges
 
 TILE_KEYS = ("bucket", "low_block", "high_block")
 

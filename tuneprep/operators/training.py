@@ -43,14 +43,16 @@ def transition_sums(examples: DataFrame, model: TableModel) -> DataFrame:
         seen = np.zeros(size, bool)
         for batch in slices(batches, frozen.batch_rows):
             ids, labels = map(Ragged.from_arrow, batch.columns)
-            forecast = frozen.predict(ids, targets_of(labels))
-            previous = forecast.previous.astype(np.int64)
+            is_target = targets_of(labels)
+            for forecast in frozen.forecasts(ids, is_target):
+                for slot, probabilities in enumerate(forecast.candidate_probabilities.T):
+                    np.add.at(expected[:, slot], forecast.previous, probabilities)
+                np.add.at(unlisted, forecast.previous, np.exp(-forecast.log_total))
+                np.add.at(losses, forecast.previous, forecast.losses)
+            at = np.flatnonzero(is_target)
+            previous = ids.values[at - 1].astype(np.int64)
             seen[previous] = True
-            for slot, probabilities in enumerate(forecast.candidate_probabilities.T):
-                expected[:, slot] += np.bincount(previous, probabilities, size)
-            unlisted += np.bincount(previous, np.exp(-forecast.log_total), size)
-            losses += np.bincount(previous, forecast.losses, size)
-            transitions, counts = np.unique(previous * size + forecast.targets, return_counts=True)
+            transitions, counts = np.unique(previous * size + ids.values[at], return_counts=True)
             yield _sums_batch(*np.divmod(transitions, size), observed=counts)
         rows, slots = np.nonzero(listed & seen[:, None])
         yield _sums_batch(rows, frozen.candidates[rows, slots], expected=expected[rows, slots])
